@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
-from shelfwatch.functions.text import ColumnOrName, fold, remove, trim
+from shelfwatch.functions.text import ColumnOrName, fold, has_any, remove, trim
 
 
 class AuthorRule(NamedTuple):
     """One way in which lists name an author.
 
-    ``find`` captures a candidate at its leftmost match. ``keep``, if given, narrows the candidate
-    or, by not matching, rejects it. ``via_by`` marks an outright credit: after one, a last
-    comma segment of the title is a subtitle rather than a name.
+    ``find`` captures a candidate at its leftmost match, and is only tried on entries that contain
+    one of the ``clues`` in lower case. ``keep``, if given, narrows the candidate or, by not
+    matching, rejects it. ``via_by`` marks an outright credit: after one, a last comma segment of
+    the title is a subtitle rather than a name.
     """
 
     name: str
+    clues: tuple[str, ...]
     find: str
     keep: str | None = None
     via_by: bool = False
@@ -27,36 +30,41 @@ class AuthorRule(NamedTuple):
 
 # In order of precedence.
 AUTHOR_RULES = (
-    AuthorRule("possessive", patterns.POSSESSIVE_NAME),
-    AuthorRule("comma_by", patterns.COMMA_BY_NAME, via_by=True),
-    AuthorRule("by_before_date", patterns.BY_NAME_BEFORE_DATE, patterns.SEVERAL_WORDS, via_by=True),
-    AuthorRule("by_coauthors", patterns.BY_NAMES_BEFORE_DATE, patterns.CAPITALISED_NAME_LIST, via_by=True),
-    AuthorRule("author_label", patterns.AUTHOR_LABEL_NAME, via_by=True),
-    AuthorRule("colon_published", patterns.COLON_NAME, patterns.AFTER_ANY_BY, via_by=True),
-    AuthorRule("before_split_date", patterns.SEGMENT_BEFORE_SPLIT_DATE),
-    AuthorRule("before_date", patterns.SEGMENT_BEFORE_DATE),
-    AuthorRule("final_surname", patterns.FINAL_SURNAME),
-    AuthorRule("final_by", patterns.FINAL_BY_NAME),
+    AuthorRule("possessive", ("'s", "’s", "ʼs"), patterns.POSSESSIVE_NAME),
+    AuthorRule("comma_by", ("by",), patterns.COMMA_BY_NAME, via_by=True),
+    AuthorRule("by_before_date", ("by",), patterns.BY_NAME_BEFORE_DATE, patterns.SEVERAL_WORDS, via_by=True),
+    AuthorRule("by_coauthors", ("by",), patterns.BY_NAMES_BEFORE_DATE, patterns.CAPITALISED_NAME_LIST, via_by=True),
+    AuthorRule("author_label", ("author",), patterns.AUTHOR_LABEL_NAME, via_by=True),
+    AuthorRule("colon_published", ("published",), patterns.COLON_NAME, patterns.AFTER_ANY_BY, via_by=True),
+    AuthorRule("before_split_date", (",",), patterns.SEGMENT_BEFORE_SPLIT_DATE),
+    AuthorRule("before_date", (",",), patterns.SEGMENT_BEFORE_DATE),
+    AuthorRule("final_surname", (",",), patterns.FINAL_SURNAME),
+    AuthorRule("final_by", ("by",), patterns.FINAL_BY_NAME),
 )
 
 
-def _apply_rule(text: ColumnOrName, rule: AuthorRule) -> Column:
+def _apply_rule(rule: AuthorRule, text: Column, lowered: Column) -> Column:
     name = F.regexp_extract(text, rule.find, 1)
     if rule.keep:
         name = F.regexp_extract(name, rule.keep, 1)
-    credit = F.struct(name.alias("name"), F.lit(rule.name).alias("rule"), F.lit(rule.via_by).alias("via_by"))
-    return F.when(name != "", credit)
+    return F.when(has_any(lowered, *rule.clues) & (name != ""), F.struct(name, F.lit(rule.name), F.lit(rule.via_by)))
 
 
-def find_credit(text: ColumnOrName) -> Column:
-    """``struct<name, rule, via_by>`` from the first rule that fits, else null. ``name`` is raw."""
-    return F.coalesce(*(_apply_rule(text, rule) for rule in AUTHOR_RULES))
+@cache
+def find_credit(text_col: str, lowered_col: str) -> Column:
+    """``struct<name, rule, via_by>`` from the first rule that fits, else null. ``name`` is not yet tidy.
+
+    ``lowered_col`` holds the same text in lower case.
+    """
+    text, lowered = F.col(text_col), F.col(lowered_col)
+    credit = F.coalesce(*(_apply_rule(rule, text, lowered) for rule in AUTHOR_RULES))
+    return credit.cast("struct<name: string, rule: string, via_by: boolean>")
 
 
 def clean_author(name: ColumnOrName) -> Column:
     """Cut publication notes and dates from a name, then one stray quote and end punctuation."""
     bare = remove(remove(trim(name), patterns.PUBLICATION_NOTE), patterns.MONTH_ONWARDS)
-    return trim(remove(F.regexp_replace(bare, patterns.ONE_OUTER_QUOTE, "$1"), patterns.FINAL_STOPS))
+    return trim(F.rtrim(F.regexp_replace(bare, patterns.ONE_OUTER_QUOTE, "$1"), F.lit(",.")))
 
 
 def author_keys(author: ColumnOrName) -> Column:

@@ -11,7 +11,6 @@ MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 )
-MONTH = f"(?:{'|'.join(MONTH_NAMES)})"
 
 # The ways in which review logs write a date, each matched against the whole value.
 DATE_SHAPES = {
@@ -19,7 +18,7 @@ DATE_SHAPES = {
     "iso": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
     "slash": r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z",
     "dot": r"\A([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z",
-    "month_name": rf"(?i)\A({MONTH}) ([0-9]{{1,2}}), ([0-9]{{4}})\z",
+    "month_name": rf"(?i)\A({'|'.join(MONTH_NAMES)}) ([0-9]{{1,2}}), ([0-9]{{4}})\z",
 }
 
 SECONDS_PER_DAY = 86_400

@@ -4,11 +4,17 @@ Groups that can repeat without limit are possessive (``*+``, ``++``). Java match
 and all others by recursion, which overflows the stack on an entry of a few thousand words.
 """
 
-from shelfwatch.functions.dates import MONTH, MONTH_NAMES
+import re
 
-# \s, \d and \b are Unicode's, and a period also matches a line break.
+from shelfwatch.functions.dates import MONTH_NAMES
+
+# \s, \d and \b are Unicode's, and a period also matches a line break. The words are all English,
+# so the faster ASCII rules of case are enough.
 EXACT_CASE = "(?sU)"
-ANY_CASE = "(?isU)"
+ANY_CASE = "(?isU-u)"
+
+# The look-ahead spares most positions in a text the twelve comparisons.
+MONTH = rf"(?:(?=[JFMASOND][aepuco])(?:{'|'.join(MONTH_NAMES)}))"
 
 # List structure. A sub-bullet's marker is the letter o, which is how word processors export it.
 BULLET = EXACT_CASE + r"\A\s{0,4}•"
@@ -23,14 +29,17 @@ WORD_START = rf"(?<!{WORD_CHARACTER}{{1,2}})"
 WORD_END = rf"(?!{WORD_CHARACTER})"
 
 # Series headings.
-SERIES_WORD = ANY_CASE + rf"{WORD_START}series{WORD_END}"
+SERIES_WORD = ANY_CASE + rf"(?=series){WORD_START}series{WORD_END}"
 FULL_DATE = ANY_CASE + rf"{MONTH}\s+\d{{1,2}},?\s*\d{{4}}"
 SERIES_CREDIT = ANY_CASE + r"(?::|\sby\s).*"
 AFTER_COLON = EXACT_CASE + r":(.*)"
 
-# Signs of a periodical.
+# Signs of a periodical. An abbreviation only counts when no space follows it, as in "No.14".
+ISSUE_WORDS = ("issue", "newsletter", "flyer", "magazine", "quarterly")
+ISSUE_ABBREVIATIONS = ("vol.", "no.")
 ISSUE_WORD = ANY_CASE + (
-    rf"{WORD_START}(?:(?:issue|newsletter|flyer|magazine|quarterly){WORD_END}|(?:vol|no)\.{WORD_CHARACTER})"
+    rf"{WORD_START}(?:(?:{'|'.join(ISSUE_WORDS)}){WORD_END}"
+    rf"|(?:{'|'.join(map(re.escape, ISSUE_ABBREVIATIONS))}){WORD_CHARACTER})"
 )
 VOLUME_AND_ISSUE = ANY_CASE + rf"{WORD_START}volume\s+\d.*(?:issue|no\.|#)"
 FINAL_MONTH_YEAR = ANY_CASE + rf"{MONTH}\s+\d{{4}}\z"
@@ -50,7 +59,7 @@ DATE_SUFFIX = ANY_CASE + (
 # Places where an entry names its author. Group 1 is the name.
 _POSSESSIVE = r"\A([A-Z][a-z]+(?: [A-Z][a-z]+)*+)['’ʼ]s"
 # After ", by" a month ends the name at once, except that December needs a number after it.
-_END_OF_NAME = rf"published\b|{'|'.join(MONTH_NAMES[:-1])}|December\s+\d"
+_END_OF_NAME = rf"published\b|{MONTH}(?:(?<!December)|\s+\d)"
 _ANY_CASE_MONTH = f"(?i:{MONTH})"
 POSSESSIVE_NAME = EXACT_CASE + _POSSESSIVE + r"\b"
 COMMA_BY_NAME = ANY_CASE + rf",\s*by\s+(.+?)(?:\s*+,?\s*+(?:{_END_OF_NAME})|\z)"
@@ -75,7 +84,6 @@ AFTER_ANY_BY = ANY_CASE + r"\A(?:.*?\bby\s+)?(.+)"
 PUBLICATION_NOTE = ANY_CASE + r"[,.]?\s*+published.*"
 MONTH_ONWARDS = EXACT_CASE + rf",?\s*+{MONTH}.*"
 ONE_OUTER_QUOTE = EXACT_CASE + r'\A"(.*)|"\z'
-FINAL_STOPS = r"[,.]++\z"
 
 # What clings to a title.
 POSSESSIVE_PREFIX = EXACT_CASE + _POSSESSIVE + r"\s+"
@@ -96,6 +104,4 @@ BARE_BYLINE = EXACT_CASE + (
     rf"|[A-Z][A-Za-z.&](?:&|{_NAME_LETTER})*+(?:\s++(?:&{_NAME_LETTER}*+|{_NAME_WORD}))*+\s*+,?\s*+{_PUBLISHED}"
     r").*"
 )
-DANGLING_SEPARATORS = EXACT_CASE + r"[\s;,/-]++\z"
 FINAL_NAME_SEGMENT = EXACT_CASE + r",\s*[A-Z][A-Za-z.]+(?:\s+[A-Za-z.()]+){0,4}(?:\s*\([^)]+\))?\z"
-DANGLING_QUOTES = r'[,"]++\z'

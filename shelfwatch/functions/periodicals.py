@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 
 from shelfwatch.functions import patterns
-from shelfwatch.functions.text import ColumnOrName, column
+from shelfwatch.functions.text import ColumnOrName, column, has_any
 
 BOOK = "book"
 PERIODICAL = "periodical"
@@ -26,12 +26,13 @@ DEFAULT_KEYWORDS = (
 )
 
 
-def issue_signals(text: ColumnOrName) -> dict[str, Column]:
-    """The signs that need no keyword list, by name."""
-    text = column(text)
+def issue_signals(lowered: ColumnOrName) -> dict[str, Column]:
+    """The signs in a trimmed, lower-cased entry that need no keyword list, by name."""
+    text = column(lowered)
+    issue_words = (*patterns.ISSUE_WORDS, *patterns.ISSUE_ABBREVIATIONS)
     return {
-        "has_issue_word": text.rlike(patterns.ISSUE_WORD),
-        "has_volume": text.rlike(patterns.VOLUME_AND_ISSUE),
+        "has_issue_word": has_any(text, *issue_words) & text.rlike(patterns.ISSUE_WORD),
+        "has_volume": text.contains("volume") & text.rlike(patterns.VOLUME_AND_ISSUE),
         "ends_month_year": text.rlike(patterns.FINAL_MONTH_YEAR) & ~text.rlike(patterns.PUBLISHED_MONTH),
-        "has_number_sign": text.rlike(patterns.NUMBER_SIGN),
+        "has_number_sign": text.contains("#") & text.rlike(patterns.NUMBER_SIGN),
     }

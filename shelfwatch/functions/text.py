@@ -6,6 +6,9 @@ White space always means Unicode's, so tabs, line breaks and no-break spaces cou
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +60,11 @@ def remove(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_replace(text, pattern, "")
 
 
+def has_any(text: ColumnOrName, *parts: str) -> Column:
+    """True when the text contains one of the parts. Many times cheaper than a regular expression."""
+    return reduce(or_, map(column(text).contains, parts))
+
+
 def words(text: ColumnOrName) -> Column:
     """The distinct runs of letters and decimal digits, in order of first appearance."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0))

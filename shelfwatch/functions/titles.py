@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
-from shelfwatch.functions.text import ColumnOrName, column, remove, trim
+from shelfwatch.functions.text import WHITE_SPACE, ColumnOrName, column, remove
 
 
 def strip_marker(text: ColumnOrName) -> Column:
@@ -37,7 +37,7 @@ def strip_byline(text: ColumnOrName) -> Column:
 
 def strip_separators(text: ColumnOrName) -> Column:
     """Trim, and drop the punctuation that a cut has left at the end."""
-    return remove(trim(text), patterns.DANGLING_SEPARATORS)
+    return F.rtrim(F.ltrim(text, F.lit(WHITE_SPACE)), F.lit(";,/-" + WHITE_SPACE))
 
 
 def strip_final_name(text: ColumnOrName) -> Column:
@@ -47,4 +47,4 @@ def strip_final_name(text: ColumnOrName) -> Column:
 
 def strip_final_quotes(text: ColumnOrName) -> Column:
     """Drop commas and straight double quotes from the end."""
-    return remove(text, patterns.DANGLING_QUOTES)
+    return F.rtrim(text, F.lit(',"'))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,35 +42,38 @@ def label_role() -> Column:
     return F.when(F.col("held_out"), HELD_OUT).when(~F.col("held_out"), TRAIN).otherwise(UNLABELLED)
 
 
-def _vectorize(df: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="features", outputCol="vector", numFeatures=FEATURE_BUCKETS, binary=True).transform(df)
-
-
 @dataclass(frozen=True)
 class Classifier:
-    """A yes/no model. Without examples of both answers there is no ``model``, only their odds."""
+    """A yes/no model: one weight per feature bucket, and an intercept."""
 
-    model: LogisticRegressionModel | None
-    prior_log_odds: float
+    weights: tuple[float, ...]
+    intercept: float
 
     @classmethod
     def fit(cls, examples: DataFrame, iterations: int) -> Classifier:
-        """Learn from rows with an array of hashed ``features`` and a boolean ``label``."""
-        examples = materialize(_vectorize(examples).select("vector", F.col("label").cast("double")))
+        """Learn from rows with an array of 64-bit ``features`` and a boolean ``label``.
+
+        Without examples of both answers, the model gives the commoner one everywhere.
+        """
+        hasher = HashingTF(inputCol="features", outputCol="vector", numFeatures=FEATURE_BUCKETS)
+        examples = materialize(hasher.transform(examples).select("vector", F.col("label").cast("double")))
         n_all, n_yes = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        prior = math.log((n_yes + 1) / (n_all - n_yes + 1.5))
         if n_yes in (0, n_all):
-            return cls(None, prior)
+            return cls((0.0,), math.log((n_yes + 1) / (n_all - n_yes + 1.5)))
         # The penalty stands for a fixed prior on the weights, so it fades as the evidence grows.
         learner = LogisticRegression(
             featuresCol="vector", regParam=0.3 / n_all, maxIter=iterations, standardization=False, family="binomial"
         )
         model = learner.fit(examples.coalesce(math.ceil(n_all / _EXAMPLES_PER_TASK)))
-        return cls(model.setProbabilityCol("").setPredictionCol(""), prior)
-
-    def score(self, df: DataFrame) -> DataFrame:
-        """Replace ``features`` by the ``log_odds`` of a yes."""
-        if self.model is None:
-            return df.withColumn("log_odds", F.lit(self.prior_log_odds)).drop("features")
-        scored = self.model.transform(_vectorize(df)).withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
-        return scored.drop("features", "vector", "rawPrediction")
+        # Four places hide the noise from the order in which tasks add up their gradients.
+        return cls(tuple(model.coefficients.toArray().round(4).tolist()), round(model.intercept, 4))
+
+    def log_odds(self, features: ColumnOrName) -> Column:
+        """The log odds of a yes, as an expression. The weights go into the plan as one constant array."""
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+
+        def add_weight(total: Column, feature: Column) -> Column:
+            # This is the bucket that HashingTF gives a 64-bit term.
+            return total + F.get(weights, F.pmod(F.hash(feature), F.lit(len(self.weights))))
+
+        return F.aggregate(features, F.lit(self.intercept), add_weight)

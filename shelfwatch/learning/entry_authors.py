@@ -91,13 +91,13 @@ def _token_rows(entries: DataFrame) -> DataFrame:
     cues = F.filter(F.sequence(F.lit(-1), n_tokens), lambda i: ~or_empty(F.get("shapes", i)).isin(*_NAME_SHAPES))
     facts = _token_facts()
     features = (F.xxhash64(F.lit(number), *(facts[name] for name in names)) for number, names in enumerate(_FEATURES))
-    return (
+    rows = (
         with_computed_columns(split, {"cues": cues})
         .withColumn("run", F.explode(F.sequence(F.lit(0), F.size("cues") - 2)))
         .withColumn("index", F.explode(F.sequence(F.get("cues", run) + 1, F.get("cues", run + 1))))
         .where(F.col("index") < n_tokens)
-        .select(*entries.columns, "index", F.array(*features).alias("features"))
     )
+    return with_computed_columns(rows, {"features": F.array(*features)}).select(*entries.columns, "index", "features")
 
 
 def _best_stretches(scored: DataFrame) -> DataFrame:
@@ -140,7 +140,8 @@ class AuthorModel:
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add ``predicted_author``: an unchanged part of the text, or null."""
-        scored = self.classifier.score(_token_rows(entries.select("entry_id", "text").repartition("entry_id")))
+        rows = _token_rows(entries.select("entry_id", "text").repartition("entry_id"))
+        scored = rows.select("entry_id", "index", self.classifier.log_odds("features").alias("log_odds"))
         name = F.slice(tokens("text", with_space=True), F.col("first") + 1, F.col("last") - F.col("first") + 1)
         found = entries.join(_best_stretches(scored), "entry_id", "left")
         return found.select(*entries.columns, trim(F.array_join(name, "")).alias("predicted_author"))

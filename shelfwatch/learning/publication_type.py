@@ -48,9 +48,8 @@ class TypeModel:
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add ``p_periodical`` and ``predicted_type``."""
-        # Six places hide the noise from the order in which tasks add up their gradients.
-        probability = F.round(1 / (1 + F.exp(-F.col("log_odds"))), 6)
-        scored = self.classifier.score(_with_features(entries)).withColumn("p_periodical", probability).drop("log_odds")
+        probability = 1 / (1 + F.exp(-self.classifier.log_odds("features")))
+        scored = _with_features(entries).select(*entries.columns, probability.alias("p_periodical"))
         return scored.withColumn("predicted_type", F.when(F.col("p_periodical") >= 0.5, PERIODICAL).otherwise(BOOK))
 
     def held_out_accuracy(self, entries: DataFrame, labels: DataFrame) -> float | None:

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import titles
 from shelfwatch.functions.authors import clean_author, find_credit
 from shelfwatch.functions.periodicals import BOOK, DEFAULT_KEYWORDS, PERIODICAL, issue_signals
-from shelfwatch.functions.text import or_empty, trim
+from shelfwatch.functions.text import has_any, or_empty, trim
 from shelfwatch.operators.barrier import with_computed_columns
-from shelfwatch.operators.keywords import Keywords, match_keywords
+from shelfwatch.operators.keywords import Keywords, search_lowered
 
 
 def classify_publications(df: DataFrame, col: str = "text", keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
     """Add ``publication_type`` and the five signals, any one of which makes an entry a periodical."""
-    trimmed = with_computed_columns(df, {"classified": trim(or_empty(col))})
-    signals = {"has_keyword": F.col("matched"), **issue_signals("classified")}
-    publication_type = F.coalesce(*(F.when(F.col(name), PERIODICAL) for name in signals), F.lit(BOOK))
+    lowered = with_computed_columns(df, {"lowered": F.lower(trim(or_empty(col)))})
+    signals = {"has_keyword": F.col("matched"), **issue_signals("lowered")}
+    # The keyword search costs the most, so it goes last and is often not needed.
+    is_periodical = F.expr(" or ".join(reversed(signals)))
     return (
-        match_keywords(trimmed, "classified", keywords)
+        search_lowered(lowered, keywords)
         .withColumns(signals)
-        .withColumn("publication_type", publication_type)
-        .drop("classified", "keywords", "matched")
+        .withColumn("publication_type", F.when(is_periodical, PERIODICAL).otherwise(BOOK))
+        .drop("lowered", "keywords", "matched")
     )
 
 
@@ -43,13 +44,13 @@ def extract_authors(df: DataFrame, col: str = "clean") -> DataFrame:
 
     The first rule that fits decides, even when tidying leaves nothing of its name.
     """
-    credited = with_computed_columns(df, {"credit": find_credit(col)})
+    credited = with_computed_columns(df.withColumn("lowered", F.lower(col)), {"credit": find_credit(col, "lowered")})
     found = {
         "author": clean_author("credit.name"),
         "author_rule": F.col("credit.rule"),
         "via_by": F.coalesce("credit.via_by", F.lit(False)),
     }
-    return with_computed_columns(credited, found).drop("credit")
+    return with_computed_columns(credited, found).drop("lowered", "credit")
 
 
 def extract_titles(
@@ -57,16 +58,17 @@ def extract_titles(
 ) -> DataFrame:
     """Add ``title``: the text without credits, wrapping quotes and, unless kept, its date."""
     title = F.col("title")
-    keep_date = F.col(keep_date_col) if keep_date_col else F.lit(False)
-    for step in (
-        titles.unwrap(col),
-        titles.strip_colon_credit(title),
-        titles.strip_byline(title),
-        titles.strip_separators(F.when(keep_date, title).otherwise(titles.strip_date_suffix(title))),
-    ):
-        df = df.withColumn("title", step)
-    without_name = F.when(F.col(via_by_col), title).otherwise(titles.strip_final_name(title))
-    return with_computed_columns(df, {"title": titles.strip_final_quotes(without_name)})
+    steps = (
+        (has_any("lowered", "published"), titles.strip_colon_credit),
+        (has_any("lowered", "by", "author"), titles.strip_byline),
+        (~F.col(keep_date_col) if keep_date_col else F.lit(True), titles.strip_date_suffix),
+        (F.lit(True), titles.strip_separators),
+        (~F.col(via_by_col) & title.contains(","), titles.strip_final_name),
+    )
+    cut = df.withColumns({"lowered": F.lower(col), "title": titles.unwrap(col)})
+    for applies, step in steps:
+        cut = cut.withColumn("title", F.when(applies, step(title)).otherwise(title))
+    return with_computed_columns(cut, {"title": titles.strip_final_quotes(title)}).drop("lowered")
 
 
 def prepare_entries(df: DataFrame, col: str = "text") -> DataFrame:

@@ -40,12 +40,13 @@ def parse_series_headers(items: DataFrame) -> DataFrame:
     is_header = F.col("is_series_header")
     title = trim(remove("clean", patterns.SERIES_CREDIT))
     after_colon = trim(F.regexp_extract("clean", patterns.AFTER_COLON, 1))
-    author = F.coalesce(clean_author(find_credit("heading")["name"]), after_colon)
+    author = F.coalesce(clean_author(find_credit("heading", "lowered")["name"]), after_colon)
     return (
         items.withColumn("heading", F.when(is_header, strip_marker("clean")))
+        .withColumn("lowered", F.lower("heading"))
         .withColumns({"series_title": F.when(is_header, title), "series_author": F.when(is_header, author)})
         .withColumns({name: or_null(name) for name in ("series_title", "series_author")})
-        .drop("heading")
+        .drop("heading", "lowered")
     )
 
 

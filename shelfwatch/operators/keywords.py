@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import or_empty
+from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.skew import lookup_join
 
 # A list of strings, or a table with a ``keyword`` column.
 Keywords = Sequence[str] | DataFrame
 
 # Up to this many keywords are compiled into the plan. A longer table is joined instead.
-MAX_INLINE_KEYWORDS = 500
+MAX_INLINE_KEYWORDS = 200
 
 # The join looks a keyword up by its longest prefix of one of these lengths.
 _ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
@@ -34,23 +35,33 @@ def distinct_keywords(keywords: DataFrame) -> DataFrame:
 
 
 def _match_list(df: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    wanted = F.lit(sorted({keyword.lower() for keyword in keywords if keyword})).cast("array<string>")
-    return df.withColumn("keywords", F.filter(wanted, lambda keyword: F.contains("searched", keyword)))
+    """Generated code with one substring test per keyword outruns a regular expression of them all."""
+    # Written in hexadecimal, a keyword needs no escaping in SQL.
+    literals = [f"string(x'{k.encode().hex()}')" for k in sorted({keyword.lower() for keyword in keywords} - {""})]
+    hits = ", ".join(["''", *(f"if(contains(lowered, {literal}), {literal}, '')" for literal in literals)])
+    any_hit = " or ".join(["false", *(f"contains(lowered, {literal})" for literal in literals)])
+    return df.withColumns({"keywords": F.expr(f"array_remove(array({hits}), '')"), "matched": F.expr(any_hit)})
 
 
 def _match_table(df: DataFrame, keywords: DataFrame) -> DataFrame:
     """Join each distinct text's substrings to the keywords that start with them, then verify."""
     anchor = F.coalesce(*(F.when(F.length("keyword") >= n, F.substring("keyword", 1, n)) for n in _ANCHOR_LENGTHS))
-    substrings = F.concat(*(F.regexp_extract_all("searched", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _ANCHOR_LENGTHS))
-    probes = df.select("searched").distinct().withColumn("anchor", F.explode(F.array_distinct(substrings)))
+    substrings = F.concat(*(F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _ANCHOR_LENGTHS))
+    probes = df.select("lowered").distinct().withColumn("anchor", F.explode(F.array_distinct(substrings)))
     hits = (
         lookup_join(probes, distinct_keywords(keywords).withColumn("anchor", anchor), ["anchor"], "inner")
-        .where(F.contains("searched", "keyword"))
-        .groupBy("searched")
+        .where(F.contains("lowered", "keyword"))
+        .groupBy("lowered")
         .agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
     )
-    no_hits = F.array().cast("array<string>")
-    return lookup_join(df, hits, ["searched"]).withColumn("keywords", F.coalesce("keywords", no_hits))
+    found = {"keywords": F.coalesce("keywords", F.array().cast("array<string>")), "matched": F.isnotnull("keywords")}
+    return lookup_join(df, hits, ["lowered"]).withColumns(found)
+
+
+def search_lowered(df: DataFrame, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
+    """``match_keywords`` for a caller that already has the lower-cased, non-null text in ``lowered``."""
+    keywords = inline_if_short(keywords, max_inline)
+    return _match_table(df, keywords) if isinstance(keywords, DataFrame) else _match_list(df, keywords)
 
 
 def match_keywords(df: DataFrame, col: str, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
@@ -58,7 +69,5 @@ def match_keywords(df: DataFrame, col: str, keywords: Keywords, max_inline: int
 
     Keywords are literal and need no word boundary. Null text contains none.
     """
-    keywords = inline_if_short(keywords, max_inline)
-    searched = df.withColumn("searched", F.lower(or_empty(col)))
-    found = _match_table(searched, keywords) if isinstance(keywords, DataFrame) else _match_list(searched, keywords)
-    return found.withColumn("matched", F.size("keywords") > 0).drop("searched")
+    lowered = with_computed_columns(df, {"lowered": F.lower(or_empty(col))})
+    return search_lowered(lowered, keywords, max_inline).drop("lowered")

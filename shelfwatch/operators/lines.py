@@ -20,7 +20,7 @@ BULLET = "bullet"
 SUB_BULLET = "sub_bullet"
 OTHER = "other"
 
-PAGES_PER_BLOCK = 256
+PAGES_PER_BLOCK = 1024
 
 # ``next_block`` is null in a document's last block. As part of the key, a filter on it reaches
 # below every window and grouping.
@@ -58,7 +58,8 @@ def _first_match(values: Column, test: Callable[[Column], Column]) -> Column:
 
 def _gather_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
     """One row per block, with its ``lines`` in order. Copies of a page vanish before the shuffle."""
-    block = F.floor(F.col("page_no") / pages_per_block).alias("block")
+    # Were the key nullable, Spark would filter it for one reader of the shuffle only, and so shuffle twice.
+    block = F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)).alias("block")
     text = or_empty("text")
     blank_lines_on_top = F.regexp_count(F.regexp_extract(text, r"(?U)\A\s*", 0), F.lit("\n"))
     page = F.struct("page_no", text.alias("text"), blank_lines_on_top.alias("top"))
@@ -144,20 +145,31 @@ def _block_seams(edges: DataFrame) -> DataFrame:
     )
 
 
+def _stitch(blocks: DataFrame) -> DataFrame:
+    """Add ``next_block`` and ``lines_before``, and move wrapped lines into the block where their item starts."""
+    seams = _block_seams(_block_edges(blocks))
+    lines = F.concat(F.slice("lines", F.col("n_given") + 1, F.size("lines")), "received")
+    stitched = blocks.join(seams.hint("shuffle_hash"), ["doc_id", "block"])
+    return stitched.withColumns({"lines": lines, "lines_before": F.col("lines_before") + F.col("n_given")})
+
+
 def pages_to_lines(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """Split ``(doc_id, page_no, text)`` into lines numbered from 1 per document, blank ones included.
 
     Returns the ``BLOCK`` columns, ``line_no``, ``page_no``, ``raw`` and ``follows_page_break``, which
     marks the first non-blank line of every page but a document's first. No list item spans two of
     the returned blocks. Repeated pages count once, and null text is an empty page.
+
+    The page numbers are looked at right away: if all fall into the first block, there are no seams to settle.
     """
     blocks = _gather_blocks(pages, pages_per_block)
-    seams = _block_seams(_block_edges(blocks))
-    lines = F.concat(F.slice("lines", F.col("n_given") + 1, F.size("lines")), "received")
-    line_no = F.col("lines_before") + F.col("n_given") + F.col("index") + 1
+    if pages.where(~F.col("page_no").between(0, pages_per_block - 1)).isEmpty():
+        blocks = blocks.selectExpr("*", "cast(null as bigint) as next_block", "0L as lines_before")
+    else:
+        blocks = _stitch(blocks)
+    line_no = F.col("lines_before") + F.col("index") + 1
     return (
-        blocks.join(seams.hint("shuffle_hash"), ["doc_id", "block"])
-        .select(*BLOCK, "lines_before", "n_given", F.posexplode(lines).alias("index", "line"))
+        blocks.select(*BLOCK, "lines_before", F.posexplode("lines").alias("index", "line"))
         .select(
             *BLOCK,
             line_no.alias("line_no"),
