@@ -22,9 +22,9 @@ OTHER = "other"
 
 PAGES_PER_BLOCK = 1024
 
-# ``next_block`` is null in a document's last block. As part of the key, a filter on it reaches
+# ``is_split`` is true in a document of several blocks. As part of the key, a filter on it reaches
 # below every window and grouping.
-BLOCK = ("doc_id", "block", "next_block")
+BLOCK = ("doc_id", "block", "is_split")
 
 
 def _in_block() -> WindowSpec:
@@ -35,6 +35,10 @@ def _over_blocks() -> WindowSpec:
     return Window.partitionBy("doc_id").orderBy("block")
 
 
+def _earlier_blocks() -> WindowSpec:
+    return _over_blocks().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -113,11 +117,10 @@ def _block_seams(edges: DataFrame) -> DataFrame:
     A block gives up the ``n_given`` lines that finish an item of an earlier block, and has
     ``received`` the lines with which later blocks finish its own last item.
     """
-    blocks = _over_blocks()
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    blocks, earlier = _over_blocks(), _earlier_blocks()
     placed = edges.select(
         "*",
-        F.lead("block").over(blocks).alias("next_block"),
+        F.coalesce(F.lag("block").over(blocks), F.lead("block").over(blocks)).isNotNull().alias("is_split"),
         F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before"),
         (F.col("starts_with_year") & ~F.lag("ends_with_comma", 1, False).over(blocks)).alias("starts_section"),
     )
@@ -128,7 +131,7 @@ def _block_seams(edges: DataFrame) -> DataFrame:
     )
     owner = F.when(~F.col("starts_section"), F.last(left_open, ignorenulls=True).over(earlier)["block"])
     gives = F.isnotnull("owner")
-    own_part = F.struct("next_block", "lines_before", F.when(gives, F.size("lead")).otherwise(0).alias("n_given"))
+    own_part = F.struct("is_split", "lines_before", F.when(gives, F.size("lead")).otherwise(0).alias("n_given"))
 
     # Each block writes to itself, and to the block that owns its lead.
     is_own = F.col("to_block") == F.col("block")
@@ -146,7 +149,7 @@ def _block_seams(edges: DataFrame) -> DataFrame:
 
 
 def _stitch(blocks: DataFrame) -> DataFrame:
-    """Add ``next_block`` and ``lines_before``, and move wrapped lines into the block where their item starts."""
+    """Add ``is_split`` and ``lines_before``, and move wrapped lines into the block where their item starts."""
     seams = _block_seams(_block_edges(blocks))
     lines = F.concat(F.slice("lines", F.col("n_given") + 1, F.size("lines")), "received")
     stitched = blocks.join(seams.hint("shuffle_hash"), ["doc_id", "block"])
@@ -164,7 +167,7 @@ def pages_to_lines(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) ->
     """
     blocks = _gather_blocks(pages, pages_per_block)
     if pages.where(~F.col("page_no").between(0, pages_per_block - 1)).isEmpty():
-        blocks = blocks.selectExpr("*", "cast(null as bigint) as next_block", "0L as lines_before")
+        blocks = blocks.selectExpr("*", "false as is_split", "0L as lines_before")
     else:
         blocks = _stitch(blocks)
     line_no = F.col("lines_before") + F.col("index") + 1
@@ -215,18 +218,13 @@ def drop_blank_lines(items: DataFrame) -> DataFrame:
 def carry_down(items: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Add, for each expression, its latest non-null value in the document up to and including the row.
 
-    Only blocks that have a successor are summarised, so a document of one block is read once.
+    Each block starts from what the blocks before it end with. A document of one block skips that step.
     """
     items = items.withColumns(dict(values))
     last_in_block = (F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in values)
-    last_so_far = (F.last(name, ignorenulls=True).over(_so_far(_over_blocks())).alias(name) for name in values)
-    inherited = (
-        items.where(F.isnotnull("next_block"))
-        .groupBy(*BLOCK)
-        .agg(*last_in_block)
-        .select("doc_id", "next_block", F.struct(*last_so_far).alias("inherited"))
-        .withColumnRenamed("next_block", "block")
-    )
+    last_before = (F.last(name, ignorenulls=True).over(_earlier_blocks()).alias(name) for name in values)
+    summaries = items.where("is_split").groupBy(*BLOCK).agg(*last_in_block)
+    inherited = summaries.select("doc_id", "block", F.struct(*last_before).alias("inherited"))
     filled = items.withColumns({name: F.last(name, ignorenulls=True).over(_so_far(_in_block())) for name in values})
     return (
         filled.join(inherited.hint("shuffle_hash"), ["doc_id", "block"], "left")

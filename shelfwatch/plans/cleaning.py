@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.jobs import cleaning
 from shelfwatch.jobs.backlog import Backlog
 from shelfwatch.operators import tabular
-from shelfwatch.plans.files import raw_folder
+from shelfwatch.plans.inputs import raw_folder
 from shelfwatch.plans.sql_fragments import FIVE_COLUMNS, IS_BAN, day, squish
 from shelfwatch.schemas import RECORD_COLUMNS
 from shelfwatch.scratch import scratch_folder

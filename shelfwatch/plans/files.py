@@ -9,24 +9,17 @@ from pyspark.sql import functions as F
 
 from shelfwatch.analysis import intake
 from shelfwatch.operators.records import union_records
+from shelfwatch.plans.inputs import raw_folder
 from shelfwatch.scratch import materialize, scratch_folder
 from shelfwatch.sources import documents, tabular
 from shelfwatch.sources.folders import publish_table
-from shelfwatch.sources.raw_files import file_format, lay_out_files, quarantined, readable
+from shelfwatch.sources.raw_files import quarantined, readable
 from shelfwatch.sources.tables import read_table, read_tables
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
 
 log = logging.getLogger(__name__)
 
 
-def raw_folder(spark: SparkSession, data_dir: str, *endings: str) -> str:
-    """Lay the files with these endings, or all files, out as a new raw folder and return its path."""
-    files = read_table(spark, data_dir, "source_files")
-    raw_dir = scratch_folder(spark, "raw")
-    lay_out_files(files.where(file_format("file_name").isin(*endings)) if endings else files, raw_dir)
-    return raw_dir
-
-
 def _quarantine_faults(scanned: DataFrame) -> DataFrame:
     """Write the unreadable files to a quarantine table, and return the rest."""
     scanned, output_dir = materialize(scanned), scratch_folder(scanned.sparkSession, "scan")
