@@ -6,15 +6,17 @@ Each writes ``cleaned_<state>`` into its output folder, and those that read file
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS, PERIODICAL
-from shelfwatch.operators.keywords import Keywords
+from shelfwatch.operators.keywords import Keywords, inline_if_short
 from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.operators.records import union_records
 from shelfwatch.operators.skew import lookup_join
@@ -127,6 +129,17 @@ def _left_over(files: DataFrame, handled: Sequence[str]) -> DataFrame:
     return others.withColumn("problem", F.coalesce("problem", F.lit(raw_files.UNSUPPORTED)))
 
 
+def _materialize_together(spark: SparkSession, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent plans as concurrent Spark jobs, so that a small one does not leave cores idle."""
+
+    def run(plan: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(plan())
+
+    with ThreadPoolExecutor(len(plans)) as pool:
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(run), plan) for name, plan in plans.items()}
+        return {name: job.result() for name, job in jobs.items()}
+
+
 def clean_all_sources(
     spark: SparkSession,
     data_dir: str,
@@ -143,20 +156,25 @@ def clean_all_sources(
     pages, rows, deliveries, mappings, keywords = read_tables(
         spark, data_dir, "list_pages", "review_rows", "deliveries", "column_mappings", "periodical_keywords"
     )
-    files = materialize(raw_files.read_files(spark, raw_dir))
+    files, keywords = raw_files.read_files(spark, raw_dir), inline_if_short(keywords)
     page_readers = {"txt": text_pages} | ({"pdf": partial(decoded_pages, decoder=pdf_decoder)} if pdf_decoder else {})
-    scans = {
-        ending: materialize(read(files.where(F.col("format") == ending)))
-        for ending, read in (page_readers | ROW_READERS).items()
-    }
+    readers = page_readers | ROW_READERS
+    scans = _materialize_together(
+        spark, {ending: partial(read, files.where(F.col("format") == ending)) for ending, read in readers.items()}
+    )
 
-    cleaned = {"pages": attach_state(outline_candidates(pages, keywords), deliveries), "rows": clean_review_rows(rows)}
-    for ending in page_readers:
-        entries = outline_candidates(readable(scans[ending]), keywords)
-        cleaned[ending] = attach_state(entries, _one_row_per_file(scans[ending]))
-    for ending in ROW_READERS:
-        cleaned[ending] = clean_table_rows(readable(scans[ending]), mappings)
-    candidates = materialize(union_records(*(_from_origin(origin, records) for origin, records in cleaned.items())))
+    def clean_scan(ending: str) -> DataFrame:
+        if ending in ROW_READERS:
+            return clean_table_rows(readable(scans[ending]), mappings)
+        return attach_state(outline_candidates(readable(scans[ending]), keywords), _one_row_per_file(scans[ending]))
+
+    cleaners = {
+        "pages": lambda: attach_state(outline_candidates(pages, keywords), deliveries),
+        "rows": lambda: clean_review_rows(rows),
+        **{ending: partial(clean_scan, ending) for ending in scans},
+    }
+    cleaned = _materialize_together(spark, cleaners)
+    candidates = union_records(*(_from_origin(origin, records) for origin, records in cleaned.items()))
 
     combined = publish_table(candidates.where("written").drop("written"), output_dir, "combined")
     n_written = write_records_csv(combined, output_dir, ["origin", "doc_id", "position"], single_file)

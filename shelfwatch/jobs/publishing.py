@@ -9,14 +9,21 @@ from shelfwatch.operators.records import union_records, validate_records
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.operators.tabular import clean_review_rows
 from shelfwatch.schemas import RECORD_COLUMNS
-from shelfwatch.sources.folders import publish_table, publish_table_by_state
+from shelfwatch.sources.folders import Folder, publish_table_by_state
 
 
 def separate_valid_records(records: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the tables ``accepted`` and ``quarantine``, which together hold every record, and return them."""
-    checked = validate_records(records)
-    accepted = publish_table(checked.where("is_valid"), output_dir, "accepted")
-    return accepted, publish_table(checked.where("not is_valid"), output_dir, "quarantine")
+    """In one pass, write every record to the table ``accepted`` or ``quarantine``; return the two."""
+    checked, folder = validate_records(records), Folder(records.sparkSession, output_dir)
+    tables = ("accepted", "quarantine")
+    with folder.publishing() as staging:
+        routed = checked.withColumn("table", F.when(F.col("is_valid"), tables[0]).otherwise(tables[1]))
+        routed.write.partitionBy("table").parquet(f"{folder.path}/{staging}")
+        for name in tables:
+            folder.create(f"{staging}/table={name}")
+            folder.move(f"{staging}/table={name}", f"{staging}/{name}")
+    accepted, faulty = (records.sparkSession.read.schema(checked.schema).parquet(f"{folder.path}/{n}") for n in tables)
+    return accepted, faulty
 
 
 def publish_browsing_table(

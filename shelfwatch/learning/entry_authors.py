@@ -89,15 +89,15 @@ def _token_rows(entries: DataFrame) -> DataFrame:
     )
     n_tokens, run = F.size("shapes"), F.col("run")
     cues = F.filter(F.sequence(F.lit(-1), n_tokens), lambda i: ~or_empty(F.get("shapes", i)).isin(*_NAME_SHAPES))
-    facts = _token_facts()
-    features = (F.xxhash64(F.lit(number), *(facts[name] for name in names)) for number, names in enumerate(_FEATURES))
+    features = F.array(*(F.xxhash64(F.lit(number), *facts) for number, facts in enumerate(_FEATURES)))
     rows = (
         with_computed_columns(split, {"cues": cues})
         .withColumn("run", F.explode(F.sequence(F.lit(0), F.size("cues") - 2)))
         .withColumn("index", F.explode(F.sequence(F.get("cues", run) + 1, F.get("cues", run + 1))))
         .where(F.col("index") < n_tokens)
+        .transform(with_computed_columns, _token_facts())
     )
-    return with_computed_columns(rows, {"features": F.array(*features)}).select(*entries.columns, "index", "features")
+    return with_computed_columns(rows, {"features": features}).select(*entries.columns, "index", "features")
 
 
 def _best_stretches(scored: DataFrame) -> DataFrame:

@@ -16,5 +16,5 @@ def with_computed_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataF
     A filter cannot pass the generator of its columns, and one that emits a single row is nearly free.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    generated = df.select("*", F.explode_outer(F.array(values)).alias("computed"))
+    generated = df.select("*", F.explode(F.array(values)).alias("computed"))
     return generated.withColumns({name: F.col("computed")[name] for name in columns}).drop("computed")

@@ -10,7 +10,7 @@ from shelfwatch.functions.authors import clean_author, find_credit
 from shelfwatch.functions.periodicals import BOOK, DEFAULT_KEYWORDS, PERIODICAL, issue_signals
 from shelfwatch.functions.text import has_any, or_empty, trim
 from shelfwatch.operators.barrier import with_computed_columns
-from shelfwatch.operators.keywords import Keywords, search_lowered
+from shelfwatch.operators.keywords import Keywords, flag_keywords
 
 
 def classify_publications(df: DataFrame, col: str = "text", keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
@@ -20,10 +20,10 @@ def classify_publications(df: DataFrame, col: str = "text", keywords: Keywords =
     # The keyword search costs the most, so it goes last and is often not needed.
     is_periodical = F.expr(" or ".join(reversed(signals)))
     return (
-        search_lowered(lowered, keywords)
+        flag_keywords(lowered, keywords)
         .withColumns(signals)
         .withColumn("publication_type", F.when(is_periodical, PERIODICAL).otherwise(BOOK))
-        .drop("lowered", "keywords", "matched")
+        .drop("lowered", "matched")
     )
 
 

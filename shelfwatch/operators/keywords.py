@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import or_empty
@@ -17,6 +19,9 @@ Keywords = Sequence[str] | DataFrame
 # Up to this many keywords are compiled into the plan. A longer table is joined instead.
 MAX_INLINE_KEYWORDS = 200
 
+# The JVM does not compile a generated method that is too long, so hits are listed in several steps.
+_KEYWORDS_PER_STEP = 40
+
 # The join looks a keyword up by its longest prefix of one of these lengths.
 _ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
 
@@ -34,13 +39,37 @@ def distinct_keywords(keywords: DataFrame) -> DataFrame:
     return keywords.where(F.col("keyword") != "").select(F.lower("keyword").alias("keyword")).distinct()
 
 
+def _lowered(keywords: Sequence[str]) -> list[str]:
+    return sorted({keyword.lower() for keyword in keywords} - {""})
+
+
+def _literal(text: str) -> str:
+    """A SQL string that needs no escaping. Hundreds of tests are far quicker to build as SQL than as columns."""
+    return f"string(x'{text.encode().hex()}')"
+
+
+def _any_keyword(keywords: Sequence[str]) -> Column:
+    """Substring tests, which as generated code outrun one regular expression of all keywords.
+
+    Keywords that share three characters sit behind one test for those.
+    """
+    remaining, tests = _lowered(keywords), ["false"]
+    while remaining:
+        fragments = (fragment for k in remaining for fragment in {k[i : i + 3] for i in range(max(len(k) - 2, 1))})
+        ((shared, _),) = Counter(sorted(fragments)).most_common(1)
+        behind = " or ".join(f"contains(lowered, {_literal(keyword)})" for keyword in remaining if shared in keyword)
+        tests.append(f"contains(lowered, {_literal(shared)}) and ({behind})")
+        remaining = [keyword for keyword in remaining if shared not in keyword]
+    return F.expr(" or ".join(tests))
+
+
 def _match_list(df: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Generated code with one substring test per keyword outruns a regular expression of them all."""
-    # Written in hexadecimal, a keyword needs no escaping in SQL.
-    literals = [f"string(x'{k.encode().hex()}')" for k in sorted({keyword.lower() for keyword in keywords} - {""})]
-    hits = ", ".join(["''", *(f"if(contains(lowered, {literal}), {literal}, '')" for literal in literals)])
-    any_hit = " or ".join(["false", *(f"contains(lowered, {literal})" for literal in literals)])
-    return df.withColumns({"keywords": F.expr(f"array_remove(array({hits}), '')"), "matched": F.expr(any_hit)})
+    found = with_computed_columns(df, {"keywords": F.array().cast("array<string>"), "matched": _any_keyword(keywords)})
+    for step in batched(map(_literal, _lowered(keywords)), _KEYWORDS_PER_STEP):
+        hits = ", ".join(f"if(contains(lowered, {keyword}), {keyword}, '')" for keyword in step)
+        extended = F.expr(f"if(matched, concat(keywords, array_remove(array({hits}), '')), keywords)")
+        found = with_computed_columns(found, {"keywords": extended})
+    return found
 
 
 def _match_table(df: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -58,10 +87,12 @@ def _match_table(df: DataFrame, keywords: DataFrame) -> DataFrame:
     return lookup_join(df, hits, ["lowered"]).withColumns(found)
 
 
-def search_lowered(df: DataFrame, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
-    """``match_keywords`` for a caller that already has the lower-cased, non-null text in ``lowered``."""
-    keywords = inline_if_short(keywords, max_inline)
-    return _match_table(df, keywords) if isinstance(keywords, DataFrame) else _match_list(df, keywords)
+def flag_keywords(df: DataFrame, keywords: Keywords) -> DataFrame:
+    """Add only ``matched``, to a table that has the lower-cased, non-null text in ``lowered``."""
+    keywords = inline_if_short(keywords)
+    if isinstance(keywords, DataFrame):
+        return _match_table(df, keywords).drop("keywords")
+    return df.withColumn("matched", _any_keyword(keywords))
 
 
 def match_keywords(df: DataFrame, col: str, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
@@ -70,4 +101,6 @@ def match_keywords(df: DataFrame, col: str, keywords: Keywords, max_inline: int
     Keywords are literal and need no word boundary. Null text contains none.
     """
     lowered = with_computed_columns(df, {"lowered": F.lower(or_empty(col))})
-    return search_lowered(lowered, keywords, max_inline).drop("lowered")
+    keywords = inline_if_short(keywords, max_inline)
+    match = _match_table if isinstance(keywords, DataFrame) else _match_list
+    return match(lowered, keywords).drop("lowered")

@@ -63,7 +63,7 @@ def schema_checks() -> dict[str, Column]:
 def validate_records(records: DataFrame) -> DataFrame:
     """Add ``violations``, the names of the failed ``schema_checks``, and ``is_valid``."""
     require_record_columns(records)
-    checked = records.withColumn("violations", failed_checks(schema_checks()))
+    checked = with_computed_columns(records, {"violations": failed_checks(schema_checks())})
     return checked.withColumn("is_valid", F.size("violations") == 0)
 
 

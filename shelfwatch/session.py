@@ -32,7 +32,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.master": f"local[{cores}]",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             **(settings or {}),
         }
     )

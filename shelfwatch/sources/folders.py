@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import ColumnOrName
+from shelfwatch.functions.text import ColumnOrName, column
 
 REPLACED = "_replaced"
 
@@ -93,11 +93,12 @@ def state_to_folder(state: ColumnOrName) -> Column:
     """
     escaped = F.replace(F.url_encode(state), F.lit("%"), F.lit("~"))
     escaped = F.replace(F.replace(escaped, F.lit("+"), F.lit("~20")), F.lit("*"), F.lit("~2A"))
-    return F.regexp_replace(escaped, r"\A(?=[_.]|\z)", "~-")
+    is_plain = column(state).rlike(r"\A[a-z][a-z_]*\z")
+    return F.when(is_plain, column(state)).otherwise(F.regexp_replace(escaped, r"\A(?=[_.]|\z)", "~-"))
 
 
 def folder_to_state(name: ColumnOrName) -> Column:
     """The inverse of ``state_to_folder``. A folder that someone named by hand is taken as it is."""
     literal = F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit("+"), F.lit("%2B"))
     escaped = F.replace(F.regexp_replace(literal, r"\A~-", ""), F.lit("~"), F.lit("%"))
-    return F.coalesce(F.try_url_decode(escaped), name)
+    return F.coalesce(F.when(column(name).contains("~"), F.try_url_decode(escaped)), name)

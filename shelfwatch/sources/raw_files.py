@@ -37,6 +37,8 @@ QUARANTINE_SCHEMA = (
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _MAX_NAME_CHARS = 180
+_BYTES_PER_TASK = 64 << 20
+_FOLDERS_PER_TASK = 16
 
 
 def file_format(file_name: ColumnOrName) -> Column:
@@ -81,8 +83,11 @@ def lay_out_files(source_files: DataFrame, raw_dir: str) -> None:
     files.mapInArrow(partial(storage.write_files, folder.path), "path string").write.save(format="noop", mode="append")
 
 
-def _describe(files: DataFrame, folder: Folder) -> DataFrame:
-    """From ``path`` and ``content`` to the ``FILE_COLUMNS``, ``content`` and ``problem``."""
+def _describe(files: DataFrame, folder: Folder, name_col: str = "_metadata.file_name") -> DataFrame:
+    """From ``path`` and ``content`` to the ``FILE_COLUMNS``, ``content`` and ``problem``.
+
+    The format comes from the scan's metadata, so that a filter on it leaves other files unopened.
+    """
     relative = F.substr("path", F.lit(len(folder.path) + 2))
     file_name = F.substring_index("path", "/", -1)
     named_id = F.regexp_extract(file_name, r"\Adoc-(-?[0-9]+)--", 1).try_cast("long")
@@ -91,7 +96,7 @@ def _describe(files: DataFrame, folder: Folder) -> DataFrame:
         F.coalesce(named_id, F.xxhash64(relative)).alias("doc_id"),
         state.alias("state"),
         file_name.alias("file_name"),
-        file_format(file_name).alias("format"),
+        file_format(name_col).alias("format"),
         "content",
     ).withColumn("problem", content_problem())
 
@@ -105,9 +110,10 @@ def empty_files(spark: SparkSession, raw_dir: str, ending: str | None = None) ->
     """The files of zero length, which Spark's file sources pass over. Executors list the folders."""
     folder = Folder(spark, raw_dir)
     names = folder.names()
-    roots = spark.range(len(names)).select(F.get(F.lit(names).cast("array<string>"), F.col("id").cast("int")))
-    paths = roots.toDF("name").mapInArrow(partial(storage.find_empty_files, folder.path), "path string")
-    files = _describe(paths.withColumn("content", F.lit(b"")), folder)
+    indexes = spark.range(0, len(names), 1, len(names) // _FOLDERS_PER_TASK + 1)
+    roots = indexes.select(F.split_part(F.lit("/".join(names)), F.lit("/"), (F.col("id") + 1).cast("int")).alias("name"))
+    paths = roots.mapInArrow(partial(storage.find_empty_files, folder.path), "path string")
+    files = _describe(paths.withColumn("content", F.lit(b"")), folder, "path")
     return files.where(F.col("format") == ending) if ending else files
 
 
@@ -115,7 +121,11 @@ def read_files(spark: SparkSession, raw_dir: str, ending: str | None = None) ->
     """One row per file, or per file with that ending: ``FILE_COLUMNS``, ``content`` and ``problem``."""
     folder = Folder(spark, raw_dir)
     files = spark.read.format("binaryFile").options(**_scan_options(ending)).load(folder.path)
-    return _describe(files.where(F.col("length") > 0), folder).unionByName(empty_files(spark, raw_dir, ending))
+    # Spark reckons megabytes for opening a file, which would make a task of every few dozen small ones.
+    n_bytes = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    described = _describe(files.where(F.col("length") > 0), folder).coalesce(tasks)
+    return described.unionByName(empty_files(spark, raw_dir, ending))
 
 
 def stream_files(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import ColumnOrName
+from shelfwatch.functions.text import ColumnOrName, remove
 from shelfwatch.operators.records import require_record_columns
 from shelfwatch.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from shelfwatch.sources.folders import Folder, folder_to_state, state_to_folder
@@ -81,5 +81,8 @@ def read_records_csv(spark: SparkSession, output_dir: str) -> DataFrame:
     reader = spark.read.schema(RECORD_SCHEMA).options(
         multiLine=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True, **_DIALECT
     )
-    name = F.regexp_extract("_metadata.file_path", rf"\A.*/{PREFIX}([^/]*?)(?:\.csv|/[^/]*)\z", 1)
-    return reader.csv(paths).select(folder_to_state(name).alias("state"), *RECORD_COLUMNS)
+    files = reader.csv(paths).withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+    file_name = F.substring_index("file", "/", -1)
+    output = F.when(file_name.startswith(PREFIX), remove(file_name, r"\.csv\z"))
+    name = F.substr(output.otherwise(F.substring_index("file", "/", 1)), F.lit(len(PREFIX) + 1))
+    return files.withColumn("state", name).select(folder_to_state("state").alias("state"), *RECORD_COLUMNS)
