@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import is_filled
-from shelfwatch.operators.headings import fill_section_year, is_entry
+from shelfwatch.operators.headings import fill_section_year, is_entry, parse_series_headers
 from shelfwatch.operators.lines import OTHER, drop_blank_lines
 from shelfwatch.operators.outline import items_under_headings, outline_items
 from shelfwatch.schemas import UNKNOWN
@@ -17,15 +17,14 @@ _RUN_BITS = 16
 
 def banned_series(pages: DataFrame) -> DataFrame:
     """One row per series heading, with its title, author, year and number of volumes."""
-    is_header = F.col("is_series_header")
-    heading = F.struct(F.col("clean").alias("text"), "ban_year", "series_title", "series_author")
-    return (
+    series = (
         items_under_headings(pages)
         .where(F.isnotnull("series_line"))
-        .groupBy("doc_id", F.col("series_line").alias("line_no"))
-        .agg(F.max(F.when(is_header, heading)).alias("heading"), F.count_if(~is_header).alias("n_volumes"))
-        .select("doc_id", "line_no", "heading.*", "n_volumes")
+        .groupBy("doc_id", F.col("series_line").alias("line_no"), F.col("series_text").alias("text"), "ban_year")
+        .agg(F.count_if(~F.col("is_series_header")).alias("n_volumes"))
     )
+    columns = ("doc_id", "line_no", "text", "ban_year", "series_title", "series_author", "n_volumes")
+    return parse_series_headers(series, "text").select(*columns)
 
 
 def line_accounting(pages: DataFrame) -> DataFrame:

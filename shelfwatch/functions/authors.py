@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
-from shelfwatch.functions.text import ColumnOrName, fold, has_any, remove, trim
+from shelfwatch.functions.text import ColumnOrName, fold, has_any, or_empty, remove, trim
 
 
 class AuthorRule(NamedTuple):
@@ -43,22 +43,33 @@ AUTHOR_RULES = (
 )
 
 
-def _apply_rule(rule: AuthorRule, text: Column, lowered: Column) -> Column:
-    name = F.regexp_extract(text, rule.find, 1)
-    if rule.keep:
-        name = F.regexp_extract(name, rule.keep, 1)
-    return F.when(has_any(lowered, *rule.clues) & (name != ""), F.struct(name, F.lit(rule.name), F.lit(rule.via_by)))
+@cache
+def first_fitting_rule(text_col: str, lowered_col: str) -> Column:
+    """The name of the first rule that finds an author, else null. ``lowered_col`` is the text in lower case."""
+    text, lowered = F.col(text_col), F.col(lowered_col)
+
+    def fits(rule: AuthorRule) -> Column:
+        matches = F.regexp_extract(text, rule.find, 1).rlike(rule.keep) if rule.keep else text.rlike(rule.find)
+        return has_any(lowered, *rule.clues) & matches
+
+    return F.coalesce(*(F.when(fits(rule), rule.name) for rule in AUTHOR_RULES))
 
 
 @cache
-def find_credit(text_col: str, lowered_col: str) -> Column:
-    """``struct<name, rule, via_by>`` from the first rule that fits, else null. ``name`` is not yet tidy.
+def author_by_rule(text_col: str, rule_col: str) -> Column:
+    """The tidied name that the rule named in ``rule_col`` finds. Tidying may leave it empty."""
+    text, rule_name = F.col(text_col), F.col(rule_col)
 
-    ``lowered_col`` holds the same text in lower case.
-    """
-    text, lowered = F.col(text_col), F.col(lowered_col)
-    credit = F.coalesce(*(_apply_rule(rule, text, lowered) for rule in AUTHOR_RULES))
-    return credit.cast("struct<name: string, rule: string, via_by: boolean>")
+    def name(rule: AuthorRule) -> Column:
+        candidate = F.regexp_extract(text, rule.find, 1)
+        return F.regexp_extract(candidate, rule.keep, 1) if rule.keep else candidate
+
+    return clean_author(F.coalesce(*(F.when(rule_name == rule.name, name(rule)) for rule in AUTHOR_RULES)))
+
+
+def is_outright_credit(rule_name: ColumnOrName) -> Column:
+    """The ``via_by`` of the rule of that name; false for null."""
+    return or_empty(rule_name).isin(*(rule.name for rule in AUTHOR_RULES if rule.via_by))
 
 
 def clean_author(name: ColumnOrName) -> Column:

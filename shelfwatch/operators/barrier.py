@@ -15,6 +15,9 @@ def with_computed_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataF
     That doubles the work, and over a chain of conditional rewrites the plan grows exponentially.
     A filter cannot pass the generator of its columns, and one that emits a single row is nearly free.
     """
+    if len(columns) == 1:
+        ((name, value),) = columns.items()
+        return df.withColumn(name, F.explode(F.array(value)))
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     generated = df.select("*", F.explode(F.array(values)).alias("computed"))
     return generated.withColumns({name: F.col("computed")[name] for name in columns}).drop("computed")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import titles
-from shelfwatch.functions.authors import clean_author, find_credit
+from shelfwatch.functions.authors import author_by_rule, clean_author, first_fitting_rule, is_outright_credit
 from shelfwatch.functions.periodicals import BOOK, DEFAULT_KEYWORDS, PERIODICAL, issue_signals
 from shelfwatch.functions.text import has_any, or_empty, trim
 from shelfwatch.operators.barrier import with_computed_columns
@@ -44,13 +44,10 @@ def extract_authors(df: DataFrame, col: str = "clean") -> DataFrame:
 
     The first rule that fits decides, even when tidying leaves nothing of its name.
     """
-    credited = with_computed_columns(df.withColumn("lowered", F.lower(col)), {"credit": find_credit(col, "lowered")})
-    found = {
-        "author": clean_author("credit.name"),
-        "author_rule": F.col("credit.rule"),
-        "via_by": F.coalesce("credit.via_by", F.lit(False)),
-    }
-    return with_computed_columns(credited, found).drop("lowered", "credit")
+    lowered = df.withColumn("lowered", F.lower(col))
+    ruled = with_computed_columns(lowered, {"author_rule": first_fitting_rule(col, "lowered")}).drop("lowered")
+    credited = with_computed_columns(ruled, {"author": author_by_rule(col, "author_rule")})
+    return credited.withColumn("via_by", is_outright_credit("author_rule"))
 
 
 def extract_titles(

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
-from shelfwatch.functions.authors import clean_author, find_credit
-from shelfwatch.functions.text import or_empty, or_null, remove, trim
+from shelfwatch.functions.authors import author_by_rule, first_fitting_rule
+from shelfwatch.functions.text import ColumnOrName, or_null, remove, trim
 from shelfwatch.functions.titles import strip_marker
+from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.lines import BULLET, OTHER, SUB_BULLET, carry_down
 
-# Stands in for ``series_line`` from the row that ends a series; real lines count from 1.
-_NO_SERIES = 0
-
 
 def strip_markers(df: DataFrame, col: str = "text") -> DataFrame:
     """Add ``clean``: the text without one leading list marker."""
@@ -32,44 +30,20 @@ def tag_series_headers(items: DataFrame) -> DataFrame:
     return items.withColumn("is_series_header", is_header)
 
 
-def parse_series_headers(items: DataFrame) -> DataFrame:
-    """Add ``series_title`` and ``series_author`` to series headers; other items get nulls.
-
-    A header that credits no author in any of the usual ways is read as "Title: Author".
-    """
-    is_header = F.col("is_series_header")
-    title = trim(remove("clean", patterns.SERIES_CREDIT))
-    after_colon = trim(F.regexp_extract("clean", patterns.AFTER_COLON, 1))
-    author = F.coalesce(clean_author(find_credit("heading", "lowered")["name"]), after_colon)
-    return (
-        items.withColumn("heading", F.when(is_header, strip_marker("clean")))
-        .withColumn("lowered", F.lower("heading"))
-        .withColumns({"series_title": F.when(is_header, title), "series_author": F.when(is_header, author)})
-        .withColumns({name: or_null(name) for name in ("series_title", "series_author")})
-        .drop("heading", "lowered")
-    )
-
-
 def _year_context() -> dict[str, Column]:
     return {"ban_year": F.when(F.col("is_year_header"), F.col("clean"))}
 
 
 def _series_context() -> dict[str, Column]:
-    """A header passes on "" for what it lacks: null would let the series before it show through."""
+    """Every bullet and year header passes on a struct. It is empty, and so ends a series, unless it heads one."""
     is_header = F.col("is_series_header")
-    ends_series = F.col("is_year_header") | (F.col("line_type") == BULLET)
-    return {
-        "series_line": F.when(is_header, F.col("line_no")).when(ends_series, _NO_SERIES),
-        "series_title": F.when(is_header, or_empty("series_title")),
-        "series_author": F.when(is_header, or_empty("series_author")),
-    }
+    series = F.struct(F.when(is_header, F.col("line_no")).alias("line"), F.when(is_header, F.col("clean")).alias("text"))
+    return {"series": F.when(F.col("is_year_header") | (F.col("line_type") == BULLET), series)}
 
 
-def _limit_to_series(items: DataFrame) -> DataFrame:
-    is_volume = (F.col("line_type") == SUB_BULLET) & (F.col("series_line") != _NO_SERIES)
-    in_series = F.col("is_series_header") | is_volume
-    names = {name: F.when(in_series & (F.col(name) != ""), F.col(name)) for name in ("series_title", "series_author")}
-    return items.withColumns({"series_line": F.when(in_series, F.col("series_line")), **names})
+def _unpack_series(items: DataFrame) -> DataFrame:
+    series = F.when(F.col("is_series_header") | (F.col("line_type") == SUB_BULLET), F.col("series"))
+    return items.withColumns({"series_line": series["line"], "series_text": series["text"]}).drop("series")
 
 
 def fill_section_year(items: DataFrame) -> DataFrame:
@@ -78,16 +52,37 @@ def fill_section_year(items: DataFrame) -> DataFrame:
 
 
 def fill_series_context(items: DataFrame) -> DataFrame:
-    """Give a parsed series header and its sub-bullets its ``series_line``, title and author.
+    """Give a series header and its sub-bullets the header's ``series_line`` and ``series_text``.
 
     A series lasts until the next bullet or year header. All other items get nulls.
     """
-    return _limit_to_series(carry_down(items, _series_context()))
+    return _unpack_series(carry_down(items, _series_context()))
 
 
 def fill_headings(items: DataFrame) -> DataFrame:
     """``fill_section_year`` and ``fill_series_context`` in one pass."""
-    return _limit_to_series(carry_down(items, {**_year_context(), **_series_context()}))
+    return _unpack_series(carry_down(items, {**_year_context(), **_series_context()}))
+
+
+def series_title(heading: ColumnOrName) -> Column:
+    """The part of a series heading before a colon or "by"; null if that is empty."""
+    return or_null(trim(remove(heading, patterns.SERIES_CREDIT)))
+
+
+def parse_series_headers(items: DataFrame, col: str = "series_text") -> DataFrame:
+    """Add the ``series_title`` and ``series_author`` that a series heading gives; null where it gives none.
+
+    A heading that credits no author in any of the usual ways is read as "Title: Author".
+    """
+    after_colon = trim(F.regexp_extract(col, patterns.AFTER_COLON, 1))
+    author = F.coalesce(author_by_rule("heading", "heading_rule"), after_colon)
+    return (
+        items.withColumn("heading", strip_marker(col))
+        .withColumn("lowered", F.lower("heading"))
+        .transform(with_computed_columns, {"heading_rule": first_fitting_rule("heading", "lowered")})
+        .withColumns({"series_title": series_title(col), "series_author": or_null(author)})
+        .drop("heading", "lowered", "heading_rule")
+    )
 
 
 def is_entry() -> Column:

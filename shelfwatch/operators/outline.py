@@ -28,18 +28,13 @@ def outline_items(pages: DataFrame, pages_per_block: int = lines.PAGES_PER_BLOCK
 
 def items_under_headings(pages: DataFrame, pages_per_block: int = lines.PAGES_PER_BLOCK) -> DataFrame:
     """The non-blank items, each with the year and the series under which it stands."""
-    return (
-        outline_items(pages, pages_per_block)
-        .transform(lines.drop_blank_lines)
-        .transform(headings.parse_series_headers)
-        .transform(headings.fill_headings)
-    )
+    return headings.fill_headings(lines.drop_blank_lines(outline_items(pages, pages_per_block)))
 
 
 def outline_entries(pages: DataFrame, pages_per_block: int = lines.PAGES_PER_BLOCK) -> DataFrame:
     """The items that name a publication, with their ``text`` unmarked but not yet parsed."""
     entries = headings.select_entries(items_under_headings(pages, pages_per_block))
-    context = ("ban_year", "series_line", "series_title", "series_author")
+    context = ("ban_year", "series_line", "series_text", headings.series_title("series_text").alias("series_title"))
     return entries.select("doc_id", "line_no", "line_type", F.col("clean").alias("text"), *context)
 
 
@@ -50,6 +45,11 @@ def inherit_series(entries: DataFrame) -> DataFrame:
     )
 
 
+def parse_outline_entries(entries: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+    """Add each entry's ``title``, ``author`` and ``publication_type``, with its series taken into account."""
+    return inherit_series(parse_entries(headings.parse_series_headers(entries), "text", keywords))
+
+
 def project_records(entries: DataFrame) -> DataFrame:
     """Fit parsed entries to the five columns. The date is the year of the ban; no reason is given."""
     return entries.select(
@@ -67,8 +67,8 @@ def outline_candidates(
     pages: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, pages_per_block: int = lines.PAGES_PER_BLOCK
 ) -> DataFrame:
     """One record per entry. ``written`` is false where the title came out too short to publish."""
-    parsed = parse_entries(outline_entries(pages, pages_per_block), "text", keywords)
-    return project_records(inherit_series(parsed)).withColumn("written", has_usable_title())
+    parsed = parse_outline_entries(outline_entries(pages, pages_per_block), keywords)
+    return project_records(parsed).withColumn("written", has_usable_title())
 
 
 def clean_outline_lists(

@@ -17,6 +17,7 @@ from shelfwatch.schemas import RECORD_COLUMNS
 
 ROW_KEY = ("doc_id", "row_no")
 MAPPING_TARGETS = (*RECORD_COLUMNS, "decision")
+ROWS_KEPT_IN_PLACE = 10_000
 
 # Where a review log keeps each of the five columns.
 REVIEW_LOG_COLUMNS = {
@@ -77,6 +78,12 @@ def map_cells(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     return with_computed_columns(keyed, {target: leftmost_cell(target) for target in MAPPING_TARGETS}).drop("known_as")
 
 
+def _share_long_files(rows: DataFrame) -> DataFrame:
+    """One task reads a file. Past its first rows, a long file's work goes to all tasks; others stay in place."""
+    is_early = F.col("row_no") <= ROWS_KEPT_IN_PLACE
+    return rows.where(is_early).union(rows.where(~is_early).repartition(*ROW_KEY))
+
+
 def clean_table_rows(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     """The bans among rows read from CSV, XML or workbook files, as records."""
-    return _clean_bans(map_cells(rows, mappings), {name: name for name in RECORD_COLUMNS})
+    return _clean_bans(map_cells(_share_long_files(rows), mappings), {name: name for name in RECORD_COLUMNS})

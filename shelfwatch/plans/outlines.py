@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.analysis import outlines
 from shelfwatch.operators import headings, lines, outline
-from shelfwatch.operators.entries import parse_entries
 from shelfwatch.plans.sql_fragments import MONTH, NOT_WORD, SPACE, is_blank, trim
 from shelfwatch.sources.tables import read_table
 
@@ -154,32 +153,32 @@ WITH {OUTLINE_STEPS} SELECT doc_id, line_no, line_type, clean, is_year_header, b
 
 def fill_series_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item with the series, if any, that it heads or belongs to."""
-    filled = headings.fill_series_context(headings.parse_series_headers(_items(spark, data_dir)))
+    filled = headings.parse_series_headers(headings.fill_series_context(_items(spark, data_dir)))
     return filled.select("doc_id", "line_no", "line_type", "clean", "series_line", "series_title", "series_author")
 
 
 def select_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that name a publication, each with its year and series."""
-    return outline.outline_entries(_pages(spark, data_dir)).drop("series_author")
+    return outline.outline_entries(_pages(spark, data_dir)).drop("series_text")
 
 
 SELECT_ENTRIES_SQL = f"WITH {OUTLINE_STEPS} SELECT * FROM entries"
 
 
-def _volumes_named(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = outline.outline_entries(_pages(spark, data_dir))
-    return outline.inherit_series(parse_entries(entries, "text", read_table(spark, data_dir, "periodical_keywords")))
+    return outline.parse_outline_entries(entries, read_table(spark, data_dir, "periodical_keywords"))
 
 
 def inherit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's title and author, after volumes have taken over those of their series."""
     columns = ("doc_id", "line_no", "series_title", "series_author", "title", "author")
-    return _volumes_named(spark, data_dir).select(*columns)
+    return _parsed_entries(spark, data_dir).select(*columns)
 
 
 def project_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry as a five-column record, whatever the length of its title."""
-    return outline.project_records(_volumes_named(spark, data_dir))
+    return outline.project_records(_parsed_entries(spark, data_dir))
 
 
 def parse_series_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def stream_outline_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revise documents as their pages arrive out of order, then count each one's entries by year."""
     job = PageInbox(spark, *_inbox_and_path(spark))
-    replay_table(job, read_table(spark, data_dir, "list_pages"), ["doc_id", "page_no"])
+    replay_table(job, read_table(spark, data_dir, "list_pages"))
     return entries_per_section(job.entries())
 
 
@@ -46,7 +46,7 @@ FROM entries GROUP BY ALL"""
 def stream_tabular_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and validate review rows as they arrive, storing each ban once."""
     job = ReviewCleaner(spark, *_inbox_and_path(spark))
-    replay_table(job, read_table(spark, data_dir, "review_rows"), ["doc_id", "row_no"])
+    replay_table(job, read_table(spark, data_dir, "review_rows"))
     return job.bans()
 
 
@@ -58,7 +58,7 @@ FROM ({CLEAN_TABULAR_LISTS_SQL})"""
 def stream_current_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each state's latest ruling on each publication as review rows arrive."""
     job = CurrentRulings(spark, *_inbox_and_path(spark))
-    replay_table(job, read_table(spark, data_dir, "review_rows"), ["doc_id", "row_no"])
+    replay_table(job, read_table(spark, data_dir, "review_rows"))
     return job.rulings()
 
 
@@ -73,7 +73,7 @@ QUALIFY row_number() OVER (
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving records and their faults per state and day."""
     job = DailyIntake(spark, *_inbox_and_path(spark))
-    replay_table(job, read_table(spark, data_dir, "submitted_records"), ["record_id"])
+    replay_table(job, read_table(spark, data_dir, "submitted_records"))
     return job.counts()
 
 
@@ -89,7 +89,7 @@ def stream_flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per flag and state as records of flagged titles arrive."""
     records, flags = read_tables(spark, data_dir, "submitted_records", "flagged_titles")
     job = FlagAlerts(spark, *_inbox_and_path(spark), flags)
-    replay_table(job, records, ["record_id"])
+    replay_table(job, records)
     return job.alerts()
 
 

@@ -20,11 +20,16 @@ from shelfwatch.sources.tasks import markup
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+_UNIFORM_OPTIONS = {
+    "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True},
+    "xml": {"rowTag": "record"},
+}
+
 
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(F.ascii(field) == ord('"'), inner).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquote)
 
@@ -63,6 +68,15 @@ ROW_READERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def scan_uniform_lists(spark: SparkSession, path: str, fmt: str, schema: str, **options: str) -> DataFrame:
+    """Read ``csv`` or ``xml`` files that all have the columns in ``schema``, for ``conform_columns``.
+
+    Spark's own readers stream through a file, so this also takes exports beyond the 2 GB that a
+    file in a raw folder may have. A record that does not fit fails the read unless ``mode`` says otherwise.
+    """
+    return spark.read.load(path, fmt, schema, **{"mode": "FAILFAST", **_UNIFORM_OPTIONS[fmt], **options})
+
+
 def scan_tabular(spark: SparkSession, raw_dir: str, ending: str) -> DataFrame:
     """Read a raw folder's ``csv``, ``xml`` or ``xls`` files into rows.
 

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def in_document_range(batch: DataFrame) -> Column:
+    """A filter on the span of a batch's ``doc_id``, with which Parquet statistics skip other stored files."""
+    return F.col("doc_id").between(*batch.agg(F.min("doc_id"), F.max("doc_id")).first())
+
+
 class StreamingJob(ABC):
     """Watches an ``inbox`` folder and keeps tables under ``path`` up to date.
 

@@ -20,7 +20,7 @@ from shelfwatch.sources import raw_files
 from shelfwatch.sources.documents import text_pages
 from shelfwatch.sources.stored_table import AppendTable, KeyedTable
 from shelfwatch.sources.tables import stream_table
-from shelfwatch.streaming.job import StreamingJob
+from shelfwatch.streaming.job import StreamingJob, in_document_range
 
 _RECORDS_SCHEMA = f"doc_id bigint, line_no bigint, state string, {RECORD_SCHEMA}, written boolean"
 _ENTRIES_SCHEMA = (
@@ -76,7 +76,8 @@ class PageInbox(StreamingJob):
     def store(self, batch: DataFrame, label: str) -> None:
         self._pages.add(batch, label)
         touched = batch.select("doc_id").distinct()
-        entries = outline_entries(lookup_join(self._pages.read(), touched, ["doc_id"], "left_semi"))
+        stored = self._pages.read().where(in_document_range(batch))
+        entries = outline_entries(lookup_join(stored, touched, ["doc_id"], "left_semi"))
         # The extra row per document, without a line, retires old entries even if no new one is left.
         self._entries.add(union_records(entries, touched).withColumn("revision", F.lit(self._pages.version())), label)
 

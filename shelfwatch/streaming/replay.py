@@ -6,11 +6,13 @@ checkpoint for each. Which delivery a row joins has nothing to do with its place
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.raw_files import lay_out_files
 from shelfwatch.streaming.job import StreamingJob
 
@@ -23,11 +25,15 @@ def in_deliveries(table: DataFrame, keys: Sequence[str], deliveries: int = DELIV
         yield table.where(F.pmod(F.xxhash64(*keys), F.lit(deliveries)) == number)
 
 
-def replay_table(job: StreamingJob, table: DataFrame, keys: Sequence[str], deliveries: int = DELIVERIES) -> None:
-    """Deliver all rows as Parquet files."""
-    for rows in in_deliveries(table, keys, deliveries):
-        rows.write.mode("append").parquet(job.inbox)
-        job.catch_up()
+def replay_table(job: StreamingJob, table: DataFrame, deliveries: int = DELIVERIES) -> None:
+    """Deliver all rows as Parquet files. They are written once, under a name that hides them from the job."""
+    inbox, run = Folder(job.spark, job.inbox), uuid.uuid4().hex
+    divided = table.withColumn("delivery", F.floor(F.rand(0) * deliveries))
+    divided.write.partitionBy("delivery").parquet(f"{inbox.path}/_{run}")
+    for name in inbox.names(f"_{run}"):
+        if name.startswith("delivery="):
+            inbox.move(f"_{run}/{name}", name.replace("=", f"-{run}-"))
+            job.catch_up()
 
 
 def replay_files(job: StreamingJob, source_files: DataFrame, deliveries: int = DELIVERIES) -> None:

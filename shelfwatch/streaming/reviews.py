@@ -15,7 +15,7 @@ from shelfwatch.schemas import RECORD_SCHEMA
 from shelfwatch.scratch import materialize
 from shelfwatch.sources.stored_table import AppendTable, KeyedTable
 from shelfwatch.sources.tables import stream_table
-from shelfwatch.streaming.job import StreamingJob
+from shelfwatch.streaming.job import StreamingJob, in_document_range
 
 _BANS_SCHEMA = f"doc_id bigint, row_no int, state string, {RECORD_SCHEMA}"
 _RULINGS_SCHEMA = (
@@ -40,9 +40,7 @@ class ReviewCleaner(StreamingJob):
         return stream_table(self.spark, self.inbox, "review_rows")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        # The range lets Parquet statistics skip the stored files of other documents.
-        first_doc, last_doc = batch.agg(F.min("doc_id"), F.max("doc_id")).first()
-        stored = self.bans().where(F.col("doc_id").between(first_doc, last_doc)).select(*ROW_KEY)
+        stored = self.bans().where(in_document_range(batch)).select(*ROW_KEY)
         new_bans = materialize(validate_records(clean_review_rows(batch).join(stored, list(ROW_KEY), "left_anti")))
         self._accepted.add(new_bans.where("is_valid"), label)
         self._quarantine.add(new_bans.where("not is_valid"), label)

@@ -66,7 +66,7 @@ def test_blocks_give_the_same_entries_as_whole_documents(spark, tmp_path, pages_
     data_dir = write_tables(tmp_path, {"list_pages": random_pages(random.Random(pages_per_block), 1500)})
     _, expected = run_sql(queries.SELECT_ENTRIES_SQL, data_dir)
     entries = outline_entries(read_table(spark, data_dir, "list_pages"), pages_per_block)
-    assert bag(entries.drop("series_author")) == Counter(expected)
+    assert bag(entries.drop("series_text")) == Counter(expected)
 
 
 def test_one_long_document_is_shared_among_tasks_and_shuffled_once(spark, tmp_path):
