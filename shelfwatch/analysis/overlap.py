@@ -1,4 +1,4 @@
-"""How much states, and single lists, agree on what to ban."""
+"""How much the states agree on what to ban."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.analysis.titles import title_listings
-from shelfwatch.operators.records import with_title_key
-from shelfwatch.operators.skew import lookup_join
 from shelfwatch.scratch import materialize
 
 
@@ -49,87 +47,3 @@ def state_overlap(records: DataFrame) -> DataFrame:
     )
     pairs = grid.join(shared, ["state_a", "state_b"], "left").fillna(0, ["n_shared"])
     return pairs.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
-
-
-def _candidate_pairs(titles: DataFrame, sets: DataFrame, threshold: float, bands: int, band_size: int) -> DataFrame:
-    """Pairs of sets that agree on a whole MinHash band, have different owners, and are close in size.
-
-    Owners are paired before their sets are, so the many editions of one list never meet each other.
-    """
-    minima = (F.min(F.xxhash64("title_hash", "band", F.lit(row))) for row in range(band_size))
-    buckets = (
-        titles.withColumn("title_hash", F.xxhash64("title"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-    )
-    members = materialize(buckets.join(sets, "set_id").select("bucket", "owner", "set_id", "size"))
-    owners = members.select("bucket", "owner").distinct()
-    pairs = lookup_join(owners.toDF("bucket", "owner_a"), owners.toDF("bucket", "owner_b"), ["bucket"], "inner")
-    pairs = pairs.where("owner_a < owner_b")
-    for side in "ab":
-        sets_of_owner = members.toDF("bucket", f"owner_{side}", f"set_{side}", f"size_{side}")
-        pairs = lookup_join(pairs, sets_of_owner, ["bucket", f"owner_{side}"], "inner")
-    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    return pairs.where(close_in_size).select("set_a", "set_b", "size_a", "size_b").distinct()
-
-
-def _verified_pairs(candidates: DataFrame, titles: DataFrame, threshold: float) -> DataFrame:
-    """Count each candidate pair's shared titles by joins, so that no set is ever gathered into one row."""
-    probes = lookup_join(titles.toDF("set_a", "title"), candidates, ["set_a"], "inner")
-    shared = probes.join(titles.toDF("set_b", "title"), ["set_b", "title"], "left_semi")
-    jaccard = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
-    return (
-        shared.groupBy(*candidates.columns)
-        .agg(F.count("*").alias("n_shared"))
-        .select("set_a", "set_b", "n_shared", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= threshold)
-    )
-
-
-def _document_pairs(set_pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """From sets to lists, and only then to documents, so that copies within one list are never paired."""
-    lists, pairs = copies.select("set_id", "list_id").distinct(), set_pairs
-    for side in "ab":
-        pairs = lookup_join(pairs, lists.toDF(f"set_{side}", f"list_{side}"), [f"set_{side}"], "inner")
-    pairs = pairs.where("list_a < list_b or (list_a > list_b and set_a != set_b)")
-    for side in "ab":
-        keys = [f"set_{side}", f"list_{side}"]
-        pairs = lookup_join(pairs, copies.toDF(*keys, f"copy_{side}"), keys, "inner")
-    ends = ("copy_a", "copy_b")
-    return pairs.select(F.least(*ends).alias("doc_a"), F.greatest(*ends).alias("doc_b"), "n_shared", "jaccard")
-
-
-def similar_lists(
-    records: DataFrame,
-    deliveries: DataFrame,
-    threshold: float = 0.7,
-    min_titles: int = 5,
-    bands: int = 32,
-    band_size: int = 5,
-) -> DataFrame:
-    """Pairs of documents of different lists whose title sets have at least this Jaccard similarity.
-
-    Documents with equal sets are handled as one. MinHash proposes pairs and an exact count confirms
-    them. A pair of similarity s is missed with probability (1 - s**band_size)**bands: by default
-    0.3% at 0.7, and 0.0003% at 0.8.
-    """
-    listed = materialize(with_title_key(records).select("doc_id", F.col("title_key").alias("title")).distinct())
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "title")) for seed in (1, 2)))
-    documents = (
-        listed.groupBy("doc_id")
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
-        .where(F.col("size") >= min_titles)
-        .join(deliveries.select("doc_id", "list_id").dropna(), "doc_id")
-    )
-    # A set belongs to the list that alone has it. One that several lists have is its own owner.
-    is_shared = F.min("list_id") != F.max("list_id")
-    owner_id = F.when(is_shared, F.min("doc_id")).otherwise(F.min("list_id"))
-    owner = F.struct(is_shared.alias("is_shared"), owner_id.alias("id")).alias("owner")
-    sets = materialize(documents.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("set_id"), owner))
-    copies = materialize(lookup_join(documents, sets, ["fingerprint", "size"]).select("set_id", "list_id", "doc_id"))
-    titles = lookup_join(listed.toDF("set_id", "title"), sets.select("set_id"), ["set_id"], "left_semi")
-
-    alike = _verified_pairs(_candidate_pairs(titles, sets, threshold, bands, band_size), titles, threshold)
-    equal = sets.where("owner.is_shared").selectExpr("set_id as set_a", "set_id as set_b", "size", "1d")
-    return _document_pairs(alike.union(equal), copies)

@@ -9,6 +9,7 @@ from shelfwatch.functions.aggregates import sum_if, top_value
 from shelfwatch.functions.periodicals import BOOK
 from shelfwatch.functions.text import fold, is_filled, or_empty, squish
 from shelfwatch.operators.barrier import with_computed_columns
+from shelfwatch.operators.entries import extract_authors, prepare_entries
 from shelfwatch.operators.keywords import distinct_keywords, match_keywords
 from shelfwatch.operators.records import failed_checks, with_title_key
 from shelfwatch.operators.skew import lookup_join
@@ -69,6 +70,18 @@ def suggest_missing_authors(records: DataFrame) -> DataFrame:
     return lookup_join(lacking, winners, ["title_key"], "inner").select("record_id", *winners.columns)
 
 
+def author_rule_audit(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per author rule, and for ``none``: its entries, and how often a reader noted the very same author."""
+    found = extract_authors(prepare_entries(entries)).select("entry_id", "author", "author_rule")
+    agrees = F.when(F.isnotnull("label_type"), F.equal_null("author", "label_author"))
+    return (
+        found.join(labels, "entry_id", "left")
+        .groupBy(F.coalesce("author_rule", F.lit("none")).alias("author_rule"))
+        .agg(F.count("*").alias("n_entries"), F.count(agrees).alias("n_labelled"), F.count_if(agrees).alias("n_agreed"))
+        .withColumn("agreement", F.try_divide("n_agreed", "n_labelled"))
+    )
+
+
 def keyword_hit_audit(entries: DataFrame, labels: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per keyword: the entries it hits, those that only it hits, and those that a reader called books."""
     hits = (

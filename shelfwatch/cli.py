@@ -88,7 +88,7 @@ def _backlog(spark: SparkSession, args: Arguments) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Validate the submitted records and write the acceptable ones as state CSVs."""
     accepted, faulty = separate_valid_records(read_table(spark, args.data_dir, "submitted_records"), args.output_dir)
-    n_written = write_records_csv(accepted, args.output_dir, document_order(), args.single_file)
+    n_written = write_records_csv(accepted, args.output_dir, document_order(accepted), args.single_file)
     _finish(cleaning.CleaningRun(accepted, n_written, faulty), args.output_dir)
 
 

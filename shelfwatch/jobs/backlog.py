@@ -31,6 +31,11 @@ def _batch_documents(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
     return documents.join(logged, "doc_id", "left").fillna(UNKNOWN, ["state", "batch"])
 
 
+def _batch_names(documents: DataFrame) -> list[str]:
+    """One name per calendar month, however many documents there are."""
+    return sorted(row.batch for row in documents.select("batch").distinct().collect())
+
+
 class Backlog:
     """Cleaned records in ``records/batch=<month>``, and a ``ledger`` of the finished batches.
 
@@ -43,6 +48,13 @@ class Backlog:
         self._records = Folder(spark, f"{path}/records")
         self._ledger = AppendTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
 
+    def _unfinished(self, pages: DataFrame, deliveries: DataFrame) -> DataFrame:
+        return _batch_documents(pages, deliveries).join(self.ledger(), "batch", "left_anti")
+
+    def pending(self, pages: DataFrame, deliveries: DataFrame) -> list[str]:
+        """The batches that have documents and are not finished, oldest first."""
+        return _batch_names(self._unfinished(pages, deliveries))
+
     def run(
         self,
         pages: DataFrame,
@@ -57,8 +69,8 @@ class Backlog:
         best taken several to a step. ``max_steps`` ends the run early, as for a nightly time slot.
         """
         keywords = inline_if_short(keywords)
-        documents = materialize(_batch_documents(pages, deliveries).join(self.ledger(), "batch", "left_anti"))
-        pending = sorted(row.batch for row in documents.select("batch").distinct().collect())
+        documents = materialize(self._unfinished(pages, deliveries))
+        pending = _batch_names(documents)
         steps = [pending[i : i + batches_per_step] for i in range(0, len(pending), batches_per_step)][:max_steps]
         for batches in steps:
             self._clean(pages, documents.where(F.col("batch").isin(batches)), keywords)

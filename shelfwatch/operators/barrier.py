@@ -19,5 +19,5 @@ def with_computed_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataF
         ((name, value),) = columns.items()
         return df.withColumn(name, F.explode(F.array(value)))
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    generated = df.select("*", F.explode(F.array(values)).alias("computed"))
-    return generated.withColumns({name: F.col("computed")[name] for name in columns}).drop("computed")
+    generated = df.select("*", F.explode(F.array(values)).alias("_computed"))
+    return generated.withColumns({name: F.col("_computed")[name] for name in columns}).drop("_computed")

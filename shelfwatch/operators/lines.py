@@ -9,6 +9,7 @@ counts, an item that wraps over the edge, the current headings) travels as one s
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,12 +62,18 @@ def _first_match(values: Column, test: Callable[[Column], Column]) -> Column:
 
 
 def _gather_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
-    """One row per block, with its ``lines`` in order. Copies of a page vanish before the shuffle."""
+    """One row per block, with its ``pages`` in order. Copies of a page vanish before the shuffle."""
     # Were the key nullable, Spark would filter it for one reader of the shuffle only, and so shuffle twice.
     block = F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)).alias("block")
     text = or_empty("text")
     blank_lines_on_top = F.regexp_count(F.regexp_extract(text, r"(?U)\A\s*", 0), F.lit("\n"))
     page = F.struct("page_no", text.alias("text"), blank_lines_on_top.alias("top"))
+    return pages.groupBy("doc_id", block).agg(F.sort_array(F.collect_set(page)).alias("pages"))
+
+
+@cache
+def _block_lines() -> Column:
+    """A block's lines as an array. ``top`` is the index in its page of each page's first non-blank line."""
 
     def lines_of(page: Column) -> Column:
         return F.transform(
@@ -76,14 +83,13 @@ def _gather_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
             ),
         )
 
-    blocks = pages.groupBy("doc_id", block).agg(F.sort_array(F.collect_set(page)).alias("pages"))
-    return blocks.select("doc_id", "block", F.flatten(F.transform("pages", lines_of)).alias("lines"))
+    return F.flatten(F.transform("pages", lines_of))
 
 
 def _block_edges(blocks: DataFrame) -> DataFrame:
     """Describe how each block starts and ends, looking only at the lines near its two edges.
 
-    ``lead`` holds the lines before the first boundary, which an item left open by an earlier block
+    ``n_lead`` counts the lines before the first boundary, which an item left open by an earlier block
     would absorb. A year on the very first line gets the benefit of the doubt here.
     """
 
@@ -94,7 +100,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
         return _is_boundary(_line_type(raw(index)), trim(raw(index)), F.coalesce(trim(raw(index - 1)), F.lit(",")))
 
     n_lines = F.size("lines")
-    bounded = blocks.select(
+    bounded = blocks.withColumn("lines", _block_lines()).select(
         "*",
         _first_match(F.sequence(F.lit(0), n_lines - 1), is_boundary).alias("first_boundary"),
         _first_match(F.sequence(n_lines - 1, F.lit(0)), is_boundary).alias("last_boundary"),
@@ -104,7 +110,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
         "block",
         "last_boundary",
         n_lines.alias("n_lines"),
-        F.slice("lines", 1, F.coalesce("first_boundary", n_lines)).alias("lead"),
+        F.coalesce("first_boundary", n_lines).alias("n_lead"),
         trim(raw(0)).rlike(patterns.YEAR_HEADER).alias("starts_with_year"),
         trim(raw(n_lines - 1)).endswith(",").alias("ends_with_comma"),
         (_line_type(raw(F.col("last_boundary"))) != OTHER).alias("ends_in_item"),
@@ -114,8 +120,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
 def _block_seams(edges: DataFrame) -> DataFrame:
     """Settle, for each block, where its numbering starts and which lines change hands.
 
-    A block gives up the ``n_given`` lines that finish an item of an earlier block, and has
-    ``received`` the lines with which later blocks finish its own last item.
+    A block gives its first ``n_given`` lines to the earlier block, their ``owner``, whose last item they finish.
     """
     blocks, earlier = _over_blocks(), _earlier_blocks()
     placed = edges.select(
@@ -130,30 +135,21 @@ def _block_seams(edges: DataFrame) -> DataFrame:
         F.struct(F.when(F.col("ends_in_item"), F.col("block")).alias("block")),
     )
     owner = F.when(~F.col("starts_section"), F.last(left_open, ignorenulls=True).over(earlier)["block"])
-    gives = F.isnotnull("owner")
-    own_part = F.struct("is_split", "lines_before", F.when(gives, F.size("lead")).otherwise(0).alias("n_given"))
-
-    # Each block writes to itself, and to the block that owns its lead.
-    is_own = F.col("to_block") == F.col("block")
-    return (
-        placed.withColumn("owner", owner)
-        .withColumn("to_block", F.explode(F.array("block", "owner")))
-        .where(F.isnotnull("to_block"))
-        .groupBy("doc_id", "to_block")
-        .agg(
-            F.first(F.when(is_own, own_part), ignorenulls=True).alias("own"),
-            F.sort_array(F.collect_list(F.when(~is_own, F.struct("block", "lead")))).alias("gifts"),
-        )
-        .select("doc_id", F.col("to_block").alias("block"), "own.*", F.flatten("gifts.lead").alias("received"))
-    )
+    n_given = F.when(F.isnotnull("owner"), F.col("n_lead")).otherwise(0)
+    return placed.withColumn("owner", owner).select(*BLOCK, "owner", "lines_before", n_given.alias("n_given"))
 
 
 def _stitch(blocks: DataFrame) -> DataFrame:
-    """Add ``is_split`` and ``lines_before``, and move wrapped lines into the block where their item starts."""
+    """Give each block its ``lines`` and ``lines_before``, with wrapped lines moved to where their item starts."""
+    key, n_given = ["doc_id", "block"], F.col("n_given")
     seams = _block_seams(_block_edges(blocks))
-    lines = F.concat(F.slice("lines", F.col("n_given") + 1, F.size("lines")), "received")
-    stitched = blocks.join(seams.hint("shuffle_hash"), ["doc_id", "block"])
-    return stitched.withColumns({"lines": lines, "lines_before": F.col("lines_before") + F.col("n_given")})
+    placed = blocks.join(seams.hint("shuffle_hash"), key).withColumn("lines", _block_lines())
+    gifts = F.sort_array(F.collect_list(F.struct("lines_before", F.slice("lines", 1, n_given).alias("lines"))))["lines"]
+    received = placed.where(n_given > 0).groupBy("doc_id", "owner").agg(F.flatten(gifts)).toDF(*key, "received")
+    lines = F.concat(F.slice("lines", n_given + 1, F.size("lines")), F.coalesce("received", F.array()))
+    return placed.join(received.hint("shuffle_hash"), key, "left").select(
+        *BLOCK, lines.alias("lines"), (F.col("lines_before") + n_given).alias("lines_before")
+    )
 
 
 def pages_to_lines(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
@@ -167,7 +163,7 @@ def pages_to_lines(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) ->
     """
     blocks = _gather_blocks(pages, pages_per_block)
     if pages.where(~F.col("page_no").between(0, pages_per_block - 1)).isEmpty():
-        blocks = blocks.selectExpr("*", "false as is_split", "0L as lines_before")
+        blocks = blocks.selectExpr("*", "false as is_split", "0L as lines_before").withColumn("lines", _block_lines())
     else:
         blocks = _stitch(blocks)
     line_no = F.col("lines_before") + F.col("index") + 1

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import is_valid_date
-from shelfwatch.functions.text import fold, is_filled, or_empty, squish
+from shelfwatch.functions.text import fold, is_filled, or_empty, squish, trim
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.skew import lookup_join, number_rows
 from shelfwatch.schemas import RECORD_COLUMNS
@@ -25,9 +25,9 @@ def require_record_columns(records: DataFrame) -> None:
         raise ValueError(f"Records need five string columns, but {', '.join(faults)}.")
 
 
-def normalize_whitespace(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Squish the given columns. Null stays null."""
-    return with_computed_columns(df, {name: squish(name) for name in cols})
+def normalize_whitespace(df: DataFrame, cols: Sequence[str], inner: bool = True) -> DataFrame:
+    """Trim the given columns and, with ``inner``, make each run of white space one space. Null stays null."""
+    return with_computed_columns(df, {name: squish(name) if inner else trim(name) for name in cols})
 
 
 def has_usable_title(min_chars: int = MIN_TITLE_CHARS) -> Column:
@@ -77,17 +77,18 @@ def count_records(records: DataFrame) -> DataFrame:
     return records.agg(F.count("*").alias("n_records"))
 
 
-def document_order() -> list[Column]:
-    """The order in which submitted records stood in their documents."""
-    return [F.asc("doc_id"), F.asc_nulls_last("line_no"), F.asc("record_id")]
+def document_order(records: DataFrame) -> list[Column]:
+    """The order in which records stood in their documents. A ``record_id``, if they have one, breaks ties."""
+    tie_break = [F.asc("record_id")] if "record_id" in records.columns else []
+    return [F.asc("doc_id"), F.asc_nulls_last("line_no"), *tie_break]
 
 
 def order_records(records: DataFrame) -> DataFrame:
     """Number records in document order: ``record_no`` within a document, ``overall_no`` across all."""
-    numbered = number_rows(records, document_order(), "overall_no")
+    numbered = number_rows(records, document_order(records), "overall_no")
     starts = numbered.groupBy("doc_id").agg((F.min("overall_no") - 1).alias("n_before"))
-    record_no = F.col("overall_no") - F.col("n_before")
-    return lookup_join(numbered, starts, ["doc_id"]).select(*records.columns, record_no.alias("record_no"), "overall_no")
+    record_no = (F.col("overall_no") - F.col("n_before")).alias("record_no")
+    return lookup_join(numbered, starts, ["doc_id"]).select(*records.columns, record_no, "overall_no")
 
 
 def collapse_repeated_bans(records: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     of ``rows``. It only splits when both sides come straight from a shuffle, which is not so for a
     lookup just grouped by the same keys. Joining on the keys' hash as well restores that.
     """
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    return rows.select("*", key_hash).join(lookup.select("*", key_hash), ["key_hash", *keys], how).drop("key_hash")
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    return rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -88,10 +88,12 @@ def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_outline_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the first two years of the backlog, stop, finish it in a second run, and return the ledger."""
-    inputs = read_tables(spark, data_dir, "list_pages", "deliveries", "periodical_keywords")
+    """Clean the older half of the backlog, stop, finish it in a second run, and return the ledger."""
+    pages, deliveries, keywords = read_tables(spark, data_dir, "list_pages", "deliveries", "periodical_keywords")
     path = scratch_folder(spark, "backlog")
-    Backlog(spark, path).run(*inputs, batches_per_step=24, max_steps=1)
+    stopped = Backlog(spark, path)
+    half = max(1, (len(stopped.pending(pages, deliveries)) + 1) // 2)
+    stopped.run(pages, deliveries, keywords, batches_per_step=half, max_steps=1)
     restarted = Backlog(spark, path)
-    restarted.run(*inputs, batches_per_step=24)
+    restarted.run(pages, deliveries, keywords, batches_per_step=half)
     return restarted.ledger()

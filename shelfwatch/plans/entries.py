@@ -31,6 +31,11 @@ def extract_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("entry_id", "clean", "author", "author_rule", "via_by")
 
 
+def author_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each author rule fires, and how often the hand labels bear it out."""
+    return quality.author_rule_audit(_texts(spark, data_dir), read_table(spark, data_dir, "entry_labels"))
+
+
 def extract_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry reduced to its title. Periodicals keep their date."""
     return parse_entries(spark, data_dir).drop("author")

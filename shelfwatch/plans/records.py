@@ -116,7 +116,7 @@ FROM (
 def write_state_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records as state CSVs, and count each state's rows and those that needed quotes."""
     submitted = _submitted(spark, data_dir)
-    state_csv.write_records_csv(submitted, scratch_folder(spark, "published"), records.document_order())
+    state_csv.write_records_csv(submitted, scratch_folder(spark, "published"), records.document_order(submitted))
     return submitted.groupBy("state").agg(
         F.count("*").alias("n_rows"), F.count_if(state_csv.needs_quotes()).alias("n_quoted_rows")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.analysis import estimates, overlap, titles, variants
+from shelfwatch.analysis import copied_lists, estimates, overlap, titles, variants
 from shelfwatch.plans.sql_fragments import KEYED_RECORDS, MONTH, RULINGS, fold, squish, words
 from shelfwatch.scratch import scratch_folder
 from shelfwatch.sources.folders import publish_table
@@ -112,7 +112,18 @@ FROM sets a JOIN sets b ON a.state < b.state"""
 
 def similar_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ban lists of which one seems to be taken over from the other."""
-    return overlap.similar_lists(*read_tables(spark, data_dir, "submitted_records", "deliveries"))
+    return copied_lists.similar_lists(*read_tables(spark, data_dir, "submitted_records", "deliveries"))
+
+
+SIMILAR_LISTS_SQL = f"""
+WITH {KEYED_RECORDS},
+members AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, list_id, title_key FROM keyed JOIN deliveries USING (doc_id)) QUALIFY size >= 5
+)
+SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, count(*) AS n_shared, n_shared / (a.size + b.size - n_shared) AS jaccard
+FROM members a JOIN members b USING (title_key) WHERE a.doc_id < b.doc_id AND a.list_id <> b.list_id
+GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 10 * n_shared >= 7 * (a.size + b.size - n_shared)"""
 
 
 def title_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

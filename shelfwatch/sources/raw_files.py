@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType
 from shelfwatch.functions.text import ColumnOrName, remove
 from shelfwatch.schemas import UNKNOWN
 from shelfwatch.sources.folders import Folder, folder_to_state, state_to_folder
+from shelfwatch.sources.tables import INBOX_OPTIONS
 from shelfwatch.sources.tasks import decoding, storage
 
 TEXT_FORMATS = ("txt", "csv", "xml", "xls")
@@ -101,26 +102,25 @@ def _describe(files: DataFrame, folder: Folder, name_col: str = "_metadata.file_
     ).withColumn("problem", content_problem())
 
 
-def _scan_options(ending: str | None) -> dict[str, str]:
-    glob = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in ending) if ending else "*"
-    return {"recursiveFileLookup": "true", "pathGlobFilter": glob}
+def _name_glob(ending: str | None) -> str:
+    return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in ending) if ending else "*"
 
 
 def empty_files(spark: SparkSession, raw_dir: str, ending: str | None = None) -> DataFrame:
     """The files of zero length, which Spark's file sources pass over. Executors list the folders."""
     folder = Folder(spark, raw_dir)
     names = folder.names()
-    indexes = spark.range(0, len(names), 1, len(names) // _FOLDERS_PER_TASK + 1)
-    roots = indexes.select(F.split_part(F.lit("/".join(names)), F.lit("/"), (F.col("id") + 1).cast("int")).alias("name"))
+    name = F.split_part(F.lit("/".join(names)), F.lit("/"), F.col("id").cast("int"))
+    roots = spark.range(1, len(names) + 1, 1, len(names) // _FOLDERS_PER_TASK + 1).select(name.alias("name"))
     paths = roots.mapInArrow(partial(storage.find_empty_files, folder.path), "path string")
     files = _describe(paths.withColumn("content", F.lit(b"")), folder, "path")
-    return files.where(F.col("format") == ending) if ending else files
+    return files.where(F.lower("file_name").endswith(f".{ending.lower()}")) if ending else files
 
 
 def read_files(spark: SparkSession, raw_dir: str, ending: str | None = None) -> DataFrame:
     """One row per file, or per file with that ending: ``FILE_COLUMNS``, ``content`` and ``problem``."""
     folder = Folder(spark, raw_dir)
-    files = spark.read.format("binaryFile").options(**_scan_options(ending)).load(folder.path)
+    files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_name_glob(ending))
     # Spark reckons megabytes for opening a file, which would make a task of every few dozen small ones.
     n_bytes = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
     tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
@@ -128,13 +128,11 @@ def read_files(spark: SparkSession, raw_dir: str, ending: str | None = None) ->
     return described.unionByName(empty_files(spark, raw_dir, ending))
 
 
-def stream_files(
-    spark: SparkSession, inbox: str, ending: str | None = None, max_bytes_per_batch: int = 64 << 30
-) -> DataFrame:
+def stream_files(spark: SparkSession, inbox: str, ending: str | None = None) -> DataFrame:
     """``read_files`` as a stream of the files that appear, apart from those of zero length."""
     folder = Folder(spark, inbox)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(maxBytesPerTrigger=max_bytes_per_batch, **_scan_options(ending)).load(folder.path)
+    files = reader.options(pathGlobFilter=_name_glob(ending), **INBOX_OPTIONS).load(folder.path)
     return _describe(files.where(F.col("length") > 0), folder)
 
 

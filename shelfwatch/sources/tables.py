@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.schemas import TABLE_SCHEMAS
 
+# By default Spark would pass over a file that is a week older than the newest it has seen.
+INBOX_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 64 << 30, "maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -17,7 +20,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, as a stream of the table ``name``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch).parquet(inbox)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**INBOX_OPTIONS).parquet(inbox)

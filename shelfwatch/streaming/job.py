@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.sources.folders import Folder
+
 
 def in_document_range(batch: DataFrame) -> Column:
     """A filter on the span of a batch's ``doc_id``, with which Parquet statistics skip other stored files."""
@@ -39,6 +41,7 @@ class StreamingJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or else take those that are there and stop."""
+        Folder(self.spark, self.inbox).create()
         writer = self.source().writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.foreachBatch(lambda batch, batch_id: self.store(batch, f"batch{batch_id}"))

@@ -45,16 +45,17 @@ class DocumentInbox(StreamingJob):
         scanned = materialize(batch)
         entries = outline_candidates(raw_files.readable(scanned), self._keywords)
         self._records.add(attach_state(entries, scanned.where(F.col("page_no") == 1)), label)
-        self._quarantine.add(raw_files.quarantined(scanned), label)
+        # An empty file starts a batch but gives it no row, so those are looked for in the inbox.
+        empty = raw_files.empty_files(self.spark, self.inbox, "txt").join(self.quarantine(), "doc_id", "left_anti")
+        self._quarantine.add(raw_files.quarantined(union_records(scanned, empty)), label)
 
     def records(self) -> DataFrame:
         """One record per entry so far; ``written`` is false where the title is too short to publish."""
         return self._records.read()
 
     def quarantine(self) -> DataFrame:
-        """The undecodable files so far, and the inbox's empty files, which a stream never delivers."""
-        empty = raw_files.empty_files(self.spark, self.inbox, "txt")
-        return self._quarantine.read().unionByName(raw_files.quarantined(empty))
+        """The empty and undecodable files so far."""
+        return self._quarantine.read()
 
 
 class PageInbox(StreamingJob):

@@ -76,6 +76,10 @@ def odd_tables():
     for n, state in enumerate(["north", "south", "south", "east"], 600):
         submitted.append((n, n % 2, n, "north", "Only Here", None, None, None, None, moment()))
         reviews.append((1, n, state, "only here", None, None, None, "allowed", None, moment()))
+    # Exact and shortened copies of one document.
+    original = [record for record in submitted if record[1] == 7]
+    for doc_id in range(25, 29):
+        submitted += [(1000 * doc_id + n, doc_id, *record[2:]) for n, record in enumerate(original[doc_id % 2 * 3 :])]
     names = ["a b (1).txt", "A.TXT", "a.csv", "a.pdf", "txt", "a.txt.bak", "_a/b.txt", ".txt", "é" * 300 + ".txt"]
     contents = [None, b"", b"\xff\xfe", BOM.encode(), f"{BOM}{BOM}• A\r\n\f\f  • Bb\f".encode(), b"plain"]
     far_pages = [(900, 2**31 - 1, "end"), (900, -(2**31), "2020\n• Start"), (900, 70_000, "middle"), (901, 1, "Whole")]

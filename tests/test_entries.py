@@ -12,7 +12,7 @@ from shelfwatch.operators import entries
 from shelfwatch.operators.keywords import match_keywords
 from shelfwatch.plans import entries as queries
 from tests.odd_tables import ENTRIES, KEYWORDS
-from tests.support import bag, final_plan, frame, rows, table_rows
+from tests.support import bag, final_plan, frame, rows, table_rows, write_tables
 
 BOOK, PERIODICAL = "book", "periodical"
 SAME = object()
@@ -166,6 +166,21 @@ def test_parsing_stays_in_the_jvm_and_a_filter_does_not_repeat_it(spark):
     assert "Exchange" not in plain and "Python" not in plain
 
 
+def test_author_rules_are_scored_against_the_labels(spark, tmp_path):
+    tables = {
+        "entry_texts": list(enumerate(["Nora's Salt", "Baker's Digest", "Ivo's Rime", None, "Salt, Penn"])),
+        "entry_labels": [(0, BOOK, "Nora"), (1, PERIODICAL, None), (3, BOOK, None)],
+    }
+    expected = [("final_surname", 1, 0, 0, None), ("none", 1, 1, 1, 1.0), ("possessive", 3, 2, 1, 0.5)]
+    assert sorted(rows(queries.author_rule_audit(spark, write_tables(tmp_path, tables)))) == expected
+
+
+def test_a_long_keyword_table_classifies_like_a_short_one(spark):
+    keywords = frame(spark, [(f"Name {n}!",) for n in range(1000)], "periodical_keywords")
+    classified = entries.classify_publications(texts(spark, ["the NAME 999!", "name 1000!", None]), "text", keywords)
+    assert dict(rows(classified, "text", "has_keyword")) == {"the NAME 999!": True, "name 1000!": False, None: False}
+
+
 def test_the_entry_queries_agree_with_each_other(spark, small_dir):
     parsed = queries.parse_entries(spark, small_dir)
     assert parsed.count() == len(table_rows(small_dir, "entry_texts"))

@@ -84,12 +84,23 @@ def copied_lists(tmp_path):
     return write_tables(tmp_path, {"submitted_records": records, "deliveries": deliveries[:-3]})
 
 
-@pytest.mark.parametrize("tables", ["copied_lists", "medium_dir"])
-def test_similar_lists_are_true_pairs_and_nearly_all_of_them(spark, request, tables):
+@pytest.fixture
+def crowded_lists(tmp_path):
+    """Hundreds of lists drawn from a few titles, so that even their rarest ones are shared widely."""
+    rng = random.Random(8)
+    records = [
+        {"doc_id": doc_id, "title": f"T{n}"}
+        for doc_id in range(500)
+        for n in rng.choices(range(16), range(1, 17), k=rng.randrange(5, 20))
+    ]
+    return write_tables(tmp_path, {"submitted_records": records, "deliveries": [(n, n % 400) for n in range(500)]})
+
+
+@pytest.mark.parametrize("tables", ["copied_lists", "crowded_lists", "medium_dir"])
+def test_similar_lists_are_exactly_the_pairs_that_qualify(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found, expected = bag(similar_lists(spark, data_dir)), Counter(all_similar_pairs(data_dir))
-    assert expected and found <= expected
-    assert len(found) >= 0.95 * len(expected)
+    assert expected and found == expected
 
 
 def test_searches_that_share_their_rarest_word_find_the_same_titles(spark):

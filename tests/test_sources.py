@@ -10,7 +10,7 @@ import pytest
 from shelfwatch.plans import files as queries
 from shelfwatch.sources.documents import scan_documents
 from shelfwatch.sources.raw_files import quarantined, read_files, readable
-from shelfwatch.sources.tabular import scan_tabular
+from shelfwatch.sources.tabular import scan_tabular, scan_uniform_lists
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
 from tests.odd_tables import BOM
 from tests.support import bag, make_pdf, rows, table_rows, write_files, write_tables
@@ -102,6 +102,18 @@ def test_ragged_csv_records_are_quarantined_and_keep_their_number(spark, tmp_pat
     assert sorted(faults) == [(1, "wrong_width", "1"), (3, "wrong_width", "1,2,3")]
 
 
+@pytest.mark.parametrize(
+    ("ending", "content"),
+    [
+        ("csv", 'name,day\n"Salt,\n""Road""",2019\n'),
+        ("xml", '<r><record><name>Salt,\n"Road"</name><day>2019</day></record></r>'),
+    ],
+)
+def test_lists_of_one_layout_are_read_with_a_schema(spark, tmp_path, ending, content):
+    found = scan_uniform_lists(spark, write_files(tmp_path, {f"a.{ending}": content}), ending, "name string, day string")
+    assert rows(found) == [('Salt,\n"Road"', "2019")]
+
+
 def test_xml_records(spark, tmp_path):
     sound = (
         f'{BOM}<?xml version="1.0"?><list><note><record><t>nested</t></record></note><record/>'

@@ -1,6 +1,8 @@
 """Streaming jobs under late and repeated rows, and stops at the worst moment. Inputs are made up for the tests."""
 
+import os
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,12 +50,14 @@ def test_each_document_is_cleaned_once(spark, folders):
     job = DocumentInbox(spark, *folders)
     write_files(job.inbox, {"north/a.txt": "2020\n• Salt\fRoad\n• X", "north/bad.txt": b"\xff", "north/a.csv": "• No"})
     catch_up_with_a_stop(job)
-    write_files(job.inbox, {"south/a [1].TXT": "• Vogue", "south/empty.txt": ""})
-    job.catch_up()
+    for delivery in ({"south/a [1].TXT": "• Vogue", "south/empty.txt": ""}, {"south/only.txt": ""}):
+        write_files(job.inbox, delivery)
+        job.catch_up()
     assert sorted(rows(job.records(), "title", "written")) == [("Salt Road", True), ("Vogue", True), ("X", False)]
     counts = [("north", "2020", "book", 2, 1), ("south", "unknown", "periodical", 1, 1)]
     assert sorted(rows(entries_per_state(job.records()))) == counts
-    assert sorted(rows(job.quarantine(), "file_name", "problem")) == [("bad.txt", "bad_encoding"), ("empty.txt", "empty")]
+    problems = [("bad.txt", "bad_encoding"), ("empty.txt", "empty"), ("only.txt", "empty")]
+    assert sorted(rows(job.quarantine(), "file_name", "problem")) == problems
 
 
 def test_a_late_page_revises_or_removes_entries(spark, folders):
@@ -95,6 +99,8 @@ def test_late_records_count_on_their_own_day(spark, folders):
     deliver(job, "submitted_records", [submitted(1, "Salt", 1), submitted(2, "Salt", 30)])
     job.catch_up()
     deliver(job, "submitted_records", [submitted(3, " ", 1)])
+    for file in Path(job.inbox).iterdir():
+        os.utime(file, (day(1).timestamp(), day(1).timestamp()))
     catch_up_with_a_stop(job)
     counts = rows(job.counts(), "intake_day", "n_records", "n_missing_title")
     assert sorted(counts) == [(date(2024, 1, 1), 2, 1), (date(2024, 1, 30), 1, 0)]
