@@ -25,6 +25,8 @@ _RULE_CODE = r"\A(?:(?:rule|policy|section|§) ?)?[a-z]{0,3}[0-9][0-9a-z.]*"
 # A quotation, with the clause that leads into it, is about the publication and not the rule.
 _QUOTED_NOTE = r'(?s),[^,"“]*+["“].*'
 
+_RULE = ("state", "rule")
+
 
 def _reasons_with_terms(records: DataFrame) -> DataFrame:
     """Each state's reasons with their ``rule``, which is the wording itself without a code, and ``terms``."""
@@ -37,17 +39,19 @@ def _reasons_with_terms(records: DataFrame) -> DataFrame:
 
 
 def _weighted_links(reasons: DataFrame) -> DataFrame:
-    """Rule-to-term links, weighted by citations and by how rare the term is where it is used.
+    """Rule-to-term links with their ``weight``, and the term's ``reach``: its weight over all rules.
 
-    A state's stock phrase, such as "contains", is in all its reasons and so weighs almost nothing.
-    Weights are whole numbers, which makes the votes independent of the order of addition.
+    A link weighs its citations, less the more of a state's reasons have the term. A stock phrase
+    such as "contains" is in all of them and weighs almost nothing. Weights are whole numbers, which
+    makes the votes independent of the order of addition.
     """
-    links = reasons.withColumn("term", F.explode("terms")).groupBy("state", "rule", "term")
-    links = links.agg(F.sum("n_records").alias("n_cited"))
+    cited = reasons.withColumn("term", F.explode("terms"))
+    links = cited.groupBy(*_RULE, "term").agg(F.sum("n_records").alias("n_cited"))
     state_totals = reasons.groupBy("state").agg(F.sum("n_records").alias("n_all"))
-    usage = lookup_join(links.groupBy("state", "term").agg(F.sum("n_cited").alias("n_cited")), state_totals, ["state"])
-    rarity = usage.groupBy("term").agg((F.floor(100 * F.log(F.sum("n_all") / F.sum("n_cited"))) + 1).alias("rarity"))
-    return lookup_join(links, rarity, ["term"]).selectExpr("state", "rule", "term", "n_cited * rarity as weight")
+    usage = lookup_join(cited.groupBy("state", "term").agg(F.sum("n_records").alias("n")), state_totals, ["state"])
+    worth = F.floor(100 * (1 - F.sum("n") / F.sum("n_all")) ** 2) + 1
+    terms = usage.groupBy("term").agg(worth.alias("worth"), (worth * F.sum("n")).alias("reach"))
+    return lookup_join(links, terms, ["term"]).selectExpr(*_RULE, "term", "n_cited * worth as weight", "reach")
 
 
 def _elect(votes: DataFrame, voters: Sequence[str]) -> DataFrame:
@@ -57,19 +61,26 @@ def _elect(votes: DataFrame, voters: Sequence[str]) -> DataFrame:
     return tally.groupBy(*voters).agg(top_value("theme", "weight").alias("theme"), majority.alias("majority"))
 
 
+def _term_themes(links: DataFrame, passes: int) -> DataFrame:
+    """A rule starts with the term that matters most both to it and overall; then terms and rules vote in turn."""
+    prominence = F.col("weight").cast("double") * F.col("reach")
+    rule_themes = links.groupBy(*_RULE).agg(top_value("term", prominence).alias("theme"))
+    for _ in range(passes):
+        term_themes = materialize(_elect(lookup_join(links, rule_themes, _RULE), ["term"]))
+        votes = lookup_join(links, term_themes, ["term"]).withColumn("weight", F.col("weight") * F.col("majority"))
+        rule_themes = _elect(votes, _RULE)
+    return term_themes
+
+
 def reason_themes(records: DataFrame, passes: int = 2) -> DataFrame:
     """One row per ``state`` and ``reason`` with its ``n_records`` and its ``theme``, named by a key word.
 
-    A rule starts with its weightiest term as its theme. In each pass, terms take the theme of the
-    rules that use them, and rules that of their terms; a term that is split among themes counts less.
+    A reason takes the theme of its terms, so one wording has one theme in every state. A term that
+    is itself split among themes has little say.
     """
-    rule = ["state", "rule"]
     reasons = materialize(_reasons_with_terms(records))
-    links = materialize(_weighted_links(reasons))
-    rule_themes = _elect(links.withColumn("theme", F.col("term")), rule)
-    for _ in range(passes):
-        term_themes = materialize(_elect(lookup_join(links, rule_themes, rule), ["term"]))
-        votes = lookup_join(links, term_themes, ["term"]).withColumn("weight", F.col("weight") * F.col("majority"))
-        rule_themes = _elect(votes, rule)
-    themed = lookup_join(reasons, rule_themes, rule).fillna({"theme": UNKNOWN})
+    term_themes = _term_themes(materialize(_weighted_links(reasons)), passes)
+    wordings = reasons.select("terms").distinct().withColumn("term", F.explode("terms"))
+    votes = lookup_join(wordings, term_themes, ["term"]).withColumn("weight", F.col("majority") * F.col("majority"))
+    themed = lookup_join(reasons, _elect(votes, ["terms"]), ["terms"]).fillna({"theme": UNKNOWN})
     return themed.select("state", "reason", "theme", "n_records")
