@@ -47,10 +47,10 @@ def _meeting_owners(prefixes: DataFrame) -> DataFrame:
     owners = prefixes.select("title", "owner").distinct()
     shared = owners.groupBy("title").count().where("count > 1")
     owners = lookup_join(owners, shared, ["title"], "inner")
-    n_salts = F.ceil(F.col("count") / _OWNERS_PER_SALT)
-    salted = owners.select("title", F.pmod(F.xxhash64("owner"), n_salts), "owner").toDF("title", "salt", "owner_a")
-    copied = owners.select("title", F.explode(F.sequence(F.lit(0), n_salts - 1)), "owner").toDF("title", "salt", "owner_b")
-    return salted.join(copied.hint("merge"), ["title", "salt"]).where("owner_a < owner_b")
+    n_salts, key = F.ceil(F.col("count") / _OWNERS_PER_SALT), ["title", "salt"]
+    salted = owners.select("title", F.pmod(F.xxhash64("owner"), n_salts), "owner").toDF(*key, "owner_a")
+    copied = owners.select("title", F.explode(F.sequence(F.lit(0), n_salts - 1)), "owner").toDF(*key, "owner_b")
+    return salted.join(copied.hint("merge"), key).where("owner_a < owner_b")
 
 
 def _candidate_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:

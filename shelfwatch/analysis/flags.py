@@ -65,9 +65,8 @@ def flag_alerts(flags: DataFrame, records: DataFrame) -> DataFrame:
     )
     raised = with_title_key(flags).withColumnsRenamed({"state": "state_meant", "flagged_at": "moment"})
     last_arrivals = arrivals.groupBy(*keys).agg(F.max("moment").alias("last_arrival"))
-    set_off = lookup_join(raised, last_arrivals, ["title_key"], "inner").where(
-        (F.col("moment") <= F.col("last_arrival")) & (F.isnull("state_meant") | (F.col("state_meant") == F.col("state")))
-    )
+    watched = lookup_join(raised, last_arrivals, ["title_key"], "inner")
+    set_off = watched.where("moment <= last_arrival and (state_meant is null or state_meant = state)")
     timeline = union_records(arrivals, set_off.select(*keys, "moment", "flag_id"))
     backwards = [F.desc("moment"), F.asc_nulls_first("flag_id")]
     return (

@@ -25,7 +25,7 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("choice")["id"].alias("parent"))
 
 
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
+def _shrink(links: DataFrame, parents: DataFrame) -> DataFrame:
     """The distinct links that remain between different parents."""
     for end in "ab":
         links = lookup_join(links, parents.toDF(end, f"{end}_parent"), [end])
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame, max_links_in_one_task: int = MAX_LINK
     levels = []
     while True:
         levels.append(materialize(_choose_parents(links, seed=len(levels))))
-        links = materialize(_contract(links, levels[-1]))
+        links = materialize(_shrink(links, levels[-1]))
         remaining = links.count()
         if remaining <= max_links_in_one_task:
             break

@@ -37,7 +37,8 @@ def _year_context() -> dict[str, Column]:
 def _series_context() -> dict[str, Column]:
     """Every bullet and year header passes on a struct. It is empty, and so ends a series, unless it heads one."""
     is_header = F.col("is_series_header")
-    series = F.struct(F.when(is_header, F.col("line_no")).alias("line"), F.when(is_header, F.col("clean")).alias("text"))
+    line, text = F.when(is_header, F.col("line_no")), F.when(is_header, F.col("clean"))
+    series = F.struct(line.alias("line"), text.alias("text"))
     return {"series": F.when(F.col("is_year_header") | (F.col("line_type") == BULLET), series)}
 
 

@@ -33,7 +33,7 @@ def conform_columns(df: DataFrame, mapping: Mapping[str, str], where: Column | N
     """Filter a table and add the five columns, given a mapping from each to its source column.
 
     Values are squished; empty and unmapped ones are null. A real day in any known shape becomes
-    yyyy-MM-dd, and other dates pass through for ``validate_records`` to judge.
+    yyyy-MM-dd, and other dates pass through for ``validate_records`` to flag.
     """
     if "title" not in mapping or not set(mapping) <= set(RECORD_COLUMNS):
         raise ValueError(f"A mapping needs 'title' and may only name {RECORD_COLUMNS}; got {sorted(mapping)}.")

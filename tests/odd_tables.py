@@ -20,20 +20,24 @@ TITLES = [
 ]
 AUTHORS = [
     *BLANKS * 2,
-    *("Nora Quill", "nora  quill", "NORA QUILL", "Quill, Nora", "Nora Quill and Ivo Penn", "Ivo Penn&Ada Rook;Ada Rook"),
+    *("Nora Quill", "nora  quill", "NORA QUILL", "Quill, Nora"),
+    *("Nora Quill and Ivo Penn", "Ivo Penn&Ada Rook;Ada Rook"),
     *("Lone Hand", "; &", "and", "Ed and and Al", '"Ivo Penn"', "Ivo Penn, Published 2011", "Maya Quill", "Penn, Jr.,"),
 ]
 DATES = [*BLANKS, "2019", "2021", "1999", "2100", "2019-03-07", "2020-02-29", "2021-02-29", "2024-12-31", "2925-01-01"]
 DATES += ["0000-01-01", "2021-2-3", " 2019", "2019\n", "3/7/2021", "٢٠١٩", "N/A"]
-REVIEW_DATES = [*DATES, "03/07/2019", "13/5/2020", "3.8.2019", "march  9, 2019", "MAY 31, 2020", "June 31, 2020", "43831"]
+REVIEW_DATES = [*DATES, "03/07/2019", "13/5/2020", "3.8.2019", "march  9, 2019", "MAY 31, 2020"]
+REVIEW_DATES += ["June 31, 2020", "43831"]
 TYPES = [*BLANKS, "book", "BOOK", "Magazine", " periodical", "newsletter", "unknown", "all"]
-REASONS = [*BLANKS, "Maps", "maps (p. 4); MAPS", "Nudity ; ;Weapons;", "(note)", "a (b (c) d) e", "x (1; 2) y", "B1 - A\nB"]
+REASONS = [*BLANKS, "Maps", "maps (p. 4); MAPS", "Nudity ; ;Weapons;", "(note)", "a (b (c) d) e"]
+REASONS += ["x (1; 2) y", "B1 - A\nB"]
 DECISIONS = [*BLANKS, "Denied", f"{NBSP}REJECTED", "banned", "Approved", "allowed ", "overturned", "pending", "de nied"]
 ENTRIES = [
     *BLANKS,
     *("Salt Road, by Nora Quill, published June 2011", "Salt Road, May/June 2011 reprint", "Lot 123456", "Lot 2011 \n"),
     *("Harbor No.14", "Harbor No. 14", "piano.4", "issues", "ISSUE_", "éissue", "𝐀issue", "Volume ٣\nthen #", "#٤"),
-    *("Dismay ٢٠١١", "6.3.2011\nmore", "Salt ,, 6/3/2011", "Knowledge", "nib", "NIB x", "ÉLAN (un)tied", "a+b", "it's \\d"),
+    *("Dismay ٢٠١١", "6.3.2011\nmore", "Salt ,, 6/3/2011"),
+    *("Knowledge", "nib", "NIB x", "ÉLAN (un)tied", "a+b", "it's \\d"),
 ]
 KEYWORDS = ["Ledge", "LEDGE", "edge", "NIB ", "Élan", "(Un)", "a+b", "", "'s \\d", "never.seen"]
 LINES = [

@@ -19,7 +19,8 @@ def test_distinct_titles(spark, tmp_path):
     titles = defaultdict(list)
     for record in filter(lambda record: fold(record["title"]), records):
         state, year = record["state"], years[record["date"]]
-        for group in (("state_year", state, year), ("state", state, "all"), ("year", "all", year), ("total", "all", "all")):
+        wider = ("state", state, "all"), ("year", "all", year), ("total", "all", "all")
+        for group in (("state_year", state, year), *wider):
             titles[group].append(fold(record["title"]))
 
     found = rows(approx_distinct_titles(spark, write_tables(tmp_path, {"submitted_records": records})))
@@ -59,4 +60,5 @@ def test_ban_age_quantiles(spark, tmp_path):
         assert (n, oldest) == (len(ages[state]), ages[state][-1])
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in ages[state]
-            assert bisect_left(ages[state], estimate) / n - 0.01 <= quantile <= bisect_right(ages[state], estimate) / n + 0.01
+            assert bisect_left(ages[state], estimate) / n <= quantile + 0.01
+            assert bisect_right(ages[state], estimate) / n >= quantile - 0.01

@@ -1,4 +1,4 @@
-"""The models, judged on labels that they have not seen."""
+"""The models, measured on labels that they have not seen."""
 
 import logging
 from collections import defaultdict
@@ -74,7 +74,11 @@ def test_reasons_are_grouped_by_shared_words_and_rule_codes(spark, tmp_path):
         ["road maps", "maps of the area", "local map"],
         ["graphic violence", "violence against staff", "fighting scenes"],
     ]
-    styles = {"north": "Rule 4.{n} Contains {w} (page 3)", "south": "B{n} - Describes {w}", "east": "Not permitted: {w}"}
+    styles = {
+        "north": "Rule 4.{n} Contains {w} (page 3)",
+        "south": "B{n} - Describes {w}",
+        "east": "Not permitted: {w}",
+    }
     records = [
         {"state": state, "rejection_reason": style.format(n=n, w=wording)}
         for state, style in styles.items()

@@ -110,7 +110,8 @@ def test_ragged_csv_records_are_quarantined_and_keep_their_number(spark, tmp_pat
     ],
 )
 def test_lists_of_one_layout_are_read_with_a_schema(spark, tmp_path, ending, content):
-    found = scan_uniform_lists(spark, write_files(tmp_path, {f"a.{ending}": content}), ending, "name string, day string")
+    path = write_files(tmp_path, {f"a.{ending}": content})
+    found = scan_uniform_lists(spark, path, ending, "name string, day string")
     assert rows(found) == [('Salt,\n"Road"', "2019")]
 
 
@@ -125,8 +126,10 @@ def test_xml_records(spark, tmp_path):
         "north/outside.xml": '<!DOCTYPE r [<!ENTITY e SYSTEM "sound.xml">]><r><record><t>&e;</t></record></r>',
     }
     found = scan_tabular(spark, write_files(tmp_path, files), "xml")
-    assert sorted(rows(readable(found), "row_no", "headers", "cells")) == [(1, (), ()), (2, ("t", "t"), ("A & B <C>", ""))]
-    assert dict(rows(quarantined(found), "file_name", "problem")) == {"cut.xml": "malformed", "outside.xml": "malformed"}
+    expected = [(1, (), ()), (2, ("t", "t"), ("A & B <C>", ""))]
+    assert sorted(rows(readable(found), "row_no", "headers", "cells")) == expected
+    problems = {"cut.xml": "malformed", "outside.xml": "malformed"}
+    assert dict(rows(quarantined(found), "file_name", "problem")) == problems
 
 
 def test_workbook_rows_and_cells_keep_their_positions(spark, tmp_path):

@@ -11,7 +11,11 @@ SCHEMA = f"state string, line_no int, {RECORD_SCHEMA}"
 
 
 def test_fields_are_quoted_only_where_needed(spark, tmp_path):
-    records = [("north", 2, "#1 é", " padded ", "", None, "a\\"), ("north", 1, "a,b", 'c"d', "e\nf", "g\rh"), ("north", 3)]
+    records = [
+        ("north", 2, "#1 é", " padded ", "", None, "a\\"),
+        ("north", 1, "a,b", 'c"d', "e\nf", "g\rh"),
+        ("north", 3),
+    ]
     assert write_records_csv(frame(spark, records, SCHEMA), str(tmp_path), ["line_no"], single_file=True) == 3
     assert (tmp_path / "cleaned_north.csv").read_bytes().decode() == (
         'title,author,date,publication_type,rejection_reason\n"a,b","c""d","e\nf","g\rh",\n#1 é, padded ,,,a\\\n,,,,\n'
