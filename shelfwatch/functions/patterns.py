@@ -1,7 +1,9 @@
 """The wording of bulleted ban lists, as Java regular expressions.
 
 Groups that can repeat without limit are possessive (``*+``, ``++``). Java matches those in a loop
-and all others by recursion, which overflows the stack on an entry of a few thousand words.
+and all others by recursion, which overflows the stack on an entry of a few thousand words. Where
+only the first "by" or colon can lead to a match, an atomic group (``(?>``) keeps Java from scanning
+the rest of the text again for each later one.
 """
 
 import re
@@ -41,7 +43,7 @@ ISSUE_WORD = ANY_CASE + (
     rf"{WORD_START}(?:(?:{'|'.join(ISSUE_WORDS)}){WORD_END}"
     rf"|(?:{'|'.join(map(re.escape, ISSUE_ABBREVIATIONS))}){WORD_CHARACTER})"
 )
-VOLUME_AND_ISSUE = ANY_CASE + rf"{WORD_START}volume\s+\d.*(?:issue|no\.|#)"
+VOLUME_AND_ISSUE = ANY_CASE + rf"\A(?>.*?{WORD_START}volume\s+\d).*(?:issue|no\.|#)"
 FINAL_MONTH_YEAR = ANY_CASE + rf"{MONTH}\s+\d{{4}}\z"
 PUBLISHED_MONTH = ANY_CASE + rf"published\s+{MONTH}"
 NUMBER_SIGN = EXACT_CASE + r"#\d"
@@ -63,8 +65,8 @@ _END_OF_NAME = rf"published\b|{MONTH}(?:(?<!December)|\s+\d)"
 _ANY_CASE_MONTH = f"(?i:{MONTH})"
 POSSESSIVE_NAME = EXACT_CASE + _POSSESSIVE + r"\b"
 COMMA_BY_NAME = ANY_CASE + rf",\s*by\s+(.+?)(?:\s*+,?\s*+(?:{_END_OF_NAME})|\z)"
-BY_NAME_BEFORE_DATE = ANY_CASE + rf"\bby\s+([^,]+?)\s*+,?\s*+(?:published|{MONTH})\s+\d"
-BY_NAMES_BEFORE_DATE = ANY_CASE + rf"\bby\s+(.+?)\s*+,\s*+{MONTH}\s+\d"
+BY_NAME_BEFORE_DATE = ANY_CASE + rf"(?:\A|,)(?>[^,]*?\bby\s)\s*([^,]+?)\s*+,?\s*+(?:published|{MONTH})\s+\d"
+BY_NAMES_BEFORE_DATE = ANY_CASE + rf"\A(?>.*?\bby\s+)(.+?)\s*+,\s*+{MONTH}\s+\d"
 AUTHOR_LABEL_NAME = ANY_CASE + r",\s*author\s+(.+)"
 COLON_NAME = EXACT_CASE + r":\s*([A-Z][^:]+?)\s++[Pp]ublished\b"
 SEGMENT_BEFORE_SPLIT_DATE = EXACT_CASE + rf",\s*+([A-Z][^,\d]*+),\s*+{_ANY_CASE_MONTH}[^,]*+,\s*+\d{{4}}\s*+\z"
@@ -85,12 +87,12 @@ PUBLICATION_NOTE = ANY_CASE + r"[,.]?\s*+published.*"
 MONTH_ONWARDS = EXACT_CASE + rf",?\s*+{MONTH}.*"
 ONE_OUTER_QUOTE = EXACT_CASE + r'\A"(.*)|"\z'
 
-# What clings to a title.
+# What clings to a title. Groups hold the text that stays, or in ``COLON_CLAUSE`` the clause.
 POSSESSIVE_PREFIX = EXACT_CASE + _POSSESSIVE + r"\s+"
 OPENING_QUOTE = EXACT_CASE + r'\A["“](?:(.*)["”]\z|(.*?)["”](?=-))?'
 COLON_CLAUSE = ANY_CASE + r"\A[^:]*+:\s*(.*?)\s++published\b"
 SUBTITLE = ANY_CASE + r"\A(?!by\s)(?:(?:the|a|an)\s|.*?(?:\b(?:of|the|for)\b|,))"
-COLON_CREDIT = ANY_CASE + r":\s*[A-Za-z].+?\s++published\b.*"
+COLON_CREDIT = ANY_CASE + r"\A(?>(.*?):\s*[A-Za-z]).+?\s++published\b.*"
 PUNCTUATED_BYLINE = ANY_CASE + r"[,–-]\s*(?:by|author)\s.+"
 _PUBLISHED = r"[Pp]ublished\b"
 _NAME_LETTER = rf"(?:(?!{_PUBLISHED})[A-Za-z.])"

@@ -27,7 +27,7 @@ def unwrap(text: ColumnOrName) -> Column:
 def strip_colon_credit(text: ColumnOrName) -> Column:
     """Cut ": Name published ...", unless the words after the colon read like a subtitle."""
     is_subtitle = F.regexp_extract(text, patterns.COLON_CLAUSE, 1).rlike(patterns.SUBTITLE)
-    return F.when(is_subtitle, column(text)).otherwise(remove(text, patterns.COLON_CREDIT))
+    return F.when(is_subtitle, column(text)).otherwise(F.regexp_replace(text, patterns.COLON_CREDIT, "$1"))
 
 
 def strip_byline(text: ColumnOrName) -> Column:

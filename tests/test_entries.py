@@ -112,10 +112,12 @@ def test_any_text_only_loses_characters(spark, values):
 
 def test_very_long_entries_are_read_to_their_end(spark):
     name, title = " ".join(["Nora"] * 20_000), " ".join(["Salt"] * 20_000)
+    repeats = " ".join(["Salt: volume 1 by sea"] * 20_000)
     expected = {
         f"{name}'s Salt": ("Salt", name),
         f"Salt by {name}": ("Salt", name),
         f"{title}, by Ivo Penn": (title, "Ivo Penn"),
+        f"{repeats}, author Ivo Penn": (repeats, "Ivo Penn"),
     }
     assert {text: found[:2] for text, found in parse(spark, expected).items()} == expected
 
