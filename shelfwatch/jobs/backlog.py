@@ -14,7 +14,7 @@ from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.schemas import RECORD_SCHEMA, UNKNOWN
 from shelfwatch.scratch import materialize
-from shelfwatch.sources.folders import Folder
+from shelfwatch.sources.folders import Folder, publish_table
 from shelfwatch.sources.stored_table import AppendTable
 
 log = logging.getLogger(__name__)
@@ -65,25 +65,32 @@ class Backlog:
     ) -> list[str]:
         """Clean the unfinished batches, oldest first, and return their names.
 
-        Each step reads the pages once and is the most that a stop can undo, so small months are
-        best taken several to a step. ``max_steps`` ends the run early, as for a nightly time slot.
+        A step is the most that a stop can undo; small months are best taken several to a step.
+        ``max_steps`` ends the run early, as for a nightly time slot.
         """
         keywords = inline_if_short(keywords)
         documents = materialize(self._unfinished(pages, deliveries))
         pending = _batch_names(documents)
         steps = [pending[i : i + batches_per_step] for i in range(0, len(pending), batches_per_step)][:max_steps]
-        for batches in steps:
-            self._clean(pages, documents.where(F.col("batch").isin(batches)), keywords)
-            log.info("Finished batches %s", ", ".join(batches))
-        return [batch for batches in steps for batch in batches]
+        due = [batch for batches in steps for batch in batches]
+        batch_of = documents.where(F.col("batch").isin(due)).select("doc_id", "batch")
+        pages = lookup_join(pages, batch_of, ["doc_id"], "inner")
+        with self._records.staging() as staging:
+            if len(steps) > 1:
+                # Dividing the pages by month once spares every step a scan of the whole backlog.
+                by_batch = pages.hint("rebalance", "batch")
+                pages = publish_table(by_batch, f"{self._records.path}/{staging}", "pages", ["batch"])
+            for batches in steps:
+                in_step = F.col("batch").isin(batches)
+                self._clean(pages.where(in_step), documents.where(in_step), keywords)
+                log.info("Finished batches %s", ", ".join(batches))
+        return due
 
     def _clean(self, pages: DataFrame, documents: DataFrame, keywords: Keywords) -> None:
-        due = lookup_join(pages, documents.select("doc_id"), ["doc_id"], "left_semi")
-        entries = outline_candidates(due, keywords)
-        entries = materialize(lookup_join(entries, documents.select("doc_id", "state", "batch"), ["doc_id"]))
+        entries = materialize(outline_candidates(pages, keywords, documents.select("doc_id", "state", "batch")))
         with self._records.publishing() as staging:
             records = entries.where("written").drop("written").hint("rebalance", "batch")
-            records.write.partitionBy("batch").parquet(f"{self._records.path}/{staging}")
+            records.write.mode("append").partitionBy("batch").parquet(f"{self._records.path}/{staging}")
 
         read = documents.groupBy("batch").agg(F.count("*").alias("n_docs"), F.sum("n_pages").alias("n_pages"))
         made = entries.groupBy("batch").agg(F.count("*").alias("n_entries"), F.count_if("written").alias("n_written"))

@@ -19,14 +19,14 @@ from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS, PERIODICAL
 from shelfwatch.operators.keywords import Keywords, inline_if_short
 from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.operators.records import union_records
-from shelfwatch.operators.skew import lookup_join
 from shelfwatch.operators.tabular import clean_review_rows, clean_table_rows
 from shelfwatch.schemas import RECORD_COLUMNS, UNKNOWN
 from shelfwatch.scratch import materialize
+from shelfwatch.session import overriding
 from shelfwatch.sources import raw_files
 from shelfwatch.sources.documents import PageDecoder, decoded_pages, scan_documents, text_pages
 from shelfwatch.sources.folders import publish_table
-from shelfwatch.sources.raw_files import quarantined, readable
+from shelfwatch.sources.raw_files import materialize_scan, quarantined, readable
 from shelfwatch.sources.state_csv import write_records_csv
 from shelfwatch.sources.tables import read_tables
 from shelfwatch.sources.tabular import ROW_READERS, scan_tabular
@@ -44,9 +44,9 @@ class CleaningRun:
     report: DataFrame | None = None
 
 
-def attach_state(records: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the ``state`` of each record's document, ``unknown`` if the document is not listed."""
-    return lookup_join(records, documents.select("doc_id", "state"), ["doc_id"]).fillna({"state": UNKNOWN})
+def _state_candidates(pages: DataFrame, documents: DataFrame, keywords: Keywords) -> DataFrame:
+    """One record per entry with its document's ``state``, ``unknown`` if the document is not listed."""
+    return outline_candidates(pages, keywords, documents.select("doc_id", "state")).fillna({"state": UNKNOWN})
 
 
 def clean_pages(
@@ -57,7 +57,7 @@ def clean_pages(
     single_file: bool = False,
 ) -> CleaningRun:
     """Clean the extracted pages of bulleted lists; ``deliveries`` gives each document's state."""
-    records = materialize(attach_state(outline_candidates(pages, keywords), deliveries))
+    records = materialize(_state_candidates(pages, deliveries, keywords))
     n_written = write_records_csv(records.where("written"), output_dir, ["doc_id", "line_no"], single_file)
     return CleaningRun(records, n_written)
 
@@ -88,7 +88,7 @@ def clean_documents(
     single_file: bool = False,
 ) -> CleaningRun:
     """Clean a raw folder's bulleted lists, as text files or PDFs, and report on every file."""
-    scanned = materialize(scan_documents(spark, raw_dir, ending, decoder))
+    scanned = materialize_scan(scan_documents(spark, raw_dir, ending, decoder))
     files = _one_row_per_file(scanned)
     run = clean_pages(readable(scanned), files, output_dir, keywords, single_file)
     quarantine = publish_table(quarantined(scanned), output_dir, QUARANTINE)
@@ -105,7 +105,7 @@ def clean_table_files(
     spark: SparkSession, raw_dir: str, output_dir: str, ending: str, mappings: DataFrame, single_file: bool = False
 ) -> CleaningRun:
     """Clean a raw folder's ``csv``, ``xml`` or ``xls`` lists, given what each state calls its columns."""
-    rows = materialize(scan_tabular(spark, raw_dir, ending))
+    rows = materialize_scan(scan_tabular(spark, raw_dir, ending))
     records = materialize(clean_table_rows(readable(rows), mappings))
     n_written = write_records_csv(records, output_dir, ["doc_id", "row_no"], single_file)
     return CleaningRun(records, n_written, publish_table(quarantined(rows), output_dir, QUARANTINE))
@@ -159,17 +159,17 @@ def clean_all_sources(
     files, keywords = raw_files.read_files(spark, raw_dir), inline_if_short(keywords)
     page_readers = {"txt": text_pages} | ({"pdf": partial(decoded_pages, decoder=pdf_decoder)} if pdf_decoder else {})
     readers = page_readers | ROW_READERS
-    scans = _materialize_together(
-        spark, {ending: partial(read, files.where(F.col("format") == ending)) for ending, read in readers.items()}
-    )
+    reads = {ending: partial(read, files.where(F.col("format") == ending)) for ending, read in readers.items()}
+    with overriding(spark, raw_files.small_file_settings(spark)):
+        scans = _materialize_together(spark, reads)
 
     def clean_scan(ending: str) -> DataFrame:
         if ending in ROW_READERS:
             return clean_table_rows(readable(scans[ending]), mappings)
-        return attach_state(outline_candidates(readable(scans[ending]), keywords), _one_row_per_file(scans[ending]))
+        return _state_candidates(readable(scans[ending]), _one_row_per_file(scans[ending]), keywords)
 
     cleaners = {
-        "pages": lambda: attach_state(outline_candidates(pages, keywords), deliveries),
+        "pages": lambda: _state_candidates(pages, deliveries, keywords),
         "rows": lambda: clean_review_rows(rows),
         **{ending: partial(clean_scan, ending) for ending in scans},
     }

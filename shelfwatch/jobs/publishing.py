@@ -18,7 +18,7 @@ def separate_valid_records(records: DataFrame, output_dir: str) -> tuple[DataFra
     tables = ("accepted", "quarantine")
     with folder.publishing() as staging:
         routed = checked.withColumn("table", F.when(F.col("is_valid"), tables[0]).otherwise(tables[1]))
-        routed.write.partitionBy("table").parquet(f"{folder.path}/{staging}")
+        routed.write.mode("append").partitionBy("table").parquet(f"{folder.path}/{staging}")
         for name in tables:
             folder.create(f"{staging}/table={name}")
             folder.move(f"{staging}/table={name}", f"{staging}/{name}")

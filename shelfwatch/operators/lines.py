@@ -61,14 +61,17 @@ def _first_match(values: Column, test: Callable[[Column], Column]) -> Column:
     )
 
 
+def _block_no(pages_per_block: int) -> Column:
+    # Were the key nullable, Spark would filter it for one reader of the shuffle only, and so shuffle twice.
+    return F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)).alias("block")
+
+
 def _gather_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
     """One row per block, with its ``pages`` in order. Copies of a page vanish before the shuffle."""
-    # Were the key nullable, Spark would filter it for one reader of the shuffle only, and so shuffle twice.
-    block = F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)).alias("block")
     text = or_empty("text")
     blank_lines_on_top = F.regexp_count(F.regexp_extract(text, r"(?U)\A\s*", 0), F.lit("\n"))
     page = F.struct("page_no", text.alias("text"), blank_lines_on_top.alias("top"))
-    return pages.groupBy("doc_id", block).agg(F.sort_array(F.collect_set(page)).alias("pages"))
+    return pages.groupBy("doc_id", _block_no(pages_per_block)).agg(F.sort_array(F.collect_set(page)).alias("pages"))
 
 
 @cache
@@ -227,3 +230,14 @@ def carry_down(items: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         .withColumns({name: F.coalesce(name, F.col("inherited")[name]) for name in values})
         .drop("inherited")
     )
+
+
+def join_documents(
+    items: DataFrame, pages: DataFrame, documents: DataFrame, pages_per_block: int = PAGES_PER_BLOCK
+) -> DataFrame:
+    """Add the columns of ``documents``, which has at most one row per ``doc_id``, to the items of ``pages``.
+
+    A document's row is sent to each of its blocks, so the items stay where they are.
+    """
+    per_block = pages.select("doc_id", _block_no(pages_per_block)).distinct().join(documents, "doc_id")
+    return items.join(per_block.hint("shuffle_hash"), ["doc_id", "block"], "left")

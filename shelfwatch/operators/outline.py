@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def outline_entries(pages: DataFrame, pages_per_block: int = lines.PAGES_PER_BLO
     """The items that name a publication, with their ``text`` unmarked but not yet parsed."""
     entries = headings.select_entries(items_under_headings(pages, pages_per_block))
     context = ("ban_year", "series_line", "series_text", headings.series_title("series_text").alias("series_title"))
-    return entries.select("doc_id", "line_no", "line_type", F.col("clean").alias("text"), *context)
+    return entries.select("doc_id", "block", "line_no", "line_type", F.col("clean").alias("text"), *context)
 
 
 def inherit_series(entries: DataFrame) -> DataFrame:
@@ -50,11 +52,10 @@ def parse_outline_entries(entries: DataFrame, keywords: Keywords = DEFAULT_KEYWO
     return inherit_series(parse_entries(headings.parse_series_headers(entries), "text", keywords))
 
 
-def project_records(entries: DataFrame) -> DataFrame:
+def project_records(entries: DataFrame, keep: Sequence[str] = ("doc_id", "line_no")) -> DataFrame:
     """Fit parsed entries to the five columns. The date is the year of the ban; no reason is given."""
     return entries.select(
-        "doc_id",
-        "line_no",
+        *keep,
         squish("title").alias("title"),
         squish("author").alias("author"),
         F.col("ban_year").alias("date"),
@@ -64,15 +65,27 @@ def project_records(entries: DataFrame) -> DataFrame:
 
 
 def outline_candidates(
-    pages: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, pages_per_block: int = lines.PAGES_PER_BLOCK
+    pages: DataFrame,
+    keywords: Keywords = DEFAULT_KEYWORDS,
+    documents: DataFrame | None = None,
+    pages_per_block: int = lines.PAGES_PER_BLOCK,
 ) -> DataFrame:
-    """One record per entry. ``written`` is false where the title came out too short to publish."""
-    parsed = parse_outline_entries(outline_entries(pages, pages_per_block), keywords)
-    return project_records(parsed).withColumn("written", has_usable_title())
+    """Like ``clean_outline_lists``, but keeps entries whose title came out too short, with ``written`` false."""
+    entries, keep = outline_entries(pages, pages_per_block), ["doc_id"]
+    if documents is not None:
+        entries, keep = lines.join_documents(entries, pages, documents, pages_per_block), documents.columns
+    records = project_records(parse_outline_entries(entries, keywords), [*keep, "line_no"])
+    return records.withColumn("written", has_usable_title())
 
 
 def clean_outline_lists(
-    pages: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, pages_per_block: int = lines.PAGES_PER_BLOCK
+    pages: DataFrame,
+    keywords: Keywords = DEFAULT_KEYWORDS,
+    documents: DataFrame | None = None,
+    pages_per_block: int = lines.PAGES_PER_BLOCK,
 ) -> DataFrame:
-    """Turn ``(doc_id, page_no, text)`` into ``doc_id``, ``line_no`` and the five columns."""
-    return drop_short_titles(outline_candidates(pages, keywords, pages_per_block).drop("written"))
+    """Turn ``(doc_id, page_no, text)`` into ``doc_id``, ``line_no`` and the five columns.
+
+    ``documents`` may give further columns per ``doc_id``, such as the state, to add to its records.
+    """
+    return drop_short_titles(outline_candidates(pages, keywords, documents, pages_per_block).drop("written"))

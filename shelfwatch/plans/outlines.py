@@ -159,7 +159,7 @@ def fill_series_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that name a publication, each with its year and series."""
-    return outline.outline_entries(_pages(spark, data_dir)).drop("series_text")
+    return outline.outline_entries(_pages(spark, data_dir)).drop("block", "series_text")
 
 
 SELECT_ENTRIES_SQL = f"WITH {OUTLINE_STEPS} SELECT * FROM entries"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +36,19 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             **(settings or {}),
         }
     )
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

@@ -45,27 +45,34 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """Make a hidden subfolder, yield its name, and afterwards remove it with what it holds."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._at(name), True)
+
     @contextmanager
     def publishing(self, replace_prefix: str | None = None) -> Iterator[str]:
-        """Yield the name of a new staging subfolder, and afterwards move what it holds into this folder.
+        """Yield the name of a staging subfolder, and afterwards move what it holds into this folder.
 
         Earlier outputs of the same names, and any whose name starts with ``replace_prefix``, are
         kept under ``_replaced``. A write that fails leaves them where they are.
         """
-        run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
-        staging = f"_staging-{run}"
-        try:
+        with self.staging() as staging:
             yield staging
             fresh = [name for name in self.names(staging) if not name.startswith(("_", "."))]
             stale = [n for n in self.names() if n in fresh or (replace_prefix and n.startswith(replace_prefix))]
+            archive = f"{REPLACED}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
             if stale:
-                self.create(f"{REPLACED}/{run}")
+                self.create(archive)
             for name in stale:
-                self.move(name, f"{REPLACED}/{run}/{name}")
+                self.move(name, f"{archive}/{name}")
             for name in fresh:
                 self.move(f"{staging}/{name}", name)
-        finally:
-            self._fs.delete(self._at(staging), True)
 
 
 def publish_table(df: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

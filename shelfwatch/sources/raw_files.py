@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType
 
 from shelfwatch.functions.text import ColumnOrName, remove
 from shelfwatch.schemas import UNKNOWN
+from shelfwatch.scratch import materialize
+from shelfwatch.session import overriding
 from shelfwatch.sources.folders import Folder, folder_to_state, state_to_folder
 from shelfwatch.sources.tables import INBOX_OPTIONS
 from shelfwatch.sources.tasks import decoding, storage
@@ -38,7 +40,6 @@ QUARANTINE_SCHEMA = (
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _MAX_NAME_CHARS = 180
-_BYTES_PER_TASK = 64 << 20
 _FOLDERS_PER_TASK = 16
 
 
@@ -121,11 +122,21 @@ def read_files(spark: SparkSession, raw_dir: str, ending: str | None = None) ->
     """One row per file, or per file with that ending: ``FILE_COLUMNS``, ``content`` and ``problem``."""
     folder = Folder(spark, raw_dir)
     files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_name_glob(ending))
-    # Spark reckons megabytes for opening a file, which would make a task of every few dozen small ones.
-    n_bytes = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
-    described = _describe(files.where(F.col("length") > 0), folder).coalesce(tasks)
-    return described.unionByName(empty_files(spark, raw_dir, ending))
+    return _describe(files.where(F.col("length") > 0), folder).unionByName(empty_files(spark, raw_dir, ending))
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Most lists are a few kilobytes. By default Spark would spend a task on looking up each, and on reading 32."""
+    return {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+
+
+def materialize_scan(scan: DataFrame) -> DataFrame:
+    """Read and decode the files once, for the sound rows and the quarantine both."""
+    with overriding(scan.sparkSession, small_file_settings(scan.sparkSession)):
+        return materialize(scan)
 
 
 def stream_files(spark: SparkSession, inbox: str, ending: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.session import overriding
 from shelfwatch.sources.folders import Folder
 
 
@@ -39,14 +40,21 @@ class StreamingJob(ABC):
     def store(self, batch: DataFrame, label: str) -> None:
         """Apply one batch to the stored tables. Doing so twice must be harmless."""
 
+    def settings(self) -> dict[str, str]:
+        """SQL settings that the query is to be started with."""
+        return {}
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or else take those that are there and stop."""
         Folder(self.spark, self.inbox).create()
         writer = self.source().writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.foreachBatch(lambda batch, batch_id: self.store(batch, f"batch{batch_id}"))
-        return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
+        with overriding(self.spark, self.settings()):
+            return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then return."""
-        self.start().awaitTermination()
+        # The file source goes on reading the session's settings, not the query's copy of them.
+        with overriding(self.spark, self.settings()):
+            self.start().awaitTermination()

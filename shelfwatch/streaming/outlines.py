@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
-from shelfwatch.jobs.cleaning import attach_state
 from shelfwatch.operators.keywords import Keywords, inline_if_short
 from shelfwatch.operators.outline import outline_candidates, outline_entries
 from shelfwatch.operators.records import union_records
@@ -38,13 +37,16 @@ class DocumentInbox(StreamingJob):
         self._records = AppendTable(spark, f"{path}/records", _RECORDS_SCHEMA)
         self._quarantine = AppendTable(spark, f"{path}/quarantine", raw_files.QUARANTINE_SCHEMA)
 
+    def settings(self) -> dict[str, str]:
+        return raw_files.small_file_settings(self.spark)
+
     def source(self) -> DataFrame:
         return text_pages(raw_files.stream_files(self.spark, self.inbox, "txt"))
 
     def store(self, batch: DataFrame, label: str) -> None:
         scanned = materialize(batch)
-        entries = outline_candidates(raw_files.readable(scanned), self._keywords)
-        self._records.add(attach_state(entries, scanned.where(F.col("page_no") == 1)), label)
+        states = scanned.where(F.col("page_no") == 1).select("doc_id", "state")
+        self._records.add(outline_candidates(raw_files.readable(scanned), self._keywords, states), label)
         # An empty file starts a batch but gives it no row, so those are looked for in the inbox.
         empty = raw_files.empty_files(self.spark, self.inbox, "txt").join(self.quarantine(), "doc_id", "left_anti")
         self._quarantine.add(raw_files.quarantined(union_records(scanned, empty)), label)

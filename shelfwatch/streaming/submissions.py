@@ -37,6 +37,10 @@ class DailyIntake(StreamingJob):
         keep_fullest = partial(newest_row, keys=_INTAKE_KEY, version=["n_records"])
         self._counts = KeyedTable(spark, f"{path}/counts", _INTAKE_SCHEMA, _INTAKE_KEY, keep_fullest)
 
+    def settings(self) -> dict[str, str]:
+        # Every partition of the state writes files for every batch, and so little state needs few.
+        return {"spark.sql.shuffle.partitions": "4"}
+
     def source(self) -> DataFrame:
         records = stream_table(self.spark, self.inbox, "submitted_records")
         return records.groupBy("state", utc_day("submitted_at").alias("intake_day")).agg(

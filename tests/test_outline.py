@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelfwatch.analysis.outlines import banned_series
 from shelfwatch.operators.outline import clean_outline_lists, outline_entries
 from shelfwatch.plans import outlines as queries
+from shelfwatch.session import overriding
 from shelfwatch.sources.tables import read_table
 from tests.odd_tables import random_pages
-from tests.support import bag, final_plan, frame, rows, run_sql, settings, write_tables
+from tests.support import bag, final_plan, frame, rows, run_sql, write_tables
 
 DOCUMENT = """Review Committee List
 • Early Entry
@@ -66,13 +67,13 @@ def test_blocks_give_the_same_entries_as_whole_documents(spark, tmp_path, pages_
     data_dir = write_tables(tmp_path, {"list_pages": random_pages(random.Random(pages_per_block), 1500)})
     _, expected = run_sql(queries.SELECT_ENTRIES_SQL, data_dir)
     entries = outline_entries(read_table(spark, data_dir, "list_pages"), pages_per_block)
-    assert bag(entries.drop("series_text")) == Counter(expected)
+    assert bag(entries.drop("block", "series_text")) == Counter(expected)
 
 
 def test_one_long_document_is_shared_among_tasks_and_shuffled_once(spark, tmp_path):
     pages = [(1, 0, "2020\n• The Long Series"), *((1, page_no, "  o Volume") for page_no in range(1, 2000))]
     pages = read_table(spark, write_tables(tmp_path, {"list_pages": pages}), "list_pages")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         records = clean_outline_lists(pages, pages_per_block=16).withColumn("task", F.spark_partition_id())
         plan, found = final_plan(records), records.collect()
     assert Counter((row.title, row.date) for row in found) == {("The Long Series: Volume", "2020"): 1999}
@@ -81,6 +82,14 @@ def test_one_long_document_is_shared_among_tasks_and_shuffled_once(spark, tmp_pa
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_document_columns_reach_every_block(spark):
+    pages = frame(spark, [(1, 1, "• Salt"), (1, 2, "Road\n• Rime"), (2, 1, "• Never Logged")], "list_pages")
+    documents = frame(spark, [(1, "north"), (3, "south")], "doc_id bigint, state string")
+    records = clean_outline_lists(pages, documents=documents, pages_per_block=1)
+    expected = [("Never Logged", None), ("Rime", "north"), ("Salt Road", "north")]
+    assert sorted(rows(records, "title", "state")) == expected
+
+
 def test_series_headings(spark):
     expected = {
         "Ember Series: Nora Quill": ("Ember Series", "Nora Quill"),

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.skew import MINIMUM, SUM, lookup_join, number_rows, running_totals, top_per_group
-from tests.support import final_plan, frame, rows, settings
+from shelfwatch.session import overriding
+from tests.support import final_plan, frame, rows
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 7}):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    with overriding(spark, settings):
         yield
 
 
@@ -24,7 +26,7 @@ def test_a_join_with_an_aggregate_splits_the_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, tiny_limits):
+    with overriding(spark, tiny_limits):
         joined = lookup_join(facts, facts.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined)
         assert sum(row["count"] == 18_000 for row in joined.collect()) == 18_000

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.schemas import RECORD_SCHEMA
+from shelfwatch.session import overriding
 from shelfwatch.sources.state_csv import read_records_csv, write_records_csv
-from tests.support import frame, published, rows, settings, write_files
+from tests.support import frame, published, rows, write_files
 
 SCHEMA = f"state string, line_no int, {RECORD_SCHEMA}"
 
@@ -26,7 +27,7 @@ def test_fields_are_quoted_only_where_needed(spark, tmp_path):
 
 def test_a_large_state_is_written_by_several_tasks_and_stays_in_order(spark, tmp_path):
     records = frame(spark, [("north", -n, str(-n)) for n in range(500)] + [("south", 1, "one")], SCHEMA)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert write_records_csv(records, str(tmp_path), ["line_no"]) == 501
     assert len(list(tmp_path.glob("cleaned_north/part-*"))) > 1
     assert [int(record[0]) for record in published(tmp_path)["cleaned_north"]] == list(range(-499, 1))

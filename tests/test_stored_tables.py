@@ -97,7 +97,7 @@ def test_a_restart_skips_finished_batches_and_replaces_a_half_written_one(spark,
     assert (tmp_path / "records" / "batch=2024-02").exists()
     assert rows(backlog.records(), "title") == [("First",)]
 
-    assert run("Third", batches_per_step=5) == ["2024-02", "unknown"]
+    assert run("Third") == ["2024-02", "unknown"]
     assert run("Fourth") == []
     assert sorted(rows(backlog.records(), "state", "title")) == [("north", "First"), ("south", "Third")]
     assert sorted(rows(backlog.ledger())) == [("2024-01", 1, 1, 1, 1), ("2024-02", 1, 2, 2, 1), ("unknown", 1, 1, 0, 0)]
