@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.lines import OTHER
 from shelfwatch.functions.text import is_filled
 from shelfwatch.operators.headings import fill_section_year, is_entry, parse_series_headers
-from shelfwatch.operators.lines import OTHER, drop_blank_lines
+from shelfwatch.operators.lines import drop_blank_lines
 from shelfwatch.operators.outline import items_under_headings, outline_items
 from shelfwatch.schemas import UNKNOWN
 

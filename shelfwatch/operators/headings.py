@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
 from shelfwatch.functions.authors import author_by_rule, first_fitting_rule
+from shelfwatch.functions.lines import BULLET, OTHER, SUB_BULLET
 from shelfwatch.functions.text import ColumnOrName, or_null, remove, trim
 from shelfwatch.functions.titles import strip_marker
 from shelfwatch.operators.barrier import with_computed_columns
-from shelfwatch.operators.lines import BULLET, OTHER, SUB_BULLET, carry_down
+from shelfwatch.operators.blocks import carry_down
 
 
 def strip_markers(df: DataFrame, col: str = "text") -> DataFrame:

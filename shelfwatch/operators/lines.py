@@ -1,200 +1,48 @@
-"""From pages to lines, and from lines to list items.
-
-One document can be a large share of all pages, so nothing here works on a whole document. The unit
-of work is a *block*: a fixed range of a document's page numbers. Page text is shuffled once, into
-blocks, and every later window and grouping stays inside one. What must pass between blocks (line
-counts, an item that wraps over the edge, the current headings) travels as one small row per block.
-"""
+"""From pages to lines, and from lines to list items, one block of a document at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import cache
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import patterns
-from shelfwatch.functions.text import or_empty, trim
-
-BULLET = "bullet"
-SUB_BULLET = "sub_bullet"
-OTHER = "other"
-
-PAGES_PER_BLOCK = 1024
-
-# ``is_split`` is true in a document of several blocks. As part of the key, a filter on it reaches
-# below every window and grouping.
-BLOCK = ("doc_id", "block", "is_split")
-
-
-def _in_block() -> WindowSpec:
-    return Window.partitionBy(*BLOCK).orderBy("line_no")
-
-
-def _over_blocks() -> WindowSpec:
-    return Window.partitionBy("doc_id").orderBy("block")
-
-
-def _earlier_blocks() -> WindowSpec:
-    return _over_blocks().rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _line_type(raw: Column) -> Column:
-    return F.when(raw.rlike(patterns.BULLET), BULLET).when(raw.rlike(patterns.SUB_BULLET), SUB_BULLET).otherwise(OTHER)
-
-
-def _is_boundary(line_type: Column, text: Column, previous_text: Column) -> Column:
-    """True for a line that cannot continue an item. A year after a comma only finishes a date."""
-    is_heading = text.rlike(patterns.YEAR_HEADER) & ~or_empty(previous_text).endswith(",")
-    return (line_type != OTHER) | (text == "") | is_heading
-
-
-def _first_match(values: Column, test: Callable[[Column], Column]) -> Column:
-    """The first integer in an array that passes the test; later ones are not tested."""
-    return F.aggregate(
-        values, F.lit(None).cast("int"), lambda found, value: F.coalesce(found, F.when(test(value), value))
-    )
-
-
-def _block_no(pages_per_block: int) -> Column:
-    # Were the key nullable, Spark would filter it for one reader of the shuffle only, and so shuffle twice.
-    return F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)).alias("block")
-
-
-def _gather_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
-    """One row per block, with its ``pages`` in order. Copies of a page vanish before the shuffle."""
-    text = or_empty("text")
-    blank_lines_on_top = F.regexp_count(F.regexp_extract(text, r"(?U)\A\s*", 0), F.lit("\n"))
-    page = F.struct("page_no", text.alias("text"), blank_lines_on_top.alias("top"))
-    return pages.groupBy("doc_id", _block_no(pages_per_block)).agg(F.sort_array(F.collect_set(page)).alias("pages"))
-
-
-@cache
-def _block_lines() -> Column:
-    """A block's lines as an array. ``top`` is the index in its page of each page's first non-blank line."""
-
-    def lines_of(page: Column) -> Column:
-        return F.transform(
-            F.split(page["text"], "\n"),
-            lambda raw, index: F.struct(
-                page["page_no"].alias("page_no"), raw.alias("raw"), F.when(index == page["top"], index).alias("top")
-            ),
-        )
-
-    return F.flatten(F.transform("pages", lines_of))
-
-
-def _block_edges(blocks: DataFrame) -> DataFrame:
-    """Describe how each block starts and ends, looking only at the lines near its two edges.
-
-    ``n_lead`` counts the lines before the first boundary, which an item left open by an earlier block
-    would absorb. A year on the very first line gets the benefit of the doubt here.
-    """
-
-    def raw(index: Column | int) -> Column:
-        return F.get("lines", index)["raw"]
-
-    def is_boundary(index: Column) -> Column:
-        return _is_boundary(_line_type(raw(index)), trim(raw(index)), F.coalesce(trim(raw(index - 1)), F.lit(",")))
-
-    n_lines = F.size("lines")
-    bounded = blocks.withColumn("lines", _block_lines()).select(
-        "*",
-        _first_match(F.sequence(F.lit(0), n_lines - 1), is_boundary).alias("first_boundary"),
-        _first_match(F.sequence(n_lines - 1, F.lit(0)), is_boundary).alias("last_boundary"),
-    )
-    return bounded.select(
-        "doc_id",
-        "block",
-        "last_boundary",
-        n_lines.alias("n_lines"),
-        F.coalesce("first_boundary", n_lines).alias("n_lead"),
-        trim(raw(0)).rlike(patterns.YEAR_HEADER).alias("starts_with_year"),
-        trim(raw(n_lines - 1)).endswith(",").alias("ends_with_comma"),
-        (_line_type(raw(F.col("last_boundary"))) != OTHER).alias("ends_in_item"),
-    )
-
-
-def _block_seams(edges: DataFrame) -> DataFrame:
-    """Settle, for each block, where its numbering starts and which lines change hands.
-
-    A block gives its first ``n_given`` lines to the earlier block, their ``owner``, whose last item they finish.
-    """
-    blocks, earlier = _over_blocks(), _earlier_blocks()
-    placed = edges.select(
-        "*",
-        F.coalesce(F.lag("block").over(blocks), F.lead("block").over(blocks)).isNotNull().alias("is_split"),
-        F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before"),
-        (F.col("starts_with_year") & ~F.lag("ends_with_comma", 1, False).over(blocks)).alias("starts_section"),
-    )
-    # A block without any boundary yields null here, and so passes on what it found.
-    left_open = F.when(
-        F.isnotnull("last_boundary") | F.col("starts_section"),
-        F.struct(F.when(F.col("ends_in_item"), F.col("block")).alias("block")),
-    )
-    owner = F.when(~F.col("starts_section"), F.last(left_open, ignorenulls=True).over(earlier)["block"])
-    n_given = F.when(F.isnotnull("owner"), F.col("n_lead")).otherwise(0)
-    return placed.withColumn("owner", owner).select(*BLOCK, "owner", "lines_before", n_given.alias("n_given"))
-
-
-def _stitch(blocks: DataFrame) -> DataFrame:
-    """Give each block its ``lines`` and ``lines_before``, with wrapped lines moved to where their item starts."""
-    key, n_given = ["doc_id", "block"], F.col("n_given")
-    seams = _block_seams(_block_edges(blocks))
-    placed = blocks.join(seams.hint("shuffle_hash"), key).withColumn("lines", _block_lines())
-    gifts = F.sort_array(F.collect_list(F.struct("lines_before", F.slice("lines", 1, n_given).alias("lines"))))["lines"]
-    received = placed.where(n_given > 0).groupBy("doc_id", "owner").agg(F.flatten(gifts)).toDF(*key, "received")
-    lines = F.concat(F.slice("lines", n_given + 1, F.size("lines")), F.coalesce("received", F.array()))
-    return placed.join(received.hint("shuffle_hash"), key, "left").select(
-        *BLOCK, lines.alias("lines"), (F.col("lines_before") + n_given).alias("lines_before")
-    )
+from shelfwatch.functions.lines import OTHER, is_boundary, line_type
+from shelfwatch.functions.text import trim
+from shelfwatch.operators.blocks import BLOCK, PAGES_PER_BLOCK, blocks_of_lines, in_block, in_block_so_far
 
 
 def pages_to_lines(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """Split ``(doc_id, page_no, text)`` into lines numbered from 1 per document, blank ones included.
 
     Returns the ``BLOCK`` columns, ``line_no``, ``page_no``, ``raw`` and ``follows_page_break``, which
-    marks the first non-blank line of every page but a document's first. No list item spans two of
-    the returned blocks. Repeated pages count once, and null text is an empty page.
-
-    The page numbers are looked at right away: if all fall into the first block, there are no seams to settle.
+    marks the first non-blank line of every page but a document's first. Repeated pages count once,
+    and null text is an empty page.
     """
-    blocks = _gather_blocks(pages, pages_per_block)
-    if pages.where(~F.col("page_no").between(0, pages_per_block - 1)).isEmpty():
-        blocks = blocks.selectExpr("*", "false as is_split", "0L as lines_before").withColumn("lines", _block_lines())
-    else:
-        blocks = _stitch(blocks)
     line_no = F.col("lines_before") + F.col("index") + 1
-    return (
-        blocks.select(*BLOCK, "lines_before", F.posexplode("lines").alias("index", "line"))
-        .select(
-            *BLOCK,
-            line_no.alias("line_no"),
-            "line.page_no",
-            "line.raw",
-            F.coalesce(line_no > F.col("line.top") + 1, F.lit(False)).alias("follows_page_break"),
-        )
+    lines = blocks_of_lines(pages, pages_per_block).select("*", F.posexplode("lines").alias("index", "line"))
+    return lines.select(
+        *BLOCK,
+        line_no.alias("line_no"),
+        "line.page_no",
+        "line.raw",
+        F.coalesce(line_no > F.col("line.top") + 1, F.lit(False)).alias("follows_page_break"),
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the trimmed ``text`` and the ``line_type``, which depends on the indentation in ``raw``."""
-    return lines.withColumns({"text": trim("raw"), "line_type": _line_type(F.col("raw"))})
+    return lines.withColumns({"text": trim("raw"), "line_type": line_type(F.col("raw"))})
 
 
 def group_continuations(lines: DataFrame) -> DataFrame:
     """Add ``item_no``: the number of the bullet or sub-bullet that a line continues, else its own."""
-    line_no, line_type = F.col("line_no"), F.col("line_type")
-    is_boundary = _is_boundary(line_type, F.col("text"), F.lag("text").over(_in_block()))
-    last_boundary = F.max(F.when(F.col("is_boundary"), line_no)).over(_so_far(_in_block()))
-    last_marker = F.max(F.when(line_type != OTHER, line_no)).over(_so_far(_in_block()))
-    item_no = F.when(last_marker == last_boundary, last_marker).otherwise(line_no)
-    return lines.withColumn("is_boundary", is_boundary).withColumn("item_no", item_no).drop("is_boundary")
+    line_no, kind, so_far = F.col("line_no"), F.col("line_type"), in_block_so_far()
+    last_boundary = F.max(F.when(F.col("is_boundary"), line_no)).over(so_far)
+    last_marker = F.max(F.when(kind != OTHER, line_no)).over(so_far)
+    return (
+        lines.withColumn("is_boundary", is_boundary(kind, F.col("text"), F.lag("text").over(in_block())))
+        .withColumn("item_no", F.when(last_marker == last_boundary, last_marker).otherwise(line_no))
+        .drop("is_boundary")
+    )
 
 
 def merge_continuations(lines: DataFrame) -> DataFrame:
@@ -212,32 +60,3 @@ def merge_continuations(lines: DataFrame) -> DataFrame:
 def drop_blank_lines(items: DataFrame) -> DataFrame:
     """Remove blank lines. Call this after merging, because a blank line is what ends an item."""
     return items.where(F.col("text") != "")
-
-
-def carry_down(items: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add, for each expression, its latest non-null value in the document up to and including the row.
-
-    Each block starts from what the blocks before it end with. A document of one block skips that step.
-    """
-    items = items.withColumns(dict(values))
-    last_in_block = (F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in values)
-    last_before = (F.last(name, ignorenulls=True).over(_earlier_blocks()).alias(name) for name in values)
-    summaries = items.where("is_split").groupBy(*BLOCK).agg(*last_in_block)
-    inherited = summaries.select("doc_id", "block", F.struct(*last_before).alias("inherited"))
-    filled = items.withColumns({name: F.last(name, ignorenulls=True).over(_so_far(_in_block())) for name in values})
-    return (
-        filled.join(inherited.hint("shuffle_hash"), ["doc_id", "block"], "left")
-        .withColumns({name: F.coalesce(name, F.col("inherited")[name]) for name in values})
-        .drop("inherited")
-    )
-
-
-def join_documents(
-    items: DataFrame, pages: DataFrame, documents: DataFrame, pages_per_block: int = PAGES_PER_BLOCK
-) -> DataFrame:
-    """Add the columns of ``documents``, which has at most one row per ``doc_id``, to the items of ``pages``.
-
-    A document's row is sent to each of its blocks, so the items stay where they are.
-    """
-    per_block = pages.select("doc_id", _block_no(pages_per_block)).distinct().join(documents, "doc_id")
-    return items.join(per_block.hint("shuffle_hash"), ["doc_id", "block"], "left")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
 from shelfwatch.functions.text import squish
 from shelfwatch.operators import headings, lines
+from shelfwatch.operators.blocks import PAGES_PER_BLOCK, join_documents
 from shelfwatch.operators.entries import parse_entries
 from shelfwatch.operators.keywords import Keywords
 from shelfwatch.operators.records import drop_short_titles, has_usable_title
 
 
-def outline_items(pages: DataFrame, pages_per_block: int = lines.PAGES_PER_BLOCK) -> DataFrame:
+def outline_items(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """Every item of every document with its headings tagged. Blank lines are still there."""
     return (
         lines.pages_to_lines(pages, pages_per_block)
@@ -28,12 +29,12 @@ def outline_items(pages: DataFrame, pages_per_block: int = lines.PAGES_PER_BLOCK
     )
 
 
-def items_under_headings(pages: DataFrame, pages_per_block: int = lines.PAGES_PER_BLOCK) -> DataFrame:
+def items_under_headings(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """The non-blank items, each with the year and the series under which it stands."""
     return headings.fill_headings(lines.drop_blank_lines(outline_items(pages, pages_per_block)))
 
 
-def outline_entries(pages: DataFrame, pages_per_block: int = lines.PAGES_PER_BLOCK) -> DataFrame:
+def outline_entries(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """The items that name a publication, with their ``text`` unmarked but not yet parsed."""
     entries = headings.select_entries(items_under_headings(pages, pages_per_block))
     context = ("ban_year", "series_line", "series_text", headings.series_title("series_text").alias("series_title"))
@@ -68,12 +69,12 @@ def outline_candidates(
     pages: DataFrame,
     keywords: Keywords = DEFAULT_KEYWORDS,
     documents: DataFrame | None = None,
-    pages_per_block: int = lines.PAGES_PER_BLOCK,
+    pages_per_block: int = PAGES_PER_BLOCK,
 ) -> DataFrame:
     """Like ``clean_outline_lists``, but keeps entries whose title came out too short, with ``written`` false."""
     entries, keep = outline_entries(pages, pages_per_block), ["doc_id"]
     if documents is not None:
-        entries, keep = lines.join_documents(entries, pages, documents, pages_per_block), documents.columns
+        entries, keep = join_documents(entries, pages, documents, pages_per_block), documents.columns
     records = project_records(parse_outline_entries(entries, keywords), [*keep, "line_no"])
     return records.withColumn("written", has_usable_title())
 
@@ -82,7 +83,7 @@ def clean_outline_lists(
     pages: DataFrame,
     keywords: Keywords = DEFAULT_KEYWORDS,
     documents: DataFrame | None = None,
-    pages_per_block: int = lines.PAGES_PER_BLOCK,
+    pages_per_block: int = PAGES_PER_BLOCK,
 ) -> DataFrame:
     """Turn ``(doc_id, page_no, text)`` into ``doc_id``, ``line_no`` and the five columns.
 
