@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.aggregates import top_value
-from shelfwatch.functions.text import fold, or_empty, or_null, words
+from shelfwatch.functions.text import fingerprint, fold, or_empty, or_null, words
 from shelfwatch.operators.records import union_records, with_title_key
 from shelfwatch.operators.skew import MINIMUM, SUM, lookup_join, running_totals, top_per_group
 from shelfwatch.scratch import materialize
@@ -77,45 +77,53 @@ def flag_alerts(flags: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _anchor_searches(searches: DataFrame, postings: DataFrame) -> DataFrame:
-    """Give each word set its rarest ``word`` and its ``second`` rarest. One with an unknown word goes."""
-    frequencies = postings.groupBy("word").count()
-    known = lookup_join(searches.withColumn("word", F.explode("wanted")), frequencies, ["word"], "inner")
+    """Give each search its rarest ``word`` and its ``second`` rarest. One with an unknown word goes."""
+    wanted = searches.select("search_id", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("word"))
     return (
-        known.groupBy("wanted")
+        lookup_join(wanted, postings.groupBy("word").count(), ["word"], "inner")
+        .groupBy("search_id", "n_wanted")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("by_rarity"))
-        .where(F.size("by_rarity") == F.size("wanted"))
+        .where(F.size("by_rarity") == F.col("n_wanted"))
         .select(
-            "wanted",
+            "search_id",
             F.get("by_rarity", 0).alias("word"),
             F.coalesce(F.get("by_rarity", 1), F.get("by_rarity", 0)).alias("second"),
         )
     )
 
 
+def _candidate_titles(searches: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pair a search with the titles that have its rarest word and, if many searches share that, its second."""
+    postings = titles.select("title_id", F.explode("words").alias("word"))
+    anchored = materialize(_anchor_searches(searches, postings))
+    crowded = anchored.groupBy("word").count().where(F.col("count") > _MAX_SEARCHES_PER_WORD).select("word")
+    by_one_word = lookup_join(postings, lookup_join(anchored, crowded, ["word"], "left_anti"), ["word"], "inner")
+
+    sharing = lookup_join(anchored, crowded, ["word"], "left_semi")
+    firsts = lookup_join(postings, crowded, ["word"], "left_semi")
+    seconds = lookup_join(postings.toDF("title_id", "second"), sharing.select("second").distinct(), ["second"], "inner")
+    by_two_words = lookup_join(firsts.join(seconds, "title_id"), sharing, ["word", "second"], "inner")
+    return by_one_word.unionByName(by_two_words).select("search_id", "title_id")
+
+
 def search_flagged_titles(flags: DataFrame, records: DataFrame, n: int = 5) -> DataFrame:
     """Per flag, the ``n`` closest banned titles that contain all of its words, in any order.
 
-    Flags with the same words share one search. A title is only tested against the searches whose
-    rarest word it has and, where many searches share that word, whose second rarest it has too.
+    Flags with the same words share one search, and a title is only tested against the few searches
+    whose rarest words it has.
     """
     asked = flags.select("flag_id", F.sort_array(words(F.lower(or_empty("title")))).alias("wanted"))
-    titles = with_title_key(records).groupBy("title_key").agg(F.count_distinct("state").alias("n_states"))
-    postings = materialize(titles.withColumn("words", words("title_key"))).withColumn("word", F.explode("words"))
-
-    searches = materialize(_anchor_searches(asked.select("wanted").distinct(), postings))
-    anchors = searches.groupBy("word").agg((F.count("*") > _MAX_SEARCHES_PER_WORD).alias("is_crowded"))
-    is_crowded = F.col("is_crowded")
-    keyed_searches = lookup_join(searches, anchors, ["word"]).select(
-        "wanted", "word", F.when(is_crowded, F.col("second")).otherwise(F.col("word")).alias("second")
-    )
-    keyed_titles = lookup_join(postings, anchors, ["word"], "inner").withColumn(
-        "second", F.explode(F.when(is_crowded, F.col("words")).otherwise(F.array("word")))
-    )
+    asked = materialize(asked.withColumn("search_id", fingerprint("wanted")))
+    searches = asked.select("search_id", "wanted").distinct()
+    listed = with_title_key(records).groupBy("title_key").agg(F.count_distinct("state").alias("n_states"))
+    titles = materialize(listed.withColumns({"title_id": F.monotonically_increasing_id(), "words": words("title_key")}))
+
+    candidates = lookup_join(_candidate_titles(searches, titles), searches, ["search_id"], "inner")
     hits = (
-        lookup_join(keyed_titles, keyed_searches, ["word", "second"], "inner")
+        lookup_join(candidates, titles, ["title_id"], "inner")
         .where(F.size(F.array_except("wanted", "words")) == 0)
-        .select("wanted", "title_key", (F.size("words") - F.size("wanted")).alias("n_extra_words"), "n_states")
+        .select("search_id", "title_key", (F.size("words") - F.size("wanted")).alias("n_extra_words"), "n_states")
     )
-    best = top_per_group(hits, ["wanted"], ["n_extra_words", F.desc("n_states"), "title_key"], n)
-    answers = lookup_join(asked, best, ["wanted"], "inner")
+    best = top_per_group(hits, ["search_id"], ["n_extra_words", F.desc("n_states"), "title_key"], n)
+    answers = lookup_join(asked, best, ["search_id"], "inner")
     return answers.select("flag_id", "place", "title_key", "n_extra_words", "n_states")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.analysis.titles import summarise_titles, title_listings
+from shelfwatch.functions.text import fingerprint
 from shelfwatch.operators.components import connected_components, with_component
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.scratch import materialize
@@ -15,11 +16,6 @@ from shelfwatch.scratch import materialize
 _PIECE_CHARS = 64
 
 
-def _signature(*parts: Column | str) -> Column:
-    """128 bits, so that chance agreement is out of the question at any number of titles."""
-    return F.struct(*(F.xxhash64(F.lit(seed), *parts).alias(f"hash{seed}") for seed in (1, 2)))
-
-
 def _gapped_forms(titles: DataFrame) -> DataFrame:
     """Every way to put one gap into a title, in place of a character (``width`` 1) or between two (0).
 
@@ -27,7 +23,7 @@ def _gapped_forms(titles: DataFrame) -> DataFrame:
     gap, which keeps numbered volumes and issues apart.
     """
     width, start, offset = F.col("width"), F.col("start"), F.col("offset")
-    around = _signature(F.left("title_key", start), F.substr("title_key", start + width + _PIECE_CHARS + 1))
+    around = fingerprint(F.left("title_key", start), F.substr("title_key", start + width + _PIECE_CHARS + 1))
     piece = F.substr("title_key", start + 1, width + _PIECE_CHARS)
     pieces = (
         titles.withColumn("width", F.explode(F.lit([0, 1])))
@@ -35,7 +31,7 @@ def _gapped_forms(titles: DataFrame) -> DataFrame:
         .select("title_id", "width", piece.alias("piece"), around.alias("around"))
     )
     last_offset = F.least(F.length("piece") - width, F.lit(_PIECE_CHARS - 1))
-    form = _signature("around", F.left("piece", offset), F.substr("piece", offset + width + 1))
+    form = fingerprint("around", F.left("piece", offset), F.substr("piece", offset + width + 1))
     return (
         pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset)))
         .where(~F.substr("piece", offset + 1, width).between("0", "9"))

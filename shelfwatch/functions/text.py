@@ -68,3 +68,8 @@ def has_any(text: ColumnOrName, *parts: str) -> Column:
 def words(text: ColumnOrName) -> Column:
     """The distinct runs of letters and decimal digits, in order of first appearance."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0))
+
+
+def fingerprint(*values: ColumnOrName) -> Column:
+    """A short key for long values. With 128 bits, chance agreement is out of the question at any scale."""
+    return F.struct(*(F.xxhash64(F.lit(seed), *values).alias(f"hash{seed}") for seed in (1, 2)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.analysis.reasons import cited_reasons
 from shelfwatch.functions.aggregates import top_value
-from shelfwatch.functions.text import or_null, remove
+from shelfwatch.functions.text import fingerprint, or_null, remove
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.schemas import UNKNOWN
 from shelfwatch.scratch import materialize
@@ -29,13 +29,17 @@ _RULE = ("state", "rule")
 
 
 def _reasons_with_terms(records: DataFrame) -> DataFrame:
-    """Each state's reasons with their ``rule``, which is the wording itself without a code, and ``terms``."""
+    """Each state's reasons with their ``terms``, and keys for their ``wording`` and their ``rule``.
+
+    A reason that cites no code is a rule of its own.
+    """
     wording = remove(remove("reason", _RULE_CODE), _QUOTED_NOTE)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     content_words = F.array_except(F.regexp_extract_all(wording, F.lit(r"\p{L}{2,}"), 0), stop_words)
     singulars = F.array_distinct(F.transform(content_words, lambda word: remove(word, r"(?<=..[^isu])s\z")))
-    rule = F.coalesce(or_null(F.regexp_extract("reason", _RULE_CODE, 0)), "reason")
-    return cited_reasons(records).select("state", "reason", "n_records", rule.alias("rule"), singulars.alias("terms"))
+    rule = fingerprint(F.coalesce(or_null(F.regexp_extract("reason", _RULE_CODE, 0)), "reason"))
+    reasons = cited_reasons(records).drop("n_first").withColumns({"rule": rule, "terms": singulars})
+    return reasons.withColumn("wording", fingerprint("terms"))
 
 
 def _weighted_links(reasons: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def reason_themes(records: DataFrame, passes: int = 2) -> DataFrame:
     """
     reasons = materialize(_reasons_with_terms(records))
     term_themes = _term_themes(materialize(_weighted_links(reasons)), passes)
-    wordings = reasons.select("terms").distinct().withColumn("term", F.explode("terms"))
-    votes = lookup_join(wordings, term_themes, ["term"]).withColumn("weight", F.col("majority") * F.col("majority"))
-    themed = lookup_join(reasons, _elect(votes, ["terms"]), ["terms"]).fillna({"theme": UNKNOWN})
+    terms = reasons.select("wording", F.explode("terms").alias("term")).distinct()
+    votes = lookup_join(terms, term_themes, ["term"]).withColumn("weight", F.col("majority") * F.col("majority"))
+    themed = lookup_join(reasons, _elect(votes, ["wording"]), ["wording"]).fillna({"theme": UNKNOWN})
     return themed.select("state", "reason", "theme", "n_records")

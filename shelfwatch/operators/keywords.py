@@ -9,7 +9,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import or_empty
+from shelfwatch.functions.text import fingerprint, or_empty
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.skew import lookup_join
 
@@ -76,15 +76,17 @@ def _match_table(df: DataFrame, keywords: DataFrame) -> DataFrame:
     """Join each distinct text's substrings to the keywords that start with them, then verify."""
     anchor = F.coalesce(*(F.when(F.length("keyword") >= n, F.substring("keyword", 1, n)) for n in _ANCHOR_LENGTHS))
     substrings = F.concat(*(F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _ANCHOR_LENGTHS))
-    probes = df.select("lowered").distinct().withColumn("anchor", F.explode(F.array_distinct(substrings)))
+    texts = df.select("lowered").distinct().withColumn("text_id", fingerprint("lowered"))
+    probes = texts.select("text_id", F.explode(F.array_distinct(substrings)).alias("anchor"))
     hits = (
         lookup_join(probes, distinct_keywords(keywords).withColumn("anchor", anchor), ["anchor"], "inner")
-        .where(F.contains("lowered", "keyword"))
-        .groupBy("lowered")
-        .agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
+        .groupBy("text_id")
+        .agg(F.sort_array(F.collect_set("keyword")).alias("candidates"))
+        .join(texts, "text_id")
+        .select("lowered", F.filter("candidates", lambda keyword: F.contains("lowered", keyword)).alias("keywords"))
     )
-    found = {"keywords": F.coalesce("keywords", F.array().cast("array<string>")), "matched": F.isnotnull("keywords")}
-    return lookup_join(df, hits, ["lowered"]).withColumns(found)
+    found = F.coalesce("keywords", F.array())
+    return lookup_join(df, hits, ["lowered"]).withColumns({"keywords": found, "matched": F.size(found) > 0})
 
 
 def flag_keywords(df: DataFrame, keywords: Keywords) -> DataFrame:

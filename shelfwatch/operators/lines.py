@@ -47,13 +47,16 @@ def group_continuations(lines: DataFrame) -> DataFrame:
 
 def merge_continuations(lines: DataFrame) -> DataFrame:
     """One row per item: its first line's row, with all ``n_lines`` joined by spaces in ``text``."""
-    item = Window.partitionBy(*BLOCK, "item_no").orderBy("line_no")
-    parts = F.collect_list("text").over(item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # An item's first line takes one slot, its other lines share the next, and a third stays empty.
+    # So looking one slot ahead gives first lines their continuations, and the others nothing.
+    continues = F.col("line_no") != F.col("item_no")
+    next_slot = Window.partitionBy(*BLOCK).orderBy(3 * F.col("item_no") + continues.cast("long")).rangeBetween(1, 1)
+    text = F.concat_ws(" ", "text", F.sort_array("rest")["text"])
     return (
-        lines.withColumn("parts", parts)
-        .where(F.col("line_no") == F.col("item_no"))
-        .withColumns({"text": F.array_join("parts", " "), "n_lines": F.size("parts").cast("long")})
-        .drop("raw", "item_no", "parts")
+        lines.withColumn("rest", F.collect_list(F.struct("line_no", "text")).over(next_slot))
+        .where(~continues)
+        .withColumns({"text": text, "n_lines": F.size("rest").cast("long") + 1})
+        .drop("raw", "item_no", "rest")
     )
 
 

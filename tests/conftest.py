@@ -9,11 +9,16 @@ from shelfwatch.session import local_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+SETTINGS = {
+    # A zone far from UTC shows up any result that depends on the session's time zone.
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+    "spark.driver.memory": "4g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any result that depends on the session's time zone.
-    session = local_session(4, {"spark.sql.session.timeZone": "Pacific/Kiritimati", "spark.driver.memory": "4g"})
+    session = local_session(4, SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -82,6 +82,13 @@ def test_one_long_document_is_shared_among_tasks_and_shuffled_once(spark, tmp_pa
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_an_item_may_wrap_over_thousands_of_pages(spark):
+    lines = ["• Start", *(f"w{n}" for n in range(40_000))]
+    pages = [(1, start // 10, "\n".join(lines[start : start + 10])) for start in range(0, len(lines), 10)]
+    whole = " ".join(lines).removeprefix("• ")
+    assert rows(outline_entries(frame(spark, pages, "list_pages")), "line_no", "text") == [(1, whole)]
+
+
 def test_document_columns_reach_every_block(spark):
     pages = frame(spark, [(1, 1, "• Salt"), (1, 2, "Road\n• Rime"), (2, 1, "• Never Logged")], "list_pages")
     documents = frame(spark, [(1, "north"), (3, "south")], "doc_id bigint, state string")

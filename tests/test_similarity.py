@@ -103,6 +103,13 @@ def test_similar_lists_are_exactly_the_pairs_that_qualify(spark, request, tables
     assert expected and found == expected
 
 
+def test_a_flag_of_thousands_of_words_needs_every_one(spark):
+    title = " ".join(f"w{n}" for n in range(15_000))
+    records = frame(spark, [(1, 1, 1, "north", f"{title} x"), (2, 1, 2, "north", title[:-1])], "submitted_records")
+    found = search_flagged_titles(frame(spark, [(1, title)], "flagged_titles"), records)
+    assert rows(found) == [(1, 1, f"{title} x", 1, 1)]
+
+
 def test_searches_that_share_their_rarest_word_find_the_same_titles(spark):
     vocabulary = "abcdefg"
     titles = [" ".join(chosen) for size in (1, 3, 5) for chosen in combinations(vocabulary, size)]
