@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import ColumnOrName, remove
 from shelfwatch.operators.records import require_record_columns
-from shelfwatch.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from shelfwatch.schemas import RECORD_COLUMNS, RECORD_SCHEMA, UNKNOWN
 from shelfwatch.sources.folders import Folder, folder_to_state, state_to_folder
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,7 @@ def write_records_csv(
     which one task has to write. The new outputs replace all earlier ones in ``output_dir``.
     """
     require_record_columns(records)
+    records = records.fillna({"state": UNKNOWN})
     if single_file:
         divided = records.repartition("state")
     elif order:

@@ -10,6 +10,8 @@ from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 SETTINGS = {
+    # As on a cluster, a failed task is tried again.
+    "spark.master": "local[4,2]",
     # A zone far from UTC shows up any result that depends on the session's time zone.
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
     "spark.driver.memory": "4g",

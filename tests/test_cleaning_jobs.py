@@ -7,6 +7,7 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import pytest
+from pyspark import TaskContext
 
 from shelfwatch.cli import main
 from shelfwatch.jobs import cleaning
@@ -131,6 +132,18 @@ def test_a_pdf_becomes_a_state_csv_from_the_command_line(spark, tmp_path, capsys
     ]
 
 
+def test_a_task_that_dies_halfway_loses_and_doubles_nothing(spark, tmp_path):
+    def decoder(content):
+        if TaskContext.get().attemptNumber() == 0 and content.endswith(b"7"):
+            raise MemoryError
+        return [content.decode()]
+
+    raw_dir = write_files(tmp_path / "raw", {f"north/doc-{n}--a.pdf": f"• Salt {n}" for n in range(40)})
+    run = cleaning.clean_documents(spark, raw_dir, str(tmp_path / "out"), ending="pdf", decoder=decoder)
+    assert [record[0] for record in published(tmp_path / "out")["cleaned_north"]] == [f"Salt {n}" for n in range(40)]
+    assert (run.n_written, run.quarantine.count()) == (40, 0)
+
+
 def test_all_sources_end_up_in_one_table(spark, tmp_path):
     tables = {
         "list_pages": [(1, 1, "2020\n• From Pages\n• X"), (2, 1, "• Never Logged")],

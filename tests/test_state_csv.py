@@ -53,6 +53,12 @@ def test_a_failed_run_leaves_the_earlier_output(spark, tmp_path):
     assert published(tmp_path) == {"cleaned_north": [("old", "", "", "", "")]}
 
 
+def test_records_without_a_state_are_published_as_unknown(spark, tmp_path):
+    records = frame(spark, [(None, 1, "Salt"), ("unknown", 2, "Rime")], SCHEMA)
+    write_records_csv(records, str(tmp_path), ["line_no"], single_file=True)
+    assert [record[0] for record in published(tmp_path)["cleaned_unknown.csv"]] == ["Salt", "Rime"]
+
+
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
     write_files(tmp_path, {"cleaned_north.csv": "author,title,date,publication_type,rejection_reason\na,b,,,\n"})
     with pytest.raises(Exception, match="cleaned_north.csv"):
