@@ -24,7 +24,7 @@ from shelfwatch.schemas import RECORD_COLUMNS, UNKNOWN
 from shelfwatch.scratch import materialize
 from shelfwatch.session import overriding
 from shelfwatch.sources import raw_files
-from shelfwatch.sources.documents import PageDecoder, decoded_pages, scan_documents, text_pages
+from shelfwatch.sources.documents import LINES_PER_PIECE, PageDecoder, decoded_pages, scan_documents, text_pages
 from shelfwatch.sources.folders import publish_table
 from shelfwatch.sources.raw_files import materialize_scan, quarantined, readable
 from shelfwatch.sources.state_csv import write_records_csv
@@ -63,7 +63,7 @@ def clean_pages(
 
 
 def _one_row_per_file(scanned: DataFrame) -> DataFrame:
-    return scanned.groupBy("doc_id", "state", "problem").agg(F.count("page_no").alias("n_pages"))
+    return scanned.where("page_no = 1 or page_no is null")
 
 
 def _file_report(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def clean_documents(
     single_file: bool = False,
 ) -> CleaningRun:
     """Clean a raw folder's bulleted lists, as text files or PDFs, and report on every file."""
-    scanned = materialize_scan(scan_documents(spark, raw_dir, ending, decoder))
+    scanned = materialize_scan(scan_documents(spark, raw_dir, ending, decoder, LINES_PER_PIECE))
     files = _one_row_per_file(scanned)
     run = clean_pages(readable(scanned), files, output_dir, keywords, single_file)
     quarantine = publish_table(quarantined(scanned), output_dir, QUARANTINE)
@@ -157,7 +157,9 @@ def clean_all_sources(
         spark, data_dir, "list_pages", "review_rows", "deliveries", "column_mappings", "periodical_keywords"
     )
     files, keywords = raw_files.read_files(spark, raw_dir), inline_if_short(keywords)
-    page_readers = {"txt": text_pages} | ({"pdf": partial(decoded_pages, decoder=pdf_decoder)} if pdf_decoder else {})
+    page_readers = {"txt": partial(text_pages, max_lines=LINES_PER_PIECE)}
+    if pdf_decoder:
+        page_readers["pdf"] = partial(decoded_pages, decoder=pdf_decoder)
     readers = page_readers | ROW_READERS
     reads = {ending: partial(read, files.where(F.col("format") == ending)) for ending, read in readers.items()}
     with overriding(spark, raw_files.small_file_settings(spark)):

@@ -1,4 +1,4 @@
-"""Splitting free-text entries into title, author and type. None of these operators shuffles."""
+"""Splitting free-text entries into title, author and type, row by row and without a shuffle of their own."""
 
 from __future__ import annotations
 

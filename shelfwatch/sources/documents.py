@@ -4,41 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.sources.raw_files import FILE_COLUMNS, content_text, decode_files, read_files
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
 
 # Takes a file's bytes and gives the text of each page; raises an error if it cannot.
 PageDecoder = Callable[[bytes], Iterable[str]]
 
+# The ``max_lines`` with which the cleaning jobs read text files.
+LINES_PER_PIECE = 100
 
-def _number_pages(files: DataFrame) -> DataFrame:
-    pages = files.select("*", F.posexplode_outer("items").alias("index", "text"))
-    return pages.select(*FILE_COLUMNS, (F.col("index") + 1).alias("page_no"), "text", "problem", "detail")
 
+def _number_pages(files: DataFrame, n_pages: Column) -> DataFrame:
+    counted = with_computed_columns(files, {"n_pages": F.zeroifnull(n_pages).cast("long")})
+    pages = counted.select("*", F.posexplode_outer("items").alias("index", "text"))
+    return pages.select(*FILE_COLUMNS, (F.col("index") + 1).alias("page_no"), "text", "n_pages", "problem", "detail")
 
-def text_pages(files: DataFrame) -> DataFrame:
-    """Split text files at every form feed. A file with a ``problem`` stays as one row without a page."""
-    split = files.withColumns({"items": F.split(content_text(), "\f"), "detail": F.lit(None).cast("string")})
-    return _number_pages(split)
+
+def text_pages(files: DataFrame, max_lines: int | None = None) -> DataFrame:
+    """Split text files at every form feed. A file with a ``problem`` stays as one row without a page.
+
+    With ``max_lines``, a longer page is also cut between lines, and ``page_no`` counts the pieces.
+    The lines stay the same, but a huge file without form feeds is then cleaned by many tasks.
+    """
+    whole = F.col("whole")
+    pieces = F.split(whole, "\f")
+    if max_lines:
+        piece = rf"((?:[^\n\f]*+\n){{0,{max_lines - 1}}}+[^\n\f]*+)[\n\f]"
+        pieces = F.regexp_extract_all(F.concat(whole, F.lit("\f")), F.lit(piece))
+    texts = files.withColumns({"whole": content_text(), "detail": F.lit(None).cast("string")})
+    n_form_feeds = F.octet_length(whole) - F.octet_length(F.replace(whole, F.lit("\f")))
+    return _number_pages(texts.withColumn("items", pieces), n_form_feeds + 1)
 
 
 def decoded_pages(files: DataFrame, decoder: PageDecoder = plain_pdf_pages) -> DataFrame:
     """Pages through a decoder. A file that it rejects stays as one row with the error as ``detail``."""
-    return _number_pages(decode_files(files, decoder, "string"))
+    return _number_pages(decode_files(files, decoder, "string"), F.array_size("items"))
 
 
 def scan_documents(
-    spark: SparkSession, raw_dir: str, ending: str = "txt", decoder: PageDecoder | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    ending: str = "txt",
+    decoder: PageDecoder | None = None,
+    max_lines: int | None = None,
 ) -> DataFrame:
-    """Read a raw folder's documents of one ending into ``page_no`` and ``text``.
+    """Read a raw folder's documents of one ending into ``page_no`` and ``text``, with their ``n_pages``.
 
-    Without a decoder, PDFs go through ``plain_pdf_pages`` and other files are taken as UTF-8 text.
+    Without a decoder, PDFs go through ``plain_pdf_pages`` and other files through ``text_pages``.
     Tell pages from unreadable files with ``readable`` and ``quarantined``.
     """
     files = read_files(spark, raw_dir, ending)
     if decoder or ending == "pdf":
         return decoded_pages(files, decoder or plain_pdf_pages)
-    return text_pages(files)
+    return text_pages(files, max_lines)

@@ -16,7 +16,7 @@ from shelfwatch.operators.versions import newest_rows
 from shelfwatch.schemas import RECORD_SCHEMA, TABLE_SCHEMAS
 from shelfwatch.scratch import materialize
 from shelfwatch.sources import raw_files
-from shelfwatch.sources.documents import text_pages
+from shelfwatch.sources.documents import LINES_PER_PIECE, text_pages
 from shelfwatch.sources.stored_table import AppendTable, KeyedTable
 from shelfwatch.sources.tables import stream_table
 from shelfwatch.streaming.job import StreamingJob, in_document_range
@@ -41,7 +41,7 @@ class DocumentInbox(StreamingJob):
         return raw_files.small_file_settings(self.spark)
 
     def source(self) -> DataFrame:
-        return text_pages(raw_files.stream_files(self.spark, self.inbox, "txt"))
+        return text_pages(raw_files.stream_files(self.spark, self.inbox, "txt"), LINES_PER_PIECE)
 
     def store(self, batch: DataFrame, label: str) -> None:
         scanned = materialize(batch)

@@ -44,6 +44,17 @@ def test_every_visible_file_is_listed_with_its_state_and_problem(spark, tmp_path
     assert ids == dict(rows(read_files(spark, write_files(tmp_path / "moved", files)), "file_name", "doc_id"))
 
 
+def test_long_pages_are_cut_without_changing_a_line(spark, tmp_path):
+    rng = random.Random(9)
+    texts = {f"{n}.txt": "".join(rng.choices(["a", "\n", "\n", "\r\n", "\f"], k=n)) for n in range(1, 60)}
+    raw_dir = write_files(tmp_path, {f"north/{name}": text for name, text in texts.items()})
+    pieces = sorted(rows(scan_documents(spark, raw_dir, max_lines=3), "file_name", "page_no", "text", "n_pages"))
+    assert max(text.count("\n") for _, _, text, _ in pieces) == 2
+    for name, text in texts.items():
+        assert "\n".join(piece[2] for piece in pieces if piece[0] == name) == text.replace("\f", "\n")
+        assert {piece[3] for piece in pieces if piece[0] == name} == {text.count("\f") + 1}
+
+
 def test_a_callers_decoder_is_used_and_its_errors_are_quarantined(spark, tmp_path):
     raw_dir = write_files(tmp_path, {"north/a.pdf": "one|  two", "north/b.pdf": b"\xff", "north/c.pdf": ""})
     scanned = scan_documents(spark, raw_dir, "pdf", lambda content: content.decode().split("|"))
