@@ -14,6 +14,8 @@ from shelfwatch.jobs import cleaning
 from shelfwatch.operators.tabular import MAPPING_TARGETS, conform_columns
 from shelfwatch.plans import cleaning as queries
 from shelfwatch.plans.outlines import SELECT_ENTRIES_SQL
+from shelfwatch.plans.streams import stream_outline_files
+from tests.sample_list import DOCUMENT, RECORDS
 from tests.support import bag, frame, make_pdf, published, rows, run_sql, table_rows, write_files, write_tables
 
 
@@ -98,6 +100,38 @@ def test_the_file_report_matches_the_entries_of_each_file(spark, medium_dir, tmp
     assert bag(report) == Counter((doc, *status, *totals.get(doc, (0, None, None))) for doc, status in statuses.items())
 
 
+def test_odd_pages_give_one_record_per_entry(spark, odd_dir):
+    entries = f"""
+        SELECT doc_id, line_no, coalesce(state, 'unknown'), ban_year, text, series_title
+        FROM ({SELECT_ENTRIES_SQL}) LEFT JOIN deliveries USING (doc_id) ORDER BY doc_id, line_no"""
+    records = sorted(rows(queries.clean_outline_lists(spark, odd_dir)))
+    for record, (*key, year, text, series) in zip(records, run_sql(entries, odd_dir)[1], strict=True):
+        title, _, date, kind, reason, written = record[3:]
+        assert (*record[:3], date, reason, written) == (*key, year, None, len(title) >= 2)
+        assert kind == ("periodical" if "Ledge" in text else "book")
+        assert series is None or title.startswith(f"{series}:")
+
+
+def test_a_list_gives_the_same_records_as_pages_text_or_pdf(spark, tmp_path):
+    pdf = make_pdf(*(b"(%s) Tj" % line.encode("cp1252") for line in DOCUMENT.split("\n")))
+    files = {"a.pdf": pdf, "cut.pdf": pdf[:90], "a.txt": DOCUMENT.encode(), "latin.txt": b"\x95 A", "null.txt": None}
+    tables = {
+        "list_pages": [(9, 1, DOCUMENT)] * 2,
+        "source_files": [(doc_id, "north", *file) for doc_id, file in enumerate(files.items())],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    assert sorted(rows(queries.clean_pdf_lists(spark, data_dir).drop("doc_id", "state"))) == RECORDS
+    per_origin = [("north", "txt", 9, 8, 8), ("unknown", "pages", 9, 8, 8)]
+    assert sorted(rows(queries.clean_all_sources(spark, data_dir))) == per_origin
+    assert sorted(rows(stream_outline_files(spark, data_dir), "ban_year", "publication_type", "n_entries")) == [
+        ("2022", "book", 1),
+        ("2023", "book", 1),
+        ("2023", "periodical", 1),
+        ("2024", "book", 5),
+        ("unknown", "book", 1),
+    ]
+
+
 def test_the_leftmost_mapped_column_wins_even_when_empty(spark, tmp_path):
     text = "Name, TITLE ,By,Verdict\nSalt  Road,Other,Quill,denied\n,Other,,\nLet In,,,approved\n"
     mappings = [("north", "title", "title"), ("north", "name", "title"), ("north", "Verdict", "decision")] * 2
