@@ -40,7 +40,7 @@ def distinct_keywords(keywords: DataFrame) -> DataFrame:
 
 
 def _lowered(keywords: Sequence[str]) -> list[str]:
-    return sorted({keyword.lower() for keyword in keywords} - {""})
+    return sorted({keyword.lower() for keyword in keywords if keyword})
 
 
 def _literal(text: str) -> str:

@@ -166,6 +166,20 @@ def test_a_pdf_becomes_a_state_csv_from_the_command_line(spark, tmp_path, capsys
     ]
 
 
+def test_mappings_and_keywords_can_be_given_as_csv_files(spark, tmp_path):
+    files = {
+        "raw/north/a.csv": "Name\nSalt Road",
+        "raw/north/a.txt": "• Nib Weekly\n• Nibble",
+        "mappings.csv": "state,source_column,target_column\nnorth,name,title\n",
+        "keywords.csv": 'keyword\n"NIB "\n""\n',
+    }
+    folder = write_files(tmp_path, files)
+    main(["clean-tables", f"{folder}/raw", f"{folder}/tables", "--mappings", f"{folder}/mappings.csv"])
+    main(["clean-documents", f"{folder}/raw", f"{folder}/documents", "--keywords", f"{folder}/keywords.csv"])
+    assert published(tmp_path / "tables") == {"cleaned_north": [("Salt Road", "", "", "", "")]}
+    assert [record[3] for record in published(tmp_path / "documents")["cleaned_north"]] == ["periodical", "book"]
+
+
 def test_a_task_that_dies_halfway_loses_and_doubles_nothing(spark, tmp_path):
     def decoder(content):
         if TaskContext.get().attemptNumber() == 0 and content.endswith(b"7"):
