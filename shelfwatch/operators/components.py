@@ -7,22 +7,26 @@ The graph shrinks by a constant factor per pass, so even a long chain takes few
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.skew import lookup_join
-from shelfwatch.scratch import materialize
+from shelfwatch.scratch import materialize, materialize_and_count
 
-# What is left after contraction is finished by one task once it has at most this many links.
-MAX_LINKS_IN_ONE_TASK = 200_000
 
+def _choose_parents(links: DataFrame, pass_no: int) -> DataFrame:
+    """Each node with the ``parent`` that it joins.
 
-def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the ``parent`` that it joins."""
-    ranked_ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("choice"))
-    return ends.groupBy("node").agg(F.min("choice")["id"].alias("parent"))
+    The first pass takes nodes in their own order, which at once finishes every group whose members
+    are all linked to its smallest.
+    """
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(pass_no), end) if pass_no else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("choice"))
+    return ends.groupBy("node").agg(F.min_by("choice.id", "choice.rank").alias("parent"))
 
 
 def _shrink(links: DataFrame, parents: DataFrame) -> DataFrame:
@@ -34,43 +38,18 @@ def _shrink(links: DataFrame, parents: DataFrame) -> DataFrame:
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def _finish(links: DataFrame) -> DataFrame:
-    """Each node with its component's root as ``parent``, by union-find over a bounded remainder."""
-
-    def union_find(batches):
-        parent, node_type = {}, None
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if nodes := list(parent):
-            roots = [root(node) for node in nodes]
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "parent": pa.array(roots, node_type)})
-
-    id_type = links.schema["a"].dataType.simpleString()
-    return links.coalesce(1).mapInArrow(union_find, f"node {id_type}, parent {id_type}")
-
-
-def connected_components(links: DataFrame, max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links ``(a, b)``, give each linked ``node`` a ``component``: one of its members."""
     links = materialize(links.select("a", "b"))
     levels = []
     while True:
-        levels.append(materialize(_choose_parents(links, seed=len(levels))))
-        links = materialize(_shrink(links, levels[-1]))
-        remaining = links.count()
-        if remaining <= max_links_in_one_task:
+        levels.append(materialize(_choose_parents(links, len(levels))))
+        links, remaining = materialize_and_count(_shrink(links, levels[-1]))
+        if not remaining:
             break
 
     # From the smallest graph back to the largest, each node takes over its parent's component.
-    components = _finish(links) if remaining else levels.pop()
+    components = levels.pop()
     for parents in reversed(levels):
         above = lookup_join(parents, components.toDF("parent", "root"), ["parent"])
         components = above.select("node", F.coalesce("root", "parent"))

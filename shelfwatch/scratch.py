@@ -8,7 +8,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,3 +34,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     _shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, counted as they pass."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows as Parquet and read them back.
+
+    Unlike a checkpoint, the table has a size that Spark knows when it plans a join. A lookup that
+    proves small is then broadcast before the other side is shuffled.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -32,6 +32,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def create(self, subfolder: str = "") -> None:
         """Make the folder or a subfolder, with any missing parents."""
         self._fs.mkdirs(self._at(subfolder))

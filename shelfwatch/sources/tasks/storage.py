@@ -4,25 +4,34 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def locate(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Hadoop path, and the path within it."""
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
-def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write ``(path, content)`` rows under ``root``.
+@contextmanager
+def new_file(storage: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream into a file that gets its name only when it is complete.
 
-    A file gets its name only when it is complete, so readers never see a part of one, and a task
-    that is tried again simply writes it again.
+    Readers never see a part of one, and a task that is tried again simply writes it again.
     """
-    storage, base = _open(root)
+    unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    with storage.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    storage.move(unfinished, path)
+
+
+def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write ``(path, content)`` rows under ``root``."""
+    storage, base = locate(root)
     made = set()
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
@@ -30,16 +39,14 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             if parent not in made:
                 storage.create_dir(parent)
                 made.add(parent)
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
-            with storage.open_output_stream(unfinished) as stream:
+            with new_file(storage, f"{base}/{path}") as stream:
                 stream.write(content.as_py() or b"")
-            storage.move(unfinished, f"{base}/{path}")
         yield batch.select(["path"])
 
 
 def find_empty_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows with the ``name`` of a child of ``root``, yield the visible zero-length files at or below it."""
-    storage, base = _open(root)
+    storage, base = locate(root)
     for batch in batches:
         paths = []
         for name in batch["name"].to_pylist():

@@ -11,7 +11,7 @@ from shelfwatch.analysis.flags import search_flagged_titles
 from shelfwatch.operators.components import connected_components
 from shelfwatch.plans.titles import similar_lists, title_variant_clusters
 from tests.odd_tables import TITLES
-from tests.support import bag, fold, frame, rows, table_rows, write_tables
+from tests.support import final_plan, bag, fold, frame, rows, table_rows, write_tables
 
 
 def groups_of(nodes, links):
@@ -22,11 +22,12 @@ def groups_of(nodes, links):
     return set(group.values())
 
 
-@pytest.mark.parametrize("max_links_in_one_task", [0, 30, 1000])
-def test_components_of_chains_stars_and_loops(spark, max_links_in_one_task):
+def test_components_of_chains_stars_and_loops(spark):
     links = [*pairwise(range(120)), *((200, leaf) for leaf in range(201, 260)), (300, 301), (301, 300), (400, 400)]
     found = defaultdict(set)
-    for node, component in rows(connected_components(frame(spark, links, "a int, b int"), max_links_in_one_task)):
+    components = connected_components(frame(spark, links, "a int, b int"))
+    assert not re.search("Coalesce|Arrow|Python", final_plan(components))
+    for node, component in rows(components):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of({node for link in links for node in link}, links)
     assert all(component in members for component, members in found.items())
