@@ -14,8 +14,11 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_MERGE = np.iinfo(np.int32).max
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 # Stands between words, and where a token has been merged into its left neighbour.
 _GAP = -1
+# So many positions at a time keep the working arrays in the processor's cache.
+_CACHED_POSITIONS = 1 << 16
 
 
 class Vocabulary:
@@ -32,14 +35,29 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        pairs, merged = zip(*sorted(merges), (np.iinfo(np.int64).max, _NO_MERGE))
-        self._pairs, self._merged = np.array(pairs, np.int64), np.array(merged, np.int32)
+        # A hash table with linear probing, at most a quarter full, that whole arrays can look into.
+        self._slot_bits = (4 * len(merges) + 1).bit_length()
+        pairs, merged = np.array(merges, np.int64).reshape(-1, 2).T
+        order = self._home(pairs).argsort()
+        slots = np.maximum.accumulate(self._home(pairs)[order] - np.arange(len(order))) + np.arange(len(order))
+        self._pairs = np.zeros((1 << self._slot_bits) + len(merges), np.int64)
+        self._merged = np.full(len(self._pairs), _NO_MERGE, np.int32)
+        self._pairs[slots], self._merged[slots] = pairs[order], merged[order]
+
+    def _home(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * _GOLDEN_RATIO >> 64 - self._slot_bits).view(np.int64)
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair merges into, if any."""
         pairs = left.astype(np.int64) << 32 | right
-        at = self._pairs.searchsorted(pairs)
-        return np.where(self._pairs[at] == pairs, self._merged[at], _NO_MERGE)
+        slots = self._home(pairs)
+        ranks = self._merged[slots]
+        astray = np.flatnonzero((ranks != _NO_MERGE) & (self._pairs[slots] != pairs))
+        while len(astray):
+            tried = slots[astray] = slots[astray] + 1
+            ranks[astray] = self._merged[tried]
+            astray = astray[(ranks[astray] != _NO_MERGE) & (self._pairs[tried] != pairs[astray])]
+        return ranks
 
 
 class _Replay:
@@ -49,22 +67,24 @@ class _Replay:
         offsets, data = _buffers(words)
         self.vocabulary = vocabulary
         self.tokens = np.insert(vocabulary.byte_ids[data], offsets, _GAP)
-        self.borders = (offsets + np.arange(len(offsets))).astype(np.int32)
+        self.borders = offsets + np.arange(len(offsets))
+        self.word = np.cumsum(self.tokens == _GAP, dtype=np.int32)
         everywhere = np.arange(len(self.tokens), dtype=np.int32)
         self.before, self.after = everywhere - 1, everywhere + 1
         # The rank of the pair that starts at each position. Index entries that disagree with it are stale.
         self.due = np.full(len(self.tokens), _NO_MERGE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.ranks: list[int] = []
-        self._post(everywhere[:-1])
+        for some in np.array_split(everywhere[:-1], len(everywhere) // _CACHED_POSITIONS + 1):
+            self._post(some.astype(np.intp))
 
     def _post(self, at: np.ndarray) -> None:
         """Enter the pairs that now start at these positions into the index."""
         ranks = self.due[at] = self.vocabulary.merge_ranks(self.tokens[at], self.tokens[self.after[at]])
-        order = ranks.argsort()[: np.count_nonzero(ranks != _NO_MERGE)]
-        if not len(order):
+        entries = np.sort((ranks.astype(np.int64) << 32 | at)[ranks != _NO_MERGE])
+        if not len(entries):
             return
-        at, ranks = at[order], ranks[order]
+        at, ranks = entries.astype(np.int32), entries >> 32
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(at)]):
             if rank not in self.index:
@@ -78,7 +98,7 @@ class _Replay:
         It skips every other place of a run such as ``aaaa``, and pauses after a merge that makes a
         lower rank due.
         """
-        word = self.borders.searchsorted(at)
+        word = self.word[at]
         if (word[:-1] != word[1:]).all():
             return at
         count = np.arange(len(at))
@@ -97,7 +117,7 @@ class _Replay:
         """Apply all merges, lowest rank first, and return the ids of each word."""
         while self.ranks:
             rank = heapq.heappop(self.ranks)
-            listed = np.concatenate(self.index.pop(rank))
+            listed = np.concatenate(self.index.pop(rank), dtype=np.intp)
             listed = np.sort(listed[self.due[listed] == rank])
             if not len(listed):
                 continue
@@ -138,27 +158,32 @@ def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 
 def _encode_chunks(chunks: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    split, found, bounds = regex.compile(SPLIT_PATTERN).findall, [], [0]
-    for chunk in chunks.to_numpy(zero_copy_only=False):
-        found += split(chunk.decode("utf-8", "replace"))
-        bounds.append(len(found))
-    words = pa.array(found, pa.large_binary()).dictionary_encode()
-    found.clear()
-    return _join(_encode_words(words.dictionary, vocabulary), words.indices, np.array(bounds))
+    """The ids of each chunk. Most are one plain word; the pattern only has to read the others."""
+    is_word = pc.match_substring_regex(chunks.view(pa.large_string()), r"\A ?\p{L}+\z").to_numpy(zero_copy_only=False)
+    split = regex.compile(SPLIT_PATTERN).findall
+    others = (split(chunk.decode("utf-8", "replace")) for chunk in chunks.filter(~is_word).to_pylist())
+    found = pa.array(others, pa.list_(pa.large_binary()), size=np.count_nonzero(~is_word))
+    words = pa.concat_arrays([chunks.filter(is_word), found.values]).dictionary_encode()
+
+    n_words = np.ones(len(chunks), np.int64)
+    n_words[~is_word] = found.value_lengths()
+    picks = np.empty(len(words), np.int32)
+    picks[np.repeat(~is_word, n_words).argsort(stable=True)] = words.indices
+    return _join(_encode_words(words.dictionary, vocabulary), picks, np.append(0, n_words.cumsum()))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each text.
 
-    The pattern never matches across the point between a visible character and a space, or between a
-    letter and a sign or digit. Texts are cut there first, so that it reads each distinct chunk only once.
+    The pattern always starts a new match at a space that touches a visible character, and at a sign or
+    digit after a letter. Texts are cut there first, so that each distinct chunk is read only once.
     """
     offsets, data = _buffers(texts.cast(pa.large_binary()))
-    left, right = data[:-1], data[1:]
+    is_visible = np.append((data > ord(" ")) & (data <= ord("~")), False)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (left > ord(" ")) & (left <= ord("~")) & (right == ord(" "))
-    is_cut[1:-1] |= (left >= ord("a")) & (left <= ord("z")) & (right < ord("A"))
     is_cut[offsets] = True
+    is_cut[1:-1] |= (data[1:] == ord(" ")) & (is_visible[:-2] | is_visible[2:] & ~is_cut[2:])
+    is_cut[1:-1] |= (data[1:] < ord("A")) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cuts = np.flatnonzero(is_cut)
     chunks = _cut(data, cuts).dictionary_encode()
     return _join(_encode_chunks(chunks.dictionary, vocabulary), chunks.indices, cuts.searchsorted(offsets))

@@ -6,6 +6,7 @@ import hashlib
 import json
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -99,15 +100,23 @@ class TokenCodec:
         self._ids = np.argsort(-frequencies, kind="stable").astype(self.dtype)
         self._numbers = np.argsort(self._ids).astype(self.dtype)
 
+    @cached_property
+    def _compressor(self) -> zstandard.ZstdCompressor:
+        return zstandard.ZstdCompressor(level=1)
+
+    @cached_property
+    def _decompressor(self) -> zstandard.ZstdDecompressor:
+        return zstandard.ZstdDecompressor()
+
     def pack(self, ids: np.ndarray) -> bytes:
-        planes = self._numbers[ids].view(np.uint8).reshape(-1, self.dtype.itemsize).T
-        frame = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-        blocks = [frame.compress(plane.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        planes = self._numbers.take(ids).view(np.uint8).reshape(-1, self.dtype.itemsize).T.copy()
+        frame = self._compressor.compressobj(size=planes.size)
+        blocks = [frame.compress(plane) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
         return b"".join(blocks) + frame.flush()
 
     def unpack(self, packed: bytes) -> np.ndarray:
-        planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(self.dtype.itemsize, -1)
-        return self._ids[np.stack(planes, axis=1).view(self.dtype).ravel()]
+        planes = np.frombuffer(self._decompressor.decompress(packed), np.uint8).reshape(self.dtype.itemsize, -1)
+        return self._ids.take(np.stack(planes, axis=1).view(self.dtype).ravel())
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
