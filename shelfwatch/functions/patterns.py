@@ -15,6 +15,10 @@ from shelfwatch.functions.dates import MONTH_NAMES
 EXACT_CASE = "(?sU)"
 ANY_CASE = "(?isU-u)"
 
+# White space, taken only from the start of its run. Trying each later position too would take quadratic time.
+_GAP = r"(?<!\s)\s*+"
+_SPACES = r"(?<!\s)\s++"
+
 # The look-ahead spares most positions in a text the twelve comparisons.
 MONTH = rf"(?:(?=[JFMASOND][aepuco])(?:{'|'.join(MONTH_NAMES)}))"
 
@@ -50,7 +54,7 @@ NUMBER_SIGN = EXACT_CASE + r"#\d"
 
 # A publication date and everything after it.
 DATE_SUFFIX = ANY_CASE + (
-    r",?\s*+(?:"
+    rf",?{_GAP}(?:"
     rf"{MONTH}(?:/{MONTH})?(?:\s+\d{{1,2}}(?:-\d{{1,2}})?)?[,\s]+\d{{4}}"
     r"|\d{1,2}\.\d{1,2}\.\d{4}"
     r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
@@ -64,11 +68,13 @@ _POSSESSIVE = r"\A([A-Z][a-z]+(?: [A-Z][a-z]+)*+)['’ʼ]s"
 _END_OF_NAME = rf"published\b|{MONTH}(?:(?<!December)|\s+\d)"
 _ANY_CASE_MONTH = f"(?i:{MONTH})"
 POSSESSIVE_NAME = EXACT_CASE + _POSSESSIVE + r"\b"
-COMMA_BY_NAME = ANY_CASE + rf",\s*by\s+(.+?)(?:\s*+,?\s*+(?:{_END_OF_NAME})|\z)"
-BY_NAME_BEFORE_DATE = ANY_CASE + rf"(?:\A|,)(?>[^,]*?\bby\s)\s*([^,]+?)\s*+,?\s*+(?:published|{MONTH})\s+\d"
-BY_NAMES_BEFORE_DATE = ANY_CASE + rf"\A(?>.*?\bby\s+)(.+?)\s*+,\s*+{MONTH}\s+\d"
+COMMA_BY_NAME = ANY_CASE + rf",\s*by\s+(.+?)(?:{_GAP},?\s*+(?:{_END_OF_NAME})|\z)"
+BY_NAME_BEFORE_DATE = ANY_CASE + (
+    rf"(?:\A|,)(?>[^,]*?\bby\s)(?:\s*+([^,]+?){_GAP}|\s++),?\s*+(?:published|{MONTH})\s+\d"
+)
+BY_NAMES_BEFORE_DATE = ANY_CASE + rf"\A(?>.*?\bby\s+)(.+?){_GAP},\s*+{MONTH}\s+\d"
 AUTHOR_LABEL_NAME = ANY_CASE + r",\s*author\s+(.+)"
-COLON_NAME = EXACT_CASE + r":\s*([A-Z][^:]+?)\s++[Pp]ublished\b"
+COLON_NAME = EXACT_CASE + r":\s*([A-Z][^:](?:[^:]*?[^:\s])??)\s++[Pp]ublished\b"
 SEGMENT_BEFORE_SPLIT_DATE = EXACT_CASE + rf",\s*+([A-Z][^,\d]*+),\s*+{_ANY_CASE_MONTH}[^,]*+,\s*+\d{{4}}\s*+\z"
 SEGMENT_BEFORE_DATE = EXACT_CASE + (
     rf",\s*+([A-Z][^,\s\d]*+(?:\s++(?!{_ANY_CASE_MONTH})[^,\s\d]++){{0,4}}+)(?:\s++{_ANY_CASE_MONTH}[^,]*+|\s*+)"
@@ -83,23 +89,23 @@ CAPITALISED_NAME_LIST = EXACT_CASE + r"\A([A-Z][^,\s]*+\s++[^,]++(?:,\s*+[A-Z][^
 AFTER_ANY_BY = ANY_CASE + r"\A(?:.*?\bby\s+)?(.+)"
 
 # What clings to an author's name.
-PUBLICATION_NOTE = ANY_CASE + r"[,.]?\s*+published.*"
-MONTH_ONWARDS = EXACT_CASE + rf",?\s*+{MONTH}.*"
+PUBLICATION_NOTE = ANY_CASE + rf"[,.]?{_GAP}published.*"
+MONTH_ONWARDS = EXACT_CASE + rf",?{_GAP}{MONTH}.*"
 ONE_OUTER_QUOTE = EXACT_CASE + r'\A"(.*)|"\z'
 
 # What clings to a title. Groups hold the text that stays, or in ``COLON_CLAUSE`` the clause.
 POSSESSIVE_PREFIX = EXACT_CASE + _POSSESSIVE + r"\s+"
 OPENING_QUOTE = EXACT_CASE + r'\A["“](?:(.*)["”]\z|(.*?)["”](?=-))?'
-COLON_CLAUSE = ANY_CASE + r"\A[^:]*+:\s*(.*?)\s++published\b"
+COLON_CLAUSE = ANY_CASE + rf"\A[^:]*+:\s*+(.*?){_SPACES}published\b"
 SUBTITLE = ANY_CASE + r"\A(?!by\s)(?:(?:the|a|an)\s|.*?(?:\b(?:of|the|for)\b|,))"
-COLON_CREDIT = ANY_CASE + r"\A(?>(.*?):\s*[A-Za-z]).+?\s++published\b.*"
+COLON_CREDIT = ANY_CASE + r"\A(?>(.*?):\s*[A-Za-z]).(?:.*?\S)??\s++published\b.*"
 PUNCTUATED_BYLINE = ANY_CASE + r"[,–-]\s*(?:by|author)\s.+"
 _PUBLISHED = r"[Pp]ublished\b"
 _NAME_LETTER = rf"(?:(?!{_PUBLISHED})[A-Za-z.])"
 _NAME_WORD = rf"(?=[A-Z]){_NAME_LETTER}++"
 # A lone word after "by" may belong to the title ("Saved by Salt"), unless "published" follows.
 BARE_BYLINE = EXACT_CASE + (
-    r"\s++by\s++(?:"
+    rf"{_SPACES}by\s++(?:"
     rf"[A-Z][A-Za-z.]{_NAME_LETTER}*+"
     rf"(?:\s++(?:&(?:\s*+(?:{_NAME_LETTER}++|\z))?|and\s++[A-Z][A-Za-z.]{_NAME_LETTER}*+|{_NAME_WORD}))++"
     rf"(?:\z|\s*+(?:,|{_PUBLISHED}))"
