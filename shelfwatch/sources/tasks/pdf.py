@@ -1,8 +1,8 @@
 """Page text from plain PDFs, for clusters without a PDF library.
 
-It reads what simple report generators make: uncompressed objects, one-byte Western fonts, and
-text set line by line with its indentation as spaces. It refuses other PDFs rather than guess; for
-those, pass ``scan_documents`` a decoder built on a full PDF library.
+It reads what simple report generators make: uncompressed objects, fonts in the Windows Western
+encoding, and lines that start at one left edge, with their indentation and word gaps as spaces. It
+refuses other PDFs rather than guess; for those, pass a decoder built on a full PDF library.
 """
 
 from __future__ import annotations
@@ -13,11 +13,17 @@ from collections.abc import Iterator
 
 _OBJECT = re.compile(rb"(?s)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj")
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R\b")
-_UNSUPPORTED = re.compile(rb"/(Encrypt|ObjStm|Type0|Differences)\b")
+_UNSUPPORTED = re.compile(rb"/(Encrypt|ObjStm|Type0|Type3|Encoding(?!\s*+/WinAnsiEncoding))\b")
+_FONT = re.compile(rb"/Type\s*/Font\b")
 _TOKEN = re.compile(rb"(?s)\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/]+")
 _ESCAPE = re.compile(rb"(?s)\\(?:([0-7]{1,3})|(\r\n|.))")
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 
+# A shift of this many thousandths of the font size is a gap between words, not kerning.
+_WORD_GAP = 150
+# Marks such a gap, or a jump along the line, with a byte that the encoding leaves unused.
+_SHIFT = b"\x81"
+
 # An object's dictionary and its stream, by object number.
 Objects = dict[int, tuple[bytes, bytes]]
 
@@ -44,26 +50,45 @@ def _unescape(escape: re.Match) -> bytes:
     return bytes([int(escape[1], 8) % 256]) if escape[1] else _ESCAPED.get(escape[2], escape[2])
 
 
-def _page_text(operations: bytes) -> str:
-    """Strings run on until an operator moves to another line."""
-    lines, operands, height = [b""], [], None
+def _page_text(operations: bytes, left_edges: set[tuple]) -> str:
+    """Strings run on until an operator moves to another line. Where each line starts is added to ``left_edges``."""
+    lines, operands, frames, left, height, jumped = [b""], [], [()], 0.0, None, False
     for token in _TOKEN.findall(operations):
         if not (token[:1].isalpha() or token in (b"'", b'"')):
             operands.append(token)
             continue
-        moved = token in (b"Td", b"TD") and float(operands[-1]) != 0
-        if token == b"Tm":
-            moved, height = float(operands[-1]) != height, float(operands[-1])
+        moved = False
+        match token:
+            case b"q":
+                frames.append(frames[-1])
+            case b"Q":
+                frames.pop()
+            case b"cm":
+                frames[-1] += tuple(operands[:5])
+            case b"BT":
+                left = 0.0
+            case b"Td" | b"TD":
+                left, moved, jumped = left + float(operands[-2]), float(operands[-1]) != 0, True
+            case b"Tm":
+                left, moved, jumped = float(operands[-2]), float(operands[-1]) != height, True
+                height = float(operands[-1])
         if token in (b"T*", b"'", b'"') or (moved and lines[-1]):
             lines.append(b"")
-        if token in (b"Tj", b"TJ", b"'", b'"'):
-            for operand in operands:
-                if operand.startswith(b"("):
-                    lines[-1] += _ESCAPE.sub(_unescape, operand[1:-1])
-                elif operand.startswith(b"<"):
-                    lines[-1] += bytes.fromhex(operand[1:-1].decode())
+        for operand in operands if token in (b"Tj", b"TJ", b"'", b'"') else ():
+            if not operand.startswith((b"(", b"<")):
+                lines[-1] += _SHIFT * (token == b"TJ" and float(operand) <= -_WORD_GAP)
+                continue
+            if not lines[-1]:
+                left_edges.add((*frames[-1], round(left)))
+            elif jumped:
+                lines[-1] += _SHIFT
+            is_hex, jumped = operand.startswith(b"<"), False
+            lines[-1] += bytes.fromhex(operand[1:-1].decode()) if is_hex else _ESCAPE.sub(_unescape, operand[1:-1])
         operands = []
-    return b"\n".join(lines).decode("cp1252", errors="replace")
+    text = b"\n".join(lines)
+    if re.search(rb"(?<! )%s(?! )" % _SHIFT, text):
+        raise ValueError("words that are spaced by position need a full PDF library")
+    return text.replace(_SHIFT, b"").decode("cp1252", errors="replace")
 
 
 def plain_pdf_pages(content: bytes) -> list[str]:
@@ -74,10 +99,16 @@ def plain_pdf_pages(content: bytes) -> list[str]:
         raise ValueError(f"{feature[1].decode()} needs a full PDF library")
     objects = {int(number): (dictionary, data) for number, dictionary, data in _OBJECT.findall(content)}
     catalog = objects[_links(content[content.rindex(b"/Root") :], b"/Root")[0]][0]
+    left_edges = set()
     texts = [
-        _page_text(b"\n".join(_stream(*objects[number]) for number in _links(page, b"/Contents")))
+        _page_text(b"\n".join(_stream(*objects[number]) for number in _links(page, b"/Contents")), left_edges)
         for page in _pages(objects, _links(catalog, b"/Pages")[0])
     ]
     if not any(text.strip() for text in texts):
         raise ValueError("no text layer")
+    if len(left_edges) > 1:
+        raise ValueError("lines that are indented by position need a full PDF library")
+    fonts = [dictionary for dictionary, _ in objects.values() if _FONT.search(dictionary)]
+    if any(b"/WinAnsiEncoding" not in font for font in fonts) and not all(map(str.isascii, texts)):
+        raise ValueError("a font's own encoding needs a full PDF library")
     return texts
