@@ -18,12 +18,12 @@ from shelfwatch.functions.aggregates import top_value
 from shelfwatch.functions.text import fingerprint, or_null, remove
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.schemas import UNKNOWN
-from shelfwatch.scratch import materialize
+from shelfwatch.scratch import materialize, store
 
 # "rule 32.9", "b1" or "§ 4.2" at the start of a folded reason.
 _RULE_CODE = r"\A(?:(?:rule|policy|section|§) ?)?[a-z]{0,3}[0-9][0-9a-z.]*"
 # A quotation, with the clause that leads into it, is about the publication and not the rule.
-_QUOTED_NOTE = r'(?s),[^,"“]*+["“].*'
+_QUOTED_NOTE = r',[^,"“]*+["“][^"”]*+["”]?'
 
 _RULE = ("state", "rule")
 
@@ -33,7 +33,7 @@ def _reasons_with_terms(records: DataFrame) -> DataFrame:
 
     A reason that cites no code is a rule of its own.
     """
-    wording = remove(remove("reason", _RULE_CODE), _QUOTED_NOTE)
+    wording = F.regexp_replace(remove("reason", _RULE_CODE), _QUOTED_NOTE, " ")
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     content_words = F.array_except(F.regexp_extract_all(wording, F.lit(r"\p{L}{2,}"), 0), stop_words)
     singulars = F.array_distinct(F.transform(content_words, lambda word: remove(word, r"(?<=..[^isu])s\z")))
@@ -65,25 +65,32 @@ def _elect(votes: DataFrame, voters: Sequence[str]) -> DataFrame:
     return tally.groupBy(*voters).agg(top_value("theme", "weight").alias("theme"), majority.alias("majority"))
 
 
-def _term_themes(links: DataFrame, passes: int) -> DataFrame:
-    """A rule starts with the term that matters most both to it and overall; then terms and rules vote in turn."""
+def _term_themes(links: DataFrame) -> DataFrame:
+    """A rule starts with the term that matters most both to it and overall; then terms and rules vote in turn.
+
+    Voting ends with the first outcome that has been seen before, since nothing new can follow it.
+    """
     prominence = F.col("weight").cast("double") * F.col("reach")
     rule_themes = links.groupBy(*_RULE).agg(top_value("term", prominence).alias("theme"))
-    for _ in range(passes):
-        term_themes = materialize(_elect(lookup_join(links, rule_themes, _RULE), ["term"]))
+    outcomes = set()
+    while True:
+        term_themes = store(_elect(lookup_join(links, rule_themes, _RULE), ["term"]), "term-themes")
+        outcome = term_themes.agg(F.bit_xor(F.xxhash64(*term_themes.columns))).first()
+        if outcome in outcomes:
+            return term_themes
+        outcomes.add(outcome)
         votes = lookup_join(links, term_themes, ["term"]).withColumn("weight", F.col("weight") * F.col("majority"))
         rule_themes = _elect(votes, _RULE)
-    return term_themes
 
 
-def reason_themes(records: DataFrame, passes: int = 2) -> DataFrame:
+def reason_themes(records: DataFrame) -> DataFrame:
     """One row per ``state`` and ``reason`` with its ``n_records`` and its ``theme``, named by a key word.
 
     A reason takes the theme of its terms, so one wording has one theme in every state. A term that
     is itself split among themes has little say.
     """
     reasons = materialize(_reasons_with_terms(records))
-    term_themes = _term_themes(materialize(_weighted_links(reasons)), passes)
+    term_themes = _term_themes(materialize(_weighted_links(reasons)))
     terms = reasons.select("wording", F.explode("terms").alias("term")).distinct()
     votes = lookup_join(terms, term_themes, ["term"]).withColumn("weight", F.col("majority") * F.col("majority"))
     themed = lookup_join(reasons, _elect(votes, ["wording"]), ["wording"]).fillna({"theme": UNKNOWN})

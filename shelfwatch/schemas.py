@@ -29,4 +29,5 @@ TABLE_SCHEMAS = {
     "entry_texts": "entry_id bigint, text string",
     "entry_labels": "entry_id bigint, label_type string, label_author string, held_out boolean",
     "flagged_titles": "flag_id bigint, title string, state string, note string, flagged_at timestamp",
+    "reason_labels": "record_id bigint, label_theme string, held_out boolean",
 }

@@ -1,13 +1,15 @@
 """The models, measured on labels that they have not seen."""
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
 
+from shelfwatch.analysis.reasons import split_reasons
 from shelfwatch.plans.models import learn_entry_authors, learn_publication_type
 from shelfwatch.plans.reasons import cluster_rejection_reasons
+from shelfwatch.sources.tables import read_tables
 from tests.support import rows, table_rows, write_tables
 
 
@@ -91,3 +93,20 @@ def test_reasons_are_grouped_by_shared_words_and_rule_codes(spark, tmp_path):
     assert len(found) == 28 and found["17"] == "unknown"
     names = [{theme for reason, theme in found.items() if reason.endswith(tuple(wordings))} for wordings in themes]
     assert names == [{"nudity"}, {"map"}, {"violence"}]
+
+
+def test_wording_after_a_quotation_counts(spark, tmp_path):
+    reasons = ["road maps", "maps", 'B2, reviewer wrote "nudity" about maps', "nudity"]
+    records = [{"state": "north", "rejection_reason": reason} for reason in reasons]
+    result = cluster_rejection_reasons(spark, write_tables(tmp_path, {"submitted_records": records}))
+    assert dict(rows(result, "reason", "theme"))[reasons[2].lower()] == "map"
+
+
+def test_settled_themes_agree_with_the_hand_labels(spark, medium_dir):
+    records, labels = read_tables(spark, medium_dir, "submitted_records", "reason_labels")
+    labelled = records.join(labels, "record_id").withColumn("reason", split_reasons("rejection_reason")[0])
+    themed = labelled.join(cluster_rejection_reasons(spark, medium_dir), ["state", "reason"])
+    pairs = Counter(rows(themed, "theme", "label_theme"))
+    for side in (0, 1):
+        largest = {pair[side]: count for pair, count in reversed(pairs.most_common())}
+        assert sum(largest.values()) >= 0.85 * pairs.total()
