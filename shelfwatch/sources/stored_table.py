@@ -8,18 +8,24 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.sources.folders import Folder
 
+DOCUMENT_BUCKETS = 16
+
 _COMMITS = "_commits"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+# So many writes of one generation are packed into one of the next. Each generation adds this mark to the kind.
+_PACK_SIZE = 8
+_PACKED = "x"
 
 
 class _Commit(NamedTuple):
@@ -34,7 +40,11 @@ class _Commit(NamedTuple):
 
 
 class AppendTable:
-    """A table that only gains rows, each labelled batch at most once."""
+    """A table that only gains rows, each labelled batch at most once.
+
+    Small writes are packed into ever larger ones, so the folders to read, and the times that a row is
+    written again, grow only with the logarithm of the number of batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -44,13 +54,28 @@ class AppendTable:
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("-", 3)) for name in self._folder.names(_COMMITS)]
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{c.name}" for c in commits))
+    def _live(self) -> list[_Commit]:
+        """The writes that no later one stands in for."""
+        live = []
+        for commit in self._commits():
+            if commit.kind == _SNAPSHOT:
+                live.clear()
+            elif commit.kind.endswith(_PACKED):
+                del live[-_PACK_SIZE:]
+            live.append(commit)
+        return live
+
+    def _scan(self, commits: Sequence[_Commit], subfolder: str = "") -> DataFrame:
+        paths = (f"{self._folder.path}/{commit.name}/{subfolder}" for commit in commits)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = _Commit(f"{self.version():010d}", kind, uuid.uuid4().hex[:12], label)
         columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        rows.select(*columns).write.parquet(f"{self._folder.path}/{commit.name}")
+        self._write(rows.select(*columns), f"{self._folder.path}/{commit.name}")
         self._folder.touch(f"{_COMMITS}/{commit.name}")
 
     def version(self) -> int:
@@ -65,10 +90,44 @@ class AppendTable:
         """Store rows. A label that is already there makes this do nothing, so a retry is safe."""
         if not self.has(label):
             self._commit(rows, _CHANGES, label)
+        while len(newest := self._live()[-_PACK_SIZE:]) == _PACK_SIZE and newest[0].kind <= newest[-1].kind:
+            self._commit(self._scan(newest), newest[-1].kind + _PACKED, "")
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not alter the returned DataFrame."""
-        return self._scan(self._commits())
+        return self._scan(self._live())
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes, for a retention job to remove when nothing is running."""
+        in_use = {_COMMITS, *(commit.name for commit in self._live())}
+        return [f"{self._folder.path}/{name}" for name in self._folder.names() if name not in in_use]
+
+
+class DocumentTable(AppendTable):
+    """An ``AppendTable`` stored in buckets of ``doc_id`` and sorted by it, for looking a batch's documents up.
+
+    ``n_buckets`` must stay the same for the life of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, n_buckets: int = DOCUMENT_BUCKETS):
+        super().__init__(spark, path, schema)
+        self._n_buckets = n_buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(self._n_buckets)).alias("bucket")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        divided = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+        divided.sortWithinPartitions("bucket", "doc_id").write.partitionBy("bucket").parquet(path)
+
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """At least the rows of the batch's documents: of their buckets only, the span of ids that the batch has."""
+        live, parts = self._live(), [self._scan([])]
+        for bucket, first, last in batch.groupBy(self._bucket()).agg(F.min("doc_id"), F.max("doc_id")).collect():
+            holding = [commit for commit in live if self._folder.exists(f"{commit.name}/bucket={bucket}")]
+            if holding:
+                parts.append(self._scan(holding, f"bucket={bucket}").where(F.col("doc_id").between(first, last)))
+        return reduce(lambda stacked, part: stacked.union(part), parts)
 
 
 class KeyedTable(AppendTable):
@@ -93,11 +152,6 @@ class KeyedTable(AppendTable):
         self._merge = merge
         self._updates_per_snapshot = updates_per_snapshot
 
-    def _live(self) -> list[_Commit]:
-        """The last snapshot and the changes after it."""
-        commits = self._commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0) :]
-
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Store rows that are already merged among themselves, unless the label is there."""
         if not self.has(label):
@@ -125,8 +179,3 @@ class KeyedTable(AppendTable):
         """Write the merged table as a new snapshot, which plain Parquet readers can use."""
         if len(self._live()) > 1:
             self._commit(self.read(), _SNAPSHOT, "")
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, for a retention job to remove when nothing is running."""
-        in_use = {_COMMITS, *(commit.name for commit in self._live())}
-        return [f"{self._folder.path}/{name}" for name in self._folder.names() if name not in in_use]
