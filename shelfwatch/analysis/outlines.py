@@ -9,7 +9,7 @@ from shelfwatch.functions.lines import OTHER
 from shelfwatch.functions.text import is_filled
 from shelfwatch.operators.headings import fill_section_year, is_entry, parse_series_headers
 from shelfwatch.operators.lines import drop_blank_lines
-from shelfwatch.operators.outline import items_under_headings, outline_items
+from shelfwatch.operators.outline import outline_items, under_headings
 from shelfwatch.schemas import UNKNOWN
 
 # Page numbers have 32 bits, so no run of pages and no document's list of runs exceeds 2**16 rows.
@@ -19,7 +19,7 @@ _RUN_BITS = 16
 def banned_series(pages: DataFrame) -> DataFrame:
     """One row per series heading, with its title, author, year and number of volumes."""
     series = (
-        items_under_headings(pages)
+        under_headings(outline_items(pages))
         .where(F.isnotnull("series_line"))
         .groupBy("doc_id", F.col("series_line").alias("line_no"), F.col("series_text").alias("text"), "ban_year")
         .agg(F.count_if(~F.col("is_series_header")).alias("n_volumes"))

@@ -11,6 +11,7 @@ from shelfwatch.functions.text import squish
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.records import with_title_key
 from shelfwatch.operators.tabular import ROW_KEY
+from shelfwatch.operators.versions import newest_row
 
 
 def rulings(review_rows: DataFrame) -> DataFrame:
@@ -26,6 +27,11 @@ def rulings(review_rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_rulings(all_rulings: DataFrame) -> DataFrame:
+    """Of ``rulings``, each state's last on each publication, by review day and then by arrival."""
+    return newest_row(all_rulings, ["state", "title_key"], ["review_day", "received_at", *ROW_KEY])
+
+
 def ban_periods(review_rows: DataFrame) -> DataFrame:
     """The periods from a ban to the next release, per state and publication. A ban wins its day.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
 from shelfwatch.jobs import cleaning
 from shelfwatch.jobs.backlog import Backlog
@@ -57,10 +59,15 @@ def _finish(run: cleaning.CleaningRun, output_dir: str) -> None:
     print(f"Wrote {run.n_written} rows to {output_dir}; {run.quarantine.count()} files or rows are in quarantine.")
 
 
+def _document_options(args: Arguments) -> dict:
+    style = ListStyle(*(getattr(args, name) for name in ListStyle._fields))
+    return {"ending": args.format, "decoder": args.decoder, "style": style}
+
+
 def _clean_documents(spark: SparkSession, args: Arguments) -> None:
     """Clean bulleted lists that came as text files or PDFs."""
     keywords = _read_csv_table(spark, args.keywords, "periodical_keywords") if args.keywords else DEFAULT_KEYWORDS
-    options = {"keywords": keywords, "ending": args.format, "single_file": args.single_file}
+    options = {"keywords": keywords, "single_file": args.single_file, **_document_options(args)}
     _finish(cleaning.clean_documents(spark, args.raw_dir, args.output_dir, **options), args.output_dir)
 
 
@@ -73,7 +80,7 @@ def _clean_tables(spark: SparkSession, args: Arguments) -> None:
 
 def _clean_all(spark: SparkSession, args: Arguments) -> None:
     """Clean every table and file into one combined table and the state CSVs."""
-    decoder = plain_pdf_pages if args.pdf else None
+    decoder = args.decoder or (plain_pdf_pages if args.pdf else None)
     run = cleaning.clean_all_sources(spark, args.data_dir, args.raw_dir, args.output_dir, decoder, args.single_file)
     _finish(run, args.output_dir)
 
@@ -113,8 +120,9 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     job_class, tables = _STREAMING_JOBS[args.job]
     if tables and not args.data_dir:
         raise SystemExit(f"The {args.job} job needs --data-dir for {', '.join(tables)}.")
-    job = job_class(spark, args.inbox, args.output_dir, *read_tables(spark, args.data_dir, *tables))
-    job.start(args.every).awaitTermination()
+    options = _document_options(args) if job_class is DocumentInbox else {}
+    job = job_class(spark, args.inbox, args.output_dir, *read_tables(spark, args.data_dir, *tables), **options)
+    job.run(args.every)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -139,7 +147,6 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     documents = command("clean-documents", _clean_documents, "raw_dir", "output_dir")
-    documents.add_argument("--format", choices=["txt", "pdf"], default="txt")
     documents.add_argument("--keywords", help="CSV file with a keyword column, in place of the built-in list")
     tables = command("clean-tables", _clean_tables, "raw_dir", "output_dir")
     tables.add_argument("--format", choices=ROW_READERS, default="csv")
@@ -161,6 +168,14 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--data-dir", help=_FOLDERS["data_dir"])
     watch.add_argument("--every", help='keep running at an interval such as "5 minutes"; else catch up and stop')
 
+    for reads_lists in (documents, watch):
+        reads_lists.add_argument("--format", choices=["txt", "pdf"], default="txt")
+        for name, pattern in DEFAULT_STYLE._asdict().items():
+            reads_lists.add_argument(f"--{name.replace('_', '-')}", default=pattern, help="default: %(default)s")
+    for reads_pdfs in (documents, everything, watch):
+        about = "module:function that turns a file's bytes into page texts; executors must be able to import it"
+        reads_pdfs.add_argument("--decoder", type=pkgutil.resolve_name, help=about)
+
     queries = named_queries()
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")

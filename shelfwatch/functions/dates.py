@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def parse_day(text: ColumnOrName) -> Column:
     )
 
 
+def day_in_formats(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """The day that the first fitting Spark datetime pattern, such as ``d/M/yyyy``, reads; else null."""
+    return F.coalesce(*(F.try_to_date(text, pattern) for pattern in formats), F.lit(None).cast("date"))
+
+
 def is_valid_date(text: ColumnOrName) -> Column:
     """True for what the ``date`` column may hold: yyyy or a real yyyy-MM-dd. False for null."""
     return F.coalesce(column(text).rlike(DATE_SHAPES["year"]) | iso_day(text).isNotNull(), F.lit(False))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,15 +15,33 @@ SUB_BULLET = "sub_bullet"
 OTHER = "other"
 
 
-def line_type(raw: Column) -> Column:
+class ListStyle(NamedTuple):
+    """The markers and headings of a state's lists, as Java regular expressions.
+
+    ``bullet`` and ``sub_bullet`` are sought in a line with its indentation, and ``marker`` is then cut
+    from the trimmed line. What remains is a year heading if ``year_header`` is found in it, and may
+    head a series if ``series_word`` is.
+    """
+
+    bullet: str = patterns.BULLET
+    sub_bullet: str = patterns.SUB_BULLET
+    marker: str = patterns.MARKER
+    year_header: str = patterns.YEAR_HEADER
+    series_word: str = patterns.SERIES_WORD
+
+
+DEFAULT_STYLE = ListStyle()
+
+
+def line_type(raw: Column, style: ListStyle) -> Column:
     """``bullet``, ``sub_bullet`` or ``other``, from a line that still has its indentation."""
-    return F.when(raw.rlike(patterns.BULLET), BULLET).when(raw.rlike(patterns.SUB_BULLET), SUB_BULLET).otherwise(OTHER)
+    return F.when(raw.rlike(style.bullet), BULLET).when(raw.rlike(style.sub_bullet), SUB_BULLET).otherwise(OTHER)
 
 
-def is_boundary(kind: Column, text: Column, previous_text: Column) -> Column:
+def is_boundary(kind: Column, text: Column, previous_text: Column, style: ListStyle) -> Column:
     """True for a line, given its type and trimmed text, that cannot continue an item.
 
     That is a line with a marker, a blank line or a year. A year after a comma only finishes a date.
     """
-    is_heading = text.rlike(patterns.YEAR_HEADER) & ~or_empty(previous_text).endswith(",")
+    is_heading = text.rlike(style.year_header) & ~or_empty(previous_text).endswith(",")
     return (kind != OTHER) | (text == "") | is_heading

@@ -9,9 +9,9 @@ from shelfwatch.functions import patterns
 from shelfwatch.functions.text import WHITE_SPACE, ColumnOrName, column, remove
 
 
-def strip_marker(text: ColumnOrName) -> Column:
+def strip_marker(text: ColumnOrName, marker: str) -> Column:
     """Remove one leading list marker and the white space after it."""
-    return remove(text, patterns.MARKER)
+    return remove(text, marker)
 
 
 def strip_date_suffix(text: ColumnOrName) -> Column:

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import utc_day
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
-from shelfwatch.operators.keywords import Keywords, inline_if_short
+from shelfwatch.operators.keywords import Keywords, prepare_keywords
 from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.operators.skew import lookup_join
+from shelfwatch.operators.versions import newest_row
 from shelfwatch.schemas import RECORD_SCHEMA, UNKNOWN
 from shelfwatch.scratch import materialize
 from shelfwatch.sources.folders import Folder, publish_table
-from shelfwatch.sources.stored_table import AppendTable
+from shelfwatch.sources.stored_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-_LEDGER_SCHEMA = "batch string, n_docs bigint, n_pages bigint, n_entries bigint, n_written bigint"
+_LEDGER_SCHEMA = (
+    "batch string, n_docs bigint, n_pages bigint, n_entries bigint, n_written bigint, checksum bigint, revision int"
+)
 _RECORDS_SCHEMA = f"doc_id bigint, line_no bigint, state string, {RECORD_SCHEMA}, batch string"
 
 
@@ -31,6 +36,12 @@ def _batch_documents(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
     return documents.join(logged, "doc_id", "left").fillna(UNKNOWN, ["state", "batch"])
 
 
+def _batch_inputs(documents: DataFrame) -> DataFrame:
+    """Each batch's size, and a ``checksum`` that changes when a document joins, leaves, grows or changes state."""
+    checksum = F.bit_xor(F.xxhash64("doc_id", "n_pages", "state")).alias("checksum")
+    return documents.groupBy("batch").agg(F.count("*").alias("n_docs"), F.sum("n_pages").alias("n_pages"), checksum)
+
+
 def _batch_names(documents: DataFrame) -> list[str]:
     """One name per calendar month, however many documents there are."""
     return sorted(row.batch for row in documents.select("batch").distinct().collect())
@@ -40,16 +51,20 @@ class Backlog:
     """Cleaned records in ``records/batch=<month>``, and a ``ledger`` of the finished batches.
 
     A batch enters the ledger only after its records are in place. One that was cut short is thus
-    done again by the next run, which replaces whatever it had written.
+    done again by the next run, which replaces whatever it had written. So is one that has gained
+    documents or pages since. A batch of which the input no longer has any page is left as it is.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._records = Folder(spark, f"{path}/records")
-        self._ledger = AppendTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
+        keep_newest = partial(newest_row, keys=["batch"], version=["revision"])
+        self._ledger = KeyedTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, ["batch"], keep_newest)
 
     def _unfinished(self, pages: DataFrame, deliveries: DataFrame) -> DataFrame:
-        return _batch_documents(pages, deliveries).join(self.ledger(), "batch", "left_anti")
+        documents = materialize(_batch_documents(pages, deliveries))
+        inputs = _batch_inputs(documents)
+        return lookup_join(documents, inputs.join(self._ledger.read(), inputs.columns, "left_anti"), ["batch"], "semi")
 
     def pending(self, pages: DataFrame, deliveries: DataFrame) -> list[str]:
         """The batches that have documents and are not finished, oldest first."""
@@ -68,7 +83,7 @@ class Backlog:
         A step is the most that a stop can undo; small months are best taken several to a step.
         ``max_steps`` ends the run early, as for a nightly time slot.
         """
-        keywords = inline_if_short(keywords)
+        keywords = prepare_keywords(self._spark, keywords)
         documents = materialize(self._unfinished(pages, deliveries))
         pending = _batch_names(documents)
         steps = [pending[i : i + batches_per_step] for i in range(0, len(pending), batches_per_step)][:max_steps]
@@ -82,23 +97,26 @@ class Backlog:
                 pages = publish_table(by_batch, f"{self._records.path}/{staging}", "pages", ["batch"])
             for batches in steps:
                 in_step = F.col("batch").isin(batches)
-                self._clean(pages.where(in_step), documents.where(in_step), keywords)
+                self._clean(batches, pages.where(in_step), documents.where(in_step), keywords)
                 log.info("Finished batches %s", ", ".join(batches))
         return due
 
-    def _clean(self, pages: DataFrame, documents: DataFrame, keywords: Keywords) -> None:
+    def _clean(self, batches: Sequence[str], pages: DataFrame, documents: DataFrame, keywords: Keywords) -> None:
         entries = materialize(outline_candidates(pages, keywords, documents.select("doc_id", "state", "batch")))
         with self._records.publishing() as staging:
             records = entries.where("written").drop("written").hint("rebalance", "batch")
             records.write.mode("append").partitionBy("batch").parquet(f"{self._records.path}/{staging}")
+            # A batch that is left without records still has to replace those that it had.
+            for batch in batches:
+                self._records.create(f"{staging}/batch={batch}")
 
-        read = documents.groupBy("batch").agg(F.count("*").alias("n_docs"), F.sum("n_pages").alias("n_pages"))
         made = entries.groupBy("batch").agg(F.count("*").alias("n_entries"), F.count_if("written").alias("n_written"))
-        self._ledger.add(read.join(made, "batch", "left").fillna(0))
+        finished = _batch_inputs(documents).join(made, "batch", "left").fillna(0)
+        self._ledger.add(finished.withColumn("revision", F.lit(self._ledger.version())))
 
     def ledger(self) -> DataFrame:
         """One row per finished batch, with its counts."""
-        return self._ledger.read()
+        return self._ledger.read().drop("checksum", "revision")
 
     def records(self) -> DataFrame:
         """The records of the finished batches."""

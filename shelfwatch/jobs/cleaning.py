@@ -15,8 +15,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS, PERIODICAL
-from shelfwatch.operators.keywords import Keywords, inline_if_short
+from shelfwatch.operators.keywords import Keywords, prepare_keywords
 from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.operators.records import union_records
 from shelfwatch.operators.tabular import clean_review_rows, clean_table_rows
@@ -44,9 +45,17 @@ class CleaningRun:
     report: DataFrame | None = None
 
 
-def _state_candidates(pages: DataFrame, documents: DataFrame, keywords: Keywords) -> DataFrame:
+def publish_quarantine(scanned: DataFrame, raw_dir: str, output_dir: str) -> DataFrame:
+    """Write the files and rows of a scan that have a problem, under the names that they were sent with."""
+    return publish_table(raw_files.under_delivered_names(quarantined(scanned), raw_dir), output_dir, QUARANTINE)
+
+
+def _state_candidates(
+    pages: DataFrame, documents: DataFrame, keywords: Keywords, style: ListStyle = DEFAULT_STYLE
+) -> DataFrame:
     """One record per entry with its document's ``state``, ``unknown`` if the document is not listed."""
-    return outline_candidates(pages, keywords, documents.select("doc_id", "state")).fillna({"state": UNKNOWN})
+    states = documents.select("doc_id", "state")
+    return outline_candidates(pages, keywords, states, style=style).fillna({"state": UNKNOWN})
 
 
 def clean_pages(
@@ -55,9 +64,10 @@ def clean_pages(
     output_dir: str,
     keywords: Keywords = DEFAULT_KEYWORDS,
     single_file: bool = False,
+    style: ListStyle = DEFAULT_STYLE,
 ) -> CleaningRun:
     """Clean the extracted pages of bulleted lists; ``deliveries`` gives each document's state."""
-    records = materialize(_state_candidates(pages, deliveries, keywords))
+    records = materialize(_state_candidates(pages, deliveries, keywords, style))
     n_written = write_records_csv(records.where("written"), output_dir, ["doc_id", "line_no"], single_file)
     return CleaningRun(records, n_written)
 
@@ -86,12 +96,13 @@ def clean_documents(
     ending: str = "txt",
     decoder: PageDecoder | None = None,
     single_file: bool = False,
+    style: ListStyle = DEFAULT_STYLE,
 ) -> CleaningRun:
     """Clean a raw folder's bulleted lists, as text files or PDFs, and report on every file."""
     scanned = materialize_scan(scan_documents(spark, raw_dir, ending, decoder, LINES_PER_PIECE))
     files = _one_row_per_file(scanned)
-    run = clean_pages(readable(scanned), files, output_dir, keywords, single_file)
-    quarantine = publish_table(quarantined(scanned), output_dir, QUARANTINE)
+    run = clean_pages(readable(scanned), files, output_dir, keywords, single_file, style)
+    quarantine = publish_quarantine(scanned, raw_dir, output_dir)
     return CleaningRun(run.records, run.n_written, quarantine, _file_report(files, run.records))
 
 
@@ -108,7 +119,7 @@ def clean_table_files(
     rows = materialize_scan(scan_tabular(spark, raw_dir, ending))
     records = materialize(clean_table_rows(readable(rows), mappings))
     n_written = write_records_csv(records, output_dir, ["doc_id", "row_no"], single_file)
-    return CleaningRun(records, n_written, publish_table(quarantined(rows), output_dir, QUARANTINE))
+    return CleaningRun(records, n_written, publish_quarantine(rows, raw_dir, output_dir))
 
 
 def _from_origin(origin: str, records: DataFrame) -> DataFrame:
@@ -156,7 +167,7 @@ def clean_all_sources(
     pages, rows, deliveries, mappings, keywords = read_tables(
         spark, data_dir, "list_pages", "review_rows", "deliveries", "column_mappings", "periodical_keywords"
     )
-    files, keywords = raw_files.read_files(spark, raw_dir), inline_if_short(keywords)
+    files, keywords = raw_files.read_files(spark, raw_dir), prepare_keywords(spark, keywords)
     page_readers = {"txt": partial(text_pages, max_lines=LINES_PER_PIECE)}
     if pdf_decoder:
         page_readers["pdf"] = partial(decoded_pages, decoder=pdf_decoder)
@@ -184,4 +195,4 @@ def clean_all_sources(
     report = candidates.groupBy("state", "origin").agg(
         F.count("*").alias("n_candidates"), F.count("date").alias("n_dated"), F.count_if("written").alias("n_written")
     )
-    return CleaningRun(combined, n_written, publish_table(faults, output_dir, QUARANTINE), report)
+    return CleaningRun(combined, n_written, publish_quarantine(faults, raw_dir, output_dir), report)

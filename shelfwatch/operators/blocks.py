@@ -1,29 +1,31 @@
 """Working through documents in order without ever holding a whole one.
 
-One document can be a large share of all pages. So the unit of work is a *block*: a fixed range of
-a document's page numbers. Page text is shuffled once, into blocks, and every later window and
-grouping stays inside one. What must pass between blocks (line counts, whether an item wraps over
-the edge, the current headings) is settled on one small row per block. Page numbers have 32 bits,
-so even the longest document has only a few million of those.
+One document can be a large share of all pages. So the unit of work is a *block*: neighbouring pages
+of one document, up to a number of bytes. Every window over lines stays inside one block, and no row
+holds more than a page. Where each page goes is settled beforehand on one small row per page, first
+within *runs* of page numbers and then between a document's runs. Page numbers have 32 bits, so even
+the longest document has only a few million runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import cache
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import patterns
-from shelfwatch.functions.lines import OTHER, is_boundary, line_type
-from shelfwatch.functions.text import or_empty, trim
+from shelfwatch.functions.lines import DEFAULT_STYLE, OTHER, ListStyle, line_type
+from shelfwatch.functions.text import is_filled, or_empty
+from shelfwatch.operators.barrier import with_computed_columns
 
+# A block ends with its run of this many page numbers, or after the page that takes it past this size.
 PAGES_PER_BLOCK = 1024
+BLOCK_BYTES = 256 << 10
 
 # ``is_split`` is true in a document of several blocks. As part of the key, a filter on it reaches
 # below every window and grouping.
 BLOCK = ("doc_id", "block", "is_split")
+_RUN = ("doc_id", "run")
 
 
 def in_block() -> WindowSpec:
@@ -36,43 +38,20 @@ def in_block_so_far() -> WindowSpec:
     return in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _over_blocks() -> WindowSpec:
-    return Window.partitionBy("doc_id").orderBy("block")
+def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _earlier_blocks() -> WindowSpec:
-    return _over_blocks().rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _join_by_block(rows: DataFrame, per_block: DataFrame, how: str = "left") -> DataFrame:
+def _join_in_place(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only the small side moves, and the large one is not sorted again."""
-    return rows.join(per_block.hint("shuffle_hash"), ["doc_id", "block"], how)
-
-
-def _block_no(pages_per_block: int) -> Column:
-    # Were the key nullable, Spark would filter it for one reader of the shuffle only, and so shuffle twice.
-    return F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)).alias("block")
-
+    return rows.join(summaries.hint("shuffle_hash"), list(keys), "left")
 
-def _gather_pages(pages: DataFrame, pages_per_block: int) -> DataFrame:
-    """One row per block, with its ``pages`` in order. Copies of a page vanish before the shuffle."""
-    text = or_empty("text")
-    blank_lines_on_top = F.regexp_count(F.regexp_extract(text, r"(?U)\A\s*", 0), F.lit("\n"))
-    page = F.struct("page_no", text.alias("text"), blank_lines_on_top.alias("top"))
-    return pages.groupBy("doc_id", _block_no(pages_per_block)).agg(F.sort_array(F.collect_set(page)).alias("pages"))
 
-
-@cache
-def _lines_of_pages() -> Column:
-    def lines_of(page: Column) -> Column:
-        return F.transform(
-            F.split(page["text"], "\n"),
-            lambda raw, index: F.struct(
-                page["page_no"].alias("page_no"), raw.alias("raw"), F.when(index == page["top"], index).alias("top")
-            ),
-        )
-
-    return F.flatten(F.transform("pages", lines_of))
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    """One row per page. Copies of a page vanish before the shuffle."""
+    # Left to itself, Spark would drop null keys for some readers of the shuffle only, and so shuffle twice.
+    keyed = pages.where("doc_id is not null and page_no is not null")
+    return keyed.groupBy("doc_id", "page_no").agg(or_empty(F.max("text")).alias("text"))
 
 
 def _first_match(values: Column, test: Callable[[Column], Column]) -> Column:
@@ -82,83 +61,96 @@ def _first_match(values: Column, test: Callable[[Column], Column]) -> Column:
     )
 
 
-def _edges(blocks: DataFrame) -> DataFrame:
-    """Describe how each block starts and ends, looking only at the lines near its two edges.
+def _measure(pages: DataFrame, style: ListStyle) -> DataFrame:
+    """Each page's size and edges. A *break* is a blank line or one with a marker, which continues no item.
 
-    ``n_lead`` counts the lines before the first boundary, which an item left open by an earlier block
-    would absorb. A year on the very first line counts among them until ``_seams`` sees what precedes it.
+    ``n_lead`` counts the lines before the first break. ``ends_in_item`` tells whether the last break
+    starts an item, and is null on a page without any.
     """
 
-    def raw(index: Column | int) -> Column:
-        return F.get("lines", index)
+    def has_marker(index: Column) -> Column:
+        return line_type(F.get("lines", index), style) != OTHER
 
-    def is_boundary_at(index: Column) -> Column:
-        return is_boundary(line_type(raw(index)), trim(raw(index)), F.coalesce(trim(raw(index - 1)), F.lit(",")))
+    def is_break(index: Column) -> Column:
+        return has_marker(index) | ~is_filled(F.get("lines", index))
 
     n_lines = F.size("lines")
-    bounded = blocks.withColumn("lines", F.split(F.array_join("pages.text", "\n"), "\n")).select(
-        "*",
-        _first_match(F.sequence(F.lit(0), n_lines - 1), is_boundary_at).alias("first_boundary"),
-        _first_match(F.sequence(n_lines - 1, F.lit(0)), is_boundary_at).alias("last_boundary"),
-    )
-    return bounded.select(
+    split = pages.withColumn("lines", F.split("text", "\n"))
+    return split.withColumn("last_break", _first_match(F.sequence(n_lines - 1, F.lit(0)), is_break)).select(
         "doc_id",
-        "block",
-        "last_boundary",
+        "page_no",
+        F.octet_length("text").alias("n_bytes"),
         n_lines.alias("n_lines"),
-        F.coalesce("first_boundary", n_lines).alias("n_lead"),
-        trim(raw(0)).rlike(patterns.YEAR_HEADER).alias("starts_with_year"),
-        trim(raw(n_lines - 1)).endswith(",").alias("ends_with_comma"),
-        (line_type(raw(F.col("last_boundary"))) != OTHER).alias("ends_in_item"),
+        F.coalesce(_first_match(F.sequence(F.lit(0), n_lines - 1), is_break), n_lines).alias("n_lead"),
+        F.when(F.isnotnull("last_break"), has_marker(F.col("last_break"))).alias("ends_in_item"),
     )
 
 
-def _seams(edges: DataFrame) -> DataFrame:
-    """Settle, for each block, where its numbering starts and which lines change hands.
+def _cut_into_blocks(measured: DataFrame, pages_per_block: int) -> DataFrame:
+    """Give each page its ``run`` and its ``block``. Blocks are numbered in order, with gaps."""
+    in_runs = measured.withColumn("run", F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)))
+    bytes_before = F.zeroifnull(F.sum("n_bytes").over(_earlier(_RUN, "page_no")))
+    most_blocks_per_run = pages_per_block * 2**31 // BLOCK_BYTES
+    return in_runs.withColumn("block", F.col("run") * most_blocks_per_run + F.floor(bytes_before / BLOCK_BYTES))
 
-    A block gives its first ``n_given`` lines to the earlier block, their ``owner``, whose last item they finish.
-    """
-    blocks, earlier = _over_blocks(), _earlier_blocks()
-    placed = edges.select(
-        "*",
-        F.coalesce(F.lag("block").over(blocks), F.lead("block").over(blocks)).isNotNull().alias("is_split"),
-        F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before"),
-        (F.col("starts_with_year") & ~F.lag("ends_with_comma", 1, False).over(blocks)).alias("starts_section"),
-    )
-    # A block without any boundary yields null here, and so passes on what it found.
-    left_open = F.when(
-        F.isnotnull("last_boundary") | F.col("starts_section"),
-        F.struct(F.when(F.col("ends_in_item"), F.col("block")).alias("block")),
+
+def _place_pages(cut: DataFrame, documents: DataFrame | None) -> DataFrame:
+    """Each page's ``lines_before`` it in the document, and the ``owner``: the block of the item still open there."""
+    # A page without a break yields null here, and so passes on what it found.
+    left_open = F.when(F.isnotnull("ends_in_item"), F.array(F.when(F.col("ends_in_item"), F.col("block"))))
+    cut = cut.withColumn("left_open", left_open)
+    runs = cut.groupBy(*_RUN).agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.max_by("left_open", F.when(F.isnotnull("left_open"), F.col("page_no"))).alias("left_open"),
+        (F.max("block") - F.min("block") + 1).alias("n_blocks"),
     )
-    owner = F.when(~F.col("starts_section"), F.last(left_open, ignorenulls=True).over(earlier)["block"])
-    n_given = F.when(F.isnotnull("owner"), F.col("n_lead")).otherwise(0)
-    return placed.withColumn("owner", owner).select(*BLOCK, "owner", "lines_before", n_given.alias("n_given"))
-
-
-def _stitch(blocks: DataFrame) -> DataFrame:
-    """Number the blocks of each document, and move wrapped lines to the block where their item starts."""
-    n_given = F.col("n_given")
-    placed = _join_by_block(blocks, _seams(_edges(blocks)), "inner").withColumn("lines", _lines_of_pages())
-    gifts = F.sort_array(F.collect_list(F.struct("lines_before", F.slice("lines", 1, n_given).alias("lines"))))
-    received = placed.where(n_given > 0).groupBy("doc_id", "owner").agg(F.flatten(gifts["lines"]))
-    lines = F.concat(F.slice("lines", n_given + 1, F.size("lines")), F.coalesce("received", F.array()))
-    return _join_by_block(placed, received.toDF("doc_id", "block", "received")).select(
-        *BLOCK, (F.col("lines_before") + n_given).alias("lines_before"), lines.alias("lines")
+
+    def state_after(earlier: WindowSpec) -> Column:
+        n_lines, still_open = F.zeroifnull(F.sum("n_lines").over(earlier)), F.last("left_open", True).over(earlier)
+        return F.struct(n_lines.alias("n_lines"), still_open.alias("left_open"))
+
+    is_split = F.sum("n_blocks").over(Window.partitionBy("doc_id")) > 1
+    starts = runs.select(*_RUN, state_after(_earlier(["doc_id"], "run")).alias("outer"), is_split.alias("is_split"))
+    if documents is None:
+        starts = starts.withColumn("document", F.lit(None))
+    else:
+        starts = starts.join(documents.select("doc_id", F.struct("*").alias("document")), "doc_id", "left")
+    placed = _join_in_place(cut.withColumn("inner", state_after(_earlier(_RUN, "page_no"))), starts, _RUN)
+    return placed.select(
+        *(*BLOCK, "document", "page_no", "n_lines", "n_lead"),
+        (F.col("outer.n_lines") + F.col("inner.n_lines")).alias("lines_before"),
+        F.coalesce("inner.left_open", "outer.left_open")[0].alias("owner"),
     )
 
 
-def blocks_of_lines(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
-    """One row per ``BLOCK`` with its ``lines`` and the document's ``lines_before`` it. No list item spans two.
+def blocks_of_lines(
+    pages: DataFrame,
+    pages_per_block: int = PAGES_PER_BLOCK,
+    style: ListStyle = DEFAULT_STYLE,
+    documents: DataFrame | None = None,
+) -> DataFrame:
+    """The pages, partitioned into the ``BLOCK``s of their documents. No list item spans two blocks.
 
-    A line has its ``page_no``, its ``raw`` text and, if it is its page's first non-blank one, its
-    index there as ``top``. The page numbers are looked at right away: if all fall into the first
-    block, the plan can do without seams.
+    A row stands for ``n_taken`` lines of its page's ``text``, after ``n_skipped`` others. That is the whole
+    page, unless its first lines finish an item of an earlier block and go there in a row of their own.
+    ``document`` is the page's row of ``documents``, which has at most one per ``doc_id``.
     """
-    blocks = _gather_pages(pages, pages_per_block)
-    if pages.where(~F.col("page_no").between(0, pages_per_block - 1)).isEmpty():
-        whole = blocks.withColumn("lines", _lines_of_pages())
-        return whole.selectExpr("doc_id", "block", "false as is_split", "0L as lines_before", "lines")
-    return _stitch(blocks)
+
+    def share(block: str, n_skipped: Column, n_taken: Column) -> Column:
+        return F.struct(F.zeroifnull(block).alias("block"), n_skipped.alias("n_skipped"), n_taken.alias("n_taken"))
+
+    texts = _distinct_pages(pages)
+    places = _place_pages(_cut_into_blocks(_measure(texts, style), pages_per_block), documents)
+    n_given = F.when(F.col("owner") != F.col("block"), F.col("n_lead")).otherwise(0)
+    shares = F.array(share("owner", F.lit(0), n_given), share("block", n_given, F.col("n_lines") - n_given))
+    moved = (
+        _join_in_place(texts, places, ["doc_id", "page_no"])
+        .select("doc_id", "is_split", "document", "page_no", "lines_before", "text", F.inline(shares))
+        .where("n_taken > 0")
+        .repartition("doc_id", "block")
+    )
+    # A filter on ``is_split`` has to stop here, so that it shares the shuffle with the other readers.
+    return with_computed_columns(moved, {"is_split": F.col("is_split")})
 
 
 def carry_down(items: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -168,23 +160,12 @@ def carry_down(items: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """
     items = items.withColumns(dict(values))
     last_in_block = (F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in values)
-    last_before = (F.last(name, ignorenulls=True).over(_earlier_blocks()).alias(name) for name in values)
+    last_before = (F.last(name, ignorenulls=True).over(_earlier(["doc_id"], "block")).alias(name) for name in values)
     summaries = items.where("is_split").groupBy(*BLOCK).agg(*last_in_block)
     inherited = summaries.select("doc_id", "block", F.struct(*last_before).alias("inherited"))
     filled = items.withColumns({name: F.last(name, ignorenulls=True).over(in_block_so_far()) for name in values})
     return (
-        _join_by_block(filled, inherited)
+        _join_in_place(filled, inherited, ["doc_id", "block"])
         .withColumns({name: F.coalesce(name, F.col("inherited")[name]) for name in values})
         .drop("inherited")
     )
-
-
-def join_documents(
-    items: DataFrame, pages: DataFrame, documents: DataFrame, pages_per_block: int = PAGES_PER_BLOCK
-) -> DataFrame:
-    """Add the columns of ``documents``, which has at most one row per ``doc_id``, to the items of ``pages``.
-
-    A document's row is sent to each of its blocks, so the items stay where they are.
-    """
-    blocks = pages.select("doc_id", _block_no(pages_per_block)).distinct()
-    return _join_by_block(items, blocks.join(documents, "doc_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import titles
 from shelfwatch.functions.authors import author_by_rule, clean_author, first_fitting_rule, is_outright_credit
+from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import BOOK, DEFAULT_KEYWORDS, PERIODICAL, issue_signals
 from shelfwatch.functions.text import has_any, or_empty, trim
 from shelfwatch.operators.barrier import with_computed_columns
@@ -68,22 +69,30 @@ def extract_titles(
     return with_computed_columns(cut, {"title": titles.strip_final_quotes(title)}).drop("lowered")
 
 
-def prepare_entries(df: DataFrame, col: str = "text") -> DataFrame:
+def prepare_entries(df: DataFrame, col: str = "text", style: ListStyle = DEFAULT_STYLE) -> DataFrame:
     """Add ``clean``, the text that authors and titles are taken from: trimmed, unmarked, never null."""
-    return df.withColumn("clean", titles.strip_marker(trim(or_empty(col))))
+    return df.withColumn("clean", titles.strip_marker(trim(or_empty(col)), style.marker))
 
 
-def parse_entries(df: DataFrame, col: str = "text", keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+def parse_entries(
+    df: DataFrame,
+    col: str = "text",
+    keywords: Keywords = DEFAULT_KEYWORDS,
+    keep_date_col: str | None = None,
+    style: ListStyle = DEFAULT_STYLE,
+) -> DataFrame:
     """Add ``clean``, ``title``, ``author``, ``author_rule`` and ``publication_type``.
 
-    A periodical's date tells its issues apart and stays in the title. A book's is cut.
+    A periodical's date tells its issues apart and stays in the title. A book's is cut. Where the boolean
+    ``keep_date_col`` is not null, it decides instead.
     """
+    wanted = [keep_date_col] if keep_date_col else []
     parsed = (
         classify_publications(df, col, keywords)
-        .withColumn("keep_date", F.col("publication_type") == PERIODICAL)
-        .transform(prepare_entries, col)
+        .withColumn("date_stays", F.coalesce(*wanted, F.col("publication_type") == PERIODICAL))
+        .transform(prepare_entries, col, style)
         .transform(extract_authors)
-        .transform(extract_titles, keep_date_col="keep_date")
+        .transform(extract_titles, keep_date_col="date_stays")
     )
     added = ("clean", "title", "author", "author_rule", "publication_type")
     return parsed.select(*(name for name in df.columns if name not in added), *added)

@@ -7,32 +7,32 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
 from shelfwatch.functions.authors import author_by_rule, first_fitting_rule
-from shelfwatch.functions.lines import BULLET, OTHER, SUB_BULLET
+from shelfwatch.functions.lines import BULLET, DEFAULT_STYLE, OTHER, SUB_BULLET, ListStyle
 from shelfwatch.functions.text import ColumnOrName, or_null, remove, trim
 from shelfwatch.functions.titles import strip_marker
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.blocks import carry_down
 
 
-def strip_markers(df: DataFrame, col: str = "text") -> DataFrame:
+def strip_markers(df: DataFrame, col: str = "text", style: ListStyle = DEFAULT_STYLE) -> DataFrame:
     """Add ``clean``: the text without one leading list marker."""
-    return df.withColumn("clean", strip_marker(col))
+    return df.withColumn("clean", strip_marker(col, style.marker))
 
 
-def tag_year_headers(df: DataFrame, col: str = "clean") -> DataFrame:
-    """Add ``is_year_header``: the whole text is a year from 2000 to 2099."""
-    return df.withColumn("is_year_header", F.col(col).rlike(patterns.YEAR_HEADER))
+def tag_year_headers(df: DataFrame, col: str = "clean", style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+    """Add ``is_year_header``: by default, the whole text is a year from 2000 to 2099."""
+    return df.withColumn("is_year_header", F.col(col).rlike(style.year_header))
 
 
-def tag_series_headers(items: DataFrame) -> DataFrame:
+def tag_series_headers(items: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
     """Add ``is_series_header``: a bullet with the word "series" and no publication date of its own."""
     clean = F.col("clean")
-    is_header = (F.col("line_type") == BULLET) & clean.rlike(patterns.SERIES_WORD) & ~clean.rlike(patterns.FULL_DATE)
+    is_header = (F.col("line_type") == BULLET) & clean.rlike(style.series_word) & ~clean.rlike(patterns.FULL_DATE)
     return items.withColumn("is_series_header", is_header)
 
 
 def _year_context() -> dict[str, Column]:
-    return {"ban_year": F.when(F.col("is_year_header"), F.col("clean"))}
+    return {"ban_year": F.when(F.col("is_year_header"), F.regexp_substr("clean", F.lit("[0-9]{4}")))}
 
 
 def _series_context() -> dict[str, Column]:
@@ -71,7 +71,7 @@ def series_title(heading: ColumnOrName) -> Column:
     return or_null(trim(remove(heading, patterns.SERIES_CREDIT)))
 
 
-def parse_series_headers(items: DataFrame, col: str = "series_text") -> DataFrame:
+def parse_series_headers(items: DataFrame, col: str = "series_text", style: ListStyle = DEFAULT_STYLE) -> DataFrame:
     """Add the ``series_title`` and ``series_author`` that a series heading gives; null where it gives none.
 
     A heading that credits no author in any of the usual ways is read as "Title: Author".
@@ -79,7 +79,7 @@ def parse_series_headers(items: DataFrame, col: str = "series_text") -> DataFram
     after_colon = trim(F.regexp_extract(col, patterns.AFTER_COLON, 1))
     author = F.coalesce(author_by_rule("heading", "heading_rule"), after_colon)
     return (
-        items.withColumn("heading", strip_marker(col))
+        items.withColumn("heading", strip_marker(col, style.marker))
         .withColumn("lowered", F.lower("heading"))
         .transform(with_computed_columns, {"heading_rule": first_fitting_rule("heading", "lowered")})
         .withColumns({"series_title": series_title(col), "series_author": or_null(author)})
@@ -87,12 +87,12 @@ def parse_series_headers(items: DataFrame, col: str = "series_text") -> DataFram
     )
 
 
-def is_entry() -> Column:
+def is_entry(style: ListStyle = DEFAULT_STYLE) -> Column:
     """True for list items other than headings, and for loose text that still starts with a marker."""
-    is_listed = (F.col("line_type") != OTHER) | F.col("clean").rlike(patterns.MARKER)
+    is_listed = (F.col("line_type") != OTHER) | F.col("clean").rlike(style.marker)
     return is_listed & ~F.col("is_year_header") & ~F.col("is_series_header")
 
 
-def select_entries(items: DataFrame) -> DataFrame:
+def select_entries(items: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
     """Keep the items that name a publication. Call this after the headings are filled in."""
-    return items.where(is_entry())
+    return items.where(is_entry(style))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import fingerprint, or_empty
@@ -26,12 +27,8 @@ _KEYWORDS_PER_STEP = 40
 _ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
 
 
-def inline_if_short(keywords: Keywords, limit: int = MAX_INLINE_KEYWORDS) -> Keywords:
-    """Turn a keyword table of at most ``limit`` rows into a list. Anything else is returned as it is."""
-    if not isinstance(keywords, DataFrame):
-        return keywords
-    rows = keywords.select("keyword").take(limit + 1)
-    return [row.keyword for row in rows] if len(rows) <= limit else keywords
+class _Inlined(tuple):
+    """Keywords that Spark has already lower-cased, distinct and in order."""
 
 
 def distinct_keywords(keywords: DataFrame) -> DataFrame:
@@ -39,8 +36,19 @@ def distinct_keywords(keywords: DataFrame) -> DataFrame:
     return keywords.where(F.col("keyword") != "").select(F.lower("keyword").alias("keyword")).distinct()
 
 
-def _lowered(keywords: Sequence[str]) -> list[str]:
-    return sorted({keyword.lower() for keyword in keywords if keyword})
+def prepare_keywords(spark: SparkSession, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS) -> Keywords:
+    """The ``distinct_keywords``: as a sequence if there are at most ``max_inline``, else as a table.
+
+    Spark lower-cases them either way, as it does the texts. Python knows other letters than Spark.
+    """
+    if isinstance(keywords, _Inlined):
+        return keywords
+    if not isinstance(keywords, DataFrame):
+        listed = F.from_json(F.lit(json.dumps(list(keywords))), "array<string>")
+        keywords = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("keyword"))
+    distinct = distinct_keywords(keywords)
+    rows = distinct.take(max_inline + 1)
+    return _Inlined(sorted(row.keyword for row in rows)) if len(rows) <= max_inline else distinct
 
 
 def _literal(text: str) -> str:
@@ -53,7 +61,7 @@ def _any_keyword(keywords: Sequence[str]) -> Column:
 
     Keywords that share three characters sit behind one test for those.
     """
-    remaining, tests = _lowered(keywords), ["false"]
+    remaining, tests = keywords, ["false"]
     while remaining:
         fragments = (fragment for k in remaining for fragment in {k[i : i + 3] for i in range(max(len(k) - 2, 1))})
         ((shared, _),) = Counter(sorted(fragments)).most_common(1)
@@ -65,7 +73,7 @@ def _any_keyword(keywords: Sequence[str]) -> Column:
 
 def _match_list(df: DataFrame, keywords: Sequence[str]) -> DataFrame:
     found = with_computed_columns(df, {"keywords": F.array().cast("array<string>"), "matched": _any_keyword(keywords)})
-    for step in batched(map(_literal, _lowered(keywords)), _KEYWORDS_PER_STEP):
+    for step in batched(map(_literal, keywords), _KEYWORDS_PER_STEP):
         hits = ", ".join(f"if(contains(lowered, {keyword}), {keyword}, '')" for keyword in step)
         extended = F.expr(f"if(matched, concat(keywords, array_remove(array({hits}), '')), keywords)")
         found = with_computed_columns(found, {"keywords": extended})
@@ -79,7 +87,7 @@ def _match_table(df: DataFrame, keywords: DataFrame) -> DataFrame:
     texts = df.select("lowered").distinct().withColumn("text_id", fingerprint("lowered"))
     probes = texts.select("text_id", F.explode(F.array_distinct(substrings)).alias("anchor"))
     hits = (
-        lookup_join(probes, distinct_keywords(keywords).withColumn("anchor", anchor), ["anchor"], "inner")
+        lookup_join(probes, keywords.withColumn("anchor", anchor), ["anchor"], "inner")
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_set("keyword")).alias("candidates"))
         .join(texts, "text_id")
@@ -91,7 +99,7 @@ def _match_table(df: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def flag_keywords(df: DataFrame, keywords: Keywords) -> DataFrame:
     """Add only ``matched``, to a table that has the lower-cased, non-null text in ``lowered``."""
-    keywords = inline_if_short(keywords)
+    keywords = prepare_keywords(df.sparkSession, keywords)
     if isinstance(keywords, DataFrame):
         return _match_table(df, keywords).drop("keywords")
     return df.withColumn("matched", _any_keyword(keywords))
@@ -103,6 +111,6 @@ def match_keywords(df: DataFrame, col: str, keywords: Keywords, max_inline: int
     Keywords are literal and need no word boundary. Null text contains none.
     """
     lowered = with_computed_columns(df, {"lowered": F.lower(or_empty(col))})
-    keywords = inline_if_short(keywords, max_inline)
+    keywords = prepare_keywords(df.sparkSession, keywords, max_inline)
     match = _match_table if isinstance(keywords, DataFrame) else _match_list
     return match(lowered, keywords).drop("lowered")

@@ -7,38 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
 from shelfwatch.functions.text import squish
 from shelfwatch.operators import headings, lines
-from shelfwatch.operators.blocks import PAGES_PER_BLOCK, join_documents
+from shelfwatch.operators.blocks import PAGES_PER_BLOCK
 from shelfwatch.operators.entries import parse_entries
 from shelfwatch.operators.keywords import Keywords
 from shelfwatch.operators.records import drop_short_titles, has_usable_title
 
 
-def outline_items(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
+def outline_items(
+    pages: DataFrame,
+    pages_per_block: int = PAGES_PER_BLOCK,
+    style: ListStyle = DEFAULT_STYLE,
+    documents: DataFrame | None = None,
+) -> DataFrame:
     """Every item of every document with its headings tagged. Blank lines are still there."""
     return (
-        lines.pages_to_lines(pages, pages_per_block)
-        .transform(lines.classify_lines)
-        .transform(lines.group_continuations)
+        lines.pages_to_lines(pages, pages_per_block, style, documents)
+        .transform(lines.classify_lines, style)
+        .transform(lines.group_continuations, style)
         .transform(lines.merge_continuations)
-        .transform(headings.strip_markers)
-        .transform(headings.tag_year_headers)
-        .transform(headings.tag_series_headers)
+        .transform(headings.strip_markers, style=style)
+        .transform(headings.tag_year_headers, style=style)
+        .transform(headings.tag_series_headers, style)
     )
 
 
-def items_under_headings(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
+def under_headings(items: DataFrame) -> DataFrame:
     """The non-blank items, each with the year and the series under which it stands."""
-    return headings.fill_headings(lines.drop_blank_lines(outline_items(pages, pages_per_block)))
+    return headings.fill_headings(lines.drop_blank_lines(items))
 
 
-def outline_entries(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
+def outline_entries(
+    pages: DataFrame,
+    pages_per_block: int = PAGES_PER_BLOCK,
+    style: ListStyle = DEFAULT_STYLE,
+    documents: DataFrame | None = None,
+) -> DataFrame:
     """The items that name a publication, with their ``text`` unmarked but not yet parsed."""
-    entries = headings.select_entries(items_under_headings(pages, pages_per_block))
+    entries = headings.select_entries(under_headings(outline_items(pages, pages_per_block, style, documents)), style)
+    given = [] if documents is None else [f"document.{name}" for name in documents.drop("doc_id").columns]
     context = ("ban_year", "series_line", "series_text", headings.series_title("series_text").alias("series_title"))
-    return entries.select("doc_id", "block", "line_no", "line_type", F.col("clean").alias("text"), *context)
+    return entries.select("doc_id", *given, "block", "line_no", "line_type", F.col("clean").alias("text"), *context)
 
 
 def inherit_series(entries: DataFrame) -> DataFrame:
@@ -48,9 +60,12 @@ def inherit_series(entries: DataFrame) -> DataFrame:
     )
 
 
-def parse_outline_entries(entries: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+def parse_outline_entries(
+    entries: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, style: ListStyle = DEFAULT_STYLE
+) -> DataFrame:
     """Add each entry's ``title``, ``author`` and ``publication_type``, with its series taken into account."""
-    return inherit_series(parse_entries(headings.parse_series_headers(entries), "text", keywords))
+    with_series = headings.parse_series_headers(entries, style=style)
+    return inherit_series(parse_entries(with_series, "text", keywords, style=style))
 
 
 def project_records(entries: DataFrame, keep: Sequence[str] = ("doc_id", "line_no")) -> DataFrame:
@@ -70,12 +85,12 @@ def outline_candidates(
     keywords: Keywords = DEFAULT_KEYWORDS,
     documents: DataFrame | None = None,
     pages_per_block: int = PAGES_PER_BLOCK,
+    style: ListStyle = DEFAULT_STYLE,
 ) -> DataFrame:
     """Like ``clean_outline_lists``, but keeps entries whose title came out too short, with ``written`` false."""
-    entries, keep = outline_entries(pages, pages_per_block), ["doc_id"]
-    if documents is not None:
-        entries, keep = join_documents(entries, pages, documents, pages_per_block), documents.columns
-    records = project_records(parse_outline_entries(entries, keywords), [*keep, "line_no"])
+    entries = outline_entries(pages, pages_per_block, style, documents)
+    keep = ["doc_id"] if documents is None else documents.columns
+    records = project_records(parse_outline_entries(entries, keywords, style), [*keep, "line_no"])
     return records.withColumn("written", has_usable_title())
 
 
@@ -84,9 +99,10 @@ def clean_outline_lists(
     keywords: Keywords = DEFAULT_KEYWORDS,
     documents: DataFrame | None = None,
     pages_per_block: int = PAGES_PER_BLOCK,
+    style: ListStyle = DEFAULT_STYLE,
 ) -> DataFrame:
     """Turn ``(doc_id, page_no, text)`` into ``doc_id``, ``line_no`` and the five columns.
 
     ``documents`` may give further columns per ``doc_id``, such as the state, to add to its records.
     """
-    return drop_short_titles(outline_candidates(pages, keywords, documents, pages_per_block).drop("written"))
+    return drop_short_titles(outline_candidates(pages, keywords, documents, pages_per_block, style).drop("written"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import parse_day
+from shelfwatch.functions.dates import day_in_formats, parse_day
 from shelfwatch.functions.decisions import is_ban
 from shelfwatch.functions.text import ColumnOrName, or_null, squish, trim
 from shelfwatch.operators.barrier import with_computed_columns
@@ -29,18 +29,22 @@ REVIEW_LOG_COLUMNS = {
 }
 
 
-def conform_columns(df: DataFrame, mapping: Mapping[str, str], where: Column | None = None) -> DataFrame:
+def conform_columns(
+    df: DataFrame, mapping: Mapping[str, str], where: Column | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Filter a table and add the five columns, given a mapping from each to its source column.
 
     Values are squished; empty and unmapped ones are null. A real day in any known shape becomes
-    yyyy-MM-dd, and other dates pass through for ``validate_records`` to flag.
+    yyyy-MM-dd, and other dates pass through for ``validate_records`` to flag. ``date_formats`` are Spark
+    datetime patterns to try first, such as ``d/M/yyyy`` for a list that puts the day before the month.
     """
     if "title" not in mapping or not set(mapping) <= set(RECORD_COLUMNS):
         raise ValueError(f"A mapping needs 'title' and may only name {RECORD_COLUMNS}; got {sorted(mapping)}.")
     rows = df if where is None else df.where(where)
     values = {name: squish(mapping[name]) if name in mapping else F.lit("") for name in RECORD_COLUMNS}
     conformed = with_computed_columns(rows, values).withColumns({name: or_null(name) for name in RECORD_COLUMNS})
-    return conformed.withColumn("date", F.coalesce(parse_day("date").cast("string"), "date"))
+    day = F.coalesce(day_in_formats("date", date_formats), parse_day("date"))
+    return conformed.withColumn("date", F.coalesce(day.cast("string"), "date"))
 
 
 def _clean_bans(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

@@ -8,30 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.analysis import intake
+from shelfwatch.jobs.cleaning import publish_quarantine
 from shelfwatch.operators.records import union_records
 from shelfwatch.plans.inputs import raw_folder
 from shelfwatch.scratch import scratch_folder
 from shelfwatch.sources import documents, tabular
-from shelfwatch.sources.folders import publish_table
-from shelfwatch.sources.raw_files import materialize_scan, quarantined, readable
+from shelfwatch.sources.raw_files import materialize_scan, readable
 from shelfwatch.sources.tables import read_table, read_tables
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
 
 log = logging.getLogger(__name__)
 
 
-def _quarantine_faults(scanned: DataFrame) -> DataFrame:
+def _quarantine_faults(scanned: DataFrame, raw_dir: str) -> DataFrame:
     """Write the unreadable files to a quarantine table, and return the rest."""
     scanned, output_dir = materialize_scan(scanned), scratch_folder(scanned.sparkSession, "scan")
-    publish_table(quarantined(scanned), output_dir, "quarantine")
+    publish_quarantine(scanned, raw_dir, output_dir)
     log.info("Unreadable files are listed in %s/quarantine", output_dir)
     return readable(scanned)
 
 
 def scan_text_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of the text documents, with their indentation."""
-    scanned = documents.scan_documents(spark, raw_folder(spark, data_dir, "txt"))
-    return _quarantine_faults(scanned).select("doc_id", "page_no", "state", "text")
+    raw_dir = raw_folder(spark, data_dir, "txt")
+    scanned = documents.scan_documents(spark, raw_dir)
+    return _quarantine_faults(scanned, raw_dir).select("doc_id", "page_no", "state", "text")
 
 
 SCAN_TEXT_DOCUMENTS_SQL = r"""
@@ -44,8 +45,9 @@ FROM (
 
 def scan_pdf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of the PDFs that the decoder can read."""
-    scanned = documents.scan_documents(spark, raw_folder(spark, data_dir, "pdf"), "pdf", plain_pdf_pages)
-    return _quarantine_faults(scanned).select("doc_id", "page_no", "state", "text")
+    raw_dir = raw_folder(spark, data_dir, "pdf")
+    scanned = documents.scan_documents(spark, raw_dir, "pdf", plain_pdf_pages)
+    return _quarantine_faults(scanned, raw_dir).select("doc_id", "page_no", "state", "text")
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def scan_tabular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the CSV, XML and workbook lists under its own header, before any mapping."""
     raw_dir = raw_folder(spark, data_dir, *tabular.ROW_READERS)
     rows = union_records(*(tabular.scan_tabular(spark, raw_dir, ending) for ending in tabular.ROW_READERS))
-    cells = _quarantine_faults(rows).select("*", F.posexplode("headers").alias("index", "header"))
+    cells = _quarantine_faults(rows, raw_dir).select("*", F.posexplode("headers").alias("index", "header"))
     place = ("doc_id", "state", "format", "row_no", (F.col("index") + 1).alias("column_no"))
     return cells.select(*place, "header", F.get("cells", F.col("index")).alias("cell"))
 

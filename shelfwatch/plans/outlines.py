@@ -101,12 +101,11 @@ GROUP_CONTINUATIONS_SQL = f"WITH {OUTLINE_STEPS} SELECT doc_id, line_no, line_ty
 
 
 def drop_blank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that hold more than white space."""
-    classified = lines.classify_lines(lines.pages_to_lines(_pages(spark, data_dir)))
-    return lines.drop_blank_lines(classified).select("doc_id", "line_no", "line_type", "text")
+    """The lines that hold more than white space, each in the item that it had while blank lines still ended items."""
+    return lines.drop_blank_lines(group_continuations(spark, data_dir))
 
 
-DROP_BLANK_LINES_SQL = f"WITH {OUTLINE_STEPS} SELECT doc_id, line_no, line_type, text FROM lines WHERE text <> ''"
+DROP_BLANK_LINES_SQL = f"{GROUP_CONTINUATIONS_SQL} WHERE text <> ''"
 
 
 def merge_continuations(spark: SparkSession, data_dir: str) -> DataFrame:

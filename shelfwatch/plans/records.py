@@ -41,11 +41,14 @@ SELECT record_id, {", ".join(f"{squish(name)} AS {name}" for name in RECORD_COLU
 
 
 def drop_short_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records whose title, as submitted, has at least two characters."""
-    return records.drop_short_titles(_submitted(spark, data_dir)).select("record_id", "state", *RECORD_COLUMNS)
+    """The records whose title, once squished, has at least two characters."""
+    squished = records.normalize_whitespace(_submitted(spark, data_dir), ["title"])
+    return records.drop_short_titles(squished).select("record_id", "state", *RECORD_COLUMNS)
 
 
-DROP_SHORT_TITLES_SQL = f"SELECT record_id, state, {FIVE_COLUMNS} FROM submitted_records WHERE length(title) >= 2"
+DROP_SHORT_TITLES_SQL = f"""
+SELECT record_id, state, {FIVE_COLUMNS}
+FROM (SELECT * REPLACE ({squish("title")} AS title) FROM submitted_records) WHERE length(title) >= 2"""
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.barrier import with_computed_columns
@@ -17,11 +17,7 @@ PageDecoder = Callable[[bytes], Iterable[str]]
 # The ``max_lines`` with which the cleaning jobs read text files.
 LINES_PER_PIECE = 100
 
-
-def _number_pages(files: DataFrame, n_pages: Column) -> DataFrame:
-    counted = with_computed_columns(files, {"n_pages": F.zeroifnull(n_pages).cast("long")})
-    pages = counted.select("*", F.posexplode_outer("items").alias("index", "text"))
-    return pages.select(*FILE_COLUMNS, (F.col("index") + 1).alias("page_no"), "text", "n_pages", "problem", "detail")
+_PAGE_COLUMNS = (*FILE_COLUMNS, "page_no", "text", "n_pages", "problem", "detail")
 
 
 def text_pages(files: DataFrame, max_lines: int | None = None) -> DataFrame:
@@ -37,12 +33,22 @@ def text_pages(files: DataFrame, max_lines: int | None = None) -> DataFrame:
         pieces = F.regexp_extract_all(F.concat(whole, F.lit("\f")), F.lit(piece))
     texts = files.withColumns({"whole": content_text(), "detail": F.lit(None).cast("string")})
     n_form_feeds = F.octet_length(whole) - F.octet_length(F.replace(whole, F.lit("\f")))
-    return _number_pages(texts.withColumn("items", pieces), n_form_feeds + 1)
+    counted = with_computed_columns(texts, {"n_pages": F.zeroifnull(n_form_feeds + 1).cast("long")})
+    pages = counted.select("*", F.posexplode_outer(pieces).alias("index", "text"))
+    return pages.withColumn("page_no", F.col("index") + 1).select(*_PAGE_COLUMNS)
 
 
 def decoded_pages(files: DataFrame, decoder: PageDecoder = plain_pdf_pages) -> DataFrame:
     """Pages through a decoder. A file that it rejects stays as one row with the error as ``detail``."""
-    return _number_pages(decode_files(files, decoder, "string"), F.array_size("items"))
+    names = {"item_no": "page_no", "item": "text", "n_items": "n_pages"}
+    return decode_files(files, decoder, "string").withColumnsRenamed(names).select(*_PAGE_COLUMNS)
+
+
+def file_pages(files: DataFrame, ending: str, decoder: PageDecoder | None, max_lines: int | None) -> DataFrame:
+    """Without a decoder, PDFs go through ``plain_pdf_pages`` and other files through ``text_pages``."""
+    if decoder or ending == "pdf":
+        return decoded_pages(files, decoder or plain_pdf_pages)
+    return text_pages(files, max_lines)
 
 
 def scan_documents(
@@ -54,10 +60,6 @@ def scan_documents(
 ) -> DataFrame:
     """Read a raw folder's documents of one ending into ``page_no`` and ``text``, with their ``n_pages``.
 
-    Without a decoder, PDFs go through ``plain_pdf_pages`` and other files through ``text_pages``.
     Tell pages from unreadable files with ``readable`` and ``quarantined``.
     """
-    files = read_files(spark, raw_dir, ending)
-    if decoder or ending == "pdf":
-        return decoded_pages(files, decoder or plain_pdf_pages)
-    return text_pages(files, max_lines)
+    return file_pages(read_files(spark, raw_dir, ending), ending, decoder, max_lines)

@@ -26,9 +26,13 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or something in it, is there."""
+        return self._fs.exists(self._at(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """What the folder or one of its subfolders holds, sorted; nothing if it doesn't exist."""
-        if not self._fs.exists(self._at(subfolder)):
+        if not self.exists(subfolder):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
 

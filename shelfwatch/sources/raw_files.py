@@ -1,20 +1,21 @@
 """The raw folder: delivered files as they were sent, laid out as ``<raw_dir>/<state>/<file>``.
 
-A file called ``doc-<id>--<name>`` has that ``doc_id``. Any other file gets a hash of its path
-within the raw folder, so that it keeps its id from run to run.
+A file's ``doc_id`` is a hash of its path within the raw folder, so it keeps its id from run to run and
+no name can make two files one document. Only files that ``lay_out_files`` wrote state their own id, in
+a name with a seal that fits no other place. The names they were delivered under are kept as data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from shelfwatch.functions.text import ColumnOrName, remove
+from shelfwatch.operators.skew import lookup_join
 from shelfwatch.schemas import UNKNOWN
 from shelfwatch.scratch import materialize
 from shelfwatch.session import overriding
@@ -27,7 +28,8 @@ FORMATS = (*TEXT_FORMATS, "pdf")
 OTHER_FORMAT = "other"
 
 # Why a file, or a row of one, is put in quarantine.
-EMPTY = "empty"
+EMPTY = storage.EMPTY
+HIDDEN = storage.HIDDEN
 UNSUPPORTED = "unsupported"
 BAD_ENCODING = "bad_encoding"
 MALFORMED = "malformed"
@@ -39,8 +41,7 @@ QUARANTINE_SCHEMA = (
 )
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_MAX_NAME_CHARS = 180
-_FOLDERS_PER_TASK = 16
+_DELIVERED_NAMES = ".delivered/names"
 
 
 def file_format(file_name: ColumnOrName) -> Column:
@@ -63,58 +64,72 @@ def content_text() -> Column:
     return F.when(F.isnull("problem"), remove(F.col("content").cast("string"), r"\A\x{FEFF}"))
 
 
-def decode_files(files: DataFrame, decode: Callable[[bytes], Iterable], item_type: str) -> DataFrame:
-    """Replace ``content`` by the array of ``items`` that a Python decoder finds in it.
+def decode_files(files: DataFrame, decode: decoding.Decoder, item_type: str) -> DataFrame:
+    """One row per ``item`` that a Python decoder finds in a file, with its ``item_no`` among the ``n_items``.
 
-    A file on which the decoder raises becomes ``malformed``, with the error as its ``detail``.
+    A file without items stays as one row. So does a file on which the decoder raises, however late;
+    it becomes ``malformed``, with the error as its ``detail``.
     """
-    result_type = DataType.fromDDL(f"struct<items: array<{item_type}>, detail: string>")
-    decode_contents = F.arrow_udf(decoding.guarded(decode, to_arrow_type(result_type)), result_type)
-    decoded = files.withColumn("decoded", decode_contents(F.when(F.isnull("problem"), F.col("content"))))
-    problem = F.coalesce("problem", F.when(F.isnotnull("decoded.detail"), MALFORMED))
-    return decoded.select(*FILE_COLUMNS, "decoded.*", problem.alias("problem"))
+    outcome = DataType.fromDDL(f"struct<item_no: int, item: {item_type}, n_items: bigint, detail: string>")
+    content = F.when(F.isnull("problem"), F.col("content"))
+    given = files.select(F.struct(*FILE_COLUMNS, "problem").alias("file"), content.alias("content"))
+    schema = StructType([given.schema["file"]]).add("outcome", outcome)
+    decoded = given.mapInArrow(partial(decoding.decode_batches, decode, to_arrow_type(outcome)), schema)
+    problem = F.coalesce("problem", F.when(F.isnotnull("detail"), MALFORMED))
+    return decoded.select("file.*", "outcome.*").withColumn("problem", problem)
+
+
+def _sealed_path(state_folder: Column, doc_id: Column, ending: Column) -> Column:
+    return F.format_string("%s/doc-%s-%08x.%s", state_folder, doc_id, F.hash(state_folder, doc_id, ending), ending)
 
 
 def lay_out_files(source_files: DataFrame, raw_dir: str) -> None:
-    """Write each row of ``(doc_id, state, file_name, content)`` as a file, from the executors."""
+    """Write each row of ``(doc_id, state, file_name, content)`` as a file, from the executors. Ids must be unique."""
     folder = Folder(source_files.sparkSession, raw_dir)
-    folder.create()
-    plain_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.]+", "-"), F.lit(_MAX_NAME_CHARS))
-    path = F.format_string("%s/doc-%s--%s", state_to_folder("state"), "doc_id", plain_name)
+    doc_id = F.col("doc_id").cast("long")
+    source_files.select(doc_id, "file_name").write.mode("append").parquet(f"{folder.path}/{_DELIVERED_NAMES}")
+    path = _sealed_path(state_to_folder("state"), doc_id, file_format("file_name"))
     files = source_files.select(path.alias("path"), "content")
     files.mapInArrow(partial(storage.write_files, folder.path), "path string").write.save(format="noop", mode="append")
 
 
-def _describe(files: DataFrame, folder: Folder, name_col: str = "_metadata.file_name") -> DataFrame:
-    """From ``path`` and ``content`` to the ``FILE_COLUMNS``, ``content`` and ``problem``.
-
-    The format comes from the scan's metadata, so that a filter on it leaves other files unopened.
-    """
+def _describe(files: DataFrame, folder: Folder, name_col: str, *others: str) -> DataFrame:
+    """From ``path`` to the ``FILE_COLUMNS``, followed by the ``others``."""
     relative = F.substr("path", F.lit(len(folder.path) + 2))
-    file_name = F.substring_index("path", "/", -1)
-    named_id = F.regexp_extract(file_name, r"\Adoc-(-?[0-9]+)--", 1).try_cast("long")
-    state = F.when(relative.contains("/"), folder_to_state(F.substring_index(relative, "/", 1))).otherwise(UNKNOWN)
+    state_folder, file_name = F.substring_index(relative, "/", 1), F.substring_index("path", "/", -1)
+    stated_id = F.regexp_extract(file_name, r"\Adoc-(-?[0-9]+)-", 1).try_cast("long")
+    is_sealed = relative == _sealed_path(state_folder, stated_id, file_format(file_name))
     return files.select(
-        F.coalesce(named_id, F.xxhash64(relative)).alias("doc_id"),
-        state.alias("state"),
+        F.coalesce(F.when(is_sealed, stated_id), F.xxhash64(relative)).alias("doc_id"),
+        F.when(relative.contains("/"), folder_to_state(state_folder)).otherwise(UNKNOWN).alias("state"),
         file_name.alias("file_name"),
         file_format(name_col).alias("format"),
-        "content",
-    ).withColumn("problem", content_problem())
+        *others,
+    )
+
+
+def _describe_contents(files: DataFrame, folder: Folder) -> DataFrame:
+    """The format comes from the scan's metadata, so that a filter on it leaves other files unopened."""
+    described = _describe(files.where(F.col("length") > 0), folder, "_metadata.file_name", "content")
+    return described.withColumn("problem", content_problem())
 
 
 def _name_glob(ending: str | None) -> str:
     return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in ending) if ending else "*"
 
 
-def empty_files(spark: SparkSession, raw_dir: str, ending: str | None = None) -> DataFrame:
-    """The files of zero length, which Spark's file sources pass over. Executors list the folders."""
+def passed_over_files(spark: SparkSession, raw_dir: str, ending: str | None = None) -> DataFrame:
+    """The ``empty`` and ``hidden`` files, which Spark's file sources skip, with that as their ``problem``.
+
+    One task lists the top folder, and all share its subfolders.
+    """
     folder = Folder(spark, raw_dir)
-    names = folder.names()
-    name = F.split_part(F.lit("/".join(names)), F.lit("/"), F.col("id").cast("int"))
-    roots = spark.range(1, len(names) + 1, 1, len(names) // _FOLDERS_PER_TASK + 1).select(name.alias("name"))
-    paths = roots.mapInArrow(partial(storage.find_empty_files, folder.path), "path string")
-    files = _describe(paths.withColumn("content", F.lit(b"")), folder, "path")
+    top = spark.range(0, 1, 1, 1).select(F.lit("").alias("relative"), F.lit(storage.FOLDER).alias("kind"))
+    children = top.mapInArrow(partial(storage.list_passed_over, folder.path, False), top.schema)
+    shared = children.repartition(spark.sparkContext.defaultParallelism)
+    found = shared.mapInArrow(partial(storage.list_passed_over, folder.path, True), top.schema)
+    paths = found.select(F.concat(F.lit(folder.path), "relative").alias("path"), F.col("kind").alias("problem"))
+    files = _describe(paths, folder, "path", "problem")
     return files.where(F.lower("file_name").endswith(f".{ending.lower()}")) if ending else files
 
 
@@ -122,7 +137,8 @@ def read_files(spark: SparkSession, raw_dir: str, ending: str | None = None) ->
     """One row per file, or per file with that ending: ``FILE_COLUMNS``, ``content`` and ``problem``."""
     folder = Folder(spark, raw_dir)
     files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_name_glob(ending))
-    return _describe(files.where(F.col("length") > 0), folder).unionByName(empty_files(spark, raw_dir, ending))
+    passed_over = passed_over_files(spark, raw_dir, ending)
+    return _describe_contents(files, folder).unionByName(passed_over, allowMissingColumns=True)
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -140,11 +156,11 @@ def materialize_scan(scan: DataFrame) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, inbox: str, ending: str | None = None) -> DataFrame:
-    """``read_files`` as a stream of the files that appear, apart from those of zero length."""
+    """``read_files`` as a stream of the files that appear, apart from the ``passed_over_files``."""
     folder = Folder(spark, inbox)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.options(pathGlobFilter=_name_glob(ending), **INBOX_OPTIONS).load(folder.path)
-    return _describe(files.where(F.col("length") > 0), folder)
+    return _describe_contents(files, folder)
 
 
 def readable(rows: DataFrame) -> DataFrame:
@@ -157,3 +173,13 @@ def quarantined(rows: DataFrame) -> DataFrame:
     optional = {"row_no": "int", "detail": "string"}
     absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in rows.columns}
     return rows.where(F.isnotnull("problem")).withColumns(absent).select(*FILE_COLUMNS, "problem", *optional)
+
+
+def under_delivered_names(faults: DataFrame, raw_dir: str) -> DataFrame:
+    """Give the files that ``lay_out_files`` wrote the whole ``file_name`` under which they were sent."""
+    folder = Folder(faults.sparkSession, f"{raw_dir}/{_DELIVERED_NAMES}")
+    if not folder.exists():
+        return faults
+    names = faults.sparkSession.read.schema("doc_id bigint, file_name string").parquet(folder.path)
+    named = lookup_join(faults, names.groupBy("doc_id").agg(F.max("file_name").alias("sent_as")), ["doc_id"])
+    return named.withColumn("file_name", F.coalesce("sent_as", "file_name")).drop("sent_as")

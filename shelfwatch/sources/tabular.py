@@ -58,7 +58,7 @@ def csv_rows(files: DataFrame) -> DataFrame:
 
 def _markup_rows(decode: Callable[[bytes], Iterable[markup.Row]], files: DataFrame) -> DataFrame:
     decoded = decode_files(files, decode, "struct<row_no: int, headers: array<string>, cells: array<string>>")
-    return _rows_and_faults(decoded.select("*", F.inline_outer("items")))
+    return _rows_and_faults(decoded.select("*", "item.*"))
 
 
 ROW_READERS: dict[str, Callable[[DataFrame], DataFrame]] = {

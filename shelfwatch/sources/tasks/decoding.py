@@ -1,27 +1,41 @@
-"""Running a decoder over a column of file contents."""
+"""Running a decoder over files, and passing on what it finds in batches of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, islice
 
 import pyarrow as pa
 
-
-def guarded(decode: Callable[[bytes], Iterable], result_type: pa.DataType) -> Callable[[pa.Array], pa.Array]:
-    """Wrap a decoder so that it gives ``struct<items, detail>`` and one bad file cannot fail the job."""
-
-    def attempt(content: bytes | None) -> dict | None:
-        if content is None:
-            return None
-        try:
-            return {"items": list(decode(content))}
-        except (MemoryError, ImportError):
-            # These are the machine's fault, and must not put a good file in quarantine.
-            raise
-        except Exception as error:
-            return {"detail": f"{type(error).__name__}: {error}"}
-
-    def decode_contents(contents: pa.Array) -> pa.Array:
-        return pa.array([attempt(content.as_py()) for content in contents], result_type)
-
-    return decode_contents
+ITEMS_PER_BATCH = 2000
+
+Decoder = Callable[[bytes], Iterable]
+
+
+def _outcomes(decode: Decoder, content: bytes | None) -> Iterator[dict]:
+    """A file's items, or one row without an item. The file is read to its end before the first is given out."""
+    try:
+        items = iter(() if content is None else decode(content))
+        first_items = list(islice(items, ITEMS_PER_BATCH))
+        n_items = len(first_items) + sum(1 for _ in items)
+    except (MemoryError, ImportError):
+        # These are the machine's fault, and must not put a good file in quarantine.
+        raise
+    except Exception as error:
+        yield {"n_items": 0, "detail": f"{type(error).__name__}: {error}"}
+        return
+    if not n_items:
+        yield {"n_items": 0}
+    for item_no, item in enumerate(first_items if n_items == len(first_items) else decode(content), start=1):
+        yield {"item_no": item_no, "item": item, "n_items": n_items}
+
+
+def decode_batches(decode: Decoder, outcome_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """From ``(file, content)`` rows to ``(file, outcome)`` rows. One bad file cannot fail the job."""
+    for batch in batches:
+        contents = enumerate(content.as_py() for content in batch["content"])
+        found = ((file_no, outcome) for file_no, content in contents for outcome in _outcomes(decode, content))
+        for some in batched(found, ITEMS_PER_BATCH):
+            file_nos, outcomes = zip(*some)
+            files = batch["file"].take(list(file_nos))
+            yield pa.record_batch({"file": files, "outcome": pa.array(outcomes, outcome_type)})

@@ -6,54 +6,78 @@ file for a fault near its end nor cope with element names that differ from file
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from xml.etree import ElementTree
+import io
+from collections.abc import Iterable, Iterator
+from xml.etree.ElementTree import Element, iterparse
+from xml.parsers import expat
 
 # A row's number, its column names, and its cells in the same order.
 Row = tuple[int, list[str], list[str | None]]
 
 SPREADSHEET = "{urn:schemas-microsoft-com:office:spreadsheet}"
+_ROW_PATH = [SPREADSHEET + name for name in ("Workbook", "Worksheet", "Table", "Row")]
 
 
-def _parse(content: bytes) -> ElementTree.Element:
-    return ElementTree.fromstring(content.decode("utf-8-sig"))
+def _elements(content: bytes, depth: int) -> Iterator[tuple[list[str], Element]]:
+    """Each element down to ``depth`` as it ends, with the tags that lead to it. It is then forgotten."""
+    ancestors: list[Element] = []
+    for event, element in iterparse(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), ("start", "end")):
+        if event == "start":
+            ancestors.append(element)
+            continue
+        if len(ancestors) <= depth:
+            yield [ancestor.tag for ancestor in ancestors], element
+            if len(ancestors) > 1:
+                ancestors[-2].remove(element)
+        ancestors.pop()
 
 
-def _text(element: ElementTree.Element | None) -> str | None:
+def _text(element: Element | None) -> str | None:
     return None if element is None else "".join(element.itertext())
 
 
+def _name(element: Element) -> str:
+    return element.tag.rpartition("}")[2]
+
+
 def record_rows(content: bytes) -> Iterator[Row]:
     """One row per ``record`` child of the root, with its child elements as columns."""
-    for row_no, record in enumerate(_parse(content).iterfind("{*}record"), start=1):
-        yield row_no, [field.tag.rpartition("}")[2] for field in record], [_text(field) for field in record]
+    records = (element for path, element in _elements(content, 2) if len(path) == 2 and _name(element) == "record")
+    for row_no, record in enumerate(records, start=1):
+        yield row_no, [_name(field) for field in record], [_text(field) for field in record]
 
 
-def _by_position(elements: list[ElementTree.Element]) -> dict[int, ElementTree.Element]:
+def _positioned(elements: Iterable[Element]) -> Iterator[tuple[int, Element]]:
     """Workbooks leave out empty rows and cells; the next one then states its own position."""
-    placed, position = {}, 0
+    taken, position = set(), 0
     for element in elements:
         position = int(element.get(f"{SPREADSHEET}Index") or element.get("Index") or position + 1)
-        if position in placed or not 0 < position < 2**31:
+        if position in taken or not 0 < position < 2**31:
             raise ValueError(f"position {position} is taken twice or out of range")
-        placed[position] = element
-    return placed
+        taken.add(position)
+        yield position, element
 
 
-def _cells(row: ElementTree.Element) -> dict[int, str | None]:
-    cells = _by_position(row.findall(f"{SPREADSHEET}Cell"))
+def _cells(row: Element) -> dict[int, str | None]:
+    cells = dict(_positioned(row.findall(f"{SPREADSHEET}Cell")))
     return {position: _text(cells[position].find(f"{SPREADSHEET}Data")) for position in sorted(cells)}
 
 
+def _first_sheet(content: bytes) -> Iterator[Element]:
+    for path, element in _elements(content, len(_ROW_PATH)):
+        if path == _ROW_PATH:
+            yield element
+        elif path == _ROW_PATH[:2]:
+            return
+    raise ValueError("not a workbook with a worksheet")
+
+
 def worksheet_rows(content: bytes) -> Iterator[Row]:
     """One row per row of the first worksheet after row 1, which names the columns."""
-    workbook = _parse(content)
-    sheet = workbook.find(f"{SPREADSHEET}Worksheet")
-    if workbook.tag != f"{SPREADSHEET}Workbook" or sheet is None:
-        raise ValueError("not a workbook with a worksheet")
-    rows = _by_position(sheet.findall(f"{SPREADSHEET}Table/{SPREADSHEET}Row"))
-    header = _cells(rows.pop(1)) if 1 in rows else {}
+    expat.ParserCreate("utf-8", "}").Parse(content, True)
+    header = next((_cells(row) for position, row in _positioned(_first_sheet(content)) if position == 1), {})
     names = [name or "" for name in header.values()]
-    for position, row in rows.items():
-        cells = _cells(row)
-        yield position - 1, names, [cells.get(column) for column in header]
+    for position, row in _positioned(_first_sheet(content)):
+        if position > 1:
+            cells = _cells(row)
+            yield position - 1, names, [cells.get(column) for column in header]

@@ -7,8 +7,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
+FOLDER, EMPTY, HIDDEN = "folder", "empty", "hidden"
+
 
 def locate(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Hadoop path, and the path within it."""
@@ -44,16 +47,30 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.select(["path"])
 
 
-def find_empty_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows with the ``name`` of a child of ``root``, yield the visible zero-length files at or below it."""
+def list_passed_over(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among ``(relative, kind)`` rows by the files in it that Spark's sources skip.
+
+    Those are ``empty``, or ``hidden`` by a name that starts with an underscore. Names that start with a dot
+    belong to unfinished and system files and are left out. Unless ``recursive``, subfolders stay as rows.
+    """
     storage, base = locate(root)
+
+    def kind_of(info: fs.FileInfo, names: list[str]) -> str | None:
+        if any(name.startswith(".") for name in names):
+            return None
+        if not info.is_file:
+            return None if recursive else FOLDER
+        if any(name.startswith("_") and "=" not in name for name in names):
+            return HIDDEN
+        return None if info.size else EMPTY
+
     for batch in batches:
-        paths = []
-        for name in batch["name"].to_pylist():
-            child = storage.get_file_info(f"{base}/{name}")
-            below = fs.FileSelector(child.path, allow_not_found=True, recursive=True)
-            for info in [child] if child.is_file else storage.get_file_info(below):
+        is_folder = pc.equal(batch["kind"], FOLDER)
+        yield batch.filter(pc.invert(is_folder))
+        for folder in batch["relative"].filter(is_folder).to_pylist():
+            found = []
+            for info in storage.get_file_info(fs.FileSelector(base + folder, True, recursive)):
                 relative = info.path[len(base) :]
-                if info.is_file and info.size == 0 and "/." not in relative and "/_" not in relative:
-                    paths.append(root + relative)
-        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+                if kind := kind_of(info, relative.split("/")):
+                    found.append({"relative": relative, "kind": kind})
+            yield pa.RecordBatch.from_pylist(found, batch.schema)

@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.session import overriding
 from shelfwatch.sources.folders import Folder
 
-
-def in_document_range(batch: DataFrame) -> Column:
-    """A filter on the span of a batch's ``doc_id``, with which Parquet statistics skip other stored files."""
-    return F.col("doc_id").between(*batch.agg(F.min("doc_id"), F.max("doc_id")).first())
+SECONDS_BETWEEN_SWEEPS = 3600
 
 
 class StreamingJob(ABC):
@@ -44,6 +40,9 @@ class StreamingJob(ABC):
         """SQL settings that the query is to be started with."""
         return {}
 
+    def sweep(self) -> None:
+        """Do the work that costs as much as the whole inbox, and therefore belongs in no batch."""
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or else take those that are there and stop."""
         Folder(self.spark, self.inbox).create()
@@ -53,8 +52,15 @@ class StreamingJob(ABC):
         with overriding(self.spark, self.settings()):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived since the last run, then return."""
+    def run(self, every: str | None = None) -> None:
+        """``start`` the job and wait for its end, with a ``sweep`` every hour and at the end."""
         # The file source goes on reading the session's settings, not the query's copy of them.
         with overriding(self.spark, self.settings()):
-            self.start().awaitTermination()
+            query, has_ended = self.start(every), False
+            while not has_ended:
+                has_ended = query.awaitTermination(SECONDS_BETWEEN_SWEEPS)
+                self.sweep()
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived since the last run, then return."""
+        self.run()

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
-from shelfwatch.operators.keywords import Keywords, inline_if_short
+from shelfwatch.operators.keywords import Keywords, prepare_keywords
 from shelfwatch.operators.outline import outline_candidates, outline_entries
 from shelfwatch.operators.records import union_records
 from shelfwatch.operators.skew import lookup_join
@@ -16,10 +17,10 @@ from shelfwatch.operators.versions import newest_rows
 from shelfwatch.schemas import RECORD_SCHEMA, TABLE_SCHEMAS
 from shelfwatch.scratch import materialize
 from shelfwatch.sources import raw_files
-from shelfwatch.sources.documents import LINES_PER_PIECE, text_pages
-from shelfwatch.sources.stored_table import AppendTable, KeyedTable
+from shelfwatch.sources.documents import LINES_PER_PIECE, PageDecoder, file_pages
+from shelfwatch.sources.stored_table import DOCUMENT_BUCKETS, AppendTable, DocumentTable, KeyedTable
 from shelfwatch.sources.tables import stream_table
-from shelfwatch.streaming.job import StreamingJob, in_document_range
+from shelfwatch.streaming.job import StreamingJob
 
 _RECORDS_SCHEMA = f"doc_id bigint, line_no bigint, state string, {RECORD_SCHEMA}, written boolean"
 _ENTRIES_SCHEMA = (
@@ -29,35 +30,50 @@ _ENTRIES_SCHEMA = (
 
 
 class DocumentInbox(StreamingJob):
-    """Cleans each text document that appears in ``<inbox>/<state>/``, once."""
-
-    def __init__(self, spark: SparkSession, inbox: str, path: str, keywords: Keywords = DEFAULT_KEYWORDS):
+    """Cleans each document with the given ending that appears in ``<inbox>/<state>/``, once."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        path: str,
+        keywords: Keywords = DEFAULT_KEYWORDS,
+        ending: str = "txt",
+        decoder: PageDecoder | None = None,
+        style: ListStyle = DEFAULT_STYLE,
+    ):
         super().__init__(spark, inbox, path)
-        self._keywords = inline_if_short(keywords)
+        self._keywords = prepare_keywords(spark, keywords)
+        self._ending, self._decoder, self._style = ending, decoder, style
         self._records = AppendTable(spark, f"{path}/records", _RECORDS_SCHEMA)
         self._quarantine = AppendTable(spark, f"{path}/quarantine", raw_files.QUARANTINE_SCHEMA)
+        self._passed_over = AppendTable(spark, f"{path}/passed_over", raw_files.QUARANTINE_SCHEMA)
 
     def settings(self) -> dict[str, str]:
         return raw_files.small_file_settings(self.spark)
 
     def source(self) -> DataFrame:
-        return text_pages(raw_files.stream_files(self.spark, self.inbox, "txt"), LINES_PER_PIECE)
+        return raw_files.stream_files(self.spark, self.inbox, self._ending)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        scanned = materialize(batch)
+        scanned = materialize(file_pages(batch, self._ending, self._decoder, LINES_PER_PIECE))
         states = scanned.where(F.col("page_no") == 1).select("doc_id", "state")
-        self._records.add(outline_candidates(raw_files.readable(scanned), self._keywords, states), label)
-        # An empty file starts a batch but gives it no row, so those are looked for in the inbox.
-        empty = raw_files.empty_files(self.spark, self.inbox, "txt").join(self.quarantine(), "doc_id", "left_anti")
-        self._quarantine.add(raw_files.quarantined(union_records(scanned, empty)), label)
+        records = outline_candidates(raw_files.readable(scanned), self._keywords, states, style=self._style)
+        self._records.add(records, label)
+        self._quarantine.add(raw_files.quarantined(scanned), label)
+
+    def sweep(self) -> None:
+        """Empty and hidden files give no batch a row, so they are looked for in the inbox."""
+        found = raw_files.quarantined(raw_files.passed_over_files(self.spark, self.inbox, self._ending))
+        self._passed_over.add(found.join(self._passed_over.read(), "doc_id", "left_anti"))
 
     def records(self) -> DataFrame:
         """One record per entry so far; ``written`` is false where the title is too short to publish."""
         return self._records.read()
 
     def quarantine(self) -> DataFrame:
-        """The empty and undecodable files so far."""
-        return self._quarantine.read()
+        """The undecodable files so far, and the empty and hidden ones as of the last sweep."""
+        return raw_files.under_delivered_names(self._quarantine.read().union(self._passed_over.read()), self.inbox)
 
 
 class PageInbox(StreamingJob):
@@ -67,10 +83,10 @@ class PageInbox(StreamingJob):
     kept, and a batch writes a new revision of just the documents that it touches.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str):
+    def __init__(self, spark: SparkSession, inbox: str, path: str, n_buckets: int = DOCUMENT_BUCKETS):
         super().__init__(spark, inbox, path)
         keep_newest = partial(newest_rows, keys=["doc_id"], version=["revision"])
-        self._pages = AppendTable(spark, f"{path}/pages", TABLE_SCHEMAS["list_pages"])
+        self._pages = DocumentTable(spark, f"{path}/pages", TABLE_SCHEMAS["list_pages"], n_buckets)
         self._entries = KeyedTable(spark, f"{path}/entries", _ENTRIES_SCHEMA, ["doc_id"], keep_newest)
 
     def source(self) -> DataFrame:
@@ -79,8 +95,7 @@ class PageInbox(StreamingJob):
     def store(self, batch: DataFrame, label: str) -> None:
         self._pages.add(batch, label)
         touched = batch.select("doc_id").distinct()
-        stored = self._pages.read().where(in_document_range(batch))
-        entries = outline_entries(lookup_join(stored, touched, ["doc_id"], "left_semi"))
+        entries = outline_entries(lookup_join(self._pages.read_around(batch), touched, ["doc_id"], "left_semi"))
         # The extra row per document, without a line, retires old entries even if no new one is left.
         self._entries.add(union_records(entries, touched).withColumn("revision", F.lit(self._pages.version())), label)
 

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.analysis.reviews import rulings
+from shelfwatch.analysis.reviews import latest_rulings, rulings
 from shelfwatch.operators.records import union_records, validate_records
 from shelfwatch.operators.tabular import ROW_KEY, clean_review_rows
-from shelfwatch.operators.versions import newest_row
 from shelfwatch.schemas import RECORD_SCHEMA
 from shelfwatch.scratch import materialize
-from shelfwatch.sources.stored_table import AppendTable, KeyedTable
+from shelfwatch.sources.stored_table import DOCUMENT_BUCKETS, DocumentTable, KeyedTable
 from shelfwatch.sources.tables import stream_table
-from shelfwatch.streaming.job import StreamingJob, in_document_range
+from shelfwatch.streaming.job import StreamingJob
 
 _BANS_SCHEMA = f"doc_id bigint, row_no int, state string, {RECORD_SCHEMA}"
 _RULINGS_SCHEMA = (
@@ -31,16 +28,16 @@ class ReviewCleaner(StreamingJob):
     The outputs hold those keys already, and a batch is checked against them instead.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str):
+    def __init__(self, spark: SparkSession, inbox: str, path: str, n_buckets: int = DOCUMENT_BUCKETS):
         super().__init__(spark, inbox, path)
-        self._accepted = AppendTable(spark, f"{path}/accepted", _BANS_SCHEMA)
-        self._quarantine = AppendTable(spark, f"{path}/quarantine", _BANS_SCHEMA)
+        self._accepted = DocumentTable(spark, f"{path}/accepted", _BANS_SCHEMA, n_buckets)
+        self._quarantine = DocumentTable(spark, f"{path}/quarantine", _BANS_SCHEMA, n_buckets)
 
     def source(self) -> DataFrame:
         return stream_table(self.spark, self.inbox, "review_rows")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        stored = self.bans().where(in_document_range(batch)).select(*ROW_KEY)
+        stored = self._accepted.read_around(batch).union(self._quarantine.read_around(batch)).select(*ROW_KEY)
         new_bans = materialize(validate_records(clean_review_rows(batch).join(stored, list(ROW_KEY), "left_anti")))
         self._accepted.add(new_bans.where("is_valid"), label)
         self._quarantine.add(new_bans.where("not is_valid"), label)
@@ -58,9 +55,7 @@ class CurrentRulings(StreamingJob):
 
     def __init__(self, spark: SparkSession, inbox: str, path: str):
         super().__init__(spark, inbox, path)
-        keys = ["state", "title_key"]
-        keep_latest = partial(newest_row, keys=keys, version=["review_day", "received_at", *ROW_KEY])
-        self._rulings = KeyedTable(spark, f"{path}/rulings", _RULINGS_SCHEMA, keys, keep_latest)
+        self._rulings = KeyedTable(spark, f"{path}/rulings", _RULINGS_SCHEMA, ["state", "title_key"], latest_rulings)
 
     def source(self) -> DataFrame:
         return rulings(stream_table(self.spark, self.inbox, "review_rows"))

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import shutil
 from collections import Counter
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -15,6 +16,7 @@ from shelfwatch.operators.tabular import MAPPING_TARGETS, conform_columns
 from shelfwatch.plans import cleaning as queries
 from shelfwatch.plans.outlines import SELECT_ENTRIES_SQL
 from shelfwatch.plans.streams import stream_outline_files
+from shelfwatch.sources.raw_files import lay_out_files
 from tests.sample_list import DOCUMENT, RECORDS
 from tests.support import bag, frame, make_pdf, published, rows, run_sql, table_rows, write_files, write_tables
 
@@ -186,7 +188,8 @@ def test_a_task_that_dies_halfway_loses_and_doubles_nothing(spark, tmp_path):
             raise MemoryError
         return [content.decode()]
 
-    raw_dir = write_files(tmp_path / "raw", {f"north/doc-{n}--a.pdf": f"• Salt {n}" for n in range(40)})
+    raw_dir, files = str(tmp_path / "raw"), [(n, "north", "a.pdf", f"• Salt {n}".encode()) for n in range(40)]
+    lay_out_files(frame(spark, files, "source_files"), raw_dir)
     run = cleaning.clean_documents(spark, raw_dir, str(tmp_path / "out"), ending="pdf", decoder=decoder)
     assert [record[0] for record in published(tmp_path / "out")["cleaned_north"]] == [f"Salt {n}" for n in range(40)]
     assert (run.n_written, run.quarantine.count()) == (40, 0)
@@ -225,3 +228,30 @@ def test_all_sources_end_up_in_one_table(spark, tmp_path):
     }
     problems = {"a.csv": "wrong_width", "a.xls": "malformed", "a.pdf": "unsupported", "a.dat": "empty"}
     assert dict(rows(run.quarantine, "file_name", "problem")) == problems
+
+
+def test_files_of_one_name_in_two_states_stay_apart_and_keep_their_delivered_names(spark, tmp_path):
+    long_name = f"Liste {'é' * 300} (2).txt"
+    sent = [(1, "east", "a.txt", "• Rime".encode()), (2, "north", long_name, b"\xff")]
+    files = {"north/doc-1--a.txt": "2020\n• Salt", "south/doc-1--a.txt": "• Ember", "south/_x.txt": "• Lost"}
+    raw_dir = write_files(tmp_path / "raw", files)
+    lay_out_files(frame(spark, sent, "source_files"), raw_dir)
+    shutil.copytree(f"{raw_dir}/east", f"{raw_dir}/west")
+    run = cleaning.clean_documents(spark, raw_dir, str(tmp_path / "out"))
+    expected = [("east", "Rime", None), ("north", "Salt", "2020"), ("south", "Ember", None), ("west", "Rime", None)]
+    assert sorted(rows(run.records, "state", "title", "date")) == expected
+    assert bag(run.report, "status", "n_entries") == {("cleaned", 1): 4, ("hidden", 0): 1, ("bad_encoding", 0): 1}
+    assert dict(rows(run.quarantine, "file_name", "problem")) == {long_name: "bad_encoding", "_x.txt": "hidden"}
+
+
+def test_the_command_line_takes_a_decoder_and_markers(spark, tmp_path):
+    raw_dir = write_files(tmp_path / "raw", {"north/a.pdf": '["2025\\n* Salt", "Road"]'})
+    options = ["--format", "pdf", "--decoder", "json:loads", "--bullet", r"\A\*", "--marker", r"\A\* "]
+    main(["clean-documents", raw_dir, str(tmp_path / "out"), *options])
+    assert published(tmp_path / "out") == {"cleaned_north": [("Salt Road", "", "2025", "book", "")]}
+
+
+def test_given_date_formats_come_before_the_usual_ones(spark):
+    table = frame(spark, [("Salt", day) for day in ("7/3/2019", "3/25/2019", "31/2/2019")], "name string, day string")
+    conformed = conform_columns(table, {"title": "name", "date": "day"}, date_formats=["d/M/yyyy"])
+    assert rows(conformed, "date") == [("2019-03-07",), ("2019-03-25",), ("31/2/2019",)]

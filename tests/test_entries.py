@@ -1,6 +1,7 @@
 """Titles, authors and types of single entries. All names and titles are made up for the tests."""
 
 import random
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -191,3 +192,31 @@ def test_the_entry_queries_agree_with_each_other(spark, small_dir):
     others = {"author": queries.extract_authors, "title": queries.extract_titles}
     for column, query in (others | {"publication_type": queries.classify_publications}).items():
         assert bag(query(spark, small_dir), "entry_id", column) == bag(parsed, "entry_id", column)
+
+
+@pytest.mark.parametrize("n_others", [0, 2000])
+def test_rare_letters_match_however_many_keywords_there_are(spark, n_others):
+    rare = ["\ua7cbz", "\u1c89z"]
+    found = match_keywords(texts(spark, [*rare, "z"]), "text", [*rare, *(f"name {n}" for n in range(n_others))])
+    assert dict(rows(found, "text", "matched")) == {rare[0]: True, rare[1]: True, "z": False}
+
+
+def test_long_runs_of_white_space_take_linear_time(spark):
+    forms = ["Salt_Road, by_Nora_Quill_,_published_June 3, 2011", "Salt:_Nora_Quill_published", "Salt_by_Ivo_Penn_x"]
+    forms += ["Salt:_by_sea,_author_published:_x", "Salt by_Ivo_Penn,_Ada_Rook,_June 3"]
+
+    def results(gap):
+        table = texts(spark, [form.replace("_", gap) for form in forms])
+        parsed = entries.clean_authors(entries.strip_date_suffixes(entries.parse_entries(table)), "text")
+        found = rows(parsed, "text", "title", "author", "stripped", "cleaned_author")
+        return {tuple(value and value.replace(gap, "_") for value in row) for row in found}
+
+    expected, start = results("  "), time.monotonic()
+    assert results(" " * 200_000) == expected
+    assert time.monotonic() - start < 60
+
+
+def test_the_caller_may_decide_which_dates_stay(spark):
+    given = [("Salt, June 2011", True), ("Salt, 6/3/2011", True), ("Vogue, June 2011", False), ("Rime 2011", None)]
+    parsed = entries.parse_entries(frame(spark, given, "text string, keep boolean"), keep_date_col="keep")
+    assert rows(parsed, "title") == [("Salt, June 2011",), ("Salt, 6/3/2011",), ("Vogue",), ("Rime",)]

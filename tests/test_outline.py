@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.analysis.outlines import banned_series
+from shelfwatch.functions.lines import ListStyle
+from shelfwatch.operators.blocks import BLOCK_BYTES, blocks_of_lines
 from shelfwatch.operators.outline import clean_outline_lists, outline_entries
 from shelfwatch.plans import outlines as queries
 from shelfwatch.session import overriding
 from shelfwatch.sources.tables import read_table
-from tests.odd_tables import random_pages
+from tests.odd_tables import LINES, random_pages
 from tests.sample_list import DOCUMENT, RECORDS
 from tests.support import bag, final_plan, frame, rows, run_sql, write_tables
 
@@ -37,7 +39,7 @@ def test_blocks_give_the_same_entries_as_whole_documents(spark, tmp_path, pages_
     assert bag(entries.drop("block", "series_text")) == Counter(expected)
 
 
-def test_one_long_document_is_shared_among_tasks_and_shuffled_once(spark, tmp_path):
+def test_one_long_document_is_shared_among_tasks_and_read_once(spark, tmp_path):
     pages = [(1, 0, "2020\n• The Long Series"), *((1, page_no, "  o Volume") for page_no in range(1, 2000))]
     pages = read_table(spark, write_tables(tmp_path, {"list_pages": pages}), "list_pages")
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -94,3 +96,27 @@ def test_the_series_queries_show_each_step(spark, tmp_path):
     assert sorted(rows(queries.project_records(spark, data_dir).drop("doc_id"))) == all_entries
     inherited = rows(queries.inherit_series(spark, data_dir), "line_no", "title", "author")
     assert sorted(inherited) == [record[:3] for record in all_entries]
+
+
+def test_blocks_are_planned_without_looking_at_the_pages(spark):
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "int(raise_error('read')) AS page_no", "'' AS text")
+    assert "block" in blocks_of_lines(unreadable).columns
+
+
+def test_large_pages_are_cut_into_blocks_by_their_bytes(spark, tmp_path):
+    rng = random.Random(4)
+    long_lines = [*LINES, "wrapped " * 2000, "• " + "Salt " * 3000]
+    pages = [(1, page_no, "\n".join(rng.choices(long_lines, k=rng.choice([1, 30])))) for page_no in range(500)]
+    data_dir = write_tables(tmp_path, {"list_pages": pages})
+    table = read_table(spark, data_dir, "list_pages")
+    sizes = rows(blocks_of_lines(table).groupBy("block").agg(F.sum(F.octet_length("text"))))
+    assert len(sizes) > 15 and max(size for _, size in sizes) < 2 * BLOCK_BYTES
+    assert bag(queries.select_entries(spark, data_dir)) == Counter(run_sql(queries.SELECT_ENTRIES_SQL, data_dir)[1])
+
+
+def test_other_markers_and_headings(spark):
+    style = ListStyle(r"\A\* ", r"\A +- ", r"\A[*-] ", r"\ABanned in \d{4}\z", "Saga")
+    texts = ["Banned in 1999\n* Ember Saga: Nora Quill\n  - First", "Spark\n* old Series\n\n• Not Listed"]
+    pages = frame(spark, [(1, page_no, text) for page_no, text in enumerate(texts)], "list_pages")
+    records = rows(clean_outline_lists(pages, pages_per_block=1, style=style), "title", "author", "date")
+    assert sorted(records) == [("Ember Saga: First Spark", "Nora Quill", "1999"), ("old Series", None, "1999")]

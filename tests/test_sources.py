@@ -3,14 +3,18 @@
 import csv
 import io
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shelfwatch.plans import files as queries
 from shelfwatch.sources.documents import scan_documents
 from shelfwatch.sources.raw_files import quarantined, read_files, readable
 from shelfwatch.sources.tabular import scan_tabular, scan_uniform_lists
+from shelfwatch.sources.tasks.decoding import ITEMS_PER_BATCH, decode_batches
+from shelfwatch.sources.tasks.markup import record_rows
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
 from tests.odd_tables import BOM
 from tests.support import bag, make_pdf, rows, table_rows, write_files, write_tables
@@ -22,14 +26,16 @@ def workbook(*sheets):
     return f'<Workbook xmlns="{namespace}" xmlns:ss="{namespace}">{body}</Workbook>'
 
 
-def test_every_visible_file_is_listed_with_its_state_and_problem(spark, tmp_path):
+def test_every_finished_file_is_listed_with_its_state_and_problem(spark, tmp_path):
     files = {
         "north/doc-7--a.txt": "text",
         "north/2024/a b (1).TXT": "text",
         "new york/empty.csv": "",
         "new york/latin.csv": b"caf\xe9",
         "loose.dat": "?",
-        "north/.hidden.txt": "",
+        "north/.unfinished.txt": "",
+        "north/_2024 list.txt": "text",
+        "_south/a=b.txt": "text",
     }
     found = read_files(spark, write_files(tmp_path / "raw folder", files))
     assert set(rows(found, "state", "file_name", "format", "problem")) == {
@@ -38,9 +44,11 @@ def test_every_visible_file_is_listed_with_its_state_and_problem(spark, tmp_path
         ("new york", "empty.csv", "csv", "empty"),
         ("new york", "latin.csv", "csv", "bad_encoding"),
         ("unknown", "loose.dat", "other", "unsupported"),
+        ("north", "_2024 list.txt", "txt", "hidden"),
+        ("_south", "a=b.txt", "txt", "hidden"),
     }
     ids = dict(rows(found, "file_name", "doc_id"))
-    assert ids["doc-7--a.txt"] == 7 and len(set(ids.values())) == 5
+    assert ids["doc-7--a.txt"] != 7 and len(set(ids.values())) == 7
     assert ids == dict(rows(read_files(spark, write_files(tmp_path / "moved", files)), "file_name", "doc_id"))
 
 
@@ -66,18 +74,33 @@ def test_a_callers_decoder_is_used_and_its_errors_are_quarantined(spark, tmp_pat
 
 def test_plain_pdfs_keep_page_order_indentation_and_escapes():
     first = rb"BT /F1 8 Tf 36 756 Td (2020) Tj T* (  \225 Salt \(1\) (2) a\\b) Tj T* () Tj T* ET"
-    second = b"BT 1 0 0 1 0 90 Tm [(Sa) -20 (lt)] TJ 1 0 0 1 50 90 Tm <2052> Tj 0 -12 Td (next) Tj (last) ' ET"
+    second = b"BT 1 0 0 1 36 90 Tm [(Sa) -20 (lt)] TJ 1 0 0 1 50 90 Tm <2052> Tj -14 -12 Td (next) Tj (last) ' ET"
     assert plain_pdf_pages(make_pdf(first, second)) == ["2020\n  • Salt (1) (2) a\\b\n\n", "Salt R\nnext\nlast"]
 
 
-@pytest.mark.parametrize(
-    "content",
-    [b"junk", make_pdf(b"(a) Tj")[:-20], make_pdf(b"/Im1 Do"), make_pdf(b"(a) Tj").replace(b"/Root", b"/Encrypt/Root")],
-    ids=["junk", "cut off", "scan", "encrypted"],
-)
-def test_other_pdfs_are_refused(content):
+def with_font(font, operations):
+    return make_pdf(operations).replace(b"trailer", b"9 0 obj\n<</Type/Font%s>>\nendobj\ntrailer" % font)
+
+
+REFUSED_PDFS = {
+    "junk": b"junk",
+    "cut off": make_pdf(b"(a) Tj")[:-20],
+    "scan": make_pdf(b"/Im1 Do"),
+    "encrypted": make_pdf(b"(a) Tj").replace(b"/Root", b"/Encrypt/Root"),
+    "indented by position": make_pdf(rb"BT 36 700 Td (\225 A Series) Tj 36 -12 Td (o One) Tj ET"),
+    "a whole page indented": make_pdf(b"BT 36 700 Td (a) Tj ET", b"BT 72 700 Td (o One) Tj ET"),
+    "indented by a transformation": make_pdf(b"BT (a) Tj ET q 1 0 0 1 36 0 cm BT 0 -12 Td (o One) Tj ET Q"),
+    "words spaced by shifts": make_pdf(b"[(Salt) -280 (Road)] TJ"),
+    "words placed one by one": make_pdf(b"(Salt) Tj 30 0 Td (Road) Tj"),
+    "another encoding": with_font(b"/Encoding /MacRomanEncoding", rb"(\245 Salt) Tj"),
+    "no encoding": with_font(b"/BaseFont/Symbol", rb"(\267 Salt) Tj"),
+}
+
+
+@pytest.mark.parametrize("case", REFUSED_PDFS)
+def test_other_pdfs_are_refused(case):
     with pytest.raises(ValueError):
-        plain_pdf_pages(content)
+        plain_pdf_pages(REFUSED_PDFS[case])
 
 
 def test_all_complete_pdfs_of_the_tables_are_read(spark, medium_dir):
@@ -173,3 +196,17 @@ def test_cells_and_unmapped_headers_are_listed(spark, tmp_path):
     assert sorted(rows(queries.unmapped_csv_headers(spark, data_dir))) == unmapped
     cells = [(3, "south", "csv", 1, 1, "Title", "Salt"), (5, "south", "xml", 1, 1, "Name", "Road")]
     assert sorted(rows(queries.scan_tabular(spark, data_dir))) == cells
+
+
+def test_a_large_xml_list_comes_in_batches_and_not_at_all_with_a_fault_at_its_end(spark, tmp_path):
+    n_rows = 25 * ITEMS_PER_BATCH
+    content = f"<list>{'<record><t>Salt</t><a>Penn</a></record>' * n_rows}</list>".encode()
+    files = pa.record_batch({"file": [1], "content": [content]})
+    tracemalloc.start()
+    sizes = [len(batch) for batch in decode_batches(record_rows, pa.struct({"item_no": pa.int32()}), [files])]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [ITEMS_PER_BATCH] * 25 and peak_bytes < 5 * len(content)
+
+    found = scan_tabular(spark, write_files(tmp_path, {"north/a.xml": content, "north/cut.xml": content[:-1]}), "xml")
+    assert bag(found, "file_name", "problem") == {("a.xml", None): n_rows, ("cut.xml", "malformed"): 1}

@@ -15,7 +15,7 @@ from shelfwatch.plans.outlines import SELECT_ENTRIES_SQL
 from shelfwatch.plans.records import MERGE_RECORD_CORRECTIONS_SQL
 from shelfwatch.plans.sql_fragments import utc
 from shelfwatch.sources.folders import Folder
-from shelfwatch.sources.stored_table import KeyedTable
+from shelfwatch.sources.stored_table import AppendTable, DocumentTable, KeyedTable
 from shelfwatch.sources.tables import read_table
 from tests.support import bag, frame, rows, run_sql, table_rows
 
@@ -110,3 +110,30 @@ def test_the_ledger_of_a_resumed_backlog_counts_everything_once(spark, small_dir
               FROM list_pages LEFT JOIN ({SELECT_ENTRIES_SQL}) USING (doc_id) GROUP BY doc_id)
         LEFT JOIN deliveries USING (doc_id) GROUP BY 1"""
     assert bag(resume_outline_cleaning(spark, small_dir).drop("n_written")) == Counter(run_sql(per_month, small_dir)[1])
+
+
+def test_a_batch_that_has_grown_is_done_again(spark, tmp_path):
+    deliveries = frame(spark, [(1, None, "north", "", month(1)), (2, None, "south", "", month(2))], "deliveries")
+    early = [(1, 1, "• Salt"), (2, 1, "• Rime"), (3, 1, "• Ember")]
+    grown = frame(spark, [*early, (1, 2, "Series"), (4, 1, "• Late")], "list_pages")
+    resumed, unbroken = Backlog(spark, f"{tmp_path}/resumed"), Backlog(spark, f"{tmp_path}/unbroken")
+    resumed.run(frame(spark, early, "list_pages"), deliveries, batches_per_step=3)
+    assert resumed.run(grown, deliveries, batches_per_step=3) == ["2024-01", "unknown"]
+    unbroken.run(grown, deliveries, batches_per_step=3)
+    assert bag(resumed.ledger()) == bag(unbroken.ledger()) and bag(resumed.records()) == bag(unbroken.records())
+
+
+def test_a_batch_with_an_old_and_a_new_document_reads_only_their_buckets(spark, tmp_path):
+    table = DocumentTable(spark, str(tmp_path), "doc_id bigint")
+    table.add(spark.range(1000).toDF("doc_id"))
+    around = table.read_around(frame(spark, [(0,), (5000,)], "doc_id bigint"))
+    assert len(table.read().inputFiles()) == 16 and len(around.inputFiles()) == 2
+    assert rows(around) == [(0,)]
+
+
+def test_small_appends_are_packed_together(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for number in [*range(10), 3]:
+        table.add(spark.range(number, number + 1, 1, 1), f"batch{number}")
+    assert sorted(rows(table.read())) == [(number,) for number in range(10)]
+    assert len(table.unused_folders()) == 8

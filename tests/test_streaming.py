@@ -11,7 +11,7 @@ from shelfwatch.analysis.outlines import entries_per_state
 from shelfwatch.streaming.outlines import DocumentInbox, PageInbox
 from shelfwatch.streaming.reviews import CurrentRulings, ReviewCleaner
 from shelfwatch.streaming.submissions import DailyIntake, FlagAlerts
-from tests.support import frame, rows, write_files
+from tests.support import frame, make_pdf, rows, write_files
 
 
 @pytest.fixture
@@ -113,3 +113,10 @@ def test_an_alert_names_the_earliest_record_even_if_it_came_last(spark, folders)
     deliver(job, "submitted_records", [submitted(4, "Salt", 5), submitted(3, "SALT", 5), submitted(5, "Salt", 4)])
     catch_up_with_a_stop(job)
     assert rows(job.alerts(), "flag_id", "state", "record_id", "n_records") == [(1, "north", 3, 3)]
+
+
+def test_an_inbox_of_pdfs(spark, folders):
+    job = DocumentInbox(spark, *folders, ending="pdf")
+    write_files(job.inbox, {"north/a.pdf": make_pdf(rb"(\225 Salt) Tj"), "north/b.pdf": "junk", "north/c.txt": "• No"})
+    job.catch_up()
+    assert rows(job.records(), "title") == [("Salt",)] and rows(job.quarantine(), "file_name") == [("b.pdf",)]
