@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.expressions import SPACE, WORD, div, let, positions, words
 from shelfwatch.llm.permutation import permute
-from shelfwatch.operators.skew import SUM, lookup_join, running_totals, top_per_group
+from shelfwatch.llm.tables import distinct_rows
+from shelfwatch.operators.skew import SUM, lookup_join, running_totals
 from shelfwatch.scratch import materialize, store
 
 
@@ -165,8 +166,7 @@ class Mixture:
         piece = F.struct("first_word", "n_words", "shard", "slot")
         uses = self.pieces().groupBy("document", "offset", "size", "epoch")
         listed = uses.agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_words").alias("taken"))
-        rows = top_per_group(self.docs.select(F.struct("*").alias("row"), _document_key()), ["document"], ["row"], 1)
-        return listed.join(rows, "document")
+        return listed.join(distinct_rows(self.docs, _document_key()), "document")
 
     @staticmethod
     def _piece_texts() -> Column:

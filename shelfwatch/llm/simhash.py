@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.expressions import ascii_lower, document_key, let, windows, words
+from shelfwatch.llm.tables import distinct_rows
 from shelfwatch.llm.tasks import close_pairs
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.skew import lookup_join, top_per_group
+from shelfwatch.operators.skew import lookup_join
 from shelfwatch.scratch import materialize
 
 _LOW_HALF = (1 << 32) - 1
@@ -113,5 +114,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of ``near_duplicate_groups``, that with the smallest id, with all its columns."""
     leaders = _components(docs, shingle_words, max_distance, tile_rows).where("document = leader").select("document")
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    return top_per_group(rows, ["document"], ["row"], 1).join(leaders, "document", "left_semi").select("row.*")
+    return distinct_rows(docs, document_key()).join(leaders, "document", "left_semi").select("row.*")

@@ -1,10 +1,11 @@
-"""Reading the corpus tables, and drawing bounded samples to fit models on."""
+"""Reading the corpus tables, and choosing rows from them in ways that reruns repeat."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.skew import top_per_group
 from shelfwatch.sources.folders import Folder
 
 # Spark does not cut a scan into pieces smaller than this.
@@ -32,3 +33,9 @@ def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), key), 11) / 2.0**53
     share = (2 * limit + 100) / max(df.count(), 1)
     return df.where(ticket < share).orderBy(ticket, *df.columns).limit(limit)
+
+
+def distinct_rows(docs: DataFrame, key: Column) -> DataFrame:
+    """For each value of the key, named ``document``, one ``row`` with all its columns; always the same one."""
+    rows = docs.select(F.struct("*").alias("row"), key.alias("document"))
+    return top_per_group(rows, ["document"], [F.col("row").dropFields("text").cast("string")], 1).drop("place")
