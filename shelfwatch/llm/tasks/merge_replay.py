@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _GAP = -1
 # So many positions at a time keep the working arrays in the processor's cache.
 _CACHED_POSITIONS = 1 << 16
+# Spelling ids out and decoding them takes ten times the size of the text, so a slab is passed on in pieces.
+_OUTPUT_BYTES = 1 << 20
 
 
 class Vocabulary:
@@ -172,8 +175,8 @@ def _encode_chunks(chunks: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return _join(_encode_words(words.dictionary, vocabulary), picks, np.append(0, n_words.cumsum()))
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """The ids of each text.
+def _chunk(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks of all texts, and the number of each text's first.
 
     The pattern always starts a new match at a space that touches a visible character, and at a sign or
     digit after a letter. Texts are cut there first, so that each distinct chunk is read only once.
@@ -185,8 +188,25 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     is_cut[1:-1] |= (data[1:] == ord(" ")) & (is_visible[:-2] | is_visible[2:] & ~is_cut[2:])
     is_cut[1:-1] |= (data[1:] < ord("A")) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cuts = np.flatnonzero(is_cut)
-    chunks = _cut(data, cuts).dictionary_encode()
-    return _join(_encode_chunks(chunks.dictionary, vocabulary), chunks.indices, cuts.searchsorted(offsets))
+    return _cut(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
+
+
+def _encoder(texts: pa.Array, vocabulary: Vocabulary) -> Callable[[int, int], pa.Array]:
+    """Replay the merges for all texts. The function returned spells out the ids of a range of them."""
+    chunks, firsts = _chunk(texts)
+    # Arrow keeps freed memory for itself, where numpy cannot use it.
+    pa.default_memory_pool().release_unused()
+    chunk_ids, picks = _encode_chunks(chunks.dictionary, vocabulary), chunks.indices
+
+    def ids(start: int, end: int) -> pa.Array:
+        return _join(chunk_ids, picks[firsts[start] : firsts[end]], firsts[start : end + 1] - firsts[start])
+
+    return ids
+
+
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The ids of each text."""
+    return _encoder(texts, vocabulary)(0, len(texts))
 
 
 def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -200,19 +220,27 @@ def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pc.if_else(is_readable, _cut(data, offsets[bounds]), None).cast(pa.binary())
 
 
+def _even_ranges(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that each hold at most ``n_bytes`` and one more text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    size = ends.max(initial=0)
+    cuts = ends.searchsorted(np.linspace(0, size, size // n_bytes + 2)[1:-1])
+    return pairwise(sorted({0, *cuts.tolist(), len(texts)}))
+
+
+def _encode_slab(slab: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    ids = _encoder(slab["text"], vocabulary)
+    for start, end in _even_ranges(slab["text"], _OUTPUT_BYTES):
+        yield slab[start:end].append_column("ids", ids(start, end).cast(pa.list_(pa.int32()))).drop_columns("text")
+
+
 def encode_batches(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, slab_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by ``ids``, working on even slabs of at most ``slab_bytes`` and one more text."""
+    """Replace ``text`` by ``ids``, one slab at a time."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        size = ends.max(initial=0)
-        cuts = ends.searchsorted(np.linspace(0, size, size // slab_bytes + 2)[1:-1])
-        bounds = sorted({0, *cuts.tolist(), len(batch)})
-        for start, end in zip(bounds, bounds[1:]):
-            slab = batch[start:end]
-            ids = encode_texts(slab["text"], vocabulary).cast(pa.list_(pa.int32()))
-            yield slab.append_column("ids", ids).drop_columns("text")
+        for start, end in _even_ranges(batch["text"], slab_bytes):
+            yield from _encode_slab(batch[start:end], vocabulary)
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
