@@ -107,7 +107,9 @@ def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``block_no`` and ``epoch`` in each ``slot`` of each shard, and how many words it is to give."""
     in_shard = Window.partitionBy("shard")
-    placed = counts.withColumns(
+    # A few rows of counts stand for many slots, so Spark must not merge their partitions for being small.
+    n_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = counts.repartition(n_partitions, "shard").withColumns(
         {
             "shard_size": F.sum("count").over(in_shard),
             "first_slot": F.sum("count").over(in_shard.orderBy("source_key")) - F.col("count"),
