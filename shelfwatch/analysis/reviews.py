@@ -10,8 +10,10 @@ from shelfwatch.functions.decisions import is_ban, is_ruling
 from shelfwatch.functions.text import squish
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.records import with_title_key
+from shelfwatch.operators.skew import lookup_join
 from shelfwatch.operators.tabular import ROW_KEY
 from shelfwatch.operators.versions import newest_row
+from shelfwatch.scratch import materialize
 
 
 def rulings(review_rows: DataFrame) -> DataFrame:
@@ -68,3 +70,29 @@ def conflicting_decisions(review_rows: DataFrame) -> DataFrame:
         F.count_if(bans & releases).alias("n_states_both"),
     )
     return titles.where("n_bans > 0 and n_releases > 0")
+
+
+def reconcile_lists(listed_records: DataFrame, review_rows: DataFrame) -> DataFrame:
+    """Each title that a state lists or last ruled to ban, with the ``finding`` of comparing the two.
+
+    Only states that have both a list and a ruling take part.
+    """
+    keys = ["state", "title_key"]
+    listed = with_title_key(listed_records).groupBy(*keys).agg(F.count("*").alias("n_records"))
+    both = materialize(listed.join(latest_rulings(rulings(review_rows)), keys, "full"))
+    states = both.groupBy("state").agg(F.least(F.count("n_records"), F.count("is_banned")).alias("n_fewer"))
+    finding = (
+        F.when(F.isnull("n_records"), "banned_but_unlisted")
+        .when(F.isnull("is_banned"), "no_ruling")
+        .when(F.col("is_banned"), "confirmed")
+        .otherwise("released_but_listed")
+    )
+    of_interest = both.where("n_records > 0 or is_banned")
+    return lookup_join(of_interest, states.where("n_fewer > 0"), ["state"], "left_semi").select(
+        *keys,
+        finding.alias("finding"),
+        F.zeroifnull("n_records").alias("n_records"),
+        "review_day",
+        F.col("doc_id").alias("review_doc_id"),
+        F.col("row_no").alias("review_row_no"),
+    )

@@ -15,7 +15,7 @@ from shelfwatch.jobs import cleaning
 from shelfwatch.jobs.backlog import Backlog
 from shelfwatch.jobs.corrections import RecordStore
 from shelfwatch.jobs.current_lists import CurrentLists
-from shelfwatch.jobs.publishing import separate_valid_records
+from shelfwatch.jobs.publishing import publish_current_bans, separate_valid_records
 from shelfwatch.operators.records import document_order
 from shelfwatch.plans.catalog import named_queries
 from shelfwatch.schemas import TABLE_SCHEMAS
@@ -99,6 +99,12 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     _finish(cleaning.CleaningRun(accepted, n_written, faulty), args.output_dir)
 
 
+def _publish_current(spark: SparkSession, args: Arguments) -> None:
+    """Write the corrected, valid records of each list's newest edition as state CSVs."""
+    tables = read_tables(spark, args.data_dir, "submitted_records", "record_corrections", "deliveries")
+    _finish(publish_current_bans(*tables, args.output_dir, args.single_file), args.output_dir)
+
+
 def _merge_corrections(spark: SparkSession, args: Arguments) -> None:
     """Merge record_corrections into the stored records."""
     store = RecordStore(spark, args.output_dir)
@@ -153,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--mappings", required=True, help="CSV file of state, source_column, target_column")
     everything = command("clean-all", _clean_all, "data_dir", "raw_dir", "output_dir")
     everything.add_argument("--pdf", action="store_true", help="clean PDFs too, with the built-in decoder")
-    for writes_csv in (documents, tables, everything, command("publish", _publish, "data_dir", "output_dir")):
+    publish = command("publish", _publish, "data_dir", "output_dir")
+    publish_current = command("publish-current", _publish_current, "data_dir", "output_dir")
+    for writes_csv in (documents, tables, everything, publish, publish_current):
         writes_csv.add_argument("--single-file", action="store_true", help="write one cleaned_<state>.csv per state")
 
     backlog = command("backlog", _backlog, "data_dir", "output_dir")

@@ -35,7 +35,7 @@ def date_shape(text: ColumnOrName) -> Column:
     return shape.otherwise("other")
 
 
-def _real_day(year_month_day: Column) -> Column:
+def real_day(year_month_day: Column) -> Column:
     """Cast yyyy-M-d to a date, null if the calendar has no such day. It has no year 0."""
     return F.replace(year_month_day, F.lit("0000-"), F.lit("?")).try_cast("date")
 
@@ -43,7 +43,7 @@ def _real_day(year_month_day: Column) -> Column:
 def iso_day(text: ColumnOrName) -> Column:
     """The real day written exactly as yyyy-MM-dd, else null."""
     text = column(text)
-    return F.when(text.rlike(DATE_SHAPES["iso"]), _real_day(text))
+    return F.when(text.rlike(DATE_SHAPES["iso"]), real_day(text))
 
 
 def parse_day(text: ColumnOrName) -> Column:
@@ -51,7 +51,7 @@ def parse_day(text: ColumnOrName) -> Column:
     text = column(text)
     month_no = F.find_in_set(F.lower(F.substring_index(text, " ", 1)), F.lit(",".join(MONTH_NAMES).lower()))
     day_no = F.regexp_extract(text, DATE_SHAPES["month_name"], 2)
-    return _real_day(
+    return real_day(
         F.when(text.rlike(DATE_SHAPES["iso"]), text)
         .when(text.rlike(DATE_SHAPES["slash"]), F.regexp_replace(text, DATE_SHAPES["slash"], "$3-$1-$2"))
         .when(text.rlike(DATE_SHAPES["dot"]), F.regexp_replace(text, DATE_SHAPES["dot"], "$3-$1-$2"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.records import union_records
 from shelfwatch.schemas import RECORD_COLUMNS, RECORD_SCHEMA, TABLE_SCHEMAS
 from shelfwatch.sources.stored_table import KeyedTable
 
@@ -28,6 +29,29 @@ def _winning_versions(versions: DataFrame) -> DataFrame:
     return merged.select("record_id", "was_submitted", "winner.*")
 
 
+def _submitted_versions(submitted: DataFrame) -> DataFrame:
+    unchanged = {"was_submitted": F.lit(True), "correction_id": F.lit(None), "is_deleted": F.lit(False)}
+    return submitted.withColumnRenamed("submitted_at", "changed_at").withColumns(unchanged)
+
+
+def _corrected_versions(corrections: DataFrame) -> DataFrame:
+    flags = {"was_submitted": F.lit(False), "is_deleted": F.col("change_kind") == DELETE}
+    changes = corrections.where(F.col("change_kind").isin(UPSERT, DELETE))
+    return changes.withColumnRenamed("corrected_at", "changed_at").withColumns(flags)
+
+
+def _standing(winners: DataFrame) -> DataFrame:
+    outcome = F.when(F.isnull("correction_id"), "unchanged").when(F.col("was_submitted"), "updated")
+    return winners.where("not is_deleted").select(
+        "record_id", "state", *RECORD_COLUMNS, outcome.otherwise("inserted").alias("outcome"), "changed_at"
+    )
+
+
+def corrected_records(submitted: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What a new ``RecordStore`` would hold after taking both tables, without storing anything."""
+    return _standing(_winning_versions(union_records(_submitted_versions(submitted), _corrected_versions(corrections))))
+
+
 class RecordStore:
     """Submitted records with their corrections applied.
 
@@ -43,25 +67,16 @@ class RecordStore:
 
     def load(self, submitted: DataFrame) -> None:
         """Store submitted records, which have one row per ``record_id``."""
-        unchanged = {"was_submitted": F.lit(True), "correction_id": F.lit(None), "is_deleted": F.lit(False)}
-        self._records.add(submitted.withColumnRenamed("submitted_at", "changed_at").withColumns(unchanged))
+        self._records.add(_submitted_versions(submitted))
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply upserts and deletes, and set corrections of other kinds aside."""
-        applies = F.col("change_kind").isin(UPSERT, DELETE)
-        flags = {"was_submitted": F.lit(False), "is_deleted": F.col("change_kind") == DELETE}
-        changes = corrections.where(applies).withColumnRenamed("corrected_at", "changed_at").withColumns(flags)
-        self._set_aside.upsert(corrections.where(~applies))
-        self._records.upsert(changes)
+        self._set_aside.upsert(corrections.where(~F.col("change_kind").isin(UPSERT, DELETE)))
+        self._records.upsert(_corrected_versions(corrections))
 
     def records(self) -> DataFrame:
         """The records as they now stand, each with its ``outcome`` and the time it last changed."""
-        outcome = F.when(F.isnull("correction_id"), "unchanged").when(F.col("was_submitted"), "updated")
-        return (
-            self._records.read()
-            .where("not is_deleted")
-            .select("record_id", "state", *RECORD_COLUMNS, outcome.otherwise("inserted").alias("outcome"), "changed_at")
-        )
+        return _standing(self._records.read())
 
     def set_aside(self) -> DataFrame:
         """Comments and other corrections that change no record."""

@@ -19,6 +19,14 @@ _SCHEMA = (
 )
 
 
+def current_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Those of the records that belong to their list's newest edition, with its ``list_id`` and ``received_at``."""
+    logged = deliveries.select("doc_id", "list_id", "received_at")
+    list_key = F.coalesce(F.concat(F.lit("list "), "list_id"), F.concat(F.lit("document "), "doc_id"))
+    editions = records.select("doc_id").distinct().join(logged, "doc_id", "left").withColumn("list_key", list_key)
+    return lookup_join(records, newest_row(editions, ["list_key"], _EDITION_ORDER), ["doc_id"], "inner")
+
+
 class CurrentLists:
     """A stored table in which a newer edition replaces all rows of its list.
 
@@ -31,11 +39,7 @@ class CurrentLists:
 
     def load(self, records: DataFrame, deliveries: DataFrame) -> None:
         """Load whole editions, in any order. An older or repeated edition changes nothing."""
-        logged = deliveries.select("doc_id", "list_id", "received_at")
-        list_key = F.coalesce(F.concat(F.lit("list "), "list_id"), F.concat(F.lit("document "), "doc_id"))
-        editions = records.select("doc_id").distinct().join(logged, "doc_id", "left").withColumn("list_key", list_key)
-        newest = newest_row(editions, ["list_key"], _EDITION_ORDER)
-        rows = lookup_join(records, newest, ["doc_id"], "inner")
+        rows = current_records(records, deliveries)
         self._table.add(rows.withColumn("load_no", F.lit(self._table.version())))
 
     def records(self) -> DataFrame:

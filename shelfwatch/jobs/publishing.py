@@ -1,15 +1,26 @@
-"""Checking the records that volunteers hand in, and stacking them for browsing."""
+"""Checking the records that volunteers hand in, publishing them, and stacking them for browsing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.records import union_records, validate_records
+from shelfwatch.jobs.cleaning import QUARANTINE, CleaningRun
+from shelfwatch.jobs.corrections import corrected_records
+from shelfwatch.jobs.current_lists import current_records
+from shelfwatch.operators.records import (
+    document_order,
+    has_usable_title,
+    normalize_whitespace,
+    union_records,
+    validate_records,
+)
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.operators.tabular import clean_review_rows
 from shelfwatch.schemas import RECORD_COLUMNS
-from shelfwatch.sources.folders import Folder, publish_table_by_state
+from shelfwatch.scratch import materialize
+from shelfwatch.sources.folders import Folder, publish_table, publish_table_by_state
+from shelfwatch.sources.state_csv import write_records_csv
 
 
 def separate_valid_records(records: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,3 +49,36 @@ def publish_browsing_table(
     stacked = lookup_join(stacked, systems.select("state", "state_name"), ["state"])
     provenance = ("origin", "record_id", "doc_id", "line_no", "row_no", "state", "state_name", "file_name")
     return publish_table_by_state(stacked.select(*provenance, *RECORD_COLUMNS), output_dir, "records")
+
+
+def _publishing_outcomes(submitted: DataFrame, corrections: DataFrame, deliveries: DataFrame) -> DataFrame:
+    places = submitted.select("record_id", "doc_id", "line_no")
+    merged = corrected_records(submitted, corrections).drop("outcome", "changed_at").join(places, "record_id", "left")
+    records = materialize(validate_records(normalize_whitespace(merged, ["title", "author"])))
+
+    current = current_records(places.select("doc_id").distinct(), deliveries).selectExpr("doc_id", "true as is_current")
+    # Within a struct, nulls are equal to each other.
+    records = records.withColumn("upload", F.struct("doc_id", "line_no", "state", *RECORD_COLUMNS))
+    firsts = records.where(F.isnotnull("line_no")).groupBy("upload").agg(F.min("record_id").alias("first_id"))
+    outcome = (
+        F.when(F.isnotnull("doc_id") & F.isnull("is_current"), "superseded")
+        .when(~F.col("is_valid") | ~has_usable_title(), "invalid")
+        .when(F.col("first_id") < F.col("record_id"), "resent")
+        .otherwise("published")
+    )
+    judged = lookup_join(lookup_join(records, current, ["doc_id"]), firsts, ["upload"])
+    return judged.select("record_id", "doc_id", "line_no", "state", *RECORD_COLUMNS, outcome.alias("outcome"))
+
+
+def publish_current_bans(
+    submitted: DataFrame, corrections: DataFrame, deliveries: DataFrame, output_dir: str, single_file: bool = False
+) -> CleaningRun:
+    """Write the corrected records of each list's newest edition as state CSVs, in place of earlier ones.
+
+    Every record that was not deleted is returned with its ``outcome``: ``superseded`` by a newer edition,
+    ``invalid`` and put in quarantine, ``resent`` for the same line of the same document, or ``published``.
+    """
+    records = materialize(_publishing_outcomes(submitted, corrections, deliveries))
+    published = records.where("outcome = 'published'")
+    n_written = write_records_csv(published, output_dir, document_order(published), single_file)
+    return CleaningRun(records, n_written, publish_table(records.where("outcome = 'invalid'"), output_dir, QUARANTINE))

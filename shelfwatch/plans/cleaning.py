@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.jobs import cleaning
 from shelfwatch.jobs.backlog import Backlog
-from shelfwatch.operators import tabular
+from shelfwatch.operators import review_dates, tabular
 from shelfwatch.plans.inputs import raw_folder
-from shelfwatch.plans.sql_fragments import FIVE_COLUMNS, IS_BAN, day, squish
+from shelfwatch.plans.sql_fragments import FIVE_COLUMNS, IS_BAN, MONTH, day, squish
 from shelfwatch.schemas import RECORD_COLUMNS
-from shelfwatch.scratch import scratch_folder
+from shelfwatch.scratch import materialize, scratch_folder
+from shelfwatch.sources.folders import publish_table
 from shelfwatch.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def clean_outline_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the pages of bulleted lists; ``written`` marks those that reached the CSVs."""
@@ -97,3 +102,35 @@ def resume_outline_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Backlog(spark, path)
     restarted.run(pages, deliveries, keywords, batches_per_step=half)
     return restarted.ledger()
+
+
+def resolve_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review date, read in its own log's order of day and month, with spreadsheet damage undone."""
+    resolved = materialize(review_dates.resolve_review_dates(read_table(spark, data_dir, "review_rows")))
+    output_dir = scratch_folder(spark, "dates")
+    publish_table(review_dates.unreadable_dates(resolved), output_dir, "unreadable")
+    log.info("Unreadable dates are listed in %s/unreadable", output_dir)
+    return resolved.drop("state", "reviewed")
+
+
+RESOLVE_REVIEW_DATES_SQL = rf"""
+WITH readings AS (
+    SELECT doc_id, row_no, coalesce({squish("reviewed")}, '') AS t, string_split_regex(t, '[/.]') AS p,
+        CASE WHEN regexp_full_match(t, '\d\d?(/\d\d?/|\.\d\d?\.)\d\d(\d\d)?') THEN lpad(p[3], 4, '20') END AS y,
+        try_cast(nullif(y, '0000') || '-' || p[2] || '-' || p[1] AS DATE) AS dmy,
+        try_cast(nullif(y, '0000') || '-' || p[1] || '-' || p[2] AS DATE) AS mdy
+    FROM (SELECT DISTINCT doc_id, row_no, reviewed FROM review_rows)
+), ordered AS (
+    SELECT *, count(dmy) FILTER (mdy IS NULL) OVER whole > count(mdy) FILTER (dmy IS NULL) OVER whole AS day_first
+    FROM readings WINDOW whole AS (PARTITION BY doc_id)
+)
+SELECT doc_id, row_no, day_first, CASE
+    WHEN y IS NOT NULL THEN if(day_first, dmy, mdy)::VARCHAR
+    WHEN regexp_full_match(t, '\d{{4}}-\d\d?-\d\d?( \d\d:\d\d:\d\d)?') AND NOT starts_with(t, '0000')
+        THEN try_cast(split_part(t, ' ', 1) AS DATE)::VARCHAR
+    WHEN regexp_full_match(t, '\d{{5}}') THEN (DATE '1899-12-30' + try_cast(t AS INT))::VARCHAR
+    WHEN regexp_full_match(t, '(?i)\d{{4}}(\.0)?|({MONTH}|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{{4}}')
+        THEN regexp_extract(t, '\d{{4}}')
+    ELSE ({day("t")})::VARCHAR END AS date,
+    CASE length(date) WHEN 10 THEN 'day' WHEN 4 THEN 'year' ELSE if(t = '', 'missing', 'unreadable') END AS status
+FROM ordered"""

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.analysis.reviews import reconcile_lists
 from shelfwatch.jobs import publishing
 from shelfwatch.jobs.corrections import RecordStore
-from shelfwatch.jobs.current_lists import CurrentLists
+from shelfwatch.jobs.current_lists import CurrentLists, current_records
 from shelfwatch.operators import records
 from shelfwatch.plans.cleaning import CLEAN_TABULAR_LISTS_SQL
 from shelfwatch.plans.sql_fragments import FIVE_COLUMNS, KEYED_RECORDS, fold, is_blank, is_valid_date, squish, utc
+from shelfwatch.plans.streams import STREAM_CURRENT_DECISIONS_SQL
 from shelfwatch.schemas import RECORD_COLUMNS
 from shelfwatch.scratch import scratch_folder
 from shelfwatch.sources import state_csv
@@ -185,3 +187,43 @@ REFRESH_CURRENT_LISTS_SQL = f"""
 SELECT record_id, list_id, doc_id, r.state, {FIVE_COLUMNS}
 FROM submitted_records r LEFT JOIN deliveries USING (doc_id)
 QUALIFY list_id IS NULL OR rank() OVER (PARTITION BY list_id ORDER BY received_at DESC, doc_id DESC) = 1"""
+
+
+def publish_current_bans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the corrected, current and valid records, and say of each record why it is in or out."""
+    tables = read_tables(spark, data_dir, "submitted_records", "record_corrections", "deliveries")
+    run = publishing.publish_current_bans(*tables, scratch_folder(spark, "published"))
+    return run.records.drop("doc_id", "line_no")
+
+
+PUBLISH_CURRENT_BANS_SQL = f"""
+WITH tidy AS (
+    SELECT * REPLACE ({squish("title")} AS title, {squish("author")} AS author) FROM ({MERGE_RECORD_CORRECTIONS_SQL})
+    LEFT JOIN (SELECT record_id, doc_id, line_no FROM submitted_records) USING (record_id)
+)
+SELECT record_id, state, {FIVE_COLUMNS}, CASE
+    WHEN doc_id IS NOT NULL AND record_id NOT IN (SELECT record_id FROM ({REFRESH_CURRENT_LISTS_SQL})) THEN 'superseded'
+    WHEN coalesce(length(title), 0) < 2 OR NOT ({is_blank("date")} OR {is_valid_date("date")}) THEN 'invalid'
+    WHEN line_no IS NOT NULL AND record_id > min(record_id) OVER (PARTITION BY doc_id, line_no, state, {FIVE_COLUMNS})
+        THEN 'resent'
+    ELSE 'published' END AS outcome
+FROM tidy"""
+
+
+def reconcile_lists_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each state's current lists with its latest rulings, to find stale listings and unlisted bans."""
+    submitted, deliveries, reviews = read_tables(spark, data_dir, "submitted_records", "deliveries", "review_rows")
+    return reconcile_lists(current_records(submitted, deliveries), reviews)
+
+
+RECONCILE_LISTS_WITH_REVIEWS_SQL = f"""
+WITH listed AS (
+    SELECT state, {fold("title")} AS title_key, count(*) AS n FROM ({REFRESH_CURRENT_LISTS_SQL})
+    WHERE NOT {is_blank("title")} GROUP BY ALL
+), latest AS ({STREAM_CURRENT_DECISIONS_SQL})
+SELECT state, title_key,
+    CASE WHEN n IS NULL THEN 'banned_but_unlisted' WHEN is_banned THEN 'confirmed'
+         WHEN NOT is_banned THEN 'released_but_listed' ELSE 'no_ruling' END AS finding,
+    coalesce(n, 0) AS n_records, review_day, doc_id AS review_doc_id, row_no AS review_row_no
+FROM listed FULL JOIN latest USING (state, title_key)
+WHERE (n > 0 OR is_banned) AND state IN (SELECT state FROM listed INTERSECT SELECT state FROM latest)"""

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 
 from shelfwatch.cli import main
 from shelfwatch.jobs import cleaning
+from shelfwatch.operators.review_dates import resolve_review_dates, unreadable_dates
 from shelfwatch.operators.tabular import MAPPING_TARGETS, conform_columns
 from shelfwatch.plans import cleaning as queries
 from shelfwatch.plans.outlines import SELECT_ENTRIES_SQL
@@ -255,3 +256,35 @@ def test_given_date_formats_come_before_the_usual_ones(spark):
     table = frame(spark, [("Salt", day) for day in ("7/3/2019", "3/25/2019", "31/2/2019")], "name string, day string")
     conformed = conform_columns(table, {"title": "name", "date": "day"}, date_formats=["d/M/yyyy"])
     assert rows(conformed, "date") == [("2019-03-07",), ("2019-03-25",), ("31/2/2019",)]
+
+
+def test_review_dates_follow_their_own_log_unless_the_states_format_is_given(spark):
+    expected = {
+        (1, "north", "25/3/19"): "2019-03-25",
+        (1, "north", "7.3.2019"): "2019-03-07",
+        (1, "north", "3/25/2019 "): None,
+        (1, "north", "26/3/19"): "2019-03-26",
+        (2, "north", "7/3/2019"): "2019-07-03",
+        (2, "north", "43831"): "2020-01-01",
+        (2, "north", "2019-3-7 00:00:00"): "2019-03-07",
+        (2, "north", "2019.0"): "2019",
+        (2, "north", "SEP  2019"): "2019",
+        (3, "south", "7/3/2019"): "2019-03-07",
+    }
+    given = [(doc_id, row_no, state, None, None, text) for row_no, (doc_id, state, text) in enumerate(expected)]
+    resolved = resolve_review_dates(frame(spark, given + given[2:3] * 5, "review_rows"), {"south": ["d/M/yyyy"]})
+    assert {row[:3]: row[3] for row in rows(resolved, "doc_id", "state", "reviewed", "date")} == expected
+    assert rows(unreadable_dates(resolved)) == [(1, 2, "north", "3/25/2019 ")]
+
+
+def test_only_current_valid_records_are_published_once(spark, tmp_path, capsys):
+    records = [(1, 1, 1, "north", "Old"), (2, 2, 1, "north", " Salt"), (3, 2, 1, "north", "Salt")]
+    tables = {
+        "submitted_records": [*records, (4, 2, 2, "north", "X")],
+        "deliveries": [(1, 10, "north"), (2, 10, "north")],
+        "record_corrections": [(1, 9, "upsert", "south", "Rime")],
+    }
+    main(["publish-current", write_tables(tmp_path / "data", tables), str(tmp_path / "out")])
+    titles = {name: [record[0] for record in found] for name, found in published(tmp_path / "out").items()}
+    assert titles == {"cleaned_north": ["Salt"], "cleaned_south": ["Rime"]}
+    assert "1 files or rows are in quarantine" in capsys.readouterr().out

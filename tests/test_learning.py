@@ -7,10 +7,11 @@ from statistics import mean
 import pytest
 
 from shelfwatch.analysis.reasons import split_reasons
-from shelfwatch.plans.models import learn_entry_authors, learn_publication_type
+from shelfwatch.learning.column_targets import agreement, proposed_mappings, suggest_targets
+from shelfwatch.plans.models import learn_entry_authors, learn_publication_type, suggest_column_mappings
 from shelfwatch.plans.reasons import cluster_rejection_reasons
 from shelfwatch.sources.tables import read_tables
-from tests.support import rows, table_rows, write_tables
+from tests.support import frame, rows, table_rows, write_tables
 
 
 def by_entry(result):
@@ -110,3 +111,18 @@ def test_settled_themes_agree_with_the_hand_labels(spark, medium_dir):
     for side in (0, 1):
         largest = {pair[side]: count for pair, count in reversed(pairs.most_common())}
         assert sum(largest.values()) >= 0.85 * pairs.total()
+
+
+def test_suggested_targets_agree_with_the_mappings(spark, medium_dir):
+    assert agreement(suggest_column_mappings(spark, medium_dir)) >= 0.95
+
+
+def test_suggestions_ignore_headers_and_the_states_own_mappings(spark):
+    given = [("north", ["Name", "Day", " "], ["The Salt Road", "3/7/2019", "x"])] * 2
+    given += [("south", ["name", "DAY ", "Blank"], ["4/8/2020", "The Rime", " "])]
+    cells = spark.createDataFrame(given, "state string, headers array<string>, cells array<string>")
+    mappings = [("north", "name", "title"), ("north", "Day", "date"), ("south", "name", "author")]
+    suggestions = suggest_targets(cells, frame(spark, mappings, "column_mappings"))
+    south = [("south", "day", 1, None, "title"), ("south", "name", 1, "author", "date")]
+    assert sorted(rows(suggestions.where("state = 'south'"))) == south
+    assert rows(proposed_mappings(suggestions)) == [("south", "day", "title")]
