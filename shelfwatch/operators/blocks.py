@@ -64,8 +64,8 @@ def _first_match(values: Column, test: Callable[[Column], Column]) -> Column:
 def _measure(pages: DataFrame, style: ListStyle) -> DataFrame:
     """Each page's size and edges. A *break* is a blank line or one with a marker, which continues no item.
 
-    ``n_lead`` counts the lines before the first break. ``ends_in_item`` tells whether the last break
-    starts an item, and is null on a page without any.
+    ``n_lead`` counts the lines before the first break, all if there is none. ``ends_in_item`` tells whether
+    the last break starts an item.
     """
 
     def has_marker(index: Column) -> Column:
@@ -82,7 +82,7 @@ def _measure(pages: DataFrame, style: ListStyle) -> DataFrame:
         F.octet_length("text").alias("n_bytes"),
         n_lines.alias("n_lines"),
         F.coalesce(_first_match(F.sequence(F.lit(0), n_lines - 1), is_break), n_lines).alias("n_lead"),
-        F.when(F.isnotnull("last_break"), has_marker(F.col("last_break"))).alias("ends_in_item"),
+        has_marker(F.col("last_break")).alias("ends_in_item"),
     )
 
 
@@ -97,7 +97,7 @@ def _cut_into_blocks(measured: DataFrame, pages_per_block: int) -> DataFrame:
 def _place_pages(cut: DataFrame, documents: DataFrame | None) -> DataFrame:
     """Each page's ``lines_before`` it in the document, and the ``owner``: the block of the item still open there."""
     # A page without a break yields null here, and so passes on what it found.
-    left_open = F.when(F.isnotnull("ends_in_item"), F.array(F.when(F.col("ends_in_item"), F.col("block"))))
+    left_open = F.when(F.col("n_lead") < F.col("n_lines"), F.array(F.when(F.col("ends_in_item"), F.col("block"))))
     cut = cut.withColumn("left_open", left_open)
     runs = cut.groupBy(*_RUN).agg(
         F.sum("n_lines").alias("n_lines"),
