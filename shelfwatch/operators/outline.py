@@ -17,6 +17,16 @@ from shelfwatch.operators.keywords import Keywords
 from shelfwatch.operators.records import drop_short_titles, has_usable_title
 
 
+def tagged_items(grouped: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+    """Merge lines by their ``item_no``, and tag the items that are headings."""
+    return (
+        lines.merge_continuations(grouped)
+        .transform(headings.strip_markers, style=style)
+        .transform(headings.tag_year_headers, style=style)
+        .transform(headings.tag_series_headers, style)
+    )
+
+
 def outline_items(
     pages: DataFrame,
     pages_per_block: int = PAGES_PER_BLOCK,
@@ -28,10 +38,7 @@ def outline_items(
         lines.pages_to_lines(pages, pages_per_block, style, documents)
         .transform(lines.classify_lines, style)
         .transform(lines.group_continuations, style)
-        .transform(lines.merge_continuations)
-        .transform(headings.strip_markers, style=style)
-        .transform(headings.tag_year_headers, style=style)
-        .transform(headings.tag_series_headers, style)
+        .transform(tagged_items, style)
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,27 +107,38 @@ class AppendTable:
 class DocumentTable(AppendTable):
     """An ``AppendTable`` stored in buckets of ``doc_id`` and sorted by it, for looking a batch's documents up.
 
-    ``n_buckets`` must stay the same for the life of the table.
+    Within a document, rows are sorted by the ``positions`` columns, so that a part of a long one can be
+    looked up too. ``n_buckets`` must stay the same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, n_buckets: int = DOCUMENT_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        n_buckets: int = DOCUMENT_BUCKETS,
+        positions: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema)
         self._n_buckets = n_buckets
+        self._order = ["doc_id", *positions]
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(self._n_buckets)).alias("bucket")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         divided = rows.select("*", self._bucket()).hint("rebalance", "bucket")
-        divided.sortWithinPartitions("bucket", "doc_id").write.partitionBy("bucket").parquet(path)
+        divided.sortWithinPartitions("bucket", *self._order).write.partitionBy("bucket").parquet(path)
 
     def read_around(self, batch: DataFrame) -> DataFrame:
-        """At least the rows of the batch's documents: of their buckets only, the span of ids that the batch has."""
+        """At least the rows with the batch's ids and positions: of their buckets only, the spans that the batch has."""
         live, parts = self._live(), [self._scan([])]
-        for bucket, first, last in batch.groupBy(self._bucket()).agg(F.min("doc_id"), F.max("doc_id")).collect():
+        bounds = (F.array(F.min(name), F.max(name)) for name in self._order)
+        for bucket, *spans in batch.groupBy(self._bucket()).agg(*bounds).collect():
             holding = [commit for commit in live if self._folder.exists(f"{commit.name}/bucket={bucket}")]
             if holding:
-                parts.append(self._scan(holding, f"bucket={bucket}").where(F.col("doc_id").between(first, last)))
+                within = reduce(and_, (F.col(name).between(*span) for name, span in zip(self._order, spans)))
+                parts.append(self._scan(holding, f"bucket={bucket}").where(within))
         return reduce(lambda stacked, part: stacked.union(part), parts)
 
 

@@ -19,6 +19,8 @@ from shelfwatch.sources.tasks import markup
 # RFC 4180 with LF or CRLF line ends. A quote only has meaning at the start of a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+RECORDS_PER_PIECE = 1000
+_PIECE = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_PIECE}}}+"
 
 _UNIFORM_OPTIONS = {
     "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True},
@@ -46,11 +48,17 @@ def _rows_and_faults(rows: DataFrame) -> DataFrame:
 
 
 def csv_rows(files: DataFrame) -> DataFrame:
-    """The records after each file's header. One with another number of fields has the ``wrong_width``."""
-    split = with_computed_columns(files, {"records": F.regexp_extract_all(content_text(), F.lit(_RECORD), 0)})
-    headed = with_computed_columns(split, {"headers": _fields(F.get("records", 0))})
-    records = headed.select("*", F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("index", "record"))
-    rows = with_computed_columns(records, {"row_no": F.col("index") + 1, "cells": _fields(F.col("record"))})
+    """The records after each file's header. One with another number of fields has the ``wrong_width``.
+
+    The task that reads a file only cuts it into pieces of whole records. All tasks share in splitting those.
+    """
+    texts = files.withColumn("text", content_text())
+    headed = with_computed_columns(texts, {"headers": csv_header(F.col("text"))})
+    cut = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_PIECE), 0)).alias("piece_no", "piece")
+    pieces = headed.select(*FILE_COLUMNS, "problem", "headers", cut).repartition("doc_id", "piece_no")
+    split = F.posexplode_outer(F.regexp_extract_all("piece", F.lit(_RECORD), 0)).alias("index", "record")
+    records = pieces.select("*", split).withColumn("row_no", F.col("piece_no") * RECORDS_PER_PIECE + F.col("index"))
+    rows = with_computed_columns(records.where("row_no is distinct from 0"), {"cells": _fields(F.col("record"))})
     is_ragged = F.array_size("cells") != F.array_size("headers")
     problem = F.coalesce("problem", F.when(is_ragged, WRONG_WIDTH))
     return _rows_and_faults(rows.withColumns({"problem": problem, "detail": F.when(is_ragged, F.col("record"))}))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
+from shelfwatch.operators import sections
 from shelfwatch.operators.keywords import Keywords, prepare_keywords
-from shelfwatch.operators.outline import outline_candidates, outline_entries
-from shelfwatch.operators.records import union_records
+from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.operators.versions import newest_rows
 from shelfwatch.schemas import RECORD_SCHEMA, TABLE_SCHEMAS
@@ -23,10 +23,7 @@ from shelfwatch.sources.tables import stream_table
 from shelfwatch.streaming.job import StreamingJob
 
 _RECORDS_SCHEMA = f"doc_id bigint, line_no bigint, state string, {RECORD_SCHEMA}, written boolean"
-_ENTRIES_SCHEMA = (
-    "doc_id bigint, revision int, line_no bigint, line_type string, text string, "
-    "ban_year string, series_line bigint, series_title string"
-)
+_SECTIONS_SCHEMA = f"{sections.PARSED_SCHEMA}, revision int"
 
 
 class DocumentInbox(StreamingJob):
@@ -79,26 +76,40 @@ class DocumentInbox(StreamingJob):
 class PageInbox(StreamingJob):
     """Keeps each document's entries right while its pages come late, twice or out of order.
 
-    One late page can change the line number, year and text of any entry after it. So all pages are
-    kept, and a batch writes a new revision of just the documents that it touches.
+    One late page can change the line number, year and text of any entry after it. So entries are stored
+    relative to their section of the document, and a batch parses and revises only the sections that it
+    touches. ``n_buckets``, ``pages_per_section`` and ``style`` must stay the same for the life of ``path``.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str, n_buckets: int = DOCUMENT_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        path: str,
+        n_buckets: int = DOCUMENT_BUCKETS,
+        pages_per_section: int = sections.PAGES_PER_SECTION,
+        style: ListStyle = DEFAULT_STYLE,
+    ):
         super().__init__(spark, inbox, path)
-        keep_newest = partial(newest_rows, keys=["doc_id"], version=["revision"])
-        self._pages = DocumentTable(spark, f"{path}/pages", TABLE_SCHEMAS["list_pages"], n_buckets)
-        self._entries = KeyedTable(spark, f"{path}/entries", _ENTRIES_SCHEMA, ["doc_id"], keep_newest)
+        self._pages_per_section, self._style = pages_per_section, style
+        keep_newest = partial(newest_rows, keys=sections.SECTION, version=["revision"])
+        self._pages = DocumentTable(spark, f"{path}/pages", TABLE_SCHEMAS["list_pages"], n_buckets, ["page_no"])
+        self._sections = KeyedTable(spark, f"{path}/sections", _SECTIONS_SCHEMA, sections.SECTION, keep_newest)
 
     def source(self) -> DataFrame:
         return stream_table(self.spark, self.inbox, "list_pages")
 
     def store(self, batch: DataFrame, label: str) -> None:
         self._pages.add(batch, label)
-        touched = batch.select("doc_id").distinct()
-        entries = outline_entries(lookup_join(self._pages.read_around(batch), touched, ["doc_id"], "left_semi"))
-        # The extra row per document, without a line, retires old entries even if no new one is left.
-        self._entries.add(union_records(entries, touched).withColumn("revision", F.lit(self._pages.version())), label)
+        touched = sections.with_section(batch, self._pages_per_section).select(*sections.SECTION).distinct()
+        # The first and last page number of each section widen the span that is read to whole sections.
+        ends = F.array(*(F.col("section") * self._pages_per_section + n for n in (0, self._pages_per_section - 1)))
+        stored = self._pages.read_around(touched.withColumn("page_no", F.explode(ends)))
+        stored = sections.with_section(stored, self._pages_per_section)
+        pages = lookup_join(stored, touched, sections.SECTION, "left_semi")
+        parsed = sections.parse_sections(pages, self._pages_per_section, self._style)
+        self._sections.add(parsed.withColumn("revision", F.lit(self._pages.version())), label)
 
     def entries(self) -> DataFrame:
         """The entries that the pages received so far amount to."""
-        return self._entries.read().where(F.isnotnull("line_no")).drop("revision")
+        return sections.join_sections(self._sections.read(), self._style)

@@ -10,7 +10,9 @@ from shelfwatch.analysis.outlines import banned_series
 from shelfwatch.functions.lines import ListStyle
 from shelfwatch.operators.blocks import BLOCK_BYTES, blocks_of_lines
 from shelfwatch.operators.outline import clean_outline_lists, outline_entries
+from shelfwatch.operators.sections import join_sections, parse_sections
 from shelfwatch.plans import outlines as queries
+from shelfwatch.scratch import materialize
 from shelfwatch.session import overriding
 from shelfwatch.sources.tables import read_table
 from tests.odd_tables import LINES, random_pages
@@ -39,6 +41,14 @@ def test_blocks_give_the_same_entries_as_whole_documents(spark, tmp_path, pages_
     assert bag(entries.drop("block", "series_text")) == Counter(expected)
 
 
+@pytest.mark.parametrize("pages_per_section", [1, 7])
+def test_sections_parsed_apart_give_the_same_entries_as_whole_documents(spark, tmp_path, pages_per_section):
+    data_dir = write_tables(tmp_path, {"list_pages": random_pages(random.Random(pages_per_section), 3000)})
+    parsed = materialize(parse_sections(read_table(spark, data_dir, "list_pages"), pages_per_section))
+    assert set(rows(parsed, "is_inner")) == {(True,), (False,)}
+    assert bag(join_sections(parsed)) == Counter(run_sql(queries.SELECT_ENTRIES_SQL, data_dir)[1])
+
+
 def test_one_long_document_is_shared_among_tasks_and_read_once(spark, tmp_path):
     pages = [(1, 0, "2020\n• The Long Series"), *((1, page_no, "  o Volume") for page_no in range(1, 2000))]
     pages = read_table(spark, write_tables(tmp_path, {"list_pages": pages}), "list_pages")

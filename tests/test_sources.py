@@ -8,11 +8,13 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.plans import files as queries
+from shelfwatch.session import overriding
 from shelfwatch.sources.documents import scan_documents
 from shelfwatch.sources.raw_files import quarantined, read_files, readable
-from shelfwatch.sources.tabular import scan_tabular, scan_uniform_lists
+from shelfwatch.sources.tabular import RECORDS_PER_PIECE, scan_tabular, scan_uniform_lists
 from shelfwatch.sources.tasks.decoding import ITEMS_PER_BATCH, decode_batches
 from shelfwatch.sources.tasks.markup import record_rows
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
@@ -128,6 +130,17 @@ def test_csv_cells_come_back_as_pythons_writer_wrote_them(spark, tmp_path):
     assert bag(found, "file_name", "row_no", "headers", "cells") == Counter(expected)
 
 
+def test_one_large_csv_file_is_split_by_many_tasks(spark, tmp_path):
+    titles = [f'Salt,\r\n\n"Road" {n}' if n % 3 else f"Rime {n}" for n in range(20 * RECORDS_PER_PIECE)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\r\n\n").writerows((title, "x") for title in ["Title", *titles])
+    raw_dir = write_files(tmp_path, {"north/large.csv": text.getvalue()})
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sorted(rows(scan_tabular(spark, raw_dir, "csv"), "row_no", "headers", "cells", F.spark_partition_id()))
+    assert [row[:3] for row in found] == [(n, ("Title", "x"), (title, "x")) for n, title in enumerate(titles, 1)]
+    assert len({row[3] for row in found}) > 2
+
+
 def test_ragged_csv_records_are_quarantined_and_keep_their_number(spark, tmp_path):
     files = {"north/a.csv": 'a,b\n1\n\n12" single,2\n1,2,3\n', "north/header.csv": "a,b\n", "north/blank.csv": "\n\n"}
     found = scan_tabular(spark, write_files(tmp_path, files), "csv")

@@ -71,6 +71,18 @@ def test_a_late_page_revises_or_removes_entries(spark, folders):
     assert sorted(rows(job.entries(), *columns)) == [(1, 2, "Salt Road", "2020"), (3, 1, "Untouched", None)]
 
 
+def test_a_late_page_rewrites_only_its_section_of_a_long_document(spark, folders):
+    job = PageInbox(spark, *folders, pages_per_section=10)
+    deliver(job, "list_pages", [(1, page_no, f"• Title {page_no}") for page_no in range(300) if page_no != 25])
+    job.catch_up()
+    deliver(job, "list_pages", [(1, 25, "2021"), (1, None, "• No Page"), (None, 1, "• No Document")])
+    job.catch_up()
+    (revision,) = Path(job.path, "sections").glob("*-batch1")
+    assert set(rows(spark.read.parquet(str(revision)), "section")) == {(2,)}
+    expected = [(n + 1, f"Title {n}", "2021" if n > 25 else None) for n in range(300) if n != 25]
+    assert sorted(rows(job.entries(), "line_no", "text", "ban_year")) == expected
+
+
 def test_a_review_row_that_is_sent_again_is_stored_once(spark, folders):
     job = ReviewCleaner(spark, *folders)
     sound, faulty = (1, 1, "north", "Salt", None, "3/7/2019"), (2, 1, "north", "Rime", None, "soon")
