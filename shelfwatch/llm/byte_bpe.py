@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding and decoding, with the results of the tiktoken library.
 
 Words are not encoded one by one. A task gathers the distinct words of a slab of the corpus, thousands
-of documents at a time, and replays the vocabulary's merges over all of them together. No text is
-shuffled, and a task's memory follows the slab, not the corpus.
+of documents at a time, and replays the vocabulary's merges over all that it does not remember from the
+slabs before. No text is shuffled, and a task's memory follows the slab, not the corpus.
 """
 
 from __future__ import annotations

@@ -22,6 +22,8 @@ _GAP = -1
 _CACHED_POSITIONS = 1 << 16
 # Spelling ids out and decoding them takes ten times the size of the text, so a slab is passed on in pieces.
 _OUTPUT_BYTES = 1 << 20
+# Besides the chunks of its latest slab, a task remembers so many bytes of older ones.
+_REMEMBERED_BYTES = 4 << 20
 
 
 class Vocabulary:
@@ -54,8 +56,8 @@ class Vocabulary:
         """The rank of the token that each pair merges into, if any."""
         pairs = left.astype(np.int64) << 32 | right
         slots = self._home(pairs)
-        ranks = self._merged[slots]
-        astray = np.flatnonzero((ranks != _NO_MERGE) & (self._pairs[slots] != pairs))
+        ranks = self._merged.take(slots)
+        astray = np.flatnonzero((ranks != _NO_MERGE) & (self._pairs.take(slots) != pairs))
         while len(astray):
             tried = slots[astray] = slots[astray] + 1
             ranks[astray] = self._merged[tried]
@@ -83,8 +85,8 @@ class _Replay:
 
     def _post(self, at: np.ndarray) -> None:
         """Enter the pairs that now start at these positions into the index."""
-        ranks = self.due[at] = self.vocabulary.merge_ranks(self.tokens[at], self.tokens[self.after[at]])
-        entries = np.sort((ranks.astype(np.int64) << 32 | at)[ranks != _NO_MERGE])
+        ranks = self.due[at] = self.vocabulary.merge_ranks(self.tokens.take(at), self.tokens.take(self.after.take(at)))
+        entries = np.sort((ranks.astype(np.int64) << 32 | at).compress(ranks != _NO_MERGE))
         if not len(entries):
             return
         at, ranks = entries.astype(np.int32), entries >> 32
@@ -109,25 +111,32 @@ class _Replay:
         apart = (count - np.maximum.accumulate(np.where(overlaps, 0, count))) % 2 == 0
         at, word = at[apart], word[apart]
 
-        merged, beyond = np.full(len(at), rank), self.after[self.after[at]]
-        left = np.where(np.append(False, beyond[:-1] == at[1:]), rank, self.tokens[self.before[at]])
+        # A pause after the last place in a word holds nothing up.
+        not_last = np.flatnonzero(word[:-1] == word[1:])
+        leading = at[not_last]
+        merged, beyond = np.full(len(leading), rank), self.after[self.after[leading]]
+        left = self.tokens[self.before[leading]]
+        left[1:][beyond[:-1] == leading[1:]] = rank
         rank_of = self.vocabulary.merge_ranks
-        pauses = np.minimum(rank_of(left, merged), rank_of(merged, self.tokens[beyond])) < rank
-        last_paused_word = np.maximum.accumulate(np.append(-1, np.where(pauses, word, -1)[:-1]))
-        return at[last_paused_word != word]
+        pauses = not_last[np.minimum(rank_of(left, merged), rank_of(merged, self.tokens[beyond])) < rank]
+        if not len(pauses):
+            return at
+        paused_word = np.full(len(at), -1)
+        paused_word[pauses + 1] = word[pauses]
+        return at[np.maximum.accumulate(paused_word) != word]
 
     def run(self) -> pa.Array:
         """Apply all merges, lowest rank first, and return the ids of each word."""
         while self.ranks:
             rank = heapq.heappop(self.ranks)
-            listed = np.concatenate(self.index.pop(rank), dtype=np.intp)
-            listed = np.sort(listed[self.due[listed] == rank])
+            listed = np.concatenate(self.index.pop(rank))
+            listed = np.sort(listed.compress(self.due.take(listed) == rank)).astype(np.intp)
             if not len(listed):
                 continue
             listed = listed[np.append(True, listed[1:] != listed[:-1])]
             at = self._in_turn(listed, rank)
-            absorbed = self.after[at]
-            beyond = self.after[absorbed]
+            absorbed = self.after.take(at).astype(np.intp)
+            beyond = self.after.take(absorbed).astype(np.intp)
             self.tokens[at], self.tokens[absorbed], self.due[absorbed] = rank, _GAP, _NO_MERGE
             self.after[at], self.before[beyond] = beyond, at
             self._post(np.concatenate([self.before[at], listed[self.tokens[listed] != _GAP]]))
@@ -191,12 +200,35 @@ def _chunk(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return _cut(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
 
 
-def _encoder(texts: pa.Array, vocabulary: Vocabulary) -> Callable[[int, int], pa.Array]:
+class _Lexicon:
+    """The ids of the chunks that a task saw last, so that merges are only replayed over new ones."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.chunks = pa.array([], pa.large_binary())
+        self.ids = pa.array([], pa.large_list(pa.int32()))
+
+    def encode(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of these distinct chunks."""
+        places = pc.index_in(self.chunks, value_set=chunks).fill_null(-1).to_numpy()
+        picks = np.full(len(chunks), -1)
+        picks[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(picks < 0)
+        picks[new] = len(self.ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self.ids, _encode_chunks(chunks.take(new), self.vocabulary)])
+
+        older = np.flatnonzero(places < 0)
+        older = older[pc.binary_length(self.chunks).to_numpy()[older].cumsum() <= _REMEMBERED_BYTES]
+        self.chunks, self.ids = pa.concat_arrays([chunks, self.chunks.take(older)]), ids.take(np.append(picks, older))
+        return self.ids[: len(chunks)]
+
+
+def _encoder(texts: pa.Array, lexicon: _Lexicon) -> Callable[[int, int], pa.Array]:
     """Replay the merges for all texts. The function returned spells out the ids of a range of them."""
     chunks, firsts = _chunk(texts)
     # Arrow keeps freed memory for itself, where numpy cannot use it.
     pa.default_memory_pool().release_unused()
-    chunk_ids, picks = _encode_chunks(chunks.dictionary, vocabulary), chunks.indices
+    chunk_ids, picks = lexicon.encode(chunks.dictionary), chunks.indices
 
     def ids(start: int, end: int) -> pa.Array:
         return _join(chunk_ids, picks[firsts[start] : firsts[end]], firsts[start : end + 1] - firsts[start])
@@ -206,7 +238,7 @@ def _encoder(texts: pa.Array, vocabulary: Vocabulary) -> Callable[[int, int], pa
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each text."""
-    return _encoder(texts, vocabulary)(0, len(texts))
+    return _encoder(texts, _Lexicon(vocabulary))(0, len(texts))
 
 
 def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -228,8 +260,8 @@ def _even_ranges(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
     return pairwise(sorted({0, *cuts.tolist(), len(texts)}))
 
 
-def _encode_slab(slab: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    ids = _encoder(slab["text"], vocabulary)
+def _encode_slab(slab: pa.RecordBatch, lexicon: _Lexicon) -> Iterator[pa.RecordBatch]:
+    ids = _encoder(slab["text"], lexicon)
     for start, end in _even_ranges(slab["text"], _OUTPUT_BYTES):
         yield slab[start:end].append_column("ids", ids(start, end).cast(pa.list_(pa.int32()))).drop_columns("text")
 
@@ -238,9 +270,10 @@ def encode_batches(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, slab_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by ``ids``, one slab at a time."""
+    lexicon = _Lexicon(vocabulary)
     for batch in batches:
         for start, end in _even_ranges(batch["text"], slab_bytes):
-            yield from _encode_slab(batch[start:end], vocabulary)
+            yield from _encode_slab(batch[start:end], lexicon)
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

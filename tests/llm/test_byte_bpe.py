@@ -2,6 +2,7 @@
 
 from collections import Counter
 from hashlib import sha256
+from unittest.mock import patch
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.byte_bpe import Vocabulary, decode, encode
-from shelfwatch.llm.tasks.merge_replay import decode_ids, encode_texts
+from shelfwatch.llm.tasks import merge_replay
+from shelfwatch.llm.tasks.merge_replay import decode_ids, encode_batches, encode_texts
 from tests.llm.support import documents, library_encoder, odd_documents
 from tests.support import bag, final_plan, rows, table_rows
 
@@ -33,6 +35,27 @@ def test_ranks_in_any_order(merges, texts):
     assert encode_texts(pa.array(texts), made_up).to_pylist() == list(map(library_encoder(made_up), texts))
 
 
+def encode_one_by_one(texts, vocabulary):
+    slabs = (pa.record_batch({"text": [text]}) for text in texts)
+    return [ids for batch in encode_batches(slabs, vocabulary, 1000) for ids in batch["ids"].to_pylist()]
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=20).map("".join), max_size=8), st.integers(0, 200))
+def test_ids_do_not_depend_on_what_is_remembered(vocabulary, texts, remembered_bytes):
+    texts += texts[::-1]
+    with patch.object(merge_replay, "_REMEMBERED_BYTES", remembered_bytes):
+        assert encode_one_by_one(texts, vocabulary) == list(map(library_encoder(vocabulary), texts))
+
+
+def test_merges_are_replayed_over_new_and_forgotten_words_only(vocabulary, monkeypatch):
+    monkeypatch.setattr(merge_replay, "_REMEMBERED_BYTES", len(" salt"))
+    with patch.object(merge_replay, "_encode_chunks", wraps=merge_replay._encode_chunks) as replay:
+        encode_one_by_one([" salt road", " rime", " salt road rime"], vocabulary)
+    replayed = [call.args[0].to_pylist() for call in replay.call_args_list]
+    assert replayed == [[b" salt", b" road"], [b" rime"], [b" road"]]
+
+
 def test_one_enormous_word_or_run_of_spaces(vocabulary):
     texts = ["a" * 1_000_001, " " * 1_000_000 + "x"]
     ids = encode_texts(pa.array(texts), vocabulary)
