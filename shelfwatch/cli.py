@@ -59,9 +59,12 @@ def _finish(run: cleaning.CleaningRun, output_dir: str) -> None:
     print(f"Wrote {run.n_written} rows to {output_dir}; {run.quarantine.count()} files or rows are in quarantine.")
 
 
+def _list_style(args: Arguments) -> ListStyle:
+    return ListStyle(*(getattr(args, name) for name in ListStyle._fields))
+
+
 def _document_options(args: Arguments) -> dict:
-    style = ListStyle(*(getattr(args, name) for name in ListStyle._fields))
-    return {"ending": args.format, "decoder": args.decoder, "style": style}
+    return {"ending": args.format, "decoder": args.decoder, "style": _list_style(args)}
 
 
 def _clean_documents(spark: SparkSession, args: Arguments) -> None:
@@ -126,7 +129,7 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     job_class, tables = _STREAMING_JOBS[args.job]
     if tables and not args.data_dir:
         raise SystemExit(f"The {args.job} job needs --data-dir for {', '.join(tables)}.")
-    options = _document_options(args) if job_class is DocumentInbox else {}
+    options = {DocumentInbox: _document_options(args), PageInbox: {"style": _list_style(args)}}.get(job_class, {})
     job = job_class(spark, args.inbox, args.output_dir, *read_tables(spark, args.data_dir, *tables), **options)
     job.run(args.every)
 

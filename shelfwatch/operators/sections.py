@@ -16,6 +16,7 @@ from shelfwatch.functions.lines import BULLET, DEFAULT_STYLE, ListStyle
 from shelfwatch.operators import headings, lines
 from shelfwatch.operators.blocks import BLOCK, carry_down
 from shelfwatch.operators.outline import tagged_items, under_headings
+from shelfwatch.scratch import materialize
 
 PAGES_PER_SECTION = 64
 SECTION = ("doc_id", "section")
@@ -100,13 +101,13 @@ def _seam_items(edges: DataFrame, blocks: DataFrame, style: ListStyle) -> DataFr
 
 def join_sections(parsed: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
     """The entries of whole documents, as ``outline_entries`` finds them, from ``parse_sections`` of all their pages."""
-    edges = parsed.where("not is_inner")
+    edges = materialize(parsed.where("not is_inner"))
     blocks = _place_blocks(edges)
     # An empty row at the top of a seam picks up the year under which the inner lines before the seam begin.
     probes = blocks.where(F.isnotnull("own_seam")).selectExpr(
         "doc_id", "own_seam AS block", "0L AS line_no", "block AS asking_block", "shift"
     )
-    stacked = _seam_items(edges, blocks, style).unionByName(probes, allowMissingColumns=True)
+    stacked = materialize(_seam_items(edges, blocks, style).unionByName(probes, allowMissingColumns=True))
     dated = carry_down(stacked.withColumn("is_split", F.lit(True)), {"ban_year": F.col("ban_year")})
 
     starts = dated.where("line_no = 0").selectExpr("doc_id", "asking_block AS block", "shift", "ban_year AS first_year")
