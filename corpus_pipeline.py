@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm import byte_bpe, language_id, mixing, queries, secret_scan, simhash
 from shelfwatch.llm.tables import read_documents
 from shelfwatch.scratch import store
+from shelfwatch.sources.folders import Folder, publish_table
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -64,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """``run``, with each stage's result kept as ``<output_dir>/<stage name>``.
+
+    A result appears only once it is whole. So after a stop at any point, the same call goes on with
+    the first stage that has none, and does all later ones anew. Other documents need another folder.
+    """
+    folder, docs, is_finished = Folder(spark, output_dir), read_documents(spark, sf_dir), True
+    for name, stage in STAGES:
+        is_finished = is_finished and folder.exists(name)
+        if not is_finished:
+            publish_table(stage(spark, docs, sf_dir), output_dir, name)
+        docs = spark.read.parquet(f"{folder.path}/{name}")
+    return docs

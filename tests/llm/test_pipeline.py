@@ -2,6 +2,10 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from shelfwatch.scratch import store
 from tests.llm.support import SYLLABLES, documents, library_encoder, odd_documents, prose, words, write_documents
@@ -36,3 +40,24 @@ def test_stage_by_stage(spark, vocabulary):
 
 def test_no_rows(spark, tmp_path):
     assert not rows(corpus_pipeline.run(spark, write_documents(tmp_path, [])))
+
+
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    data_dir = write_documents(tmp_path, [(1, "raw", "north", "a")])
+
+    def run(*marks):
+        """Each made-up stage adds its mark to the text."""
+        adders = [lambda _, docs, __, mark=mark: docs.withColumn("text", F.concat("text", mark)) for mark in marks]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("abc", adders)))
+        return rows(corpus_pipeline.run_resumable(spark, data_dir, f"{tmp_path}/out"), "text")
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run(F.lit(" a1"), F.raise_error("stopped").cast("string"), F.lit(" c1"))
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["a"]
+    assert run(F.lit(" a2"), F.lit(" b2"), F.lit(" c2")) == [("raw a1 b2 c2",)]
+    assert run(F.lit(" a3"), F.lit(" b3"), F.lit(" c3")) == [("raw a1 b2 c2",)]
+
+
+def test_a_resumable_run_on_no_rows_keeps_every_stage(spark, tmp_path):
+    assert not rows(corpus_pipeline.run_resumable(spark, write_documents(tmp_path, []), f"{tmp_path}/out"))
+    assert {path.name for path in (tmp_path / "out").iterdir()} == dict(corpus_pipeline.STAGES).keys()
