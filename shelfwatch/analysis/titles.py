@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.aggregates import top_value
+from shelfwatch.functions.aggregates import sum_if, top_value
 from shelfwatch.functions.dates import MONTH_NAMES
 from shelfwatch.functions.decisions import is_release
 from shelfwatch.functions.text import remove, squish, trim, words
@@ -24,22 +24,19 @@ _ISSUE_PART = rf"(?s)(?:[,;#“-]| (?:{'|'.join(MONTH_NAMES).lower()})(?:[ ,/]|\
 
 def most_banned_titles(records: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` titles listed by the most states, then by the most documents, in their commonest spelling."""
-    listings = with_title_key(records)
-    order = (F.desc("n_states"), F.desc("n_docs"), "title_key")
-    reach = listings.groupBy("title_key").agg(
-        F.count_distinct("state").alias("n_states"), F.count_distinct("doc_id").alias("n_docs")
-    )
-    leaders = reach.orderBy(*order).limit(n).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    spellings = (
-        listings.join(F.broadcast(leaders), "title_key")
-        .groupBy(*leaders.columns, squish("title").alias("spelling"))
-        .agg(F.count("*").alias("count"), F.collect_set("state").alias("states"))
-    )
-    ranked = spellings.groupBy(*leaders.columns).agg(
+    listings = with_title_key(records).withColumn("spelling", squish("title"))
+    # One scan gives a title a row for each of its states, each of its documents and each of its spellings.
+    facets = ("state", "doc_id", "spelling")
+    seen = listings.groupingSets([("title_key", facet) for facet in facets], "title_key", *facets).count()
+    titles = seen.groupBy("title_key").agg(
         top_value("spelling", "count").alias("title"),
-        F.sum("count").alias("n_records"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("states")))).alias("states"),
+        F.count("state").alias("n_states"),
+        F.count("doc_id").alias("n_docs"),
+        sum_if(F.isnotnull("spelling"), "count").alias("n_records"),
+        F.sort_array(F.collect_list("state")).alias("states"),
     )
+    order = (F.desc("n_states"), F.desc("n_docs"), "title_key")
+    ranked = titles.orderBy(*order).limit(n).withColumn("place", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("title_key", "place", "title", "n_states", "n_docs", "n_records", "states")
 
 

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import csv
+import re
 import zlib
 from collections import Counter
 from datetime import datetime
@@ -119,3 +120,10 @@ def final_plan(df):
     """Run the query and return the physical plan that was really used."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned_columns(df, path_part):
+    """For each scan in the plan whose path has this part, the names of the columns that it reads."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    scans = re.findall(r"Location: (.*)\n(?:.+\n)*?ReadSchema: (.*)", plan)
+    return [re.findall(r"(\w+):", schema) for location, schema in scans if path_part in location]
