@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.records import union_records
@@ -20,15 +20,35 @@ _SCHEMA = (
 )
 
 
-def _winning_versions(versions: DataFrame) -> DataFrame:
+def _rank(version: Column) -> Column:
     """Any correction beats the submitted record; among corrections the latest, then the largest id."""
-    rank = F.struct(F.isnotnull("correction_id"), "changed_at", "correction_id")
+    correction_id = version["correction_id"]
+    return F.struct(F.isnotnull(correction_id), version["changed_at"].alias("time"), correction_id.alias("id"))
+
+
+def _winning_versions(versions: DataFrame) -> DataFrame:
+    version = F.struct(*_VERSION_COLUMNS)
     merged = versions.groupBy("record_id").agg(
-        F.bool_or("was_submitted").alias("was_submitted"), F.max_by(F.struct(*_VERSION_COLUMNS), rank).alias("winner")
+        F.bool_or("was_submitted").alias("was_submitted"), F.max_by(version, _rank(version)).alias("winner")
     )
     return merged.select("record_id", "was_submitted", "winner.*")
 
 
+def _overlay(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The winning versions of both. The snapshot is read in full once, and again only for its ids."""
+    changed = _winning_versions(changes)
+    version = F.struct("was_submitted", *_VERSION_COLUMNS)
+    old, new = F.col("old"), F.col("new")
+    pairs = snapshot.select("record_id", version.alias("old")).join(
+        changed.select("record_id", version.alias("new")), "record_id", "left"
+    )
+    winner = F.when(F.isnotnull(new) & (_rank(new) >= _rank(old)), new).otherwise(old)
+    winner = winner.withField("was_submitted", F.greatest(old["was_submitted"], new["was_submitted"]))
+    known = snapshot.select("record_id").join(changes, "record_id", "left_semi")
+    updated = pairs.select("record_id", F.inline(F.array(winner)))
+    return updated.unionByName(changed.join(known, "record_id", "left_anti"))
+
+
 def _submitted_versions(submitted: DataFrame) -> DataFrame:
     unchanged = {"was_submitted": F.lit(True), "correction_id": F.lit(None), "is_deleted": F.lit(False)}
     return submitted.withColumnRenamed("submitted_at", "changed_at").withColumns(unchanged)
@@ -76,7 +96,8 @@ class RecordStore:
 
     def records(self) -> DataFrame:
         """The records as they now stand, each with its ``outcome`` and the time it last changed."""
-        return _standing(self._records.read())
+        snapshot, changes = self._records.layers()
+        return _standing(snapshot if changes is None else _overlay(snapshot, changes))
 
     def set_aside(self) -> DataFrame:
         """Comments and other corrections that change no record."""

@@ -1,7 +1,7 @@
 """Parquet tables that are updated batch by batch and survive a stop at any point.
 
-Each write goes to a new folder and counts only once an empty file in ``_commits`` names it, so
-readers never see half a write. A table takes one writer at a time.
+Each write goes to a new folder and counts only once an empty file in a ``_commits`` folder names it,
+so readers never see half a write. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from shelfwatch.sources.folders import Folder
 DOCUMENT_BUCKETS = 16
 
 _COMMITS = "_commits"
+COMMITS_PER_FOLDER = 64
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 # So many writes of one generation are packed into one of the next. Each generation adds this mark to the kind.
@@ -51,9 +52,20 @@ class AppendTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
+        self._closed: list[_Commit] = []
+
+    def _log(self) -> tuple[list[_Commit], str]:
+        """All finished writes, and the folder for the next marker. A full one never changes and is listed once."""
+        closed = self._closed
+        while True:
+            markers = f"{_COMMITS}{len(closed) or ''}"
+            latest = [_Commit(*name.split("-", 3)) for name in self._folder.names(markers)]
+            if len(latest) < COMMITS_PER_FOLDER:
+                return closed + latest, markers
+            closed = self._closed = closed + latest
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in self._folder.names(_COMMITS)]
+        return self._log()[0]
 
     def _live(self) -> list[_Commit]:
         """The writes that no later one stands in for."""
@@ -74,10 +86,11 @@ class AppendTable:
         rows.write.parquet(path)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        commit = _Commit(f"{self.version():010d}", kind, uuid.uuid4().hex[:12], label)
+        earlier, markers = self._log()
+        commit = _Commit(f"{len(earlier):010d}", kind, uuid.uuid4().hex[:12], label)
         columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
         self._write(rows.select(*columns), f"{self._folder.path}/{commit.name}")
-        self._folder.touch(f"{_COMMITS}/{commit.name}")
+        self._folder.touch(f"{markers}/{commit.name}")
 
     def version(self) -> int:
         """The number of finished writes, 0 for a new table."""
@@ -100,8 +113,8 @@ class AppendTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention job to remove when nothing is running."""
-        in_use = {_COMMITS, *(commit.name for commit in self._live())}
-        return [f"{self._folder.path}/{name}" for name in self._folder.names() if name not in in_use]
+        unused = set(self._folder.names()) - {commit.name for commit in self._live()}
+        return [f"{self._folder.path}/{name}" for name in sorted(unused) if not name.startswith(_COMMITS)]
 
 
 class DocumentTable(AppendTable):
@@ -175,13 +188,16 @@ class KeyedTable(AppendTable):
         """Merge any rows into the table, unless the label is there."""
         self.add(self._merge(rows), label)
 
+    def layers(self) -> tuple[DataFrame, DataFrame | None]:
+        """The last snapshot, and the rows stored since, if any, not yet merged."""
+        live = self._live()
+        return self._scan(live[:1]), self._scan(live[1:]) if live[1:] else None
+
     def read(self) -> DataFrame:
         """The merged table as of now. Only keys that changed since the snapshot are regrouped."""
-        live = self._live()
-        snapshot = self._scan(live[:1])
-        if len(live) < 2:
+        snapshot, changes = self.layers()
+        if changes is None:
             return snapshot
-        changes = self._scan(live[1:])
         changed_keys = changes.select(*self._keys).distinct()
         untouched = lookup_join(snapshot, changed_keys, self._keys, "left_anti")
         merged = self._merge(lookup_join(snapshot, changed_keys, self._keys, "left_semi").unionByName(changes))

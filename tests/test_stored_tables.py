@@ -14,10 +14,11 @@ from shelfwatch.plans.cleaning import resume_outline_cleaning
 from shelfwatch.plans.outlines import SELECT_ENTRIES_SQL
 from shelfwatch.plans.records import MERGE_RECORD_CORRECTIONS_SQL
 from shelfwatch.plans.sql_fragments import utc
+from shelfwatch.sources import stored_table
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.stored_table import AppendTable, DocumentTable, KeyedTable
 from shelfwatch.sources.tables import read_table
-from tests.support import bag, frame, rows, run_sql, table_rows
+from tests.support import bag, frame, rows, run_sql, scanned_columns, table_rows
 
 
 def stop(*_):
@@ -137,3 +138,38 @@ def test_small_appends_are_packed_together(spark, tmp_path):
         table.add(spark.range(number, number + 1, 1, 1), f"batch{number}")
     assert sorted(rows(table.read())) == [(number,) for number in range(10)]
     assert len(table.unused_folders()) == 8
+
+
+def test_a_batch_lists_only_the_newest_commit_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMMITS_PER_FOLDER", 2)
+    table, listed, names = AppendTable(spark, str(tmp_path), "id bigint"), [], Folder.names
+    for number in range(5):
+        table.add(spark.range(number, number + 1, 1, 1), f"batch{number}")
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "names", lambda at, below: listed.extend(names(at, below)) or names(at, below))
+        for number in (0, 5):
+            table.add(spark.range(number, number + 1, 1, 1), f"batch{number}")
+    assert {name.rpartition("-")[2] for name in listed} == {"batch4", "batch5"}
+    reopened = AppendTable(spark, str(tmp_path), "id bigint")
+    assert sorted(rows(reopened.read())) == [(number,) for number in range(6)]
+    assert not reopened.unused_folders()
+
+
+def test_a_table_with_an_overfull_folder_of_markers_goes_on(spark, tmp_path, monkeypatch):
+    for per_folder, numbers in ((64, (0, 1, 2)), (2, (3, 1, 4))):
+        monkeypatch.setattr(stored_table, "COMMITS_PER_FOLDER", per_folder)
+        table = AppendTable(spark, str(tmp_path), "id bigint")
+        for number in numbers:
+            table.add(spark.range(number, number + 1, 1, 1), f"batch{number}")
+    assert sorted(rows(table.read())) == [(number,) for number in range(5)]
+
+
+def test_corrected_records_read_the_stored_titles_once(spark, tmp_path):
+    store = RecordStore(spark, str(tmp_path))
+    store.load(frame(spark, [{"record_id": n, "title": "Old"} for n in (1, 2)], "submitted_records"))
+    upserts = [{"correction_id": n, "record_id": n, "change_kind": "upsert", "title": "New"} for n in (2, 3)]
+    store.merge(frame(spark, upserts, "record_corrections"))
+    assert sum("title" in scan for scan in scanned_columns(store.records(), "-snapshot-")) == 1
+    assert bag(store.records(), "title", "outcome") == Counter(
+        [("Old", "unchanged"), ("New", "updated"), ("New", "inserted")]
+    )
