@@ -13,6 +13,7 @@ from shelfwatch.llm.tasks.merge_replay import SPLIT_PATTERN
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 SYLLABLES = {
     "north": "ska fjo vik ul hei gar ny stor".split(),
     "south": "la mi cor añ ti bel os que".split(),
@@ -21,7 +22,8 @@ SYLLABLES = {
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = (
     "row document verdict score rejected fingerprint component_id findings size offset target taken kept "
-    "n_words ids host path rule features block_score place ticket key stratum license part rank distance _key_hash"
+    "n_words ids host path rule features block_score place ticket key stratum license part rank distance _key_hash "
+    "conversation turns state segments symbols tally cost audit found runs collapsed shard slot epoch piece"
 ).split()
 
 
@@ -60,6 +62,30 @@ def documents(spark, given):
     return with_clashes(frame(spark, given, DOCUMENTS))
 
 
+def conversations(spark, given):
+    return with_clashes(frame(spark, given, CONVERSATIONS))
+
+
+def odd_conversations():
+    """Nulls in every column, tied and repeated rows, other roles, far-apart turns and one very long text."""
+    return [
+        (1, 0, "system", "Be brief."),
+        (1, 1, "user", "Why?"),
+        (1, 2, "assistant", "Salt.\n"),
+        (2, None, "assistant", "Before all!"),
+        (2, 3, None, None),
+        (2, 3, "user", ""),
+        (2, 3, "user", "Tied."),
+        (2, 3, "user", "Tied."),
+        (2, 9, "tool: é 100%+\n", " \t\r\n"),
+        (3, None, None, "No role\xa0"),
+        (4, -(2**40), "user", prose(4, 30_000) + "."),
+        (4, 2**40, "assistant", "😀?"),
+        (None, 0, "user", "No id."),
+        (None, 1, "assistant", "None at all."),
+    ]
+
+
 def words(text):
     return re.findall(r"[^ \t-\r]+", text or "")
 
