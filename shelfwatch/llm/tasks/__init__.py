@@ -4,9 +4,8 @@ These modules travel with each task, so executors need not have this package ins
 only import modules that travel in the same way.
 """
 
-from pyspark import cloudpickle
+import sys
 
-from shelfwatch.llm.tasks import close_pairs, compression, merge_replay, segment_tables, shard_files
+from pyspark import cloudpickle
 
-for _module in (close_pairs, compression, merge_replay, segment_tables, shard_files):
-    cloudpickle.register_pickle_by_value(_module)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
