@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from shelfwatch.llm.tasks.slabs import even_ranges
+
 # The pattern that cuts text into words for the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -252,17 +253,9 @@ def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pc.if_else(is_readable, _cut(data, offsets[bounds]), None).cast(pa.binary())
 
 
-def _even_ranges(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that each hold at most ``n_bytes`` and one more text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    size = ends.max(initial=0)
-    cuts = ends.searchsorted(np.linspace(0, size, size // n_bytes + 2)[1:-1])
-    return pairwise(sorted({0, *cuts.tolist(), len(texts)}))
-
-
 def _encode_slab(slab: pa.RecordBatch, lexicon: _Lexicon) -> Iterator[pa.RecordBatch]:
     ids = _encoder(slab["text"], lexicon)
-    for start, end in _even_ranges(slab["text"], _OUTPUT_BYTES):
+    for start, end in even_ranges(slab["text"], _OUTPUT_BYTES):
         yield slab[start:end].append_column("ids", ids(start, end).cast(pa.list_(pa.int32()))).drop_columns("text")
 
 
@@ -272,7 +265,7 @@ def encode_batches(
     """Replace ``text`` by ``ids``, one slab at a time."""
     lexicon = _Lexicon(vocabulary)
     for batch in batches:
-        for start, end in _even_ranges(batch["text"], slab_bytes):
+        for start, end in even_ranges(batch["text"], slab_bytes):
             yield from _encode_slab(batch[start:end], lexicon)
 
 
