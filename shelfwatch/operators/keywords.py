@@ -1,34 +1,50 @@
-"""Searching a text column for many literal keywords at once, ignoring case."""
+"""Searching a text column for many literal keywords at once, ignoring case.
+
+A few keywords are each tested in turn. More are looked up by an *anchor*, a prefix of one of a few lengths,
+and a text is probed only with the lengths that some keyword has. Up to a measured size the anchors are a hash
+table in the plan, and nothing is shuffled. Beyond it they are joined, on hashes. All three find the same.
+"""
 
 from __future__ import annotations
 
-import json
+import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.arrays import constant, let, positions
 from shelfwatch.functions.text import fingerprint, or_empty
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.skew import lookup_join
+from shelfwatch.scratch import materialize_and_measure
 
-# A list of strings, or a table with a ``keyword`` column.
-Keywords = Sequence[str] | DataFrame
-
-# Up to this many keywords are compiled into the plan. A longer table is joined instead.
 MAX_INLINE_KEYWORDS = 200
+# The most that keywords may add to a plan. Each counts as its bytes and those of its slots in the hash table.
+MAX_TABLE_BYTES = 2 << 20
 
+_SLOTS_PER_KEYWORD = 8
+_SLOT_BYTES = 8
 # The JVM does not compile a generated method that is too long, so hits are listed in several steps.
 _KEYWORDS_PER_STEP = 40
-
-# The join looks a keyword up by its longest prefix of one of these lengths.
+# A keyword's anchor is its longest prefix of one of these lengths, in bytes.
 _ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
 
 
-class _Inlined(tuple):
-    """Keywords that Spark has already lower-cased, distinct and in order."""
+@dataclass(frozen=True)
+class PreparedKeywords:
+    """Distinct, lower-cased keywords: ``listed`` in order if they fit a plan, else as a ``table``."""
+
+    listed: Sequence[str] = ()
+    table: DataFrame | None = None
+    anchor_lengths: Sequence[int] = ()
+
+
+# A list of strings, a table with a ``keyword`` column, or either after ``prepare_keywords``.
+Keywords = Sequence[str] | DataFrame | PreparedKeywords
 
 
 def distinct_keywords(keywords: DataFrame) -> DataFrame:
@@ -36,19 +52,34 @@ def distinct_keywords(keywords: DataFrame) -> DataFrame:
     return keywords.where(F.col("keyword") != "").select(F.lower("keyword").alias("keyword")).distinct()
 
 
-def prepare_keywords(spark: SparkSession, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS) -> Keywords:
-    """The ``distinct_keywords``: as a sequence if there are at most ``max_inline``, else as a table.
+def _anchor_length() -> Column:
+    return F.coalesce(*(F.when(F.octet_length("keyword") >= length, length) for length in _ANCHOR_LENGTHS))
 
-    Spark lower-cases them either way, as it does the texts. Python knows other letters than Spark.
+
+def prepare_keywords(
+    spark: SparkSession,
+    keywords: Keywords,
+    max_inline: int = MAX_INLINE_KEYWORDS,
+    max_table_bytes: int = MAX_TABLE_BYTES,
+) -> PreparedKeywords:
+    """Measure the ``distinct_keywords`` once, for any number of searches.
+
+    Spark lower-cases them, as it does the texts. Python knows other letters than Spark.
     """
-    if isinstance(keywords, _Inlined):
+    if isinstance(keywords, PreparedKeywords):
         return keywords
     if not isinstance(keywords, DataFrame):
-        listed = F.from_json(F.lit(json.dumps(list(keywords))), "array<string>")
-        keywords = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("keyword"))
-    distinct = distinct_keywords(keywords)
-    rows = distinct.take(max_inline + 1)
-    return _Inlined(sorted(row.keyword for row in rows)) if len(rows) <= max_inline else distinct
+        keywords = spark.range(0, 1, 1, 1).select(F.explode(constant(list(keywords), "array<string>")).alias("keyword"))
+    rows = distinct_keywords(keywords).take(max_inline + 1)
+    if len(rows) <= max_inline:
+        return PreparedKeywords(sorted(row.keyword for row in rows))
+
+    n_bytes = F.sum(F.octet_length("keyword") + _SLOTS_PER_KEYWORD * _SLOT_BYTES)
+    table, seen = materialize_and_measure(distinct_keywords(keywords), size=n_bytes, lengths=F.bit_or(_anchor_length()))
+    lengths = [length for length in _ANCHOR_LENGTHS if length & seen["lengths"]]
+    if seen["size"] > max_table_bytes:
+        return PreparedKeywords(table=table, anchor_lengths=lengths)
+    return PreparedKeywords(sorted(row.keyword for row in table.collect()), anchor_lengths=lengths)
 
 
 def _literal(text: str) -> str:
@@ -71,7 +102,7 @@ def _any_keyword(keywords: Sequence[str]) -> Column:
     return F.expr(" or ".join(tests))
 
 
-def _match_list(df: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def _match_in_turn(df: DataFrame, keywords: Sequence[str]) -> DataFrame:
     found = with_computed_columns(df, {"keywords": F.array().cast("array<string>"), "matched": _any_keyword(keywords)})
     for step in batched(map(_literal, keywords), _KEYWORDS_PER_STEP):
         hits = ", ".join(f"if(contains(lowered, {keyword}), {keyword}, '')" for keyword in step)
@@ -80,37 +111,74 @@ def _match_list(df: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return found
 
 
-def _match_table(df: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Join each distinct text's substrings to the keywords that start with them, then verify."""
-    anchor = F.coalesce(*(F.when(F.length("keyword") >= n, F.substring("keyword", 1, n)) for n in _ANCHOR_LENGTHS))
-    substrings = F.concat(*(F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _ANCHOR_LENGTHS))
-    texts = df.select("lowered").distinct().withColumn("text_id", fingerprint("lowered"))
-    probes = texts.select("text_id", F.explode(F.array_distinct(substrings)).alias("anchor"))
-    hits = (
-        lookup_join(probes, keywords.withColumn("anchor", anchor), ["anchor"], "inner")
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_set("keyword")).alias("candidates"))
-        .join(texts, "text_id")
-        .select("lowered", F.filter("candidates", lambda keyword: F.contains("lowered", keyword)).alias("keywords"))
-    )
-    found = F.coalesce("keywords", F.array())
-    return lookup_join(df, hits, ["lowered"]).withColumns({"keywords": found, "matched": F.size(found) > 0})
+def _anchor(data: Column, at: Column | int, length: Column | int) -> Column:
+    """A hash of some bytes. Unlike characters, bytes are found without reading the text up to them."""
+    return F.crc32(F.substring(data, at + 1, length))
+
+
+def _probe(lengths: Sequence[int], probe: Callable[[Column, Column, int], Column]) -> Column:
+    """The distinct items of the arrays that ``probe(bytes, start positions, length)`` gives for each anchor length."""
+
+    def probe_all(data: Column) -> Column:
+        return F.array_distinct(F.concat(*(probe(data, positions(F.length(data) - n + 1), n) for n in lengths)))
+
+    return let(F.col("lowered").cast("binary"), probe_all)
+
+
+def _match_by_lookup(df: DataFrame, keywords: PreparedKeywords) -> DataFrame:
+    slots = [[] for _ in range(_SLOTS_PER_KEYWORD * len(keywords.listed) + 1)]
+    for keyword in keywords.listed:
+        data = keyword.encode()
+        length = max(length for length in keywords.anchor_lengths if length <= len(data))
+        slots[zlib.crc32(data[:length]) % len(slots)].append(keyword)
+    n_slots = F.lit(len(slots))
+
+    def look_up(table: Column) -> Column:
+        def hits(data: Column, starts: Column, length: int) -> Column:
+            def starting_at(at: Column) -> Column:
+                slot = table[(_anchor(data, at, length) % n_slots).cast("int")]
+                return F.filter(slot, lambda one: F.substring(data, at + 1, F.octet_length(one)) == one.cast("binary"))
+
+            return F.flatten(F.transform(F.filter(starts, lambda at: F.array_size(starting_at(at)) > 0), starting_at))
+
+        return F.sort_array(_probe(keywords.anchor_lengths, hits))
+
+    table = constant([slot or None for slot in slots], "array<array<string>>")
+    return with_computed_columns(df, {"keywords": let(table, look_up)})
+
+
+def _match_by_join(df: DataFrame, keywords: PreparedKeywords) -> DataFrame:
+    def anchors(data: Column, starts: Column, length: int) -> Column:
+        return F.transform(starts, lambda at: _anchor(data, at, length))
+
+    rows = df.withColumn("text_id", fingerprint("lowered"))
+    probes = rows.select("text_id", F.explode(_probe(keywords.anchor_lengths, anchors)).alias("anchor"))
+    anchored = keywords.table.withColumn("anchor", _anchor(F.col("keyword").cast("binary"), 0, _anchor_length()))
+    met = lookup_join(probes, anchored, ["anchor"], "inner")
+    candidates = met.groupBy("text_id").agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
+    found = F.filter(F.coalesce("keywords", F.array()), lambda keyword: F.contains("lowered", keyword))
+    return lookup_join(rows.drop("keywords"), candidates, ["text_id"]).withColumn("keywords", found).drop("text_id")
+
+
+def _match(df: DataFrame, keywords: PreparedKeywords) -> DataFrame:
+    if not keywords.anchor_lengths:
+        return _match_in_turn(df, keywords.listed)
+    match = _match_by_lookup if keywords.table is None else _match_by_join
+    return match(df, keywords).withColumn("matched", F.size("keywords") > 0)
 
 
 def flag_keywords(df: DataFrame, keywords: Keywords) -> DataFrame:
     """Add only ``matched``, to a table that has the lower-cased, non-null text in ``lowered``."""
     keywords = prepare_keywords(df.sparkSession, keywords)
-    if isinstance(keywords, DataFrame):
-        return _match_table(df, keywords).drop("keywords")
-    return df.withColumn("matched", _any_keyword(keywords))
+    if keywords.anchor_lengths:
+        return _match(df, keywords).drop("keywords")
+    return df.withColumn("matched", _any_keyword(keywords.listed))
 
 
-def match_keywords(df: DataFrame, col: str, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
+def match_keywords(df: DataFrame, col: str, keywords: Keywords) -> DataFrame:
     """Add ``keywords``, the sorted lower-cased keywords that the text contains, and ``matched``.
 
     Keywords are literal and need no word boundary. Null text contains none.
     """
     lowered = with_computed_columns(df, {"lowered": F.lower(or_empty(col))})
-    keywords = prepare_keywords(df.sparkSession, keywords, max_inline)
-    match = _match_table if isinstance(keywords, DataFrame) else _match_list
-    return match(lowered, keywords).drop("lowered")
+    return _match(lowered, prepare_keywords(df.sparkSession, keywords)).drop("lowered")

@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,11 +36,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, counted as they pass."""
+def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates, worked out as the rows pass."""
     seen = Observation()
-    stored = materialize(df.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(df.observe(seen, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return stored, seen.get
+
+
+def materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
+    stored, measured = materialize_and_measure(df, rows=F.count("*"))
+    return stored, measured["rows"]
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:

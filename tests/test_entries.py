@@ -1,6 +1,7 @@
 """Titles, authors and types of single entries. All names and titles are made up for the tests."""
 
 import random
+import re
 import time
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.authors import AUTHOR_RULES
 from shelfwatch.operators import entries
-from shelfwatch.operators.keywords import match_keywords
+from shelfwatch.operators.keywords import match_keywords, prepare_keywords
 from shelfwatch.plans import entries as queries
 from tests.odd_tables import ENTRIES, KEYWORDS
 from tests.support import bag, final_plan, frame, rows, table_rows, write_tables
@@ -147,17 +148,32 @@ def test_author_names_are_tidied(spark):
     assert set(rows(entries.clean_authors(frame(spark, expected, "author string")))) == set(expected)
 
 
-@pytest.mark.parametrize("max_inline", [0, 100], ids=["joined", "inline"])
-def test_keywords_match_as_literal_substrings(spark, max_inline):
+@pytest.mark.parametrize("limits", [(0, 0), (0, 1 << 20), (100, 0)], ids=["joined", "looked up", "inline"])
+def test_keywords_match_as_literal_substrings(spark, limits):
     keywords = [*KEYWORDS, "a", "by nora quill, published j", "by nora quill, published x"]
-    table = frame(spark, [(keyword,) for keyword in keywords], "periodical_keywords")
-    found = rows(match_keywords(texts(spark, ENTRIES * 2), "text", table, max_inline), "text", "keywords", "matched")
+    table = prepare_keywords(spark, frame(spark, [(keyword,) for keyword in keywords], "periodical_keywords"), *limits)
+    found = rows(match_keywords(texts(spark, ENTRIES * 2), "text", table), "text", "keywords", "matched")
     assert len(found) == 2 * len(ENTRIES)
     for text, hits, matched in found:
         assert list(hits) == sorted({k.lower() for k in keywords if k and k.lower() in (text or "").lower()})
         assert matched == bool(hits)
 
 
+def test_thousands_of_keywords_need_no_shuffle_and_a_join_moves_no_text_as_its_key(spark):
+    rng = random.Random(5)
+    keywords = ["".join(rng.choices("abcé🕯 ", k=rng.randint(4, 7))) for _ in range(2500)]
+    given = [None, *("".join(rng.choices("aBcÉ🕯 ", k=n % 60)) for n in range(300)), "ab cé" * 40_000]
+    expected = {text: tuple(sorted({one for one in keywords if one in (text or "").lower()})) for text in given[:-1]}
+    expected[given[-1]] = tuple(sorted({one for one in keywords if one in given[-1][:20]}))
+    in_plan, joined = prepare_keywords(spark, keywords), prepare_keywords(spark, keywords, max_table_bytes=0)
+    assert len(in_plan.listed) > 2000 and in_plan.anchor_lengths == joined.anchor_lengths == [16, 8, 4]
+
+    found = [match_keywords(texts(spark, given), "text", prepared) for prepared in (in_plan, joined)]
+    assert all(dict(rows(matched, "text", "keywords")) == expected for matched in found)
+    assert "Exchange" not in final_plan(found[0])
+    assert not re.search(r"hashpartitioning\([^)]*(lowered|text)#", final_plan(found[1]))
+
+
 def test_no_keywords_match_nothing(spark):
     assert rows(match_keywords(texts(spark, ["Vogue"]), "text", [""])) == [("Vogue", (), False)]
 
