@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.authors import author_keys
-from shelfwatch.functions.text import is_filled
+from shelfwatch.functions.text import compose_accents, fold, is_filled
+from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.components import connected_components, with_component
 from shelfwatch.operators.records import with_title_key
 from shelfwatch.operators.skew import lookup_join, top_per_group
-from shelfwatch.scratch import materialize
+from shelfwatch.scratch import materialize, store
 
 
 def top_authors_per_state(records: DataFrame, n: int = 10) -> DataFrame:
@@ -41,3 +42,42 @@ def coauthor_groups(records: DataFrame) -> DataFrame:
     titles = with_component(works.select("lead", "title_key"), "lead", components)
     groups = sizes.join(titles.groupBy("component").agg(F.count_distinct("title_key").alias("n_titles")), "component")
     return lookup_join(authors, groups, ["component"]).drop("component")
+
+
+def _read_commas(pieces: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``names`` for which each ``piece`` with a comma stands, given the names that are ``known``."""
+    parts = F.transform(F.split("piece", ","), lambda part: F.trim(part))
+    turned = F.when(F.size("parts") == 2, F.array(F.concat_ws(" ", F.reverse("parts"))))
+    readings = with_computed_columns(pieces, {"parts": parts}).withColumn("turned", turned)
+    asked = readings.select("piece", F.posexplode(F.array("turned", "parts")).alias("reading", "names"))
+    asked = asked.select("piece", "reading", F.explode("names").alias("name"))
+    answered = lookup_join(asked, known.withColumn("is_known", F.lit(True)), ["name"])
+    fitting = answered.groupBy("piece", "reading").agg(F.bool_and(F.isnotnull("is_known")).alias("fits"))
+    chosen = fitting.where("fits").groupBy("piece").agg(F.min("reading").alias("reading"))
+    names = F.coalesce(F.get(F.array("turned", "parts"), "reading"), F.array("piece"))
+    return readings.join(chosen, "piece", "left").select("piece", names.alias("names"))
+
+
+def resolve_author_names(records: DataFrame) -> DataFrame:
+    """Credit each record to its authors under one ``author_key`` each, with that key's ``n_records`` and ``n_states``.
+
+    A comma may turn a name around or part two names. The names that any listing writes without a comma decide:
+    "quill, nora" is "nora quill" if that is known, else two authors if both are known, else one as it stands.
+    Names are resolved once for each distinct ``author`` value, however many records share it.
+    """
+    listed = records.where(F.isnotnull("author")).groupBy("author", "state").count()
+    spelled = listed.groupBy("author").agg(F.collect_list(F.struct("state", "count")).alias("listings"))
+    split = F.split(compose_accents("folded"), ";|&| and ")
+    pieces = F.array_remove(F.transform(split, lambda piece: F.btrim(piece, F.lit(' ,"'))), "")
+    cut = spelled.withColumn("folded", fold("author")).withColumn("pieces", pieces)
+    cut = store(cut.select("author", "listings", F.explode("pieces").alias("piece")), "author-pieces")
+
+    distinct, has_comma = cut.select("piece").distinct(), F.col("piece").contains(",")
+    read = _read_commas(distinct.where(has_comma), distinct.where(~has_comma).toDF("name"))
+    key = F.explode(F.coalesce("names", F.array("piece"))).alias("author_key")
+    named = lookup_join(cut, read, ["piece"]).select("author", "listings", key).dropDuplicates(["author", "author_key"])
+    named = materialize(named)
+    totals = named.select("author_key", F.inline("listings")).groupBy("author_key")
+    totals = totals.agg(F.sum("count").alias("n_records"), F.count_distinct("state").alias("n_states"))
+    credits = lookup_join(named.drop("listings"), totals, ["author_key"])
+    return lookup_join(records.select("record_id", "author"), credits, ["author"], "inner").drop("author")

@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
+from shelfwatch.functions.styles import DEFAULT_STYLE, ListStyle, StateStyles, Style
 from shelfwatch.jobs import cleaning
 from shelfwatch.jobs.backlog import Backlog
+from shelfwatch.jobs.browse_catalog import build_browse_catalog
 from shelfwatch.jobs.corrections import RecordStore
 from shelfwatch.jobs.current_lists import CurrentLists
 from shelfwatch.jobs.publishing import publish_current_bans, separate_valid_records
@@ -34,6 +35,7 @@ Arguments = argparse.Namespace
 _FOLDERS = {
     "data_dir": "folder of the Parquet input tables",
     "raw_dir": "folder with one subfolder of delivered files per state",
+    "pages": "Parquet table of doc_id, state, page_no and text",
     "inbox": "folder in which new files appear",
     "output_dir": "folder for the results",
 }
@@ -63,14 +65,21 @@ def _list_style(args: Arguments) -> ListStyle:
     return ListStyle(*(getattr(args, name) for name in ListStyle._fields))
 
 
-def _document_options(args: Arguments) -> dict:
-    return {"ending": args.format, "decoder": args.decoder, "style": _list_style(args)}
+def _styles(spark: SparkSession, args: Arguments) -> Style:
+    if not args.styles:
+        return _list_style(args)
+    table = spark.read.csv(args.styles, header=True, escape='"', mode="FAILFAST")
+    return StateStyles.from_table(table, default=_list_style(args))
+
+
+def _document_options(spark: SparkSession, args: Arguments) -> dict:
+    return {"ending": args.format, "decoder": args.decoder, "style": _styles(spark, args)}
 
 
 def _clean_documents(spark: SparkSession, args: Arguments) -> None:
     """Clean bulleted lists that came as text files or PDFs."""
     keywords = _read_csv_table(spark, args.keywords, "periodical_keywords") if args.keywords else DEFAULT_KEYWORDS
-    options = {"keywords": keywords, "single_file": args.single_file, **_document_options(args)}
+    options = {"keywords": keywords, "single_file": args.single_file, **_document_options(spark, args)}
     _finish(cleaning.clean_documents(spark, args.raw_dir, args.output_dir, **options), args.output_dir)
 
 
@@ -81,17 +90,25 @@ def _clean_tables(spark: SparkSession, args: Arguments) -> None:
     _finish(run, args.output_dir)
 
 
+def _clean_printed_tables(spark: SparkSession, args: Arguments) -> None:
+    """Clean lists that were printed as tables, from the text of their pages."""
+    meanings = {header: target for header, _, target in (pair.rpartition("=") for pair in args.header)}
+    run = cleaning.clean_table_pages(spark.read.parquet(args.pages), args.output_dir, meanings, args.single_file)
+    _finish(run, args.output_dir)
+
+
 def _clean_all(spark: SparkSession, args: Arguments) -> None:
     """Clean every table and file into one combined table and the state CSVs."""
     decoder = args.decoder or (plain_pdf_pages if args.pdf else None)
-    run = cleaning.clean_all_sources(spark, args.data_dir, args.raw_dir, args.output_dir, decoder, args.single_file)
+    folders = args.data_dir, args.raw_dir, args.output_dir
+    run = cleaning.clean_all_sources(spark, *folders, decoder, args.single_file, _styles(spark, args))
     _finish(run, args.output_dir)
 
 
 def _backlog(spark: SparkSession, args: Arguments) -> None:
     """Clean the months of list_pages that earlier runs have not finished."""
     inputs = read_tables(spark, args.data_dir, "list_pages", "deliveries", "periodical_keywords")
-    finished = Backlog(spark, args.output_dir).run(*inputs, args.batches_per_step, args.max_steps)
+    finished = Backlog(spark, args.output_dir, _styles(spark, args)).run(*inputs, args.batches_per_step, args.max_steps)
     print(f"Finished {len(finished)} batches.")
 
 
@@ -108,6 +125,13 @@ def _publish_current(spark: SparkSession, args: Arguments) -> None:
     _finish(publish_current_bans(*tables, args.output_dir, args.single_file), args.output_dir)
 
 
+def _catalog(spark: SparkSession, args: Arguments) -> None:
+    """Write linked tables of publications, current bans and flags, for browsing."""
+    names = ("submitted_records", "record_corrections", "deliveries", "flagged_titles")
+    catalog = build_browse_catalog(*read_tables(spark, args.data_dir, *names), args.output_dir)
+    print(f"Wrote {catalog.publications.count()} publications with {catalog.bans.count()} bans to {args.output_dir}.")
+
+
 def _merge_corrections(spark: SparkSession, args: Arguments) -> None:
     """Merge record_corrections into the stored records."""
     store = RecordStore(spark, args.output_dir)
@@ -129,7 +153,10 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     job_class, tables = _STREAMING_JOBS[args.job]
     if tables and not args.data_dir:
         raise SystemExit(f"The {args.job} job needs --data-dir for {', '.join(tables)}.")
-    options = {DocumentInbox: _document_options(args), PageInbox: {"style": _list_style(args)}}.get(job_class, {})
+    if args.styles and job_class is not DocumentInbox:
+        raise SystemExit("Only the documents job knows the state of each list, which --styles needs.")
+    by_job = {DocumentInbox: _document_options(spark, args), PageInbox: {"style": _list_style(args)}}
+    options = by_job.get(job_class, {})
     job = job_class(spark, args.inbox, args.output_dir, *read_tables(spark, args.data_dir, *tables), **options)
     job.run(args.every)
 
@@ -160,11 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     tables = command("clean-tables", _clean_tables, "raw_dir", "output_dir")
     tables.add_argument("--format", choices=ROW_READERS, default="csv")
     tables.add_argument("--mappings", required=True, help="CSV file of state, source_column, target_column")
+    printed = command("clean-printed-tables", _clean_printed_tables, "pages", "output_dir")
+    about = "what a header means: row_no, decision or one of the five columns; repeat it for each header"
+    printed.add_argument("--header", action="append", required=True, metavar="HEADER=COLUMN", help=about)
     everything = command("clean-all", _clean_all, "data_dir", "raw_dir", "output_dir")
     everything.add_argument("--pdf", action="store_true", help="clean PDFs too, with the built-in decoder")
     publish = command("publish", _publish, "data_dir", "output_dir")
     publish_current = command("publish-current", _publish_current, "data_dir", "output_dir")
-    for writes_csv in (documents, tables, everything, publish, publish_current):
+    for writes_csv in (documents, tables, printed, everything, publish, publish_current):
         writes_csv.add_argument("--single-file", action="store_true", help="write one cleaned_<state>.csv per state")
 
     backlog = command("backlog", _backlog, "data_dir", "output_dir")
@@ -172,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     backlog.add_argument("--max-steps", type=int, help="stop after this many passes")
     corrections = command("merge-corrections", _merge_corrections, "data_dir", "output_dir")
     corrections.add_argument("--load", action="store_true", help="store submitted_records first")
+    command("catalog", _catalog, "data_dir", "output_dir")
     command("refresh-lists", _refresh_lists, "data_dir", "output_dir")
 
     watch = command("watch", _watch, "inbox", "output_dir")
@@ -179,8 +210,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--data-dir", help=_FOLDERS["data_dir"])
     watch.add_argument("--every", help='keep running at an interval such as "5 minutes"; else catch up and stop')
 
-    for reads_lists in (documents, watch):
-        reads_lists.add_argument("--format", choices=["txt", "pdf"], default="txt")
+    for reads_documents in (documents, watch):
+        reads_documents.add_argument("--format", choices=["txt", "pdf"], default="txt")
+    for reads_lists in (documents, everything, backlog, watch):
+        reads_lists.add_argument("--styles", help="CSV file with the markers and headings of each state that differs")
         for name, pattern in DEFAULT_STYLE._asdict().items():
             reads_lists.add_argument(f"--{name.replace('_', '-')}", default=pattern, help="default: %(default)s")
     for reads_pdfs in (documents, everything, watch):

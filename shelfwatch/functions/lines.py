@@ -1,47 +1,76 @@
-"""What kind of line a line of a bulleted list is."""
+"""What kind of line a line of a bulleted list is, and what a heading passes on to the items below it."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
-from shelfwatch.functions.text import or_empty
+from shelfwatch.functions.arrays import let, positions
+from shelfwatch.functions.styles import Style, matches, strip_marker
+from shelfwatch.functions.text import or_empty, trim
 
 BULLET = "bullet"
 SUB_BULLET = "sub_bullet"
 OTHER = "other"
 
 
-class ListStyle(NamedTuple):
-    """The markers and headings of a state's lists, as Java regular expressions.
+def line_type(raw: Column, style: Style) -> Column:
+    """``bullet``, ``sub_bullet`` or ``other``, from a line that still has its indentation."""
+    is_bullet, is_sub_bullet = matches(raw, style, "bullet"), matches(raw, style, "sub_bullet")
+    return F.when(is_bullet, BULLET).when(is_sub_bullet, SUB_BULLET).otherwise(OTHER)
+
+
+def is_boundary(kind: Column, text: Column, previous_text: Column, style: Style) -> Column:
+    """True for a line, given its type and trimmed text, that cannot continue an item.
 
-    ``bullet`` and ``sub_bullet`` are sought in a line with its indentation, and ``marker`` is then cut
-    from the trimmed line. What remains is a year heading if ``year_header`` is found in it, and may
-    head a series if ``series_word`` is.
+    That is a line with a marker, a blank line or a year. A year after a comma only finishes a date.
     """
+    is_heading = matches(text, style, "year_header") & ~or_empty(previous_text).endswith(",")
+    return (kind != OTHER) | (text == "") | is_heading
 
-    bullet: str = patterns.BULLET
-    sub_bullet: str = patterns.SUB_BULLET
-    marker: str = patterns.MARKER
-    year_header: str = patterns.YEAR_HEADER
-    series_word: str = patterns.SERIES_WORD
 
+def is_series_header(kind: Column, clean: Column, style: Style) -> Column:
+    """True for a bullet with a series word and no publication date of its own."""
+    return (kind == BULLET) & matches(clean, style, "series_word") & ~clean.rlike(patterns.FULL_DATE)
 
-DEFAULT_STYLE = ListStyle()
 
+def year_passed_on(is_year_header: Column, clean: Column) -> Column:
+    """The four digits of a year heading; null for any other item."""
+    return F.when(is_year_header, F.regexp_substr(clean, F.lit("[0-9]{4}")))
 
-def line_type(raw: Column, style: ListStyle) -> Column:
-    """``bullet``, ``sub_bullet`` or ``other``, from a line that still has its indentation."""
-    return F.when(raw.rlike(style.bullet), BULLET).when(raw.rlike(style.sub_bullet), SUB_BULLET).otherwise(OTHER)
 
+def series_passed_on(is_header: Column, line_no: Column, clean: Column) -> Column:
+    """What a bullet or a year heading passes on. Its fields are null, which ends a series, unless it heads one."""
+    return F.struct(F.when(is_header, line_no).alias("line"), F.when(is_header, clean).alias("text"))
 
-def is_boundary(kind: Column, text: Column, previous_text: Column, style: ListStyle) -> Column:
-    """True for a line, given its type and trimmed text, that cannot continue an item.
 
-    That is a line with a marker, a blank line or a year. A year after a comma only finishes a date.
+def last_item(lines: Column, style: Style, is_wanted: Callable[[Column, Column], Column]) -> Column:
+    """The last item in an array of raw lines for which ``is_wanted(line_type, clean)`` holds, else null.
+
+    It is a struct of its first line's index ``at``, its ``line_type`` and its ``clean`` text. Lines are read from the
+    end, and only as far as needed: one without a marker is an item until a marker above it proves to absorb it.
     """
-    is_heading = text.rlike(style.year_header) & ~or_empty(previous_text).endswith(",")
-    return (kind != OTHER) | (text == "") | is_heading
+
+    def state(end: Column, found: Column) -> Column:
+        return F.struct(end.alias("end"), found.alias("found"))
+
+    def step(below: Column, at: Column) -> Column:
+        def read_line(kind: Column) -> Column:
+            def if_wanted(clean: Column) -> Column:
+                item = F.struct(at.alias("at"), kind.alias("line_type"), clean.alias("clean"))
+                return F.when(is_wanted(kind, clean), item)
+
+            own_lines = F.slice(lines, at + 1, F.when(kind != OTHER, below["end"] - at).otherwise(1))
+            item = let(strip_marker(F.concat_ws(" ", F.transform(own_lines, lambda raw: trim(raw))), style), if_wanted)
+            starts_anew = is_boundary(kind, trim(lines[at]), trim(F.get(lines, at - 1)), style)
+            found = F.when((kind != OTHER) | F.isnull(below["found"]), item).otherwise(below["found"])
+            return state(F.when(starts_anew, at).otherwise(below["end"]), found)
+
+        is_settled = F.isnotnull(below["found"]) & (below["end"] <= below["found"]["at"])
+        return F.when(is_settled, below).otherwise(let(line_type(lines[at], style), read_line))
+
+    nothing = F.lit(None).cast("struct<at: int, line_type: string, clean: string>")
+    return F.aggregate(F.reverse(positions(F.size(lines))), state(F.size(lines), nothing), step)["found"]

@@ -103,13 +103,16 @@ PUNCTUATED_BYLINE = ANY_CASE + r"[,–-]\s*(?:by|author)\s.+"
 _PUBLISHED = r"[Pp]ublished\b"
 _NAME_LETTER = rf"(?:(?!{_PUBLISHED})[A-Za-z.])"
 _NAME_WORD = rf"(?=[A-Z]){_NAME_LETTER}++"
+_FIRST_NAME = rf"[A-Z][A-Za-z.]{_NAME_LETTER}*+"
+_FURTHER_NAME = rf"(?:&(?:\s*+(?:{_NAME_LETTER}++|\z))?|and\s++{_FIRST_NAME}|{_NAME_WORD})"
+_UP_TO_NEXT_BY = rf"(?:\s++(?!&\s++by\s){_FURTHER_NAME})*+\s++&(?=\s++by\s)"
 # A lone word after "by" may belong to the title ("Saved by Salt"), unless "published" follows.
+# Names run on over "& by". If they lead nowhere, group 1 passes over all but the last such "by" at once.
 BARE_BYLINE = EXACT_CASE + (
-    rf"{_SPACES}by\s++(?:"
-    rf"[A-Z][A-Za-z.]{_NAME_LETTER}*+"
-    rf"(?:\s++(?:&(?:\s*+(?:{_NAME_LETTER}++|\z))?|and\s++[A-Z][A-Za-z.]{_NAME_LETTER}*+|{_NAME_WORD}))++"
-    rf"(?:\z|\s*+(?:,|{_PUBLISHED}))"
+    rf"(?={_SPACES}by\s)(?:\s++by\s++(?:"
+    rf"{_FIRST_NAME}(?:\s++{_FURTHER_NAME})++(?:\z|\s*+(?:,|{_PUBLISHED}))"
     rf"|[A-Z][A-Za-z.&](?:&|{_NAME_LETTER})*+(?:\s++(?:&{_NAME_LETTER}*+|{_NAME_WORD}))*+\s*+,?\s*+{_PUBLISHED}"
-    r").*"
+    rf").*|(\s++by\s++{_FIRST_NAME}{_UP_TO_NEXT_BY}(?:\s++by{_UP_TO_NEXT_BY})*+))"
 )
-FINAL_NAME_SEGMENT = EXACT_CASE + r",\s*[A-Z][A-Za-z.]+(?:\s+[A-Za-z.()]+){0,4}(?:\s*\([^)]+\))?\z"
+# For a text in which only the last character can close an opening parenthesis; see ``strip_final_name``.
+FINAL_NAME_SEGMENT = EXACT_CASE + r",\s*+[A-Z][A-Za-z.]++(?:\s++[A-Za-z.()]+){0,4}(?:\z|\s*+\(.{2,}+)"

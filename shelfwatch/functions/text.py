@@ -40,6 +40,12 @@ def fold(text: ColumnOrName) -> Column:
     return F.lower(squish(text))
 
 
+def compose_accents(text: ColumnOrName) -> Column:
+    """The text in Unicode's composed form, NFC, by the ICU library that comes with Spark."""
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(column(text))
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """True when the text has a character other than white space; false for null."""
     return F.isnotnull(text) & column(text).rlike(r"(?U)\S")

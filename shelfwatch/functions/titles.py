@@ -9,11 +9,6 @@ from shelfwatch.functions import patterns
 from shelfwatch.functions.text import WHITE_SPACE, ColumnOrName, column, remove
 
 
-def strip_marker(text: ColumnOrName, marker: str) -> Column:
-    """Remove one leading list marker and the white space after it."""
-    return remove(text, marker)
-
-
 def strip_date_suffix(text: ColumnOrName) -> Column:
     """Cut from the first date to the end, with the comma and white space before it."""
     return remove(text, patterns.DATE_SUFFIX)
@@ -32,7 +27,7 @@ def strip_colon_credit(text: ColumnOrName) -> Column:
 
 def strip_byline(text: ColumnOrName) -> Column:
     """Cut ", by Name", "- author Name" or " by First Last", with all that follows."""
-    return remove(remove(text, patterns.PUNCTUATED_BYLINE), patterns.BARE_BYLINE)
+    return F.regexp_replace(remove(text, patterns.PUNCTUATED_BYLINE), patterns.BARE_BYLINE, "$1")
 
 
 def strip_separators(text: ColumnOrName) -> Column:
@@ -41,8 +36,15 @@ def strip_separators(text: ColumnOrName) -> Column:
 
 
 def strip_final_name(text: ColumnOrName) -> Column:
-    """Cut a last comma segment that looks like a name."""
-    return remove(text, patterns.FINAL_NAME_SEGMENT)
+    """Cut a last comma segment that looks like a name, and any remark in parentheses that follows it to the end.
+
+    Such a remark opens after the last closing parenthesis but one. That is found once, from the end, and all
+    parentheses before it are made closing ones. So the pattern never has to search for the end of a remark.
+    """
+    ending = F.when(column(text).endswith(")"), F.substring_index(text, ")", -2)).otherwise("")
+    closed = F.replace(F.left(text, F.length(text) - F.length(ending)), F.lit("("), F.lit(")"))
+    cut = F.left(text, F.length(remove(F.concat(closed, ending), patterns.FINAL_NAME_SEGMENT)))
+    return F.when(column(text).contains("("), cut).otherwise(remove(text, patterns.FINAL_NAME_SEGMENT))
 
 
 def strip_final_quotes(text: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import utc_day
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
+from shelfwatch.functions.styles import DEFAULT_STYLE, ListStyle, Style
 from shelfwatch.operators.keywords import Keywords, prepare_keywords
 from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.operators.skew import lookup_join
@@ -28,17 +29,19 @@ _LEDGER_SCHEMA = (
 _RECORDS_SCHEMA = f"doc_id bigint, line_no bigint, state string, {RECORD_SCHEMA}, batch string"
 
 
-def _batch_documents(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each document's page count, state and ``batch``: the UTC month in which it was received."""
+def _batch_documents(pages: DataFrame, deliveries: DataFrame, style: Style) -> DataFrame:
+    """Each document's page count, state, ``batch`` (its UTC month of receipt) and ``style`` (null if default)."""
     month = F.substring_index(utc_day("received_at").cast("string"), "-", 2)
     documents = pages.groupBy("doc_id").agg(F.count_distinct("page_no").alias("n_pages"))
     logged = deliveries.select("doc_id", "state", month.alias("batch"))
-    return documents.join(logged, "doc_id", "left").fillna(UNKNOWN, ["state", "batch"])
+    own, usual = (F.xxhash64(*(one.apply(name, F.lit) for name in ListStyle._fields)) for one in (style, DEFAULT_STYLE))
+    known = documents.join(logged, "doc_id", "left").fillna(UNKNOWN, ["state", "batch"])
+    return known.withColumn("style", F.nullif(own, usual))
 
 
 def _batch_inputs(documents: DataFrame) -> DataFrame:
-    """Each batch's size, and a ``checksum`` that changes when a document joins, leaves, grows or changes state."""
-    checksum = F.bit_xor(F.xxhash64("doc_id", "n_pages", "state")).alias("checksum")
+    """Each batch's size, and a ``checksum`` over its documents with their page counts, states and styles."""
+    checksum = F.bit_xor(F.xxhash64("doc_id", "n_pages", "state", "style")).alias("checksum")
     return documents.groupBy("batch").agg(F.count("*").alias("n_docs"), F.sum("n_pages").alias("n_pages"), checksum)
 
 
@@ -52,17 +55,18 @@ class Backlog:
 
     A batch enters the ledger only after its records are in place. One that was cut short is thus
     done again by the next run, which replaces whatever it had written. So is one that has gained
-    documents or pages since. A batch of which the input no longer has any page is left as it is.
+    documents or pages since, or in which a document now has another ``style``. A batch of which the
+    input no longer has any page is left as it is.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, style: Style = DEFAULT_STYLE):
+        self._spark, self._style = spark, style
         self._records = Folder(spark, f"{path}/records")
         keep_newest = partial(newest_row, keys=["batch"], version=["revision"])
         self._ledger = KeyedTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, ["batch"], keep_newest)
 
     def _unfinished(self, pages: DataFrame, deliveries: DataFrame) -> DataFrame:
-        documents = materialize(_batch_documents(pages, deliveries))
+        documents = materialize(_batch_documents(pages, deliveries, self._style))
         inputs = _batch_inputs(documents)
         return lookup_join(documents, inputs.join(self._ledger.read(), inputs.columns, "left_anti"), ["batch"], "semi")
 
@@ -102,7 +106,8 @@ class Backlog:
         return due
 
     def _clean(self, batches: Sequence[str], pages: DataFrame, documents: DataFrame, keywords: Keywords) -> None:
-        entries = materialize(outline_candidates(pages, keywords, documents.select("doc_id", "state", "batch")))
+        given = documents.select("doc_id", "state", "batch")
+        entries = materialize(outline_candidates(pages, keywords, given, style=self._style))
         with self._records.publishing() as staging:
             records = entries.where("written").drop("written").hint("rebalance", "batch")
             records.write.mode("append").partitionBy("batch").parquet(f"{self._records.path}/{staging}")

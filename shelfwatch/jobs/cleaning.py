@@ -15,19 +15,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS, PERIODICAL
+from shelfwatch.functions.styles import DEFAULT_STYLE, Style
 from shelfwatch.operators.keywords import Keywords, prepare_keywords
 from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.operators.records import union_records
-from shelfwatch.operators.tabular import clean_review_rows, clean_table_rows
+from shelfwatch.operators.table_pages import extract_table_rows
+from shelfwatch.operators.tabular import TABLE_RECORD_COLUMNS, bans_and_faults, clean_review_rows, clean_table_rows
 from shelfwatch.schemas import RECORD_COLUMNS, UNKNOWN
 from shelfwatch.scratch import materialize
-from shelfwatch.session import overriding
 from shelfwatch.sources import raw_files
 from shelfwatch.sources.documents import LINES_PER_PIECE, PageDecoder, decoded_pages, scan_documents, text_pages
 from shelfwatch.sources.folders import publish_table
-from shelfwatch.sources.raw_files import materialize_scan, quarantined, readable
+from shelfwatch.sources.listing import list_files
+from shelfwatch.sources.raw_files import quarantined, readable
 from shelfwatch.sources.state_csv import write_records_csv
 from shelfwatch.sources.tables import read_tables
 from shelfwatch.sources.tabular import ROW_READERS, scan_tabular
@@ -51,11 +52,11 @@ def publish_quarantine(scanned: DataFrame, raw_dir: str, output_dir: str) -> Dat
 
 
 def _state_candidates(
-    pages: DataFrame, documents: DataFrame, keywords: Keywords, style: ListStyle = DEFAULT_STYLE
+    pages: DataFrame, documents: DataFrame, keywords: Keywords, style: Style, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One record per entry with its document's ``state``, ``unknown`` if the document is not listed."""
     states = documents.select("doc_id", "state")
-    return outline_candidates(pages, keywords, states, style=style).fillna({"state": UNKNOWN})
+    return outline_candidates(pages, keywords, states, style=style, keep=keep).fillna({"state": UNKNOWN})
 
 
 def clean_pages(
@@ -64,10 +65,14 @@ def clean_pages(
     output_dir: str,
     keywords: Keywords = DEFAULT_KEYWORDS,
     single_file: bool = False,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
+    keep: Sequence[str] = (),
 ) -> CleaningRun:
-    """Clean the extracted pages of bulleted lists; ``deliveries`` gives each document's state."""
-    records = materialize(_state_candidates(pages, deliveries, keywords, style))
+    """Clean the extracted pages of bulleted lists; ``deliveries`` gives each document's state.
+
+    The records that are returned also ``keep`` any columns of their entries, such as ``text`` or ``series_line``.
+    """
+    records = materialize(_state_candidates(pages, deliveries, keywords, style, keep))
     n_written = write_records_csv(records.where("written"), output_dir, ["doc_id", "line_no"], single_file)
     return CleaningRun(records, n_written)
 
@@ -96,10 +101,10 @@ def clean_documents(
     ending: str = "txt",
     decoder: PageDecoder | None = None,
     single_file: bool = False,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
 ) -> CleaningRun:
     """Clean a raw folder's bulleted lists, as text files or PDFs, and report on every file."""
-    scanned = materialize_scan(scan_documents(spark, raw_dir, ending, decoder, LINES_PER_PIECE))
+    scanned = materialize(scan_documents(spark, raw_dir, ending, decoder, LINES_PER_PIECE))
     files = _one_row_per_file(scanned)
     run = clean_pages(readable(scanned), files, output_dir, keywords, single_file, style)
     quarantine = publish_quarantine(scanned, raw_dir, output_dir)
@@ -116,12 +121,26 @@ def clean_table_files(
     spark: SparkSession, raw_dir: str, output_dir: str, ending: str, mappings: DataFrame, single_file: bool = False
 ) -> CleaningRun:
     """Clean a raw folder's ``csv``, ``xml`` or ``xls`` lists, given what each state calls its columns."""
-    rows = materialize_scan(scan_tabular(spark, raw_dir, ending))
-    records = materialize(clean_table_rows(readable(rows), mappings))
+    rows = materialize(clean_table_rows(scan_tabular(spark, raw_dir, ending), mappings))
+    records = readable(rows).select(*TABLE_RECORD_COLUMNS)
     n_written = write_records_csv(records, output_dir, ["doc_id", "row_no"], single_file)
     return CleaningRun(records, n_written, publish_quarantine(rows, raw_dir, output_dir))
 
 
+def clean_table_pages(
+    pages: DataFrame, output_dir: str, meanings: Mapping[str, str], single_file: bool = False
+) -> CleaningRun:
+    """Clean lists that were printed as tables, given ``(doc_id, state, page_no, text)`` and what their headers mean.
+
+    See ``extract_table_rows`` for the layout that is expected, and for what ends up in quarantine.
+    """
+    rows = materialize(bans_and_faults(extract_table_rows(pages, meanings)))
+    records = readable(rows).select(*TABLE_RECORD_COLUMNS)
+    n_written = write_records_csv(records, output_dir, ["doc_id", "row_no"], single_file)
+    faults = rows.where(F.isnotnull("problem")).select("doc_id", "state", "page_no", "problem", "row_no", "detail")
+    return CleaningRun(records, n_written, publish_table(faults, output_dir, QUARANTINE))
+
+
 def _from_origin(origin: str, records: DataFrame) -> DataFrame:
     """Bring one cleaner's records into the shape of the combined table."""
     is_outline = "line_no" in records.columns
@@ -158,40 +177,41 @@ def clean_all_sources(
     output_dir: str,
     pdf_decoder: PageDecoder | None = None,
     single_file: bool = False,
+    style: Style = DEFAULT_STYLE,
 ) -> CleaningRun:
     """Run the right cleaner on every table in ``data_dir`` and every file in ``raw_dir``.
 
     Besides the state CSVs it writes ``combined``, one table of all records with their origin, and
-    reports counts per state and origin. PDFs are cleaned only when a decoder is given.
+    reports counts per state and origin. PDFs are cleaned only when a decoder is given. The ``style``
+    holds for all bulleted lists, whether they came as pages, text files or PDFs.
     """
     pages, rows, deliveries, mappings, keywords = read_tables(
         spark, data_dir, "list_pages", "review_rows", "deliveries", "column_mappings", "periodical_keywords"
     )
-    files, keywords = raw_files.read_files(spark, raw_dir), prepare_keywords(spark, keywords)
-    page_readers = {"txt": partial(text_pages, max_lines=LINES_PER_PIECE)}
-    if pdf_decoder:
-        page_readers["pdf"] = partial(decoded_pages, decoder=pdf_decoder)
-    readers = page_readers | ROW_READERS
-    reads = {ending: partial(read, files.where(F.col("format") == ending)) for ending, read in readers.items()}
-    with overriding(spark, raw_files.small_file_settings(spark)):
-        scans = _materialize_together(spark, reads)
+    listing, keywords = list_files(spark, raw_dir), prepare_keywords(spark, keywords)
+    page_endings = ["txt", "pdf"] if pdf_decoder else ["txt"]
 
-    def clean_scan(ending: str) -> DataFrame:
+    def scan(ending: str) -> DataFrame:
+        files = listing.where(F.col("format") == ending)
         if ending in ROW_READERS:
-            return clean_table_rows(readable(scans[ending]), mappings)
-        return _state_candidates(readable(scans[ending]), _one_row_per_file(scans[ending]), keywords)
+            return clean_table_rows(ROW_READERS[ending](files), mappings)
+        return decoded_pages(files, pdf_decoder) if ending == "pdf" else text_pages(files, LINES_PER_PIECE)
+
+    def clean_scan(ending: str) -> DataFrame:
+        return _state_candidates(readable(scans[ending]), _one_row_per_file(scans[ending]), keywords, style)
 
+    scans = _materialize_together(spark, {ending: partial(scan, ending) for ending in (*page_endings, *ROW_READERS)})
     cleaners = {
-        "pages": lambda: _state_candidates(pages, deliveries, keywords),
+        "pages": lambda: _state_candidates(pages, deliveries, keywords, style),
         "rows": lambda: clean_review_rows(rows),
-        **{ending: partial(clean_scan, ending) for ending in scans},
+        **{ending: partial(clean_scan, ending) for ending in page_endings},
     }
-    cleaned = _materialize_together(spark, cleaners)
+    cleaned = _materialize_together(spark, cleaners) | {ending: readable(scans[ending]) for ending in ROW_READERS}
     candidates = union_records(*(_from_origin(origin, records) for origin, records in cleaned.items()))
 
     combined = publish_table(candidates.where("written").drop("written"), output_dir, "combined")
     n_written = write_records_csv(combined, output_dir, ["origin", "doc_id", "position"], single_file)
-    faults = union_records(*map(quarantined, [*scans.values(), _left_over(files, list(scans))]))
+    faults = union_records(*map(quarantined, [*scans.values(), _left_over(listing.files, list(scans))]))
     report = candidates.groupBy("state", "origin").agg(
         F.count("*").alias("n_candidates"), F.count("date").alias("n_dated"), F.count_if("written").alias("n_written")
     )

@@ -51,7 +51,8 @@ def publish_browsing_table(
     return publish_table_by_state(stacked.select(*provenance, *RECORD_COLUMNS), output_dir, "records")
 
 
-def _publishing_outcomes(submitted: DataFrame, corrections: DataFrame, deliveries: DataFrame) -> DataFrame:
+def publishing_outcomes(submitted: DataFrame, corrections: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each corrected record with the ``outcome`` that ``publish_current_bans`` describes."""
     places = submitted.select("record_id", "doc_id", "line_no")
     merged = corrected_records(submitted, corrections).drop("outcome", "changed_at").join(places, "record_id", "left")
     records = materialize(validate_records(normalize_whitespace(merged, ["title", "author"])))
@@ -78,7 +79,7 @@ def publish_current_bans(
     Every record that was not deleted is returned with its ``outcome``: ``superseded`` by a newer edition,
     ``invalid`` and put in quarantine, ``resent`` for the same line of the same document, or ``published``.
     """
-    records = materialize(_publishing_outcomes(submitted, corrections, deliveries))
+    records = materialize(publishing_outcomes(submitted, corrections, deliveries))
     published = records.where("outcome = 'published'")
     n_written = write_records_csv(published, output_dir, document_order(published), single_file)
     return CleaningRun(records, n_written, publish_table(records.where("outcome = 'invalid'"), output_dir, QUARANTINE))

@@ -1,31 +1,33 @@
 """Working through documents in order without ever holding a whole one.
 
-One document can be a large share of all pages. So the unit of work is a *block*: neighbouring pages
-of one document, up to a number of bytes. Every window over lines stays inside one block, and no row
-holds more than a page. Where each page goes is settled beforehand on one small row per page, first
-within *runs* of page numbers and then between a document's runs. Page numbers have 32 bits, so even
-the longest document has only a few million runs.
+One document can be a large share of all pages. So pages are shuffled once, by document and a short *run* of
+page numbers, and stay where that puts them. There, copies are dropped and each run is cut into *blocks* of a
+bounded number of bytes. Every window over lines stays inside one block.
+
+What blocks need of each other travels as one small row per block: its number of lines, its last headings,
+and the lines at its two ends that may belong to an item of a neighbour. Those are found by reading inward from
+the ends. An edge reaches to the first marker, blank line or year, so text without any of those stays together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.lines import DEFAULT_STYLE, OTHER, ListStyle, line_type
-from shelfwatch.functions.text import is_filled, or_empty
+from shelfwatch.functions import lines
+from shelfwatch.functions.arrays import first_match, positions
+from shelfwatch.functions.styles import DEFAULT_STYLE, Style, matches
+from shelfwatch.functions.text import or_empty, trim
 from shelfwatch.operators.barrier import with_computed_columns
 
 # A block ends with its run of this many page numbers, or after the page that takes it past this size.
-PAGES_PER_BLOCK = 1024
+PAGES_PER_BLOCK = 64
 BLOCK_BYTES = 256 << 10
 
-# ``is_split`` is true in a document of several blocks. As part of the key, a filter on it reaches
-# below every window and grouping.
-BLOCK = ("doc_id", "block", "is_split")
 _RUN = ("doc_id", "run")
+BLOCK = (*_RUN, "block")
 
 
 def in_block() -> WindowSpec:
@@ -38,134 +40,185 @@ def in_block_so_far() -> WindowSpec:
     return in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def earlier_blocks() -> WindowSpec:
+    """In a table of one row per block, the blocks of the document before the current one."""
+    return Window.partitionBy("doc_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
 
+def pages_in_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
+    """Each page once, partitioned by its run, with its ``block`` and the ``lines_before`` it in the run.
 
-def _join_in_place(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the small side moves, and the large one is not sorted again."""
-    return rows.join(summaries.hint("shuffle_hash"), list(keys), "left")
+    Blocks are numbered in order, with gaps. Pages without a document or a number go.
+    """
+    in_run = Window.partitionBy(*_RUN).orderBy("page_no", F.desc("text"))
+    earlier = in_run.rowsBetween(Window.unboundedPreceding, -1)
+    n_bytes, most_blocks_per_run = F.octet_length("text"), pages_per_block * 2**31 // BLOCK_BYTES
+    n_lines = n_bytes - F.octet_length(F.replace("text", F.lit("\n"))) + 1
+    block = F.col("run") * most_blocks_per_run + F.zeroifnull(F.floor(F.sum(n_bytes).over(earlier) / BLOCK_BYTES))
+    return (
+        _with_run(pages, pages_per_block)
+        .select(*_RUN, "page_no", or_empty("text").alias("text"))
+        .repartition(*_RUN)
+        .withColumn("previous_page", F.lag("page_no").over(in_run))
+        .where("previous_page IS DISTINCT FROM page_no")
+        .withColumns({"block": block, "lines_before": F.zeroifnull(F.sum(n_lines).over(earlier))})
+        .drop("previous_page")
+    )
 
 
-def _distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page. Copies of a page vanish before the shuffle."""
+def _with_run(pages: DataFrame, pages_per_block: int) -> DataFrame:
     # Left to itself, Spark would drop null keys for some readers of the shuffle only, and so shuffle twice.
-    keyed = pages.where("doc_id is not null and page_no is not null")
-    return keyed.groupBy("doc_id", "page_no").agg(or_empty(F.max("text")).alias("text"))
+    keyed = pages.where("doc_id IS NOT NULL AND page_no IS NOT NULL")
+    return keyed.withColumn("run", F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)))
 
 
-def _first_match(values: Column, test: Callable[[Column], Column]) -> Column:
-    """The first integer in an array that passes the test; later ones are not tested."""
-    return F.aggregate(
-        values, F.lit(None).cast("int"), lambda found, value: F.coalesce(found, F.when(test(value), value))
-    )
+def _headings(style: Style) -> dict[str, Callable[[Column, Column], Column]]:
+    """The items whose effect reaches down a document: one that gives a year, and one that heads or ends a series."""
+    return {
+        "year": lambda _, clean: F.isnotnull(lines.year_passed_on(matches(clean, style, "year_header"), clean)),
+        "parent": lambda kind, clean: (kind == lines.BULLET) | matches(clean, style, "year_header"),
+    }
 
 
-def _measure(pages: DataFrame, style: ListStyle) -> DataFrame:
-    """Each page's size and edges. A *break* is a blank line or one with a marker, which continues no item.
+def _summarise(placed: DataFrame, style: Style) -> DataFrame:
+    """One row per block. A *break* is a line that continues no item, whatever comes before the block.
 
-    ``n_lead`` counts the lines before the first break, all if there is none. ``ends_in_item`` tells whether
-    the last break starts an item.
+    ``lead`` has the pages before the first break, cut there, and ``tail`` the lines of an item still open at the end.
+    ``year`` and ``parent`` are the last headings before the tail.
     """
-
-    def has_marker(index: Column) -> Column:
-        return line_type(F.get("lines", index), style) != OTHER
-
-    def is_break(index: Column) -> Column:
-        return has_marker(index) | ~is_filled(F.get("lines", index))
-
-    n_lines = F.size("lines")
-    split = pages.withColumn("lines", F.split("text", "\n"))
-    return split.withColumn("last_break", _first_match(F.sequence(n_lines - 1, F.lit(0)), is_break)).select(
-        "doc_id",
-        "page_no",
-        F.octet_length("text").alias("n_bytes"),
-        n_lines.alias("n_lines"),
-        F.coalesce(_first_match(F.sequence(F.lit(0), n_lines - 1), is_break), n_lines).alias("n_lead"),
-        has_marker(F.col("last_break")).alias("ends_in_item"),
+    raw, n_lines, n_lead = F.col("lines"), F.size("lines"), F.col("n_lead")
+
+    def is_break(at: Column) -> Column:
+        previous_text = F.coalesce(trim(F.get(raw, at - 1)), F.lit(","))
+        return lines.is_boundary(lines.line_type(raw[at], style), trim(raw[at]), previous_text, style)
+
+    def in_lead(page: Column) -> Column:
+        n_taken = (F.col("start") + n_lead - page["lines_before"]).cast("int")
+        text = F.call_function("substring_index", page["text"], F.lit("\n"), n_taken)
+        return F.when(n_taken > 0, page.withField("text", text))
+
+    pages = F.sort_array(F.collect_list(F.struct("page_no", "lines_before", "text"))).alias("pages")
+    breaks = {
+        "n_lead": F.coalesce(first_match(positions(n_lines), is_break), n_lines),
+        "last_break": first_match(F.reverse(positions(n_lines)), is_break),
+    }
+    ends_in_item = lines.line_type(F.get(raw, "last_break"), style) != lines.OTHER
+    return (
+        placed.groupBy(*BLOCK, *style.columns)
+        .agg(pages, F.min("lines_before").alias("start"))
+        .withColumn("lines", F.split(F.concat_ws("\n", "pages.text"), "\n"))
+        .withColumns(breaks)
+        .withColumn("tail_at", F.when(ends_in_item, F.col("last_break")).otherwise(n_lines))
+        .withColumn("closed", F.slice(raw, 1, F.col("tail_at")))
+        .select(
+            *(*BLOCK, *style.columns, "start", "n_lead", "tail_at", n_lines.alias("n_lines")),
+            F.array_min("pages.page_no").alias("first_page"),
+            F.array_max("pages.page_no").alias("last_page"),
+            F.array_compact(F.transform("pages", in_lead)).alias("lead"),
+            F.slice(raw, F.col("tail_at") + 1, n_lines).alias("tail"),
+            *(lines.last_item(F.col("closed"), style, test).alias(name) for name, test in _headings(style).items()),
+        )
     )
 
 
-def _cut_into_blocks(measured: DataFrame, pages_per_block: int) -> DataFrame:
-    """Give each page its ``run`` and its ``block``. Blocks are numbered in order, with gaps."""
-    in_runs = measured.withColumn("run", F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)))
-    bytes_before = F.zeroifnull(F.sum("n_bytes").over(_earlier(_RUN, "page_no")))
-    most_blocks_per_run = pages_per_block * 2**31 // BLOCK_BYTES
-    return in_runs.withColumn("block", F.col("run") * most_blocks_per_run + F.floor(bytes_before / BLOCK_BYTES))
-
+def _pass_leads_back(summaries: DataFrame) -> DataFrame:
+    """Give each lead to the block whose item is open there, which gets all such pages as ``borrowed``.
 
-def _place_pages(cut: DataFrame, documents: DataFrame | None) -> DataFrame:
-    """Each page's ``lines_before`` it in the document, and the ``owner``: the block of the item still open there."""
-    # A page without a break yields null here, and so passes on what it found.
-    left_open = F.when(F.col("n_lead") < F.col("n_lines"), F.array(F.when(F.col("ends_in_item"), F.col("block"))))
-    cut = cut.withColumn("left_open", left_open)
-    runs = cut.groupBy(*_RUN).agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.max_by("left_open", F.when(F.isnotnull("left_open"), F.col("page_no"))).alias("left_open"),
-        (F.max("block") - F.min("block") + 1).alias("n_blocks"),
+    ``shift`` turns a run's line numbers into the document's, and ``n_given`` counts the lines that a block loses.
+    """
+    # A block without a break yields null here, and so passes on what it found.
+    left_open = F.when(F.col("n_lead") < F.col("n_lines"), F.array(F.when(F.size("tail") > 0, F.col("block"))))
+    owner = F.last(left_open, ignorenulls=True).over(earlier_blocks())[0]
+    shift = F.zeroifnull(F.sum("n_lines").over(earlier_blocks())) - F.col("start")
+    linked = summaries.withColumns({"owner": owner, "shift": shift})
+    linked = linked.withColumn("n_given", F.when(F.isnull("owner"), 0).otherwise(F.col("n_lead")))
+
+    def message(block: Column, own: Column, lent: Column) -> Column:
+        return F.struct(block.alias("block"), own.alias("own"), lent.alias("lent"))
+
+    own = F.struct(*linked.drop("doc_id", "block", "lead").columns)
+    lead = F.transform("lead", lambda page: page.withField("lines_before", page["lines_before"] + F.col("shift")))
+    messages = F.array(message(F.col("block"), own, F.lit(None)), message(F.col("owner"), F.lit(None), lead))
+    return (
+        linked.select("doc_id", F.inline(F.slice(messages, 1, F.when(F.col("n_given") > 0, 2).otherwise(1))))
+        .groupBy("doc_id", "block")
+        .agg(F.first("own", ignorenulls=True).alias("own"), F.flatten(F.collect_list("lent")).alias("borrowed"))
+        .select("doc_id", "block", "own.*", "borrowed")
     )
 
-    def state_after(earlier: WindowSpec) -> Column:
-        n_lines, still_open = F.zeroifnull(F.sum("n_lines").over(earlier)), F.last("left_open", True).over(earlier)
-        return F.struct(n_lines.alias("n_lines"), still_open.alias("left_open"))
 
-    is_split = F.sum("n_blocks").over(Window.partitionBy("doc_id")) > 1
-    starts = runs.select(*_RUN, state_after(_earlier(["doc_id"], "run")).alias("outer"), is_split.alias("is_split"))
-    if documents is None:
-        starts = starts.withColumn("document", F.lit(None))
-    else:
-        starts = starts.join(documents.select("doc_id", F.struct("*").alias("document")), "doc_id", "left")
-    placed = _join_in_place(cut.withColumn("inner", state_after(_earlier(_RUN, "page_no"))), starts, _RUN)
-    return placed.select(
-        *(*BLOCK, "document", "page_no", "n_lines", "n_lead"),
-        (F.col("outer.n_lines") + F.col("inner.n_lines")).alias("lines_before"),
-        F.coalesce("inner.left_open", "outer.left_open")[0].alias("owner"),
+def _pass_headings_on(blocks: DataFrame, style: Style) -> DataFrame:
+    """Add ``inherited``: the ``ban_year`` and the ``series`` under which each block begins."""
+
+    def numbered(item: Column, lines_above: Column | int) -> Column:
+        return item.withField("line_no", F.col("shift") + F.col("start") + lines_above + item["at"] + 1)
+
+    def last_heading(name: str) -> Column:
+        own = F.when(F.col(name)["at"] >= F.col("n_given"), numbered(F.col(name), 0))
+        return F.coalesce(numbered(F.col(f"seam_{name}"), F.col("tail_at")), own)
+
+    tests, parent = _headings(style), F.col("parent")
+    seam = F.concat("tail", F.flatten(F.transform(F.sort_array("borrowed"), lambda page: F.split(page["text"], "\n"))))
+    heads_series = lines.is_series_header(parent["line_type"], parent["clean"], style)
+    inherited = F.struct(
+        lines.year_passed_on(F.lit(True), F.col("year.clean")).alias("ban_year"),
+        lines.series_passed_on(heads_series, parent["line_no"], parent["clean"]).alias("series"),
+    )
+    return (
+        blocks.withColumn("seam", seam)
+        .withColumns({f"seam_{name}": lines.last_item(F.col("seam"), style, test) for name, test in tests.items()})
+        .withColumns({name: F.last(last_heading(name), ignorenulls=True).over(earlier_blocks()) for name in tests})
+        .withColumn("inherited", inherited)
     )
 
 
 def blocks_of_lines(
     pages: DataFrame,
     pages_per_block: int = PAGES_PER_BLOCK,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
 ) -> DataFrame:
     """The pages, partitioned into the ``BLOCK``s of their documents. No list item spans two blocks.
 
-    A row stands for ``n_taken`` lines of its page's ``text``, after ``n_skipped`` others. That is the whole
-    page, unless its first lines finish an item of an earlier block and go there in a row of their own.
-    ``document`` is the page's row of ``documents``, which has at most one per ``doc_id``.
+    A row has a page's ``text`` and the ``lines_before`` it, and stands for its lines from the block's ``first_line``
+    on. Lines that finish an item of an earlier block are there instead, in rows of their own. ``inherited``
+    is for ``fill_down``. ``document`` is the page's row of ``documents``, which has at most one per ``doc_id``
+    and has to give the ``state`` if the style goes by that.
     """
-
-    def share(block: str, n_skipped: Column, n_taken: Column) -> Column:
-        return F.struct(F.zeroifnull(block).alias("block"), n_skipped.alias("n_skipped"), n_taken.alias("n_taken"))
-
-    texts = _distinct_pages(pages)
-    places = _place_pages(_cut_into_blocks(_measure(texts, style), pages_per_block), documents)
-    n_given = F.when(F.col("owner") != F.col("block"), F.col("n_lead")).otherwise(0)
-    shares = F.array(share("owner", F.lit(0), n_given), share("block", n_given, F.col("n_lines") - n_given))
-    moved = (
-        _join_in_place(texts, places, ["doc_id", "page_no"])
-        .select("doc_id", "is_split", "document", "page_no", "lines_before", "text", F.inline(shares))
-        .where("n_taken > 0")
-        .repartition("doc_id", "block")
+    if documents is None and style.columns:
+        raise ValueError("Styles by state need documents that give each doc_id its state.")
+    placed = pages_in_blocks(pages, pages_per_block)
+    if style.columns:
+        runs = _with_run(pages, pages_per_block).select(*_RUN).distinct()
+        styled = runs.join(documents.select("doc_id", *style.columns), "doc_id")
+        placed = placed.join(styled.hint("shuffle_hash"), list(_RUN), "left")
+
+    blocks = _pass_headings_on(_pass_leads_back(_summarise(placed, style)), style)
+    if documents is None:
+        blocks = blocks.withColumn("document", F.lit(None))
+    else:
+        blocks = blocks.join(documents.select("doc_id", F.struct("*").alias("document")), "doc_id", "left")
+    links = blocks.selectExpr(
+        *("doc_id AS own_doc", "run AS own_run", "first_page", "last_page"),
+        *("shift", "shift + start + n_given + 1 AS first_line", "borrowed", "inherited", "document"),
     )
-    # A filter on ``is_split`` has to stop here, so that it shares the shuffle with the other readers.
-    return with_computed_columns(moved, {"is_split": F.col("is_split")})
 
+    # Only the small side moves, and the pages are not sorted again.
+    in_place = F.expr("doc_id = own_doc AND run = own_run AND page_no BETWEEN first_page AND last_page")
+    page = F.array(F.struct("page_no", (F.col("lines_before") + F.col("shift")).alias("lines_before"), "text"))
+    shares = F.when(F.col("page_no") == F.col("last_page"), F.concat(page, "borrowed")).otherwise(page)
+    joined = placed.join(links.hint("shuffle_hash"), in_place, "left")
+    rows = joined.select(*BLOCK, *style.columns, "document", "inherited", "first_line", F.inline(shares))
+    # A filter on the lines has to stop here, or it would turn the join into one that Spark is free to reorder.
+    return with_computed_columns(rows, {"first_line": F.col("first_line")})
 
-def carry_down(items: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add, for each expression, its latest non-null value in the document up to and including the row.
 
-    Each block starts from what the blocks before it end with. A document of one block skips that step.
+def fill_down(items: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add, for each expression, its latest non-null value up to and including the row.
+
+    A block starts from the field of that name in ``inherited``, or from null if there is no such column.
     """
-    items = items.withColumns(dict(values))
-    last_in_block = (F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in values)
-    last_before = (F.last(name, ignorenulls=True).over(_earlier(["doc_id"], "block")).alias(name) for name in values)
-    summaries = items.where("is_split").groupBy(*BLOCK).agg(*last_in_block)
-    inherited = summaries.select("doc_id", "block", F.struct(*last_before).alias("inherited"))
-    filled = items.withColumns({name: F.last(name, ignorenulls=True).over(in_block_so_far()) for name in values})
-    return (
-        _join_in_place(filled, inherited, ["doc_id", "block"])
-        .withColumns({name: F.coalesce(name, F.col("inherited")[name]) for name in values})
-        .drop("inherited")
-    )
+    filled = {name: F.last(value, ignorenulls=True).over(in_block_so_far()) for name, value in values.items()}
+    if "inherited" in items.columns:
+        filled = {name: F.coalesce(value, F.col("inherited")[name]) for name, value in filled.items()}
+    return items.withColumns(filled)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import titles
 from shelfwatch.functions.authors import author_by_rule, clean_author, first_fitting_rule, is_outright_credit
-from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import BOOK, DEFAULT_KEYWORDS, PERIODICAL, issue_signals
+from shelfwatch.functions.styles import DEFAULT_STYLE, Style, strip_marker
 from shelfwatch.functions.text import has_any, or_empty, trim
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.keywords import Keywords, flag_keywords
@@ -69,9 +69,9 @@ def extract_titles(
     return with_computed_columns(cut, {"title": titles.strip_final_quotes(title)}).drop("lowered")
 
 
-def prepare_entries(df: DataFrame, col: str = "text", style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def prepare_entries(df: DataFrame, col: str = "text", style: Style = DEFAULT_STYLE) -> DataFrame:
     """Add ``clean``, the text that authors and titles are taken from: trimmed, unmarked, never null."""
-    return df.withColumn("clean", titles.strip_marker(trim(or_empty(col)), style.marker))
+    return df.withColumn("clean", strip_marker(trim(or_empty(col)), style))
 
 
 def parse_entries(
@@ -79,7 +79,7 @@ def parse_entries(
     col: str = "text",
     keywords: Keywords = DEFAULT_KEYWORDS,
     keep_date_col: str | None = None,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
 ) -> DataFrame:
     """Add ``clean``, ``title``, ``author``, ``author_rule`` and ``publication_type``.
 

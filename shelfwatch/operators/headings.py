@@ -7,39 +7,34 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
 from shelfwatch.functions.authors import author_by_rule, first_fitting_rule
-from shelfwatch.functions.lines import BULLET, DEFAULT_STYLE, OTHER, SUB_BULLET, ListStyle
+from shelfwatch.functions.lines import BULLET, OTHER, SUB_BULLET, is_series_header, series_passed_on, year_passed_on
+from shelfwatch.functions.styles import DEFAULT_STYLE, Style, matches, strip_marker
 from shelfwatch.functions.text import ColumnOrName, or_null, remove, trim
-from shelfwatch.functions.titles import strip_marker
 from shelfwatch.operators.barrier import with_computed_columns
-from shelfwatch.operators.blocks import carry_down
+from shelfwatch.operators.blocks import fill_down
 
 
-def strip_markers(df: DataFrame, col: str = "text", style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def strip_markers(df: DataFrame, col: str = "text", style: Style = DEFAULT_STYLE) -> DataFrame:
     """Add ``clean``: the text without one leading list marker."""
-    return df.withColumn("clean", strip_marker(col, style.marker))
+    return df.withColumn("clean", strip_marker(col, style))
 
 
-def tag_year_headers(df: DataFrame, col: str = "clean", style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def tag_year_headers(df: DataFrame, col: str = "clean", style: Style = DEFAULT_STYLE) -> DataFrame:
     """Add ``is_year_header``: by default, the whole text is a year from 2000 to 2099."""
-    return df.withColumn("is_year_header", F.col(col).rlike(style.year_header))
+    return df.withColumn("is_year_header", matches(col, style, "year_header"))
 
 
-def tag_series_headers(items: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def tag_series_headers(items: DataFrame, style: Style = DEFAULT_STYLE) -> DataFrame:
     """Add ``is_series_header``: a bullet with the word "series" and no publication date of its own."""
-    clean = F.col("clean")
-    is_header = (F.col("line_type") == BULLET) & clean.rlike(style.series_word) & ~clean.rlike(patterns.FULL_DATE)
-    return items.withColumn("is_series_header", is_header)
+    return items.withColumn("is_series_header", is_series_header(F.col("line_type"), F.col("clean"), style))
 
 
 def _year_context() -> dict[str, Column]:
-    return {"ban_year": F.when(F.col("is_year_header"), F.regexp_substr("clean", F.lit("[0-9]{4}")))}
+    return {"ban_year": year_passed_on(F.col("is_year_header"), F.col("clean"))}
 
 
 def _series_context() -> dict[str, Column]:
-    """Every bullet and year header passes on a struct. It is empty, and so ends a series, unless it heads one."""
-    is_header = F.col("is_series_header")
-    line, text = F.when(is_header, F.col("line_no")), F.when(is_header, F.col("clean"))
-    series = F.struct(line.alias("line"), text.alias("text"))
+    series = series_passed_on(F.col("is_series_header"), F.col("line_no"), F.col("clean"))
     return {"series": F.when(F.col("is_year_header") | (F.col("line_type") == BULLET), series)}
 
 
@@ -50,7 +45,7 @@ def _unpack_series(items: DataFrame) -> DataFrame:
 
 def fill_section_year(items: DataFrame) -> DataFrame:
     """Add ``ban_year``: the document's latest year header, null before the first."""
-    return carry_down(items, _year_context())
+    return fill_down(items, _year_context())
 
 
 def fill_series_context(items: DataFrame) -> DataFrame:
@@ -58,12 +53,12 @@ def fill_series_context(items: DataFrame) -> DataFrame:
 
     A series lasts until the next bullet or year header. All other items get nulls.
     """
-    return _unpack_series(carry_down(items, _series_context()))
+    return _unpack_series(fill_down(items, _series_context()))
 
 
 def fill_headings(items: DataFrame) -> DataFrame:
     """``fill_section_year`` and ``fill_series_context`` in one pass."""
-    return _unpack_series(carry_down(items, {**_year_context(), **_series_context()}))
+    return _unpack_series(fill_down(items, {**_year_context(), **_series_context()}))
 
 
 def series_title(heading: ColumnOrName) -> Column:
@@ -71,7 +66,7 @@ def series_title(heading: ColumnOrName) -> Column:
     return or_null(trim(remove(heading, patterns.SERIES_CREDIT)))
 
 
-def parse_series_headers(items: DataFrame, col: str = "series_text", style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def parse_series_headers(items: DataFrame, col: str = "series_text", style: Style = DEFAULT_STYLE) -> DataFrame:
     """Add the ``series_title`` and ``series_author`` that a series heading gives; null where it gives none.
 
     A heading that credits no author in any of the usual ways is read as "Title: Author".
@@ -79,7 +74,7 @@ def parse_series_headers(items: DataFrame, col: str = "series_text", style: List
     after_colon = trim(F.regexp_extract(col, patterns.AFTER_COLON, 1))
     author = F.coalesce(author_by_rule("heading", "heading_rule"), after_colon)
     return (
-        items.withColumn("heading", strip_marker(col, style.marker))
+        items.withColumn("heading", strip_marker(col, style))
         .withColumn("lowered", F.lower("heading"))
         .transform(with_computed_columns, {"heading_rule": first_fitting_rule("heading", "lowered")})
         .withColumns({"series_title": series_title(col), "series_author": or_null(author)})
@@ -87,12 +82,12 @@ def parse_series_headers(items: DataFrame, col: str = "series_text", style: List
     )
 
 
-def is_entry(style: ListStyle = DEFAULT_STYLE) -> Column:
+def is_entry(style: Style = DEFAULT_STYLE) -> Column:
     """True for list items other than headings, and for loose text that still starts with a marker."""
-    is_listed = (F.col("line_type") != OTHER) | F.col("clean").rlike(style.marker)
+    is_listed = (F.col("line_type") != OTHER) | matches("clean", style, "marker")
     return is_listed & ~F.col("is_year_header") & ~F.col("is_series_header")
 
 
-def select_entries(items: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def select_entries(items: DataFrame, style: Style = DEFAULT_STYLE) -> DataFrame:
     """Keep the items that name a publication. Call this after the headings are filled in."""
     return items.where(is_entry(style))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.lines import DEFAULT_STYLE, OTHER, ListStyle, is_boundary, line_type
+from shelfwatch.functions.lines import OTHER, is_boundary, line_type
+from shelfwatch.functions.styles import DEFAULT_STYLE, Style
 from shelfwatch.functions.text import trim
 from shelfwatch.operators.blocks import BLOCK, PAGES_PER_BLOCK, blocks_of_lines, in_block, in_block_so_far
 
@@ -13,35 +14,32 @@ from shelfwatch.operators.blocks import BLOCK, PAGES_PER_BLOCK, blocks_of_lines,
 def pages_to_lines(
     pages: DataFrame,
     pages_per_block: int = PAGES_PER_BLOCK,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
 ) -> DataFrame:
     """Split ``(doc_id, page_no, text)`` into lines numbered from 1 per document, blank ones included.
 
-    Returns the ``BLOCK`` columns, the ``document``'s row in ``documents``, ``line_no``, ``page_no``, ``raw``
-    and ``follows_page_break``, which marks the first non-blank line of every page but a document's first.
-    Repeated pages count once, and null text is an empty page.
+    Returns the ``BLOCK`` columns, the ``document``'s row in ``documents``, the headings ``inherited`` from earlier
+    blocks, ``line_no``, ``page_no``, ``raw`` and ``follows_page_break``, which marks the first non-blank line of
+    every page but a document's first. Repeated pages count once, and null text is an empty page.
     """
     blank_lines_on_top = F.regexp_count(F.regexp_extract("text", r"(?U)\A\s*", 0), F.lit("\n"))
     shares = blocks_of_lines(pages, pages_per_block, style, documents).withColumn("top", blank_lines_on_top)
-    taken = F.slice(F.split("text", "\n"), F.col("n_skipped") + 1, F.col("n_taken"))
-    in_page = F.col("n_skipped") + F.col("index")
-    return shares.select("*", F.posexplode(taken).alias("index", "raw")).select(
-        *BLOCK,
-        "document",
-        (F.col("lines_before") + in_page + 1).alias("line_no"),
-        "page_no",
-        "raw",
-        ((F.col("lines_before") > 0) & (in_page == F.col("top"))).alias("follows_page_break"),
+    follows_page_break = (F.col("lines_before") > 0) & (F.col("index") == F.col("top"))
+    return (
+        shares.select("*", F.posexplode(F.split("text", "\n")).alias("index", "raw"))
+        .withColumns({"line_no": F.col("lines_before") + F.col("index") + 1, "follows_page_break": follows_page_break})
+        .where("line_no >= first_line")
+        .select(*BLOCK, *style.columns, "document", "inherited", "line_no", "page_no", "raw", "follows_page_break")
     )
 
 
-def classify_lines(lines: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def classify_lines(lines: DataFrame, style: Style = DEFAULT_STYLE) -> DataFrame:
     """Add the trimmed ``text`` and the ``line_type``, which depends on the indentation in ``raw``."""
     return lines.withColumns({"text": trim("raw"), "line_type": line_type(F.col("raw"), style)})
 
 
-def group_continuations(lines: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def group_continuations(lines: DataFrame, style: Style = DEFAULT_STYLE) -> DataFrame:
     """Add ``item_no``: the number of the bullet or sub-bullet that a line continues, else its own."""
     line_no, kind, so_far = F.col("line_no"), F.col("line_type"), in_block_so_far()
     last_boundary = F.max(F.when(F.col("is_boundary"), line_no)).over(so_far)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
+from shelfwatch.functions.styles import DEFAULT_STYLE, Style
 from shelfwatch.functions.text import squish
 from shelfwatch.operators import headings, lines
 from shelfwatch.operators.blocks import PAGES_PER_BLOCK
@@ -17,7 +17,7 @@ from shelfwatch.operators.keywords import Keywords
 from shelfwatch.operators.records import drop_short_titles, has_usable_title
 
 
-def tagged_items(grouped: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
+def tagged_items(grouped: DataFrame, style: Style = DEFAULT_STYLE) -> DataFrame:
     """Merge lines by their ``item_no``, and tag the items that are headings."""
     return (
         lines.merge_continuations(grouped)
@@ -30,7 +30,7 @@ def tagged_items(grouped: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFr
 def outline_items(
     pages: DataFrame,
     pages_per_block: int = PAGES_PER_BLOCK,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
 ) -> DataFrame:
     """Every item of every document with its headings tagged. Blank lines are still there."""
@@ -50,7 +50,7 @@ def under_headings(items: DataFrame) -> DataFrame:
 def outline_entries(
     pages: DataFrame,
     pages_per_block: int = PAGES_PER_BLOCK,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
 ) -> DataFrame:
     """The items that name a publication, with their ``text`` unmarked but not yet parsed."""
@@ -68,7 +68,7 @@ def inherit_series(entries: DataFrame) -> DataFrame:
 
 
 def parse_outline_entries(
-    entries: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, style: ListStyle = DEFAULT_STYLE
+    entries: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, style: Style = DEFAULT_STYLE
 ) -> DataFrame:
     """Add each entry's ``title``, ``author`` and ``publication_type``, with its series taken into account."""
     with_series = headings.parse_series_headers(entries, style=style)
@@ -92,12 +92,16 @@ def outline_candidates(
     keywords: Keywords = DEFAULT_KEYWORDS,
     documents: DataFrame | None = None,
     pages_per_block: int = PAGES_PER_BLOCK,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Like ``clean_outline_lists``, but keeps entries whose title came out too short, with ``written`` false."""
+    """Like ``clean_outline_lists``, but keeps entries whose title came out too short, with ``written`` false.
+
+    ``keep`` names further columns of ``outline_entries`` that are to stay.
+    """
     entries = outline_entries(pages, pages_per_block, style, documents)
-    keep = ["doc_id"] if documents is None else documents.columns
-    records = project_records(parse_outline_entries(entries, keywords, style), [*keep, "line_no"])
+    given = ["doc_id"] if documents is None else documents.columns
+    records = project_records(parse_outline_entries(entries, keywords, style), [*given, "line_no", *keep])
     return records.withColumn("written", has_usable_title())
 
 
@@ -106,7 +110,7 @@ def clean_outline_lists(
     keywords: Keywords = DEFAULT_KEYWORDS,
     documents: DataFrame | None = None,
     pages_per_block: int = PAGES_PER_BLOCK,
-    style: ListStyle = DEFAULT_STYLE,
+    style: Style = DEFAULT_STYLE,
 ) -> DataFrame:
     """Turn ``(doc_id, page_no, text)`` into ``doc_id``, ``line_no`` and the five columns.
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.lines import BULLET, DEFAULT_STYLE, ListStyle
+from shelfwatch.functions.lines import BULLET
+from shelfwatch.functions.styles import DEFAULT_STYLE, ListStyle
 from shelfwatch.operators import headings, lines
-from shelfwatch.operators.blocks import BLOCK, carry_down
+from shelfwatch.operators.blocks import BLOCK, earlier_blocks, fill_down
 from shelfwatch.operators.outline import tagged_items, under_headings
 from shelfwatch.scratch import materialize
 
@@ -58,7 +59,8 @@ def parse_sections(
         .withColumn("is_inner", between_bullets.eqNullSafe(True))
         .withColumn("item_no", F.when(is_inner, F.col("item_no")).otherwise(line_no))
         .transform(tagged_items, style)
-        .withColumns({"is_year_header": is_inner & F.col("is_year_header"), "is_split": F.lit(False)})
+        .withColumn("is_year_header", is_inner & F.col("is_year_header"))
+        .drop("inherited")
         .transform(headings.fill_headings)
         .where(~is_inner | (headings.is_entry(style) & (F.col("text") != "")))
         .select(
@@ -73,8 +75,7 @@ def _place_blocks(edges: DataFrame) -> DataFrame:
 
     A seam is named by the line of its bullet, or 0 at the start of a document.
     """
-    in_order = Window.partitionBy("doc_id").orderBy("block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    in_order, earlier = Window.partitionBy("doc_id").orderBy("block"), earlier_blocks()
     ends_section = F.lead("section").over(in_order) != F.col("section")
     return (
         edges.groupBy(*SECTION, "block")
@@ -92,23 +93,30 @@ def _seam_items(edges: DataFrame, blocks: DataFrame, style: ListStyle) -> DataFr
     line_no = F.col("line_no") + F.col("shift")
     seam = F.when(line_no >= F.col("own_seam"), F.col("own_seam")).otherwise(F.col("open_seam"))
     in_seams = edges.join(blocks, ["doc_id", "block"]).select(
-        *("doc_id", seam.alias("block"), F.lit(False).alias("is_split"), line_no.alias("line_no")),
+        *("doc_id", seam.alias("block"), seam.alias("run"), line_no.alias("line_no")),
         *("line_type", "text", F.col("ban_year").alias("inner_year")),
     )
     items = under_headings(tagged_items(lines.group_continuations(in_seams, style), style))
     return items.withColumn("ban_year", F.coalesce("ban_year", "inner_year"))
 
 
+def _carry_years(items: DataFrame) -> DataFrame:
+    """Fill ``ban_year`` down each document. Every seam starts from the year that those before it end with."""
+    last_year = F.max_by("ban_year", F.when(F.isnotnull("ban_year"), F.col("line_no"))).alias("ban_year")
+    inherited = F.struct(F.last("ban_year", ignorenulls=True).over(earlier_blocks()).alias("ban_year"))
+    starts = items.groupBy(*BLOCK).agg(last_year).select(*BLOCK, inherited.alias("inherited"))
+    return fill_down(items.join(starts.hint("shuffle_hash"), list(BLOCK)), {"ban_year": F.col("ban_year")})
+
+
 def join_sections(parsed: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
     """The entries of whole documents, as ``outline_entries`` finds them, from ``parse_sections`` of all their pages."""
     edges = materialize(parsed.where("not is_inner"))
     blocks = _place_blocks(edges)
     # An empty row at the top of a seam picks up the year under which the inner lines before the seam begin.
     probes = blocks.where(F.isnotnull("own_seam")).selectExpr(
-        "doc_id", "own_seam AS block", "0L AS line_no", "block AS asking_block", "shift"
+        "doc_id", "own_seam AS run", "own_seam AS block", "0L AS line_no", "block AS asking_block", "shift"
     )
-    stacked = materialize(_seam_items(edges, blocks, style).unionByName(probes, allowMissingColumns=True))
-    dated = carry_down(stacked.withColumn("is_split", F.lit(True)), {"ban_year": F.col("ban_year")})
+    dated = _carry_years(materialize(_seam_items(edges, blocks, style).unionByName(probes, allowMissingColumns=True)))
 
     starts = dated.where("line_no = 0").selectExpr("doc_id", "asking_block AS block", "shift", "ban_year AS first_year")
     shifted = {name: F.col(name) + F.col("shift") for name in ("line_no", "series_line")}

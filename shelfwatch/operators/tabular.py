@@ -11,13 +11,13 @@ from shelfwatch.functions.dates import day_in_formats, parse_day
 from shelfwatch.functions.decisions import is_ban
 from shelfwatch.functions.text import ColumnOrName, or_null, squish, trim
 from shelfwatch.operators.barrier import with_computed_columns
-from shelfwatch.operators.records import drop_short_titles
+from shelfwatch.operators.records import drop_short_titles, has_usable_title
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.schemas import RECORD_COLUMNS
 
 ROW_KEY = ("doc_id", "row_no")
 MAPPING_TARGETS = (*RECORD_COLUMNS, "decision")
-ROWS_KEPT_IN_PLACE = 10_000
+TABLE_RECORD_COLUMNS = (*ROW_KEY, "state", *RECORD_COLUMNS)
 
 # Where a review log keeps each of the five columns.
 REVIEW_LOG_COLUMNS = {
@@ -47,14 +47,10 @@ def conform_columns(
     return conformed.withColumn("date", F.coalesce(day.cast("string"), "date"))
 
 
-def _clean_bans(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    bans = drop_short_titles(conform_columns(rows, mapping, where=is_ban("decision")))
-    return bans.select(*ROW_KEY, "state", *RECORD_COLUMNS)
-
-
 def clean_review_rows(rows: DataFrame) -> DataFrame:
     """The bans in review logs as records. A row that was sent twice counts once."""
-    return _clean_bans(rows, REVIEW_LOG_COLUMNS).distinct()
+    bans = drop_short_titles(conform_columns(rows, REVIEW_LOG_COLUMNS, where=is_ban("decision")))
+    return bans.select(*TABLE_RECORD_COLUMNS).distinct()
 
 
 def header_key(name: ColumnOrName) -> Column:
@@ -82,12 +78,16 @@ def map_cells(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     return with_computed_columns(keyed, {target: leftmost_cell(target) for target in MAPPING_TARGETS}).drop("known_as")
 
 
-def _share_long_files(rows: DataFrame) -> DataFrame:
-    """One task reads a file. Past its first rows, a long file's work goes to all tasks; others stay in place."""
-    is_early = F.col("row_no") <= ROWS_KEPT_IN_PLACE
-    return rows.where(is_early).union(rows.where(~is_early).repartition(*ROW_KEY))
+def bans_and_faults(rows: DataFrame) -> DataFrame:
+    """The bans among rows that have the ``MAPPING_TARGETS``, with the five columns tidied.
+
+    Rows with a ``problem`` stay too, so that one pass serves both the records and the quarantine.
+    """
+    is_fault, names = F.isnotnull("problem"), {name: name for name in RECORD_COLUMNS}
+    conformed = conform_columns(rows, names, where=is_fault | is_ban("decision"))
+    return conformed.where(is_fault | has_usable_title()).drop("decision")
 
 
 def clean_table_rows(rows: DataFrame, mappings: DataFrame) -> DataFrame:
-    """The bans among rows read from CSV, XML or workbook files, as records."""
-    return _clean_bans(map_cells(_share_long_files(rows), mappings), {name: name for name in RECORD_COLUMNS})
+    """The ``bans_and_faults`` among rows read from CSV, XML or workbook files."""
+    return bans_and_faults(map_cells(rows, mappings).drop("headers", "cells"))

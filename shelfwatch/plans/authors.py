@@ -47,3 +47,26 @@ sizes AS (
     FROM members JOIN credits USING (author_key) GROUP BY group_key
 )
 SELECT * FROM members JOIN sizes USING (group_key)"""
+
+
+def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's authors under one name across states, whichever way a comma is used."""
+    return authors.resolve_author_names(read_table(spark, data_dir, "submitted_records"))
+
+
+RESOLVE_AUTHOR_NAMES_SQL = f"""
+WITH pieces AS (
+    SELECT record_id, state, trim(raw, ' ,"') AS piece, [trim(part, ' ') FOR part IN string_split(piece, ',')] AS parts
+    FROM (SELECT *, unnest(regexp_split_to_array(nfc_normalize({fold("author")}), ';|&| and ')) AS raw
+          FROM submitted_records)
+    WHERE piece <> ''
+),
+known AS (SELECT coalesce(list(DISTINCT piece), []) AS names FROM pieces WHERE len(parts) = 1),
+credits AS (
+    SELECT DISTINCT record_id, state, unnest(CASE
+        WHEN len(parts) = 2 AND list_contains(names, parts[2] || ' ' || parts[1]) THEN [parts[2] || ' ' || parts[1]]
+        WHEN list_has_all(names, parts) THEN parts ELSE [piece] END) AS author_key
+    FROM pieces, known
+)
+SELECT record_id, author_key, count(*) OVER same_name AS n_records, count(DISTINCT state) OVER same_name AS n_states
+FROM credits WINDOW same_name AS (PARTITION BY author_key)"""

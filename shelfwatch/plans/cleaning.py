@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwatch.functions.styles import StateStyles
 from shelfwatch.jobs import cleaning
 from shelfwatch.jobs.backlog import Backlog
 from shelfwatch.operators import review_dates, tabular
 from shelfwatch.plans.inputs import raw_folder
-from shelfwatch.plans.sql_fragments import FIVE_COLUMNS, IS_BAN, MONTH, day, squish
+from shelfwatch.plans.sql_fragments import FIVE_COLUMNS, IS_BAN, MONTH, day, outline_steps, squish
 from shelfwatch.schemas import RECORD_COLUMNS
 from shelfwatch.scratch import materialize, scratch_folder
 from shelfwatch.sources.folders import publish_table
@@ -18,6 +20,16 @@ from shelfwatch.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
+# The style of the states from a to m, as the values of a row of ``STYLE_SCHEMA``.
+WIDE_STYLE = {
+    "bullets": "•|*",
+    "max_indent": 8,
+    "sub_bullets": "o|-",
+    "first_year": 1900,
+    "year_prefixes": "FY ",
+    "series_words": "series|archive",
+}
+
 
 def clean_outline_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the pages of bulleted lists; ``written`` marks those that reached the CSVs."""
@@ -26,6 +38,28 @@ def clean_outline_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.records.select("doc_id", "line_no", "state", *RECORD_COLUMNS, "written")
 
 
+def clean_lists_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all bulleted lists in one run, with more markers and headings for the states from a to m."""
+    pages, deliveries, keywords = read_tables(spark, data_dir, "list_pages", "deliveries", "periodical_keywords")
+    states = deliveries.select("state").where(F.col("state").rlike(r"\A[a-m]"))
+    style = StateStyles.from_table(states.withColumns({name: F.lit(value) for name, value in WIDE_STYLE.items()}))
+    output_dir, keep = scratch_folder(spark, "cleaned"), ("text", "series_line")
+    run = cleaning.clean_pages(pages, deliveries, output_dir, keywords, style=style, keep=keep)
+    records = run.records.select("doc_id", "line_no", "state", *keep, *RECORD_COLUMNS, "written")
+    return records.withColumnRenamed("text", "entry_text")
+
+
+_IS_WIDE = "doc_id IN (SELECT doc_id FROM deliveries WHERE regexp_matches(state, '^[a-m]'))"
+_WIDE_SIGNS = ("•*", 8, "o-", r"(FY )?(19|20)\d\d", "(series|archive)")
+# The part of ``clean_lists_by_style`` that comes before entries are split into title and author.
+STYLED_ENTRIES_SQL = f"""
+SELECT doc_id, line_no, coalesce(state, 'unknown') AS state, text AS entry_text, series_line, ban_year AS date
+FROM (
+    (WITH {outline_steps(f"list_pages WHERE {_IS_WIDE}", *_WIDE_SIGNS)} FROM entries) UNION ALL
+    (WITH {outline_steps(f"list_pages WHERE NOT {_IS_WIDE}")} FROM entries)
+) LEFT JOIN deliveries USING (doc_id)"""
+
+
 def _clean_documents(spark: SparkSession, data_dir: str, ending: str) -> cleaning.CleaningRun:
     raw_dir, keywords = raw_folder(spark, data_dir, ending), read_table(spark, data_dir, "periodical_keywords")
     return cleaning.clean_documents(spark, raw_dir, scratch_folder(spark, "cleaned"), keywords, ending)

@@ -11,9 +11,10 @@ from shelfwatch.analysis import intake
 from shelfwatch.jobs.cleaning import publish_quarantine
 from shelfwatch.operators.records import union_records
 from shelfwatch.plans.inputs import raw_folder
-from shelfwatch.scratch import scratch_folder
+from shelfwatch.scratch import materialize, scratch_folder
 from shelfwatch.sources import documents, tabular
-from shelfwatch.sources.raw_files import materialize_scan, readable
+from shelfwatch.sources.listing import list_files
+from shelfwatch.sources.raw_files import readable
 from shelfwatch.sources.tables import read_table, read_tables
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
 
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def _quarantine_faults(scanned: DataFrame, raw_dir: str) -> DataFrame:
     """Write the unreadable files to a quarantine table, and return the rest."""
-    scanned, output_dir = materialize_scan(scanned), scratch_folder(scanned.sparkSession, "scan")
+    scanned, output_dir = materialize(scanned), scratch_folder(scanned.sparkSession, "scan")
     publish_quarantine(scanned, raw_dir, output_dir)
     log.info("Unreadable files are listed in %s/quarantine", output_dir)
     return readable(scanned)
@@ -52,15 +53,15 @@ def scan_pdf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of all bulleted lists, text or PDF. An unreadable file is one row with its ``problem``."""
-    raw_dir = raw_folder(spark, data_dir, "txt", "pdf")
-    scanned = union_records(*(documents.scan_documents(spark, raw_dir, ending) for ending in ("txt", "pdf")))
-    return materialize_scan(scanned).select("doc_id", "state", "format", "page_no", "text", "problem")
+    files = list_files(spark, raw_folder(spark, data_dir, "txt", "pdf"))
+    scans = (documents.file_pages(files.where(F.col("format") == ending), ending) for ending in ("txt", "pdf"))
+    return union_records(*scans).select("doc_id", "state", "format", "page_no", "text", "problem")
 
 
 def scan_tabular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the CSV, XML and workbook lists under its own header, before any mapping."""
     raw_dir = raw_folder(spark, data_dir, *tabular.ROW_READERS)
-    rows = union_records(*(tabular.scan_tabular(spark, raw_dir, ending) for ending in tabular.ROW_READERS))
+    rows = tabular.scan_tabular(spark, raw_dir, *tabular.ROW_READERS)
     cells = _quarantine_faults(rows, raw_dir).select("*", F.posexplode("headers").alias("index", "header"))
     place = ("doc_id", "state", "format", "row_no", (F.col("index") + 1).alias("column_no"))
     return cells.select(*place, "header", F.get("cells", F.col("index")).alias("cell"))

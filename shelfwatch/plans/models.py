@@ -10,12 +10,11 @@ from shelfwatch.learning import column_targets
 from shelfwatch.learning.classifier import label_role
 from shelfwatch.learning.entry_authors import AuthorModel
 from shelfwatch.learning.publication_type import TypeModel, usable_labels
-from shelfwatch.operators.records import union_records
 from shelfwatch.operators.skew import spread
 from shelfwatch.plans.inputs import raw_folder
 from shelfwatch.scratch import materialize, scratch_folder
 from shelfwatch.sources.folders import publish_table
-from shelfwatch.sources.raw_files import materialize_scan, readable
+from shelfwatch.sources.raw_files import readable
 from shelfwatch.sources.tables import read_table, read_tables
 from shelfwatch.sources.tabular import ROW_READERS, scan_tabular
 
@@ -43,7 +42,7 @@ def learn_entry_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_column_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column of the tabular files seems to hold, judged by the other states' mapped columns."""
     raw_dir, output_dir = raw_folder(spark, data_dir, *ROW_READERS), scratch_folder(spark, "mappings")
-    rows = materialize_scan(readable(union_records(*(scan_tabular(spark, raw_dir, ending) for ending in ROW_READERS))))
+    rows = materialize(readable(scan_tabular(spark, raw_dir, *ROW_READERS)))
     suggestions = materialize(column_targets.suggest_targets(rows, read_table(spark, data_dir, "column_mappings")))
     publish_table(column_targets.proposed_mappings(suggestions), output_dir, "proposed")
     log.info("Agreement with known mappings: %s; see %s/proposed", column_targets.agreement(suggestions), output_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.analysis import outlines
 from shelfwatch.operators import headings, lines, outline
-from shelfwatch.plans.sql_fragments import MONTH, NOT_WORD, SPACE, is_blank, trim
+from shelfwatch.plans.sql_fragments import is_blank, outline_steps
 from shelfwatch.sources.tables import read_table
 
 
@@ -18,60 +18,7 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.drop_blank_lines(outline.outline_items(_pages(spark, data_dir)))
 
 
-# The same steps with one window per document, as common table expressions.
-OUTLINE_STEPS = rf"""
-split_pages AS (
-    SELECT DISTINCT doc_id, page_no, string_split(coalesce(text, ''), chr(10)) AS parts FROM list_pages
-),
-lines AS (
-    SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY page_no, position) AS line_no, page_no, raw,
-        {trim("raw")} AS text,
-        CASE WHEN regexp_matches(raw, '^{SPACE}{{0,4}}•') THEN 'bullet'
-             WHEN regexp_matches(raw, '^{SPACE}+o{SPACE}') THEN 'sub_bullet' ELSE 'other' END AS line_type
-    FROM (SELECT doc_id, page_no, unnest(parts) AS raw, generate_subscripts(parts, 1) AS position FROM split_pages)
-),
-runs AS (
-    SELECT *, count(*) FILTER (is_boundary) OVER (PARTITION BY doc_id ORDER BY line_no) AS run_no
-    FROM (
-        SELECT *, line_type <> 'other' OR text = '' OR (regexp_full_match(text, '20\d\d')
-            AND NOT ends_with(lag(text, 1, '') OVER (PARTITION BY doc_id ORDER BY line_no), ',')) AS is_boundary
-        FROM lines
-    )
-),
-grouped AS (
-    SELECT *, if(first_value(line_type) OVER run <> 'other', first_value(line_no) OVER run, line_no) AS item_no
-    FROM runs WINDOW run AS (PARTITION BY doc_id, run_no ORDER BY line_no)
-),
-items AS (
-    SELECT doc_id, item_no AS line_no, min(page_no) AS page_no, arg_min(line_type, grouped.line_no) AS line_type,
-        string_agg(text, ' ' ORDER BY grouped.line_no) AS text, count(*) AS n_lines
-    FROM grouped WHERE text <> '' GROUP BY doc_id, item_no
-),
-tagged AS (
-    SELECT *, regexp_full_match(clean, '20\d\d') AS is_year_header,
-        line_type = 'bullet' AND regexp_matches(clean, '(?i)(^|{NOT_WORD})series($|{NOT_WORD})')
-            AND NOT regexp_matches(clean, '(?i){MONTH}{SPACE}+\p{{Nd}}{{1,2}},?{SPACE}*\p{{Nd}}{{4}}')
-            AS is_series_header
-    FROM (SELECT *, regexp_replace(text, '^[•o]{SPACE}*', '') AS clean FROM items)
-),
-filled AS (
-    SELECT *, last_value(if(is_year_header, clean, NULL) IGNORE NULLS) OVER so_far AS ban_year,
-        max(if(is_year_header OR line_type = 'bullet', line_no, NULL)) OVER so_far AS parent_line,
-        NOT is_year_header AND NOT is_series_header AND (line_type <> 'other' OR regexp_matches(clean, '^[•o]'))
-            AS is_entry
-    FROM tagged WINDOW so_far AS (PARTITION BY doc_id ORDER BY line_no)
-),
-series AS (
-    SELECT doc_id, line_no AS series_line,
-        nullif({trim(f"regexp_replace(clean, '(?is)(:|{SPACE}by{SPACE}).*', '')")}, '') AS series_title
-    FROM tagged WHERE is_series_header
-),
-entries AS (
-    SELECT f.doc_id, line_no, line_type, clean AS text, ban_year, series_line, series_title
-    FROM filled f LEFT JOIN series s
-        ON s.doc_id = f.doc_id AND s.series_line = if(line_type = 'sub_bullet', parent_line, NULL)
-    WHERE is_entry
-)"""
+OUTLINE_STEPS = outline_steps()
 
 
 def pages_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:

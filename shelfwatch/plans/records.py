@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.analysis.reviews import reconcile_lists
-from shelfwatch.jobs import publishing
+from shelfwatch.jobs import browse_catalog, publishing
 from shelfwatch.jobs.corrections import RecordStore
 from shelfwatch.jobs.current_lists import CurrentLists, current_records
 from shelfwatch.operators import records
@@ -210,6 +210,12 @@ SELECT record_id, state, {FIVE_COLUMNS}, CASE
 FROM tidy"""
 
 
+def build_browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write linked tables of publications, current bans and flags, and return the publications."""
+    tables = read_tables(spark, data_dir, "submitted_records", "record_corrections", "deliveries", "flagged_titles")
+    return browse_catalog.build_browse_catalog(*tables, scratch_folder(spark, "catalog")).publications
+
+
 def reconcile_lists_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each state's current lists with its latest rulings, to find stale listings and unlisted bans."""
     submitted, deliveries, reviews = read_tables(spark, data_dir, "submitted_records", "deliveries", "review_rows")

@@ -8,6 +8,12 @@ RECORD_SCHEMA = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
 UNKNOWN = "unknown"
 ALL = "all"
 
+# What a state's bulleted lists look like; see ``StateStyles``.
+STYLE_SCHEMA = (
+    "state string, bullets string, max_indent int, sub_bullets string, first_year int, last_year int, "
+    "year_prefixes string, series_words string"
+)
+
 TABLE_SCHEMAS = {
     "prison_systems": "state string, state_name string, request_status string, requested_on date",
     "periodical_keywords": "keyword string",

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.barrier import with_computed_columns
-from shelfwatch.sources.raw_files import FILE_COLUMNS, content_text, decode_files, read_files
+from shelfwatch.sources.listing import RANGE_BYTES, Listing, earlier_ranges, in_file, list_files
+from shelfwatch.sources.raw_files import FILE_COLUMNS, content_text, decode_files
+from shelfwatch.sources.tasks import ranges
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
 
 # Takes a file's bytes and gives the text of each page; raises an error if it cannot.
@@ -20,31 +23,48 @@ LINES_PER_PIECE = 100
 _PAGE_COLUMNS = (*FILE_COLUMNS, "page_no", "text", "n_pages", "problem", "detail")
 
 
-def text_pages(files: DataFrame, max_lines: int | None = None) -> DataFrame:
-    """Split text files at every form feed. A file with a ``problem`` stays as one row without a page.
+def _cut_text(max_lines: int | None, large: Listing) -> DataFrame:
+    """The ranges of large text files, each with the number of pieces before it and its file's ``n_pages``."""
+    result = "span struct<start: bigint, end: bigint>, n_pieces bigint, n_form_feeds bigint"
+    values = {
+        "spans": F.array("span"),
+        "pieces_before": F.sum("n_pieces").over(earlier_ranges()),
+        "n_pages": F.sum("n_form_feeds").over(in_file()) + 1,
+    }
+    surveyed = large.survey(partial(ranges.survey_text, max_lines), result)
+    return surveyed.withColumns({name: F.when(F.isnull("problem"), value) for name, value in values.items()})
+
+
+def text_pages(files: Listing, max_lines: int | None = None) -> DataFrame:
+    """Split text files of any size at every form feed. A file with a ``problem`` stays as one row without a page.
 
     With ``max_lines``, a longer page is also cut between lines, and ``page_no`` counts the pieces.
-    The lines stay the same, but a huge file without form feeds is then cleaned by many tasks.
+    The lines stay the same, but a huge file without form feeds is then read and cleaned by many tasks.
     """
     whole = F.col("whole")
     pieces = F.split(whole, "\f")
     if max_lines:
         piece = rf"((?:[^\n\f]*+\n){{0,{max_lines - 1}}}+[^\n\f]*+)[\n\f]"
         pieces = F.regexp_extract_all(F.concat(whole, F.lit("\f")), F.lit(piece))
-    texts = files.withColumns({"whole": content_text(), "detail": F.lit(None).cast("string")})
+    read = files.read(partial(_cut_text, max_lines), ["pieces_before", "n_pages"])
+    text = F.when(F.isnull("pieces_before"), content_text()).otherwise(F.col("content").cast("string"))
     n_form_feeds = F.octet_length(whole) - F.octet_length(F.replace(whole, F.lit("\f")))
-    counted = with_computed_columns(texts, {"n_pages": F.zeroifnull(n_form_feeds + 1).cast("long")})
+    n_pages = F.coalesce("n_pages", n_form_feeds + 1, F.lit(0))
+    counted = with_computed_columns(read.withColumn("whole", text), {"n_pages": n_pages})
     pages = counted.select("*", F.posexplode_outer(pieces).alias("index", "text"))
-    return pages.withColumn("page_no", F.col("index") + 1).select(*_PAGE_COLUMNS)
+    page_no = (F.zeroifnull("pieces_before") + F.col("index") + 1).cast("int")
+    return pages.withColumn("page_no", page_no).select(*_PAGE_COLUMNS)
 
 
-def decoded_pages(files: DataFrame, decoder: PageDecoder = plain_pdf_pages) -> DataFrame:
+def decoded_pages(files: Listing, decoder: PageDecoder = plain_pdf_pages) -> DataFrame:
     """Pages through a decoder. A file that it rejects stays as one row with the error as ``detail``."""
     names = {"item_no": "page_no", "item": "text", "n_items": "n_pages"}
-    return decode_files(files, decoder, "string").withColumnsRenamed(names).select(*_PAGE_COLUMNS)
+    return decode_files(files.read(), decoder, "string").withColumnsRenamed(names).select(*_PAGE_COLUMNS)
 
 
-def file_pages(files: DataFrame, ending: str, decoder: PageDecoder | None, max_lines: int | None) -> DataFrame:
+def file_pages(
+    files: Listing, ending: str, decoder: PageDecoder | None = None, max_lines: int | None = None
+) -> DataFrame:
     """Without a decoder, PDFs go through ``plain_pdf_pages`` and other files through ``text_pages``."""
     if decoder or ending == "pdf":
         return decoded_pages(files, decoder or plain_pdf_pages)
@@ -57,9 +77,10 @@ def scan_documents(
     ending: str = "txt",
     decoder: PageDecoder | None = None,
     max_lines: int | None = None,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Read a raw folder's documents of one ending into ``page_no`` and ``text``, with their ``n_pages``.
 
     Tell pages from unreadable files with ``readable`` and ``quarantined``.
     """
-    return file_pages(read_files(spark, raw_dir, ending), ending, decoder, max_lines)
+    return file_pages(list_files(spark, raw_dir, ending, range_bytes), ending, decoder, max_lines)

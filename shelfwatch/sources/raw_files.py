@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -17,10 +17,7 @@ from pyspark.sql.types import DataType, StructType
 from shelfwatch.functions.text import ColumnOrName, remove
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.schemas import UNKNOWN
-from shelfwatch.scratch import materialize
-from shelfwatch.session import overriding
 from shelfwatch.sources.folders import Folder, folder_to_state, state_to_folder
-from shelfwatch.sources.tables import INBOX_OPTIONS
 from shelfwatch.sources.tasks import decoding, storage
 
 TEXT_FORMATS = ("txt", "csv", "xml", "xls")
@@ -30,6 +27,8 @@ OTHER_FORMAT = "other"
 # Why a file, or a row of one, is put in quarantine.
 EMPTY = storage.EMPTY
 HIDDEN = storage.HIDDEN
+UNREADABLE = storage.UNREADABLE
+TOO_LARGE = "too_large"
 UNSUPPORTED = "unsupported"
 BAD_ENCODING = "bad_encoding"
 MALFORMED = "malformed"
@@ -40,7 +39,6 @@ QUARANTINE_SCHEMA = (
     "doc_id bigint, state string, file_name string, format string, problem string, row_no int, detail string"
 )
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DELIVERED_NAMES = ".delivered/names"
 
 
@@ -72,11 +70,13 @@ def decode_files(files: DataFrame, decode: decoding.Decoder, item_type: str) ->
     """
     outcome = DataType.fromDDL(f"struct<item_no: int, item: {item_type}, n_items: bigint, detail: string>")
     content = F.when(F.isnull("problem"), F.col("content"))
-    given = files.select(F.struct(*FILE_COLUMNS, "problem").alias("file"), content.alias("content"))
+    file = F.struct(*FILE_COLUMNS, "problem", F.col("detail").alias("reading_detail"))
+    given = files.select(file.alias("file"), content.alias("content"))
     schema = StructType([given.schema["file"]]).add("outcome", outcome)
     decoded = given.mapInArrow(partial(decoding.decode_batches, decode, to_arrow_type(outcome)), schema)
     problem = F.coalesce("problem", F.when(F.isnotnull("detail"), MALFORMED))
-    return decoded.select("file.*", "outcome.*").withColumn("problem", problem)
+    faults = {"problem": problem, "detail": F.coalesce("reading_detail", "detail")}
+    return decoded.select("file.*", "outcome.*").withColumns(faults).drop("reading_detail")
 
 
 def _sealed_path(state_folder: Column, doc_id: Column, ending: Column) -> Column:
@@ -93,76 +93,21 @@ def lay_out_files(source_files: DataFrame, raw_dir: str) -> None:
     files.mapInArrow(partial(storage.write_files, folder.path), "path string").write.save(format="noop", mode="append")
 
 
-def _describe(files: DataFrame, folder: Folder, name_col: str, *others: str) -> DataFrame:
-    """From ``path`` to the ``FILE_COLUMNS``, followed by the ``others``."""
-    relative = F.substr("path", F.lit(len(folder.path) + 2))
-    state_folder, file_name = F.substring_index(relative, "/", 1), F.substring_index("path", "/", -1)
+def describe_files(entries: DataFrame) -> DataFrame:
+    """Put the ``FILE_COLUMNS`` before those of entries whose ``location`` is their path in the raw folder, as bytes."""
+    relative = F.make_valid_utf8(F.col("location").cast("string"))
+    state_folder, file_name = F.substring_index(relative, "/", 1), F.substring_index(relative, "/", -1)
     stated_id = F.regexp_extract(file_name, r"\Adoc-(-?[0-9]+)-", 1).try_cast("long")
     is_sealed = relative == _sealed_path(state_folder, stated_id, file_format(file_name))
-    return files.select(
-        F.coalesce(F.when(is_sealed, stated_id), F.xxhash64(relative)).alias("doc_id"),
+    return entries.select(
+        F.coalesce(F.when(is_sealed, stated_id), F.xxhash64("location")).alias("doc_id"),
         F.when(relative.contains("/"), folder_to_state(state_folder)).otherwise(UNKNOWN).alias("state"),
         file_name.alias("file_name"),
-        file_format(name_col).alias("format"),
-        *others,
+        file_format(file_name).alias("format"),
+        "*",
     )
 
 
-def _describe_contents(files: DataFrame, folder: Folder) -> DataFrame:
-    """The format comes from the scan's metadata, so that a filter on it leaves other files unopened."""
-    described = _describe(files.where(F.col("length") > 0), folder, "_metadata.file_name", "content")
-    return described.withColumn("problem", content_problem())
-
-
-def _name_glob(ending: str | None) -> str:
-    return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in ending) if ending else "*"
-
-
-def passed_over_files(spark: SparkSession, raw_dir: str, ending: str | None = None) -> DataFrame:
-    """The ``empty`` and ``hidden`` files, which Spark's file sources skip, with that as their ``problem``.
-
-    One task lists the top folder, and all share its subfolders.
-    """
-    folder = Folder(spark, raw_dir)
-    top = spark.range(0, 1, 1, 1).select(F.lit("").alias("relative"), F.lit(storage.FOLDER).alias("kind"))
-    children = top.mapInArrow(partial(storage.list_passed_over, folder.path, False), top.schema)
-    shared = children.repartition(spark.sparkContext.defaultParallelism)
-    found = shared.mapInArrow(partial(storage.list_passed_over, folder.path, True), top.schema)
-    paths = found.select(F.concat(F.lit(folder.path), "relative").alias("path"), F.col("kind").alias("problem"))
-    files = _describe(paths, folder, "path", "problem")
-    return files.where(F.lower("file_name").endswith(f".{ending.lower()}")) if ending else files
-
-
-def read_files(spark: SparkSession, raw_dir: str, ending: str | None = None) -> DataFrame:
-    """One row per file, or per file with that ending: ``FILE_COLUMNS``, ``content`` and ``problem``."""
-    folder = Folder(spark, raw_dir)
-    files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_name_glob(ending))
-    passed_over = passed_over_files(spark, raw_dir, ending)
-    return _describe_contents(files, folder).unionByName(passed_over, allowMissingColumns=True)
-
-
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Most lists are a few kilobytes. By default Spark would spend a task on looking up each, and on reading 32."""
-    return {
-        "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-
-
-def materialize_scan(scan: DataFrame) -> DataFrame:
-    """Read and decode the files once, for the sound rows and the quarantine both."""
-    with overriding(scan.sparkSession, small_file_settings(scan.sparkSession)):
-        return materialize(scan)
-
-
-def stream_files(spark: SparkSession, inbox: str, ending: str | None = None) -> DataFrame:
-    """``read_files`` as a stream of the files that appear, apart from the ``passed_over_files``."""
-    folder = Folder(spark, inbox)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(pathGlobFilter=_name_glob(ending), **INBOX_OPTIONS).load(folder.path)
-    return _describe_contents(files, folder)
-
-
 def readable(rows: DataFrame) -> DataFrame:
     """The files, pages or rows that have no ``problem``."""
     return rows.where(F.isnull("problem")).drop("problem", "detail")

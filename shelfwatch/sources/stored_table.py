@@ -9,10 +9,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +19,9 @@ from shelfwatch.operators.skew import lookup_join
 from shelfwatch.sources.folders import Folder
 
 DOCUMENT_BUCKETS = 16
+SPANS_PER_BUCKET = 32
+# Parquet skips whole row groups and pages, so a lookup of one document reads at least one of each.
+_FINE_STATISTICS = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 1000}
 
 _COMMITS = "_commits"
 COMMITS_PER_FOLDER = 64
@@ -141,16 +143,29 @@ class DocumentTable(AppendTable):
 
     def _write(self, rows: DataFrame, path: str) -> None:
         divided = rows.select("*", self._bucket()).hint("rebalance", "bucket")
-        divided.sortWithinPartitions("bucket", *self._order).write.partitionBy("bucket").parquet(path)
-
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """At least the rows with the batch's ids and positions: of their buckets only, the spans that the batch has."""
+        writer = divided.sortWithinPartitions("bucket", *self._order).write.options(**_FINE_STATISTICS)
+        writer.partitionBy("bucket").parquet(path)
+
+    def _span_filters(self, batch: DataFrame, max_spans: int) -> DataFrame:
+        """For each ``bucket``, SQL that holds for the batch's documents, each taken alone while there are few."""
+        ends = [(name, bound) for name in self._order for bound in (F.min, F.max)]
+        per_document = (bound(name).alias(f"end{n}") for n, (name, bound) in enumerate(ends))
+        documents = batch.dropna(subset=self._order).groupBy(self._bucket(), "doc_id").agg(*per_document)
+        span_no = F.ntile(max_spans).over(Window.partitionBy("bucket").orderBy("doc_id"))
+        test = " AND ".join(f"{name} >= %d AND {name} <= %d" for name in self._order)
+        span = F.format_string(test, *(bound(f"end{n}") for n, (_, bound) in enumerate(ends)))
+        spans = documents.withColumn("span_no", span_no).groupBy("bucket", "span_no").agg(span.alias("span"))
+        return spans.groupBy("bucket").agg(F.concat_ws(" OR ", F.collect_list("span")))
+
+    def read_around(self, batch: DataFrame, max_spans: int = SPANS_PER_BUCKET) -> DataFrame:
+        """At least the rows with the batch's ids and positions, by a filter on those that Parquet can skip with.
+
+        Where a bucket has more than ``max_spans`` of the batch's documents, neighbours share a span of ids.
+        """
         live, parts = self._live(), [self._scan([])]
-        bounds = (F.array(F.min(name), F.max(name)) for name in self._order)
-        for bucket, *spans in batch.groupBy(self._bucket()).agg(*bounds).collect():
+        for bucket, within in self._span_filters(batch, max_spans).collect() if live else []:
             holding = [commit for commit in live if self._folder.exists(f"{commit.name}/bucket={bucket}")]
             if holding:
-                within = reduce(and_, (F.col(name).between(*span) for name, span in zip(self._order, spans)))
                 parts.append(self._scan(holding, f"bucket={bucket}").where(within))
         return reduce(lambda stacked, part: stacked.union(part), parts)
 

@@ -7,20 +7,19 @@ same shape: ``FILE_COLUMNS``, ``row_no``, ``headers``, ``cells``, ``problem`` an
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.barrier import with_computed_columns
-from shelfwatch.sources.raw_files import FILE_COLUMNS, WRONG_WIDTH, content_text, decode_files, read_files
-from shelfwatch.sources.tasks import markup
+from shelfwatch.sources.listing import RANGE_BYTES, Listing, earlier_ranges, in_file, list_files, span
+from shelfwatch.sources.raw_files import FILE_COLUMNS, WRONG_WIDTH, content_text, decode_files
+from shelfwatch.sources.tasks import markup, ranges
+from shelfwatch.sources.tasks.ranges import CSV_FIELD, CSV_RECORD
 
-# RFC 4180 with LF or CRLF line ends. A quote only has meaning at the start of a field.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-RECORDS_PER_PIECE = 1000
-_PIECE = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_PIECE}}}+"
+_RECORDS = "struct<count: bigint, first_starts: array<bigint>>"
+_READING = f"struct<stays_open: boolean, if_closed: {_RECORDS}, if_unclosed: {_RECORDS}>"
 
 _UNIFORM_OPTIONS = {
     "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True},
@@ -33,12 +32,12 @@ def _fields(record: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
         return F.when(F.ascii(field) == ord('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})")), unquote)
 
 
 def csv_header(text: Column) -> Column:
     """The fields of the first record of a CSV text; null if it has no record."""
-    return _fields(F.regexp_substr(text, F.lit(_RECORD)))
+    return _fields(F.regexp_substr(text, F.lit(CSV_RECORD)))
 
 
 def _rows_and_faults(rows: DataFrame) -> DataFrame:
@@ -47,29 +46,70 @@ def _rows_and_faults(rows: DataFrame) -> DataFrame:
     return kept.select(*FILE_COLUMNS, "row_no", "headers", "cells", "problem", "detail")
 
 
-def csv_rows(files: DataFrame) -> DataFrame:
+def _with_records(surveyed: DataFrame) -> DataFrame:
+    """Add the ``records`` that start in each range, by carrying the parity of quotes down the file.
+
+    A range leaves the parity as it was, flips it, or sets it whatever it was. So the parity before a range is
+    the one last set, plus the flips since.
+    """
+    later_ranges = in_file().orderBy(F.desc("range_start")).rowsBetween(Window.unboundedPreceding, -1)
+    is_closed = F.col("closes_later")
+    from_outside, from_inside = ((is_closed & F.col(f"{side}.stays_open")) for side in ("outside", "inside"))
+    n_flips = F.zeroifnull(F.sum((from_outside & ~from_inside).cast("int")).over(earlier_ranges()))
+    was_set = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("n_flips"))
+    is_inside = (F.zeroifnull(F.last(was_set, True).over(earlier_ranges())) + F.col("n_flips")) % 2 == 1
+    return (
+        surveyed.withColumn("closes_later", F.bool_or("closes").over(later_ranges).eqNullSafe(True))
+        .withColumn("n_flips", n_flips)
+        .withColumn("reading", F.when(is_inside, F.col("inside")).otherwise(F.col("outside")))
+        .withColumn("records", F.when(is_closed, F.col("reading.if_closed")).otherwise(F.col("reading.if_unclosed")))
+    )
+
+
+def _cut_csv(large: Listing) -> DataFrame:
+    """Large CSV files as pieces of whole records. Each piece starts with the header, as a small file would."""
+    surveyed = large.survey(ranges.survey_csv, f"closes boolean, outside {_READING}, inside {_READING}")
+    pieces = _with_records(surveyed).where("records.count > 0 OR problem IS NOT NULL")
+    in_order, end = in_file().orderBy("range_start"), F.col("end")
+    start, second_start = (F.get("records.first_starts", index) for index in (0, 1))
+    header = span(0, F.first(F.coalesce(second_start, end)).over(in_order))
+    spans = F.when(F.isnull("rows_before"), F.array(span(0, end))).otherwise(F.array(header, span(start, end)))
+    placed = {
+        "end": F.coalesce(F.lead(start).over(in_order), "size"),
+        "rows_before": F.sum("records.count").over(earlier_ranges()) - 1,
+    }
+    return pieces.withColumns(placed).withColumn("spans", F.when(F.isnull("problem"), spans))
+
+
+def csv_rows(files: Listing) -> DataFrame:
     """The records after each file's header. One with another number of fields has the ``wrong_width``.
 
-    The task that reads a file only cuts it into pieces of whole records. All tasks share in splitting those.
+    A task reads one range of a large file at a time, and no text is shuffled.
     """
-    texts = files.withColumn("text", content_text())
+    texts = files.read(_cut_csv, ["rows_before"]).withColumn("text", content_text())
     headed = with_computed_columns(texts, {"headers": csv_header(F.col("text"))})
-    cut = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_PIECE), 0)).alias("piece_no", "piece")
-    pieces = headed.select(*FILE_COLUMNS, "problem", "headers", cut).repartition("doc_id", "piece_no")
-    split = F.posexplode_outer(F.regexp_extract_all("piece", F.lit(_RECORD), 0)).alias("index", "record")
-    records = pieces.select("*", split).withColumn("row_no", F.col("piece_no") * RECORDS_PER_PIECE + F.col("index"))
-    rows = with_computed_columns(records.where("row_no is distinct from 0"), {"cells": _fields(F.col("record"))})
+    split = F.posexplode_outer(F.regexp_extract_all("text", F.lit(CSV_RECORD), 0)).alias("index", "record")
+    row_no = (F.zeroifnull("rows_before") + F.col("index")).cast("int")
+    records = headed.select("*", split).where("index IS DISTINCT FROM 0").withColumn("row_no", row_no)
+    rows = with_computed_columns(records, {"cells": _fields(F.col("record"))})
     is_ragged = F.array_size("cells") != F.array_size("headers")
     problem = F.coalesce("problem", F.when(is_ragged, WRONG_WIDTH))
-    return _rows_and_faults(rows.withColumns({"problem": problem, "detail": F.when(is_ragged, F.col("record"))}))
+    detail = F.when(is_ragged, F.col("record")).otherwise(F.col("detail"))
+    return _rows_and_faults(rows.withColumns({"problem": problem, "detail": detail}))
+
+
+def _markup_rows(decode: Callable[[bytes], Iterable[markup.Row]], files: Listing) -> DataFrame:
+    """One task decodes a file. The rows of a large one are then dealt out to all tasks."""
 
+    def rows_of(some: Listing) -> DataFrame:
+        item_type = "struct<row_no: int, headers: array<string>, cells: array<string>>"
+        return _rows_and_faults(decode_files(some.read(), decode, item_type).select("*", "item.*"))
 
-def _markup_rows(decode: Callable[[bytes], Iterable[markup.Row]], files: DataFrame) -> DataFrame:
-    decoded = decode_files(files, decode, "struct<row_no: int, headers: array<string>, cells: array<string>>")
-    return _rows_and_faults(decoded.select("*", "item.*"))
+    small, large = files.by_size()
+    return rows_of(small).union(rows_of(large).repartition("doc_id", "row_no")) if large else rows_of(small)
 
 
-ROW_READERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+ROW_READERS: dict[str, Callable[[Listing], DataFrame]] = {
     "csv": csv_rows,
     "xml": partial(_markup_rows, markup.record_rows),
     "xls": partial(_markup_rows, markup.worksheet_rows),
@@ -79,17 +119,21 @@ ROW_READERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def scan_uniform_lists(spark: SparkSession, path: str, fmt: str, schema: str, **options: str) -> DataFrame:
     """Read ``csv`` or ``xml`` files that all have the columns in ``schema``, for ``conform_columns``.
 
-    Spark's own readers stream through a file, so this also takes exports beyond the 2 GB that a
-    file in a raw folder may have. A record that does not fit fails the read unless ``mode`` says otherwise.
+    Spark's own readers stream through a file, so this also takes XML exports beyond the 2 GB that such
+    a file in a raw folder may have. A record that does not fit fails the read unless ``mode`` says otherwise.
     """
     return spark.read.load(path, fmt, schema, **{"mode": "FAILFAST", **_UNIFORM_OPTIONS[fmt], **options})
 
 
-def scan_tabular(spark: SparkSession, raw_dir: str, ending: str) -> DataFrame:
-    """Read a raw folder's ``csv``, ``xml`` or ``xls`` files into rows.
+def scan_tabular(spark: SparkSession, raw_dir: str, *endings: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Read a raw folder's ``csv``, ``xml`` or ``xls`` files into rows; several endings share one listing.
 
     Tell sound rows from faulty rows and files with ``readable`` and ``quarantined``.
     """
-    if ending not in ROW_READERS:
-        raise ValueError(f"Tabular files end in one of {sorted(ROW_READERS)}, not {ending!r}.")
-    return ROW_READERS[ending](read_files(spark, raw_dir, ending))
+    if not endings or not set(endings) <= set(ROW_READERS):
+        raise ValueError(f"Tabular files end in one of {sorted(ROW_READERS)}, not {endings}.")
+    if len(endings) == 1:
+        return ROW_READERS[endings[0]](list_files(spark, raw_dir, endings[0], range_bytes))
+    files = list_files(spark, raw_dir, range_bytes=range_bytes)
+    scans = (ROW_READERS[ending](files.where(F.col("format") == ending)) for ending in endings)
+    return reduce(lambda stacked, scan: stacked.union(scan), scans)

@@ -6,7 +6,7 @@ therefore import nothing else from it.
 
 from pyspark import cloudpickle
 
-from shelfwatch.sources.tasks import decoding, markup, pdf, storage
+from shelfwatch.sources.tasks import decoding, markup, pdf, ranges, storage
 
-for _module in (decoding, markup, pdf, storage):
+for _module in (decoding, markup, pdf, ranges, storage):
     cloudpickle.register_pickle_by_value(_module)

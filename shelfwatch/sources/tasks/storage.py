@@ -1,16 +1,23 @@
-"""Writing and listing single files on shared storage."""
+"""Listing, opening and writing single files on shared storage."""
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
-FOLDER, EMPTY, HIDDEN = "folder", "empty", "hidden"
+EMPTY, HIDDEN, UNREADABLE = "empty", "hidden", "unreadable"
+
+_ENTRIES_PER_BATCH = 10_000
+_BATCH_BYTES = 4 << 20
+_ATTEMPTS = 3
 
 
 def locate(root: str) -> tuple[fs.FileSystem, str]:
@@ -47,30 +54,97 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.select(["path"])
 
 
-def list_passed_over(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder among ``(relative, kind)`` rows by the files in it that Spark's sources skip.
+class _Tree:
+    """What lies under a root folder. A *location* is the path from there, as bytes: a name need not be UTF-8."""
+
+    def __init__(self, root: str):
+        self._storage, self._base = locate(root)
+        self._is_mounted = isinstance(self._storage, fs.LocalFileSystem)
+
+    def _path(self, location: bytes) -> bytes:
+        return f"{self._base}/".encode() + location
+
+    def open(self, location: bytes) -> BinaryIO:
+        path = self._path(location)
+        return open(path, "rb") if self._is_mounted else self._storage.open_input_file(path.decode())
+
+    def children(self, location: bytes) -> Iterator[tuple[bytes, bool, int | None]]:
+        """Each one's name, whether it is a folder, and its size if it is a regular file."""
+        if self._is_mounted:
+            with os.scandir(self._path(location)) as entries:
+                for entry in entries:
+                    size = entry.stat().st_size if os.path.isfile(entry) else None
+                    yield entry.name, size is None and os.path.isdir(entry), size
+        else:
+            for info in self._storage.get_file_info(fs.FileSelector(self._path(location).decode().rstrip("/"))):
+                yield info.base_name.encode(), info.type == fs.FileType.Directory, info.size
+
+    def blame(self, error: OSError) -> str:
+        """The error as the fault of one file. If the root is out of reach too, the storage is at fault: raise it."""
+        if self._storage.get_file_info(self._base).type != fs.FileType.Directory:
+            raise error
+        return f"{type(error).__name__}: {error.strerror or error}"
+
+
+def _entries(tree: _Tree, folder: bytes, suffix: bytes) -> Iterator[dict]:
+    try:
+        for name, is_folder, size in tree.children(folder):
+            if name.startswith(b".") or not (is_folder or name.lower().endswith(suffix)):
+                continue
+            entry = {"location": folder + b"/" + name if folder else name, "size": size, "is_folder": is_folder}
+            if is_folder:
+                yield entry
+            elif any(step.startswith(b"_") and b"=" not in step for step in entry["location"].split(b"/")):
+                yield entry | {"problem": HIDDEN}
+            elif size is None:
+                yield entry | {"problem": UNREADABLE, "detail": "Not a regular file, or a link that leads to none."}
+            else:
+                yield entry | {"problem": None if size else EMPTY}
+    except OSError as error:
+        if not folder:
+            raise
+        yield {"location": folder, "is_folder": True, "problem": UNREADABLE, "detail": tree.blame(error)}
+
+
+def open_folders(root: str, ending: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among the entries by its subfolders and its files, or those with the ending.
+
+    Names that start with a dot belong to unfinished and system files and are left out. Files that are ``empty``,
+    or ``hidden`` by a leading underscore as Spark's own working files are, have that as their ``problem``.
+    """
+    tree, suffix = _Tree(root), f".{ending}".lower().encode() if ending else b""
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        folders = batch["location"].filter(batch["is_folder"]).to_pylist()
+        found = (entry for folder in folders for entry in _entries(tree, folder, suffix))
+        for entries in batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
+
+
+def visit_files(
+    root: str, visit: Callable[..., dict | None], outcome_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From ``(row, location, arguments)`` to ``(row, outcome)``, which is what ``visit`` makes of the open file.
 
-    Those are ``empty``, or ``hidden`` by a name that starts with an underscore. Names that start with a dot
-    belong to unfinished and system files and are left out. Unless ``recursive``, subfolders stay as rows.
+    A file that fails again and again gives a ``failure`` instead. ``content`` is passed on in small batches.
     """
-    storage, base = locate(root)
+    tree = _Tree(root)
 
-    def kind_of(info: fs.FileInfo, names: list[str]) -> str | None:
-        if any(name.startswith(".") for name in names):
-            return None
-        if not info.is_file:
-            return None if recursive else FOLDER
-        if any(name.startswith("_") and "=" not in name for name in names):
-            return HIDDEN
-        return None if info.size else EMPTY
+    def outcome(location: bytes, arguments: dict) -> dict:
+        for _ in range(_ATTEMPTS):
+            try:
+                with tree.open(location) as stream:
+                    return visit(stream, **arguments) or {}
+            except OSError as error:
+                failure = tree.blame(error)
+        return {"failure": failure}
 
     for batch in batches:
-        is_folder = pc.equal(batch["kind"], FOLDER)
-        yield batch.filter(pc.invert(is_folder))
-        for folder in batch["relative"].filter(is_folder).to_pylist():
-            found = []
-            for info in storage.get_file_info(fs.FileSelector(base + folder, True, recursive)):
-                relative = info.path[len(base) :]
-                if kind := kind_of(info, relative.split("/")):
-                    found.append({"relative": relative, "kind": kind})
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+        outcomes, n_bytes = [], 0
+        for end, given in enumerate(batch.select(["location", "arguments"]).to_pylist(), start=1):
+            outcomes.append({} if given["location"] is None else outcome(**given))
+            n_bytes += len(outcomes[-1].get("content", b""))
+            if n_bytes >= _BATCH_BYTES or end == len(batch):
+                rows = batch["row"][end - len(outcomes) : end]
+                yield pa.record_batch({"row": rows, "outcome": pa.array(outcomes, outcome_type)})
+                outcomes, n_bytes = [], 0

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.lines import DEFAULT_STYLE, ListStyle
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
+from shelfwatch.functions.styles import DEFAULT_STYLE, ListStyle, Style
 from shelfwatch.operators import sections
 from shelfwatch.operators.keywords import Keywords, prepare_keywords
 from shelfwatch.operators.outline import outline_candidates
@@ -16,7 +16,7 @@ from shelfwatch.operators.skew import lookup_join
 from shelfwatch.operators.versions import newest_rows
 from shelfwatch.schemas import RECORD_SCHEMA, TABLE_SCHEMAS
 from shelfwatch.scratch import materialize
-from shelfwatch.sources import raw_files
+from shelfwatch.sources import listing, raw_files
 from shelfwatch.sources.documents import LINES_PER_PIECE, PageDecoder, file_pages
 from shelfwatch.sources.stored_table import DOCUMENT_BUCKETS, AppendTable, DocumentTable, KeyedTable
 from shelfwatch.sources.tables import stream_table
@@ -37,7 +37,7 @@ class DocumentInbox(StreamingJob):
         keywords: Keywords = DEFAULT_KEYWORDS,
         ending: str = "txt",
         decoder: PageDecoder | None = None,
-        style: ListStyle = DEFAULT_STYLE,
+        style: Style = DEFAULT_STYLE,
     ):
         super().__init__(spark, inbox, path)
         self._keywords = prepare_keywords(spark, keywords)
@@ -47,13 +47,14 @@ class DocumentInbox(StreamingJob):
         self._passed_over = AppendTable(spark, f"{path}/passed_over", raw_files.QUARANTINE_SCHEMA)
 
     def settings(self) -> dict[str, str]:
-        return raw_files.small_file_settings(self.spark)
+        return listing.small_file_settings(self.spark)
 
     def source(self) -> DataFrame:
-        return raw_files.stream_files(self.spark, self.inbox, self._ending)
+        return listing.stream_arrivals(self.spark, self.inbox, self._ending)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        scanned = materialize(file_pages(batch, self._ending, self._decoder, LINES_PER_PIECE))
+        files = listing.list_arrivals(batch, self.inbox)
+        scanned = materialize(file_pages(files, self._ending, self._decoder, LINES_PER_PIECE))
         states = scanned.where(F.col("page_no") == 1).select("doc_id", "state")
         records = outline_candidates(raw_files.readable(scanned), self._keywords, states, style=self._style)
         self._records.add(records, label)
@@ -61,7 +62,7 @@ class DocumentInbox(StreamingJob):
 
     def sweep(self) -> None:
         """Empty and hidden files give no batch a row, so they are looked for in the inbox."""
-        found = raw_files.quarantined(raw_files.passed_over_files(self.spark, self.inbox, self._ending))
+        found = raw_files.quarantined(listing.list_files(self.spark, self.inbox, self._ending).files)
         self._passed_over.add(found.join(self._passed_over.read(), "doc_id", "left_anti"))
 
     def records(self) -> DataFrame:

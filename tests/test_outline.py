@@ -1,13 +1,14 @@
 """From pages to records. The documents are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.analysis.outlines import banned_series
-from shelfwatch.functions.lines import ListStyle
+from shelfwatch.functions.styles import ListStyle
 from shelfwatch.operators.blocks import BLOCK_BYTES, blocks_of_lines
 from shelfwatch.operators.outline import clean_outline_lists, outline_entries
 from shelfwatch.operators.sections import join_sections, parse_sections
@@ -61,6 +62,31 @@ def test_one_long_document_is_shared_among_tasks_and_read_once(spark, tmp_path):
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_whole_pages_cross_one_shuffle_and_the_line_windows_run_once(spark, small_dir):
+    entries = queries.select_entries(spark, small_dir)
+    plan = final_plan(entries)
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\), (\w+)", re.sub(r"#\d+L?", "", plan))
+    # The other two carry one small row per block: to its document, and back.
+    assert sorted(shuffles) == [
+        ("doc_id", "ENSURE_REQUIREMENTS"),
+        ("doc_id, run", "REPARTITION_BY_COL"),
+        ("own_doc, own_run", "ENSURE_REQUIREMENTS"),
+    ]
+    assert plan.count("FileScan") == plan.count("Generate posexplode") == plan.count("Window [lag(text") == 1
+
+
+@pytest.mark.parametrize("pages_per_block", [1, 3])
+def test_headings_that_wrap_over_the_edge_of_a_block_are_passed_on_whole(spark, pages_per_block):
+    style = ListStyle(r"\A\* ", r"\A +- ", r"\A[*-] ", r"\A(Banned in )?\d{4}( only)?\z|\ANo year", "Saga")
+    scraps = ["  - Banned", "only", "2001", "* 2002", "  * 2003", "a,", "No year", "", "June 3, 2011"]
+    scraps += ["* Banned", "in 1999", "* Ember", "Saga", "  - Part"] * 2
+    rng = random.Random(pages_per_block)
+    given = [(n % 40, n // 40, "\n".join(rng.choices(scraps, k=rng.randint(1, 4)))) for n in range(2400)]
+    cut, whole = (outline_entries(frame(spark, given, "list_pages"), size, style) for size in (pages_per_block, 64))
+    assert bag(cut.drop("block")) == bag(whole.drop("block"))
+    assert {"1999", "2003"} <= {year for (year,) in rows(whole.where("series_line > 0"), "ban_year")}
+
+
 def test_an_item_may_wrap_over_thousands_of_pages(spark):
     lines = ["• Start", *(f"w{n}" for n in range(40_000))]
     pages = [(1, start // 10, "\n".join(lines[start : start + 10])) for start in range(0, len(lines), 10)]

@@ -11,15 +11,7 @@ from shelfwatch.analysis.flags import search_flagged_titles
 from shelfwatch.operators.components import connected_components
 from shelfwatch.plans.titles import similar_lists, title_variant_clusters
 from tests.odd_tables import TITLES
-from tests.support import final_plan, bag, fold, frame, rows, table_rows, write_tables
-
-
-def groups_of(nodes, links):
-    group = {node: frozenset([node]) for node in nodes}
-    for a, b in links:
-        merged = group[a] | group[b]
-        group.update(dict.fromkeys(merged, merged))
-    return set(group.values())
+from tests.support import bag, final_plan, fold, frame, groups_of, one_slip_apart, rows, table_rows, write_tables
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -33,14 +25,6 @@ def test_components_of_chains_stars_and_loops(spark):
     assert all(component in members for component, members in found.items())
 
 
-def one_slip_apart(a, b):
-    short, long = sorted((a, b), key=len)
-    if len(short) < 8 or len(long) - len(short) > 1 or re.findall("[0-9]", a) != re.findall("[0-9]", b):
-        return False
-    at = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
-    return long[at + 1 :] == short[at + (len(short) == len(long)) :]
-
-
 def test_title_variants_are_joined_through_chains_of_slips(spark, tmp_path):
     # Misspellings made up for the test, many of them around the 64th and 128th character.
     rng, titles = random.Random(4), list(TITLES)

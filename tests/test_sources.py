@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import files as queries
-from shelfwatch.session import overriding
 from shelfwatch.sources.documents import scan_documents
-from shelfwatch.sources.raw_files import quarantined, read_files, readable
-from shelfwatch.sources.tabular import RECORDS_PER_PIECE, scan_tabular, scan_uniform_lists
+from shelfwatch.sources.listing import list_files
+from shelfwatch.sources.raw_files import quarantined, readable
+from shelfwatch.sources.tabular import scan_tabular, scan_uniform_lists
 from shelfwatch.sources.tasks.decoding import ITEMS_PER_BATCH, decode_batches
 from shelfwatch.sources.tasks.markup import record_rows
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
@@ -39,7 +39,7 @@ def test_every_finished_file_is_listed_with_its_state_and_problem(spark, tmp_pat
         "north/_2024 list.txt": "text",
         "_south/a=b.txt": "text",
     }
-    found = read_files(spark, write_files(tmp_path / "raw folder", files))
+    found = list_files(spark, write_files(tmp_path / "raw folder", files)).read()
     assert set(rows(found, "state", "file_name", "format", "problem")) == {
         ("north", "doc-7--a.txt", "txt", None),
         ("north", "a b (1).TXT", "txt", None),
@@ -51,7 +51,7 @@ def test_every_finished_file_is_listed_with_its_state_and_problem(spark, tmp_pat
     }
     ids = dict(rows(found, "file_name", "doc_id"))
     assert ids["doc-7--a.txt"] != 7 and len(set(ids.values())) == 7
-    assert ids == dict(rows(read_files(spark, write_files(tmp_path / "moved", files)), "file_name", "doc_id"))
+    assert ids == dict(rows(list_files(spark, write_files(tmp_path / "moved", files)).files, "file_name", "doc_id"))
 
 
 def test_long_pages_are_cut_without_changing_a_line(spark, tmp_path):
@@ -131,12 +131,12 @@ def test_csv_cells_come_back_as_pythons_writer_wrote_them(spark, tmp_path):
 
 
 def test_one_large_csv_file_is_split_by_many_tasks(spark, tmp_path):
-    titles = [f'Salt,\r\n\n"Road" {n}' if n % 3 else f"Rime {n}" for n in range(20 * RECORDS_PER_PIECE)]
+    titles = [f'Salt,\r\n\n"Road" {n}' if n % 3 else f"Rime {n}" for n in range(20_000)]
     text = io.StringIO()
     csv.writer(text, lineterminator="\r\n\n").writerows((title, "x") for title in ["Title", *titles])
     raw_dir = write_files(tmp_path, {"north/large.csv": text.getvalue()})
-    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = sorted(rows(scan_tabular(spark, raw_dir, "csv"), "row_no", "headers", "cells", F.spark_partition_id()))
+    scanned = scan_tabular(spark, raw_dir, "csv", range_bytes=20_000)
+    found = sorted(rows(scanned, "row_no", "headers", "cells", F.spark_partition_id()))
     assert [row[:3] for row in found] == [(n, ("Title", "x"), (title, "x")) for n, title in enumerate(titles, 1)]
     assert len({row[3] for row in found}) > 2
 

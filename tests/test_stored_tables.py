@@ -132,6 +132,18 @@ def test_a_batch_with_an_old_and_a_new_document_reads_only_their_buckets(spark,
     assert rows(around) == [(0,)]
 
 
+def test_scattered_documents_are_looked_up_by_their_own_ids(spark, tmp_path):
+    table = DocumentTable(spark, str(tmp_path), "doc_id bigint, page_no int", n_buckets=1, positions=["page_no"])
+    table.add(spark.range(-200_000, 200_000).selectExpr("id div 4 AS doc_id", "int(pmod(id, 4)) AS page_no"))
+    wanted = [(doc_id, 1) for doc_id in range(-49_000, 50_000, 9_000)]
+    batch = frame(spark, [*wanted, (None, 1), (7, None)], "doc_id bigint, page_no int")
+    around = table.read_around(batch)
+    assert sorted(map(tuple, around.collect())) == wanted
+    scan = around._jdf.queryExecution().executedPlan().collectLeaves().last()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+    assert set(wanted) < set(rows(table.read_around(batch, max_spans=10)))
+
+
 def test_small_appends_are_packed_together(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     for number in [*range(10), 3]:
