@@ -19,6 +19,11 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def stretch(items: Column, start: Column, end: Column) -> Column:
+    """The items from index ``start`` up to but without ``end``. In a loop, ``slice`` copies the others too."""
+    return F.transform(positions(end - start), lambda nth: items[start + nth])
+
+
 def first_match(numbers: Column, test: Callable[[Column], Column]) -> Column:
     """The first integer in an array that passes the test, else null; later ones are not tested."""
     return F.aggregate(

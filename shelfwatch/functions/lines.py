@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import patterns
-from shelfwatch.functions.arrays import let, positions
-from shelfwatch.functions.styles import Style, matches, strip_marker
+from shelfwatch.functions.arrays import let, stretch
+from shelfwatch.functions.styles import Style, matches
 from shelfwatch.functions.text import or_empty, trim
 
 BULLET = "bullet"
@@ -47,30 +47,29 @@ def series_passed_on(is_header: Column, line_no: Column, clean: Column) -> Colum
     return F.struct(F.when(is_header, line_no).alias("line"), F.when(is_header, clean).alias("text"))
 
 
-def last_item(lines: Column, style: Style, is_wanted: Callable[[Column, Column], Column]) -> Column:
-    """The last item in an array of raw lines for which ``is_wanted(line_type, clean)`` holds, else null.
+@cache
+def grouped_items(lines_col: str, style: Style) -> Column:
+    """The items that an array of raw lines makes, in one group for each line that cannot continue an item.
 
-    It is a struct of its first line's index ``at``, its ``line_type`` and its ``clean`` text. Lines are read from the
-    end, and only as far as needed: one without a marker is an item until a marker above it proves to absorb it.
+    An item has the index ``at`` of its first line, its ``line_type`` and its trimmed ``text``. A group that starts
+    with a marker is one item, with its lines joined by spaces. In any other, each line is an item.
     """
 
-    def state(end: Column, found: Column) -> Column:
-        return F.struct(end.alias("end"), found.alias("found"))
+    def item(at: Column, kind: Column, text: Column) -> Column:
+        return F.struct(at.alias("at"), kind.alias("line_type"), text.alias("text"))
 
-    def step(below: Column, at: Column) -> Column:
-        def read_line(kind: Column) -> Column:
-            def if_wanted(clean: Column) -> Column:
-                item = F.struct(at.alias("at"), kind.alias("line_type"), clean.alias("clean"))
-                return F.when(is_wanted(kind, clean), item)
+    def in_groups(lines: Column) -> Column:
+        def starts_group(line: Column, at: Column) -> Column:
+            return (at == 0) | is_boundary(line["line_type"], line["text"], lines[at - 1]["text"], style)
 
-            own_lines = F.slice(lines, at + 1, F.when(kind != OTHER, below["end"] - at).otherwise(1))
-            item = let(strip_marker(F.concat_ws(" ", F.transform(own_lines, lambda raw: trim(raw))), style), if_wanted)
-            starts_anew = is_boundary(kind, trim(lines[at]), trim(F.get(lines, at - 1)), style)
-            found = F.when((kind != OTHER) | F.isnull(below["found"]), item).otherwise(below["found"])
-            return state(F.when(starts_anew, at).otherwise(below["end"]), found)
+        def from_starts(starts: Column) -> Column:
+            def group(first: Column, nth: Column) -> Column:
+                at, kind = first["at"], first["line_type"]
+                own = stretch(lines, at, F.coalesce(F.get(starts, nth + 1)["at"], F.size(lines)))
+                return F.when(kind == OTHER, own).otherwise(F.array(item(at, kind, F.concat_ws(" ", own["text"]))))
 
-        is_settled = F.isnotnull(below["found"]) & (below["end"] <= below["found"]["at"])
-        return F.when(is_settled, below).otherwise(let(line_type(lines[at], style), read_line))
+            return F.transform(starts, group)
 
-    nothing = F.lit(None).cast("struct<at: int, line_type: string, clean: string>")
-    return F.aggregate(F.reverse(positions(F.size(lines))), state(F.size(lines), nothing), step)["found"]
+        return let(F.filter(lines, starts_group), from_starts)
+
+    return let(F.transform(lines_col, lambda raw, at: item(at, line_type(raw, style), trim(raw))), in_groups)

@@ -94,7 +94,7 @@ class ListStyle(NamedTuple):
 DEFAULT_STYLE = ListStyle()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StateStyles:
     """A style for each row by its ``state``, so that all states are cleaned in one pass. No state is ``unknown``."""
 

@@ -2,25 +2,23 @@
 
 One document can be a large share of all pages. So pages are shuffled once, by document and a short *run* of
 page numbers, and stay where that puts them. There, copies are dropped and each run is cut into *blocks* of a
-bounded number of bytes. Every window over lines stays inside one block.
+bounded number of bytes. No row and no window over lines holds more than a block.
 
 What blocks need of each other travels as one small row per block: its number of lines, its last headings,
-and the lines at its two ends that may belong to an item of a neighbour. Those are found by reading inward from
-the ends. An edge reaches to the first marker, blank line or year, so text without any of those stays together.
+and the lines at its two ends that may belong to an item of a neighbour. Such an edge reaches to the first
+marker, blank line or year, so a stretch of text without any of those goes through one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import lines
-from shelfwatch.functions.arrays import first_match, positions
-from shelfwatch.functions.styles import DEFAULT_STYLE, Style, matches
+from shelfwatch.functions.styles import DEFAULT_STYLE, Style, matches, strip_marker
 from shelfwatch.functions.text import or_empty, trim
-from shelfwatch.operators.barrier import with_computed_columns
 
 # A block ends with its run of this many page numbers, or after the page that takes it past this size.
 PAGES_PER_BLOCK = 64
@@ -28,6 +26,7 @@ BLOCK_BYTES = 256 << 10
 
 _RUN = ("doc_id", "run")
 BLOCK = (*_RUN, "block")
+_ITEM = "struct<at: int, line_type: string, text: string>"
 
 
 def in_block() -> WindowSpec:
@@ -46,7 +45,7 @@ def earlier_blocks() -> WindowSpec:
 
 
 def pages_in_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
-    """Each page once, partitioned by its run, with its ``block`` and the ``lines_before`` it in the run.
+    """Each page once, partitioned by its run, with its ``block``, the ``lines_before`` it there, and ``ends_run``.
 
     Blocks are numbered in order, with gaps. Pages without a document or a number go.
     """
@@ -55,13 +54,14 @@ def pages_in_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
     n_bytes, most_blocks_per_run = F.octet_length("text"), pages_per_block * 2**31 // BLOCK_BYTES
     n_lines = n_bytes - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     block = F.col("run") * most_blocks_per_run + F.zeroifnull(F.floor(F.sum(n_bytes).over(earlier) / BLOCK_BYTES))
+    lines_before, ends_run = F.zeroifnull(F.sum(n_lines).over(earlier)), F.isnull(F.lead("page_no").over(in_run))
     return (
         _with_run(pages, pages_per_block)
         .select(*_RUN, "page_no", or_empty("text").alias("text"))
         .repartition(*_RUN)
         .withColumn("previous_page", F.lag("page_no").over(in_run))
         .where("previous_page IS DISTINCT FROM page_no")
-        .withColumns({"block": block, "lines_before": F.zeroifnull(F.sum(n_lines).over(earlier))})
+        .withColumns({"block": block, "lines_before": lines_before, "ends_run": ends_run})
         .drop("previous_page")
     )
 
@@ -72,146 +72,157 @@ def _with_run(pages: DataFrame, pages_per_block: int) -> DataFrame:
     return keyed.withColumn("run", F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)))
 
 
-def _headings(style: Style) -> dict[str, Callable[[Column, Column], Column]]:
-    """The items whose effect reaches down a document: one that gives a year, and one that heads or ends a series."""
-    return {
-        "year": lambda _, clean: F.isnotnull(lines.year_passed_on(matches(clean, style, "year_header"), clean)),
-        "parent": lambda kind, clean: (kind == lines.BULLET) | matches(clean, style, "year_header"),
-    }
+def _mark_lone_blocks(blocks: DataFrame, pages: DataFrame, pages_per_block: int) -> DataFrame:
+    """Add ``is_alone`` for a block that is all of run 0 in a document with no other run, as most blocks are.
 
+    The documents with other runs are found from their page numbers, while the pages are being shuffled.
+    """
+    beyond = pages.where(~F.col("page_no").between(0, pages_per_block - 1))
+    # The optimizer would take a constant out of the join keys, and then shuffle the blocks by document.
+    longer = beyond.selectExpr("doc_id", "page_no * 0L AS run", "true AS is_longer").distinct()
+    is_alone = F.expr("run = 0 AND start = 0 AND ends_run AND is_longer IS NULL")
+    return blocks.join(longer.hint("shuffle_hash"), list(_RUN), "left").withColumn("is_alone", is_alone)
 
-def _summarise(placed: DataFrame, style: Style) -> DataFrame:
-    """One row per block. A *break* is a line that continues no item, whatever comes before the block.
 
-    ``lead`` has the pages before the first break, cut there, and ``tail`` the lines of an item still open at the end.
-    ``year`` and ``parent`` are the last headings before the tail.
-    """
-    raw, n_lines, n_lead = F.col("lines"), F.size("lines"), F.col("n_lead")
+def _summarise(blocks: DataFrame, style: Style) -> DataFrame:
+    """What the other blocks of its document need to know of a block. If there are none, its lines are not read.
 
-    def is_break(at: Column) -> Column:
-        previous_text = F.coalesce(trim(F.get(raw, at - 1)), F.lit(","))
-        return lines.is_boundary(lines.line_type(raw[at], style), trim(raw[at]), previous_text, style)
+    Its first ``n_lead`` lines would continue an item that is open before it, and ``lead`` has their pages, cut there.
+    ``tail`` is an item still open at its end. ``headings`` has the last ones among the items before that.
+    """
+    first, last = F.col("groups")[0][0], F.element_at(F.element_at("groups", -1), -1)
+    edges = {
+        "n_lead": F.when((first["line_type"] == lines.OTHER) & (first["text"] != ""), F.size(F.col("groups")[0])),
+        "tail": F.when(last["line_type"] != lines.OTHER, last),
+    }
 
     def in_lead(page: Column) -> Column:
-        n_taken = (F.col("start") + n_lead - page["lines_before"]).cast("int")
+        n_taken = (F.col("start") + F.col("n_lead") - page["lines_before"]).cast("int")
         text = F.call_function("substring_index", page["text"], F.lit("\n"), n_taken)
         return F.when(n_taken > 0, page.withField("text", text))
 
-    pages = F.sort_array(F.collect_list(F.struct("page_no", "lines_before", "text"))).alias("pages")
-    breaks = {
-        "n_lead": F.coalesce(first_match(positions(n_lines), is_break), n_lines),
-        "last_break": first_match(F.reverse(positions(n_lines)), is_break),
-    }
-    ends_in_item = lines.line_type(F.get(raw, "last_break"), style) != lines.OTHER
+    closed = F.flatten(F.slice("groups", 1, F.size("groups") - F.isnotnull("tail").cast("int")))
     return (
-        placed.groupBy(*BLOCK, *style.columns)
-        .agg(pages, F.min("lines_before").alias("start"))
-        .withColumn("lines", F.split(F.concat_ws("\n", "pages.text"), "\n"))
-        .withColumns(breaks)
-        .withColumn("tail_at", F.when(ends_in_item, F.col("last_break")).otherwise(n_lines))
-        .withColumn("closed", F.slice(raw, 1, F.col("tail_at")))
+        blocks.withColumn("lines", F.when(~F.col("is_alone"), F.split(F.concat_ws("\n", "pages.text"), "\n")))
+        .withColumn("groups", lines.grouped_items("lines", style))
+        .withColumns(edges)
         .select(
-            *(*BLOCK, *style.columns, "start", "n_lead", "tail_at", n_lines.alias("n_lines")),
-            F.array_min("pages.page_no").alias("first_page"),
-            F.array_max("pages.page_no").alias("last_page"),
+            *(*BLOCK, *style.columns, "start", "n_lead", "tail", F.size("lines").alias("n_lines")),
             F.array_compact(F.transform("pages", in_lead)).alias("lead"),
-            F.slice(raw, F.col("tail_at") + 1, n_lines).alias("tail"),
-            *(lines.last_item(F.col("closed"), style, test).alias(name) for name, test in _headings(style).items()),
+            matches(first["text"], style, "year_header").alias("starts_with_year"),
+            last["text"].endswith(",").alias("ends_in_comma"),
+            _last_headings(closed, style).alias("headings"),
         )
     )
 
 
-def _pass_leads_back(summaries: DataFrame) -> DataFrame:
+def _last_headings(items: Column, style: Style) -> Column:
+    """The last of the items that gives a ``year``, and the last that heads or ends a series, the ``parent``."""
+
+    def look_at(found: Column, item: Column) -> Column:
+        clean = strip_marker(item["text"], style)
+        is_year = matches(clean, style, "year_header")
+        year = F.when(F.isnotnull(lines.year_passed_on(is_year, clean)), item)
+        parent = F.coalesce(found["parent"], F.when((item["line_type"] == lines.BULLET) | is_year, item))
+        return F.when(F.isnull(found["year"]), F.struct(year.alias("year"), parent.alias("parent"))).otherwise(found)
+
+    return F.aggregate(F.reverse(items), F.lit(None).cast(f"struct<year: {_ITEM}, parent: {_ITEM}>"), look_at)
+
+
+def _pass_leads_back(summaries: DataFrame, style: Style) -> DataFrame:
     """Give each lead to the block whose item is open there, which gets all such pages as ``borrowed``.
 
     ``shift`` turns a run's line numbers into the document's, and ``n_given`` counts the lines that a block loses.
     """
-    # A block without a break yields null here, and so passes on what it found.
-    left_open = F.when(F.col("n_lead") < F.col("n_lines"), F.array(F.when(F.size("tail") > 0, F.col("block"))))
+    follows_comma = F.last("ends_in_comma").over(earlier_blocks())
+    placed = {
+        "n_lead": F.zeroifnull(F.when(~F.col("starts_with_year") | follows_comma, F.col("n_lead"))),
+        "shift": F.zeroifnull(F.sum("n_lines").over(earlier_blocks())) - F.col("start"),
+    }
+    # A block that is all lead yields null here, and so passes on what it found.
+    left_open = F.expr("if(n_lead < n_lines, array(if(tail IS NULL, NULL, block)), NULL)")
     owner = F.last(left_open, ignorenulls=True).over(earlier_blocks())[0]
-    shift = F.zeroifnull(F.sum("n_lines").over(earlier_blocks())) - F.col("start")
-    linked = summaries.withColumns({"owner": owner, "shift": shift})
-    linked = linked.withColumn("n_given", F.when(F.isnull("owner"), 0).otherwise(F.col("n_lead")))
-
-    def message(block: Column, own: Column, lent: Column) -> Column:
-        return F.struct(block.alias("block"), own.alias("own"), lent.alias("lent"))
-
-    own = F.struct(*linked.drop("doc_id", "block", "lead").columns)
-    lead = F.transform("lead", lambda page: page.withField("lines_before", page["lines_before"] + F.col("shift")))
-    messages = F.array(message(F.col("block"), own, F.lit(None)), message(F.col("owner"), F.lit(None), lead))
+    own = ", ".join(["run, start, shift, tail, headings, if(owner IS NULL, 0, n_lead) AS n_given", *style.columns])
+    to_itself = f"struct(block, struct({own}) AS own, NULL AS lent)"
+    to_owner = f"struct(owner AS block, NULL AS own, {_shifted('lead')} AS lent)"
     return (
-        linked.select("doc_id", F.inline(F.slice(messages, 1, F.when(F.col("n_given") > 0, 2).otherwise(1))))
+        summaries.withColumns(placed)
+        .withColumn("owner", owner)
+        .selectExpr("doc_id", f"inline(array({to_itself}, {to_owner}))")
+        .where("block IS NOT NULL")
         .groupBy("doc_id", "block")
-        .agg(F.first("own", ignorenulls=True).alias("own"), F.flatten(F.collect_list("lent")).alias("borrowed"))
-        .select("doc_id", "block", "own.*", "borrowed")
+        .agg(F.first("own", ignorenulls=True).alias("own"), F.flatten(F.collect_list("lent")).alias("lent"))
+        .selectExpr("doc_id", "block", "own.*", "sort_array(lent) AS borrowed")
     )
 
 
+def _shifted(pages_col: str) -> str:
+    return f"transform({pages_col}, page -> struct(page.page_no, page.lines_before + shift AS lines_before, page.text))"
+
+
 def _pass_headings_on(blocks: DataFrame, style: Style) -> DataFrame:
     """Add ``inherited``: the ``ban_year`` and the ``series`` under which each block begins."""
 
-    def numbered(item: Column, lines_above: Column | int) -> Column:
-        return item.withField("line_no", F.col("shift") + F.col("start") + lines_above + item["at"] + 1)
+    def latest(name: str) -> Column:
+        own = F.col("headings")[name]
+        item = F.coalesce(F.col("seam")[name], F.when(own["at"] >= F.col("n_given"), own))
+        return F.last(item.withField("line_no", F.expr("shift + start + 1") + item["at"]), True).over(earlier_blocks())
 
-    def last_heading(name: str) -> Column:
-        own = F.when(F.col(name)["at"] >= F.col("n_given"), numbered(F.col(name), 0))
-        return F.coalesce(numbered(F.col(f"seam_{name}"), F.col("tail_at")), own)
-
-    tests, parent = _headings(style), F.col("parent")
-    seam = F.concat("tail", F.flatten(F.transform(F.sort_array("borrowed"), lambda page: F.split(page["text"], "\n"))))
-    heads_series = lines.is_series_header(parent["line_type"], parent["clean"], style)
+    borrowed_lines = F.flatten(F.transform("borrowed.text", lambda text: F.split(text, "\n")))
+    whole_tail = F.col("tail").withField("text", F.concat_ws(" ", "tail.text", F.transform(borrowed_lines, trim)))
+    clean = strip_marker("parent.text", style)
+    heads_series = lines.is_series_header(F.col("parent.line_type"), clean, style)
     inherited = F.struct(
-        lines.year_passed_on(F.lit(True), F.col("year.clean")).alias("ban_year"),
-        lines.series_passed_on(heads_series, parent["line_no"], parent["clean"]).alias("series"),
+        lines.year_passed_on(F.lit(True), strip_marker("year.text", style)).alias("ban_year"),
+        lines.series_passed_on(heads_series, F.col("parent.line_no"), clean).alias("series"),
     )
     return (
-        blocks.withColumn("seam", seam)
-        .withColumns({f"seam_{name}": lines.last_item(F.col("seam"), style, test) for name, test in tests.items()})
-        .withColumns({name: F.last(last_heading(name), ignorenulls=True).over(earlier_blocks()) for name in tests})
+        blocks.withColumn("seam", _last_headings(F.array(whole_tail), style))
+        .withColumns({name: latest(name) for name in ("year", "parent")})
         .withColumn("inherited", inherited)
     )
 
 
-def blocks_of_lines(
+def linked_blocks(
     pages: DataFrame,
     pages_per_block: int = PAGES_PER_BLOCK,
     style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
 ) -> DataFrame:
-    """The pages, partitioned into the ``BLOCK``s of their documents. No list item spans two blocks.
+    """One row for each ``BLOCK`` of each document, with all that it needs to be read alone. No item spans two.
 
-    A row has a page's ``text`` and the ``lines_before`` it, and stands for its lines from the block's ``first_line``
-    on. Lines that finish an item of an earlier block are there instead, in rows of their own. ``inherited``
-    is for ``fill_down``. ``document`` is the page's row of ``documents``, which has at most one per ``doc_id``
-    and has to give the ``state`` if the style goes by that.
+    ``pages`` holds each one's ``page_no``, the ``lines_before`` it and its ``text``. The block stands for their lines
+    from ``first_line`` on: any before that finish an item of an earlier block, and are the last pages of that one.
+    ``inherited`` is for ``fill_down``. ``document`` is the block's row of ``documents``, which has at most one per
+    ``doc_id`` and has to give the ``state`` if the style goes by that.
     """
     if documents is None and style.columns:
         raise ValueError("Styles by state need documents that give each doc_id its state.")
-    placed = pages_in_blocks(pages, pages_per_block)
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "lines_before", "text"))).alias("pages")
+    ends = F.min("lines_before").alias("start"), F.bool_or("ends_run").alias("ends_run")
+    blocks = pages_in_blocks(pages, pages_per_block).groupBy(*BLOCK).agg(in_order, *ends)
     if style.columns:
         runs = _with_run(pages, pages_per_block).select(*_RUN).distinct()
         styled = runs.join(documents.select("doc_id", *style.columns), "doc_id")
-        placed = placed.join(styled.hint("shuffle_hash"), list(_RUN), "left")
+        blocks = blocks.join(styled.hint("shuffle_hash"), list(_RUN), "left")
 
-    blocks = _pass_headings_on(_pass_leads_back(_summarise(placed, style)), style)
+    summaries = _summarise(_mark_lone_blocks(blocks, pages, pages_per_block), style)
+    links = _pass_headings_on(_pass_leads_back(summaries, style), style)
     if documents is None:
-        blocks = blocks.withColumn("document", F.lit(None))
+        links = links.withColumn("document", F.lit(None))
     else:
-        blocks = blocks.join(documents.select("doc_id", F.struct("*").alias("document")), "doc_id", "left")
-    links = blocks.selectExpr(
-        *("doc_id AS own_doc", "run AS own_run", "first_page", "last_page"),
-        *("shift", "shift + start + n_given + 1 AS first_line", "borrowed", "inherited", "document"),
+        links = links.join(documents.select("doc_id", F.struct("*").alias("document")), "doc_id", "left")
+    keys = ("doc_id AS own_doc", "run AS own_run", "block AS own_block")
+    links = links.selectExpr(*keys, "shift", "n_given", "borrowed", "inherited", "document")
+
+    # With the block as a third key, Spark would shuffle the pages again. This way only the small side moves.
+    in_place = F.expr("doc_id = own_doc AND run = own_run AND block - own_block = 0")
+    return blocks.join(links.hint("shuffle_hash"), in_place, "left").selectExpr(
+        *(*BLOCK, *style.columns, "document", "inherited"),
+        "zeroifnull(shift + start + n_given) + 1 AS first_line",
+        f"concat({_shifted('pages')}, borrowed) AS pages",
     )
 
-    # Only the small side moves, and the pages are not sorted again.
-    in_place = F.expr("doc_id = own_doc AND run = own_run AND page_no BETWEEN first_page AND last_page")
-    page = F.array(F.struct("page_no", (F.col("lines_before") + F.col("shift")).alias("lines_before"), "text"))
-    shares = F.when(F.col("page_no") == F.col("last_page"), F.concat(page, "borrowed")).otherwise(page)
-    joined = placed.join(links.hint("shuffle_hash"), in_place, "left")
-    rows = joined.select(*BLOCK, *style.columns, "document", "inherited", "first_line", F.inline(shares))
-    # A filter on the lines has to stop here, or it would turn the join into one that Spark is free to reorder.
-    return with_computed_columns(rows, {"first_line": F.col("first_line")})
-
 
 def fill_down(items: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Add, for each expression, its latest non-null value up to and including the row.

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.lines import OTHER, is_boundary, line_type
+from shelfwatch.functions.lines import OTHER, grouped_items, is_boundary, line_type
 from shelfwatch.functions.styles import DEFAULT_STYLE, Style
 from shelfwatch.functions.text import trim
-from shelfwatch.operators.blocks import BLOCK, PAGES_PER_BLOCK, blocks_of_lines, in_block, in_block_so_far
+from shelfwatch.operators.blocks import BLOCK, PAGES_PER_BLOCK, in_block, in_block_so_far, linked_blocks
 
 
 def pages_to_lines(
@@ -24,10 +24,12 @@ def pages_to_lines(
     every page but a document's first. Repeated pages count once, and null text is an empty page.
     """
     blank_lines_on_top = F.regexp_count(F.regexp_extract("text", r"(?U)\A\s*", 0), F.lit("\n"))
-    shares = blocks_of_lines(pages, pages_per_block, style, documents).withColumn("top", blank_lines_on_top)
     follows_page_break = (F.col("lines_before") > 0) & (F.col("index") == F.col("top"))
     return (
-        shares.select("*", F.posexplode(F.split("text", "\n")).alias("index", "raw"))
+        linked_blocks(pages, pages_per_block, style, documents)
+        .select("*", F.inline("pages"))
+        .withColumn("top", blank_lines_on_top)
+        .select("*", F.posexplode(F.split("text", "\n")).alias("index", "raw"))
         .withColumns({"line_no": F.col("lines_before") + F.col("index") + 1, "follows_page_break": follows_page_break})
         .where("line_no >= first_line")
         .select(*BLOCK, *style.columns, "document", "inherited", "line_no", "page_no", "raw", "follows_page_break")
@@ -66,6 +68,26 @@ def merge_continuations(lines: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_items(
+    pages: DataFrame,
+    pages_per_block: int = PAGES_PER_BLOCK,
+    style: Style = DEFAULT_STYLE,
+    documents: DataFrame | None = None,
+) -> DataFrame:
+    """The ``line_no``, ``line_type`` and ``text`` that all the steps above give each item, for a fraction of the work.
+
+    A block's lines stay in one array, so they need no sort and no window. Their pages are not told apart.
+    """
+    block_lines = F.split(F.concat_ws("\n", "pages.text"), "\n")
+    n_given = F.col("first_line") - F.col("pages")[0]["lines_before"] - 1
+    return (
+        linked_blocks(pages, pages_per_block, style, documents)
+        .withColumn("lines", F.filter(block_lines, lambda _, at: at >= n_given))
+        .select("*", F.inline(F.flatten(grouped_items("lines", style))))
+        .selectExpr(*BLOCK, *style.columns, "document", "inherited", "first_line + at AS line_no", "line_type", "text")
+    )
+
+
 def drop_blank_lines(items: DataFrame) -> DataFrame:
     """Remove blank lines. Call this after merging, because a blank line is what ends an item."""
     return items.where(F.col("text") != "")

@@ -17,23 +17,27 @@ from shelfwatch.operators.keywords import Keywords
 from shelfwatch.operators.records import drop_short_titles, has_usable_title
 
 
-def tagged_items(grouped: DataFrame, style: Style = DEFAULT_STYLE) -> DataFrame:
-    """Merge lines by their ``item_no``, and tag the items that are headings."""
+def tag_headings(items: DataFrame, style: Style = DEFAULT_STYLE) -> DataFrame:
+    """Add each item's ``clean`` text, and whether it is a year or a series heading."""
     return (
-        lines.merge_continuations(grouped)
-        .transform(headings.strip_markers, style=style)
+        headings.strip_markers(items, style=style)
         .transform(headings.tag_year_headers, style=style)
         .transform(headings.tag_series_headers, style)
     )
 
 
+def tagged_items(grouped: DataFrame, style: Style = DEFAULT_STYLE) -> DataFrame:
+    """Merge lines by their ``item_no``, and tag the items that are headings."""
+    return tag_headings(lines.merge_continuations(grouped), style)
+
+
 def outline_items(
     pages: DataFrame,
     pages_per_block: int = PAGES_PER_BLOCK,
     style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
 ) -> DataFrame:
-    """Every item of every document with its headings tagged. Blank lines are still there."""
+    """Every item of every document, with its page, its lines counted and its headings tagged. Blank lines stay."""
     return (
         lines.pages_to_lines(pages, pages_per_block, style, documents)
         .transform(lines.classify_lines, style)
@@ -54,7 +58,8 @@ def outline_entries(
     documents: DataFrame | None = None,
 ) -> DataFrame:
     """The items that name a publication, with their ``text`` unmarked but not yet parsed."""
-    entries = headings.select_entries(under_headings(outline_items(pages, pages_per_block, style, documents)), style)
+    items = tag_headings(lines.pages_to_items(pages, pages_per_block, style, documents), style)
+    entries = headings.select_entries(under_headings(items), style)
     given = [] if documents is None else [f"document.{name}" for name in documents.drop("doc_id").columns]
     context = ("ban_year", "series_line", "series_text", headings.series_title("series_text").alias("series_title"))
     return entries.select("doc_id", *given, "block", "line_no", "line_type", F.col("clean").alias("text"), *context)

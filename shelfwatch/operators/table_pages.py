@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.arrays import first_match, let, positions
+from shelfwatch.functions.arrays import first_match, let, positions, stretch
 from shelfwatch.functions.text import is_filled, or_null, squish
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.blocks import PAGES_PER_BLOCK, pages_in_blocks
@@ -115,7 +115,7 @@ def _fragments(pages: DataFrame, meanings: Mapping[str, str]) -> DataFrame:
     def fragment(start: Column, nth: Column) -> Column:
         end = F.coalesce(F.get(starts, nth + 1), F.size(lines))
         flags = lines[start]["is_numbered"].alias("starts_row"), (end == F.size(lines)).alias("ends_page")
-        return let(F.slice(lines, start + 1, end - start), lambda own: F.struct(*_joined(own), *flags))
+        return let(stretch(lines, start, end), lambda own: F.struct(*_joined(own), *flags))
 
     is_headless = F.isnull("header_at") & is_filled("text")
     return (

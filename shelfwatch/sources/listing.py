@@ -149,8 +149,9 @@ def list_files(spark: SparkSession, raw_dir: str, ending: str | None = None, ran
     def opened(entries: DataFrame) -> DataFrame:
         return entries.mapInArrow(partial(storage.open_folders, root, ending), _ENTRY_SCHEMA)
 
-    # Spark knows no size for an RDD. From one literal row it would judge all that follows small enough to broadcast.
-    top = spark.createDataFrame(spark.sparkContext.parallelize([(b"", None, None, None, True)], 1), _ENTRY_SCHEMA)
+    top = spark.range(0, 1, 1, 1).selectExpr("binary('')", "NULL", "NULL", "NULL", "true")
+    # Spark knows no size for an RDD. From the one row alone it would judge all that follows small enough to broadcast.
+    top = spark.createDataFrame(spark.sparkContext.emptyRDD(), _ENTRY_SCHEMA).union(top)
     levels = [_measured(opened(opened(top).repartition(cores, "location")))]
     while levels[-1][1]["n_folders"]:
         folders = levels[-1][0].where("is_folder AND problem IS NULL")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.analysis.outlines import banned_series
 from shelfwatch.functions.styles import ListStyle
-from shelfwatch.operators.blocks import BLOCK_BYTES, blocks_of_lines
-from shelfwatch.operators.outline import clean_outline_lists, outline_entries
+from shelfwatch.operators.blocks import BLOCK_BYTES, linked_blocks
+from shelfwatch.operators.outline import clean_outline_lists, outline_entries, outline_items
 from shelfwatch.operators.sections import join_sections, parse_sections
 from shelfwatch.plans import outlines as queries
 from shelfwatch.scratch import materialize
@@ -18,7 +18,7 @@ from shelfwatch.session import overriding
 from shelfwatch.sources.tables import read_table
 from tests.odd_tables import LINES, random_pages
 from tests.sample_list import DOCUMENT, RECORDS
-from tests.support import bag, final_plan, frame, rows, run_sql, write_tables
+from tests.support import bag, final_plan, frame, rows, run_sql, scanned_columns, write_tables
 
 
 @pytest.mark.parametrize("pages_per_block", [1, 1024])
@@ -40,6 +40,9 @@ def test_blocks_give_the_same_entries_as_whole_documents(spark, tmp_path, pages_
     _, expected = run_sql(queries.SELECT_ENTRIES_SQL, data_dir)
     entries = outline_entries(read_table(spark, data_dir, "list_pages"), pages_per_block)
     assert bag(entries.drop("block", "series_text")) == Counter(expected)
+    columns, expected = run_sql(queries.MERGE_CONTINUATIONS_SQL, data_dir)
+    items = outline_items(read_table(spark, data_dir, "list_pages"), pages_per_block)
+    assert bag(items.where("text != ''"), *columns) == Counter(expected)
 
 
 @pytest.mark.parametrize("pages_per_section", [1, 7])
@@ -50,7 +53,7 @@ def test_sections_parsed_apart_give_the_same_entries_as_whole_documents(spark, t
     assert bag(join_sections(parsed)) == Counter(run_sql(queries.SELECT_ENTRIES_SQL, data_dir)[1])
 
 
-def test_one_long_document_is_shared_among_tasks_and_read_once(spark, tmp_path):
+def test_one_long_document_is_shared_among_tasks_and_its_text_read_once(spark, tmp_path):
     pages = [(1, 0, "2020\n• The Long Series"), *((1, page_no, "  o Volume") for page_no in range(1, 2000))]
     pages = read_table(spark, write_tables(tmp_path, {"list_pages": pages}), "list_pages")
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -58,21 +61,23 @@ def test_one_long_document_is_shared_among_tasks_and_read_once(spark, tmp_path):
         plan, found = final_plan(records), records.collect()
     assert Counter((row.title, row.date) for row in found) == {("The Long Series: Volume", "2020"): 1999}
     assert max(Counter(row.task for row in found).values()) < 800
-    assert plan.count("FileScan") == 1
+    assert sorted(scanned_columns(records, "list_pages"))[0] == ["doc_id", "page_no"]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", plan)) == 1
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
-def test_whole_pages_cross_one_shuffle_and_the_line_windows_run_once(spark, small_dir):
+def test_whole_pages_cross_one_shuffle_and_their_items_one_window(spark, small_dir):
     entries = queries.select_entries(spark, small_dir)
     plan = final_plan(entries)
     shuffles = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\), (\w+)", re.sub(r"#\d+L?", "", plan))
-    # The other two carry one small row per block: to its document, and back.
+    # The others carry the ids of long documents, and one small row per block to its document and back.
     assert sorted(shuffles) == [
         ("doc_id", "ENSURE_REQUIREMENTS"),
+        ("doc_id, run", "ENSURE_REQUIREMENTS"),
         ("doc_id, run", "REPARTITION_BY_COL"),
         ("own_doc, own_run", "ENSURE_REQUIREMENTS"),
     ]
-    assert plan.count("FileScan") == plan.count("Generate posexplode") == plan.count("Window [lag(text") == 1
+    assert len(re.findall(r"Window .*line_no#\d+L ASC", plan)) == 1
 
 
 @pytest.mark.parametrize("pages_per_block", [1, 3])
@@ -136,7 +141,7 @@ def test_the_series_queries_show_each_step(spark, tmp_path):
 
 def test_blocks_are_planned_without_looking_at_the_pages(spark):
     unreadable = spark.range(1).selectExpr("id AS doc_id", "int(raise_error('read')) AS page_no", "'' AS text")
-    assert "block" in blocks_of_lines(unreadable).columns
+    assert "block" in linked_blocks(unreadable).columns
 
 
 def test_large_pages_are_cut_into_blocks_by_their_bytes(spark, tmp_path):
@@ -145,7 +150,7 @@ def test_large_pages_are_cut_into_blocks_by_their_bytes(spark, tmp_path):
     pages = [(1, page_no, "\n".join(rng.choices(long_lines, k=rng.choice([1, 30])))) for page_no in range(500)]
     data_dir = write_tables(tmp_path, {"list_pages": pages})
     table = read_table(spark, data_dir, "list_pages")
-    sizes = rows(blocks_of_lines(table).groupBy("block").agg(F.sum(F.octet_length("text"))))
+    sizes = rows(linked_blocks(table), "block", F.octet_length(F.concat_ws("", "pages.text")))
     assert len(sizes) > 15 and max(size for _, size in sizes) < 2 * BLOCK_BYTES
     assert bag(queries.select_entries(spark, data_dir)) == Counter(run_sql(queries.SELECT_ENTRIES_SQL, data_dir)[1])
 
