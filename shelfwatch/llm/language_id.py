@@ -6,42 +6,49 @@ of raw sample passages, and the one that gives the smallest output wins.
 
 from __future__ import annotations
 
-import statistics
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import ColumnOrName
 from shelfwatch.llm.tasks import compression
 from shelfwatch.operators.barrier import with_computed_columns
-from shelfwatch.scratch import materialize
+from shelfwatch.operators.skew import lookup_join, top_per_group
+from shelfwatch.scratch import store
 
 # Passages end where sentences do, so text that many documents share is cut alike in all of them.
 _PASSAGE = r"\p{L}[^.\n]{0,159}"
-_TYPICAL_PASSAGE_BYTES = 48
+_SHORTEST_TYPICAL_PASSAGE = 16
 
 
-def _sample_documents(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """Up to ``per_language`` documents of each language, chosen without reading a text."""
-    ticket = F.xxhash64("doc_id")
-    slots = labelled.groupBy("lang", F.pmod(ticket, F.lit(per_language)))
-    chosen = materialize(slots.agg(F.min(ticket).alias("ticket")).select("lang", "ticket"))
-    if chosen.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"The labels name more than max_languages={max_languages} languages.")
-    return labelled.withColumn("ticket", ticket).join(F.broadcast(chosen), ["lang", "ticket"])
+def _sample_documents(labelled: DataFrame, per_language: int) -> DataFrame:
+    """Up to ``per_language`` different texts of each language. Only their hashes are shuffled to choose them."""
+    ticketed = labelled.withColumn("ticket", F.xxhash64("text"))
+    chosen = top_per_group(ticketed.select("lang", "ticket").distinct(), ["lang"], ["ticket"], per_language)
+    return lookup_join(ticketed, store(chosen, "language-sample"), ["lang", "ticket"], "left_semi").distinct()
 
 
-def _sample_passages(sample: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` different passages of each language, leaving out those seen in several."""
-    passages = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
-    labels = passages.groupBy("passage").agg(F.min("lang").alias("lang"), F.max("lang").alias("last_lang"))
-    ticket = F.xxhash64("passage")
-    slots = labels.where("lang = last_lang").groupBy("lang", F.pmod(ticket, F.lit(per_language)).alias("slot"))
-    return slots.agg(F.min_by("passage", ticket).alias("passage"))
+def _dictionary_texts(sample: DataFrame, n_bytes: int) -> DataFrame:
+    """For each language, different passages up to ``n_bytes``.
+
+    Passages seen under several labels are boilerplate, and only serve a language that has no others.
+    """
+    found = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
+    is_shared = (F.count("*").over(Window.partitionBy("passage")) > 1).alias("is_shared")
+    passages = sample.select("lang", found).distinct().select("*", is_shared)
+    order = ["is_shared", F.xxhash64("passage"), "passage"]
+    ranked = top_per_group(passages, ["lang"], order, n_bytes // _SHORTEST_TYPICAL_PASSAGE + 1)
+    so_far, size = Window.partitionBy("lang").orderBy("place"), F.octet_length("passage") + 1
+    fits = (F.sum(size).over(so_far) - size < n_bytes) & (F.col("is_shared") == F.first("is_shared").over(so_far))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "passage")))["passage"]
+    return ranked.withColumn("fits", fits).where("fits").groupBy("lang").agg(F.concat_ws(" ", in_order))
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
 
 
 @dataclass(frozen=True)
@@ -51,24 +58,16 @@ class LanguageModel:
     dictionaries: dict[str, bytes]
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, docs_per_language: int = 1000, dictionary_bytes: int = 256 << 10, max_languages: int = 200
-    ) -> LanguageModel:
-        """Build the dictionaries from a sample of ``(doc_id, text, lang)`` rows.
-
-        The sample has at most ``docs_per_language`` ids per language, and the model at most
-        ``max_languages`` times ``dictionary_bytes``; more languages raise ``ValueError``. Rows without
-        a language or a letter teach nothing, and copies count once. The same rows give the same model.
+    def fit(cls, docs: DataFrame, docs_per_language: int = 1000, dictionary_bytes: int = 256 << 10) -> LanguageModel:
+        """Build a dictionary for every language, however rare, from a sample of ``(text, lang)`` rows.
+
+        Each takes at most ``dictionary_bytes`` from at most ``docs_per_language`` different texts, and its size does
+        not depend on what other languages have. Rows without a language or a letter teach nothing, and copies
+        count once. The same rows give the same model, and no rows one without languages.
         """
-        labelled = docs.select("doc_id", "text", "lang").where(F.isnotnull("lang"))
-        sample = _sample_documents(labelled, docs_per_language, max_languages)
-        passages = defaultdict(list)
-        for lang, _, passage in sorted(_sample_passages(sample, dictionary_bytes // _TYPICAL_PASSAGE_BYTES).collect()):
-            passages[lang].append(passage)
-        contents = {lang: compression.normalise(" ".join(found)) for lang, found in passages.items()}
-        # A larger dictionary compresses any language better, so none may be larger than most are.
-        size = min(dictionary_bytes, statistics.median_high([*map(len, contents.values())] or [0]))
-        return cls({lang: content[:size] for lang, content in contents.items()})
+        labelled = docs.select("text", "lang").where(F.isnotnull("lang") & _has_letter())
+        texts = _dictionary_texts(_sample_documents(labelled, docs_per_language), dictionary_bytes)
+        return cls({lang: compression.normalise(text)[:dictionary_bytes] for lang, text in sorted(texts.collect())})
 
     def judge(self, text: ColumnOrName, min_margin: float = 0.01) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected`` for the whole text.
@@ -88,12 +87,23 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.01) -> DataFrame:
-    """``doc_id, lang_pred, score, rejected`` for each ``(doc_id, text)`` row, repeats included; no shuffle."""
+    """``doc_id, lang_pred, score, rejected`` for each ``(doc_id, text)`` row, repeats included; no shuffle.
+
+    ``LanguageModel.judge`` says what null texts and ties give. Other columns are ignored, whatever their
+    names, and no rows give no rows.
+    """
     return docs.select("doc_id", model.judge("text", min_margin).alias("verdict")).select("doc_id", "verdict.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = 0.01) -> DataFrame:
-    """The rows whose ``text`` is not rejected, with the language found as their ``lang``."""
+    """The rows whose ``text`` is not rejected, with the language found as their ``lang``.
+
+    Null texts and those without a letter go. Repeated rows and other columns stay, whatever their names, and
+    no rows give no rows. A model without languages would reject any corpus whole, so it raises ``ValueError``
+    if some text has a letter.
+    """
+    if not model.dictionaries and not docs.where(_has_letter()).isEmpty():
+        raise ValueError("No language was learned, so every text would be dropped. Give some documents a lang.")
     rows = docs.select(F.struct("*").alias("row"))
     judged = with_computed_columns(rows, {"verdict": model.judge("row.text", min_margin)})
     kept = judged.where(~F.col("verdict.rejected"))

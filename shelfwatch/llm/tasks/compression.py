@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
 
 UNDETERMINED = "und"
 
-_LEVEL = 6
+LEVEL = 6
 # A long text would come to serve as its own dictionary, so it is compressed in pieces of this size.
-_PIECE_BYTES = 2048
+PIECE_BYTES = 2048
 _ASCII_SIGNS_TO_SPACES = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
-_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 def normalise(text: str) -> bytes:
@@ -22,31 +22,38 @@ def normalise(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_ASCII_SIGNS_TO_SPACES).split())
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def _sizes(content: bytes, texts: Sequence[bytes]) -> np.ndarray:
+    """What each text compresses to with this content as the dictionary."""
     # Zstandard ignores a dictionary of under eight bytes.
     dictionary = zstandard.ZstdCompressionDict(content.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False)
+    dictionary.precompute_compress(level=LEVEL)
+    compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False).compress
 
+    def size(data: bytes) -> int:
+        return sum(len(compress(data[at : at + PIECE_BYTES])) for at in range(0, len(data), PIECE_BYTES))
 
-def judge(batches: Iterator[pa.Array], dictionaries: Mapping[str, bytes], min_margin: float) -> Iterator[pa.Array]:
-    """The best language for each text, its margin over the next best, and whether that is too narrow."""
-    compressors = {lang: _compressor(content) for lang, content in dictionaries.items()}
-    without_dictionary = _compressor(b"")
-    letter = regex.compile(r"\p{L}")
+    return np.fromiter(map(size, texts), float, len(texts))
 
-    def size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
-        return sum(len(compressor.compress(data[at : at + _PIECE_BYTES])) for at in range(0, len(data), _PIECE_BYTES))
 
-    def verdict(text: str) -> tuple[str, float, bool]:
-        if not compressors or not letter.search(text):
-            return UNDETERMINED, 0.0, True
-        data = normalise(text)
-        (smallest, lang), *others = sorted((size(compressor, data), lang) for lang, compressor in compressors.items())
+def _verdicts(texts: Sequence[bytes], dictionaries: Mapping[str, bytes], min_margin: float) -> pa.Array:
+    """Languages are tried one after another, so a task holds one compressor however many there are."""
+    langs, (smallest, second) = np.full(len(texts), UNDETERMINED, object), np.full((2, len(texts)), np.inf)
+    for lang, content in sorted(dictionaries.items()):
+        sizes = _sizes(content, texts)
+        langs[(sizes > 0) & (sizes < smallest)] = lang
+        smallest, second = np.minimum(smallest, sizes), np.minimum(second, np.maximum(smallest, sizes))
+    if len(dictionaries) < 2:
         # A lone language has to beat compression without a dictionary.
-        margin = max(0.0, 1 - smallest / (others[0][0] if others else size(without_dictionary, data)))
-        return lang, margin, margin < min_margin
+        second = _sizes(b"", texts)
+    margins = np.maximum(second - smallest, 0) / np.maximum(second, 1)
+    rejected = (margins < min_margin) | (smallest == 0) | np.isinf(smallest)
+    columns = [pa.array(langs, pa.string()), margins, rejected]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
+
 
-    for texts in batches:
-        contents = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
-        yield pa.array([verdict(content.decode(errors="replace")) for content in contents], _VERDICT)
+def judge(batches: Iterator[pa.Array], dictionaries: Mapping[str, bytes], min_margin: float) -> Iterator[pa.Array]:
+    """The best language for each text, its margin over the next best, and whether that is too narrow."""
+    letter = regex.compile(r"\p{L}")
+    for batch in batches:
+        texts = ((text.as_py() or b"").decode(errors="replace") for text in batch.cast(pa.large_binary()))
+        yield _verdicts([normalise(text) if letter.search(text) else b"" for text in texts], dictionaries, min_margin)

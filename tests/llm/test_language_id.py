@@ -1,14 +1,19 @@
 """Compression classification against held-out labels."""
 
+import re
 import zlib
+from itertools import batched, permutations
 
 import pytest
+import zstandard
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.language_id import LanguageModel, identify_languages, keep_identified
+from shelfwatch.llm.tasks.compression import LEVEL, PIECE_BYTES
 from tests.llm.support import SYLLABLES, documents, odd_documents, prose, write_documents
 from tests.support import bag, rows, table_rows
 
+PAIRS = list(permutations(SYLLABLES, 2))
 TRAINING = [(100 + number, prose(100 + number, 200, lang), lang) for number, lang in enumerate([*SYLLABLES] * 12)]
 
 
@@ -61,11 +66,47 @@ def test_the_model_ignores_layout_copies_and_shared_passages(spark, model):
     assert LanguageModel.fit(documents(spark, given).repartition(5)) == model
 
 
-def test_one_language_none_or_too_many(spark, model):
+def test_one_language_or_none(spark, model):
     docs = documents(spark, [(1, prose(1))])
     lone = LanguageModel({"north": model.dictionaries["north"]})
     assert bag(identify_languages(docs, lone), "lang_pred", "rejected") == {("north", False): 1}
     assert rows(identify_languages(docs, LanguageModel.fit(docs.limit(0)))) == [(1, "und", 0.0, True)]
     assert not rows(identify_languages(docs.limit(0), model))
-    with pytest.raises(ValueError, match="max_languages"):
-        LanguageModel.fit(documents(spark, TRAINING), max_languages=2)
+    with pytest.raises(ValueError, match="No language"):
+        keep_identified(docs, LanguageModel.fit(docs))
+
+
+def test_rare_languages_take_nothing_from_the_others(spark, medium_dir, tmp_path):
+    given = [(doc["doc_id"], doc["text"], doc["lang"]) for doc in table_rows(medium_dir, "documents")]
+    rare = [(-n, f"{prose(n, 6, 'east')}.", f"rare{n}") for n in range(1, 300)]
+    found = queries.document_languages(spark, write_documents(tmp_path, given + rare))
+    judged = {row.doc_id: row for row in found.collect()}
+    right = [judged[doc_id].lang_pred == lang for doc_id, _, lang in given if is_held_out(doc_id)]
+    assert sum(right) >= 0.97 * len(right) and sum(judged[row[0]].rejected for row in given) <= 0.02 * len(given)
+    learned = [judged[doc_id].lang_pred == lang for doc_id, _, lang in rare if not is_held_out(doc_id)]
+    assert len(learned) > 200 and sum(learned) >= 0.97 * len(learned)
+
+
+def test_a_language_with_only_shared_passages_is_learned_from_those(spark):
+    docs = documents(spark, [(1, "Hello world", "en"), (2, "Hello world", "de")])
+    assert rows(identify_languages(docs, LanguageModel.fit(docs)), "lang_pred", "rejected") == [("de", True)] * 2
+
+
+def test_the_sample_is_bounded_whatever_the_ids(spark):
+    docs = documents(spark, [(None, f"text{'x' * n}", "north") for n in range(100)])
+    assert len(LanguageModel.fit(docs, docs_per_language=10).dictionaries["north"].split()) == 10
+
+
+def test_verdicts_are_those_of_compressing_each_text_with_each_dictionary(spark, model):
+    def size(text, content):
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=LEVEL)
+        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False)
+        data = " ".join(re.findall(r"[^\W\d]+", text.lower())).encode()
+        return sum(len(compressor.compress(bytes(piece))) for piece in batched(data, PIECE_BYTES))
+
+    texts = [f"{prose(n, 3 * n + 1, one)} 7 {prose(n, 40, other)}" for n in range(0, 200, 9) for one, other in PAIRS]
+    for number, *verdict in rows(identify_languages(documents(spark, list(enumerate(texts))), model)):
+        sizes = [(size(texts[number], content), lang) for lang, content in model.dictionaries.items()]
+        (best, lang), (second, _), _ = sorted(sizes)
+        assert verdict == [lang, pytest.approx(1 - best / second), 100 * best > 99 * second]
