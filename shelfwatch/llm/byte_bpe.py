@@ -9,18 +9,47 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Mapping
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfwatch.functions.text import or_empty
 from shelfwatch.llm.tasks import merge_replay
-from shelfwatch.llm.tasks.merge_replay import Vocabulary
+from shelfwatch.llm.tasks.merge_replay import CharacterClasses, Vocabulary
 
 SLAB_BYTES = 10 << 20
 
+_SURROGATES = range(0xD800, 0xE000)
+
+
+@cache
+def _character_classes() -> CharacterClasses:
+    """What tiktoken takes for letters, numbers and white space.
+
+    Every library follows its own version of Unicode, so only tiktoken can say. Given a class as its pattern
+    and no merges, it keeps the characters of that class and drops all others.
+    """
+    everything = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES).tobytes().decode("utf-32-le")
+    no_merges = {bytes([byte]): byte for byte in range(256)}
+
+    def members(name: str) -> str:
+        sieve = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=no_merges, special_tokens={})
+        kept = np.frombuffer(bytes(sieve.encode_ordinary(everything)).decode().encode("utf-32-le"), "<u4")
+        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in np.split(kept, np.flatnonzero(np.diff(kept) > 1) + 1))
+
+    return CharacterClasses(*map(members, (r"\p{L}", r"\p{N}", r"\s")))
+
+
+def make_vocabulary(ranks: Mapping[bytes, int]) -> Vocabulary:
+    """A vocabulary from the rank of each token. All 256 single bytes have to be among them."""
+    return Vocabulary(ranks, _character_classes())
+
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a ``.tiktoken`` file of ranks from a folder on this machine, by default ``$TOKENIZER_DIR``."""
@@ -29,7 +58,7 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
         raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR.")
     with open(os.path.join(folder, name), "rb") as lines:
         entries = [line.split() for line in lines if line.strip()]
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries})
+    return make_vocabulary({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
 def _with_id(df: DataFrame, columns: str) -> StructType:
@@ -40,7 +69,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, slab_bytes: int = SLAB_BYTES
     """``doc_id`` and the token ``ids`` of the whole text, for each ``(doc_id, text)`` row, repeats included.
 
     A null or empty text has no ids. Names of special tokens are ordinary text. Bytes that are not
-    UTF-8 are read as U+FFFD.
+    UTF-8 are read as U+FFFD. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     return docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(
         lambda batches: merge_replay.encode_batches(batches, vocabulary, slab_bytes), _with_id(docs, "ids array<int>")
@@ -50,7 +79,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, slab_bytes: int = SLAB_BYTES
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, ids`` and the ``decoded`` bytes for each ``(doc_id, ids)`` row.
 
-    They are null when the ids are null, or hold a null or an id that the vocabulary lacks.
+    They are null when the ids are null, or hold a null or an id that the vocabulary lacks. No rows give no rows.
     """
     return encoded.select("doc_id", encoded["ids"].cast("array<int>")).mapInArrow(
         lambda batches: merge_replay.decode_batches(batches, vocabulary),

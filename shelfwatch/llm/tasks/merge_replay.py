@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from shelfwatch.llm.tasks.slabs import even_ranges
 
@@ -27,10 +28,23 @@ _OUTPUT_BYTES = 1 << 20
 _REMEMBERED_BYTES = 4 << 20
 
 
-class Vocabulary:
-    """Tokens by rank, and the rank of every pair of tokens that together spell another."""
+class CharacterClasses(NamedTuple):
+    """The members of the classes in ``SPLIT_PATTERN``, as ranges to put between brackets."""
+
+    letters: str
+    numbers: str
+    spaces: str
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+
+class Vocabulary:
+    """Tokens by rank, the rank of every pair of tokens that together spell another, and how text is cut into words."""
+
+    def __init__(self, ranks: Mapping[bytes, int], classes: CharacterClasses):
+        letters, numbers, spaces = classes
+        self.word_pattern = rf"\A ?[{letters}]+\z"
+        self.split_pattern = SPLIT_PATTERN.replace(r"\s\p{L}\p{N}", spaces + letters + numbers)
+        for name, members in {r"\p{L}": letters, r"\p{N}": numbers, r"\s": spaces, r"\S": f"^{spaces}"}.items():
+            self.split_pattern = self.split_pattern.replace(name, f"[{members}]")
         self.size = max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(self.size)], pa.large_binary())
@@ -172,8 +186,8 @@ def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 def _encode_chunks(chunks: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each chunk. Most are one plain word; the pattern only has to read the others."""
-    is_word = pc.match_substring_regex(chunks.view(pa.large_string()), r"\A ?\p{L}+\z").to_numpy(zero_copy_only=False)
-    split = regex.compile(SPLIT_PATTERN).findall
+    is_word = np.asarray(pc.match_substring_regex(chunks.view(pa.large_string()), vocabulary.word_pattern))
+    split = re.compile(vocabulary.split_pattern).findall
     others = (split(chunk.decode("utf-8", "replace")) for chunk in chunks.filter(~is_word).to_pylist())
     found = pa.array(others, pa.list_(pa.large_binary()), size=np.count_nonzero(~is_word))
     words = pa.concat_arrays([chunks.filter(is_word), found.values]).dictionary_encode()

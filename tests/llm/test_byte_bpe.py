@@ -1,7 +1,9 @@
 """Merge replay gives the ids of the tiktoken library, and decoding gives the text back."""
 
+import sys
 from collections import Counter
 from hashlib import sha256
+from itertools import batched
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.byte_bpe import Vocabulary, decode, encode
+from shelfwatch.llm.byte_bpe import decode, encode, make_vocabulary
 from shelfwatch.llm.tasks import merge_replay
 from shelfwatch.llm.tasks.merge_replay import decode_ids, encode_batches, encode_texts
 from tests.llm.support import documents, library_encoder, odd_documents
@@ -30,11 +32,19 @@ def test_awkward_texts(vocabulary, texts):
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.lists(st.text("ab ", max_size=40)))
 def test_ranks_in_any_order(merges, texts):
     tokens = [bytes([byte]) for byte in range(256)] + [merge.encode() for merge in merges]
-    made_up = Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    made_up = make_vocabulary({token: rank for rank, token in enumerate(tokens)})
     texts += ["ab" * 9, "a" * 11, "aab" * 7]
     assert encode_texts(pa.array(texts), made_up).to_pylist() == list(map(library_encoder(made_up), texts))
 
 
+def test_every_character_is_split_as_the_library_splits_it(vocabulary):
+    chars = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"{char}'s a{char}'s\n\n{char} " for char in some) for some in batched(chars, 2000)]
+    found = encode_batches([pa.record_batch({"text": texts})], vocabulary, 1 << 20)
+    ids = (one.values.to_numpy().tolist() for batch in found for one in batch["ids"])
+    assert [text[0] for text, own in zip(texts, ids, strict=True) if own != library_encoder(vocabulary)(text)] == []
+
+
 def encode_one_by_one(texts, vocabulary):
     slabs = (pa.record_batch({"text": [text]}) for text in texts)
     return [ids for batch in encode_batches(slabs, vocabulary, 1000) for ids in batch["ids"].to_pylist()]
