@@ -6,22 +6,31 @@ fewer than m(r + 1) bits differ in at most r bits of some segment. So once all t
 radius r, every code up to that distance has been seen, and a query whose k-th best lies within it is
 settled. The others go on with a larger radius.
 
-The codes are divided into shards and the queries into blocks. One task meets one shard and one block,
-so neither side has to fit anywhere as a whole.
+The tables are stored once, in *cells* of the buckets that share some bits of their key, and a cell that
+is too full is split into shards. A query travels only to the cells within its radius, so however many
+queries there are, the corpus never moves again.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.arrays import positions
 from shelfwatch.functions.text import ColumnOrName
 from shelfwatch.llm.tasks import segment_tables
 from shelfwatch.operators.skew import lookup_join, top_per_group
-from shelfwatch.scratch import materialize, materialize_and_count
+from shelfwatch.scratch import materialize, materialize_and_count, scratch_folder, store
+
+SHARD_ROWS = 1 << 20
+BLOCK_ROWS = 1 << 18
+
+_CELL = ["table", "cell"]
 
 
 def sign_code(vector: ColumnOrName, n_bits: int) -> Column:
@@ -40,52 +49,127 @@ def sign_code(vector: ColumnOrName, n_bits: int) -> Column:
     return F.when(F.isnotnull(vector), F.array(*map(word, range(0, n_bits, 64))))
 
 
-@dataclass(frozen=True)
-class _Index:
-    """The ``(id, code)`` rows to search, and how they are cut."""
+class _Layout(NamedTuple):
+    """How codes are cut into segments, and how many bits of a segment name its cell."""
 
-    rows: DataFrame
-    n_rows: int
     n_bits: int
-    n_shards: int
+    n_segments: int
+    cell_bits: int
+
+    @classmethod
+    def fitting(cls, n_bits: int, n_rows: int, shard_rows: int) -> _Layout:
+        """At most four buckets per code, and cells that would be half full if the codes were spread evenly."""
+        n_segments = math.ceil(n_bits / math.floor(math.log2(n_rows + 4) + 2))
+        return cls(n_bits, n_segments, min((2 * n_rows // shard_rows).bit_length(), n_bits // n_segments))
 
     @property
-    def n_segments(self) -> int:
-        """So many that a shard's table has at most four buckets per code."""
-        return math.ceil(self.n_bits / math.floor(math.log2(self.n_rows / self.n_shards + 4) + 2))
+    def bucket_bits(self) -> int:
+        """The bits of a segment that name its bucket within a cell."""
+        return math.ceil(self.n_bits / self.n_segments) - self.cell_bits
 
     def covered(self, radius: int) -> int:
         """The distance up to which probing every table to ``radius`` finds all codes."""
         return self.n_segments * (radius + 1) - 1
 
-    def likely_radius(self, k: int) -> int:
-        """The radius that would settle a typical query if the codes were spread evenly."""
-        volume = 0
-        for distance in range(self.n_bits + 1):
-            volume += math.comb(self.n_bits, distance)
-            if volume * self.n_rows >= k << self.n_bits:
-                break
-        return distance // self.n_segments
+    def in_tables(self, codes: DataFrame) -> DataFrame:
+        """Each row once per ``table``, with its ``cell`` and ``bucket`` there.
+
+        Bits are dealt to the segments in turn, which parts neighbouring bits that tend to agree.
+        """
+
+        def add_bit(segment: Column, bit: Column) -> Column:
+            return 2 * segment + F.getbit(F.col("code")[F.shiftright(bit, 6)], bit % 64)
+
+        own_bits = F.sequence("table", F.lit(self.n_bits - 1), F.lit(self.n_segments))
+        segment = F.aggregate(own_bits, F.lit(0).cast("bigint"), add_bit)
+        keyed = codes.withColumn("table", F.explode(positions(F.lit(self.n_segments)))).withColumn("bucket", segment)
+        cell = F.col("bucket") % (1 << self.cell_bits)
+        return keyed.withColumns({"cell": cell, "bucket": F.shiftright("bucket", self.cell_bits)})
+
 
-    def probe(self, codes: DataFrame, n_blocks: int, radii: range, k: int) -> DataFrame:
-        """Each shard's best ``(code, id, distance)`` per query code, among the buckets at these radii."""
+def _usable(df: DataFrame, n_bits: int) -> DataFrame:
+    rows = df.select(F.col("id").cast("bigint"), F.array_compact("code").cast("array<bigint>").alias("code"))
+    return rows.where(F.isnotnull("id") & (F.size("code") == math.ceil(n_bits / 64))).distinct()
 
-        def in_cells(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-            placed = df.withColumn(own, F.pmod(F.hash(*df.columns), F.lit(n_own)))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            return copied.repartition(n_own * n_other, "shard", "block")
 
-        shards = in_cells(self.rows, "shard", self.n_shards, "block", n_blocks)
-        blocks = in_cells(codes, "block", n_blocks, "shard", self.n_shards)
-        n_bits, n_segments = self.n_bits, self.n_segments
-        return (
-            shards.groupBy("shard", "block")
-            .cogroup(blocks.groupBy("shard", "block"))
-            .applyInArrow(
-                lambda rows, queries: segment_tables.search(rows, queries, n_bits, n_segments, radii, k),
-                "code array<bigint>, id bigint, distance int",
-            )
-        )
+def _shard_name(number: Column) -> Column:
+    return F.concat_ws("_", *_CELL, number).alias("shard")
+
+
+@dataclass(frozen=True)
+class CodeIndex:
+    """Segment tables in the shared folder, ready for any number of searches for the ``k`` nearest."""
+
+    folder: str
+    cells: DataFrame
+    layout: _Layout
+    n_rows: int
+    k: int
+
+    @classmethod
+    def build(cls, corpus: DataFrame, n_bits: int, k: int = 10, shard_rows: int = SHARD_ROWS) -> CodeIndex:
+        """Index the ``(id, code)`` rows, in shards of about ``shard_rows`` at most."""
+        # Among rows with one code the k smallest ids always come first, so no other can be in a result.
+        rows, n_rows = materialize_and_count(top_per_group(_usable(corpus, n_bits), ["code"], ["id"], k).drop("place"))
+        layout, folder = _Layout.fitting(n_bits, n_rows, shard_rows), scratch_folder(corpus.sparkSession, "code-index")
+        entries = layout.in_tables(rows)
+        cells = store(entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / shard_rows).alias("n_shards")), "code-cells")
+        shard = _shard_name(F.pmod(F.xxhash64("id", "code"), "n_shards"))
+        sharded = lookup_join(entries, cells, _CELL, "inner").select(shard, "bucket", "id", "code")
+        sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
+        return cls(folder, cells, layout, n_rows, k)
+
+    def _likely_radius(self) -> int:
+        """The radius that would settle a typical query if the codes were spread evenly."""
+        n_bits, volume = self.layout.n_bits, 0
+        for distance in range(n_bits + 1):
+            volume += math.comb(n_bits, distance)
+            if volume * self.n_rows >= self.k << n_bits:
+                break
+        return distance // self.layout.n_segments
+
+    def probe(self, codes: DataFrame, radii: range, n_blocks: int = 1) -> DataFrame:
+        """Each shard's best ``(code, id, distance)`` up to each code's ``bound``, among the buckets at these radii.
+
+        The queries for one shard are shared among ``n_blocks`` tasks.
+        """
+        layout, cores = self.layout, codes.sparkSession.sparkContext.defaultParallelism
+        all_flips = F.sequence(F.lit(0), F.lit((1 << layout.cell_bits) - 1))
+        flips = F.explode(F.filter(all_flips, lambda flip: F.bit_count(flip) < radii.stop))
+        sent = layout.in_tables(codes).withColumn("flip", flips).withColumn("cell", F.expr("cell ^ flip"))
+        each_shard = F.explode(positions(F.col("n_shards")))
+        arrived = lookup_join(sent, self.cells, _CELL, "inner").withColumn("nth", each_shard)
+        asked = arrived.select(_shard_name(F.col("nth")), F.bit_count("flip").alias("spent"), "bucket", "code", "bound")
+
+        n_cells = layout.n_segments << layout.cell_bits
+        n_blocks = max(n_blocks, math.ceil(cores / n_cells))
+        block = F.pmod(F.xxhash64("code"), F.lit(n_blocks))
+        task = partial(segment_tables.search, self.folder, layout.bucket_bits, radii, self.k)
+        in_order = asked.repartition(n_cells * n_blocks, "shard", block).sortWithinPartitions("shard", "spent")
+        return in_order.mapInArrow(task, "code array<bigint>, id bigint, distance int")
+
+    def search(self, queries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+        """``query_id, rank, neighbor_id, distance`` for ``(id, code)`` rows, as ``nearest_codes`` describes."""
+        layout = self.layout
+        queries = materialize(_usable(queries, layout.n_bits))
+        codes = queries.select("code").distinct()
+        unsettled, n_unsettled = materialize_and_count(codes.withColumn("bound", F.lit(layout.n_bits)))
+        # A cheap first step gives each query a bound, which spares the costly ones most of their answers.
+        radii, growth, best = range(self._likely_radius() // 2 + 1), 1, None
+        while True:
+            found = self.probe(unsettled, radii, math.ceil(n_unsettled / block_rows))
+            found = found if best is None else found.unionByName(best.drop("place"))
+            best = materialize(top_per_group(found.distinct(), ["code"], ["distance", "id"], self.k))
+
+            bounds = codes.join(best.where(F.col("place") == self.k), "code", "left")
+            bounds = bounds.select("code", F.coalesce("distance", F.lit(layout.n_bits)).alias("bound"))
+            unsettled, n_unsettled = materialize_and_count(bounds.where(F.col("bound") > layout.covered(radii[-1])))
+            if not n_unsettled:
+                break
+            radii, growth = range(radii.stop, max(radii.stop + growth, self._likely_radius() + 1)), 2 * growth
+
+        answers = lookup_join(queries.withColumnRenamed("id", "query_id"), best, ["code"], "inner")
+        return answers.select("query_id", F.col("place").alias("rank"), F.col("id").alias("neighbor_id"), "distance")
 
 
 def nearest_codes(
@@ -93,41 +177,14 @@ def nearest_codes(
     corpus: DataFrame,
     n_bits: int,
     k: int = 10,
-    shard_rows: int = 1 << 20,
-    block_rows: int = 1 << 16,
+    shard_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The ``k`` rows of ``corpus`` nearest to each query: ``query_id, rank, neighbor_id, distance``.
 
-    Both tables have an integer ``id`` and a ``code`` of ``n_bits`` bits in 64-bit words. Ties go to the
-    smaller id, and a query that is in the corpus finds itself too. Repeated rows count once. A row with
-    a null id, or a null or incomplete code, neither searches nor is found. A corpus of fewer than ``k``
-    rows is returned whole for each query; if either table is empty, so is the result.
+    Both tables have an integer ``id`` and a ``code`` of ``n_bits`` bits in 64-bit words; other columns are
+    ignored, whatever their names. Ties go to the smaller id, and a query that is in the corpus finds itself too.
+    Repeated rows count once. A row with a null id, or a null or incomplete code, neither searches nor is found.
+    A corpus of fewer than ``k`` rows is returned whole for each query; if either table is empty, so is the result.
     """
-
-    def usable(df: DataFrame) -> DataFrame:
-        rows = df.select(F.col("id").cast("bigint"), F.array_compact("code").alias("code"))
-        return rows.where(F.isnotnull("id") & (F.size("code") == math.ceil(n_bits / 64))).distinct()
-
-    queries = materialize(usable(queries))
-    # Among rows with one code the k smallest ids always come first, so no other can be in a result.
-    rows, n_rows = materialize_and_count(top_per_group(usable(corpus), ["code"], ["id"], k).drop("place"))
-    index = _Index(rows, n_rows, n_bits, max(1, math.ceil(n_rows / shard_rows)))
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-
-    unsettled, n_unsettled = materialize_and_count(queries.select("code").distinct())
-    radii, growth, best = range(index.likely_radius(k) + 1), 1, None
-    while True:
-        n_blocks = max(math.ceil(n_unsettled / block_rows), math.ceil(cores / index.n_shards))
-        found = index.probe(unsettled, n_blocks, radii, k)
-        if best is not None:
-            found = found.unionByName(best.drop("place")).distinct()
-        best = materialize(top_per_group(found, ["code"], ["distance", "id"], k))
-
-        settled = best.where((F.col("place") == k) & (F.col("distance") <= index.covered(radii[-1])))
-        unsettled, n_unsettled = materialize_and_count(unsettled.join(settled, "code", "left_anti"))
-        if not n_unsettled or index.covered(radii[-1]) >= n_bits:
-            break
-        radii, growth = range(radii.stop, radii.stop + growth), 2 * growth
-
-    answers = lookup_join(queries.withColumnRenamed("id", "query_id"), best, ["code"], "inner")
-    return answers.select("query_id", F.col("place").alias("rank"), F.col("id").alias("neighbor_id"), "distance")
+    return CodeIndex.build(corpus, n_bits, k, shard_rows).search(queries, block_rows)

@@ -1,61 +1,68 @@
-"""The hash tables of one shard of binary codes, probed by one block of queries."""
+"""Probing the stored shards of segment tables with streams of queries."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+
+from shelfwatch.sources.tasks import storage
 
 _NEIGHBOURS = pa.schema({"code": pa.list_(pa.int64()), "id": pa.int64(), "distance": pa.int32()})
+# A step looks into so many buckets, or verifies so many candidates, and those of one more query.
+_STEP = 1 << 19
+
+
+def _words(codes: pa.Array) -> np.ndarray:
+    return codes.flatten().to_numpy().view(np.uint64).reshape(len(codes), -1)
+
+
+def _equal_stretches(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    return pairwise([*np.flatnonzero(np.diff(values, prepend=-1)).tolist(), len(values)])
+
+
+class _Shard:
+    """One shard's codes in the order of their buckets."""
+
+    def __init__(self, folder: str, name: str, bucket_bits: int):
+        files, base = storage.locate(folder)
+        rows = pq.read_table(f"{base}/shard={name}", filesystem=files, partitioning=None, use_threads=False)
+        rows = rows.sort_by("bucket")
+        self.name, self.ids, self.codes = name, rows["id"].to_numpy(), _words(rows["code"].combine_chunks())
+        self.sizes = np.bincount(rows["bucket"].to_numpy(), minlength=1 << bucket_bits)
+        self.ends = self.sizes.cumsum()
+
+    def _verify(self, queries: pa.RecordBatch, buckets: np.ndarray, k: int) -> pa.RecordBatch:
+        counts = self.sizes[buckets]
+        asked = np.repeat(np.arange(len(queries)), counts.sum(axis=1))
+        found = np.repeat(self.ends[buckets].ravel() - counts.cumsum(), counts.ravel()) + np.arange(len(asked))
+        distances = np.bitwise_count(self.codes[found] ^ _words(queries["code"])[asked]).sum(axis=1, dtype=np.int32)
+        near = np.flatnonzero(distances <= queries["bound"].to_numpy()[asked])
+        near = near[np.lexsort((self.ids[found[near]], distances[near], asked[near]))]
+        best = near[np.arange(len(near)) - asked[near].searchsorted(asked[near]) < k]
+        columns = [queries["code"].take(asked[best]), self.ids[found[best]], distances[best]]
+        return pa.record_batch(columns, schema=_NEIGHBOURS)
+
+    def nearest(self, queries: pa.RecordBatch, flips: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+        """Each query's k best, up to its ``bound``, in the buckets that these flips lead to from its own."""
+        for start, end in _equal_stretches(np.arange(len(queries)) * len(flips) // _STEP):
+            some = queries[start:end]
+            buckets = some["bucket"].to_numpy()[:, None] ^ flips
+            for first, last in _equal_stretches(self.sizes[buckets].sum(axis=1).cumsum() // _STEP):
+                yield self._verify(some[first:last], buckets[first:last], k)
 
 
-def _words(table: pa.Table) -> np.ndarray:
-    return table["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
-
-
-def _buckets(codes: np.ndarray, n_bits: int, n_segments: int, width: int) -> np.ndarray:
-    """Each code's bucket in each table, numbered through all tables.
-
-    Bits are dealt to the segments in turn, which parts neighbouring bits that tend to agree.
-    """
-    buckets = np.tile(np.arange(n_segments) << width, (len(codes), 1))
-    for bit in range(n_bits):
-        value = (codes[:, bit // 64] >> (bit % 64)) & 1
-        buckets[:, bit % n_segments] |= value.astype(np.int64) << (bit // n_segments)
-    return buckets
-
-
-def search(rows: pa.Table, queries: pa.Table, n_bits: int, n_segments: int, radii: range, k: int) -> pa.Table:
-    """For each query ``code``, the k best ``id`` and ``distance`` among the buckets at the given radii.
-
-    A query stops early when this shard alone proves that a wider probe cannot improve on them.
-    """
-    if not len(rows) or not len(queries):
-        return _NEIGHBOURS.empty_table()
-    rows = rows.sort_by("id")
-    codes, wanted = _words(rows), _words(queries)
-    width = -(-n_bits // n_segments)
-    buckets = _buckets(codes, n_bits, n_segments, width).ravel()
-    members = (np.argsort(buckets) // n_segments).astype(np.int32)
-    sizes = np.bincount(buckets, minlength=n_segments << width).astype(np.int32)
-    ends = np.cumsum(sizes, dtype=np.int32)
-    n_flipped = np.bitwise_count(np.arange(1 << width, dtype=np.uint32))
-    flips = {radius: np.flatnonzero(n_flipped == radius) for radius in radii}
-
-    results = []
-    for code, home in zip(wanted, _buckets(wanted, n_bits, n_segments, width)):
-        # One number per candidate orders them by distance and then by id.
-        best = np.empty(0, np.int64)
-        for radius in radii:
-            probes = (home[:, None] ^ flips[radius]).ravel()
-            counts = sizes[probes]
-            found = members[np.repeat(ends[probes] - np.cumsum(counts), counts) + np.arange(counts.sum())]
-            distances = np.bitwise_count(codes[found] ^ code).sum(axis=1, dtype=np.int64)
-            candidates = distances * len(rows) + found
-            best = np.union1d(best, candidates[candidates < best[-1]] if len(best) == k else candidates)[:k]
-            if len(best) == k and best[-1] // len(rows) < n_segments * (radius + 1):
-                break
-        results.append(best.copy())
-
-    distances, found = np.divmod(np.concatenate(results), len(rows))
-    asked = np.repeat(np.arange(len(queries)), [len(best) for best in results])
-    return pa.table([queries["code"].take(asked), rows["id"].take(found), distances], schema=_NEIGHBOURS)
+def search(
+    folder: str, bucket_bits: int, radii: range, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Answer queries that come ordered by ``shard``, and by how much of the radius they ``spent`` on reaching it."""
+    n_flipped, shard = np.bitwise_count(np.arange(1 << bucket_bits, dtype=np.uint32)), None
+    for batch in batches:
+        groups = batch["shard"].dictionary_encode().indices.to_numpy() * 64 + batch["spent"].to_numpy()
+        for start, end in _equal_stretches(groups):
+            name, radius = batch["shard"][start].as_py(), n_flipped + batch["spent"][start].as_py()
+            shard = shard if shard and shard.name == name else _Shard(folder, name, bucket_bits)
+            yield from shard.nearest(batch[start:end], np.flatnonzero((radius >= radii[0]) & (radius <= radii[-1])), k)

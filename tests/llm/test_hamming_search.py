@@ -1,14 +1,18 @@
 """Multi-index hashing gives exactly the neighbours that brute force does."""
 
 import random
+import re
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.hamming_search import nearest_codes, sign_code
+from shelfwatch.llm.hamming_search import CodeIndex, nearest_codes, sign_code
 from tests.llm.support import run_sql, with_clashes
-from tests.support import rows
+from tests.support import bag, final_plan, rows
 
 
 def code_table(spark, given, n_bits):
@@ -47,6 +51,23 @@ def test_fewer_rows_than_k_or_none(spark, asked, corpus):
     assert sorted(rows(found)) == brute_force(asked, corpus, 10)
 
 
+def test_hot_buckets_are_split_and_probing_shuffles_no_corpus_row_however_many_blocks_ask(spark):
+    # Only odd bits are set, so all codes share one bucket of the first table.
+    corpus = [(n, int("0".join(f"{n:011b}") + "0", 2)) for n in range(2048)]
+    index = CodeIndex.build(code_table(spark, corpus, 24), 24, k=3, shard_rows=600)
+    sizes = [len(pq.read_table(shard)) for shard in Path(index.folder.removeprefix("file:")).glob("shard=*")]
+    assert sum(sizes) == 2 * len(corpus) and max(sizes) <= 600
+
+    asked = code_table(spark, corpus[::50], 24)
+    codes = asked.select("code", F.lit(24).alias("bound"))
+    few, many = (index.probe(codes, range(2), n_blocks) for n_blocks in (1, 3))
+    below_the_search = final_plan(many).partition("MapInArrow")[2].partition("\n")[2]
+    # The queries and the small table of cells are all that is read before the tasks open their shards.
+    assert sorted(re.findall(r"Scan (?:parquet |ExistingRDD)?\[(\w+)", below_the_search)) == ["code", "table"]
+    assert bag(few) == bag(many)
+    assert sorted(rows(index.search(asked))) == brute_force(corpus[::50], corpus, 3)
+
+
 def test_sign_codes_of_odd_vectors(spark):
     vectors = [[1.0, -1.0, 0.0, 2.0], [None, float("nan"), 1.0], [], None, [1.0] * 70]
     table = spark.createDataFrame(pa.table({"vector": pa.array(vectors, pa.list_(pa.float32()))}))
