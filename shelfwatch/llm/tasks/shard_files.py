@@ -4,35 +4,24 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import zstandard
 
 from shelfwatch.llm.tasks import merge_replay
 from shelfwatch.sources.tasks import storage
 
-_MANIFEST = "manifest.json"
-_ROWS_PER_BATCH = 1024
-_IDS = pa.list_(pa.int64())
-_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "tokens": pa.binary()})
-_PIECES = pa.schema({"sequence_no": pa.int64(), "start": pa.int64(), "doc_ids": _IDS, "tokens": pa.binary()})
-_INDEX = pa.schema(
-    {
-        "slot": pa.int64(),
-        "sequence_no": pa.int64(),
-        "shard": pa.string(),
-        "byte_offset": pa.int64(),
-        "n_tokens": pa.int32(),
-        "doc_ids": _IDS,
-        "sha256": pa.string(),
-    }
-)
+MANIFEST = "manifest.json"
+
+_PIECE = ["doc_id", "start", "slot", "size"]
 
 
 @dataclass(frozen=True)
@@ -64,13 +53,13 @@ class Manifest:
 
     def save(self, folder: str) -> None:
         files, base = storage.locate(folder)
-        with storage.new_file(files, f"{base}/{_MANIFEST}") as stream:
+        with storage.new_file(files, f"{base}/{MANIFEST}") as stream:
             stream.write(json.dumps(asdict(self), indent=1).encode())
 
     @classmethod
     def load(cls, folder: str) -> Manifest:
         files, base = storage.locate(folder)
-        with files.open_input_stream(f"{base}/{_MANIFEST}") as stream:
+        with files.open_input_stream(f"{base}/{MANIFEST}") as stream:
             return cls(**json.load(stream))
 
 
@@ -119,68 +108,80 @@ class TokenCodec:
         return self._ids.take(np.stack(planes, axis=1).view(self.dtype).ravel())
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BATCH):
-            yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
-
-
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+def _one_list(rows: pa.RecordBatch) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
 
 
 def pack_documents(
-    batches: Iterator[pa.RecordBatch], vocabulary: merge_replay.Vocabulary, codec: TokenCodec, slab_bytes: int
+    vocabulary: merge_replay.Vocabulary, codec: TokenCodec, slab_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn each ``text`` into packed tokens that end in the end-of-text id."""
-    rows = (
-        (doc_id, len(ids) + 1, codec.pack(np.append(ids.values.to_numpy(), codec.end_of_text)))
-        for batch in merge_replay.encode_batches(batches, vocabulary, slab_bytes)
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"])
+    """Encode the texts into packs: the ``tokens`` of some ``documents`` end to end, each with its end-of-text id."""
+    for batch in merge_replay.encode_batches(batches, vocabulary, slab_bytes):
+        sizes = batch["ids"].value_lengths().to_numpy()
+        ids = np.insert(batch["ids"].flatten().to_numpy(), sizes.cumsum(), codec.end_of_text)
+        firsts = np.cumsum(sizes + 1, dtype=np.int32) - sizes - 1
+        documents = batch.drop_columns("ids").append_column("first", firsts).append_column("n_tokens", sizes + 1)
+        yield pa.record_batch({"documents": _one_list(documents), "tokens": [codec.pack(ids)]})
+
+
+def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """From batches that are ordered by ``file`` to one batch for each."""
+    shares = (
+        (name, batch.filter(pc.equal(batch["file"], name)))
+        for batch in batches
+        for name in batch["file"].unique().to_pylist()
     )
-    return _batches(rows, _DOCUMENTS)
+    for name, own in groupby(shares, itemgetter(0)):
+        yield name, pa.concat_batches([share for _, share in own])
 
 
-def cut_sequences(
-    batches: Iterator[pa.RecordBatch], codec: TokenCodec, part_starts: Mapping[int, int], length: int
+def post_pieces(
+    codec: TokenCodec, manifest: Manifest, packs_dir: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut ordered documents into sequences. One that reaches into another part of the stream comes in pieces."""
-
-    def fragments(documents: Iterator[dict], position: int) -> Iterator[tuple]:
-        for document in documents:
-            ids = codec.unpack(document["tokens"])
-            while len(ids):
-                room = length - position % length
-                yield position // length, position, document["doc_id"], ids[:room]
-                position, ids = position + min(room, len(ids)), ids[room:]
-
-    def pieces() -> Iterator[tuple]:
-        for part, documents in groupby(_rows(batches), itemgetter("part")):
-            for sequence_no, members in groupby(fragments(documents, part_starts[part]), itemgetter(0)):
-                _, starts, doc_ids, ids = zip(*members)
-                yield sequence_no, starts[0], doc_ids, codec.pack(np.concatenate(ids))
-
-    return _batches(pieces(), _PIECES)
-
-
-def write_shards(
-    batches: Iterator[pa.RecordBatch], codec: TokenCodec, manifest: Manifest, folder: str
+    """Cut the pieces out of their stored packs. All that one file has for one ``shard`` leaves as one row."""
+    files, base = storage.locate(packs_dir)
+    for name, pieces in _by_file(batches):
+        stored = pq.ParquetFile(f"{base}/{name}", filesystem=files).read(["tokens"], use_threads=False)
+        packs, pieces = [codec.unpack(pack) for pack in stored["tokens"].to_pylist()], pieces.sort_by("slot")
+        places = zip(*(pieces[column].to_pylist() for column in ("pack", "first", "size")))
+        cut = [packs[pack][first : first + size] for pack, first, size in places]
+        shards, starts = np.unique(pieces["slot"].to_numpy() // manifest.sequences_per_shard, return_index=True)
+        bounds = [*starts.tolist(), len(pieces)]
+        parcels = {
+            "shard": shards.astype(np.int32),
+            "pieces": pa.ListArray.from_arrays(bounds, pieces.select(_PIECE).to_struct_array()),
+            "tokens": [codec.pack(np.concatenate(cut[start:end])) for start, end in pairwise(bounds)],
+        }
+        yield pa.record_batch(parcels)
+
+
+def write_shard(
+    codec: TokenCodec, manifest: Manifest, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Stream pieces, ordered by slot and start, into their shards, and yield the index."""
-    files, base = storage.locate(folder)
-
-    def entries() -> Iterator[tuple]:
-        for name, in_shard in groupby(_rows(batches), lambda piece: manifest.address(piece["slot"])[0]):
-            with storage.new_file(files, f"{base}/{name}") as shard:
-                for (slot, sequence_no), members in groupby(in_shard, itemgetter("slot", "sequence_no")):
-                    pieces = list(members)
-                    ids = np.concatenate([codec.unpack(piece["tokens"]) for piece in pieces])
-                    padding = np.full(manifest.sequence_length - len(ids), manifest.end_of_text, manifest.dtype)
-                    content = ids.tobytes() + padding.tobytes()
-                    shard.write(content)
-                    doc_ids = [doc_id for piece in pieces for doc_id in piece["doc_ids"]]
-                    digest = hashlib.sha256(content).hexdigest()
-                    yield slot, sequence_no, *manifest.address(slot), len(ids), doc_ids, digest
-
-    return _batches(entries(), _INDEX)
+    """Put all pieces of one shard in their places, write it, and yield its rows of the index."""
+    length, n_rows = manifest.sequence_length, min(manifest.sequences_per_shard, manifest.n_sequences)
+    sequences, arrived = np.full((n_rows, length), manifest.end_of_text, manifest.dtype), []
+    for batch in batches:
+        arrived.append(pa.RecordBatch.from_struct_array(batch["pieces"].flatten()))
+        ids = np.concatenate([codec.unpack(parcel) for parcel in batch["tokens"].to_pylist()])
+        starts, slots, sizes = (arrived[-1][column].to_numpy() for column in _PIECE[1:])
+        for row, at, size, end in zip(slots % n_rows, starts % length, sizes, sizes.cumsum()):
+            sequences[row, at : at + size] = ids[end - size : end]
+    if not arrived:
+        return
+
+    pieces = pa.concat_batches(arrived).sort_by([("slot", "ascending"), ("start", "ascending")])
+    slots, firsts = np.unique(pieces["slot"].to_numpy(), return_index=True)
+    (files, base), (name, _) = storage.locate(folder), manifest.address(slots[0])
+    with storage.new_file(files, f"{base}/{name}") as shard:
+        shard.write(sequences[: len(slots)])
+    index = {
+        "slot": slots,
+        "sequence_no": pieces["start"].to_numpy()[firsts] // length,
+        "shard": [name] * len(slots),
+        "byte_offset": np.arange(len(slots)) * manifest.stride,
+        "n_tokens": np.add.reduceat(pieces["size"].to_numpy(), firsts, dtype=np.int32),
+        "doc_ids": pa.ListArray.from_arrays(np.append(firsts, len(pieces)), pieces["doc_id"]),
+        "sha256": [hashlib.sha256(ids).hexdigest() for ids in sequences[: len(slots)]],
+    }
+    yield pa.record_batch(index)

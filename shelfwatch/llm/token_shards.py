@@ -4,6 +4,9 @@ The documents' tokens form one stream, which is cut into sequences of equal leng
 gives every sequence its slot, and each shard holds one range of slots at a fixed stride. A trainer
 reads the files front to back, and resumes at any slot with a single seek.
 
+Texts are encoded where they lie and stored. Where every piece of every document belongs is worked out from
+the token counts alone and sent to the stored files, so the tokens cross one shuffle: from there to their shard.
+
 A folder holds ``shard-<n>.bin`` (little-endian unsigned ids and nothing else), a Parquet ``index``, and
 ``manifest.json``, which is written last. Its contents depend only on the rows and the layout, not on how
 the rows are ordered or partitioned.
@@ -12,59 +15,70 @@ the rows are ordered or partitioned.
 from __future__ import annotations
 
 import math
-from dataclasses import replace
-from itertools import accumulate
+from dataclasses import astuple, replace
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import or_empty
+from shelfwatch.functions.text import fingerprint, or_empty
 from shelfwatch.llm.byte_bpe import SLAB_BYTES, Vocabulary, encode
 from shelfwatch.llm.expressions import div
 from shelfwatch.llm.permutation import permute
 from shelfwatch.llm.tables import bounded_sample
 from shelfwatch.llm.tasks import shard_files
-from shelfwatch.llm.tasks.shard_files import Manifest, TokenCodec
-from shelfwatch.sources.folders import Folder
+from shelfwatch.llm.tasks.shard_files import MANIFEST, Manifest, TokenCodec
+from shelfwatch.operators.skew import SUM, running_totals
+from shelfwatch.sources.folders import Folder, publish_table
 
 INDEX_SCHEMA = (
     "slot bigint, sequence_no bigint, shard string, byte_offset bigint, n_tokens int, "
     "doc_ids array<bigint>, sha256 string"
 )
 
+_PACK_SCHEMA = (
+    "documents array<struct<doc_id: bigint, ticket: struct<hash1: bigint, hash2: bigint>, first: int, n_tokens: int>>, "
+    "tokens binary"
+)
+_PARCEL_SCHEMA = (
+    "shard int, pieces array<struct<doc_id: bigint, start: bigint, slot: bigint, size: int>>, tokens binary"
+)
+# Rows with one ticket are alike. Where they were stored only serves to spread them over several tasks.
+_STREAM_ORDER = ["ticket", "file", "pack", "first"]
+# A pack holds the tokens of about 1 MB of text, and a task holds one file of them at a time.
+_PACKS_PER_FILE = 32
 # The sample only tunes how tokens are compressed between tasks. It has no bearing on the output.
 _CODEC_SAMPLE_DOCS = 500
 
 
+def _claim(folder: Folder, manifest: Manifest) -> None:
+    """Mark the folder as that of a run with this layout, unless it holds a finished run or anything foreign."""
+    marker = "-".join(map(str, ("_layout", *astuple(manifest))))
+    if folder.exists(MANIFEST):
+        raise FileExistsError(f"{folder.path} holds finished shards.")
+    if not folder.exists(marker):
+        if folder.names():
+            raise FileExistsError(f"{folder.path} holds something other than a stopped run with this layout.")
+        folder.touch(marker)
+
+
 def _fit_codec(docs: DataFrame, vocabulary: Vocabulary, manifest: Manifest) -> TokenCodec:
     ids = encode(bounded_sample(docs, "doc_id", _CODEC_SAMPLE_DOCS), vocabulary).select(F.explode("ids").alias("id"))
     return TokenCodec(dict(ids.groupBy("id").count().collect()), manifest)
 
 
-def _token_stream(docs: DataFrame, vocabulary: Vocabulary, codec: TokenCodec, key: int) -> DataFrame:
-    """Each document's packed ``tokens``, in the ``part`` of the stream that its keyed ``ticket`` falls in.
-
-    Tickets are spread evenly, so the ranges need no sampling pass, which would encode everything twice.
-    """
-    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    encoded = docs.mapInArrow(
-        lambda batches: shard_files.pack_documents(batches, vocabulary, codec, SLAB_BYTES),
-        "doc_id bigint, n_tokens bigint, tokens binary",
+def _pieces(documents: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each document's share of each sequence: ``size`` tokens from ``first`` in its pack to ``start`` in the stream."""
+    placed = running_totals(documents.withColumn("end", F.col("n_tokens")), [], _STREAM_ORDER, {"end": SUM})
+    length, offset, end = manifest.sequence_length, F.col("end") - F.col("n_tokens"), F.col("end")
+    start = F.greatest(offset, F.col("sequence_no") * length)
+    return placed.withColumn("sequence_no", F.explode(F.sequence(div(offset, length), div(end - 1, length)))).select(
+        *("file", "pack", "doc_id"),
+        (F.col("first") + start - offset).alias("first"),
+        start.alias("start"),
+        permute(F.col("sequence_no"), F.lit(manifest.n_sequences), F.lit(manifest.key)).alias("slot"),
+        (F.least(end, (F.col("sequence_no") + 1) * length) - start).cast("int").alias("size"),
     )
-    ticketed = encoded.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(F.lit(key), "doc_id"), 32))
-    return ticketed.withColumn("part", F.shiftright(F.col("ticket") * n_parts, 32).cast("int")).repartitionById(
-        n_parts, "part"
-    )
-
-
-def _write_shards(pieces: DataFrame, codec: TokenCodec, manifest: Manifest, path: str) -> None:
-    slot = permute(F.col("sequence_no"), F.lit(manifest.n_sequences), F.lit(manifest.key))
-    n_shards = max(1, math.ceil(manifest.n_sequences / manifest.sequences_per_shard))
-    shard = div("slot", manifest.sequences_per_shard).cast("int")
-    ranges = pieces.withColumn("slot", slot).repartitionById(n_shards, shard).sortWithinPartitions("slot", "start")
-    index = ranges.mapInArrow(lambda batches: shard_files.write_shards(batches, codec, manifest, path), INDEX_SCHEMA)
-    index.write.parquet(f"{path}/index")
 
 
 def write_training_shards(
@@ -75,34 +89,36 @@ def write_training_shards(
     sequence_length: int = 2048,
     sequences_per_shard: int = 8192,
 ) -> DataFrame:
-    """Encode ``(doc_id, text)`` rows into a new folder of shards, and return its index: one row per sequence.
+    """Encode ``(doc_id, text)`` rows into a folder of shards, and return its index: one row per sequence.
 
     Every row, also a repeated one or one with a null id, gives its whole text and then the end-of-text id,
     which is the first that the vocabulary leaves free. A null or empty text gives only that id. A long text
     runs on through as many sequences as it needs. The stream's last sequence is padded with the same id, and
-    ``n_tokens`` leaves the padding out. No rows give no shards. A folder that is in use is refused.
+    ``n_tokens`` leaves the padding out. Other columns are ignored, whatever their names; no rows give no shards.
+
+    After a stop at any point, the same call writes the same bytes into the same folder. A folder that holds
+    a finished run, or anything else, raises ``FileExistsError``. A task holds one shard in memory.
     """
-    spark = docs.sparkSession
-    folder = Folder(spark, output_dir)
-    if folder.names():
-        raise FileExistsError(f"{output_dir} is not empty.")
-    folder.create()
-    docs = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    spark, folder = docs.sparkSession, Folder(docs.sparkSession, output_dir)
     manifest = Manifest(key, sequence_length, sequences_per_shard, end_of_text=vocabulary.size)
+    _claim(folder, manifest)
+    docs = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     codec = _fit_codec(docs, vocabulary, manifest)
 
-    # Both passes read this. What does not fit in memory is fetched from the shuffle again, not encoded again.
-    stream = _token_stream(docs, vocabulary, codec, key).persist(StorageLevel.MEMORY_ONLY)
-    try:
-        sizes = dict(sorted(stream.groupBy("part").sum("n_tokens").collect()))
-        starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-        manifest = replace(manifest, n_tokens=sum(sizes.values()))
-        pieces = stream.sortWithinPartitions("ticket", "doc_id", F.sha2("tokens", 256)).mapInArrow(
-            lambda batches: shard_files.cut_sequences(batches, codec, starts, sequence_length),
-            "sequence_no bigint, start bigint, doc_ids array<bigint>, tokens binary",
-        )
-        _write_shards(pieces, codec, manifest, folder.path)
-    finally:
-        stream.unpersist()
+    with folder.staging() as staging:
+        packs_dir = f"{folder.path}/{staging}/packs"
+        ticketed = docs.withColumn("ticket", fingerprint(F.lit(key), "doc_id", "text"))
+        packs = ticketed.mapInArrow(partial(shard_files.pack_documents, vocabulary, codec, SLAB_BYTES), _PACK_SCHEMA)
+        packs.write.option("maxRecordsPerFile", _PACKS_PER_FILE).parquet(packs_dir)
+        stored = spark.read.schema(_PACK_SCHEMA).parquet(packs_dir)
+        documents = stored.selectExpr("_metadata.file_name AS file", "_metadata.row_index AS pack", "inline(documents)")
+        n_files, n_tokens = documents.agg(F.count_distinct("file"), F.zeroifnull(F.sum("n_tokens"))).first()
+
+        manifest = replace(manifest, n_tokens=n_tokens)
+        by_file = _pieces(documents, manifest).repartition(max(n_files, 1), "file").sortWithinPartitions("file")
+        parcels = by_file.mapInArrow(partial(shard_files.post_pieces, codec, manifest, packs_dir), _PARCEL_SCHEMA)
+        by_shard = parcels.repartitionById(max(math.ceil(manifest.n_sequences / sequences_per_shard), 1), "shard")
+        index = by_shard.mapInArrow(partial(shard_files.write_shard, codec, manifest, folder.path), INDEX_SCHEMA)
+        index = publish_table(index, folder.path, "index")
     manifest.save(folder.path)
-    return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder.path}/index")
+    return index

@@ -2,18 +2,22 @@
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from math import isqrt
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import queries
-from shelfwatch.llm.byte_bpe import Vocabulary
+from shelfwatch.llm import queries, token_shards
+from shelfwatch.llm.byte_bpe import make_vocabulary
 from shelfwatch.llm.permutation import permute
 from shelfwatch.llm.tasks.shard_files import Manifest, read_sequences
 from shelfwatch.llm.token_shards import write_training_shards
 from shelfwatch.session import overriding
+from shelfwatch.sources.folders import publish_table
 from tests.llm.support import documents, library_encoder, odd_documents, prose
 from tests.support import frame, rows, table_rows
 
@@ -71,8 +75,44 @@ def test_only_the_key_decides_the_order(spark, written, vocabulary, tmp_path):
     assert shard_bytes(f"{tmp_path}/same") == shard_bytes(written[0]) != shard_bytes(f"{tmp_path}/other")
 
 
+def test_slots_are_those_of_a_plain_feistel_network_with_cycle_walking(written):
+    _, index = written
+    side = isqrt(len(index)) + 1
+
+    def encipher(value):
+        high, low = divmod(value, side)
+        for step in range(1, 9):
+            digest = 42
+            for number, n_bytes in ((0, 4), (step, 4), (low, 8)):
+                digest = xxhash.xxh64_intdigest(number.to_bytes(n_bytes, "little"), digest)
+            high, low = low, (high + digest - (digest >> 63 << 64)) % side
+        return high * side + low
+
+    for row in index:
+        slot = encipher(row.sequence_no)
+        while slot >= len(index):
+            slot = encipher(slot)
+        assert slot == row.slot
+
+
+def test_a_stopped_run_is_rerun_into_its_folder_and_nothing_is_cached(spark, written, vocabulary, tmp_path):
+    def write_and_stop(*arguments):
+        publish_table(*arguments)
+        assert set(spark._jsc.getPersistentRDDs()) <= cached_before
+        raise InterruptedError
+
+    cached_before = set(spark._jsc.getPersistentRDDs())
+    with patch.object(token_shards, "publish_table", write_and_stop), pytest.raises(InterruptedError):
+        write_training_shards(documents(spark, GIVEN), vocabulary, str(tmp_path), **LAYOUT)
+    (tmp_path / "shard-00000001.bin").write_bytes(b"half")
+    with pytest.raises(FileExistsError, match="layout"):
+        write_training_shards(documents(spark, GIVEN), vocabulary, str(tmp_path), key=1, **LAYOUT)
+    index = write_training_shards(documents(spark, GIVEN), vocabulary, str(tmp_path), **LAYOUT)
+    assert shard_bytes(tmp_path) == shard_bytes(written[0]) and sorted(index.collect()) == written[1]
+
+
 def test_large_vocabularies_get_four_bytes(spark, tmp_path):
-    wide = Vocabulary({**{bytes([byte]): byte for byte in range(256)}, b"ab": 70_000})
+    wide = make_vocabulary({**{bytes([byte]): byte for byte in range(256)}, b"ab": 70_000})
     write_training_shards(documents(spark, [(1, "abc")]), wide, str(tmp_path), sequence_length=4)
     assert [ids.tolist() for ids in read_sequences(str(tmp_path))] == [[70_000, 99, 70_001, 70_001]]
 
