@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from shelfwatch.llm import byte_bpe, hamming_search, licenses, mixing, quality, secret_scan, simhash, token_shards
 from shelfwatch.llm.language_id import LanguageModel, identify_languages
 from shelfwatch.llm.tables import read_corpus_table, read_documents
-from shelfwatch.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, filter_urls, label_by_rules
-from shelfwatch.scratch import scratch_folder
+from shelfwatch.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    UrlModel,
+    evaluate_on_unseen_hosts,
+    filter_urls,
+    label_by_rules,
+)
+from shelfwatch.scratch import materialize, scratch_folder
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -29,9 +37,14 @@ MIX_RECIPE = mixing.Recipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The URLs that the rules decide are the labelled ones from which the trees learn."""
+    """Allow or block every page. The URLs that the rules decide are the labelled ones from which the trees learn.
+
+    ``held_out_accuracy`` tells how far to trust the verdicts without a rule: it is that of such trees on unseen hosts.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
-    return filter_urls(pages, URL_RULES, UrlModel.fit(label_by_rules(pages, URL_RULES))).drop("url")
+    labelled = materialize(label_by_rules(pages, URL_RULES).dropna())
+    accuracy = F.lit(evaluate_on_unseen_hosts(labelled).accuracy).cast("double")
+    return filter_urls(pages, URL_RULES, UrlModel.fit(labelled)).drop("url").withColumn("held_out_accuracy", accuracy)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

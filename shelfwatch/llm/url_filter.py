@@ -12,16 +12,18 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import or_empty
+from shelfwatch.functions.arrays import constant
+from shelfwatch.functions.text import fingerprint, or_empty
 from shelfwatch.llm.expressions import ascii_lower, entropy, total
 from shelfwatch.llm.tables import bounded_sample
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.scratch import materialize, store
 
 ALLOW, BLOCK = "allow", "block"
+RULES_SCHEMA = "verdict string, host string, path string"
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _FOLDS = 5
@@ -37,29 +39,60 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
+# A list of rules, or a table of any size with the columns of ``RULES_SCHEMA``.
+Rules = Sequence[Rule] | DataFrame
+
+
+class Evaluation(NamedTuple):
+    """On how many URLs a model was tried, its share of right verdicts, and that of always giving the commoner one."""
+
+    n_urls: int
+    accuracy: float | None
+    baseline: float | None
+
+
 def _with_parts(urls: DataFrame) -> DataFrame:
     host, path, query = (F.regexp_extract(or_empty("url"), _PARTS, group) for group in (1, 2, 3))
     return urls.withColumns({"host": ascii_lower(host), "path": path, "query": query})
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _rule_table(spark: SparkSession, rules: Rules) -> DataFrame:
+    """One row per ``suffix`` and ``prefix``, with a block if any of its rules blocks."""
+    if not isinstance(rules, DataFrame):
+        listed = constant([rule._asdict() for rule in rules], f"array<struct<{RULES_SCHEMA}>>")
+        rules = spark.range(0, 1, 1, 1).select(F.inline(listed))
+    refusal = F.raise_error(F.concat(F.lit(f"A rule's verdict is {ALLOW} or {BLOCK}, not "), "verdict"))
+    verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(refusal)
+    keys = ascii_lower("host").alias("suffix"), F.col("path").alias("prefix")
+    return rules.select(*Rule._fields).dropna().groupBy(*keys).agg(F.max(verdict).alias("rule_verdict"))
+
+
+def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``rule_verdict`` for each ``place`` that any rule fits.
+
+    A host asks under those of its suffixes that are no deeper than the deepest rule. It learns which lengths of
+    path have rules there, and asks again with just those prefixes. So no URL meets a rule that does not fit it.
+    """
+    depth = rules.agg(F.max(F.regexp_count("suffix", F.lit(r"\.")))).first()[0] or 0
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -1 - dots) for dots in range(depth + 1))))
+    lengths = store(rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths")), "url-rule-hosts")
+    on_hosts = lookup_join(places.withColumn("suffix", F.explode(suffixes)), lengths, ["suffix"], "inner")
+    prefixes = F.explode(F.transform("lengths", lambda length: F.left("path", length))).alias("prefix")
+    fitting = lookup_join(on_hosts.select("place", "suffix", prefixes), rules, ["suffix", "prefix"], "inner")
+    rule = F.concat("suffix", "prefix")
+    best = F.max(F.struct(F.length(rule), F.length("suffix"), "rule_verdict", rule.alias("rule")))
+    return fitting.groupBy("place").agg(best.alias("best")).select("place", "best.rule", "best.rule_verdict")
+
+
+def apply_rules(pages: DataFrame, rules: Rules) -> DataFrame:
     """For each ``(page_id, url)``, its ``host`` and ``path``, the ``rule`` that fits and the ``rule_verdict``.
 
     The longest rule wins, then the one with the longer host, then a block. Without a fitting rule both
-    are null. A null URL, or one without ``://``, has an empty host and path.
+    are null. A null URL, or one without ``://``, has an empty host and path. Rules with a null are ignored.
     """
-    host, path = F.col("host"), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    outcomes = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("rule_verdict")),
-        )
-        for rule in ranked
-    ]
-    outcome = F.coalesce(*outcomes, F.lit(None).cast("struct<rule: string, rule_verdict: string>"))
-    ruled = _with_parts(pages.select("page_id", "url")).withColumn("outcome", outcome)
-    return ruled.select("page_id", "url", "host", "path", "outcome.*")
+    places = _with_parts(pages.select("page_id", "url")).withColumn("place", fingerprint("host", "path"))
+    best = _best_rules(places, store(_rule_table(pages.sparkSession, rules), "url-rules"))
+    return lookup_join(places, best, ["place"]).select("page_id", "url", "host", "path", "rule", "rule_verdict")
 
 
 def _lexical_features() -> list[Column]:
@@ -120,6 +153,10 @@ def _with_features(urls: DataFrame, statistics: DataFrame, block_rate: float) ->
     return rows.select(*urls.columns, array_to_vector(values).alias("features"))
 
 
+def _distinct_examples(labelled: DataFrame) -> DataFrame:
+    return materialize(labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked")))
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Boosted trees, and the table of suffix statistics that they read."""
@@ -136,8 +173,7 @@ class UrlModel:
         with a null are ignored. A repeated URL counts once, as blocked if any of its rows says so.
         Without examples of both kinds there are no trees, and every URL gets the overall block rate.
         """
-        distinct = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
-        distinct = materialize(distinct)
+        distinct = _distinct_examples(labelled)
         block_rate = distinct.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0
         statistics = store(_suffix_statistics(distinct), "url-suffixes")
         if block_rate in (0.0, 1.0):
@@ -159,16 +195,31 @@ class UrlModel:
         return scored.select("row.*", vector_to_array(F.col("probability"))[1].alias("block_score"))
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def evaluate_on_unseen_hosts(labelled: DataFrame, threshold: float = 0.5, **options: int) -> Evaluation:
+    """Fit a model with these ``options`` on four hosts in five, and try it on all labelled URLs of the others.
+
+    URLs of one host look alike, so holding out single URLs would flatter the model. With no URL to try, the
+    shares are None.
+    """
+    examples, is_held_out = _with_parts(_distinct_examples(labelled)), F.crc32("host") % _FOLDS == 0
+    scored = UrlModel.fit(examples.where(~is_held_out), **options).score(examples.where(is_held_out))
+    is_right = (F.col("block_score") > threshold) == F.col("blocked")
+    share_blocked = F.avg(F.col("blocked").cast("int"))
+    shares = F.avg(is_right.cast("int")), F.greatest(share_blocked, 1 - share_blocked)
+    return Evaluation(*scored.agg(F.count("*"), *shares).first())
+
+
+def label_by_rules(pages: DataFrame, rules: Rules) -> DataFrame:
     """The ``(url, blocked)`` examples that a list of rules gives; ``blocked`` is null where none fits."""
     return apply_rules(pages, rules).select("url", (F.col("rule_verdict") == BLOCK).alias("blocked"))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """Judge each ``(page_id, url)`` row, repeated ones and those with nulls included.
 
     Returns ``page_id, host, path, rule, verdict, block_score, url``. The verdict is the rule's if one
-    fits, and otherwise a block when the score is above the threshold. No rows give no rows.
+    fits, and otherwise a block when the score is above the threshold. URLs of any length are read whole.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("rule_verdict", learned).alias("verdict")

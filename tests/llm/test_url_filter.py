@@ -2,13 +2,23 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.expressions import entropy
-from shelfwatch.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, apply_rules, filter_urls
+from shelfwatch.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    RULES_SCHEMA,
+    Rule,
+    UrlModel,
+    apply_rules,
+    evaluate_on_unseen_hosts,
+    filter_urls,
+)
 from tests.llm.support import prose, with_clashes
 from tests.support import bag, frame, rows, table_rows
 
@@ -30,6 +40,15 @@ CASES = [
 ]
 
 
+def plain_ruling(url, rules):
+    """``host, path, rule, verdict``, by trying every rule."""
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+    return host, path, best and best.host + best.path, best and best.verdict
+
+
 def labelled_urls(n, seed):
     """Made-up URLs. Bad ones are machine-made, or look like good ones but sit on one of two domains."""
     rng, made = random.Random(seed), []
@@ -60,6 +79,30 @@ def test_rules_of_equal_length_go_by_host_and_then_block(spark):
     assert dict(rows(apply_rules(pages, rules), "page_id", "rule_verdict")) == {1: ALLOW, 2: BLOCK}
 
 
+def test_a_table_of_rules_gives_the_verdicts_of_trying_each(spark):
+    rng = random.Random(3)
+
+    def place(most):
+        host = ".".join(rng.choices(["a", "ba", "c", "d", ""], k=rng.randint(2, most)))
+        return host, "/" + "".join(rng.choices("xy/é", k=rng.randrange(1, most)))
+
+    rules = [Rule(rng.choice([ALLOW, BLOCK]), *place(4)) for _ in range(1000)]
+    urls = ["http://" + "".join(place(6)) for _ in range(1500)] + [url for url, *_ in CASES]
+    table = with_clashes(frame(spark, [*rules, (None, "a", "/"), (BLOCK, None, "/")], RULES_SCHEMA).toDF("v", "h", "p"))
+    table = table.withColumns({"verdict": table.v, "host": table.h, "path": table.p})
+    found = rows(apply_rules(frame(spark, list(enumerate(urls)), PAGES), table))
+    assert sorted(found) == [(number, url, *plain_ruling(url, rules)) for number, url in enumerate(urls)]
+    with pytest.raises(Exception, match="not deny"):
+        apply_rules(frame(spark, [], PAGES), [Rule("deny", "a")])
+
+
+def test_accuracy_is_reported_for_hosts_that_the_trees_never_saw(spark):
+    given = [(url.replace("www", f"www{n}"), blocked) for n, (url, blocked) in enumerate(labelled_urls(1000, 1))]
+    n_urls, accuracy, baseline = evaluate_on_unseen_hosts(frame(spark, given, LABELLED), n_trees=3)
+    assert 150 < n_urls < 250 and accuracy > 0.97 and baseline < 0.6
+    assert evaluate_on_unseen_hosts(frame(spark, [], LABELLED)) == (0, None, None)
+
+
 def test_trees_judge_unseen_urls_by_shape_and_by_suffix(spark, model):
     unseen = labelled_urls(400, 2)
     judged = filter_urls(frame(spark, [(number, url) for number, (url, _) in enumerate(unseen)], PAGES), [], model)
@@ -92,6 +135,9 @@ def test_entropy(spark):
 
 
 def test_the_query_judges_every_page(spark, small_dir):
-    verdicts = dict(rows(queries.url_verdicts(spark, small_dir), "page_id", "verdict"))
-    assert set(verdicts) == {page["page_id"] for page in table_rows(small_dir, "pages")}
-    assert set(verdicts.values()) == {ALLOW, BLOCK}
+    judged = {row.page_id: row for row in queries.url_verdicts(spark, small_dir).collect()}
+    pages = table_rows(small_dir, "pages")
+    assert len(judged) == len(pages) and {row.verdict for row in judged.values()} == {ALLOW, BLOCK}
+    for page in pages:
+        row, (*parts, verdict) = judged[page["page_id"]], plain_ruling(page["url"], queries.URL_RULES)
+        assert row[1:5] == (*parts, verdict or (BLOCK if row.block_score > 0.5 else ALLOW))
