@@ -1,15 +1,16 @@
 """Finding licence notices with a paragraph classifier, and confirming them against templates.
 
-A multinomial logistic regression on the presence of words and word pairs gives each paragraph a licence
-family or ``unknown``. Held-out paragraphs calibrate how sure it is and how readily it says unknown. A
-family is only confirmed where the paragraph also holds most of one of that family's templates.
+A multinomial logistic regression on the presence of hashed words and word pairs gives each paragraph a licence
+family or ``unknown``. Wordings that it never saw calibrate how sure it is and how readily it says unknown. A
+family is only confirmed where the paragraph also holds most of one of that family's templates: a sentence of
+its standard text, or a grant under its name. The family with the most confirmed wording names the document,
+so a licence that merely cites another keeps its own name.
 
 The model goes into the plan as constants, so every paragraph is scored where it is read, with no shuffle.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,16 +19,32 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import ColumnOrName, or_empty
+from shelfwatch.functions.arrays import constant, let, positions
+from shelfwatch.functions.text import ColumnOrName, or_empty, remove
 from shelfwatch.llm import license_texts
-from shelfwatch.llm.expressions import constant, let, positions, total, windows
-from shelfwatch.llm.license_texts import UNKNOWN
+from shelfwatch.llm.expressions import total, windows
+from shelfwatch.llm.license_texts import RESERVATION, UNKNOWN
 from shelfwatch.llm.tables import bounded_sample
-from shelfwatch.scratch import materialize, materialize_and_count
+from shelfwatch.operators.barrier import with_computed_columns
+from shelfwatch.scratch import materialize
+
+# N-grams are hashed to so many features, which bounds the model whatever the notices hold.
+N_FEATURES = 1 << 20
+SHINGLE_WORDS = 4
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence. Wrapped lines stay together.
 _PARAGRAPH_END = r"[.!?\n][ \t\r]*+\n"
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permission|public domain|redistribut|proprietary|creative commons"
+# A clause that denies a grant, and words that make one under any licence, known or not.
+_DENIAL = (
+    r"(?:\bnot|n['’]t|\bnever|\bno\s++longer)\s++(?:(?:be|been|yet)\s++)?"
+    r"(?:licensed|released|distributed|published|available|covered|governed|subject|under)\b[^.;,]*+"
+)
+_ANY_GRANT = r"(?i)permission\s++(?:is|to)\s|hereby\s++grant|licen[cs]ed\s++under|everyone\s++is\s++permitted"
+# A text that speaks of itself so often is a licence. There, a grant under some name is only a citation, and it
+# takes a sentence's worth of shingles to confirm a family.
+_SELF_REFERENCE, _SELF_REFERENCES = r"(?i)\bthis\s++(?:licen[cs]e|agreement)\b", 10
+_SENTENCE_SHINGLES = 8
 _VARIANTS = 4
 _HELD_OUT_ONE_IN = 5
 _TEMPERATURES = [0.5, 0.7, 1.0, 1.4, 2.0, 3.0]
@@ -39,11 +56,20 @@ def paragraphs(text: ColumnOrName) -> Column:
     return F.split(or_empty(text), _PARAGRAPH_END)
 
 
-def _ngrams(text: ColumnOrName) -> Column:
-    """The lower-case words and pairs of neighbouring words, with one spelling of "licence"."""
-    lowered = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    found = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return let(found, lambda singles: F.concat(singles, windows(singles, 2, F.size(singles) - 1)))
+def _lowered(text: ColumnOrName) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
+def _features(text: ColumnOrName) -> Column:
+    """The numbers of the lower-case words and pairs of neighbouring words, with one spelling of "licence"."""
+
+    def hashed(words: Column) -> Column:
+        def number(gram: Column) -> Column:
+            return (F.crc32(gram) % N_FEATURES).cast("int")
+
+        return F.transform(F.concat(words, windows(words, 2, F.size(words) - 1)), number)
+
+    return let(F.regexp_extract_all(_lowered(text), F.lit(r"[\p{L}\p{N}]+"), 0), hashed)
 
 
 def _chance(logits: Column, logit: Column, temperature: Column | float = 1.0) -> Column:
@@ -52,81 +78,86 @@ def _chance(logits: Column, logit: Column, temperature: Column | float = 1.0) ->
 
 
 def standard_notices(spark: SparkSession) -> DataFrame:
-    """The built-in ``(family, text)`` examples."""
-    notices = [{"family": family, "text": text} for family, text in license_texts.labelled_notices()]
-    return spark.range(1).select(F.inline(constant(notices, "array<struct<family: string, text: string>>")))
+    """The built-in ``(family, text, held_out)`` examples."""
+    notices = constant(license_texts.labelled_notices(), "array<struct<family:string, text:string, held_out:boolean>>")
+    return spark.range(1).select(F.inline(notices))
+
+
+def _is_held_out(wording: Column) -> Column:
+    return F.pmod(F.xxhash64(wording), F.lit(_HELD_OUT_ONE_IN)) == 0
 
 
 def _background(docs: DataFrame, limit: int) -> DataFrame:
-    """The ``context`` n-grams of a numbered sample of the corpus's paragraphs that have no legal wording."""
-    texts = bounded_sample(docs.select("doc_id", "text"), "doc_id", limit)
+    """The ``context`` features of a sample of the corpus's paragraphs without legal wording, numbered on each side."""
+    texts = bounded_sample(docs.select("text"), "text", limit)
     plain = texts.select(F.explode(paragraphs("text")).alias("text")).where(~F.col("text").rlike(_LEGAL_WORDS))
-    number = F.row_number().over(Window.orderBy(F.xxhash64("text")))
-    sample = plain.distinct().withColumn("partner", number).where(F.col("partner") <= limit)
-    return sample.select("partner", _ngrams("text").alias("context"))
+    contexts = plain.select(F.array_distinct(_features("text")).alias("context")).distinct()
+    sample = contexts.orderBy(F.hash("context"), "context").limit(limit)
+    partner = F.row_number().over(Window.partitionBy("held_out").orderBy("context")) - 1
+    return sample.withColumn("held_out", _is_held_out(F.col("context"))).withColumn("partner", partner)
 
 
 def _examples(notices: DataFrame, docs: DataFrame, max_background: int) -> DataFrame:
-    """``family, ngrams, ticket``: the background as unknown, and each notice whole and worn, alone and amid prose."""
-    background, n_background = materialize_and_count(_background(docs, max_background))
+    """``family, numbers, held_out``: the background as unknown, and each notice whole and worn, alone and amid prose.
+
+    Every variant of a notice stays on its side, and so does the prose around it.
+    """
+    background = materialize(_background(docs, max_background))
     variants = notices.withColumn("variant", F.explode(positions(F.lit(_VARIANTS))))
-    variants = variants.withColumn("ticket", F.xxhash64("notice_no", "variant"))
-    partner = F.when(F.col("variant") % 2 == 1, F.pmod(F.hash("ticket"), F.lit(n_background + 1)))
-    kept = F.filter("ngrams", lambda gram: (F.col("variant") < 2) | (F.pmod(F.hash(gram, "ticket"), F.lit(4)) > 0))
-    embedded = variants.withColumn("partner", partner).join(F.broadcast(background), "partner", "left")
-    positives = embedded.select("family", F.concat(kept, F.coalesce("context", F.array())).alias("ngrams"), "ticket")
-    return positives.union(background.select(F.lit(UNKNOWN), "context", F.xxhash64("partner")))
+    variants = variants.join(background.groupBy("held_out").count(), "held_out", "left")
+    ticket = F.xxhash64("notice_no", "variant")
+    partner = F.when(F.col("variant") % 2 == 1, F.pmod(ticket, "count"))
+    kept = F.filter("numbers", lambda number: (F.col("variant") < 2) | (F.pmod(F.hash(number, ticket), F.lit(4)) > 0))
+    embedded = variants.withColumn("partner", partner).join(background, ["held_out", "partner"], "left")
+    positives = embedded.select("family", F.concat(kept, F.coalesce("context", F.array())).alias("numbers"), "held_out")
+    return positives.union(background.select(F.lit(UNKNOWN), "context", "held_out"))
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """For each family, ``unknown`` first, an intercept and a weight per n-gram."""
+    """For each family, ``unknown`` first, an intercept and a weight per feature that any notice has."""
 
     families: Sequence[str]
     intercepts: Sequence[float]
-    weights: Mapping[str, Sequence[float]]
+    weights: Mapping[int, Sequence[float]]
     temperature: float = 1.0
 
     @classmethod
     def fit(
-        cls,
-        notices: DataFrame,
-        docs: DataFrame,
-        max_notices: int = 20_000,
-        max_background: int = 2_000,
-        max_ngrams: int = 10_000,
+        cls, notices: DataFrame, docs: DataFrame, max_notices: int = 20_000, max_background: int = 2_000
     ) -> LicenseModel:
         """Learn from up to ``max_notices`` labelled ``(family, text)`` rows and ``max_background`` corpus paragraphs.
 
-        The features are the ``max_ngrams`` commonest n-grams of the notices. Notices with a null are
-        ignored. Without notices of any family, the model calls everything unknown.
+        Notices that are ``held_out`` serve only for calibration. Without that column, one wording in five is, with
+        all its copies. Notices with a null are ignored. Without any of a family, the model calls everything unknown.
         """
-        notices = bounded_sample(notices.select("family", "text").dropna(), "text", max_notices)
-        notice_no = F.row_number().over(Window.orderBy("family", "text")).alias("notice_no")
-        notices = materialize(notices.select(notice_no, "family", _ngrams("text").alias("ngrams")))
-        families = [UNKNOWN, *sorted({row.family for row in notices.select("family").collect()} - {UNKNOWN})]
-        counts = notices.select(F.explode("ngrams").alias("gram")).groupBy("gram").count()
-        vocabulary = [row.gram for row in counts.orderBy(F.desc("count"), "gram").take(max_ngrams)]
-        if len(families) == 1 or not vocabulary:
+        held_out = F.col("held_out") if "held_out" in notices.columns else _is_held_out(_features("text"))
+        notices = notices.select("family", "text", held_out.cast("boolean").alias("held_out")).dropna()
+        notice_no = F.row_number().over(Window.orderBy("family", "text"))
+        notices = bounded_sample(notices, "text", max_notices)
+        notices = materialize(notices.withColumns({"notice_no": notice_no, "numbers": _features("text")}))
+        families = [UNKNOWN, *sorted({row.family for row in notices.select("family").distinct().collect()} - {UNKNOWN})]
+        taught = notices.where("NOT held_out").select(F.explode("numbers")).distinct()
+        known = sorted(number for (number,) in taught.collect())
+        if len(families) == 1 or not known:
             return cls([UNKNOWN], [0.0], {})
 
         label = (F.array_position(F.lit(families), F.col("family")) - 1).cast("int").alias("label")
-        held_out = (F.pmod("ticket", F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out")
-        examples = materialize(_examples(notices, docs, max_background).select("ngrams", label, held_out))
-        presence = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
+        examples = materialize(_examples(notices, docs, max_background).select("numbers", label, "held_out"))
+        presence = CountVectorizerModel.from_vocabulary(list(map(str, known)), "numbers", "features", binary=True)
         # Naming the number of classes keeps one that has no training example.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(families)}}
-        training = examples.where("NOT held_out").select("ngrams", F.col("label").cast("double"))
+        training = examples.where("NOT held_out").selectExpr("CAST(numbers AS array<string>)", "double(label)")
         learner = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, standardization=False)
         fitted = learner.fit(presence.transform(training.withMetadata("label", classes)))
         # Three places hide the noise from the order in which tasks add up their gradients.
-        weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist()))
+        weights = dict(zip(known, fitted.coefficientMatrix.toArray().T.round(3).tolist()))
         model = cls(families, fitted.interceptVector.toArray().round(3).tolist(), weights)
         return model._calibrated(examples.where("held_out"))
 
     def _calibrated(self, held_out: DataFrame) -> LicenseModel:
         """With the temperature and the shift of ``unknown`` that give held-out examples the least log loss."""
-        trials = held_out.select("label", self._logits(F.col("ngrams")).alias("logits"))
+        trials = held_out.select("label", self._logits(F.col("numbers")).alias("logits"))
         trials = trials.withColumn("offset", F.explode(F.lit(_UNKNOWN_OFFSETS)))
         shifted = F.transform("logits", lambda logit, at: logit + F.when(at == 0, F.col("offset")).otherwise(0))
         trials = trials.withColumn("logits", shifted).withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
@@ -135,21 +166,22 @@ class LicenseModel:
         _, temperature, offset = min(losses.select("loss", "temperature", "offset").collect(), default=(0, 1.0, 0.0))
         return replace(self, intercepts=[self.intercepts[0] + offset, *self.intercepts[1:]], temperature=temperature)
 
-    def _logits(self, ngrams: Column) -> Column:
-        # Spark searches a map entry by entry, so the weights are a hash table: an array of tiny maps.
-        buckets = [{} for _ in range(4 * len(self.weights) + 1)]
-        for gram, weights in self.weights.items():
-            buckets[zlib.crc32(gram.encode()) % len(buckets)][gram] = weights
-        table = constant([bucket or None for bucket in buckets], "array<map<string, array<double>>>")
+    def _logits(self, numbers: Column) -> Column:
+        # Spark searches a map entry by entry, so the weights are a hash table: an array of tiny lists.
+        buckets = [[] for _ in range(8 * len(self.weights) + 1)]
+        for number, weights in self.weights.items():
+            buckets[number % len(buckets)].append({"number": number, "weights": weights})
+        kind = "array<array<struct<number: int, weights: array<double>>>>"
 
-        def weights_of(gram: Column) -> Column:
-            return F.get(table, (F.crc32(gram) % len(buckets)).cast("int"))[gram]
+        def with_table(table: Column) -> Column:
+            def add(logits: Column, number: Column) -> Column:
+                weights = F.map_from_entries(table[number % len(buckets)])[number]
+                return F.zip_with(logits, weights, lambda logit, weight: logit + weight)
 
-        def add(logits: Column, gram: Column) -> Column:
-            return F.zip_with(logits, weights_of(gram), lambda logit, weight: logit + weight)
+            present = F.filter(numbers, lambda number: F.array_contains(table[number % len(buckets)]["number"], number))
+            return F.aggregate(F.array_distinct(present), constant(self.intercepts, "array<double>"), add)
 
-        present = F.array_distinct(F.filter(ngrams, lambda gram: weights_of(gram).isNotNull()))
-        return F.aggregate(present, constant(self.intercepts, "array<double>"), add)
+        return let(constant([bucket or None for bucket in buckets], kind), with_table)
 
     def classify(self, paragraph: ColumnOrName) -> Column:
         """A struct of the likeliest ``family`` and its ``probability``. Ties go to ``unknown``, then by name."""
@@ -161,19 +193,60 @@ class LicenseModel:
 
             return let(F.array_max(logits), outcome)
 
-        return let(self._logits(_ngrams(paragraph)), likeliest)
+        return let(self._logits(_features(paragraph)), likeliest)
+
+
+def _wording(text: Column) -> Column:
+    """The words and colons that templates are compared by. Articles do not count, nor does a clause that denies."""
+    tokens = F.regexp_extract_all(remove(_lowered(text), _DENIAL), F.lit(r"[\p{L}\p{N}]+|(?<=license|identifier):"), 0)
+    return F.filter(tokens, lambda token: ~token.isin("a", "an", "the"))
+
+
+def _shingles(text: Column) -> Column:
+    """The runs of ``SHINGLE_WORDS`` words, or the whole of a shorter text."""
 
+    def runs(words: Column) -> Column:
+        return windows(words, SHINGLE_WORDS, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
 
-def _similarity(paragraph: Column, templates: Column) -> Column:
-    """The largest share of any one template's n-grams that the paragraph has; 0 without templates."""
+    return F.array_distinct(let(_wording(text), runs))
 
-    def best(own: Column) -> Column:
-        def share(wanted: Column) -> Column:
-            return F.try_divide(F.size(F.array_intersect(own, wanted)), F.size(wanted))
 
-        return F.array_max(F.transform(templates, lambda template: let(F.array_distinct(_ngrams(template)), share)))
+def _shingled_templates(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Column:
+    """Each family's templates as shingles. Spark cuts them once, by the rules that it applies to paragraphs."""
+    given = constant(templates, "map<string, array<string>>")
+    shingled = spark.range(1).select(F.transform_values(given, lambda _, texts: F.transform(texts, _shingles)))
+    return constant(shingled.first()[0], "map<string, array<array<string>>>")
 
-    return F.coalesce(let(_ngrams(paragraph), best), F.lit(0.0))
+
+def _compare(paragraph: Column, templates: Column) -> Column:
+    """For each template, the shingles that are ``held`` by the paragraph, and their ``share`` of all."""
+
+    def with_all(spaced: Column) -> Column:
+        def with_one(shingles: Column) -> Column:
+            held = F.filter(shingles, lambda shingle: F.contains(spaced, F.concat(F.lit(" "), shingle, F.lit(" "))))
+            return let(held, lambda own: F.struct(own.alias("held"), (F.size(own) / F.size(shingles)).alias("share")))
+
+        return F.transform(F.coalesce(templates, F.array()), with_one)
+
+    return let(F.concat_ws(" ", F.lit(""), _wording(paragraph), F.lit("")), with_all)
+
+
+def _weighed_families() -> Column:
+    """The confirmed families as structs that sort by how much wording confirms them, then by first appearance."""
+    confirmed = F.filter("findings", lambda one: one["confirmed"])
+
+    def weigh(family: Column, nth: Column) -> Column:
+        own = F.filter(confirmed, lambda one: one["family"] == family)
+        wording = F.array_except(F.flatten(own["wording"]), F.array(F.lit(RESERVATION.lower())))
+        return F.struct((-F.size(wording)).alias("rank"), nth.alias("nth"), family.alias("family"))
+
+    def in_force(weighed: Column) -> Column:
+        is_license_text = F.regexp_count("text", F.lit(_SELF_REFERENCE)) >= _SELF_REFERENCES
+        grants_nothing = (F.size(weighed) == 1) & ~F.col("text").rlike(_ANY_GRANT)
+        least_wording = F.when(is_license_text, _SENTENCE_SHINGLES).when(grants_nothing, 0).otherwise(1)
+        return F.filter(weighed, lambda one: -one["rank"] >= least_wording)
+
+    return let(F.transform(F.array_distinct(confirmed["family"]), weigh), in_force)
 
 
 def scan_licenses(
@@ -187,34 +260,37 @@ def scan_licenses(
 
     ``findings`` lists the paragraphs that are likelier to be of some family than unknown, each with
     ``paragraph_no`` from 0, ``family``, ``probability``, ``similarity`` and whether it is ``confirmed``.
-    ``families`` are the confirmed ones, by name. ``license`` is the likeliest of those, the earliest on a
-    tie, or ``unknown``, as for every null or empty text. No rows give no rows.
+    ``families`` are the confirmed ones, by name. "All rights reserved" counts only in a text that grants nothing,
+    and the text of one licence does not confirm another by citing it. ``license`` is the family whose templates
+    are covered most, the earliest on a tie, or ``unknown``, as for every null or empty text. Other columns
+    are ignored, whatever their names, and no rows give no rows.
     """
-    known = constant(license_texts.templates() if templates is None else templates, "map<string, array<string>>")
+    known = _shingled_templates(docs.sparkSession, license_texts.templates() if templates is None else templates)
 
     def classified(text: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), text.alias("text"), model.classify(text).alias("guess"))
 
     def compared(paragraph: Column) -> Column:
         family, probability = paragraph["guess"]["family"], F.round(paragraph["guess"]["probability"], 4)
-        return let(
-            _similarity(paragraph["text"], known[family]),
-            lambda similarity: F.struct(
+
+        def finding(overlaps: Column) -> Column:
+            similarity = F.zeroifnull(F.array_max(overlaps["share"]))
+            return F.struct(
                 paragraph["number"].alias("paragraph_no"),
                 family.alias("family"),
                 probability.alias("probability"),
                 similarity.alias("similarity"),
                 ((probability >= min_probability) & (similarity >= min_similarity)).alias("confirmed"),
-            ),
-        )
+                F.flatten(F.filter(overlaps, lambda one: one["share"] >= min_similarity)["held"]).alias("wording"),
+            )
+
+        return let(_compare(paragraph["text"], known[family]), finding)
 
     guesses = F.filter(F.transform(paragraphs("text"), classified), lambda one: one["guess"]["family"] != UNKNOWN)
-    found = docs.select("doc_id", F.explode(F.array(F.transform(guesses, compared))).alias("findings"))
-    confirmed = F.filter("findings", lambda one: one["confirmed"])
-    ranked = F.transform(confirmed, lambda one: F.struct(-one["probability"], one["paragraph_no"], one["family"]))
-    return found.select(
+    found = with_computed_columns(docs.select("doc_id", "text"), {"findings": F.transform(guesses, compared)})
+    return found.withColumn("weighed", _weighed_families()).select(
         "doc_id",
-        F.coalesce(F.array_min(ranked)["family"], F.lit(UNKNOWN)).alias("license"),
-        F.sort_array(F.array_distinct(confirmed["family"])).alias("families"),
-        "findings",
+        F.coalesce(F.array_min("weighed")["family"], F.lit(UNKNOWN)).alias("license"),
+        F.sort_array("weighed.family").alias("families"),
+        F.transform("findings", lambda one: one.dropFields("wording")).alias("findings"),
     )

@@ -1,9 +1,15 @@
 """The licence classifier on wordings that it was not trained on."""
 
+import re
+import zlib
+from importlib import metadata
+from pathlib import Path
+
+import numpy as np
 import pytest
 
-from shelfwatch.llm import queries
-from shelfwatch.llm.licenses import UNKNOWN, LicenseModel, scan_licenses, standard_notices
+from shelfwatch.llm import license_texts, queries
+from shelfwatch.llm.licenses import N_FEATURES, UNKNOWN, LicenseModel, scan_licenses, standard_notices
 from tests.llm.support import documents, odd_documents, prose, runs_python
 from tests.support import final_plan, frame, rows, table_rows
 
@@ -24,8 +30,25 @@ UNSEEN = {
     "Licensed under the Harbor Community License.": UNKNOWN,
     "Released under the Eclipse Public License 1.0.": UNKNOWN,
     "Fishing here needs a license from the general office.": UNKNOWN,
+    "The MPL cricket season opens in May.": UNKNOWN,
+    "This code is not licensed under the GPL.": UNKNOWN,
+    "Unlike the GNU General Public License, our terms are short.": UNKNOWN,
     "Ich gehe mit dem Hund und mit der Katze.": UNKNOWN,
 }
+# The whole licence texts that Debian and systems built on it keep in this folder, by file name.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Apache": "apache",
+    "Artistic": UNKNOWN,
+    "BSD": "bsd",
+    "CC0": "public-domain",
+    "GFDL": UNKNOWN,
+    "GPL": "gpl",
+    "LGPL": "lgpl",
+    "MPL": "mpl",
+}
+# Packages that the tests need anyway, and the family of the licence that comes with each.
+PACKAGES = {"pytest": "mit", "tiktoken": "mit", "xxhash": "bsd", "zstandard": "bsd"}
 SAMPLE_NOTICES = {
     "GNU General": "gpl",
     "All rights reserved": "proprietary",
@@ -58,6 +81,35 @@ def test_a_prediction_needs_a_template_to_be_confirmed(spark, model):
     assert (result.license, result.families) == ("mit", ["mit"])
 
 
+def test_whole_licence_texts_get_their_own_family(spark, model):
+    texts = {name: next(file for file in metadata.files(name) if file.name == "LICENSE") for name in PACKAGES}
+    texts |= {path.name: path for prefix in WHOLE_TEXTS for path in SYSTEM_LICENSES.glob(f"{prefix}*")}
+    docs = frame(spark, [(name, path.read_text()) for name, path in texts.items()], "doc_id string, text string")
+    found = rows(scan_licenses(docs, model), "doc_id", "license", "families")
+    assert [row[:2] for row in found] == [(name, (PACKAGES | WHOLE_TEXTS)[name.partition("-")[0]]) for name in texts]
+    assert not any("proprietary" in families for *_, families in found)
+
+
+def test_probabilities_are_those_of_a_plain_softmax(spark, model):
+    def classify(text):
+        words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+        grams = [*words, *map(" ".join, zip(words, words[1:]))]
+        present = {zlib.crc32(gram.encode()) % N_FEATURES for gram in grams} & model.weights.keys()
+        odds = np.exp(np.sum([model.intercepts, *map(model.weights.get, present)], axis=0) / model.temperature)
+        return model.families[odds.argmax()], pytest.approx(odds.max() / odds.sum())
+
+    texts = [*UNSEEN, "", *(prose(n, 50) for n in range(20))]
+    guesses = documents(spark, list(enumerate(texts))).select(model.classify("text").alias("guess"))
+    assert rows(guesses, "guess.*") == list(map(classify, texts))
+
+
+def test_no_calibration_wording_is_trained_on(model):
+    notices = license_texts.labelled_notices()
+    trained, held_out = ({one["text"] for one in notices if one["held_out"] == side} for side in (False, True))
+    assert len(held_out) > 100 and not trained & held_out
+    assert not {zlib.crc32(gram) % N_FEATURES for gram in (b"fall under", b"reuse", b"beer")} & model.weights.keys()
+
+
 def test_odd_rows(spark, model):
     given = [*odd_documents(), *[(20, prose(1, 30_000) + ".\nReleased under the MIT License.")] * 2]
     found = rows(scan_licenses(documents(spark, given), model), "doc_id", "license")
