@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.expressions import SPACE, WORD, div, let, positions, words
+from shelfwatch.functions.arrays import let, positions, stretch
+from shelfwatch.llm.expressions import SPACE, WORD, div, words
 from shelfwatch.llm.permutation import permute
 from shelfwatch.llm.tables import distinct_rows
 from shelfwatch.operators.skew import SUM, lookup_join, running_totals
@@ -136,6 +137,23 @@ def _spaced_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{SPACE}*{WORD}{SPACE}*"), 0)
 
 
+def _joined_neighbours(pieces: Column) -> Column:
+    """Ordered pieces of one text, with those that touch made one. That keeps the place of its first."""
+
+    def end(at: Column) -> Column:
+        return pieces[at]["first_word"] + pieces[at]["n_words"]
+
+    def from_firsts(firsts: Column) -> Column:
+        def run(first: Column, nth: Column) -> Column:
+            last = F.coalesce(F.get(firsts, nth + 1), F.size(pieces)) - 1
+            return pieces[first].withField("n_words", end(last) - pieces[first]["first_word"])
+
+        return F.transform(firsts, run)
+
+    firsts = F.filter(positions(F.size(pieces)), lambda at: (at == 0) | (end(at - 1) < pieces[at]["first_word"]))
+    return let(firsts, from_firsts)
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Where each document lies in its source, and which block fills each slot. Texts are joined on demand."""
@@ -167,26 +185,43 @@ class Mixture:
         """Each distinct input ``row`` with its ``pieces``, a list for each copy and epoch. Text moves once."""
         piece = F.struct("first_word", "n_words", "shard", "slot")
         uses = self.pieces().groupBy("document", "offset", "size", "epoch")
-        listed = uses.agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_words").alias("taken"))
+        listed = uses.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         return listed.join(distinct_rows(self.docs, _document_key()), "document")
 
     @staticmethod
     def _piece_texts() -> Column:
         def cut(found: Column) -> Column:
-            return F.transform("pieces", lambda p: F.concat_ws("", F.slice(found, p["first_word"] + 1, p["n_words"])))
+            def text(piece: Column) -> Column:
+                return F.concat_ws("", stretch(found, piece["first_word"], piece["first_word"] + piece["n_words"]))
+
+            return F.transform("pieces", text)
 
-        return let(_spaced_words(F.col("row.text")), cut)
+        is_whole = F.col("pieces")[0]["n_words"] == F.col("size")
+        return F.when(is_whole, F.array("row.text")).otherwise(let(_spaced_words(F.col("row.text")), cut))
 
-    def documents(self) -> DataFrame:
-        """The mix as input rows, one for each epoch that uses a row, with ``text`` cut to the words taken."""
-        is_whole = F.col("taken") == F.col("size")
-        text = F.when(is_whole, F.col("row.text")).otherwise(F.concat_ws("", self._piece_texts()))
-        return self._with_rows().select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """One row per ``piece``, with its ``text`` in place of the whole in ``row``."""
+        cut = F.inline(F.arrays_zip(F.col("pieces").alias("piece"), self._piece_texts().alias("text")))
+        pieces = rows.select(F.col("row").withField("text", F.lit("")).alias("rest"), "offset", cut)
+        return pieces.select(F.col("rest").withField("text", F.col("text")).alias("row"), "offset", "piece")
+
+    def documents(self, in_drawn_order: bool = True) -> DataFrame:
+        """The mix as input rows: one for each unbroken stretch of a text that an epoch takes, with that as ``text``.
+
+        ``in_drawn_order`` makes each shard a partition, in which rows follow the slots of their first blocks; that
+        costs a second shuffle of the text. Rows with a null or blank text are never taken, and no rows give
+        no rows. All other columns are copied, whatever their names.
+        """
+        runs = self._with_texts(self._with_rows().withColumn("pieces", _joined_neighbours(F.col("pieces"))))
+        if in_drawn_order:
+            n_shards = (self.slots.agg(F.max("shard")).first()[0] or 0) + 1
+            by_shard = runs.repartitionById(n_shards, F.col("piece.shard").cast("int"))
+            runs = by_shard.sortWithinPartitions("piece.slot", "offset")
+        return runs.select("row.*")
 
     def blocks(self) -> DataFrame:
         """The mix as blocks: ``shard, slot, source``, and the ``parts`` in order, as ``(doc_id, text)``."""
-        cut = F.inline(F.arrays_zip(F.col("pieces").alias("piece"), self._piece_texts().alias("text")))
-        pieces = self._with_rows().select("row.doc_id", "row.source", "offset", cut)
+        pieces = self._with_texts(self._with_rows()).select("row.doc_id", "row.source", "row.text", "offset", "piece")
         in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
         parts = F.transform(in_order, lambda part: part.dropFields("offset")).alias("parts")
         return pieces.groupBy("piece.shard", "piece.slot", "source").agg(parts)
@@ -198,7 +233,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     Null is a source like any other. A null or blank text has no words and is never taken. A long text
     runs through many blocks. Repeated rows, and rows with a null id, each count. If the epochs allowed
     cannot fill the mix, it is smaller. No rows give an empty mix. The same rows and recipe give the
-    same mix, however they are ordered or partitioned.
+    same mix, however they are ordered or partitioned. Other columns play no part, whatever their names.
     """
     sized = materialize(docs.select(_document_key(), _source_key(), F.size(words("text")).cast("bigint").alias("size")))
     sources = store(_plan_sources(sized, recipe), "mix-sources")

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ GIVEN = [
     (20, "", None, "wordless"),
     *((100 + n, prose(n, 5 * n), None, ["a", "B", "\uff5e", "😀", None][n % 5]) for n in range(150)),
 ]
+PLACE = ("source_key.source", "offset", "size", "document.doc_id")
 RECIPE = queries.MIX_RECIPE._replace(block_words=16, shard_blocks=64)
 
 
@@ -70,13 +72,33 @@ def test_blocks_are_full_and_shards_are_multinomial_draws(mixture):
     assert len(counts) > 80 and np.var(counts) == pytest.approx(64 * share * (1 - share), rel=0.4)
 
 
-def test_documents_hold_the_words_taken(mixture):
+def test_replaying_the_slots_word_by_word_gives_the_words_taken_and_the_rows_in_their_order(mixture):
+    streams, uses = defaultdict(list), defaultdict(dict)
+    for source, offset, size, doc_id in sorted(rows(mixture.packed, *PLACE), key=lambda row: row[1:3]):
+        assert offset == len(streams[source])
+        streams[source] += [((source, offset, doc_id), word) for word in range(size)]
+    for slot in mixture.slots.collect():
+        for document, word in streams[slot.source_key.source][16 * slot.block_no :][: slot.block_size]:
+            uses[document, slot.epoch][word] = slot.shard, slot.slot
+
+    taken, runs = Counter(), []
+    for ((_, offset, doc_id), _), places in uses.items():
+        taken[doc_id] += len(places)
+        for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]):
+            (_, first), *others = run
+            runs.append((places[first], offset, doc_id, len(others) + 1))
+    assert taken == Counter(dict(rows(mixture.usage().groupBy("doc_id").sum("taken"))))
+    mixed = [(doc_id, len(words(text))) for doc_id, text in rows(mixture.documents(), "doc_id", "text")]
+    assert mixed == [run[2:] for run in sorted(runs)] and len(runs) > len(uses)
+
+
+def test_documents_are_unbroken_stretches_with_the_words_taken(mixture):
     mixed, taken, originals = mixture.documents(), Counter(), defaultdict(list)
     for doc_id, text, *_ in GIVEN:
         originals[doc_id].append(text)
     for doc_id, text in rows(mixed, "doc_id", "text"):
         taken[doc_id] += len(words(text))
-        assert any(all(word in rest for word in words(text)) for rest in map(iter, map(words, originals[doc_id])))
+        assert any(text in (original or "") for original in originals[doc_id])
     assert mixed.columns == mixture.docs.columns
     assert taken == Counter(dict(rows(mixture.usage().groupBy("doc_id").sum("taken"))))
 
