@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.arrays import let
 from shelfwatch.functions.text import ColumnOrName, fingerprint
 from shelfwatch.llm.conversations import PART, PART_BYTES, conversation_parts, entry_states
-from shelfwatch.llm.expressions import SPACE, WORD, let
+from shelfwatch.llm.expressions import SPACE, WORD
 from shelfwatch.llm.tasks import repair_tables
 from shelfwatch.llm.tasks.repair_tables import Costs, RepairTables
 from shelfwatch.operators.barrier import with_computed_columns

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import json
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.arrays import let, positions
 from shelfwatch.functions.text import ColumnOrName, or_empty
 
 # A word is a run of anything but ASCII white space.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+PIECE_CHARS = 1024
 
 
 def words(text: ColumnOrName) -> Column:
@@ -31,21 +31,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value worked out once however often the body or its loops use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def div(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Whole-number division, exact for all 64-bit values."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def positions(count: Column) -> Column:
-    """The numbers from 0 up to but without ``count``."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
 def windows(items: Column, width: int, count: Column) -> Column:
     """The first ``count`` runs of ``width`` neighbouring strings, joined by spaces and cut short at the end."""
     return F.transform(positions(count), lambda at: F.concat_ws(" ", *(F.get(items, at + i) for i in range(width))))
@@ -56,18 +46,20 @@ def total(numbers: Column, kind: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
 
 
-def constant(value: object, kind: str) -> Column:
-    """A nested value as one constant of the plan, without an expression per element."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def in_pieces(text: ColumnOrName) -> Column:
+    """The text in pieces of ``PIECE_CHARS`` characters and a rest, so that work on a long one can be done piecemeal."""
+    return F.regexp_extract_all(or_empty(text), F.lit(f"(?s).{{1,{PIECE_CHARS}}}+"), 0)
 
 
 def entropy(text: ColumnOrName) -> Column:
     """Shannon entropy of the text's characters, in bits per character; 0 for null or empty text."""
 
-    def of_sorted(chars: Column) -> Column:
-        n = F.size(chars)
-        edges = F.filter(positions(n + 1), lambda at: ~F.get(chars, at).eqNullSafe(F.get(chars, at - 1)))
-        shares = let(edges, lambda at: F.transform(positions(F.size(at) - 1), lambda i: (at[i + 1] - at[i]) / n))
-        return total(F.transform(shares, lambda share: -share * F.log2(share)), "double")
+    def of_text(whole: Column) -> Column:
+        def bits(char: Column) -> Column:
+            count = (F.octet_length(whole) - F.octet_length(F.replace(whole, char))) / F.octet_length(char)
+            return let(count / F.length(whole), lambda share: -share * F.log2(share))
+
+        alphabets = F.transform(in_pieces(whole), lambda piece: F.array_distinct(F.split(piece, "")))
+        return total(F.transform(F.sort_array(F.array_distinct(F.flatten(alphabets))), bits), "double")
 
-    return let(F.sort_array(F.split(or_empty(text), "")), of_sorted)
+    return let(F.make_valid_utf8(or_empty(text)), of_text)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.expressions import div, let
+from shelfwatch.functions.arrays import let
+from shelfwatch.llm.expressions import div
 
 _FEISTEL_STEPS = 8
 

@@ -21,17 +21,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import ColumnOrName, column, or_empty
-from shelfwatch.llm.expressions import WORD, div, let, total, windows, words
+from shelfwatch.functions.arrays import let
+from shelfwatch.functions.text import ColumnOrName, column, fingerprint, or_empty
+from shelfwatch.llm.expressions import SPACE, WORD, div, total, windows, words
 from shelfwatch.operators.skew import lookup_join
-from shelfwatch.scratch import materialize, store
+from shelfwatch.scratch import materialize, materialize_and_count, store
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 # Signals are shares, taken in this many steps. That keeps the summary of any number of labels small.
 LEVELS = 1000
+LONG_TEXT_BYTES = 512 << 10
+
 _SYMBOL = r"[#*$%&|<>]"
+# A long text is taken apart into pieces of this many words, and again into pieces of this many lines.
+_PIECE_ITEMS = 1024
 
 
 class Risk(NamedTuple):
@@ -65,23 +70,75 @@ def _repeated_words(found: Column) -> Column:
     return let(windows(found, 3, F.size(found) - 2), among)
 
 
-def measure(docs: DataFrame, stratum: ColumnOrName = "lang") -> DataFrame:
-    """The counts for each row's whole ``text``, all 0 for a null or blank one, and ``base_failed``; no shuffle."""
-    text = or_empty("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _counts(text: Column, found: Column) -> dict[str, Column]:
+    """The counts of a text, whose words are ``found``, that add up over its pieces."""
+    return {
+        "n_words": F.size(found),
+        "word_chars": total(F.transform(found, lambda word: F.length(word))),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+    }
+
+
+def _filled_lines(text: ColumnOrName) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
+
+def _measure_in_place(rows: DataFrame) -> DataFrame:
     def counts(found: Column) -> Column:
         values = {
-            "n_words": F.size(found),
-            "word_chars": total(F.transform(found, lambda word: F.length(word))),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
+            **_counts(F.col("text"), found),
+            "n_dup_lines": let(_filled_lines("text"), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             "n_repeat_words": _repeated_words(found),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
-    rows = docs.select("doc_id", "text", column(stratum).alias("stratum"))
-    counted = rows.select("doc_id", "stratum", F.inline(F.transform(F.array(words(text)), counts)))
+    return rows.select("doc_id", "stratum", F.inline(F.transform(F.array(words("text")), counts)))
+
+
+def _lone_words(pieces: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each text, ``n_lone``: its words for which every run of three that holds them occurs only once."""
+    runs = let(words(F.concat("piece", "onward")), lambda found: windows(found, 3, F.size(found) - 2))
+    placed = pieces.select("key", "piece_no", F.posexplode(runs).alias("at", "run"))
+    start = F.min(F.col("piece_no") * _PIECE_ITEMS + F.col("at")).alias("start")
+    single = placed.groupBy("key", "run").agg(start, F.count("*").alias("n")).where("n = 1")
+    held = single.select("key", F.explode(F.sequence("start", F.col("start") + 2)).alias("word"))
+    counted = lookup_join(held.groupBy("key", "word").count(), totals, ["key"])
+    lone = counted.where("count = least(word, n_words - 3) - greatest(word - 2, 0) + 1")
+    return lone.groupBy("key").agg(F.count("*").alias("n_lone"))
+
+
+def _measure_as_rows(rows: DataFrame) -> DataFrame:
+    """The same counts with a text's lines and runs as rows, which all tasks share and which can spill."""
+
+    def cut(pattern: str, *groups: str) -> DataFrame:
+        found = (F.regexp_extract_all("text", F.lit(pattern), n).alias(name) for n, name in enumerate(groups))
+        pieces = rows.select("key", F.posexplode(F.arrays_zip(*found)).alias("piece_no", "groups"))
+        return materialize(pieces.select("key", "piece_no", "groups.*").distinct())
+
+    some = f"{{1,{_PIECE_ITEMS}}}+"
+    pieces = cut(rf"\G(?:{SPACE}*+{WORD}+){some}(?=((?:{SPACE}++{WORD}+){{0,2}}))", "piece", "onward")
+    sums = (F.sum(count).alias(name) for name, count in _counts(F.col("piece"), F.col("found")).items())
+    totals = materialize(pieces.withColumn("found", words("piece")).groupBy("key").agg(*sums))
+    lines = cut(rf"(?:[^\n]++\n*+){some}", "piece").select("key", F.explode(_filled_lines("piece")).alias("line"))
+    repeats = lines.groupBy("key").agg((F.count("*") - F.count_distinct("line")).alias("n_dup_lines"))
+    counts = totals.join(repeats, "key").join(_lone_words(pieces, totals), "key", "left")
+    counts = counts.withColumn("n_repeat_words", F.expr("if(n_words < 3, 0, n_words - zeroifnull(n_lone))"))
+    measured = lookup_join(rows.drop("text"), counts.drop("n_lone"), ["key"]).drop("key")
+    return measured.fillna(0, measured.columns[2:])
+
+
+def measure(docs: DataFrame, stratum: ColumnOrName = "lang", long_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
+    """The counts for each row's whole ``text``, all 0 for a null or blank one, and ``base_failed``.
+
+    A text of up to ``long_bytes`` is counted within its row, without a shuffle. A longer one would need too much
+    memory for that and is taken apart. The counts are the same either way.
+    """
+    rows = docs.select("doc_id", column(stratum).alias("stratum"), or_empty("text").alias("text"))
+    is_long = F.octet_length("text") > long_bytes
+    counted = _measure_in_place(rows.where(~is_long))
+    long_rows, n_long = materialize_and_count(rows.where(is_long).withColumn("key", fingerprint("text")))
+    if n_long:
+        counted = counted.unionByName(_measure_as_rows(long_rows))
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
@@ -168,7 +225,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: ColumnOrName = "l
 
     Texts of under 50 words, null and empty ones among them, fail the base rules, as do those with over half
     their words in repeated runs. Null is a stratum like any other. A stratum with too few labels has only
-    the base rules. Repeated rows count once as evidence, and no rows give no rows.
+    the base rules. Repeated rows count once as evidence, and no rows give no rows. Texts of any length are
+    counted whole. Other columns are ignored, whatever their names.
     """
     measured = materialize(measure(docs, stratum))
     return apply_cutoffs(measured, select_cutoffs(measured, labels, risk))

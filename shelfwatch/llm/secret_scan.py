@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.arrays import let, stretch
 from shelfwatch.functions.text import ColumnOrName, column, or_empty
-from shelfwatch.llm.expressions import document_key, entropy, let
+from shelfwatch.llm.expressions import PIECE_CHARS, div, document_key, entropy, in_pieces
 from shelfwatch.operators.skew import lookup_join
 from shelfwatch.scratch import materialize, store
 
@@ -141,6 +142,7 @@ def scan_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, ownership: Owne
     are listed; different kinds may overlap. The verdict is ``example`` for a widely held value, else
     ``placeholder`` for one that does not look random, else ``live`` with one owner and ``shared`` with
     more. Null and empty texts have no findings, repeated rows add no holders, and no rows give no rows.
+    Columns that ``ownership`` does not name are ignored, whatever their names.
     """
     scanned = _scan(docs, kinds, ownership)
     found = lookup_join(scanned.select("document"), _findings(scanned, kinds, ownership), ["document"])
@@ -150,7 +152,8 @@ def scan_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, ownership: Owne
 def _mask(text: Column, findings: Column) -> Column:
     """The text with each run of touching spans replaced.
 
-    With starts and ends sorted apart, what stays lies between each end and the start after it.
+    With starts and ends sorted apart, what stays lies between each end and the start after it. It is cut
+    from the few pieces around it, because finding a character means reading all before it.
     """
     opens = F.array_prepend(F.sort_array(findings["end"]), 0)
     closes = F.array_append(findings["start"], F.length(text).cast("bigint"))
@@ -159,15 +162,22 @@ def _mask(text: Column, findings: Column) -> Column:
         lambda gap, number: (gap["start"] < gap["end"]) | (number == 0) | (number == F.size(findings)),
     )
 
-    def kept(chars: Column) -> Column:
-        stretches = F.transform(gaps, lambda gap: F.slice(chars, gap["start"] + 1, gap["end"] - gap["start"]))
-        return F.transform(stretches, lambda stretch: F.concat_ws("", stretch))
+    def kept(pieces: Column) -> Column:
+        def cut(gap: Column) -> Column:
+            around = stretch(pieces, div(gap["start"], PIECE_CHARS), div(gap["end"] + PIECE_CHARS - 1, PIECE_CHARS))
+            return F.substr(F.concat_ws("", around), gap["start"] % PIECE_CHARS + 1, gap["end"] - gap["start"])
 
-    return F.array_join(let(F.split(text, ""), kept), REDACTED)
+        return F.transform(gaps, cut)
+
+    return F.array_join(let(in_pieces(text), kept), REDACTED)
 
 
 def redact_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, ownership: Ownership = Ownership()) -> DataFrame:
-    """All rows and columns, with every span that ``scan_secrets`` reports masked in ``text``."""
+    """All rows and columns, with every span that ``scan_secrets`` reports masked in ``text``.
+
+    A text of any length is masked whole, and a null one stays null. Repeated rows, null ids and other
+    columns stay as they are, whatever their names. No rows give no rows.
+    """
     findings = store(_findings(_scan(docs, kinds, ownership), kinds, ownership), "secret-spans")
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     rows = lookup_join(keyed, findings, ["document"])

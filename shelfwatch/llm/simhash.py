@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.expressions import ascii_lower, document_key, let, windows, words
+from shelfwatch.functions.arrays import let
+from shelfwatch.llm.expressions import ascii_lower, document_key, windows, words
 from shelfwatch.llm.tables import distinct_rows
 from shelfwatch.llm.tasks import close_pairs
 from shelfwatch.operators.components import connected_components

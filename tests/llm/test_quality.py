@@ -9,19 +9,40 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.quality import Risk, affordable_blocks, apply_cutoffs, judge_quality, measure, select_cutoffs
-from tests.llm.support import documents, odd_documents, prose, run_sql, runs_python, with_clashes, write_documents
+from tests.llm.support import (
+    documents,
+    odd_documents,
+    prose,
+    run_sql,
+    runs_python,
+    with_clashes,
+    words,
+    write_documents,
+)
 from tests.support import bag, frame, rows, table_rows
 
 LABELS = "doc_id bigint, quality int"
 
 
+def plain_counts(text):
+    found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+    runs = list(zip(found, found[1:], found[2:]))
+    seen = Counter(runs)
+    repeated = {at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(3)}
+    counts = len(found), len("".join(found)), sum(map("".join(found).count, "#*$%&|<>")), len(lines) - len(set(lines))
+    return *counts, len(repeated), len(found) < 50 or 2 * len(repeated) > len(found)
+
+
 def test_counts_of_random_and_odd_texts(spark, tmp_path):
     rng = random.Random(1)
     scraps = ["a", "b", "😀#", "<|>", "\xa0", " ", " ", " ", "\n", "\r\n", "\t"]
     texts = [text for _, text, *_ in odd_documents()] + ["".join(rng.choices(scraps, k=n)) for n in range(400)]
-    given = list(enumerate([*texts, "a a a a", "x y z " * 10_000]))
+    given = list(enumerate([*texts, "a a a a", "x y z " * 10_000, prose(1, 1023) + " \n" + prose(1, 1026)]))
     columns, expected = run_sql(queries.QUALITY_COUNTS_SQL, write_documents(tmp_path, given), "documents")
+    assert sorted(expected) == [(doc_id, *plain_counts(text)) for doc_id, text in given]
     assert bag(measure(documents(spark, given)), *columns) == Counter(expected)
+    taken_apart = measure(documents(spark, given * 2), long_bytes=0)
+    assert bag(taken_apart, *columns) == Counter(expected * 2) and not runs_python(taken_apart)
 
 
 def test_the_binomial_bound_is_exact(spark):
