@@ -24,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Set ``lang`` to the language found, and drop the documents for which none is clear.
 
     Null texts and texts without a letter go. The languages are learned from the rows that have a
-    ``lang``; if there are none, nothing can be identified and all rows go.
+    ``lang``. If there are none, it raises ``ValueError`` instead of dropping every text.
     """
     return language_id.keep_identified(docs, language_id.LanguageModel.fit(docs))
 
@@ -40,7 +40,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target: a row comes up to twice, cut to the words taken. Rows without words go."""
+    """Bring each source to its target, in the order drawn. Rows without words go.
+
+    A text is used up to twice. Where only some of it is taken, each unbroken stretch is a row of its own.
+    """
     return _recounted(mixing.mix_sources(docs, queries.MIX_RECIPE).documents())
 
 
