@@ -165,8 +165,8 @@ def fault_totals() -> list[Column]:
     span = F.max("tally.last_number").cast("decimal(20)") - F.min("tally.first_number") + 1
     return [
         F.zeroifnull(span - F.sum("tally.n_numbers")).try_cast("bigint").alias("gaps"),
-        *(F.sum(f"tally.{name}").alias(name) for name in (*FAULTS, "illegal")),
-        F.sum("cost").alias("cost"),
+        *(F.zeroifnull(F.sum(f"tally.{name}")).alias(name) for name in (*FAULTS, "illegal")),
+        F.zeroifnull(F.sum("cost")).alias("cost"),
     ]
 
 

@@ -28,7 +28,8 @@ from shelfwatch.operators.skew import lookup_join, top_per_group
 from shelfwatch.scratch import materialize, materialize_and_count, scratch_folder, store
 
 SHARD_ROWS = 1 << 20
-BLOCK_ROWS = 1 << 18
+# Queries stream through a task, so a block can be large enough to dwarf the loading of its shard.
+BLOCK_ROWS = 1 << 22
 
 _CELL = ["table", "cell"]
 

@@ -104,7 +104,7 @@ def near_duplicate_groups(
     Documents are linked when their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that a chain of links reaches. Whole texts are read. Null and
     blank texts share the fingerprint 0 and link like any others. A null id links too, but names a
-    component only if all its ids are null. No rows give no rows.
+    component only if all its ids are null. Other columns are ignored, whatever their names. No rows give no rows.
     """
     led = _components(docs, shingle_words, max_distance, tile_rows)
     return led.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -113,6 +113,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 4096
 ) -> DataFrame:
-    """Exactly one row of each of ``near_duplicate_groups``, that with the smallest id, with all its columns."""
+    """Exactly one row of each of ``near_duplicate_groups``, that with the smallest id, with all its columns.
+
+    Those may have any names. Null and blank texts are one group, as are repeated rows. No rows give no rows.
+    """
     leaders = _components(docs, shingle_words, max_distance, tile_rows).where("document = leader").select("document")
     return distinct_rows(docs, document_key()).join(leaders, "document", "left_semi").select("row.*")
