@@ -79,7 +79,7 @@ def _mark_lone_blocks(blocks: DataFrame, pages: DataFrame, pages_per_block: int)
     """
     beyond = pages.where(~F.col("page_no").between(0, pages_per_block - 1))
     # The optimizer would take a constant out of the join keys, and then shuffle the blocks by document.
-    longer = beyond.selectExpr("doc_id", "page_no * 0L AS run", "true AS is_longer").distinct()
+    longer = beyond.selectExpr("doc_id", "page_no * 0L AS run").distinct().withColumn("is_longer", F.lit(True))
     is_alone = F.expr("run = 0 AND start = 0 AND ends_run AND is_longer IS NULL")
     return blocks.join(longer.hint("shuffle_hash"), list(_RUN), "left").withColumn("is_alone", is_alone)
 
@@ -144,7 +144,7 @@ def _pass_leads_back(summaries: DataFrame, style: Style) -> DataFrame:
     owner = F.last(left_open, ignorenulls=True).over(earlier_blocks())[0]
     own = ", ".join(["run, start, shift, tail, headings, if(owner IS NULL, 0, n_lead) AS n_given", *style.columns])
     to_itself = f"struct(block, struct({own}) AS own, NULL AS lent)"
-    to_owner = f"struct(owner AS block, NULL AS own, {_shifted('lead')} AS lent)"
+    to_owner = f"struct(if(n_lead > 0, owner, NULL) AS block, NULL AS own, {_shifted('lead')} AS lent)"
     return (
         summaries.withColumns(placed)
         .withColumn("owner", owner)

@@ -66,9 +66,9 @@ def test_one_long_document_is_shared_among_tasks_and_its_text_read_once(spark, t
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
-def test_whole_pages_cross_one_shuffle_and_their_items_one_window(spark, small_dir):
-    entries = queries.select_entries(spark, small_dir)
-    plan = final_plan(entries)
+def test_whole_pages_cross_one_shuffle_and_their_items_one_window(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"list_pages": random_pages(random.Random(0), 500)})
+    plan = final_plan(queries.select_entries(spark, data_dir))
     shuffles = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\), (\w+)", re.sub(r"#\d+L?", "", plan))
     # The others carry the ids of long documents, and one small row per block to its document and back.
     assert sorted(shuffles) == [
