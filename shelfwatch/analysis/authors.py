@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.authors import author_keys
-from shelfwatch.functions.text import compose_accents, fold, is_filled
+from shelfwatch.functions.text import compose_accents, is_filled
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.operators.components import connected_components, with_component
 from shelfwatch.operators.records import with_title_key
@@ -69,7 +69,7 @@ def resolve_author_names(records: DataFrame) -> DataFrame:
     spelled = listed.groupBy("author").agg(F.collect_list(F.struct("state", "count")).alias("listings"))
     split = F.split(compose_accents("folded"), ";|&| and ")
     pieces = F.array_remove(F.transform(split, lambda piece: F.btrim(piece, F.lit(' ,"'))), "")
-    cut = spelled.withColumn("folded", fold("author")).withColumn("pieces", pieces)
+    cut = spelled.withColumn("folded", F.regexp_replace(F.lower("author"), r"(?U)\s+", " ")).withColumn("pieces", pieces)
     cut = store(cut.select("author", "listings", F.explode("pieces").alias("piece")), "author-pieces")
 
     distinct, has_comma = cut.select("piece").distinct(), F.col("piece").contains(",")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.analysis import authors
-from shelfwatch.plans.sql_fragments import KEYED_RECORDS, fold
+from shelfwatch.plans.sql_fragments import KEYED_RECORDS, SPACE, fold
 from shelfwatch.sources.tables import read_table
 
 _CREDITS = f"""{KEYED_RECORDS},
@@ -57,8 +57,11 @@ def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVE_AUTHOR_NAMES_SQL = f"""
 WITH pieces AS (
     SELECT record_id, state, trim(raw, ' ,"') AS piece, [trim(part, ' ') FOR part IN string_split(piece, ',')] AS parts
-    FROM (SELECT *, unnest(regexp_split_to_array(nfc_normalize({fold("author")}), ';|&| and ')) AS raw
-          FROM submitted_records)
+    FROM (
+        SELECT *, regexp_replace(nfc_normalize(lower(author)), '{SPACE}+', ' ', 'g') AS folded,
+            unnest(regexp_split_to_array(folded, ';|&| and ')) AS raw
+        FROM submitted_records
+    )
     WHERE piece <> ''
 ),
 known AS (SELECT coalesce(list(DISTINCT piece), []) AS names FROM pieces WHERE len(parts) = 1),

@@ -53,11 +53,11 @@ def test_other_listings_decide_what_a_comma_in_an_author_means(spark):
         "Nora Quill": ["nora quill"],
         'Ivo\xa0Penn & "Zoë Rook";': ["ivo penn", "zoë rook"],
         "QUILL, NORA": ["nora quill"],
-        "Rook, Zoë and Quill": ["quill", "zoë rook"],
+        "Rook, Zoe\u0308 and Quill": ["quill", "zoë rook"],
         "Nora Quill, Ivo Penn, Nora Quill": ["ivo penn", "nora quill"],
         "Nora Quill, Ada Unheard": ["nora quill, ada unheard"],
         "Nora Quill,, Ivo Penn": ["nora quill,, ivo penn"],
-        "Nora": ["nora"],
+        "Nora and\t": ["nora"],
         ' , " ': [],
         None: [],
     }
