@@ -23,7 +23,7 @@ from shelfwatch.operators.records import union_records
 from shelfwatch.operators.table_pages import extract_table_rows
 from shelfwatch.operators.tabular import TABLE_RECORD_COLUMNS, bans_and_faults, clean_review_rows, clean_table_rows
 from shelfwatch.schemas import RECORD_COLUMNS, UNKNOWN
-from shelfwatch.scratch import materialize
+from shelfwatch.scratch import materialize, store
 from shelfwatch.sources import raw_files
 from shelfwatch.sources.documents import LINES_PER_PIECE, PageDecoder, decoded_pages, scan_documents, text_pages
 from shelfwatch.sources.folders import publish_table
@@ -104,7 +104,8 @@ def clean_documents(
     style: Style = DEFAULT_STYLE,
 ) -> CleaningRun:
     """Clean a raw folder's bulleted lists, as text files or PDFs, and report on every file."""
-    scanned = materialize(scan_documents(spark, raw_dir, ending, decoder, LINES_PER_PIECE))
+    # Each file is opened once. Stored by column, its text is then read once too, and not for report or quarantine.
+    scanned = store(scan_documents(spark, raw_dir, ending, decoder, LINES_PER_PIECE), "pages")
     files = _one_row_per_file(scanned)
     run = clean_pages(readable(scanned), files, output_dir, keywords, single_file, style)
     quarantine = publish_quarantine(scanned, raw_dir, output_dir)
@@ -159,14 +160,14 @@ def _left_over(files: DataFrame, handled: Sequence[str]) -> DataFrame:
     return others.withColumn("problem", F.coalesce("problem", F.lit(raw_files.UNSUPPORTED)))
 
 
-def _materialize_together(spark: SparkSession, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def _store_together(spark: SparkSession, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Run independent plans as concurrent Spark jobs, so that a small one does not leave cores idle."""
 
-    def run(plan: Callable[[], DataFrame]) -> DataFrame:
-        return materialize(plan())
+    def run(name: str) -> DataFrame:
+        return store(plans[name](), name)
 
     with ThreadPoolExecutor(len(plans)) as pool:
-        jobs = {name: pool.submit(inheritable_thread_target(spark)(run), plan) for name, plan in plans.items()}
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in plans}
         return {name: job.result() for name, job in jobs.items()}
 
 
@@ -200,13 +201,13 @@ def clean_all_sources(
     def clean_scan(ending: str) -> DataFrame:
         return _state_candidates(readable(scans[ending]), _one_row_per_file(scans[ending]), keywords, style)
 
-    scans = _materialize_together(spark, {ending: partial(scan, ending) for ending in (*page_endings, *ROW_READERS)})
+    scans = _store_together(spark, {ending: partial(scan, ending) for ending in (*page_endings, *ROW_READERS)})
     cleaners = {
         "pages": lambda: _state_candidates(pages, deliveries, keywords, style),
         "rows": lambda: clean_review_rows(rows),
         **{ending: partial(clean_scan, ending) for ending in page_endings},
     }
-    cleaned = _materialize_together(spark, cleaners) | {ending: readable(scans[ending]) for ending in ROW_READERS}
+    cleaned = _store_together(spark, cleaners) | {ending: readable(scans[ending]) for ending in ROW_READERS}
     candidates = union_records(*(_from_origin(origin, records) for origin, records in cleaned.items()))
 
     combined = publish_table(candidates.where("written").drop("written"), output_dir, "combined")
