@@ -67,9 +67,10 @@ def resolve_author_names(records: DataFrame) -> DataFrame:
     """
     listed = records.where(F.isnotnull("author")).groupBy("author", "state").count()
     spelled = listed.groupBy("author").agg(F.collect_list(F.struct("state", "count")).alias("listings"))
+    folded = F.regexp_replace(F.lower("author"), r"(?U)\s+", " ")
     split = F.split(compose_accents("folded"), ";|&| and ")
     pieces = F.array_remove(F.transform(split, lambda piece: F.btrim(piece, F.lit(' ,"'))), "")
-    cut = spelled.withColumn("folded", F.regexp_replace(F.lower("author"), r"(?U)\s+", " ")).withColumn("pieces", pieces)
+    cut = spelled.withColumn("folded", folded).withColumn("pieces", pieces)
     cut = store(cut.select("author", "listings", F.explode("pieces").alias("piece")), "author-pieces")
 
     distinct, has_comma = cut.select("piece").distinct(), F.col("piece").contains(",")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.sources.listing import RANGE_BYTES, Listing, earlier_ranges, in_file, list_files
-from shelfwatch.sources.raw_files import FILE_COLUMNS, content_text, decode_files
-from shelfwatch.sources.tasks import ranges
+from shelfwatch.sources.raw_files import FILE_COLUMNS, content_text
+from shelfwatch.sources.tasks import decoding, ranges
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
 
 # Takes a file's bytes and gives the text of each page; raises an error if it cannot.
@@ -59,7 +59,8 @@ def text_pages(files: Listing, max_lines: int | None = None) -> DataFrame:
 def decoded_pages(files: Listing, decoder: PageDecoder = plain_pdf_pages) -> DataFrame:
     """Pages through a decoder. A file that it rejects stays as one row with the error as ``detail``."""
     names = {"item_no": "page_no", "item": "text", "n_items": "n_pages"}
-    return decode_files(files.read(), decoder, "string").withColumnsRenamed(names).select(*_PAGE_COLUMNS)
+    decoded = files.decode(partial(decoding.from_bytes, decoder), "string")
+    return decoded.withColumnsRenamed(names).select(*_PAGE_COLUMNS)
 
 
 def file_pages(

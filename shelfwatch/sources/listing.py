@@ -10,7 +10,7 @@ the text read, by the task that will parse it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -21,13 +21,14 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.scratch import materialize_and_measure
 from shelfwatch.sources.folders import Folder
-from shelfwatch.sources.raw_files import BAD_ENCODING, TOO_LARGE, UNREADABLE, content_problem, describe_files
+from shelfwatch.sources.raw_files import content_problem, describe_files
 from shelfwatch.sources.tables import INBOX_OPTIONS
-from shelfwatch.sources.tasks import ranges, storage
+from shelfwatch.sources.tasks import decoding, ranges, storage
 
 RANGE_BYTES = 4 << 20
-# The longest value that a row can hold, less some room for the rest of the row.
-MAX_CONTENT_BYTES = (2 << 30) - (64 << 20)
+
+# Takes an open file and named arguments, and yields rows as dicts.
+Visit = Callable[..., Iterator[dict]]
 
 _TASK_BYTES = 64 << 20
 # Opening a file takes about as long as reading this much.
@@ -72,21 +73,29 @@ class Listing:
         is_large = F.isnull("problem") & (F.col("size") > self.range_bytes)
         return self.where(~is_large), self.where(is_large)
 
-    def _visit(self, rows: DataFrame, visit: Callable[..., dict | None], arguments: Column, result: str) -> DataFrame:
-        """Add the columns that ``visit`` returns for each row's open file, unless the row has a ``problem``."""
+    def _visit(self, rows: DataFrame, visit: Visit, arguments: Column, result: str) -> DataFrame:
+        """Add the columns that ``visit`` yields for each row's open file, unless the row has a ``problem``."""
         given = rows.select(
             F.struct("*").alias("row"),
             F.when(F.isnull("problem"), F.col("location")).alias("location"),
             arguments.alias("arguments"),
         ).repartition(self.n_tasks, "row.location", "arguments")
-        outcome = StructType.fromDDL(f"{result}, failure string")
+        outcome = StructType.fromDDL(f"{result}, fault string, failure string")
         task = partial(storage.visit_files, self.root, visit, to_arrow_type(outcome))
         visited = given.mapInArrow(task, StructType([given.schema["row"]]).add("outcome", outcome))
-        problem = F.when(F.isnotnull("failure"), UNREADABLE).otherwise(F.col("problem"))
-        failed = {"problem": problem, "detail": F.coalesce("failure", "detail")}
-        return visited.select("row.*", "outcome.*").withColumns(failed).drop("failure")
+        failed = {"problem": F.coalesce("fault", "problem"), "detail": F.coalesce("failure", "detail")}
+        return visited.select("row.*", "outcome.*").withColumns(failed).drop("fault", "failure")
+
+    def decode(self, decoder: decoding.Decoder, item_type: str, is_text: bool = False) -> DataFrame:
+        """One row per ``item`` that a Python decoder finds in a file, with its ``item_no`` among the ``n_items``.
 
-    def survey(self, visit: Callable[..., dict | None], result: str) -> DataFrame:
+        A file without items stays as one row. So does a file on which the decoder raises, however late;
+        it becomes ``malformed``, with the error as its ``detail``. The bytes never pass through Spark.
+        """
+        visit, result = partial(decoding.outcomes, decoder, is_text), f"item_no int, item {item_type}, n_items bigint"
+        return self._visit(self.files, visit, F.struct("size"), result).fillna(0, "n_items")
+
+    def survey(self, visit: Visit, result: str) -> DataFrame:
         """What ``visit`` says of each range that owns a line, with its ``range_start``.
 
         A file of which any range cannot be read or is not UTF-8 is one row with that ``problem``.
@@ -94,11 +103,9 @@ class Listing:
         starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(self.range_bytes))
         end = F.least(F.col("range_start") + self.range_bytes, "size")
         arguments = span(F.col("range_start"), end).withField("size", F.col("size"))
-        cut = self.files.withColumn("range_start", F.explode(starts))
-        surveyed = self._visit(cut, visit, arguments, f"is_utf8 boolean, {result}")
-        problem = F.max(F.when(~F.col("is_utf8"), BAD_ENCODING).otherwise(F.col("problem"))).over(in_file())
-        judged = surveyed.withColumns({"problem": problem, "detail": F.max("detail").over(in_file())})
-        return judged.where("if(problem IS NULL, is_utf8, range_start = 0)").drop("is_utf8")
+        surveyed = self._visit(self.files.withColumn("range_start", F.explode(starts)), visit, arguments, result)
+        judged = surveyed.withColumns({name: F.max(name).over(in_file()) for name in ("problem", "detail")})
+        return judged.where("problem IS NULL OR range_start = 0")
 
     def read(self, cut: Callable[[Listing], DataFrame] | None = None, extras: Sequence[str] = ()) -> DataFrame:
         """The files with their ``content``, and with the ``problem`` that reading it may show.
@@ -107,18 +114,16 @@ class Listing:
         Those are numbers, and null for a file that is read whole.
         """
         small, large = self.by_size() if cut else (self, None)
-        problem = F.coalesce("problem", F.when(F.col("size") > MAX_CONTENT_BYTES, TOO_LARGE))
         absent = {name: F.lit(None).cast("bigint") for name in extras}
-        pieces = small.files.withColumns({"problem": problem, "spans": F.array(span(0, F.col("size"))), **absent})
-        if large:
-            pieces = pieces.union(cut(large).select(*pieces.columns))
-        contents = self._visit(pieces, ranges.read_spans, F.struct("spans"), "content binary")
+        pieces = small.files.withColumns({"spans": F.array(span(0, F.col("size"))), **absent})
         problem = F.coalesce("problem", content_problem())
         if large:
+            pieces = pieces.union(cut(large).select(*pieces.columns))
             # The survey has judged these files. Their other pieces are on their way, too late for a quarantine.
             message = F.concat_ws(" ", "file_name", F.lit("changed while it was read."), "detail")
             judged = F.when(F.isnotnull("problem") & F.isnotnull("spans"), F.raise_error(message))
             problem = F.when(F.col("size") > self.range_bytes, judged.otherwise(F.col("problem"))).otherwise(problem)
+        contents = self._visit(pieces, ranges.read_spans, F.struct("spans"), "content binary")
         return contents.withColumn("problem", problem).drop("spans")
 
 

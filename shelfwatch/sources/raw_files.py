@@ -11,8 +11,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
 
 from shelfwatch.functions.text import ColumnOrName, remove
 from shelfwatch.operators.skew import lookup_join
@@ -28,10 +26,9 @@ OTHER_FORMAT = "other"
 EMPTY = storage.EMPTY
 HIDDEN = storage.HIDDEN
 UNREADABLE = storage.UNREADABLE
-TOO_LARGE = "too_large"
 UNSUPPORTED = "unsupported"
-BAD_ENCODING = "bad_encoding"
-MALFORMED = "malformed"
+BAD_ENCODING = decoding.BAD_ENCODING
+MALFORMED = decoding.MALFORMED
 WRONG_WIDTH = "wrong_width"
 
 FILE_COLUMNS = ("doc_id", "state", "file_name", "format")
@@ -62,23 +59,6 @@ def content_text() -> Column:
     return F.when(F.isnull("problem"), remove(F.col("content").cast("string"), r"\A\x{FEFF}"))
 
 
-def decode_files(files: DataFrame, decode: decoding.Decoder, item_type: str) -> DataFrame:
-    """One row per ``item`` that a Python decoder finds in a file, with its ``item_no`` among the ``n_items``.
-
-    A file without items stays as one row. So does a file on which the decoder raises, however late;
-    it becomes ``malformed``, with the error as its ``detail``.
-    """
-    outcome = DataType.fromDDL(f"struct<item_no: int, item: {item_type}, n_items: bigint, detail: string>")
-    content = F.when(F.isnull("problem"), F.col("content"))
-    file = F.struct(*FILE_COLUMNS, "problem", F.col("detail").alias("reading_detail"))
-    given = files.select(file.alias("file"), content.alias("content"))
-    schema = StructType([given.schema["file"]]).add("outcome", outcome)
-    decoded = given.mapInArrow(partial(decoding.decode_batches, decode, to_arrow_type(outcome)), schema)
-    problem = F.coalesce("problem", F.when(F.isnotnull("detail"), MALFORMED))
-    faults = {"problem": problem, "detail": F.coalesce("reading_detail", "detail")}
-    return decoded.select("file.*", "outcome.*").withColumns(faults).drop("reading_detail")
-
-
 def _sealed_path(state_folder: Column, doc_id: Column, ending: Column) -> Column:
     return F.format_string("%s/doc-%s-%08x.%s", state_folder, doc_id, F.hash(state_folder, doc_id, ending), ending)
 

@@ -6,7 +6,7 @@ same shape: ``FILE_COLUMNS``, ``row_no``, ``headers``, ``cells``, ``problem`` an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.barrier import with_computed_columns
 from shelfwatch.sources.listing import RANGE_BYTES, Listing, earlier_ranges, in_file, list_files, span
-from shelfwatch.sources.raw_files import FILE_COLUMNS, WRONG_WIDTH, content_text, decode_files
+from shelfwatch.sources.raw_files import FILE_COLUMNS, WRONG_WIDTH, content_text
 from shelfwatch.sources.tasks import markup, ranges
+from shelfwatch.sources.tasks.decoding import Decoder
 from shelfwatch.sources.tasks.ranges import CSV_FIELD, CSV_RECORD
 
 _RECORDS = "struct<count: bigint, first_starts: array<bigint>>"
@@ -98,12 +99,12 @@ def csv_rows(files: Listing) -> DataFrame:
     return _rows_and_faults(rows.withColumns({"problem": problem, "detail": detail}))
 
 
-def _markup_rows(decode: Callable[[bytes], Iterable[markup.Row]], files: Listing) -> DataFrame:
-    """One task decodes a file. The rows of a large one are then dealt out to all tasks."""
+def _markup_rows(decode: Decoder, files: Listing) -> DataFrame:
+    """One task streams through a file. The rows of a large one are then dealt out to all tasks."""
 
     def rows_of(some: Listing) -> DataFrame:
         item_type = "struct<row_no: int, headers: array<string>, cells: array<string>>"
-        return _rows_and_faults(decode_files(some.read(), decode, item_type).select("*", "item.*"))
+        return _rows_and_faults(some.decode(decode, item_type, is_text=True).select("*", "item.*"))
 
     small, large = files.by_size()
     return rows_of(small).union(rows_of(large).repartition("doc_id", "row_no")) if large else rows_of(small)
@@ -119,8 +120,8 @@ ROW_READERS: dict[str, Callable[[Listing], DataFrame]] = {
 def scan_uniform_lists(spark: SparkSession, path: str, fmt: str, schema: str, **options: str) -> DataFrame:
     """Read ``csv`` or ``xml`` files that all have the columns in ``schema``, for ``conform_columns``.
 
-    Spark's own readers stream through a file, so this also takes XML exports beyond the 2 GB that such
-    a file in a raw folder may have. A record that does not fit fails the read unless ``mode`` says otherwise.
+    This uses Spark's own readers and numbers no rows.
+    A record that does not fit fails the read unless ``mode`` says otherwise.
     """
     return spark.read.load(path, fmt, schema, **{"mode": "FAILFAST", **_UNIFORM_OPTIONS[fmt], **options})
 

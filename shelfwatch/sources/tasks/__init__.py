@@ -1,7 +1,7 @@
 """The little Python that runs inside tasks: file access and the formats Spark cannot decode.
 
 These modules travel with each task, so executors need not have this package installed. They must
-therefore import nothing else from it.
+therefore import nothing from it but each other.
 """
 
 from pyspark import cloudpickle

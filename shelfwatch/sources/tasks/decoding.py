@@ -1,41 +1,57 @@
-"""Running a decoder over files, and passing on what it finds in batches of bounded size."""
+"""Running a decoder over an open file, so that one bad file cannot fail the job."""
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, islice
+from itertools import islice
+from typing import BinaryIO
 
-import pyarrow as pa
+BAD_ENCODING, MALFORMED = "bad_encoding", "malformed"
 
-ITEMS_PER_BATCH = 2000
+# Reads a file from its start, as often as it is called, and raises an error if it cannot.
+Decoder = Callable[[BinaryIO], Iterable]
 
-Decoder = Callable[[bytes], Iterable]
+_CHUNK_BYTES = 16 << 10
+# A file with more items than this is decoded a second time instead of being remembered.
+_REMEMBERED_ITEMS = 2000
 
 
-def _outcomes(decode: Decoder, content: bytes | None) -> Iterator[dict]:
+def text_chunks(stream: BinaryIO, encoding: str = "utf-8-sig") -> Iterator[str]:
+    """A file's text from its start, a little at a time."""
+    stream.seek(0)
+    return codecs.iterdecode(iter(lambda: stream.read(_CHUNK_BYTES), b""), encoding)
+
+
+def from_bytes(decode: Callable[[bytes], Iterable], stream: BinaryIO) -> Iterable:
+    """Run a decoder that needs all of a file's bytes at once."""
+    stream.seek(0)
+    return decode(stream.read())
+
+
+def _is_utf8(stream: BinaryIO) -> bool:
+    try:
+        return all(text_chunks(stream, "utf-8"))
+    except UnicodeDecodeError:
+        return False
+
+
+def outcomes(decode: Decoder, is_text: bool, stream: BinaryIO, **_: int) -> Iterator[dict]:
     """A file's items, or one row without an item. The file is read to its end before the first is given out."""
+    if is_text and not _is_utf8(stream):
+        yield {"fault": BAD_ENCODING}
+        return
     try:
-        items = iter(() if content is None else decode(content))
-        first_items = list(islice(items, ITEMS_PER_BATCH))
+        items = iter(decode(stream))
+        first_items = list(islice(items, _REMEMBERED_ITEMS))
         n_items = len(first_items) + sum(1 for _ in items)
-    except (MemoryError, ImportError):
-        # These are the machine's fault, and must not put a good file in quarantine.
+    except (MemoryError, ImportError, OSError):
+        # These may be the machine's fault, and must not brand a good file as malformed.
         raise
     except Exception as error:
-        yield {"n_items": 0, "detail": f"{type(error).__name__}: {error}"}
+        yield {"fault": MALFORMED, "failure": f"{type(error).__name__}: {error}"}
         return
     if not n_items:
-        yield {"n_items": 0}
-    for item_no, item in enumerate(first_items if n_items == len(first_items) else decode(content), start=1):
+        yield {}
+    for item_no, item in enumerate(first_items if n_items == len(first_items) else decode(stream), start=1):
         yield {"item_no": item_no, "item": item, "n_items": n_items}
-
-
-def decode_batches(decode: Decoder, outcome_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """From ``(file, content)`` rows to ``(file, outcome)`` rows. One bad file cannot fail the job."""
-    for batch in batches:
-        contents = enumerate(content.as_py() for content in batch["content"])
-        found = ((file_no, outcome) for file_no, content in contents for outcome in _outcomes(decode, content))
-        for some in batched(found, ITEMS_PER_BATCH):
-            file_nos, outcomes = zip(*some)
-            files = batch["file"].take(list(file_nos))
-            yield pa.record_batch({"file": files, "outcome": pa.array(outcomes, outcome_type)})

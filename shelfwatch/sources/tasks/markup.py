@@ -6,11 +6,13 @@ file for a fault near its end nor cope with element names that differ from file
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterable, Iterator
-from xml.etree.ElementTree import Element, iterparse
+from typing import BinaryIO
+from xml.etree.ElementTree import Element, XMLPullParser
 from xml.parsers import expat
 
+from shelfwatch.sources.tasks.decoding import text_chunks
+
 # A row's number, its column names, and its cells in the same order.
 Row = tuple[int, list[str], list[str | None]]
 
@@ -18,10 +20,19 @@ SPREADSHEET = "{urn:schemas-microsoft-com:office:spreadsheet}"
 _ROW_PATH = [SPREADSHEET + name for name in ("Workbook", "Worksheet", "Table", "Row")]
 
 
-def _elements(content: bytes, depth: int) -> Iterator[tuple[list[str], Element]]:
+def _events(stream: BinaryIO) -> Iterator[tuple[str, Element]]:
+    parser = XMLPullParser(("start", "end"))
+    for chunk in text_chunks(stream):
+        parser.feed(chunk)
+        yield from parser.read_events()
+    parser.close()
+    yield from parser.read_events()
+
+
+def _elements(stream: BinaryIO, depth: int) -> Iterator[tuple[list[str], Element]]:
     """Each element down to ``depth`` as it ends, with the tags that lead to it. It is then forgotten."""
     ancestors: list[Element] = []
-    for event, element in iterparse(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), ("start", "end")):
+    for event, element in _events(stream):
         if event == "start":
             ancestors.append(element)
             continue
@@ -40,9 +51,9 @@ def _name(element: Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
-def record_rows(content: bytes) -> Iterator[Row]:
+def record_rows(stream: BinaryIO) -> Iterator[Row]:
     """One row per ``record`` child of the root, with its child elements as columns."""
-    records = (element for path, element in _elements(content, 2) if len(path) == 2 and _name(element) == "record")
+    records = (element for path, element in _elements(stream, 2) if len(path) == 2 and _name(element) == "record")
     for row_no, record in enumerate(records, start=1):
         yield row_no, [_name(field) for field in record], [_text(field) for field in record]
 
@@ -63,8 +74,8 @@ def _cells(row: Element) -> dict[int, str | None]:
     return {position: _text(cells[position].find(f"{SPREADSHEET}Data")) for position in sorted(cells)}
 
 
-def _first_sheet(content: bytes) -> Iterator[Element]:
-    for path, element in _elements(content, len(_ROW_PATH)):
+def _first_sheet(stream: BinaryIO) -> Iterator[Element]:
+    for path, element in _elements(stream, len(_ROW_PATH)):
         if path == _ROW_PATH:
             yield element
         elif path == _ROW_PATH[:2]:
@@ -72,12 +83,15 @@ def _first_sheet(content: bytes) -> Iterator[Element]:
     raise ValueError("not a workbook with a worksheet")
 
 
-def worksheet_rows(content: bytes) -> Iterator[Row]:
+def worksheet_rows(stream: BinaryIO) -> Iterator[Row]:
     """One row per row of the first worksheet after row 1, which names the columns."""
-    expat.ParserCreate("utf-8", "}").Parse(content, True)
-    header = next((_cells(row) for position, row in _positioned(_first_sheet(content)) if position == 1), {})
+    checker = expat.ParserCreate("utf-8", "}")
+    for chunk in text_chunks(stream):
+        checker.Parse(chunk)
+    checker.Parse("", True)
+    header = next((_cells(row) for position, row in _positioned(_first_sheet(stream)) if position == 1), {})
     names = [name or "" for name in header.values()]
-    for position, row in _positioned(_first_sheet(content)):
+    for position, row in _positioned(_first_sheet(stream)):
         if position > 1:
             cells = _cells(row)
             yield position - 1, names, [cells.get(column) for column in header]

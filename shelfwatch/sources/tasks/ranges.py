@@ -7,8 +7,11 @@ from __future__ import annotations
 
 import re
 from codecs import BOM_UTF8
+from collections.abc import Iterator
 from typing import BinaryIO
 
+from shelfwatch.sources.tasks.decoding import BAD_ENCODING
+
 # RFC 4180 with LF or CRLF line ends, as Java and Python both read it. A quote only has meaning at the
 # start of a field, and only if a later one closes it.
 _QUOTED = r'(?:[^"]++|"")*+"'
@@ -28,9 +31,9 @@ def _read(stream: BinaryIO, start: int, end: int) -> bytes:
     return data
 
 
-def read_spans(stream: BinaryIO, spans: list[dict[str, int]]) -> dict:
+def read_spans(stream: BinaryIO, spans: list[dict[str, int]]) -> Iterator[dict]:
     """The bytes from each ``start`` to its ``end``, joined as ``content``."""
-    return {"content": b"".join(_read(stream, **span) for span in spans)}
+    yield {"content": b"".join(_read(stream, **span) for span in spans)}
 
 
 def _after_separator(stream: BinaryIO, separator: bytes, start: int, end: int) -> int | None:
@@ -48,30 +51,30 @@ def _own_lines(stream: BinaryIO, separator: bytes, start: int, end: int, size: i
     return first, _read(stream, first, _after_separator(stream, separator, end - 1, size) or size)
 
 
-def _is_utf8(data: bytes) -> bool:
+def _encoding_fault(data: bytes) -> str | None:
     try:
         data.decode()
     except UnicodeDecodeError:
-        return False
-    return True
+        return BAD_ENCODING
+    return None
 
 
-def survey_text(max_lines: int | None, stream: BinaryIO, start: int, end: int, size: int) -> dict | None:
+def survey_text(max_lines: int | None, stream: BinaryIO, start: int, end: int, size: int) -> Iterator[dict]:
     """The ``span`` of a range's pages, or with ``max_lines`` of its lines, and how many pieces they make."""
     first, data = _own_lines(stream, rb"[\n\f]" if max_lines else rb"\f", start, end, size)
     if not data:
-        return None
+        return
     # The separator that leads to the next range belongs to neither.
     body = data if first + len(data) == size else data[:-1]
-    return {
-        "is_utf8": _is_utf8(data),
+    yield {
+        "fault": _encoding_fault(data),
         "span": {"start": first, "end": first + len(body)},
         "n_pieces": sum(page.count(b"\n") // max_lines + 1 if max_lines else 1 for page in body.split(b"\f")),
         "n_form_feeds": data.count(b"\f"),
     }
 
 
-def survey_csv(stream: BinaryIO, start: int, end: int, size: int) -> dict | None:
+def survey_csv(stream: BinaryIO, start: int, end: int, size: int) -> Iterator[dict]:
     """A range's records as they are if it begins ``outside`` quotes, and as they are if it begins ``inside``.
 
     Each of the two says whether a quoted field then ``stays_open`` at the end, and gives the records both for
@@ -79,7 +82,7 @@ def survey_csv(stream: BinaryIO, start: int, end: int, size: int) -> dict | None
     """
     first, data = _own_lines(stream, rb"\n", start, end, size)
     if not data:
-        return None
+        return
 
     def reading(quote: bytes) -> dict:
         def records(starts: list[int]) -> dict:
@@ -96,4 +99,4 @@ def survey_csv(stream: BinaryIO, start: int, end: int, size: int) -> dict | None
         return {"stays_open": stays_open, "if_closed": records(starts), "if_unclosed": records(unclosed)}
 
     closes = re.match(_QUOTED.encode(), data) is not None
-    return {"is_utf8": _is_utf8(data), "closes": closes, "outside": reading(b""), "inside": reading(b'"')}
+    yield {"fault": _encoding_fault(data), "closes": closes, "outside": reading(b""), "inside": reading(b'"')}

@@ -15,7 +15,7 @@ from pyarrow import fs
 
 EMPTY, HIDDEN, UNREADABLE = "empty", "hidden", "unreadable"
 
-_ENTRIES_PER_BATCH = 10_000
+ROWS_PER_BATCH = 2000
 _BATCH_BYTES = 4 << 20
 _ATTEMPTS = 3
 
@@ -117,34 +117,49 @@ def open_folders(root: str, ending: str | None, batches: Iterator[pa.RecordBatch
         yield batch.filter(pc.invert(batch["is_folder"]))
         folders = batch["location"].filter(batch["is_folder"]).to_pylist()
         found = (entry for folder in folders for entry in _entries(tree, folder, suffix))
-        for entries in batched(found, _ENTRIES_PER_BATCH):
+        for entries in batched(found, ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
 
+def _outcomes(tree: _Tree, visit: Callable[..., Iterator[dict]], location: bytes, arguments: dict) -> Iterator[dict]:
+    for _ in range(_ATTEMPTS):
+        has_begun = False
+        try:
+            with tree.open(location) as stream:
+                for outcome in visit(stream, **arguments):
+                    has_begun = True
+                    yield outcome
+            return
+        except OSError as error:
+            # What was passed on cannot be taken back, so then the whole task has to be tried again.
+            if has_begun:
+                raise
+            failure = tree.blame(error)
+    yield {"fault": UNREADABLE, "failure": failure}
+
+
 def visit_files(
-    root: str, visit: Callable[..., dict | None], outcome_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+    root: str, visit: Callable[..., Iterator[dict]], outcome_type: pa.DataType, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From ``(row, location, arguments)`` to ``(row, outcome)``, which is what ``visit`` makes of the open file.
+    """From ``(row, location, arguments)`` to a ``(row, outcome)`` for all that ``visit`` yields from the open file.
 
-    A file that fails again and again gives a ``failure`` instead. ``content`` is passed on in small batches.
+    A row without a location has one empty outcome. A file that fails again and again has one with a ``fault``.
+    Outcomes are passed on in small batches.
     """
     tree = _Tree(root)
 
-    def outcome(location: bytes, arguments: dict) -> dict:
-        for _ in range(_ATTEMPTS):
-            try:
-                with tree.open(location) as stream:
-                    return visit(stream, **arguments) or {}
-            except OSError as error:
-                failure = tree.blame(error)
-        return {"failure": failure}
+    def passed_on(batch: pa.RecordBatch, found: list[tuple[int, dict]]) -> pa.RecordBatch:
+        numbers, outcomes = zip(*found)
+        return pa.record_batch({"row": batch["row"].take(list(numbers)), "outcome": pa.array(outcomes, outcome_type)})
 
     for batch in batches:
-        outcomes, n_bytes = [], 0
-        for end, given in enumerate(batch.select(["location", "arguments"]).to_pylist(), start=1):
-            outcomes.append({} if given["location"] is None else outcome(**given))
-            n_bytes += len(outcomes[-1].get("content", b""))
-            if n_bytes >= _BATCH_BYTES or end == len(batch):
-                rows = batch["row"][end - len(outcomes) : end]
-                yield pa.record_batch({"row": rows, "outcome": pa.array(outcomes, outcome_type)})
-                outcomes, n_bytes = [], 0
+        found, n_bytes = [], 0
+        for number, given in enumerate(batch.select(["location", "arguments"]).to_pylist()):
+            for outcome in [{}] if given["location"] is None else _outcomes(tree, visit, **given):
+                found.append((number, outcome))
+                n_bytes += len(outcome.get("content", b""))
+                if n_bytes >= _BATCH_BYTES or len(found) == ROWS_PER_BATCH:
+                    yield passed_on(batch, found)
+                    found, n_bytes = [], 0
+        if found:
+            yield passed_on(batch, found)

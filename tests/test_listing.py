@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.jobs import cleaning
-from shelfwatch.sources import listing
 from shelfwatch.sources.documents import decoded_pages, scan_documents, text_pages
 from shelfwatch.sources.listing import list_files, span
 from shelfwatch.sources.raw_files import quarantined
@@ -72,11 +71,13 @@ def test_a_large_file_is_never_half_read(spark, tmp_path):
         beyond_the_end.collect()
 
 
-def test_a_file_too_large_for_one_row_is_quarantined_unless_it_can_be_cut(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(listing, "MAX_CONTENT_BYTES", 10)
-    raw_dir = write_files(tmp_path, {"north/a.xml": "<r><record/></r>", "north/a.csv": "t\nSalt\nRoad\nRime"})
-    found = scan_tabular(spark, raw_dir, "csv", "xml", range_bytes=8)
-    assert bag(found, "format", "problem") == {("xml", "too_large"): 1, ("csv", None): 3}
+def test_the_rows_of_a_large_xml_file_are_dealt_out_and_a_decoder_may_take_any_ending(spark, tmp_path):
+    files = {"a.xml": f"<r>{'<record><t>Salt</t></record>' * 50}</r>", "b.xml": b"<r>\xe9</r>", "c.rtf": b"caf\xe9"}
+    raw_dir = write_files(tmp_path, files)
+    found = scan_tabular(spark, raw_dir, "csv", "xml", range_bytes=100)
+    assert bag(found, "problem") == {(None,): 50, ("bad_encoding",): 1}
+    assert re.search(r"hashpartitioning\(doc_id#\d+L, row_no#", final_plan(found))
+    assert rows(scan_documents(spark, raw_dir, "rtf", lambda content: [content.decode("latin")]), "text") == [("café",)]
 
 
 def test_folders_of_any_depth_are_listed_before_and_never_during_the_read(spark, tmp_path):

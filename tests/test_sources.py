@@ -5,6 +5,7 @@ import io
 import random
 import tracemalloc
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -15,9 +16,10 @@ from shelfwatch.sources.documents import scan_documents
 from shelfwatch.sources.listing import list_files
 from shelfwatch.sources.raw_files import quarantined, readable
 from shelfwatch.sources.tabular import scan_tabular, scan_uniform_lists
-from shelfwatch.sources.tasks.decoding import ITEMS_PER_BATCH, decode_batches
+from shelfwatch.sources.tasks.decoding import outcomes
 from shelfwatch.sources.tasks.markup import record_rows
 from shelfwatch.sources.tasks.pdf import plain_pdf_pages
+from shelfwatch.sources.tasks.storage import ROWS_PER_BATCH, visit_files
 from tests.odd_tables import BOM
 from tests.support import bag, make_pdf, rows, table_rows, write_files, write_tables
 
@@ -212,14 +214,16 @@ def test_cells_and_unmapped_headers_are_listed(spark, tmp_path):
 
 
 def test_a_large_xml_list_comes_in_batches_and_not_at_all_with_a_fault_at_its_end(spark, tmp_path):
-    n_rows = 25 * ITEMS_PER_BATCH
+    n_rows = 25 * ROWS_PER_BATCH
     content = f"<list>{'<record><t>Salt</t><a>Penn</a></record>' * n_rows}</list>".encode()
-    files = pa.record_batch({"file": [1], "content": [content]})
+    raw_dir = write_files(tmp_path, {"north/a.xml": content, "north/cut.xml": content[:-1]})
+    files = pa.record_batch({"row": [1], "location": [b"north/a.xml"], "arguments": [{"size": len(content)}]})
+    visit = partial(outcomes, record_rows, True)
     tracemalloc.start()
-    sizes = [len(batch) for batch in decode_batches(record_rows, pa.struct({"item_no": pa.int32()}), [files])]
+    sizes = [len(batch) for batch in visit_files(f"file:{raw_dir}", visit, pa.struct({"item_no": pa.int32()}), [files])]
     _, peak_bytes = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert sizes == [ITEMS_PER_BATCH] * 25 and peak_bytes < 5 * len(content)
+    assert sizes == [ROWS_PER_BATCH] * 25 and peak_bytes < 5 * len(content)
 
-    found = scan_tabular(spark, write_files(tmp_path, {"north/a.xml": content, "north/cut.xml": content[:-1]}), "xml")
+    found = scan_tabular(spark, raw_dir, "xml")
     assert bag(found, "file_name", "problem") == {("a.xml", None): n_rows, ("cut.xml", "malformed"): 1}
