@@ -153,8 +153,9 @@ def repaired_rows(repairs: DataFrame) -> DataFrame:
     """The result of ``repair_conversations`` as ``conv_id, turn, role, text, edit``, with turns numbered from 0."""
     repairs = store(repairs.select(F.struct("conv_id").alias("conversation"), "part", "is_whole", "turns"), "repairs")
     earlier = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = repairs.where("NOT is_whole").select(*PART, F.sum(F.size("turns")).over(earlier).alias("start"))
-    parts = repairs.where("NOT is_whole").join(starts, PART).unionByName(repairs.where("is_whole"), True)
+    whole, split = repairs.where("is_whole"), repairs.where("NOT is_whole")
+    starts = split.select(*PART, F.sum(F.size("turns")).over(earlier).alias("start"))
+    parts = whole.unionByName(split.join(starts, PART), allowMissingColumns=True)
     turns = parts.select("conversation.conv_id", "start", F.posexplode("turns").alias("at", "one"))
     number = (F.zeroifnull("start") + F.col("at")).alias("turn")
     return turns.select("conv_id", number, "one.role", "one.text", "one.edit")
