@@ -12,11 +12,13 @@ marker, blank line or year, so a stretch of text without any of those goes throu
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import lines
+from shelfwatch.functions.arrays import positions, stretch
 from shelfwatch.functions.styles import DEFAULT_STYLE, Style, matches, strip_marker
 from shelfwatch.functions.text import or_empty, trim
 
@@ -72,6 +74,41 @@ def _with_run(pages: DataFrame, pages_per_block: int) -> DataFrame:
     return keyed.withColumn("run", F.zeroifnull(F.floor(F.col("page_no") / pages_per_block)))
 
 
+@cache
+def _item_steps(style: Style) -> list[dict[str, Column]]:
+    texts, kinds = F.col("texts"), F.col("kinds")
+
+    def is_break(at: Column) -> Column:
+        return (at == 0) | lines.is_boundary(kinds[at], texts[at], texts[at - 1], style)
+
+    def next_after(starts: str, nth: Column) -> Column:
+        return F.coalesce(F.get(starts, nth + 1), F.size(texts))
+
+    def firsts_from(at: Column, nth: Column) -> Column:
+        return F.when(kinds[at] == lines.OTHER, F.sequence(at, next_after("breaks", nth) - 1)).otherwise(F.array(at))
+
+    def item(at: Column, nth: Column) -> Column:
+        end = next_after("firsts", nth)
+        text = F.when(end == at + 1, texts[at]).otherwise(F.array_join(stretch(texts, at, end), " "))
+        return F.struct(at.alias("at"), kinds[at].alias("line_type"), text.alias("text"))
+
+    return [
+        {"texts": F.transform("lines", trim), "kinds": F.transform("lines", lambda raw: lines.line_type(raw, style))},
+        {"breaks": F.filter(positions(F.size(texts)), is_break)},
+        {"firsts": F.flatten(F.transform("breaks", firsts_from))},
+        {"items": F.transform("firsts", item)},
+    ]
+
+
+def with_items(blocks: DataFrame, style: Style) -> DataFrame:
+    """Add the ``items`` that an array of raw ``lines`` makes, and the indexes of the ``breaks``, which continue none.
+
+    An item has the index ``at`` of its first line, its ``line_type`` and its trimmed ``text``. A line with a marker
+    absorbs all up to the next break. Any other line is an item of its own.
+    """
+    return reduce(lambda table, step: table.withColumns(step), _item_steps(style), blocks)
+
+
 def _mark_lone_blocks(blocks: DataFrame, pages: DataFrame, pages_per_block: int) -> DataFrame:
     """Add ``is_alone`` for a block that is all of run 0 in a document with no other run, as most blocks are.
 
@@ -90,9 +127,10 @@ def _summarise(blocks: DataFrame, style: Style) -> DataFrame:
     Its first ``n_lead`` lines would continue an item that is open before it, and ``lead`` has their pages, cut there.
     ``tail`` is an item still open at its end. ``headings`` has the last ones among the items before that.
     """
-    first, last = F.col("groups")[0][0], F.element_at(F.element_at("groups", -1), -1)
+    first, last = F.get("items", 0), F.try_element_at("items", F.lit(-1))
+    before_second_break = F.coalesce(F.get("breaks", 1), F.size("texts"))
     edges = {
-        "n_lead": F.when((first["line_type"] == lines.OTHER) & (first["text"] != ""), F.size(F.col("groups")[0])),
+        "n_lead": F.when((first["line_type"] == lines.OTHER) & (first["text"] != ""), before_second_break),
         "tail": F.when(last["line_type"] != lines.OTHER, last),
     }
 
@@ -101,13 +139,13 @@ def _summarise(blocks: DataFrame, style: Style) -> DataFrame:
         text = F.call_function("substring_index", page["text"], F.lit("\n"), n_taken)
         return F.when(n_taken > 0, page.withField("text", text))
 
-    closed = F.flatten(F.slice("groups", 1, F.size("groups") - F.isnotnull("tail").cast("int")))
+    closed = F.slice("items", 1, F.size("items") - F.isnotnull("tail").cast("int"))
     return (
         blocks.withColumn("lines", F.when(~F.col("is_alone"), F.split(F.concat_ws("\n", "pages.text"), "\n")))
-        .withColumn("groups", lines.grouped_items("lines", style))
+        .transform(with_items, style)
         .withColumns(edges)
         .select(
-            *(*BLOCK, *style.columns, "start", "n_lead", "tail", F.size("lines").alias("n_lines")),
+            *(*BLOCK, *style.columns, "start", "n_lead", "tail", F.size("texts").alias("n_lines")),
             F.array_compact(F.transform("pages", in_lead)).alias("lead"),
             matches(first["text"], style, "year_header").alias("starts_with_year"),
             last["text"].endswith(",").alias("ends_in_comma"),

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.lines import OTHER, grouped_items, is_boundary, line_type
+from shelfwatch.functions.lines import OTHER, is_boundary, line_type
 from shelfwatch.functions.styles import DEFAULT_STYLE, Style
 from shelfwatch.functions.text import trim
-from shelfwatch.operators.blocks import BLOCK, PAGES_PER_BLOCK, in_block, in_block_so_far, linked_blocks
+from shelfwatch.operators.blocks import BLOCK, PAGES_PER_BLOCK, in_block, in_block_so_far, linked_blocks, with_items
+
+_ALL_LINES = 1 << 30
 
 
 def pages_to_lines(
@@ -78,12 +80,14 @@ def pages_to_items(
 
     A block's lines stay in one array, so they need no sort and no window. Their pages are not told apart.
     """
-    block_lines = F.split(F.concat_ws("\n", "pages.text"), "\n")
-    n_given = F.col("first_line") - F.col("pages")[0]["lines_before"] - 1
+    first_own = (F.col("first_line") - F.col("pages")[0]["lines_before"]).cast("int")
     return (
         linked_blocks(pages, pages_per_block, style, documents)
-        .withColumn("lines", F.filter(block_lines, lambda _, at: at >= n_given))
-        .select("*", F.inline(F.flatten(grouped_items("lines", style))))
+        .withColumn("lines", F.slice(F.split(F.concat_ws("\n", "pages.text"), "\n"), first_own, _ALL_LINES))
+        .transform(with_items, style)
+        # A plain ``inline`` would make Spark test for empty arrays first, and work them out twice.
+        .select("*", F.inline_outer("items"))
+        .where("at IS NOT NULL")
         .selectExpr(*BLOCK, *style.columns, "document", "inherited", "first_line + at AS line_no", "line_type", "text")
     )
 

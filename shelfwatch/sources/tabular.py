@@ -120,8 +120,8 @@ ROW_READERS: dict[str, Callable[[Listing], DataFrame]] = {
 def scan_uniform_lists(spark: SparkSession, path: str, fmt: str, schema: str, **options: str) -> DataFrame:
     """Read ``csv`` or ``xml`` files that all have the columns in ``schema``, for ``conform_columns``.
 
-    This uses Spark's own readers and numbers no rows.
-    A record that does not fit fails the read unless ``mode`` says otherwise.
+    This uses Spark's own readers and numbers no rows. A record that does not fit fails the read
+    unless ``mode`` says otherwise.
     """
     return spark.read.load(path, fmt, schema, **{"mode": "FAILFAST", **_UNIFORM_OPTIONS[fmt], **options})
 
