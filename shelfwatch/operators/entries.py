@@ -61,12 +61,14 @@ def extract_titles(
         (has_any("lowered", "by", "author"), titles.strip_byline),
         (~F.col(keep_date_col) if keep_date_col else F.lit(True), titles.strip_date_suffix),
         (F.lit(True), titles.strip_separators),
-        (~F.col(via_by_col) & title.contains(","), titles.strip_final_name),
     )
     cut = df.withColumns({"lowered": F.lower(col), "title": titles.unwrap(col)})
     for applies, step in steps:
         cut = cut.withColumn("title", F.when(applies, step(title)).otherwise(title))
-    return with_computed_columns(cut, {"title": titles.strip_final_quotes(title)}).drop("lowered")
+    # With the last steps, the generated method would be too long for the JVM to compile.
+    cut = with_computed_columns(cut, {"title": title}).drop("lowered")
+    nameless = F.when(~F.col(via_by_col) & title.contains(","), titles.strip_final_name(title)).otherwise(title)
+    return with_computed_columns(cut, {"title": titles.strip_final_quotes(nameless)})
 
 
 def prepare_entries(df: DataFrame, col: str = "text", style: Style = DEFAULT_STYLE) -> DataFrame:

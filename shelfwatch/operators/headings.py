@@ -77,7 +77,8 @@ def parse_series_headers(items: DataFrame, col: str = "series_text", style: Styl
         items.withColumn("heading", strip_marker(col, style))
         .withColumn("lowered", F.lower("heading"))
         .transform(with_computed_columns, {"heading_rule": first_fitting_rule("heading", "lowered")})
-        .withColumns({"series_title": series_title(col), "series_author": or_null(author)})
+        .transform(with_computed_columns, {"series_author": author})
+        .withColumns({"series_title": series_title(col), "series_author": or_null("series_author")})
         .drop("heading", "lowered", "heading_rule")
     )
 

@@ -92,6 +92,13 @@ def test_headings_that_wrap_over_the_edge_of_a_block_are_passed_on_whole(spark,
     assert {"1999", "2003"} <= {year for (year,) in rows(whole.where("series_line > 0"), "ban_year")}
 
 
+def test_no_generated_method_is_too_long_for_the_jvm_to_compile(spark, small_dir):
+    records = clean_outline_lists(read_table(spark, small_dir, "list_pages"))
+    records.collect()
+    code = spark._jvm.PythonSQLUtils.explainString(records._jdf.queryExecution(), "codegen")
+    assert 1000 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_an_item_may_wrap_over_thousands_of_pages(spark):
     lines = ["• Start", *(f"w{n}" for n in range(40_000))]
     pages = [(1, start // 10, "\n".join(lines[start : start + 10])) for start in range(0, len(lines), 10)]
