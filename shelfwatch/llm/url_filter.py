@@ -113,10 +113,14 @@ def _lexical_features() -> list[Column]:
 
 
 def _suffixes() -> dict[str, Column]:
-    """Hashes of the top-level domain, of the last two labels of the host, and of the file ending."""
+    """Hashes of the top-level domain, the last two labels of the host, the file ending, and the site's section.
+
+    The section is those two labels with the path's first folder, for sites that are good or bad in parts.
+    """
     texts = {
         "top_level": F.substring_index("host", ".", -1),
         "domain": F.substring_index("host", ".", -2),
+        "section": F.concat(F.substring_index("host", ".", -2), F.substring_index("path", "/", 2)),
         "ending": F.lower(F.regexp_extract("path", r"\.([^./]*+)\z", 1)),
     }
     return {kind: F.xxhash64(F.lit(kind), text) for kind, text in texts.items()}

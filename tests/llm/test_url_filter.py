@@ -18,6 +18,7 @@ from shelfwatch.llm.url_filter import (
     apply_rules,
     evaluate_on_unseen_hosts,
     filter_urls,
+    label_by_rules,
 )
 from tests.llm.support import prose, with_clashes
 from tests.support import bag, frame, rows, table_rows
@@ -103,6 +104,12 @@ def test_accuracy_is_reported_for_hosts_that_the_trees_never_saw(spark):
     assert evaluate_on_unseen_hosts(frame(spark, [], LABELLED)) == (0, None, None)
 
 
+def test_on_the_sample_pages_the_trees_beat_always_giving_the_commoner_verdict(spark, medium_dir):
+    labelled = label_by_rules(spark.read.parquet(f"{medium_dir}/../sf0.1/pages.parquet"), queries.URL_RULES)
+    _, accuracy, baseline = evaluate_on_unseen_hosts(labelled, n_trees=3)
+    assert accuracy > 0.9 > baseline
+
+
 def test_trees_judge_unseen_urls_by_shape_and_by_suffix(spark, model):
     unseen = labelled_urls(400, 2)
     judged = filter_urls(frame(spark, [(number, url) for number, (url, _) in enumerate(unseen)], PAGES), [], model)
@@ -110,7 +117,7 @@ def test_trees_judge_unseen_urls_by_shape_and_by_suffix(spark, model):
 
 
 def test_suffix_statistics_count_more_than_the_sample(model):
-    assert sum(sum(seen) for (seen,) in rows(model.suffix_statistics, "n_seen")) == 3 * len(set(labelled_urls(1500, 1)))
+    assert sum(sum(seen) for (seen,) in rows(model.suffix_statistics, "n_seen")) == 4 * len(set(labelled_urls(1500, 1)))
 
 
 def test_rules_overrule_the_trees_and_every_odd_row_is_judged(spark, model):
