@@ -52,6 +52,11 @@ def earlier_ranges() -> WindowSpec:
     return in_file().orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _fail_on_change() -> Column:
+    """The error for a problem in a file that its survey found sound. Other pieces are out, too late to quarantine."""
+    return F.raise_error(F.concat_ws(" ", "file_name", F.lit("changed while it was read."), "detail"))
+
+
 @dataclass(frozen=True)
 class Listing:
     """The ``files`` under ``root``: ``FILE_COLUMNS``, ``location``, ``size``, and any ``problem`` and ``detail``."""
@@ -107,6 +112,11 @@ class Listing:
         judged = surveyed.withColumns({name: F.max(name).over(in_file()) for name in ("problem", "detail")})
         return judged.where("problem IS NULL OR range_start = 0")
 
+    def decode_pieces(self, pieces: DataFrame, visit: Visit, arguments: Sequence[str], item_type: str) -> DataFrame:
+        """One row per ``item`` that ``visit`` finds in a surveyed piece, given the piece's ``arguments`` columns."""
+        decoded = self._visit(pieces, visit, F.struct(*arguments), f"item {item_type}")
+        return decoded.withColumn("problem", F.when(F.isnotnull("problem"), _fail_on_change()).cast("string"))
+
     def read(self, cut: Callable[[Listing], DataFrame] | None = None, extras: Sequence[str] = ()) -> DataFrame:
         """The files with their ``content``, and with the ``problem`` that reading it may show.
 
@@ -119,9 +129,7 @@ class Listing:
         problem = F.coalesce("problem", content_problem())
         if large:
             pieces = pieces.union(cut(large).select(*pieces.columns))
-            # The survey has judged these files. Their other pieces are on their way, too late for a quarantine.
-            message = F.concat_ws(" ", "file_name", F.lit("changed while it was read."), "detail")
-            judged = F.when(F.isnotnull("problem") & F.isnotnull("spans"), F.raise_error(message))
+            judged = F.when(F.isnotnull("problem") & F.isnotnull("spans"), _fail_on_change())
             problem = F.when(F.col("size") > self.range_bytes, judged.otherwise(F.col("problem"))).otherwise(problem)
         contents = self._visit(pieces, ranges.read_spans, F.struct("spans"), "content binary")
         return contents.withColumn("problem", problem).drop("spans")

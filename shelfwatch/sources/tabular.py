@@ -7,20 +7,27 @@ same shape: ``FILE_COLUMNS``, ``row_no``, ``headers``, ``cells``, ``problem`` an
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.barrier import with_computed_columns
+from shelfwatch.scratch import materialize
 from shelfwatch.sources.listing import RANGE_BYTES, Listing, earlier_ranges, in_file, list_files, span
 from shelfwatch.sources.raw_files import FILE_COLUMNS, WRONG_WIDTH, content_text
-from shelfwatch.sources.tasks import markup, ranges
-from shelfwatch.sources.tasks.decoding import Decoder
+from shelfwatch.sources.tasks import markup, markup_ranges, ranges
+from shelfwatch.sources.tasks.markup import Dialect
 from shelfwatch.sources.tasks.ranges import CSV_FIELD, CSV_RECORD
 
 _RECORDS = "struct<count: bigint, first_starts: array<bigint>>"
 _READING = f"struct<stays_open: boolean, if_closed: {_RECORDS}, if_unclosed: {_RECORDS}>"
+_MARKUP_ROW = "struct<row_no: int, headers: array<string>, cells: array<string>>"
+_MARKUP_PIECE = (
+    "span struct<start: bigint, end: bigint>, n_rows bigint, ends_table boolean, "
+    "latest_start bigint, last_position bigint"
+)
 
 _UNIFORM_OPTIONS = {
     "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True},
@@ -99,21 +106,52 @@ def csv_rows(files: Listing) -> DataFrame:
     return _rows_and_faults(rows.withColumns({"problem": problem, "detail": detail}))
 
 
-def _markup_rows(decode: Decoder, files: Listing) -> DataFrame:
-    """One task streams through a file. The rows of a large one are then dealt out to all tasks."""
+def _cut_markup(dialect: Dialect, large: Listing) -> tuple[DataFrame, Listing]:
+    """The pieces of large files, each with the ``position_before`` its first row, and the files that cannot be cut.
 
-    def rows_of(some: Listing) -> DataFrame:
-        item_type = "struct<row_no: int, headers: array<string>, cells: array<string>>"
-        return _rows_and_faults(some.decode(decode, item_type, is_text=True).select("*", "item.*"))
+    A piece adds its rows to the position, or sets it if one of them states its own. A file is cut only if all
+    its pieces are sound and their rows follow each other in order.
+    """
+    before, n_rows = F.col("position_before"), F.col("n_rows")
+    n_left_out = F.last(F.col("last_position") - F.col("rows_before") - n_rows, True).over(earlier_ranges())
+    in_order = F.coalesce(before < F.col("latest_start"), before + n_rows <= markup.LAST_POSITION)
+    is_sound = F.isnull("problem") & F.isnotnull("span") & (in_order | F.col("is_past_table"))
+    pieces = materialize(
+        large.survey(partial(markup_ranges.survey, dialect), _MARKUP_PIECE)
+        .withColumn("rows_before", F.zeroifnull(F.sum(n_rows).over(earlier_ranges())))
+        .withColumn("is_past_table", F.bool_or("ends_table").over(earlier_ranges()).eqNullSafe(True))
+        .withColumn("position_before", F.col("rows_before") + F.zeroifnull(n_left_out))
+        .withColumn("is_cut", F.bool_and(is_sound).over(in_file()))
+    )
+    uncut = pieces.where("NOT is_cut AND range_start = 0").select(*large.files.columns)
+    return pieces.where("is_cut AND NOT is_past_table AND n_rows > 0"), replace(large, files=uncut)
+
+
+def _markup_rows(dialect: Dialect, files: Listing) -> DataFrame:
+    """Many tasks share a large file, and its rows stay where they are read.
+
+    One task streams through a small file, or a large one that cannot be cut, whose rows are then dealt out.
+    """
+
+    def rows_of(decoded: DataFrame) -> DataFrame:
+        return _rows_and_faults(decoded.select("*", "item.*"))
+
+    def streamed(some: Listing) -> DataFrame:
+        return rows_of(some.decode(dialect.stream_rows, _MARKUP_ROW, is_text=True))
 
     small, large = files.by_size()
-    return rows_of(small).union(rows_of(large).repartition("doc_id", "row_no")) if large else rows_of(small)
+    if not large:
+        return streamed(small)
+    pieces, uncut = _cut_markup(dialect, large)
+    read_piece = partial(markup_ranges.read_piece, dialect)
+    shared = rows_of(large.decode_pieces(pieces, read_piece, ["span", "size", "position_before"], _MARKUP_ROW))
+    return streamed(small).union(shared).union(streamed(uncut).repartition("doc_id", "row_no"))
 
 
 ROW_READERS: dict[str, Callable[[Listing], DataFrame]] = {
     "csv": csv_rows,
-    "xml": partial(_markup_rows, markup.record_rows),
-    "xls": partial(_markup_rows, markup.worksheet_rows),
+    "xml": partial(_markup_rows, markup.RECORD_LIST),
+    "xls": partial(_markup_rows, markup.WORKBOOK),
 }
 
 

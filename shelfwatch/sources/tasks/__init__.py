@@ -6,7 +6,7 @@ therefore import nothing from it but each other.
 
 from pyspark import cloudpickle
 
-from shelfwatch.sources.tasks import decoding, markup, pdf, ranges, storage
+from shelfwatch.sources.tasks import decoding, markup, markup_ranges, pdf, ranges, storage
 
-for _module in (decoding, markup, pdf, ranges, storage):
+for _module in (decoding, markup, markup_ranges, pdf, ranges, storage):
     cloudpickle.register_pickle_by_value(_module)

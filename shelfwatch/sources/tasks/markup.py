@@ -6,16 +6,19 @@ file for a fault near its end nor cope with element names that differ from file
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element, XMLPullParser
 from xml.parsers import expat
 
-from shelfwatch.sources.tasks.decoding import text_chunks
+from shelfwatch.sources.tasks.decoding import Decoder, text_chunks
 
 # A row's number, its column names, and its cells in the same order.
 Row = tuple[int, list[str], list[str | None]]
+# Elements with their positions, counted from 1.
+Positioned = Iterable[tuple[int, Element]]
 
+LAST_POSITION = 2**31 - 1
 SPREADSHEET = "{urn:schemas-microsoft-com:office:spreadsheet}"
 _ROW_PATH = [SPREADSHEET + name for name in ("Workbook", "Worksheet", "Table", "Row")]
 
@@ -51,26 +54,36 @@ def _name(element: Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
+def _read_records(_: Positioned, records: Positioned) -> Iterator[Row]:
+    for row_no, record in records:
+        yield row_no, [_name(field) for field in record], [_text(field) for field in record]
+
+
 def record_rows(stream: BinaryIO) -> Iterator[Row]:
     """One row per ``record`` child of the root, with its child elements as columns."""
     records = (element for path, element in _elements(stream, 2) if len(path) == 2 and _name(element) == "record")
-    for row_no, record in enumerate(records, start=1):
-        yield row_no, [_name(field) for field in record], [_text(field) for field in record]
+    return _read_records((), enumerate(records, start=1))
 
 
-def _positioned(elements: Iterable[Element]) -> Iterator[tuple[int, Element]]:
+def _index(element: Element) -> str | None:
+    return element.get(f"{SPREADSHEET}Index") or element.get("Index")
+
+
+def positioned(
+    elements: Iterable[Element], stated_position: Callable[[Element], str | None] = _index, before: int = 0
+) -> Positioned:
     """Workbooks leave out empty rows and cells; the next one then states its own position."""
-    taken, position = set(), 0
+    taken, position = set(), before
     for element in elements:
-        position = int(element.get(f"{SPREADSHEET}Index") or element.get("Index") or position + 1)
-        if position in taken or not 0 < position < 2**31:
+        position = int(stated_position(element) or position + 1)
+        if position in taken or not 0 < position <= LAST_POSITION:
             raise ValueError(f"position {position} is taken twice or out of range")
         taken.add(position)
         yield position, element
 
 
 def _cells(row: Element) -> dict[int, str | None]:
-    cells = dict(_positioned(row.findall(f"{SPREADSHEET}Cell")))
+    cells = dict(positioned(row.findall(f"{SPREADSHEET}Cell")))
     return {position: _text(cells[position].find(f"{SPREADSHEET}Data")) for position in sorted(cells)}
 
 
@@ -83,15 +96,49 @@ def _first_sheet(stream: BinaryIO) -> Iterator[Element]:
     raise ValueError("not a workbook with a worksheet")
 
 
+def _read_sheet(head: Positioned, rows: Positioned) -> Iterator[Row]:
+    header = next((_cells(row) for position, row in head if position == 1), {})
+    names = [name or "" for name in header.values()]
+    for position, row in rows:
+        if position > 1:
+            cells = _cells(row)
+            yield position - 1, names, [cells.get(column) for column in header]
+
+
 def worksheet_rows(stream: BinaryIO) -> Iterator[Row]:
     """One row per row of the first worksheet after row 1, which names the columns."""
     checker = expat.ParserCreate("utf-8", "}")
     for chunk in text_chunks(stream):
         checker.Parse(chunk)
     checker.Parse("", True)
-    header = next((_cells(row) for position, row in _positioned(_first_sheet(stream)) if position == 1), {})
-    names = [name or "" for name in header.values()]
-    for position, row in _positioned(_first_sheet(stream)):
-        if position > 1:
-            cells = _cells(row)
-            yield position - 1, names, [cells.get(column) for column in header]
+    yield from _read_sheet(positioned(_first_sheet(stream)), positioned(_first_sheet(stream)))
+
+
+def _find_records(root: Element) -> tuple[list[Element], bool]:
+    return [child for child in root if _name(child) == "record"], False
+
+
+def _find_sheet_rows(root: Element) -> tuple[list[Element], bool]:
+    workbook, worksheet, *below = _ROW_PATH
+    if root.tag != workbook or (sheet := root.find(worksheet)) is None:
+        raise ValueError("not a workbook with a worksheet")
+    return sheet.findall("/".join(below)), sheet is not root[-1]
+
+
+class Dialect(NamedTuple):
+    """How a format holds its rows.
+
+    ``stream_rows`` reads a whole file. For a piece of one, ``find_rows`` gives the row elements under its root and
+    tells whether their table is over, and ``read_rows`` reads them, given the file's first row.
+    """
+
+    row_name: str
+    row_depth: int
+    stream_rows: Decoder
+    find_rows: Callable[[Element], tuple[list[Element], bool]]
+    read_rows: Callable[[Positioned, Positioned], Iterator[Row]]
+    stated_position: Callable[[Element], str | None]
+
+
+RECORD_LIST = Dialect("record", 2, record_rows, _find_records, _read_records, lambda _: None)
+WORKBOOK = Dialect("Row", len(_ROW_PATH), worksheet_rows, _find_sheet_rows, _read_sheet, _index)

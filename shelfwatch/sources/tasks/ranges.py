@@ -23,7 +23,8 @@ _OPEN_RECORD = CSV_RECORD.replace(_QUOTED, f"{_QUOTED}?+")
 _SEARCH_BYTES = 64 << 10
 
 
-def _read(stream: BinaryIO, start: int, end: int) -> bytes:
+def read_bytes(stream: BinaryIO, start: int, end: int) -> bytes:
+    """The bytes from ``start`` up to but without ``end``, all of which have to be there."""
     stream.seek(start)
     data = stream.read(end - start)
     if len(data) < end - start:
@@ -33,12 +34,12 @@ def _read(stream: BinaryIO, start: int, end: int) -> bytes:
 
 def read_spans(stream: BinaryIO, spans: list[dict[str, int]]) -> Iterator[dict]:
     """The bytes from each ``start`` to its ``end``, joined as ``content``."""
-    yield {"content": b"".join(_read(stream, **span) for span in spans)}
+    yield {"content": b"".join(read_bytes(stream, **span) for span in spans)}
 
 
 def _after_separator(stream: BinaryIO, separator: bytes, start: int, end: int) -> int | None:
     for at in range(start, end, _SEARCH_BYTES):
-        if found := re.search(separator, _read(stream, at, min(at + _SEARCH_BYTES, end))):
+        if found := re.search(separator, read_bytes(stream, at, min(at + _SEARCH_BYTES, end))):
             return at + found.end()
     return None
 
@@ -48,7 +49,7 @@ def _own_lines(stream: BinaryIO, separator: bytes, start: int, end: int, size: i
     first = _after_separator(stream, separator, start - 1, end - 1) if start else 0
     if first is None:
         return start, b""
-    return first, _read(stream, first, _after_separator(stream, separator, end - 1, size) or size)
+    return first, read_bytes(stream, first, _after_separator(stream, separator, end - 1, size) or size)
 
 
 def _encoding_fault(data: bytes) -> str | None:

@@ -71,10 +71,11 @@ def test_a_large_file_is_never_half_read(spark, tmp_path):
         beyond_the_end.collect()
 
 
-def test_the_rows_of_a_large_xml_file_are_dealt_out_and_a_decoder_may_take_any_ending(spark, tmp_path):
-    files = {"a.xml": f"<r>{'<record><t>Salt</t></record>' * 50}</r>", "b.xml": b"<r>\xe9</r>", "c.rtf": b"caf\xe9"}
+def test_the_rows_of_an_xml_file_that_cannot_be_cut_are_dealt_out_and_a_decoder_may_take_any_ending(spark, tmp_path):
+    nested = "<record><record>Salt</record></record>"
+    files = {"a.xml": f"<r>{nested * 50}</r>", "b.xml": b"<r>\xe9</r>", "c.rtf": b"caf\xe9"}
     raw_dir = write_files(tmp_path, files)
-    found = scan_tabular(spark, raw_dir, "csv", "xml", range_bytes=100)
+    found = scan_tabular(spark, raw_dir, "csv", "xml", "xls", range_bytes=100)
     assert bag(found, "problem") == {(None,): 50, ("bad_encoding",): 1}
     assert re.search(r"hashpartitioning\(doc_id#\d+L, row_no#", final_plan(found))
     assert rows(scan_documents(spark, raw_dir, "rtf", lambda content: [content.decode("latin")]), "text") == [("café",)]
