@@ -21,10 +21,13 @@ from shelfwatch.functions import lines
 from shelfwatch.functions.arrays import positions, stretch
 from shelfwatch.functions.styles import DEFAULT_STYLE, Style, matches, strip_marker
 from shelfwatch.functions.text import or_empty, trim
+from shelfwatch.operators.skew import repartition_by_size
 
 # A block ends with its run of this many page numbers, or after the page that takes it past this size.
 PAGES_PER_BLOCK = 64
 BLOCK_BYTES = 256 << 10
+# A task's share of the stored pages. It sorts their lines, which take many times the room of compressed pages.
+TASK_BYTES = 8 << 20
 
 _RUN = ("doc_id", "run")
 BLOCK = (*_RUN, "block")
@@ -57,10 +60,9 @@ def pages_in_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
     n_lines = n_bytes - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     block = F.col("run") * most_blocks_per_run + F.zeroifnull(F.floor(F.sum(n_bytes).over(earlier) / BLOCK_BYTES))
     lines_before, ends_run = F.zeroifnull(F.sum(n_lines).over(earlier)), F.isnull(F.lead("page_no").over(in_run))
+    in_runs = _with_run(pages, pages_per_block).select(*_RUN, "page_no", or_empty("text").alias("text"))
     return (
-        _with_run(pages, pages_per_block)
-        .select(*_RUN, "page_no", or_empty("text").alias("text"))
-        .repartition(*_RUN)
+        repartition_by_size(in_runs, _RUN, TASK_BYTES)
         .withColumn("previous_page", F.lag("page_no").over(in_run))
         .where("previous_page IS DISTINCT FROM page_no")
         .withColumns({"block": block, "lines_before": lines_before, "ends_run": ends_run})

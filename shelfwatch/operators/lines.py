@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.lines import OTHER, is_boundary, line_type
@@ -57,16 +57,17 @@ def group_continuations(lines: DataFrame, style: Style = DEFAULT_STYLE) -> DataF
 
 def merge_continuations(lines: DataFrame) -> DataFrame:
     """One row per item: its first line's row, with all ``n_lines`` joined by spaces in ``text``."""
-    # An item's first line takes one slot, its other lines share the next, and a third stays empty.
-    # So looking one slot ahead gives first lines their continuations, and the others nothing.
+    # An item's other lines all take the number after its first, which finds them by looking one number ahead.
+    # The items then come out ordered by ``line_no``, so that later windows need not sort them again.
     continues = F.col("line_no") != F.col("item_no")
-    next_slot = Window.partitionBy(*BLOCK).orderBy(3 * F.col("item_no") + continues.cast("long")).rangeBetween(1, 1)
+    continuation = F.when(continues, F.struct("line_no", "text"))
     text = F.concat_ws(" ", "text", F.sort_array("rest")["text"])
     return (
-        lines.withColumn("rest", F.collect_list(F.struct("line_no", "text")).over(next_slot))
-        .where(~continues)
+        lines.withColumns({"continuation": continuation, "line_no": F.col("item_no") + continues.cast("int")})
+        .withColumn("rest", F.collect_list("continuation").over(in_block().rangeBetween(1, 1)))
+        .where(F.isnull("continuation"))
         .withColumns({"text": text, "n_lines": F.size("rest").cast("long") + 1})
-        .drop("raw", "item_no", "rest")
+        .drop("raw", "item_no", "continuation", "rest")
     )
 
 

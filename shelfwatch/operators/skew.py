@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
 
 
+def repartition_by_size(df: DataFrame, keys: Sequence[str], task_bytes: int) -> DataFrame:
+    """Shuffle by ``keys`` into a partition or more per ``task_bytes`` of the files read, for rows that grow later.
+
+    The sizes come from Spark's listing, so no row is read. Spark chooses the number itself where this would
+    give no more partitions than there are cores, as it does for rows that come from no files.
+    """
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    sources = (leaves.apply(nth) for nth in range(leaves.size()))
+    scans = (source for source in sources if source.getClass().getSimpleName() == "FileSourceScanExec")
+    count = ceil(sum(scan.selectedPartitions().totalFileSize() for scan in scans) / task_bytes)
+    if count <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*keys)
+    # With fewer partitions than the session's other shuffles have, a join on the keys would move the rows again.
+    return df.repartition(max(count, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1.
 

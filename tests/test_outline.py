@@ -80,6 +80,27 @@ def test_whole_pages_cross_one_shuffle_and_their_items_one_window(spark, tmp_pat
     assert len(re.findall(r"Window .*line_no#\d+L ASC", plan)) == 1
 
 
+def test_merged_items_are_not_sorted_again_to_fill_in_their_years(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"list_pages": random_pages(random.Random(0), 500)})
+    counts = queries.outline_line_accounting(spark, data_dir)
+    assert len(re.findall(r"Sort \[doc_id#[^,]*, run#[^,]*, block#", final_plan(counts))) == 2
+    assert bag(counts) == Counter(run_sql(queries.OUTLINE_LINE_ACCOUNTING_SQL, data_dir)[1])
+
+
+@pytest.mark.parametrize(("shuffle_partitions", "counts"), [("4", [4, 4, 8, 8, 8]), ("20", [20, 20, 20, 20])])
+def test_a_large_table_gets_more_tasks_and_not_larger_ones(spark, tmp_path, shuffle_partitions, counts):
+    rng = random.Random(0)
+    pages = [(doc_id, doc_id % 100, f"• Salt\n{rng.randbytes(20_000).hex()}") for doc_id in range(1600)]
+    table = read_table(spark, write_tables(tmp_path, {"list_pages": pages}), "list_pages")
+    with overriding(spark, {"spark.sql.shuffle.partitions": shuffle_partitions}):
+        items = outline_items(table).select(F.spark_partition_id().alias("task"), F.length("text").alias("size"))
+        plan, found = final_plan(items), items.collect()
+    assert [row.size for row in found] == [len(text) for *_, text in pages]
+    assert max(Counter(row.task for row in found).values()) < 270
+    # The pages move once. Where they have more partitions than the session, the ids of long documents move twice.
+    assert sorted(map(int, re.findall(r"- Exchange hashpartitioning\(.*, (\d+)\)", plan))) == counts
+
+
 @pytest.mark.parametrize("pages_per_block", [1, 3])
 def test_headings_that_wrap_over_the_edge_of_a_block_are_passed_on_whole(spark, pages_per_block):
     style = ListStyle(r"\A\* ", r"\A +- ", r"\A[*-] ", r"\A(Banned in )?\d{4}( only)?\z|\ANo year", "Saga")
