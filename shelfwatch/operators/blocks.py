Stop rescanning batches and sections in stream_outline_pages

Symptom: stream_outline_pages read each batch up to 18 times and its stored sections 12 times, and went over the 1,500 MB driver memory limit on the sf0.1-sized input.
Evidence: Spark copied a semi join into all 16 bucket scans, each bucket was scanned again for long documents, and the merge of revisions ran once for edge lines and once for entries. At sf0.01: 134,483 rows read, 181 scans, 163 stages, driver 1,436 MB.
Fix: Find the touched sections once and join them once. Skip the search for long documents within a section. Keep edge lines in their own files, pick the newest revision from those, and scan the stored entries once. Existing stores stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1331 -> 1196 s, shuffle 2.31 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.79 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 153 -> 109 MB; at 6 GB of input CPU 3743 -> 2750 s, shuffle 14.48 -> 13.35 GB, spill 0.76 -> 0.00 GB, read 16.93 -> 10.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 974 -> 377 MB; with hot keys, at 1 GB of input CPU 1213 -> 1128 s, shuffle 2.31 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.79 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 153 -> 109 MB.

@@ -111,11 +111,13 @@ def with_items(blocks: DataFrame, style: Style) -> DataFrame:
     return reduce(lambda table, step: table.withColumns(step), _item_steps(style), blocks)
 
 
-def _mark_lone_blocks(blocks: DataFrame, pages: DataFrame, pages_per_block: int) -> DataFrame:
+def _mark_lone_blocks(blocks: DataFrame, pages: DataFrame, pages_per_block: int, one_run: bool) -> DataFrame:
     """Add ``is_alone`` for a block that is all of run 0 in a document with no other run, as most blocks are.
 
     The documents with other runs are found from their page numbers, while the pages are being shuffled.
     """
+    if one_run:
+        return blocks.withColumn("is_alone", F.expr("start = 0 AND ends_run"))
     beyond = pages.where(~F.col("page_no").between(0, pages_per_block - 1))
     # The optimizer would take a constant out of the join keys, and then shuffle the blocks by document.
     longer = beyond.selectExpr("doc_id", "page_no * 0L AS run").distinct().withColumn("is_longer", F.lit(True))
@@ -228,13 +230,15 @@ def linked_blocks(
     pages_per_block: int = PAGES_PER_BLOCK,
     style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
+    one_run: bool = False,
 ) -> DataFrame:
     """One row for each ``BLOCK`` of each document, with all that it needs to be read alone. No item spans two.
 
     ``pages`` holds each one's ``page_no``, the ``lines_before`` it and its ``text``. The block stands for their lines
     from ``first_line`` on: any before that finish an item of an earlier block, and are the last pages of that one.
     ``inherited`` is for ``fill_down``. ``document`` is the block's row of ``documents``, which has at most one per
-    ``doc_id`` and has to give the ``state`` if the style goes by that.
+    ``doc_id`` and has to give the ``state`` if the style goes by that. ``one_run`` promises that no document has
+    pages in two runs, which spares the scan that looks for such documents.
     """
     if documents is None and style.columns:
         raise ValueError("Styles by state need documents that give each doc_id its state.")
@@ -246,7 +250,7 @@ def linked_blocks(
         styled = runs.join(documents.select("doc_id", *style.columns), "doc_id")
         blocks = blocks.join(styled.hint("shuffle_hash"), list(_RUN), "left")
 
-    summaries = _summarise(_mark_lone_blocks(blocks, pages, pages_per_block), style)
+    summaries = _summarise(_mark_lone_blocks(blocks, pages, pages_per_block, one_run), style)
     links = _pass_headings_on(_pass_leads_back(summaries, style), style)
     if documents is None:
         links = links.withColumn("document", F.lit(None))

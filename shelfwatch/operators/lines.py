@@ -18,17 +18,19 @@ def pages_to_lines(
     pages_per_block: int = PAGES_PER_BLOCK,
     style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
+    one_run: bool = False,
 ) -> DataFrame:
     """Split ``(doc_id, page_no, text)`` into lines numbered from 1 per document, blank ones included.
 
     Returns the ``BLOCK`` columns, the ``document``'s row in ``documents``, the headings ``inherited`` from earlier
     blocks, ``line_no``, ``page_no``, ``raw`` and ``follows_page_break``, which marks the first non-blank line of
     every page but a document's first. Repeated pages count once, and null text is an empty page.
+    See ``linked_blocks`` for ``one_run``.
     """
     blank_lines_on_top = F.regexp_count(F.regexp_extract("text", r"(?U)\A\s*", 0), F.lit("\n"))
     follows_page_break = (F.col("lines_before") > 0) & (F.col("index") == F.col("top"))
     return (
-        linked_blocks(pages, pages_per_block, style, documents)
+        linked_blocks(pages, pages_per_block, style, documents, one_run)
         .select("*", F.inline("pages"))
         .withColumn("top", blank_lines_on_top)
         .select("*", F.posexplode(F.split("text", "\n")).alias("index", "raw"))

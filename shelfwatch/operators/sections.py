@@ -9,6 +9,8 @@ Those entries are parsed once and stored with numbers that count from the start
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def parse_sections(
     line_no, is_inner, block = F.col("line_no"), F.col("is_inner"), Window.partitionBy(*BLOCK)
     between_bullets = (line_no >= F.min(_bullet_no()).over(block)) & (line_no < F.max(_bullet_no()).over(block))
     return (
-        lines.classify_lines(lines.pages_to_lines(apart, pages_per_section, style), style)
+        lines.classify_lines(lines.pages_to_lines(apart, pages_per_section, style, one_run=True), style)
         .transform(lines.group_continuations, style)
         .withColumn("is_inner", between_bullets.eqNullSafe(True))
         .withColumn("item_no", F.when(is_inner, F.col("item_no")).otherwise(line_no))
@@ -70,7 +72,7 @@ def parse_sections(
     )
 
 
-def _place_blocks(edges: DataFrame) -> DataFrame:
+def _place_blocks(edges: DataFrame, version: Sequence[str]) -> DataFrame:
     """Each block's ``shift`` to document line numbers, the seam that is open at its start, and the one it opens.
 
     A seam is named by the line of its bullet, or 0 at the start of a document.
@@ -78,13 +80,13 @@ def _place_blocks(edges: DataFrame) -> DataFrame:
     in_order, earlier = Window.partitionBy("doc_id").orderBy("block"), earlier_blocks()
     ends_section = F.lead("section").over(in_order) != F.col("section")
     return (
-        edges.groupBy(*SECTION, "block")
+        edges.groupBy(*SECTION, "block", *version)
         .agg(F.max("line_no").alias("last_line"), F.max(_bullet_no()).alias("last_bullet"))
         .withColumn("section_lines", F.when(ends_section, F.col("last_line")))
         .withColumn("shift", F.zeroifnull(F.sum("section_lines").over(earlier)))
         .withColumn("own_seam", F.col("last_bullet") + F.col("shift"))
         .withColumn("open_seam", F.zeroifnull(F.max("own_seam").over(earlier)))
-        .select("doc_id", "block", "shift", "own_seam", "open_seam")
+        .select("doc_id", "block", *version, "shift", "own_seam", "open_seam")
     )
 
 
@@ -108,19 +110,26 @@ def _carry_years(items: DataFrame) -> DataFrame:
     return fill_down(items.join(starts.hint("shuffle_hash"), list(BLOCK)), {"ban_year": F.col("ban_year")})
 
 
-def join_sections(parsed: DataFrame, style: ListStyle = DEFAULT_STYLE) -> DataFrame:
-    """The entries of whole documents, as ``outline_entries`` finds them, from ``parse_sections`` of all their pages."""
+def join_sections(parsed: DataFrame, style: ListStyle = DEFAULT_STYLE, revisions: DataFrame | None = None) -> DataFrame:
+    """The entries of whole documents, as ``outline_entries`` finds them, from ``parse_sections`` of all their pages.
+
+    ``revisions`` may hold sections that were parsed several times, each time under another ``revision``. ``parsed``
+    then needs only the edge lines of the revisions that count, whose inner entries are taken from ``revisions``.
+    """
+    stored, version = (parsed, []) if revisions is None else (revisions, ["revision"])
     edges = materialize(parsed.where("not is_inner"))
-    blocks = _place_blocks(edges)
+    blocks = _place_blocks(edges, version)
     # An empty row at the top of a seam picks up the year under which the inner lines before the seam begin.
     probes = blocks.where(F.isnotnull("own_seam")).selectExpr(
-        "doc_id", "own_seam AS run", "own_seam AS block", "0L AS line_no", "block AS asking_block", "shift"
+        "doc_id", "own_seam AS run", "own_seam AS block", "0L AS line_no", "block AS asking_block", "shift", *version
     )
     dated = _carry_years(materialize(_seam_items(edges, blocks, style).unionByName(probes, allowMissingColumns=True)))
 
-    starts = dated.where("line_no = 0").selectExpr("doc_id", "asking_block AS block", "shift", "ban_year AS first_year")
+    starts = dated.where("line_no = 0").selectExpr(
+        "doc_id", "asking_block AS block", *version, "shift", "ban_year AS first_year"
+    )
     shifted = {name: F.col(name) + F.col("shift") for name in ("line_no", "series_line")}
-    inner = parsed.where("is_inner").join(starts, ["doc_id", "block"])
+    inner = stored.where("is_inner").join(starts.hint("shuffle_hash"), ["doc_id", "block", *version])
     inner = inner.withColumns({**shifted, "ban_year": F.coalesce("ban_year", "first_year")})
     outer = headings.select_entries(dated.where("line_no > 0"), style).select("doc_id", *_entry_columns(F.col("clean")))
     return outer.union(inner.select(*outer.columns))

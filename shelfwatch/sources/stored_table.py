@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.skew import lookup_join
+from shelfwatch.session import overriding
 from shelfwatch.sources.folders import Folder
 
 DOCUMENT_BUCKETS = 16
 SPANS_PER_BUCKET = 32
 # Parquet skips whole row groups and pages, so a lookup of one document reads at least one of each.
 _FINE_STATISTICS = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 1000}
+# A task that may keep a file open for true, false and null need not sort its rows by the flag.
+_FILE_PER_FLAG = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 _COMMITS = "_commits"
 COMMITS_PER_FOLDER = 64
@@ -176,6 +179,8 @@ class KeyedTable(AppendTable):
     An update stores only the changed rows. Reading folds them into the last snapshot, and every few
     updates the result becomes the next snapshot. So ``merge`` must give the same result whether it
     sees a key's rows at once or in stages.
+
+    ``split_by`` names a boolean column whose values get files of their own, so that a filter on it skips the others.
     """
 
     def __init__(
@@ -186,11 +191,20 @@ class KeyedTable(AppendTable):
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         updates_per_snapshot: int = 8,
+        split_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self._keys = list(keys)
         self._merge = merge
         self._updates_per_snapshot = updates_per_snapshot
+        self._split_by = split_by
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self._split_by is None:
+            super()._write(rows, path)
+        else:
+            with overriding(rows.sparkSession, _FILE_PER_FLAG):
+                rows.withColumn("split", F.col(self._split_by)).write.partitionBy("split").parquet(path)
 
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Store rows that are already merged among themselves, unless the label is there."""
@@ -208,11 +222,19 @@ class KeyedTable(AppendTable):
         live = self._live()
         return self._scan(live[:1]), self._scan(live[1:]) if live[1:] else None
 
-    def read(self) -> DataFrame:
-        """The merged table as of now. Only keys that changed since the snapshot are regrouped."""
+    def unmerged(self) -> DataFrame:
+        """Both ``layers`` in one scan, with the rows that a merge would drop."""
+        return super().read()
+
+    def read(self, where: str = "true") -> DataFrame:
+        """The merged table as of now. Only keys that changed since the snapshot are regrouped.
+
+        The merge sees only the stored rows that meet ``where``.
+        """
         snapshot, changes = self.layers()
         if changes is None:
-            return snapshot
+            return snapshot.where(where)
+        snapshot, changes = snapshot.where(where), changes.where(where)
         changed_keys = changes.select(*self._keys).distinct()
         untouched = lookup_join(snapshot, changed_keys, self._keys, "left_anti")
         merged = self._merge(lookup_join(snapshot, changed_keys, self._keys, "left_semi").unionByName(changes))

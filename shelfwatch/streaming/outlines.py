@@ -95,22 +95,32 @@ class PageInbox(StreamingJob):
         self._pages_per_section, self._style = pages_per_section, style
         keep_newest = partial(newest_rows, keys=sections.SECTION, version=["revision"])
         self._pages = DocumentTable(spark, f"{path}/pages", TABLE_SCHEMAS["list_pages"], n_buckets, ["page_no"])
-        self._sections = KeyedTable(spark, f"{path}/sections", _SECTIONS_SCHEMA, sections.SECTION, keep_newest)
+        self._sections = KeyedTable(
+            spark, f"{path}/sections", _SECTIONS_SCHEMA, sections.SECTION, keep_newest, split_by="is_inner"
+        )
 
     def source(self) -> DataFrame:
         return stream_table(self.spark, self.inbox, "list_pages")
 
     def store(self, batch: DataFrame, label: str) -> None:
         self._pages.add(batch, label)
-        touched = sections.with_section(batch, self._pages_per_section).select(*sections.SECTION).distinct()
+        arrived = sections.with_section(batch, self._pages_per_section)
+        touched = materialize(arrived.select(*sections.SECTION).distinct())
         # The first and last page number of each section widen the span that is read to whole sections.
         ends = F.array(*(F.col("section") * self._pages_per_section + n for n in (0, self._pages_per_section - 1)))
         stored = self._pages.read_around(touched.withColumn("page_no", F.explode(ends)))
         stored = sections.with_section(stored, self._pages_per_section)
-        pages = lookup_join(stored, touched, sections.SECTION, "left_semi")
+        # Spark would repeat a semi join for every bucket that is read. An inner join is done once.
+        pages = lookup_join(stored, touched, sections.SECTION, "inner")
         parsed = sections.parse_sections(pages, self._pages_per_section, self._style)
         self._sections.add(parsed.withColumn("revision", F.lit(self._pages.version())), label)
 
     def entries(self) -> DataFrame:
         """The entries that the pages received so far amount to."""
-        return sections.join_sections(self._sections.read(), self._style)
+        while True:
+            version = self._sections.version()
+            # Every revision of a section has edge lines, so those few rows tell which is the newest.
+            edges, revisions = self._sections.read("not is_inner"), self._sections.unmerged()
+            # A running job may have stored a batch between the two listings.
+            if version == self._sections.version():
+                return sections.join_sections(edges, self._style, revisions)

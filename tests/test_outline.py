@@ -53,6 +53,18 @@ def test_sections_parsed_apart_give_the_same_entries_as_whole_documents(spark, t
     assert bag(join_sections(parsed)) == Counter(run_sql(queries.SELECT_ENTRIES_SQL, data_dir)[1])
 
 
+def test_sections_of_one_or_several_blocks_are_parsed_from_one_scan(spark, tmp_path):
+    rng = random.Random(5)
+    choices = [LINES, [*LINES, "wrapped " * 8000, "• " + "Salt " * 12_000]]
+    pages = [(1, page_no, "\n".join(rng.choices(choices[page_no // 8 % 2], k=30))) for page_no in range(-16, 32)]
+    data_dir = write_tables(tmp_path, {"list_pages": pages})
+    parsed = parse_sections(read_table(spark, data_dir, "list_pages"), 8)
+    assert final_plan(parsed).count("FileScan") == 1
+    parsed = materialize(parsed)
+    assert len(set(rows(parsed, "block"))) > len(set(rows(parsed, "section")))
+    assert bag(join_sections(parsed)) == Counter(run_sql(queries.SELECT_ENTRIES_SQL, data_dir)[1])
+
+
 def test_one_long_document_is_shared_among_tasks_and_its_text_read_once(spark, tmp_path):
     pages = [(1, 0, "2020\n• The Long Series"), *((1, page_no, "  o Volume") for page_no in range(1, 2000))]
     pages = read_table(spark, write_tables(tmp_path, {"list_pages": pages}), "list_pages")

@@ -4,14 +4,16 @@ import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwatch.analysis.outlines import entries_per_state
+from shelfwatch.schemas import TABLE_SCHEMAS
 from shelfwatch.streaming.outlines import DocumentInbox, PageInbox
 from shelfwatch.streaming.reviews import CurrentRulings, ReviewCleaner
 from shelfwatch.streaming.submissions import DailyIntake, FlagAlerts
-from tests.support import frame, make_pdf, rows, write_files
+from tests.support import frame, make_pdf, rows, scanned_columns, write_files
 
 
 @pytest.fixture
@@ -83,6 +85,36 @@ def test_a_late_page_rewrites_only_its_section_of_a_long_document(spark, folders
     assert sorted(rows(job.entries(), "line_no", "text", "ban_year")) == expected
 
 
+def test_a_batch_is_read_twice_however_many_buckets_it_touches(spark, folders):
+    job, n_read = PageInbox(spark, *folders), spark.sparkContext.accumulator(0)
+    pages = spark.sparkContext.parallelize([(doc_id, 1, "• Salt") for doc_id in range(40)], 1)
+    job.store(pages.map(lambda page: n_read.add(1) or page).toDF(TABLE_SCHEMAS["list_pages"]), "batch0")
+    assert n_read.value == 2 * 40
+
+
+def test_stored_entries_are_scanned_once_and_lie_apart_from_edge_lines(spark, folders):
+    job = PageInbox(spark, *folders)
+    for page_no in (2, 1):
+        job.store(frame(spark, [(1, page_no, f"• Salt {page_no}\n• Rime")], "list_pages"), f"batch{page_no}")
+    entries = job.entries()
+    assert len(scanned_columns(entries, "/sections/")) == 1
+    assert sorted(rows(entries, "line_no", "text")) == [(1, "Salt 1"), (2, "Rime"), (3, "Salt 2"), (4, "Rime")]
+    files = Path(job.path, "sections").rglob("*.parquet")
+    assert {len(pq.ParquetFile(file).read()["is_inner"].unique()) for file in files} == {1}
+
+
+def test_odd_pages_revise_sections_that_were_stored_in_mixed_files(spark, folders, monkeypatch):
+    job = PageInbox(spark, *folders)
+    with monkeypatch.context() as patch:
+        patch.setattr(job._sections, "_split_by", None)
+        deliver(job, "list_pages", [(1, 1, "• Ember"), (1, 4, "• Rime"), (2, 1, "• Salt\n• Road"), (3, 1, "")])
+        job.catch_up()
+    for pages in ([(None, 1, "• No Document"), (1, None, "• No Page")], [(1, 2, "Series"), (1, 3, None)] * 2):
+        deliver(job, "list_pages", pages)
+        job.catch_up()
+    assert sorted(rows(job.entries(), "doc_id", "line_no", "text")) == [(1, 4, "Rime"), (2, 1, "Salt"), (2, 2, "Road")]
+
+
 def test_a_review_row_that_is_sent_again_is_stored_once(spark, folders):
     job = ReviewCleaner(spark, *folders)
     sound, faulty = (1, 1, "north", "Salt", None, "3/7/2019"), (2, 1, "north", "Rime", None, "soon")
