@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.aggregates import sum_if
 from shelfwatch.functions.dates import utc_day
 from shelfwatch.functions.periodicals import DEFAULT_KEYWORDS
 from shelfwatch.functions.styles import DEFAULT_STYLE, ListStyle, Style
 from shelfwatch.operators.keywords import Keywords, prepare_keywords
 from shelfwatch.operators.outline import outline_candidates
-from shelfwatch.operators.skew import lookup_join
+from shelfwatch.operators.skew import likely_matches, lookup_join
 from shelfwatch.operators.versions import newest_row
 from shelfwatch.schemas import RECORD_SCHEMA, UNKNOWN
 from shelfwatch.scratch import materialize
@@ -50,6 +51,15 @@ def _batch_names(documents: DataFrame) -> list[str]:
     return sorted(row.batch for row in documents.select("batch").distinct().collect())
 
 
+def _is_small_part(documents: DataFrame, batches: Sequence[str]) -> bool:
+    """Whether the batches have under a third of all pages, so that it pays to pick theirs out with a join.
+
+    A join writes and reads each page once. The cleaner's own shuffle writes it once and reads it twice.
+    """
+    is_small = 3 * sum_if(F.col("batch").isin(batches), "n_pages") < F.sum("n_pages")
+    return bool(documents.agg(is_small).first()[0])
+
+
 class Backlog:
     """Cleaned records in ``records/batch=<month>``, and a ``ledger`` of the finished batches.
 
@@ -65,14 +75,16 @@ class Backlog:
         keep_newest = partial(newest_row, keys=["batch"], version=["revision"])
         self._ledger = KeyedTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, ["batch"], keep_newest)
 
-    def _unfinished(self, pages: DataFrame, deliveries: DataFrame) -> DataFrame:
-        documents = materialize(_batch_documents(pages, deliveries, self._style))
+    def _documents(self, pages: DataFrame, deliveries: DataFrame) -> DataFrame:
+        return materialize(_batch_documents(pages, deliveries, self._style))
+
+    def _unfinished(self, documents: DataFrame) -> DataFrame:
         inputs = _batch_inputs(documents)
         return lookup_join(documents, inputs.join(self._ledger.read(), inputs.columns, "left_anti"), ["batch"], "semi")
 
     def pending(self, pages: DataFrame, deliveries: DataFrame) -> list[str]:
         """The batches that have documents and are not finished, oldest first."""
-        return _batch_names(self._unfinished(pages, deliveries))
+        return _batch_names(self._unfinished(self._documents(pages, deliveries)))
 
     def run(
         self,
@@ -88,12 +100,16 @@ class Backlog:
         ``max_steps`` ends the run early, as for a nightly time slot.
         """
         keywords = prepare_keywords(self._spark, keywords)
-        documents = materialize(self._unfinished(pages, deliveries))
+        all_documents = self._documents(pages, deliveries)
+        documents = materialize(self._unfinished(all_documents))
         pending = _batch_names(documents)
         steps = [pending[i : i + batches_per_step] for i in range(0, len(pending), batches_per_step)][:max_steps]
         due = [batch for batches in steps for batch in batches]
         batch_of = documents.where(F.col("batch").isin(due)).select("doc_id", "batch")
-        pages = lookup_join(pages, batch_of, ["doc_id"], "inner")
+        pages = likely_matches(pages, batch_of, ["doc_id"])
+        is_sparse = len(steps) == 1 and _is_small_part(all_documents, due)
+        if is_sparse or len(steps) > 1:
+            pages = lookup_join(pages, batch_of, ["doc_id"], "inner")
         with self._records.staging() as staging:
             if len(steps) > 1:
                 # Dividing the pages by month once spares every step a scan of the whole backlog.
@@ -101,15 +117,22 @@ class Backlog:
                 pages = publish_table(by_batch, f"{self._records.path}/{staging}", "pages", ["batch"])
             for batches in steps:
                 in_step = F.col("batch").isin(batches)
-                self._clean(batches, pages.where(in_step), documents.where(in_step), keywords)
+                step_pages = pages.where(in_step) if len(steps) > 1 else pages
+                self._clean(batches, step_pages, documents.where(in_step), keywords, is_sparse)
                 log.info("Finished batches %s", ", ".join(batches))
         return due
 
-    def _clean(self, batches: Sequence[str], pages: DataFrame, documents: DataFrame, keywords: Keywords) -> None:
+    def _clean(
+        self, batches: Sequence[str], pages: DataFrame, documents: DataFrame, keywords: Keywords, is_sparse: bool
+    ) -> None:
+        """Store the records of ``documents`` and enter their batches in the ledger. Other pages are ignored."""
         given = documents.select("doc_id", "state", "batch")
-        entries = materialize(outline_candidates(pages, keywords, given, style=self._style))
+        entries = materialize(outline_candidates(pages, keywords, given, style=self._style, listed_only=True))
         with self._records.publishing() as staging:
-            records = entries.where("written").drop("written").hint("rebalance", "batch")
+            records = entries.where("written").drop("written")
+            if is_sparse:
+                # Tasks are counted from all the pages read, and would each write a tiny file.
+                records = records.hint("rebalance", "batch")
             records.write.mode("append").partitionBy("batch").parquet(f"{self._records.path}/{staging}")
             # A batch that is left without records still has to replace those that it had.
             for batch in batches:

@@ -231,6 +231,7 @@ def linked_blocks(
     style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
     one_run: bool = False,
+    listed_only: bool = False,
 ) -> DataFrame:
     """One row for each ``BLOCK`` of each document, with all that it needs to be read alone. No item spans two.
 
@@ -238,7 +239,8 @@ def linked_blocks(
     from ``first_line`` on: any before that finish an item of an earlier block, and are the last pages of that one.
     ``inherited`` is for ``fill_down``. ``document`` is the block's row of ``documents``, which has at most one per
     ``doc_id`` and has to give the ``state`` if the style goes by that. ``one_run`` promises that no document has
-    pages in two runs, which spares the scan that looks for such documents.
+    pages in two runs, which spares the scan that looks for such documents. With ``listed_only``, documents that
+    have no row in ``documents`` give no blocks.
     """
     if documents is None and style.columns:
         raise ValueError("Styles by state need documents that give each doc_id its state.")
@@ -252,16 +254,17 @@ def linked_blocks(
 
     summaries = _summarise(_mark_lone_blocks(blocks, pages, pages_per_block, one_run), style)
     links = _pass_headings_on(_pass_leads_back(summaries, style), style)
+    how = "inner" if listed_only else "left"
     if documents is None:
         links = links.withColumn("document", F.lit(None))
     else:
-        links = links.join(documents.select("doc_id", F.struct("*").alias("document")), "doc_id", "left")
+        links = links.join(documents.select("doc_id", F.struct("*").alias("document")), "doc_id", how)
     keys = ("doc_id AS own_doc", "run AS own_run", "block AS own_block")
     links = links.selectExpr(*keys, "shift", "n_given", "borrowed", "inherited", "document")
 
     # With the block as a third key, Spark would shuffle the pages again. This way only the small side moves.
     in_place = F.expr("doc_id = own_doc AND run = own_run AND block - own_block = 0")
-    return blocks.join(links.hint("shuffle_hash"), in_place, "left").selectExpr(
+    return blocks.join(links.hint("shuffle_hash"), in_place, how).selectExpr(
         *(*BLOCK, *style.columns, "document", "inherited"),
         "zeroifnull(shift + start + n_given) + 1 AS first_line",
         f"concat({_shifted('pages')}, borrowed) AS pages",

@@ -78,6 +78,7 @@ def pages_to_items(
     pages_per_block: int = PAGES_PER_BLOCK,
     style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
+    listed_only: bool = False,
 ) -> DataFrame:
     """The ``line_no``, ``line_type`` and ``text`` that all the steps above give each item, for a fraction of the work.
 
@@ -85,7 +86,7 @@ def pages_to_items(
     """
     first_own = (F.col("first_line") - F.col("pages")[0]["lines_before"]).cast("int")
     return (
-        linked_blocks(pages, pages_per_block, style, documents)
+        linked_blocks(pages, pages_per_block, style, documents, listed_only=listed_only)
         .withColumn("lines", F.slice(F.split(F.concat_ws("\n", "pages.text"), "\n"), first_own, _ALL_LINES))
         .transform(with_items, style)
         # A plain ``inline`` would make Spark test for empty arrays first, and work them out twice.

@@ -56,9 +56,10 @@ def outline_entries(
     pages_per_block: int = PAGES_PER_BLOCK,
     style: Style = DEFAULT_STYLE,
     documents: DataFrame | None = None,
+    listed_only: bool = False,
 ) -> DataFrame:
     """The items that name a publication, with their ``text`` unmarked but not yet parsed."""
-    items = tag_headings(lines.pages_to_items(pages, pages_per_block, style, documents), style)
+    items = tag_headings(lines.pages_to_items(pages, pages_per_block, style, documents, listed_only), style)
     entries = headings.select_entries(under_headings(items), style)
     given = [] if documents is None else [f"document.{name}" for name in documents.drop("doc_id").columns]
     context = ("ban_year", "series_line", "series_text", headings.series_title("series_text").alias("series_title"))
@@ -99,12 +100,14 @@ def outline_candidates(
     pages_per_block: int = PAGES_PER_BLOCK,
     style: Style = DEFAULT_STYLE,
     keep: Sequence[str] = (),
+    listed_only: bool = False,
 ) -> DataFrame:
     """Like ``clean_outline_lists``, but keeps entries whose title came out too short, with ``written`` false.
 
-    ``keep`` names further columns of ``outline_entries`` that are to stay.
+    ``keep`` names further columns of ``outline_entries`` that are to stay. With ``listed_only``, documents that
+    have no row in ``documents`` are left out.
     """
-    entries = outline_entries(pages, pages_per_block, style, documents)
+    entries = outline_entries(pages, pages_per_block, style, documents, listed_only)
     given = ["doc_id"] if documents is None else documents.columns
     records = project_records(parse_outline_entries(entries, keywords, style), [*given, "line_no", *keep])
     return records.withColumn("written", has_usable_title())

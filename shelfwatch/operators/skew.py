@@ -14,6 +14,8 @@ from shelfwatch.scratch import materialize
 
 # monotonically_increasing_id() keeps the row's position in these low bits and its partition above.
 _POSITION_BITS = 33
+# The most numbers that ``likely_matches`` broadcasts, however large its tables are.
+KEY_SLOTS = 1 << 20
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,6 +29,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are in ``lookup``, and some others, found without a shuffle of ``rows``.
+
+    Keys are hashed to ``KEY_SLOTS`` slots, and only the numbers of the slots in use are broadcast. Of the
+    other rows, about as large a share stays as there is of slots in use.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    in_use = lookup.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(in_use), slot == F.col("_slot"), "left_semi")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly work per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism

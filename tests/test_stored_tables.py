@@ -1,15 +1,19 @@
 """Tables that outlive a run: repeats, order of arrival and stops must leave no trace."""
 
 import random
+import re
 from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfwatch.jobs.backlog import Backlog
 from shelfwatch.jobs.corrections import RecordStore
 from shelfwatch.jobs.current_lists import CurrentLists
+from shelfwatch.operators import skew
+from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.plans.cleaning import resume_outline_cleaning
 from shelfwatch.plans.outlines import SELECT_ENTRIES_SQL
 from shelfwatch.plans.records import MERGE_RECORD_CORRECTIONS_SQL
@@ -18,7 +22,7 @@ from shelfwatch.sources import stored_table
 from shelfwatch.sources.folders import Folder
 from shelfwatch.sources.stored_table import AppendTable, DocumentTable, KeyedTable
 from shelfwatch.sources.tables import read_table
-from tests.support import bag, frame, rows, run_sql, scanned_columns, table_rows
+from tests.support import bag, final_plan, frame, rows, run_sql, scanned_columns, table_rows
 
 
 def stop(*_):
@@ -124,6 +128,38 @@ def test_a_batch_that_has_grown_is_done_again(spark, tmp_path):
     assert bag(resumed.ledger()) == bag(unbroken.ledger()) and bag(resumed.records()) == bag(unbroken.records())
 
 
+def test_a_large_step_shuffles_only_its_own_pages_and_those_once(spark, tmp_path, monkeypatch):
+    pages = frame(spark, [(doc_id, 1, "• Salt") for doc_id in range(20)], "list_pages")
+    deliveries = frame(spark, [(n, None, "north", "", month(1 + n % 2)) for n in range(20)], "deliveries")
+    cleaned, write_plans, write = [], [], DataFrameWriter.parquet
+
+    def clean_and_note(pages, *arguments, **options):
+        cleaned.append((pages, outline_candidates(pages, *arguments, **options)))
+        return cleaned[-1][1]
+
+    monkeypatch.setattr("shelfwatch.jobs.backlog.outline_candidates", clean_and_note)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, at: write_plans.append(final_plan(w._df)) or write(w, at))
+    assert Backlog(spark, str(tmp_path)).run(pages, deliveries, max_steps=1) == ["2024-01"]
+    ((step_pages, entries),) = cleaned
+    assert sorted(rows(step_pages, "doc_id")) == [(doc_id,) for doc_id in range(0, 20, 2)]
+    assert write_plans and not any("REBALANCE" in plan for plan in write_plans)
+    plan = final_plan(entries)
+    assert "_key_hash" not in plan and len(re.findall("- Exchange .*REPARTITION_BY_COL", plan)) == 1
+
+
+@pytest.mark.parametrize("n_later_pages", [1, 30])
+def test_pages_of_other_months_that_share_a_slot_are_not_stored(spark, tmp_path, monkeypatch, n_later_pages):
+    monkeypatch.setattr(skew, "KEY_SLOTS", 1, raising=False)
+    due = [(1, 1, "• Salt")] * 2 + [(1, 70, "Road\n• X"), (1, None, "• Lost"), (2, 1, None), (3, 1, "• Rime")]
+    later = [(None, 1, "• Lost"), (5, 1, "• Unlogged"), *((4, 40 * n, "• Later") for n in range(n_later_pages))]
+    logged = [(doc_id, None, "north", "", month(1 + doc_id // 4)) for doc_id in (1, 2, 3, 3, 4)]
+    backlog = Backlog(spark, str(tmp_path))
+    backlog.run(frame(spark, due + later, "list_pages"), frame(spark, logged, "deliveries"), max_steps=1)
+    stored = rows(spark.read.parquet(f"{tmp_path}/records"), "doc_id", "title")
+    assert sorted(stored) == [(1, "Salt Road"), (3, "Rime"), (3, "Rime")]
+    assert rows(backlog.ledger()) == [("2024-01", 4, 5, 4, 3)]
+
+
 def test_a_batch_with_an_old_and_a_new_document_reads_only_their_buckets(spark, tmp_path):
     table = DocumentTable(spark, str(tmp_path), "doc_id bigint")
     table.add(spark.range(1000).toDF("doc_id"))
