@@ -34,6 +34,9 @@ from shelfwatch.sources.tables import read_tables
 from shelfwatch.sources.tabular import ROW_READERS, scan_tabular
 
 QUARANTINE = "quarantine"
+# Values that repeat down a list come first. Behind a title they would lie at another offset in every row,
+# and the shuffle that sorts the records for the CSVs would compress less well.
+_SHUFFLE_LAYOUT = ("doc_id", "state", "date", "publication_type", "rejection_reason", "line_no", "title", "author")
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,8 @@ def clean_pages(
     The records that are returned also ``keep`` any columns of their entries, such as ``text`` or ``series_line``.
     """
     records = materialize(_state_candidates(pages, deliveries, keywords, style, keep))
-    n_written = write_records_csv(records.where("written"), output_dir, ["doc_id", "line_no"], single_file)
+    written = records.where("written").select(*_SHUFFLE_LAYOUT)
+    n_written = write_records_csv(written, output_dir, ["doc_id", "line_no"], single_file)
     return CleaningRun(records, n_written)
 
 

@@ -9,10 +9,13 @@ import pytest
 
 from shelfwatch.cli import main
 from shelfwatch.functions.styles import DEFAULT_STYLE, ListStyle, StateStyles
+from shelfwatch.jobs import cleaning
 from shelfwatch.jobs.backlog import Backlog
 from shelfwatch.operators.outline import outline_candidates
 from shelfwatch.plans.cleaning import STYLED_ENTRIES_SQL, clean_lists_by_style
-from shelfwatch.schemas import STYLE_SCHEMA
+from shelfwatch.schemas import RECORD_COLUMNS, STYLE_SCHEMA
+from shelfwatch.session import overriding
+from shelfwatch.sources.tables import read_tables
 from tests.odd_tables import LINES
 from tests.support import bag, final_plan, frame, published, rows, run_sql, write_files, write_tables
 
@@ -48,6 +51,32 @@ def test_the_query_finds_the_entries_of_its_sql(spark, tmp_path, small_dir):
         assert expected and bag(clean_lists_by_style(spark, data_dir), *columns) == Counter(expected)
 
 
+def test_records_go_to_the_csv_sort_in_a_layout_that_compresses_better(spark, tmp_path, small_dir, monkeypatch):
+    def shuffled_bytes(records):
+        with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+            moved = records.repartitionByRange("state", "doc_id", "line_no")
+            moved.collect()
+        return moved._jdf.queryExecution().executedPlan().metrics().apply("shuffleBytesWritten").value()
+
+    sizes = []
+    monkeypatch.setattr(cleaning, "write_records_csv", lambda records, *_: sizes.append(shuffled_bytes(records)))
+    pages, deliveries = read_tables(spark, small_dir, "list_pages", "deliveries")
+    records = cleaning.clean_pages(pages, deliveries, str(tmp_path)).records.where("written")
+    assert sizes[0] < 0.92 * shuffled_bytes(records.select("doc_id", "state", "line_no", *RECORD_COLUMNS))
+
+
+def test_odd_pages_are_published_in_document_and_line_order(spark, tmp_path):
+    given = [(2, 70, "* Last"), (2, 1, "FY 1999\n* Salt by Nora Quill\n* X"), (2, 2, None), (1, 1, "* Vogue")] * 2
+    pages = frame(spark, [*given, (3, 1, "• Rime"), (4, 1, ""), (None, 1, "• Lost"), (1, None, "• Lost")], "list_pages")
+    deliveries = frame(spark, [(1, None, "east"), (2, None, "east"), (3, None, None)], "deliveries")
+    assert cleaning.clean_pages(pages, deliveries, str(tmp_path), style=StateStyles({"east": WIDE})).n_written == 4
+    east = [("Vogue", "", "", "periodical"), ("Salt", "Nora Quill", "1999", "book"), ("Last", "", "1999", "book")]
+    assert published(tmp_path) == {
+        "cleaned_east": [(*record, "") for record in east],
+        "cleaned_unknown": [("Rime", "", "", "book", "")],
+    }
+
+
 @pytest.mark.parametrize(("first", "last"), [(1900, 2099), (1987, 2013), (2020, 2020), (0, 9999), (999, 1000)])
 def test_year_ranges(first, last):
     pattern = re.compile(ListStyle.from_signs(first_year=first, last_year=last).year_header.replace(r"\z", r"\Z"))
